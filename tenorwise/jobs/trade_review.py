@@ -1 +1,61 @@
-flag_trades=None
+"""Learning from labelled trades which dealt prices are wrong, and scoring later trades."""
+
+from datetime import date
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tenorwise.functions.times import utc_midnight
+from tenorwise.plans.lineage import checkpoint
+from tenorwise.sources.results import Results
+
+# The gap to the model price in basis points of yield, which makes all maturities comparable.
+_GAP_BPS = "nanvl(100 * price_gap / (1e4 * dv01 / abs(notional) + 0.05), NULL)"
+
+# One ramp per doubling of the gap lets the model learn any threshold from 4 to 2,048 bp.
+FEATURES = (
+    *(f"least(greatest(log2(abs(gap_bps)) - {doubling}, 0), 1)" for doubling in range(2, 11)),
+    "signum(gap_bps) * least(ln(1 + abs(gap_bps)), 5)",
+    "ln(1 + datediff(as_of, curve_date))",
+    "double(dv01 = 0)",
+    "double(gap_bps IS NULL)",
+    "double(price_pct <= 0)",
+)
+
+
+def trade_features(priced: DataFrame) -> DataFrame:
+    """The model's inputs for trades with model prices. Whatever cannot be computed counts as 0."""
+    values = ", ".join(f"coalesce({feature}, 0D)" for feature in FEATURES)
+    return priced.withColumn("gap_bps", F.expr(_GAP_BPS)).selectExpr(
+        "trade_id", "traded_at", "off_market", f"array({values}) AS inputs"
+    )
+
+
+def train(features: DataFrame) -> LogisticRegressionModel:
+    """Fit a logistic regression on the labelled rows of :func:`trade_features`.
+
+    One blank example of each label acts as a prior, so a model exists even if labels are lacking.
+    """
+    labelled = features.where("off_market IS NOT NULL").selectExpr("double(off_market)", "inputs")
+    prior = features.sparkSession.range(0, 2, 1, 1).selectExpr(
+        "double(id) AS label", f"array_repeat(0D, {len(FEATURES)}) AS inputs"
+    )
+    examples = prior.union(labelled).withColumn("features", array_to_vector("inputs"))
+    return LogisticRegression(regParam=0.001, tol=1e-5).fit(examples)
+
+
+def flag_trades(priced: DataFrame, trained_until: date, results: Results) -> DataFrame:
+    """Save a model of the trades before ``trained_until``, reload it and score all later trades."""
+    features = checkpoint(trade_features(priced))
+    is_training = F.col("traded_at") < utc_midnight(trained_until)
+    folder = results.path("off_market_model")
+    train(features.where(is_training)).write().overwrite().save(folder)
+
+    later = features.where(~is_training).withColumn("features", array_to_vector("inputs"))
+    return (
+        LogisticRegressionModel.load(folder)
+        .transform(later)
+        .select("trade_id", "off_market", vector_to_array("probability")[1].alias("probability"))
+    )

@@ -24,8 +24,8 @@ EXPOSURES = ("level_exposure", "slope_exposure", "curvature_exposure")
 NORMAL_99 = 2.326348
 
 # A lattice of points that fills the unit cube evenly: its size and its step along each axis.
-LATTICE_POINTS = 1024
-LATTICE_STEPS = (1, 1, 1)
+LATTICE_POINTS = 2039
+LATTICE_STEPS = (1, 915, 1235)
 
 # A crossing is narrowed down this many times, each time to one of this many parts.
 REFINEMENTS = 3

@@ -1,0 +1,98 @@
+"""Estimating a missing yield from how the rest of its curve moved that day."""
+
+from datetime import date
+from itertools import combinations_with_replacement
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tenorwise.functions.arrow import to_lists, to_matrix
+from tenorwise.grid import TenorGrid
+
+# A tenor whose change is this many points away from the day's median change is not trusted.
+MAX_JUMP_PCT = 0.3
+# The weight, relative to the data, of the prior that all tenors move alike.
+SHRINKAGE = 0.01
+
+
+def regression_weights(products: np.ndarray) -> np.ndarray:
+    """From each curve's summed products of changes, the regression of every tenor on the others.
+
+    Row ``t`` of a curve's result predicts tenor ``t``, and has a zero in place ``t``.
+    """
+    own = np.eye(products.shape[-1])
+    strength = SHRINKAGE * np.trace(products, axis1=1, axis2=2) / len(own) + 1e-12
+    precision = np.linalg.inv(products + strength[:, None, None] * (own + 1))
+    return (own - 1) * precision / np.diagonal(precision, axis1=1, axis2=2)[:, :, None]
+
+
+def _train(training: DataFrame, grid: TenorGrid, min_dates: int) -> DataFrame:
+    """Per curve with enough dates, the regression ``weights``, from days with no doubtful tenor."""
+    width = len(grid)
+
+    @F.arrow_udf("array<double>")
+    def regress(upper: pa.Array) -> pa.Array:
+        rows, columns = np.triu_indices(width)
+        products = np.zeros((len(upper), width, width))
+        products[:, rows, columns] = products[:, columns, rows] = to_matrix(upper, len(rows))
+        return to_lists(regression_weights(products).reshape(len(upper), -1))
+
+    doubts = grid.total(f"int(stale[{{i}}] OR abs(changes[{{i}}] - median) > {MAX_JUMP_PCT})")
+    products = ", ".join(
+        f"sum(if(doubts = 0, changes[{i}] * changes[{j}], 0))"
+        for i, j in combinations_with_replacement(range(width), 2)
+    )
+    return (
+        training.withColumn("median", F.get(F.sort_array("changes"), width // 2))
+        .withColumn("doubts", doubts)
+        .groupBy("curve_id")
+        .agg((F.count("*") + 1).alias("dates"), F.expr(f"array({products}) AS products"))
+        .where(F.col("dates") >= min_dates)
+        .select("curve_id", regress("products").alias("weights"))
+    )
+
+
+def impute_yields(
+    curves: DataFrame, grid: TenorGrid, trained_until: date, min_dates: int = 60
+) -> DataFrame:
+    """Estimate every filled yield (``imputed``), and every real one from ``trained_until`` (``test``).
+
+    The estimate is the previous yield plus a change that is regressed, per curve, on the other
+    tenors' changes. One that is itself filled or jumps is replaced by their median. The row's own
+    yield is never used, so the test rows show the real error against carrying a quote forward.
+    """
+    width, by_date = len(grid), Window.partitionBy("curve_id").orderBy("obs_date")
+    steps = (
+        curves.withColumn("before", F.lag(F.struct("yields", "filled")).over(by_date))
+        .where("before IS NOT NULL")
+        .withColumns(
+            {
+                "changes": grid.array("yields[{i}] - before.yields[{i}]"),
+                "stale": grid.array("filled[{i}] OR before.filled[{i}]"),
+                "is_training": F.col("obs_date") < trained_until,
+            }
+        )
+    )
+    trusted = f"""if({{i}} = slot OR stale[{{i}}] OR abs(changes[{{i}}] - median) > {MAX_JUMP_PCT},
+                     median, changes[{{i}}])"""
+    change = grid.total(f"weights[{width} * slot + {{i}}] * {trusted}")
+    others = F.sort_array(grid.array("if({i} = slot, NULL, changes[{i}])"), asc=False)
+    return (
+        steps.join(_train(steps.where("is_training"), grid, min_dates), "curve_id")
+        .select("*", F.posexplode(grid.array("'{tenor}'")).alias("slot", "tenor"))
+        .where("filled[slot] OR NOT is_training")
+        .withColumn("others", others)
+        .withColumn("median", F.expr(f"(others[{(width - 2) // 2}] + others[{(width - 1) // 2}]) / 2"))
+        .withColumn("change", change)
+        .selectExpr(
+            "curve_id",
+            "obs_date",
+            "tenor",
+            "if(filled[slot], 'imputed', 'test') AS row_role",
+            "before.yields[slot] AS previous_pct",
+            "if(filled[slot], NULL, yields[slot]) AS actual_pct",
+            "previous_pct + change AS estimate_pct",
+        )
+    )
