@@ -1,15 +1,15 @@
-"""Fixed-coupon bond arithmetic per unit of face value.
+"""Fixed-coupon bond arithmetic per unit of face value, as Spark SQL.
 
 One yield, compounded at the coupon frequency, discounts every cash flow. There is no day count or
 accrued interest, and a part period is dropped. All sums over coupons are in closed form, so a
 100-year monthly bond costs no more than a bill.
-"""
 
-from dataclasses import dataclass
+The formulas read the columns ``coupon_rate``, ``frequency`` and ``periods``. They are kept short
+and their parts named, because the JVM does not compile a generated method that grows too long.
+"""
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 BASIS_POINT = 0.0001
 DEFAULT_PAYMENTS_PER_YEAR = 2
@@ -18,71 +18,70 @@ DEFAULT_PAYMENTS_PER_YEAR = 2
 NEGLIGIBLE_RATE = 1e-100
 
 
-def _log_discount(rate: Column, periods: Column) -> Column:
-    """Null at rates of -100% or less, where only the plain power is defined."""
-    return -periods * F.log1p(rate + NEGLIGIBLE_RATE)
-
+def with_schedule(terms: DataFrame) -> DataFrame:
+    """Add the coupon ``frequency`` and the number of whole ``periods`` left."""
+    frequency = f"double(coalesce(payments_per_year, {DEFAULT_PAYMENTS_PER_YEAR}))"
+    return terms.selectExpr(
+        "*", f"{frequency} AS frequency", f"double(floor(maturity_years * {frequency})) AS periods"
+    )
 
-def discount(rate: Column, periods: Column) -> Column:
-    """The present value of 1 paid after ``periods`` periods at ``rate`` per period."""
-    return F.coalesce(F.exp(_log_discount(rate, periods)), F.pow(rate + 1.0, -periods))
 
+def period_rate(ytm: str) -> str:
+    """The rate per coupon period of the decimal yield ``ytm``; never exactly zero."""
+    return f"(({ytm}) / frequency + {NEGLIGIBLE_RATE})"
 
-def annuity(rate: Column, periods: Column) -> Column:
-    """The present value of 1 paid at the end of each period, accurate for rates near zero."""
-    lost = F.coalesce(F.expm1(_log_discount(rate, periods)), F.pow(rate + 1.0, -periods) - 1.0)
-    return -lost / (rate + NEGLIGIBLE_RATE)
 
+def discount(rate: str, periods: str = "periods") -> str:
+    """The present value of 1 paid after ``periods``.
 
-def rising_annuity(rate: Column, periods: Column) -> Column:
-    """The present value of 1, 2, 3 and so on, paid at the ends of successive periods.
-
-    The closed form loses its digits when little is discounted. There the mean payment time comes
-    from its series instead.
+    The logarithm keeps the digits of small rates. It is null at -100% and below, where only the
+    plain power is defined.
     """
+    return f"coalesce(exp(-{periods} * log1p({rate})), pow(1 + {rate}, -{periods}))"
 
-    def drift(x: Column) -> Column:
-        square = x * x
-        return x * (1 / 12 - square * (1 / 720 - square * (1 / 30240 - square / 1209600)))
 
-    level, growth = annuity(rate, periods), F.log1p(rate)
-    mean_time = (periods + 1) / 2 + drift(growth) - periods * drift(periods * growth)
-    closed_form = F.try_divide(level * (rate + 1.0) - periods * discount(rate, periods), rate)
-    return F.when(F.abs(periods * growth) < 0.1, level * mean_time).otherwise(closed_form)
+def annuity(rate: str, periods: str = "periods") -> str:
+    """The present value of 1 paid at the end of each of ``periods``."""
+    return f"(coalesce(expm1(-{periods} * log1p({rate})), pow(1 + {rate}, -{periods}) - 1) / -{rate})"
 
 
-@dataclass(frozen=True)
-class Bond:
-    """The terms of a bond as columns, and its price and risk as expressions over them."""
+def unit_price(ytm: str) -> str:
+    """The price at the decimal yield ``ytm``; 1 if no whole period is left."""
+    rate = period_rate(ytm)
+    return f"(coupon_rate / frequency * {annuity(rate)} + {discount(rate)})"
 
-    coupon_rate: Column
-    payments_per_year: Column
-    periods: Column
 
-    @classmethod
-    def from_columns(cls) -> "Bond":
-        """The bond in a row's ``coupon_rate``, ``payments_per_year`` and ``maturity_years``."""
-        frequency = f"coalesce(payments_per_year, {DEFAULT_PAYMENTS_PER_YEAR})"
-        periods = f"double(floor(maturity_years * {frequency}))"
-        return cls(F.col("coupon_rate"), F.expr(frequency), F.expr(periods))
+def with_duration(bonds: DataFrame, ytm: str) -> DataFrame:
+    """Add the ``unit_price`` at ``ytm``, and its relative fall per unit of yield, ``modified_duration``.
 
-    def price(self, ytm: Column) -> Column:
-        """The price at the decimal yield ``ytm``; 1 if no whole period is left."""
-        coupon = self.coupon_rate / self.payments_per_year
-        rate = ytm / self.payments_per_year
-        return coupon * annuity(rate, self.periods) + discount(rate, self.periods)
+    The closed form for the coupons' mean time loses its digits when little is discounted, so its
+    series is used there.
+    """
 
-    def modified_duration(self, ytm: Column, price: Column) -> Column:
-        """The relative fall in ``price`` per unit rise in yield, at ``ytm``."""
-        coupon = self.coupon_rate / self.payments_per_year
-        rate = ytm / self.payments_per_year
-        timed_face = self.periods * discount(rate, self.periods)
-        timed_flows = coupon * rising_annuity(rate, self.periods) + timed_face
-        return F.try_divide(timed_flows, price * (self.payments_per_year + ytm))
+    def drift(x: str) -> str:
+        return f"{x} * ({1 / 12}D - {x} * {x} * ({1 / 720}D - {x} * {x} * {1 / 30240}D))"
+
+    timed_coupons = f"""if(abs(_total_growth) < 0.03D,
+        _annuity * (0.5D * (periods + 1) + {drift("_growth")} - periods * {drift("_total_growth")}),
+        (_annuity * (1 + _rate) - periods * _discount) / _rate)"""
+    rate = period_rate(ytm)
+    return bonds.selectExpr(
+        "*",
+        f"{rate} AS _rate",
+        f"log1p({rate}) AS _growth",
+        f"periods * log1p({rate}) AS _total_growth",
+        f"{annuity(rate)} AS _annuity",
+        f"{discount(rate)} AS _discount",
+        f"{unit_price(ytm)} AS unit_price",
+    ).selectExpr(
+        "* EXCEPT (_rate, _growth, _total_growth, _annuity, _discount)",
+        f"""try_divide(coupon_rate / frequency * {timed_coupons} + periods * _discount,
+                       unit_price * frequency * (1 + _rate)) AS modified_duration""",
+    )
 
 
 def premium(coupon: np.ndarray, rate: np.ndarray, periods: np.ndarray) -> np.ndarray:
-    """:meth:`Bond.price` minus 1 on arrays, with ``coupon`` and ``rate`` per period."""
+    """:func:`unit_price` minus 1 on arrays, with ``coupon`` and ``rate`` per period."""
     rate = rate + NEGLIGIBLE_RATE
     with np.errstate(all="ignore"):
         lost = np.expm1(-periods * np.log1p(rate))

@@ -1,31 +1,33 @@
-"""Reading a curve at any maturity: linear in years between tenors, flat beyond both ends."""
+"""Reading a curve at any maturity: linear in years between tenors, flat beyond both ends.
+
+A maturity is located on the grid once. After that, any number of curves can be read at it for two
+array lookups each.
+"""
 
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tenorwise.grid import TenorGrid
 
 
-def interpolate(grid: TenorGrid, curve: str, maturity: str = "maturity_years") -> Column:
-    """The value of the array ``curve`` at ``maturity`` years; both are SQL expressions."""
-    years = [f"{float(knot)}D" for knot in grid.years]
-    segments = " ".join(
-        f"WHEN ({maturity}) < {end} THEN {curve}[{i}]"
-        f" + ({curve}[{i + 1}] - {curve}[{i}]) * ((({maturity}) - {start}) / ({end} - {start}))"
-        for i, (start, end) in enumerate(pairwise(years))
-    )
-    return F.expr(
-        f"CASE WHEN ({maturity}) <= {years[0]} THEN {curve}[0] {segments}"
-        f" WHEN ({maturity}) >= {years[-1]} THEN {curve}[{len(grid) - 1}] END"
+def locate(rows: DataFrame, grid: TenorGrid, maturity: str = "maturity_years") -> DataFrame:
+    """Add the slots ``shorter`` and ``longer`` around a maturity, and the ``weight`` of the longer."""
+    knots = [f"{float(years)}D" for years in grid.years]
+    slopes = [f"{1 / (end - start)}D" for start, end in pairwise(grid.years)] + ["0D"]
+    passed = " + ".join(["0", *(f"int(({maturity}) >= {knot})" for knot in knots[1:])])
+    beyond = f"greatest({maturity}, {knots[0]}) - get(array({', '.join(knots)}), shorter)"
+    return rows.selectExpr("*", f"{passed} AS shorter").selectExpr(
+        "*",
+        f"least(shorter + 1, {len(grid) - 1}) AS longer",
+        f"({beyond}) * get(array({', '.join(slopes)}), shorter) AS weight",
     )
 
 
-def grid_position(grid: TenorGrid, maturity: str = "maturity_years") -> Column:
-    """Where a maturity lies among the slots: 4.25 is a quarter of the way from slot 4 to 5."""
-    return interpolate(grid, f"array({', '.join(grid.each('{i}D'))})", maturity)
+def interpolate(curve: str) -> str:
+    """SQL for the value of the array ``curve`` at the maturity that :func:`locate` found."""
+    return f"(get({curve}, shorter) + (get({curve}, longer) - get({curve}, shorter)) * weight)"
 
 
 def tenor_weights(years: tuple[float, ...], maturities: np.ndarray) -> np.ndarray:

@@ -162,3 +162,18 @@ def export_results(results: Results, grid: TenorGrid) -> dict[str, StructType]:
     writes = (partial(write_csv, rows, results.path(f"csv/{name}")) for name, rows in sheets.items())
     side_by_side(results.spark, *writes)
     return {name: rows.schema for name, rows in sheets.items()}
+
+
+def index_exports(results: Results, schemas: Mapping[str, StructType]) -> DataFrame:
+    """The number of rows per ``export`` and curve, counted by reading the CSV files back strictly."""
+
+    def read_back(name: str, schema: StructType) -> DataFrame:
+        rows = read_csv(results.spark, results.path(f"csv/{name}"), schema)
+        return rows.select(F.lit(name).alias("export"), "curve_id")
+
+    exports = side_by_side(results.spark, *(partial(read_back, *item) for item in schemas.items()))
+    return (
+        reduce(DataFrame.union, exports)
+        .groupBy("export", "curve_id")
+        .agg(F.count("*").alias("row_count"))
+    )

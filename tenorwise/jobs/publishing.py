@@ -37,7 +37,7 @@ def publish_reports(
     """
     curves, pnl = results.read("clean_curves"), results.read("scenario_pnl")
     base, shifts = read_base_curves(results, grid), read_shifts(results, grid)
-    model = read_model(results, grid)
+    model = read_model(results, grid).rows
     clean_dates = curves.where(F.col("tenor") == grid.labels[0])
     events = _default_events(results) if market_events is None else market_events
     reports = {

@@ -10,12 +10,14 @@ from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
+from tenorwise.functions.bonds import with_schedule
+from tenorwise.functions.interpolation import locate
 from tenorwise.grid import CURVE, STANDARD_GRID, TenorGrid
 from tenorwise.jobs import csv_exchange, publishing
 from tenorwise.jobs.loading import load_downloads, require_empty
 from tenorwise.jobs.run_log import RunLog
 from tenorwise.operators import cleaning, factors, scenarios
-from tenorwise.operators.curves import base_curves, base_curves_by_tenor
+from tenorwise.operators.curves import base_curves_by_tenor
 from tenorwise.operators.positions import POSITION_COLUMNS, standard_book
 from tenorwise.operators.quotes import current_quotes
 from tenorwise.operators.repricing import apply_scenarios, pnl_totals
@@ -122,28 +124,29 @@ class RiskRun:
     def fit_curve_factors(self) -> None:
         """Save the daily changes, the model, its scores and the curves that could not be fitted."""
         grid, components = self.grid, self.settings.components
-        changes = checkpoint(factors.daily_changes(saved_stages.read_curves(self.results, grid), grid))
-        model = checkpoint(factors.fit_factors(changes, grid, components))
+        history = factors.with_changes(saved_stages.read_curves(self.results, grid), grid)
+        changes = checkpoint(factors.standardize(factors.daily_changes(history), grid))
+        model = Lookup(factors.fit_factors(changes, grid, components), CURVE)
         known = self.results.read("clean_curves").select("curve_id").union(
             self.results.read("dropped_dates").select("curve_id")
         )
         self.results.write(
-            **saved_stages.model_tables(model, grid),
+            **saved_stages.model_tables(model.rows, grid),
             daily_changes=factors.changes_by_tenor(changes, grid),
-            scores=factors.factor_scores(changes, model, grid),
-            unfitted_curves=factors.unfitted_curves(known, changes, model, components),
+            scores=factors.factor_scores(factors.daily_changes(changes), model, grid),
+            unfitted_curves=factors.unfitted_curves(known, changes, model.rows, components),
         )
 
     def calibrate_scenarios(self) -> None:
         """Save the distribution of the scores and the scenario shifts sized from it."""
-        model = saved_stages.read_model(self.results, self.grid)
+        model = saved_stages.read_model(self.results, self.grid).rows
         self.results.write(shock_summary=scenarios.shock_summary(self.results.read("scores")))
         shifts = scenarios.calibrate_shifts(model, self.results.read("shock_summary"), self.grid)
         self.results.write(scenario_shifts=scenarios.shifts_by_tenor(shifts, self.grid))
 
     def value_positions(self) -> None:
         """Save the base curves, the valued positions and the rejected ones."""
-        base = Lookup(base_curves(saved_stages.read_curves(self.results, self.grid)), CURVE)
+        base = Lookup(saved_stages.read_latest_curves(self.results, self.grid), CURVE)
         book = self.positions
         if book is None:
             book = standard_book(base.rows).select(*POSITION_COLUMNS)
@@ -160,7 +163,7 @@ class RiskRun:
         sets = scenarios.scenario_sets(saved_stages.read_shifts(self.results, self.grid))
         base = saved_stages.read_base_curves(self.results, self.grid).drop("yields")
         curves = Lookup(base.join(sets, "curve_id"), CURVE)
-        valued = self.results.read("valued_positions")
+        valued = locate(with_schedule(self.results.read("valued_positions")), self.grid)
         self.results.write(
             scenario_pnl=apply_scenarios(curves.join_to(valued, "position_id"), self.grid),
             unstressed_positions=curves.join_to(valued, "position_id", "left_anti"),

@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from tenorwise.grid import CURVE
 from tenorwise.market import Market
 from tenorwise.operators.factors import factor_scores, fit_factors
 from tenorwise.operators.scenarios import shock_summary
-from tenorwise.plans.lineage import checkpoint
+from tenorwise.plans.joins import Lookup
 from tenorwise.sources.results import Results
 from tenorwise.sources.saved_stages import model_tables
 
@@ -15,6 +16,6 @@ from tenorwise.sources.saved_stages import model_tables
 def train_model(market: Market, until: date, results: Results) -> None:
     """Fit on the changes dated before ``until``; save the model and a summary of its scores."""
     grid, training = market.grid, market.changes.where(F.col("obs_date") < until)
-    model = checkpoint(fit_factors(training, grid, market.settings.components))
+    model = Lookup(fit_factors(training, grid, market.settings.components), CURVE)
     summary = shock_summary(factor_scores(training, model, grid))
-    results.write(**model_tables(model, grid), shock_summary=summary)
+    results.write(**model_tables(model.rows, grid), shock_summary=summary)

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from tenorwise.grid import CURVE, STANDARD_GRID, TenorGrid
 from tenorwise.operators import factors, scenarios
 from tenorwise.operators.cleaning import clean_curves
-from tenorwise.operators.curves import base_curves
 from tenorwise.operators.quotes import current_quotes, quotes_as_known
+from tenorwise.plans.joins import Lookup
 from tenorwise.plans.lineage import checkpoint
 from tenorwise.settings import DEFAULTS, Settings
 from tenorwise.sources.tables import Tables
@@ -50,26 +50,35 @@ class Market:
         quotes = quotes_as_known(tables.feed, tables.manifest, tables.grid, cutoffs)
         return cls(quotes, tables.grid, settings, keys=("curve_id", "cutoff"))
 
+    def clean(self) -> DataFrame:
+        """The clean curves without a checkpoint, for a job that reads them only once."""
+        return clean_curves(self.quotes, self.grid, self.settings, self.keys)
+
     @cached_property
     def curves(self) -> DataFrame:
-        return checkpoint(clean_curves(self.quotes, self.grid, self.settings, self.keys))
+        return checkpoint(factors.with_changes(self.clean(), self.grid, self.keys))
 
     @cached_property
     def base(self) -> DataFrame:
-        return base_curves(self.curves, self.keys)
+        latest = self.curves.where("is_latest")
+        return latest.selectExpr(*self.keys, "obs_date AS base_date", "yields", "filled")
 
     @cached_property
     def changes(self) -> DataFrame:
-        return factors.daily_changes(self.curves, self.grid, self.keys)
+        return factors.daily_changes(self.curves, self.keys)
 
     @cached_property
+    def _fitted(self) -> Lookup:
+        model = factors.fit_factors(self.changes, self.grid, self.settings.components, self.keys)
+        return Lookup(model, self.keys)
+
+    @property
     def model(self) -> DataFrame:
-        components = self.settings.components
-        return checkpoint(factors.fit_factors(self.changes, self.grid, components, self.keys))
+        return self._fitted.rows
 
     @cached_property
     def scores(self) -> DataFrame:
-        return factors.factor_scores(self.changes, self.model, self.grid, self.keys)
+        return factors.factor_scores(self.changes, self._fitted, self.grid, self.keys)
 
     @cached_property
     def shock_summary(self) -> DataFrame:

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenorwise.functions.arrow import split_lists, to_matrix
-from tenorwise.functions.bonds import BASIS_POINT, Bond, premium
+from tenorwise.functions.bonds import BASIS_POINT, premium, with_schedule
 from tenorwise.functions.interpolation import tenor_weights
 from tenorwise.grid import CURVE, TenorGrid
 from tenorwise.operators.positions import has_sound_terms
+from tenorwise.operators.valuation import BOOK_ORDER
 from tenorwise.plans.joins import Lookup
 from tenorwise.plans.ordering import sorted_ranges
 from tenorwise.plans.sizing import task_count
@@ -35,23 +36,14 @@ def bundle_positions(positions: DataFrame, size: int = BUNDLE_POSITIONS) -> Data
 
     A bundle holds a range of portfolios; only the first and last may continue in another bundle.
     """
-    bond = Bond.from_columns()
-    terms = positions.where(has_sound_terms() & F.col("curve_id").isNotNull()).select(
-        "curve_id",
-        "position_id",
-        "portfolio_id",
-        "maturity_years",
-        "notional",
-        "coupon_rate",
-        bond.payments_per_year.alias("frequency"),
-        bond.periods.alias("periods"),
-    )
+    sound = positions.where(has_sound_terms() & F.col("curve_id").isNotNull())
+    terms = "struct(portfolio_id, maturity_years, notional, coupon_rate, frequency, periods)"
     return (
-        sorted_ranges(terms, ["curve_id", "portfolio_id", "position_id"])
+        with_schedule(sorted_ranges(sound, BOOK_ORDER))
         .withColumn("bundle", F.expr(f"_row div {size}"))
         .repartition(task_count(positions.sparkSession), "curve_id", "bundle")
         .groupBy("curve_id", "bundle")
-        .agg(F.collect_list(F.struct(*terms.columns[2:])).alias("terms"))
+        .agg(F.expr(f"collect_list({terms}) AS terms"))
     )
 
 

@@ -18,11 +18,15 @@ def align_tenors(quotes: DataFrame, grid: TenorGrid, keys: Sequence[str] = CURVE
     The one shuffle by curve also serves the filling and differencing that follow. A curve has at
     most one quote per tenor and date, so it cannot outgrow a task.
     """
-    bit = grid.total("if(tenor = '{tenor}', shiftleft(1L, {i}), 0)")
+    slots = " ".join(grid.each("WHEN '{tenor}' THEN {i}"))
     return (
-        quotes.repartition("curve_id")
+        quotes.withColumn("slot", F.expr(f"CASE tenor {slots} END"))
+        .repartition("curve_id")
         .groupBy(*keys, "obs_date")
-        .agg(grid.pack("yield_pct").alias("quoted"), F.bit_or(bit).alias("tenor_bits"))
+        .agg(
+            grid.array("max(if(slot = {i}, yield_pct, NULL))").alias("quoted"),
+            F.expr("bit_or(shiftleft(1L, slot)) AS tenor_bits"),
+        )
         .withColumn("quoted_count", grid.total("int(quoted[{i}] IS NOT NULL)"))
     )
 

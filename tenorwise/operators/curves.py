@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenorwise.functions.interpolation import interpolate
+from tenorwise.functions.arrow import to_lists, to_matrix
+from tenorwise.functions.interpolation import interpolate, locate, tenor_weights
 from tenorwise.grid import CURVE, TenorGrid
 
 # The tenors shown on the history chart.
@@ -88,9 +91,9 @@ def constant_maturity_history(
     curves: DataFrame, grid: TenorGrid, months: Sequence[int]
 ) -> DataFrame:
     """The decimal yield ``ytm`` of every clean curve at each maturity in ``months``."""
-    ytm = interpolate(grid, "yields", "maturity_months / 12D") / 100
-    return curves.withColumn("maturity_months", F.explode(F.lit(list(months)))).select(
-        "curve_id", "obs_date", "maturity_months", ytm.alias("ytm")
+    points = curves.withColumn("maturity_months", F.explode(F.lit(list(months))))
+    return locate(points, grid, "maturity_months / 12D").selectExpr(
+        "curve_id", "obs_date", "maturity_months", f"{interpolate('yields')} / 100 AS ytm"
     )
 
 
@@ -125,32 +128,28 @@ def inversion_spells(
 def zero_curves(curves: DataFrame, grid: TenorGrid) -> DataFrame:
     """Discount factors and zero rates, reading yields as coupons of semi-annual par bonds.
 
-    With ``c`` the coupon per half year, each half year turns the sum ``S`` of the discount factors
-    so far into ``(S + 1) / (1 + c)``. The recursion therefore unrolls into arithmetic on one row.
-    Tenors that are not a whole number of half years give no rows.
+    Each half year's factor follows from those before it. NumPy takes a whole batch of curves through
+    that recursion at once. Tenors that are not a whole number of half years give no rows.
     """
-    steps = {
-        tenor: int(2 * years)
-        for tenor, years in zip(grid.labels, grid.years)
-        if years > 0 and 2 * years == int(2 * years)
-    }
-    half_years = range(1, max(steps.values()) + 1)
-    par_yields = F.array(*[interpolate(grid, "yields", f"{step / 2}D") for step in half_years])
-    rows = curves.select("curve_id", "obs_date", par_yields.alias("par_pct"))
-
-    annuity, done, points = "0D", 0, []
-    for tenor, step in steps.items():
-        for earlier in range(done, step - 1):
-            annuity = f"({annuity} + 1) / nullif(1 + par_pct[{earlier}] / 200, 0)"
-        rows = rows.withColumn(f"annuity_{step}", F.expr(annuity))
-        annuity, done, coupon = f"annuity_{step}", step - 1, f"par_pct[{step - 1}] / 200"
-        factor = f"try_divide(1 - {annuity} * {coupon}, 1 + {coupon})"
-        points.append(f"struct('{tenor}' AS tenor, {step} AS step, {factor} AS discount_factor)")
-
-    return rows.selectExpr("curve_id", "obs_date", f"inline(array({', '.join(points)}))").selectExpr(
-        "curve_id",
-        "obs_date",
-        "tenor",
-        "discount_factor",
-        "if(discount_factor > 1e-6, 2 * expm1(-ln(discount_factor) / step), NULL) AS zero_rate",
+    steps = np.maximum(np.floor(2 * np.array(grid.years)), 1).astype(int)
+    weights = tenor_weights(grid.years, np.arange(1, steps[-1] + 1) / 2)
+
+    @F.arrow_udf("array<double>")
+    def bootstrap(yields: pa.Array) -> pa.Array:
+        coupons = weights @ to_matrix(yields, len(steps)).T / 200
+        factors, earlier = np.empty(coupons.shape), 0.0
+        for step, coupon in enumerate(coupons):
+            factors[step] = (1 - earlier * coupon) / (1 + coupon)
+            earlier = earlier + factors[step]
+        return to_lists(factors[steps - 1].T)
+
+    keep = ("curve_id", "obs_date", "tenor")
+    bootstrapped = curves.withColumn("factors", bootstrap("yields"))
+    zero_rate = "2 * expm1(-ln(discount_factor) / (2 * tenor_years))"
+    return (
+        grid.unpack(bootstrapped, *keep, "tenor_years", discount_factor="factors")
+        .where("tenor_years > 0 AND tenor_years % 0.5D = 0")
+        .selectExpr(
+            *keep, "discount_factor", f"if(discount_factor > 1e-6, {zero_rate}, NULL) AS zero_rate"
+        )
     )

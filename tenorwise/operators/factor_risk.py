@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorwise.functions.bonds import BASIS_POINT, Bond
+from tenorwise.functions.bonds import unit_price
 from tenorwise.functions.interpolation import interpolate
 from tenorwise.functions.numbers import is_finite, sums
 from tenorwise.grid import CURVE, TenorGrid
@@ -108,8 +108,8 @@ def _narrow(exposed: DataFrame, crossings: DataFrame, width: float) -> DataFrame
     ``sigma_multiple`` is the crossing within that part, by a straight line.
     """
     part = width / REFINEMENT_PARTS
-    ytm = F.expr(f"ytm + direction * (below + step * {part}D) * sigma_move")
-    loss = F.col("notional") * (F.col("unit_price") - Bond.from_columns().price(ytm))
+    ytm = f"ytm + direction * (below + step * {part}D) * sigma_move"
+    loss = F.expr(f"notional * (unit_price - {unit_price(ytm)})")
     reached = "array_position(transform(losses, loss -> loss >= loss_limit), true)"
     return (
         Lookup(crossings.select("portfolio_id", "direction", "loss_limit", "below"), ["portfolio_id"])
@@ -147,16 +147,16 @@ def reverse_stress(
     whole = checkpoint(_first_whole_crossings(positions, curves.rows, limits, grid, max_sigmas))
 
     exposed = checkpoint(
-        value_positions(positions, curves, grid).select(
+        value_positions(positions, curves, grid).selectExpr(
             "position_id",
             "portfolio_id",
-            "maturity_years",
             "notional",
             "coupon_rate",
-            "payments_per_year",
+            "frequency",
+            "periods",
             "ytm",
             "unit_price",
-            (interpolate(grid, "sigma_bps[0]") * BASIS_POINT).alias("sigma_move"),
+            f"{interpolate('sigma_bps[0]')} * 1e-4 AS sigma_move",
         )
     )
     crossings = whole.where("below IS NOT NULL")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tenorwise.functions.arrow import split_lists, to_lists, to_matrix, to_struct
 from tenorwise.functions.numbers import round_half_even
 from tenorwise.grid import CURVE, TenorGrid
+from tenorwise.plans.joins import Lookup
 from tenorwise.settings import DEFAULTS
 
 # The names of the first three components. Later ones are called PC4, PC5 and so on.
@@ -37,23 +38,32 @@ def pc_label() -> Column:
     return F.coalesce(named, F.expr("concat('PC', pc)")).alias("pc_label")
 
 
-def daily_changes(curves: DataFrame, grid: TenorGrid, keys: Sequence[str] = CURVE) -> DataFrame:
-    """The array ``changes`` from each clean date to the next, in percentage points.
+def with_changes(curves: DataFrame, grid: TenorGrid, keys: Sequence[str] = CURVE) -> DataFrame:
+    """Add the array ``changes`` since the clean date before, and whether a date ``is_latest``.
 
-    A step over a weekend or over dropped dates is one change like any other.
+    Changes are in percentage points, and null on a curve's first date. A step over a weekend or
+    over dropped dates is one change like any other.
     """
-    by_date = Window.partitionBy(*keys).orderBy("obs_date")
-    return (
-        curves.withColumn("previous", F.lag("yields").over(by_date))
-        .where("previous IS NOT NULL")
-        .select(*keys, "obs_date", grid.array("yields[{i}] - previous[{i}]").alias("changes"))
-    )
+    by_date = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY obs_date)"
+    steps = ", ".join(grid.each("yields[{i}] - previous[{i}]"))
+    return curves.selectExpr(
+        "*", f"lag(yields) {by_date} AS previous", f"lead(obs_date) {by_date} IS NULL AS is_latest"
+    ).selectExpr("* EXCEPT (previous)", f"if(previous IS NULL, NULL, array({steps})) AS changes")
+
+
+def daily_changes(history: DataFrame, keys: Sequence[str] = CURVE) -> DataFrame:
+    """The dates of :func:`with_changes` that have a change."""
+    return history.where("changes IS NOT NULL").select(*keys, "obs_date", "changes")
 
 
 def _scales(grid: TenorGrid) -> Column:
     return grid.array(f"if(deviations[{{i}}] < {MIN_SCALE}, 1D, deviations[{{i}}])")
 
 
+def _standardized(grid: TenorGrid) -> Column:
+    return grid.array("(changes[{i}] - means[{i}]) / scales[{i}]")
+
+
 def standardize(changes: DataFrame, grid: TenorGrid) -> DataFrame:
     """Add each curve's ``means`` and population ``scales``, and the standardised changes ``z``."""
     history = "OVER (PARTITION BY curve_id)"
@@ -64,17 +74,15 @@ def standardize(changes: DataFrame, grid: TenorGrid) -> DataFrame:
             grid.array(f"stddev_pop(changes[{{i}}]) {history}").alias("deviations"),
         )
         .withColumn("scales", _scales(grid))
-        .withColumn("z", grid.array("(changes[{i}] - means[{i}]) / scales[{i}]"))
+        .withColumn("z", _standardized(grid))
         .drop("deviations")
     )
 
 
-def changes_by_tenor(changes: DataFrame, grid: TenorGrid) -> DataFrame:
-    """Daily changes as a long table, each with its tenor's scale and its standardised value."""
+def changes_by_tenor(standardized: DataFrame, grid: TenorGrid) -> DataFrame:
+    """The result of :func:`standardize` as a long table with one row per tenor."""
     keep = ("curve_id", "obs_date", "tenor")
-    return grid.unpack(
-        standardize(changes, grid), *keep, change_pct="changes", scale="scales", z="z"
-    )
+    return grid.unpack(standardized, *keep, change_pct="changes", scale="scales", z="z")
 
 
 def orient(loadings: np.ndarray, tenors: Sequence[str]) -> np.ndarray:
@@ -97,14 +105,13 @@ def _leading_components(tenors: tuple[str, ...], components: int):
 
     @F.arrow_udf("array<struct<pc int, variance double, share double, loadings array<double>>>")
     def decompose(
-        products: pa.Array, means: pa.Array, deviations: pa.Array, scales: pa.Array
+        counts: pa.Array, products: pa.Array, means: pa.Array, deviations: pa.Array, scales: pa.Array
     ) -> pa.Array:
         mean, deviation, scale = (to_matrix(part, width) for part in (means, deviations, scales))
         rows, columns = np.triu_indices(width, 1)
         covariance = np.eye(width) * deviation[:, None, :] ** 2
-        covariance[:, rows, columns] = (
-            to_matrix(products, len(rows)) - mean[:, rows] * mean[:, columns]
-        )
+        mean_products = to_matrix(products, len(rows)) / counts.to_numpy()[:, None]
+        covariance[:, rows, columns] = mean_products - mean[:, rows] * mean[:, columns]
         covariance /= scale[:, :, None] * scale[:, None, :]
         covariance[~np.isfinite(covariance).all(axis=(1, 2))] = 0.0
 
@@ -135,7 +142,7 @@ def fit_factors(
     if len(grid) < max(components, 2):
         raise ValueError(f"{len(grid)} tenors are too few to fit {components} components")
     products = ", ".join(
-        f"sum(changes[{i}] * changes[{j}]) / count(1)" for i, j in combinations(range(len(grid)), 2)
+        f"sum(changes[{i}] * changes[{j}])" for i, j in combinations(range(len(grid)), 2)
     )
     decompose = _leading_components(grid.labels, components)
     return (
@@ -148,7 +155,7 @@ def fit_factors(
         )
         .where(F.col("change_count") > components)
         .withColumn("scales", _scales(grid))
-        .select("*", F.inline(decompose("products", "means", "deviations", "scales")))
+        .select("*", F.inline(decompose("change_count", "products", "means", "deviations", "scales")))
         .selectExpr(
             *keys,
             "pc",
@@ -188,11 +195,12 @@ def _score(grid: TenorGrid) -> Column:
 
 
 def factor_scores(
-    changes: DataFrame, model: DataFrame, grid: TenorGrid, keys: Sequence[str] = CURVE
+    changes: DataFrame, model: DataFrame | Lookup, grid: TenorGrid, keys: Sequence[str] = CURVE
 ) -> DataFrame:
     """Each change as a ``score`` per component, and as ``sigmas`` of the model's own scores."""
     return (
-        changes.join(model, list(keys))
+        Lookup.of(model, keys)
+        .join_to(changes, spread_by=None)
         .select(*keys, "obs_date", "pc", "std_dev", _score(grid))
         .selectExpr(*keys, "obs_date", "pc", "score", "score / std_dev AS sigmas")
     )
@@ -200,20 +208,24 @@ def factor_scores(
 
 def factor_residuals(changes: DataFrame, model: DataFrame, grid: TenorGrid) -> DataFrame:
     """Per tenor, each change in basis points, the part that the factors explain and the rest."""
-    explained = "100 * (first(means[{i}]) + sum(score * loadings[{i}] * scales[{i}]))"
-    rebuilt = (
-        changes.join(model, "curve_id")
-        .select("*", _score(grid))
-        .groupBy("curve_id", "obs_date")
-        .agg(
-            grid.array("100 * first(changes[{i}])").alias("actual"),
-            grid.array(explained).alias("fitted"),
-        )
+    per_curve = model.groupBy("curve_id", "means", "scales").agg(
+        F.collect_list("loadings").alias("components")
     )
-    cells = grid.unpack(
-        rebuilt, "curve_id", "obs_date", "tenor", change_bps="actual", fitted_bps="fitted"
+    # The part of z that the components span is z times the sum of their outer products.
+    row = "transform(means, (mean, j) -> aggregate(components, 0D, (sum, v) -> sum + v[{i}] * v[j]))"
+    projectors = Lookup(per_curve.withColumn("projector", grid.array(row)).drop("components"), CURVE)
+    moves = projectors.join_to(changes, spread_by=None).withColumn("z", _standardized(grid))
+    keep = ("curve_id", "obs_date", "tenor")
+    return (
+        grid.unpack(moves, *keep, "z", change="changes", mean="means", scale="scales", row="projector")
+        .withColumn("explained", grid.total("row[{i}] * z[{i}]"))
+        .selectExpr(
+            *keep,
+            "100 * change AS change_bps",
+            "100 * (mean + scale * explained) AS fitted_bps",
+            "change_bps - fitted_bps AS residual_bps",
+        )
     )
-    return cells.selectExpr("*", "change_bps - fitted_bps AS residual_bps")
 
 
 def unfitted_curves(

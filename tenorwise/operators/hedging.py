@@ -133,7 +133,7 @@ def minimax_hedges(
         )
     )
     sleeves = (
-        reprice(positions, lookup, grid)
+        reprice(positions, lookup, grid, by_portfolio=True)
         .groupBy(*SLEEVE, "pc", "shock_ord")
         .agg(F.sum("total_pnl").alias("pnl"), F.sum(F.abs("notional")).alias("gross"))
         .groupBy(*SLEEVE)

@@ -136,6 +136,6 @@ def backtest(
             f"bigint(size(history) - {warm_up}) AS test_count",
             "bigint(size(breaches)) AS breach_count",
             "array_max(breaches.excess) AS largest_excess",
-            "history[array_max(breaches.place)].obs_date AS last_breach_date",
+            "get(history, array_max(breaches.place)).obs_date AS last_breach_date",
         )
     )

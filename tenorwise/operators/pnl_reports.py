@@ -21,8 +21,6 @@ HEADLINE_SCENARIO = (1, "2-sigma")
 KEY_SCENARIOS = ((1, "2-sigma"), (1, "-2-sigma"), (2, "2-sigma"), (2, "-2-sigma"), (3, "2-sigma"))
 GRID_SCENARIOS = tuple(product((1, 2), SIGMA_MULTIPLES))
 
-_GRID_CELLS = tuple(product(SIGMA_MULTIPLES, repeat=2))
-
 
 def portfolio_summary(pnl: DataFrame) -> DataFrame:
     """Results per portfolio, curve and scenario, rounded to whole units after summing."""
@@ -84,51 +82,58 @@ def pnl_distribution(pnl: DataFrame) -> DataFrame:
     )
 
 
-def _grid_cells(pnl: DataFrame, **measures: str) -> DataFrame:
-    """The 16 cells of each portfolio and curve, from results labelled by a ``move_name``.
+def _on_axes(rows: DataFrame) -> DataFrame:
+    """The level and slope scenarios, named by a ``cell`` whose other shock is empty."""
+    cell = "struct(if(pc = 1, shock_type, '') AS level, if(pc = 2, shock_type, '') AS slope)"
+    return choose_scenarios(rows, GRID_SCENARIOS).selectExpr("*", f"{cell} AS cell")
 
-    Each measure is SQL over the map ``totals`` and the cell's ``{level}`` and ``{slope}`` shocks.
-    """
-    fields = ", ".join(f"{formula} AS {name}" for name, formula in measures.items())
-    cell = f"struct('{{level}}' AS level_shock, '{{slope}}' AS slope_shock, {fields})"
-    cells = ", ".join(cell.format(level=level, slope=slope) for level, slope in _GRID_CELLS)
+
+def _heat_map(pnl: DataFrame) -> DataFrame:
+    """The 16 cells per portfolio and curve: each one's own result, and the sum of its two axes."""
+
+    def total(level: str, slope: str) -> str:
+        return f"totals[concat({level}, '|', {slope})]"
+
+    shocks = F.explode(F.lit(list(SIGMA_MULTIPLES)))
+    by_cell = "map_from_entries(collect_list(struct(concat(level, '|', slope), total_pnl)))"
+    level, slope = total("level_shock", "''"), total("''", "slope_shock")
     return (
-        pnl_totals(pnl, (*SLEEVE, "move_name"))
+        pnl_totals(pnl, (*SLEEVE, "cell.level", "cell.slope"))
         .groupBy(*SLEEVE)
-        .agg(F.expr("map_from_entries(collect_list(struct(move_name, total_pnl))) AS totals"))
-        .selectExpr(*SLEEVE, f"inline(array({cells}))")
+        .agg(F.expr(f"{by_cell} AS totals"))
+        .withColumn("level_shock", shocks)
+        .withColumn("slope_shock", shocks)
+        .selectExpr(
+            "* EXCEPT (totals)",
+            f"{total('level_shock', 'slope_shock')} AS joint_pnl",
+            f"coalesce({level}, 0) + coalesce({slope}, 0) AS additive_pnl",
+        )
     )
 
 
-_SINGLE_MOVE_NAME = "if(pc = 1, concat(shock_type, '|'), concat('|', shock_type)) AS move_name"
-_ADDED_TOTALS = "(coalesce(totals['{level}|'], 0) + coalesce(totals['|{slope}'], 0))"
-
-
 def pnl_grid(pnl: DataFrame) -> DataFrame:
     """The level-by-slope heat map in thousands, by adding two single-factor results per cell.
 
     A scenario without rows counts as 0.
     """
-    axes = choose_scenarios(pnl, GRID_SCENARIOS).selectExpr("*", _SINGLE_MOVE_NAME)
-    return _grid_cells(axes, pnl_thousands=f"{_ADDED_TOTALS} / 1000")
+    return _heat_map(_on_axes(pnl)).selectExpr(
+        *SLEEVE, "level_shock", "slope_shock", "additive_pnl / 1000 AS pnl_thousands"
+    )
 
 
 def joint_shock_grid(
     positions: DataFrame, base: DataFrame, shifts: DataFrame, grid: TenorGrid
 ) -> DataFrame:
     """The heat map with both shocks of a cell applied at once, against the sum of the two."""
-    singles = choose_scenarios(shifts, GRID_SCENARIOS).selectExpr(
-        "curve_id", _SINGLE_MOVE_NAME, "shift_bps"
-    )
-    with_joint_moves = """concat(scenarios, flatten(
-        transform(filter(scenarios, single -> endswith(single.move_name, '|')), level ->
-        transform(filter(scenarios, single -> startswith(single.move_name, '|')), slope ->
-            struct(concat(level.move_name, substr(slope.move_name, 2)) AS move_name,
-                   zip_with(level.shift_bps, slope.shift_bps, (a, b) -> a + b) AS shift_bps)))))"""
-    moves = scenario_sets(singles).withColumn("scenarios", F.expr(with_joint_moves))
-    pnl = reprice(positions, base.join(moves, "curve_id"), grid)
-    cells = _grid_cells(pnl, joint_pnl="totals['{level}|{slope}']", additive_pnl=_ADDED_TOTALS)
-    return cells.selectExpr("*", "joint_pnl - additive_pnl AS interaction_pnl")
+    joint_moves = """flatten(
+        transform(filter(scenarios, axis -> axis.cell.slope = ''), across ->
+        transform(filter(scenarios, axis -> axis.cell.level = ''), down ->
+            struct(struct(across.cell.level, down.cell.slope) AS cell,
+                   zip_with(across.shift_bps, down.shift_bps, (a, b) -> a + b) AS shift_bps))))"""
+    axes = scenario_sets(_on_axes(shifts).select("curve_id", "cell", "shift_bps"))
+    moves = axes.selectExpr("curve_id", f"concat(scenarios, {joint_moves}) AS scenarios")
+    pnl = reprice(positions, base.join(moves, "curve_id"), grid, by_portfolio=True)
+    return _heat_map(pnl).selectExpr("*", "joint_pnl - additive_pnl AS interaction_pnl")
 
 
 def worst_scenarios(pnl: DataFrame) -> DataFrame:
@@ -160,7 +165,8 @@ def largest_losers(
     """
     lookup = Lookup(curves, CURVE)
     only_worst = "filter(scenarios, s -> s.pc = pc AND s.shock_ord = shock_ord) AS scenarios"
-    worst = lookup.join_to(worst_scenarios(reprice(positions, lookup, grid)), "portfolio_id")
+    pnl = reprice(positions, lookup, grid, by_portfolio=True)
+    worst = lookup.join_to(worst_scenarios(pnl), "portfolio_id")
     moves = Lookup(worst.selectExpr(*SLEEVE, "scenario_pnl", "yields", only_worst), SLEEVE)
     by_loss = Window.partitionBy(*SLEEVE).orderBy("total_pnl", "position_id")
     return (

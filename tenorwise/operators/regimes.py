@@ -3,9 +3,11 @@
 import json
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenorwise.functions.arrow import to_matrix, to_struct
 from tenorwise.grid import TenorGrid
 from tenorwise.plans.lineage import checkpoint_measured
 from tenorwise.plans.ordering import number_rows
@@ -16,18 +18,15 @@ UNSETTLED_SHARE = 0.005
 SAME_SHAPE = 1e-9
 
 
-def _squared_distances(centres: np.ndarray) -> str:
-    """SQL for the array of squared distances from ``shape`` to each centre."""
-    squares = (
-        " + ".join(f"(shape[{i}] - {x}D) * (shape[{i}] - {x}D)" for i, x in enumerate(centre))
-        for centre in centres.tolist()
-    )
-    return f"array({', '.join(squares)})"
+def _nearest(centres: np.ndarray) -> Column:
+    """The ``group`` number of the centre nearest to ``shape``, and the ``distance`` to it."""
 
+    @F.arrow_udf("group int, distance double")
+    def nearest(shapes: pa.Array) -> pa.Array:
+        distances = np.linalg.norm(to_matrix(shapes, centres.shape[1])[:, None] - centres, axis=2)
+        return to_struct(group=distances.argmin(axis=1).astype(np.int32), distance=distances.min(axis=1))
 
-def _nearest(centres: np.ndarray) -> Column:
-    distances = _squared_distances(centres)
-    return F.expr(f"int(array_position({distances}, array_min({distances}))) - 1")
+    return nearest("shape")
 
 
 def _refill(shapes: DataFrame, centres: np.ndarray, regimes: int) -> np.ndarray:
@@ -35,9 +34,9 @@ def _refill(shapes: DataFrame, centres: np.ndarray, regimes: int) -> np.ndarray:
     apart = np.linalg.norm(centres[:, None] - centres, axis=2) > SAME_SHAPE
     centres = centres[[apart[row, :row].all() for row in range(len(centres))]]
     while len(centres) < regimes:
-        farthest = F.expr(f"max(struct(array_min({_squared_distances(centres)}), shape))")
-        squared, shape = shapes.agg(farthest).first()[0]
-        if np.sqrt(squared) <= SAME_SHAPE:
+        placed = shapes.select(_nearest(centres)["distance"].alias("distance"), "shape")
+        distance, shape = placed.orderBy(F.desc("distance"), "shape").first()
+        if distance <= SAME_SHAPE:
             break
         centres = np.vstack([centres, shape])
     return centres
@@ -48,7 +47,8 @@ def _regroup(
 ) -> tuple[np.ndarray, float]:
     """The mean shape of each non-empty ``group``, and the share of shapes that changed group."""
     rows = sorted(
-        shapes.groupBy(group.alias("group"), (group != before).alias("moved"))
+        shapes.withColumns({"group": group, "before": before})
+        .groupBy("group", F.expr("group <> before"))
         .agg(F.count("*").alias("size"), grid.array("sum(shape[{i}])").alias("total"))
         .collect()
     )
@@ -65,7 +65,7 @@ def _settle(
     numbered = len(centres)
     while True:
         seeds = _refill(shapes, centres, regimes)
-        nearest = _nearest(seeds)
+        nearest = _nearest(seeds)["group"]
         means, moved = _regroup(shapes, nearest, group, grid)
         if numbered == len(centres) and np.array_equal(seeds, centres) and moved <= UNSETTLED_SHARE:
             return group, centres

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorwise.functions.bonds import Bond
+from tenorwise.functions.bonds import unit_price
 from tenorwise.functions.interpolation import interpolate
 from tenorwise.functions.numbers import sums
 from tenorwise.grid import TenorGrid
@@ -32,14 +32,12 @@ def apply_scenarios(valued: DataFrame, grid: TenorGrid) -> DataFrame:
     """
     basis = "if(kind = 'swap', notional, price)"
     return (
-        valued.select("*", F.inline("scenarios"))
-        .drop("scenarios")
-        .withColumn("delta_yield_bps", interpolate(grid, "shift_bps"))
-        .withColumn("move", F.col("delta_yield_bps") / 10_000)
-        .withColumn("new_unit_price", Bond.from_columns().price(F.expr("ytm + move")))
-        .withColumn("new_price", market_value("new_unit_price"))
+        valued.selectExpr("* EXCEPT (scenarios)", "inline(scenarios)")
+        .selectExpr("*", f"{interpolate('shift_bps')} AS delta_yield_bps")
+        .selectExpr("*", "delta_yield_bps * 1e-4 AS move")
+        .selectExpr("*", f"{market_value(unit_price('ytm + move'))} AS new_price")
         .selectExpr(
-            "* EXCEPT (move, new_unit_price)",
+            "* EXCEPT (move)",
             "price AS base_price",
             "100 * ytm AS base_ytm_pct",
             "100 * (ytm + move) AS new_ytm_pct",
@@ -51,9 +49,11 @@ def apply_scenarios(valued: DataFrame, grid: TenorGrid) -> DataFrame:
     )
 
 
-def reprice(positions: DataFrame, curves: DataFrame | Lookup, grid: TenorGrid) -> DataFrame:
+def reprice(
+    positions: DataFrame, curves: DataFrame | Lookup, grid: TenorGrid, by_portfolio: bool = False
+) -> DataFrame:
     """Value and reprice raw positions on ``curves``, which hold ``yields`` and ``scenarios``."""
-    return apply_scenarios(value_positions(positions, curves, grid), grid)
+    return apply_scenarios(value_positions(positions, curves, grid, by_portfolio), grid)
 
 
 def pnl_totals(pnl: DataFrame, keys: Sequence[str] = (*SLEEVE, *SCENARIO)) -> DataFrame:

@@ -9,6 +9,8 @@ from tenorwise.functions.numbers import is_finite
 from tenorwise.grid import TenorGrid
 from tenorwise.operators.repricing import CENT, apply_scenarios, pnl_totals
 from tenorwise.operators.scenarios import shock_curves
+from tenorwise.operators.valuation import value_positions
+from tenorwise.plans.joins import Lookup
 from tenorwise.plans.sizing import collect_bounded
 
 MAX_SCENARIOS = 10_000
@@ -43,8 +45,11 @@ def stressed_curves(base: DataFrame, scenarios: Column, grid: TenorGrid) -> Data
     return shock_curves(base.select("*", F.inline(scenarios)), grid, "scenario")
 
 
-def stress_totals(valued: DataFrame, scenarios: Column, grid: TenorGrid) -> DataFrame:
+def stress_totals(
+    positions: DataFrame, base: DataFrame | Lookup, scenarios: Column, grid: TenorGrid
+) -> DataFrame:
     """Each portfolio's results over all its curves under each of :func:`stress_scenarios`."""
+    valued = value_positions(positions, base, grid, by_portfolio=True)
     pnl = apply_scenarios(valued.withColumn("scenarios", scenarios), grid)
     return pnl_totals(pnl, ("portfolio_id", "scenario"))
 

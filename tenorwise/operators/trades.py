@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorwise.functions.bonds import Bond, premium
+from tenorwise.functions.bonds import premium, with_duration, with_schedule
 from tenorwise.functions.numbers import is_finite
 from tenorwise.functions.times import MICROS_PER_DAY, MICROS_PER_MINUTE, period_number, utc_date
 from tenorwise.grid import TenorGrid
@@ -59,8 +59,7 @@ def solve_yields(
     """The yields at which bonds cost ``unit_price``, by bisection; NaN outside ``YIELD_RANGE``."""
 
     def price(ytm: np.ndarray | float) -> np.ndarray:
-        with np.errstate(all="ignore"):
-            return 1 + premium(coupon_rate / frequency, ytm / frequency, periods)
+        return 1 + premium(coupon_rate / frequency, ytm / frequency, periods)
 
     lowest, highest = YIELD_RANGE
     ytm, step = np.full(len(unit_price), lowest), highest - lowest
@@ -82,28 +81,21 @@ def implied_yields(trades: DataFrame) -> DataFrame:
         terms = (part.to_numpy(zero_copy_only=False) for part in (coupon, frequency, periods, price))
         return pa.array(solve_yields(*terms), from_pandas=True)
 
-    bond = Bond.from_columns()
     sound = (
         F.expr(f"({TERM_CHECKS['bad_maturity']}) AND ({TERM_CHECKS['bad_frequency']})")
         & F.col("coupon_rate").between(0, 1)
         & is_finite("price_pct")
         & (F.col("price_pct") > 0)
     )
-    price, ytm = F.col("unit_price"), F.col("implied_ytm")
-    status = F.when(price.isNull(), "invalid").when(ytm.isNull(), "out_of_range").otherwise("solved")
+    status = """CASE WHEN (periods >= 1) IS NOT TRUE THEN 'invalid'
+                     WHEN implied_ytm IS NULL THEN 'out_of_range' ELSE 'solved' END"""
+    dealt_price = F.expr("if(periods >= 1, price_pct / 100, NULL)")
+    terms = ("maturity_years", "notional", "coupon_rate", "payments_per_year", "price_pct")
     return (
-        trades.select("trade_id", "maturity_years", "coupon_rate", "payments_per_year", "price_pct")
-        .distinct()
-        .withColumn("unit_price", F.when(sound & (bond.periods >= 1), F.col("price_pct") / 100))
-        .withColumn(
-            "implied_ytm", solve(bond.coupon_rate, bond.payments_per_year, bond.periods, price)
-        )
-        .select(
-            "trade_id",
-            status.alias("status"),
-            ytm,
-            F.when(ytm.isNotNull(), bond.modified_duration(ytm, price)).alias("modified_duration"),
-        )
+        with_schedule(without_terms_unless(trades.select("trade_id", *terms).distinct(), sound))
+        .withColumn("implied_ytm", solve("coupon_rate", "frequency", "periods", dealt_price))
+        .transform(with_duration, "implied_ytm")
+        .selectExpr("trade_id", f"{status} AS status", "implied_ytm", "modified_duration")
     )
 
 

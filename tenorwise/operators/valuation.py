@@ -7,17 +7,21 @@ the notional, and has that bond's DV01, duration and convexity.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenorwise.functions.bonds import BASIS_POINT, Bond, annuity, discount
-from tenorwise.functions.interpolation import grid_position, interpolate
+from tenorwise.functions import bonds
+from tenorwise.functions.bonds import BASIS_POINT, unit_price
+from tenorwise.functions.interpolation import interpolate, locate
 from tenorwise.functions.numbers import sums
 from tenorwise.grid import CURVE, TenorGrid
 from tenorwise.operators.positions import has_sound_terms, terms_fault
 from tenorwise.plans.joins import Lookup
+from tenorwise.plans.ordering import sorted_ranges
 
 # A portfolio's positions on one curve. Factor results are reported at this level, because each
 # curve has its own factors and the same scenario name means a different move on each.
 SLEEVE = ("portfolio_id", "curve_id")
 
+BOOK_ORDER = ("curve_id", "portfolio_id", "position_id")
+
 
 def with_status(positions: DataFrame, curves: Lookup) -> DataFrame:
     """Every position with its curve's columns and a ``status``.
@@ -41,9 +45,9 @@ def without_terms_unless(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumns({name: F.when(condition, F.col(name)) for name in terms})
 
 
-def market_value(unit_price: str) -> Column:
-    """What a position is worth if its bond costs ``unit_price`` per unit of face."""
-    return F.expr(f"notional * ({unit_price} - if(kind = 'swap', 1, 0))")
+def market_value(bond_price: str) -> str:
+    """SQL for what a position is worth if its bond costs ``bond_price`` per unit of face."""
+    return f"notional * ({bond_price} - if(kind = 'swap', 1D, 0D))"
 
 
 def with_values(placed: DataFrame, grid: TenorGrid) -> DataFrame:
@@ -53,37 +57,36 @@ def with_values(placed: DataFrame, grid: TenorGrid) -> DataFrame:
     ``dv01`` is the unsigned change for a rise of one basis point, so shorts add to a total rather
     than net. ``convexity`` is the central difference over one basis point.
     """
-    bond, ytm = Bond.from_columns(), F.col("ytm")
-    bend = f"try_divide(price_up + price_down - 2 * unit_price, unit_price * {BASIS_POINT**2}D)"
+    up, down = (unit_price(f"ytm {sign} {BASIS_POINT}D") for sign in "+-")
     return (
-        placed.withColumn("ytm", interpolate(grid, "yields") / 100)
-        .withColumn("coupon_rate", F.coalesce("coupon_rate", "ytm"))
-        .withColumns(
-            {
-                "unit_price": bond.price(ytm),
-                "price_up": bond.price(ytm + BASIS_POINT),
-                "price_down": bond.price(ytm - BASIS_POINT),
-            }
-        )
-        .withColumns(
-            {
-                "price": market_value("unit_price"),
-                "dv01": F.expr("abs(notional * (price_up - unit_price))"),
-                "modified_duration": bond.modified_duration(ytm, F.col("unit_price")),
-                "convexity": F.expr(bend),
-            }
+        locate(bonds.with_schedule(placed), grid)
+        .selectExpr("*", f"{interpolate('yields')} / 100 AS ytm")
+        .withColumn("coupon_rate", F.expr("coalesce(coupon_rate, ytm)"))
+        .transform(bonds.with_duration, "ytm")
+        .selectExpr(
+            "*",
+            f"{market_value('unit_price')} AS price",
+            f"abs(notional * ({up} - unit_price)) AS dv01",
+            f"try_divide({up} + {down} - 2 * unit_price, unit_price * {BASIS_POINT**2}) AS convexity",
         )
-        .drop("price_up", "price_down")
     )
 
 
-def value_positions(positions: DataFrame, curves: DataFrame | Lookup, grid: TenorGrid) -> DataFrame:
+def value_positions(
+    positions: DataFrame, curves: DataFrame | Lookup, grid: TenorGrid, by_portfolio: bool = False
+) -> DataFrame:
     """The accepted positions, valued on the ``yields`` of ``curves``, whose columns are passed on.
 
     A DataFrame is matched by ``curve_id``. Pass a lookup to reuse it, or to match by other keys.
+
+    ``by_portfolio`` first moves the positions of a portfolio and curve together, in even ranges
+    that split large ones. Use it if many scenarios will be summed per portfolio: their results are
+    then added where they arise, instead of being shuffled once per position and scenario.
     """
-    lookup = curves if isinstance(curves, Lookup) else Lookup(curves, CURVE)
-    return with_values(lookup.join_to(positions.where(has_sound_terms()), "position_id"), grid)
+    sound, spread_by = positions.where(has_sound_terms()), "position_id"
+    if by_portfolio:
+        sound, spread_by = sorted_ranges(sound, BOOK_ORDER), "_range"
+    return with_values(Lookup.of(curves, CURVE).join_to(sound, spread_by), grid)
 
 
 def risk_lines(valued: DataFrame) -> DataFrame:
@@ -115,10 +118,9 @@ def book_totals(positions: DataFrame, base: Lookup, grid: TenorGrid) -> DataFram
 
 def mark_portfolios(valued: DataFrame, grid: TenorGrid) -> DataFrame:
     """Value, DV01 and the gain since ``previous_yields``, per portfolio and curve."""
-    previous_price = Bond.from_columns().price(F.col("previous_ytm"))
     return (
-        valued.withColumn("previous_ytm", interpolate(grid, "previous_yields") / 100)
-        .withColumn("day_pnl", F.col("notional") * (F.col("unit_price") - previous_price))
+        valued.selectExpr("*", f"{interpolate('previous_yields')} / 100 AS previous_ytm")
+        .selectExpr("*", f"notional * (unit_price - {unit_price('previous_ytm')}) AS day_pnl")
         .groupBy(*SLEEVE, "base_date", "previous_date")
         .agg(F.count("*").alias("position_count"), *sums("price", "dv01", "day_pnl"))
     )
@@ -130,19 +132,13 @@ def key_rate_risk(valued: DataFrame, grid: TenorGrid) -> DataFrame:
     A position's yield depends on the two tenors around its maturity only, so it is repriced twice
     rather than once per tenor.
     """
-    bond = Bond.from_columns()
 
-    def loss(weight: str) -> Column:
-        raised = bond.price(F.expr(f"ytm + ({weight}) * {BASIS_POINT}D"))
-        return F.col("notional") * (F.col("unit_price") - raised)
+    def loss(share: str) -> str:
+        return f"notional * (unit_price - {unit_price(f'ytm + ({share}) * {BASIS_POINT}D')})"
 
-    at_tenor = "sum(CASE {i} WHEN shorter THEN short_loss WHEN shorter + 1 THEN long_loss ELSE 0 END)"
+    at_tenor = "sum(CASE {i} WHEN shorter THEN short_loss WHEN longer THEN long_loss ELSE 0 END)"
     return (
-        valued.withColumn("position", grid_position(grid))
-        .withColumn("shorter", F.col("position").cast("int"))
-        .withColumns(
-            {"short_loss": loss("shorter + 1 - position"), "long_loss": loss("position - shorter")}
-        )
+        valued.selectExpr("*", f"{loss('1 - weight')} AS short_loss", f"{loss('weight')} AS long_loss")
         .groupBy(*SLEEVE)
         .agg(grid.array(at_tenor).alias("key_rates"))
     )
@@ -154,28 +150,28 @@ def cash_flow_ladder(valued: DataFrame) -> DataFrame:
     Year 0 holds what is due at once: the floating leg of swaps, and the principal of positions
     without a whole period left. A year's coupons are summed in closed form, not listed.
     """
-    bond = Bond.from_columns()
-    rate = F.col("ytm") / F.col("frequency")
-    years = """sequence(if(kind = 'swap' OR periods = 0, 0, 1), int(ceil(periods / frequency)))"""
-    coupons_value = F.col("coupon") * annuity(rate, F.col("due")) * discount(rate, F.col("paid"))
-    repaid_value = F.when(F.col("matures"), discount(rate, F.col("periods"))).otherwise(0.0)
-    floating_leg = F.expr("if(year_no = 0 AND kind = 'swap', 1, 0)")
+    years = "sequence(if(kind = 'swap' OR periods = 0, 0, 1), int(ceil(periods / frequency)))"
+    coupons_value = f"coupon * {bonds.annuity('rate', 'due')} * {bonds.discount('rate', 'paid')}"
+    repaid_value = f"if(matures, notional * {bonds.discount('rate')}, 0)"
     return (
-        valued.withColumns({"frequency": bond.payments_per_year, "periods": bond.periods})
+        valued.selectExpr(
+            "*",
+            f"{bonds.period_rate('ytm')} AS rate",
+            "notional * coupon_rate / frequency AS coupon",
+        )
         .selectExpr("*", f"explode({years}) AS year_no")
         .selectExpr(
             "*",
-            "notional * coupon_rate / frequency AS coupon",
             "greatest(year_no - 1, 0) * frequency AS paid",
             "least(year_no * frequency, periods) - paid AS due",
             "year_no * frequency >= periods AS matures",
+            "if(year_no = 0 AND kind = 'swap', notional, 0) AS floating_leg",
         )
-        .withColumns(
-            {
-                "coupon_amount": F.expr("coupon * due"),
-                "principal_amount": F.col("notional") * (F.expr("int(matures)") - floating_leg),
-                "present_value": coupons_value + F.col("notional") * (repaid_value - floating_leg),
-            }
+        .selectExpr(
+            "*",
+            "coupon * due AS coupon_amount",
+            "if(matures, notional, 0) - floating_leg AS principal_amount",
+            f"{coupons_value} + {repaid_value} - floating_leg AS present_value",
         )
         .groupBy("portfolio_id", "year_no")
         .agg(*sums("coupon_amount", "principal_amount", "present_value"))

@@ -26,17 +26,27 @@ class Lookup:
         size = F.coalesce(F.sum(row_bytes(rows.schema)), F.lit(0))
         self.rows, self.metrics = checkpoint_measured(rows, bytes=size, **metrics)
 
+    @classmethod
+    def of(cls, table: "DataFrame | Lookup", keys: Sequence[str]) -> "Lookup":
+        """``table`` itself if it is a lookup already, and otherwise a new one by ``keys``."""
+        return table if isinstance(table, cls) else cls(table, keys)
+
     @property
     def is_empty(self) -> bool:
         return self.metrics["bytes"] == 0
 
-    def join_to(self, facts: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
-        """Join ``facts`` to this table; ``spread_by`` is a column that varies within a key.
+    def join_to(self, facts: DataFrame, spread_by: str | None, how: str = "inner") -> DataFrame:
+        """Join ``facts``, on the left, to this table.
 
-        ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, with ``facts`` on the left.
+        Args:
+            spread_by: a column that varies among the facts of one key, by which a hot key is split.
+                ``None`` if no key can be hot, as in a history with one row per date.
+            how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         """
         if self.metrics["bytes"] <= broadcast_limit(facts.sparkSession):
             return facts.join(F.broadcast(self.rows), self.keys, how)
+        if spread_by is None:
+            return facts.join(self.rows.hint("merge"), self.keys, how)
         return self._salted_join(facts, spread_by, how)
 
     def _salted_join(self, facts: DataFrame, spread_by: str, how: str) -> DataFrame:

@@ -21,9 +21,8 @@ OFF_GRID_MONTHS = (0, 9, 36, 84, 180, 300, 480)
 
 
 def _clean(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TenorGrid]:
-    """The clean curves and their grid, without a checkpoint, for jobs that read them once."""
     market = Market.from_feed(Tables(spark, data_dir))
-    return cleaning.clean_curves(market.quotes, market.grid), market.grid
+    return market.clean(), market.grid
 
 
 def align_tenors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +78,13 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_audit(cleaning.classify_dates(panel, market.grid), market.grid)
 
 
+def dropped_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each date that cleaning drops as thin or incomplete, with the tenors that it lacks."""
+    market = Market.from_feed(Tables(spark, data_dir))
+    panel = cleaning.align_tenors(market.quotes, market.grid)
+    return cleaning.dropped_dates(cleaning.classify_dates(panel, market.grid), market.grid)
+
+
 def base_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each curve's last clean date as the curve that positions are valued on."""
     clean, grid = _clean(spark, data_dir)

@@ -9,7 +9,7 @@ from tenorwise.grid import TenorGrid
 from tenorwise.jobs.risk_run import RiskRun
 from tenorwise.jobs.training import train_model
 from tenorwise.market import Market
-from tenorwise.operators import cleaning, cross_curve, events, factors, scenarios, volatility
+from tenorwise.operators import cross_curve, events, factors, scenarios, volatility
 from tenorwise.settings import DEFAULTS, Settings
 from tenorwise.sources.results import Results
 from tenorwise.sources.saved_stages import read_model
@@ -19,13 +19,13 @@ from tenorwise.sources.tables import Tables
 def _changes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TenorGrid]:
     """The daily changes and their grid, without a checkpoint, for jobs that read them once."""
     market = Market.from_feed(Tables(spark, data_dir))
-    curves = cleaning.clean_curves(market.quotes, market.grid)
-    return factors.daily_changes(curves, market.grid), market.grid
+    return factors.daily_changes(factors.with_changes(market.clean(), market.grid)), market.grid
 
 
 def daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute and standardise each tenor's change from one clean date to the next."""
-    return factors.changes_by_tenor(*_changes(spark, data_dir))
+    changes, grid = _changes(spark, data_dir)
+    return factors.changes_by_tenor(factors.standardize(changes, grid), grid)
 
 
 def fit_curve_factors(
@@ -80,6 +80,13 @@ def shock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return Market.from_feed(Tables(spark, data_dir)).shock_summary
 
 
+def shocked_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each base curve under all 18 scenarios, for systems that do their own pricing."""
+    market = Market.from_feed(Tables(spark, data_dir))
+    shifted = market.base.join(market.shifts, "curve_id")
+    return scenarios.shock_curves(shifted, market.grid, *scenarios.SCENARIO)
+
+
 def curve_fan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each base curve beside its four sigma-shocked curves, per factor."""
     market = Market.from_feed(Tables(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenorwise.jobs.loading import load_downloads, load_feed
 from tenorwise.jobs.merges import QuoteHistory
 from tenorwise.market import Market
-from tenorwise.operators import cleaning, downloads, quality
+from tenorwise.operators import cleaning, downloads, quality, quotes
 from tenorwise.sources.results import Results
 from tenorwise.sources.tables import Tables
 
@@ -24,6 +24,18 @@ def current_quotes(spark: SparkSession, data_dir: str, output_dir: str | None =
     return load_feed(tables.feed, tables.manifest, tables.grid, Results(spark, output_dir))
 
 
+def quarantined_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the feed messages that cannot be used and why, to be taken up with their source."""
+    tables = Tables(spark, data_dir)
+    return quotes.quarantined_quotes(tables.feed, tables.manifest, tables.grid)
+
+
+def quarantined_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the downloaded lines with a bad date, a junk value or conflicting values."""
+    tables = Tables(spark, data_dir)
+    return downloads.Download(tables.files, tables.manifest, tables.grid).quarantined_lines()
+
+
 def check_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a run, list what is absent or stray between manifest, files and tenor grid."""
     tables = Tables(spark, data_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenorwise.jobs.training import train_model
 from tenorwise.market import Market
+from tenorwise.operators.curves import base_curves
 from tenorwise.sources.results import Results
 from tenorwise.sources.tables import Tables
 from tenorwise.streaming.quotes import FeedOutages, FileCoverage, HourlyBars, StandingQuotes
@@ -71,7 +72,7 @@ def stream_book_risk(
 ) -> DataFrame:
     """Keep each portfolio's position counts, value and DV01 current as its positions change."""
     tables, results = Tables(spark, data_dir), Results(spark, output_dir)
-    base = Market.from_feed(tables).base
+    base = base_curves(Market.from_feed(tables).clean())
     return replay(BookRisk(results, tables.positions, base, tables.grid), tables)
 
 

@@ -5,28 +5,35 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenorwise.grid import CURVE
 from tenorwise.jobs.merges import StoredPnl
 from tenorwise.jobs.risk_run import RiskRun
 from tenorwise.market import Market
 from tenorwise.operators import events, pnl_reports, stress
+from tenorwise.operators.curves import base_curves
 from tenorwise.operators.positions import standard_book
 from tenorwise.operators.repricing import PNL_PARTS, apply_scenarios, reprice
 from tenorwise.operators.scenarios import SCENARIO, choose_scenarios
-from tenorwise.operators.valuation import value_positions, with_values
+from tenorwise.operators.valuation import with_values
+from tenorwise.plans.joins import Lookup
 from tenorwise.sources.results import Results
 from tenorwise.sources.tables import Tables
 
 
+def _base(tables: Tables) -> Lookup:
+    return Lookup(base_curves(Market.from_feed(tables).clean()), CURVE)
+
+
 def _all_pnl(tables: Tables) -> DataFrame:
     market = Market.from_feed(tables)
-    return reprice(tables.positions, market.base_with(market.shifts), tables.grid)
+    return reprice(tables.positions, market.base_with(market.shifts), tables.grid, by_portfolio=True)
 
 
 def _sigma_pnl(tables: Tables, *wanted: tuple[int, str]) -> DataFrame:
     """Position results in the ``wanted`` sigma scenarios only; the others are never priced."""
     market = Market.from_feed(tables)
-    shifts = choose_scenarios(market.sigma_shifts, wanted)
-    return reprice(tables.positions, market.base_with(shifts), tables.grid)
+    curves = market.base_with(choose_scenarios(market.sigma_shifts, wanted))
+    return reprice(tables.positions, curves, tables.grid, by_portfolio=len(wanted) > 1)
 
 
 def reprice_scenarios(
@@ -117,21 +124,20 @@ def explain_stress_change(
 def stress_pnl(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reprice all portfolios under the hand-written scenarios, and save the shocked curves."""
     tables = Tables(spark, data_dir)
-    grid, base, shifts = tables.grid, Market.from_feed(tables).base, tables.read("stress_shifts")
+    grid, base, shifts = tables.grid, _base(tables), tables.read("stress_shifts")
     scenarios = stress.stress_scenarios(shifts, grid)
     Results(spark, output_dir).write(
-        stressed_curves=stress.stressed_curves(base, scenarios, grid),
+        stressed_curves=stress.stressed_curves(base.rows, scenarios, grid),
         ignored_shifts=stress.ignored_shifts(shifts, grid),
     )
-    return stress.stress_totals(value_positions(tables.positions, base, grid), scenarios, grid)
+    return stress.stress_totals(tables.positions, base, scenarios, grid)
 
 
 def stress_limit_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each portfolio's worst hand-written stress loss with its limit, and flag breaches."""
     tables = Tables(spark, data_dir)
     scenarios = stress.stress_scenarios(tables.read("stress_shifts"), tables.grid)
-    valued = value_positions(tables.positions, Market.from_feed(tables).base, tables.grid)
-    totals = stress.stress_totals(valued, scenarios, tables.grid)
+    totals = stress.stress_totals(tables.positions, _base(tables), scenarios, tables.grid)
     return stress.limit_usage(totals, tables.read("portfolios"))
 
 

@@ -7,12 +7,17 @@ from tenorwise.jobs.merges import Book
 from tenorwise.jobs.risk_run import RiskRun
 from tenorwise.market import Market
 from tenorwise.operators import portfolios, positions, valuation
+from tenorwise.operators.curves import base_curves
 from tenorwise.sources.results import Results
 from tenorwise.sources.tables import Tables
 
 
+def _base(tables: Tables) -> DataFrame:
+    return base_curves(Market.from_feed(tables).clean())
+
+
 def _valued(tables: Tables) -> DataFrame:
-    return valuation.value_positions(tables.positions, Market.from_feed(tables).base, tables.grid)
+    return valuation.value_positions(tables.positions, _base(tables), tables.grid)
 
 
 def validate_positions(
@@ -20,7 +25,7 @@ def validate_positions(
 ) -> DataFrame:
     """Check every position's terms and curve, and quarantine the rejected with the reason."""
     tables, results = Tables(spark, data_dir), Results(spark, output_dir)
-    checked = screen_positions(tables.positions, Market.from_feed(tables).base, results, strict)
+    checked = screen_positions(tables.positions, _base(tables), results, strict)
     return checked.select("position_id", "portfolio_id", "status")
 
 
@@ -33,6 +38,24 @@ def value_positions(spark: SparkSession, data_dir: str, output_dir: str | None =
     return run.results.read("valued_positions").drop(*terms)
 
 
+def standard_book_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value the four standard instruments on every base curve, with the book's total DV01."""
+    tables = Tables(spark, data_dir)
+    return valuation.with_values(positions.standard_book(_base(tables)), tables.grid).selectExpr(
+        "curve_id",
+        "instrument",
+        "kind",
+        "base_date",
+        "maturity_years",
+        "ytm",
+        "price",
+        "dv01",
+        "modified_duration",
+        "convexity",
+        "sum(dv01) OVER (PARTITION BY curve_id) AS book_dv01",
+    )
+
+
 def merge_position_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,11 +1,13 @@
 """Saving factor models, and reading saved long tables back into the array layout."""
 
-from pyspark.sql import DataFrame
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenorwise.grid import TenorGrid
+from tenorwise.grid import CURVE, TenorGrid
 from tenorwise.operators.factors import loadings_by_tenor
-from tenorwise.plans.lineage import checkpoint_measured
+from tenorwise.plans.joins import Lookup
 from tenorwise.sources.results import Results
 
 
@@ -22,25 +24,31 @@ def model_tables(model: DataFrame, grid: TenorGrid) -> dict[str, DataFrame]:
     }
 
 
-def read_model(results: Results, grid: TenorGrid) -> DataFrame:
+def read_model(results: Results, grid: TenorGrid) -> Lookup:
     """The saved model, refused unless all three tables cover every curve, component and tenor."""
-    scaler = (
-        results.read("scaler")
-        .groupBy("curve_id")
-        .agg(grid.pack("mean").alias("means"), grid.pack("scale").alias("scales"))
+    parts = [results.read(name) for name in ("scaler", "loadings", "spectrum")]
+    curve = Window.partitionBy("curve_id")
+    # The scaler's rows have no pc. They form a group of their own, which the others then copy.
+    model = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .repartition("curve_id")
+        .groupBy("curve_id", "pc")
+        .agg(
+            *[grid.pack(name).alias(f"{name}s") for name in ("mean", "scale", "loading")],
+            *[F.max(name).alias(name) for name in ("variance_ratio", "std_dev", "change_count")],
+        )
+        .withColumns({name: F.max(name).over(curve) for name in ("means", "scales")})
+        .withColumn("components", F.count("pc").over(curve))
+        .where("pc IS NOT NULL OR components = 0")
     )
-    loadings = results.read("loadings").groupBy("curve_id", "pc").agg(grid.pack("loading").alias("loadings"))
     has_gap = (grid.total("means[{i}] + scales[{i}] + loadings[{i}]") + F.col("std_dev")).isNull()
-    model, measured = checkpoint_measured(
-        loadings.join(results.read("spectrum"), ["curve_id", "pc"], "full").join(scaler, "curve_id", "full"),
-        broken_curve=F.min(F.when(has_gap, F.col("curve_id"))),
-    )
-    if measured["broken_curve"] is not None:
+    is_broken = has_gap | (F.col("pc") > F.col("components"))
+    saved = Lookup(model, CURVE, broken=F.min(F.when(is_broken, F.col("curve_id"))))
+    if (curve_id := saved.metrics["broken"]) is not None:
         raise IncompleteModelError(
-            f"the model in {results.folder} lacks a tenor or component"
-            f" of curve {measured['broken_curve']!r}"
+            f"the model in {results.folder} lacks a tenor or component of curve {curve_id!r}"
         )
-    return model
+    return saved
 
 
 def read_curves(results: Results, grid: TenorGrid) -> DataFrame:
@@ -53,6 +61,18 @@ def read_curves(results: Results, grid: TenorGrid) -> DataFrame:
     )
 
 
+def read_latest_curves(results: Results, grid: TenorGrid) -> DataFrame:
+    """The last date of each saved clean curve. Clean dates are complete, so all tenors agree on it."""
+    latest = [F.max_by(name, "obs_date").alias(name) for name in ("yield_pct", "filled")]
+    return (
+        results.read("clean_curves")
+        .groupBy("curve_id", "tenor")
+        .agg(F.max("obs_date").alias("base_date"), *latest)
+        .groupBy("curve_id", "base_date")
+        .agg(grid.pack("yield_pct").alias("yields"), grid.pack("filled").alias("filled"))
+    )
+
+
 def read_base_curves(results: Results, grid: TenorGrid) -> DataFrame:
     """The saved base curves, one row per curve."""
     return (

@@ -11,7 +11,7 @@ from tenorwise.grid import CURVE, TenorGrid
 from tenorwise.jobs.curve_store import CurveStore
 from tenorwise.jobs.merges import Book
 from tenorwise.operators.curves import last_two_curves
-from tenorwise.operators.factors import daily_changes, factor_scores
+from tenorwise.operators.factors import daily_changes, factor_scores, with_changes
 from tenorwise.operators.trades import stamp_trades
 from tenorwise.operators.valuation import book_totals, mark_portfolios, value_positions
 from tenorwise.plans.joins import Lookup
@@ -104,10 +104,10 @@ class FactorAlerts(StreamingJob):
 
     def merge(self, batch: DataFrame, commit: int) -> None:
         reach = self._curves.merge(batch, commit)
-        changes = daily_changes(reach.with_context(self._curves.table.read()), self._grid)
+        history = with_changes(reach.with_context(self._curves.table.read()), self._grid)
         beyond = F.expr("greatest(score - hist_max, hist_min - score)") > EXTREME_MARGIN
         alerts = (
-            factor_scores(reach.changed(changes), self._model, self._grid)
+            factor_scores(reach.changed(daily_changes(history)), self._model, self._grid)
             .where(self._is_alert)
             .join(self._extremes, ["curve_id", "pc"])
             .withColumn("beyond_extreme", beyond)
