@@ -80,8 +80,15 @@ def with_duration(bonds: DataFrame, ytm: str) -> DataFrame:
     )
 
 
+def array_price(coupon: np.ndarray, rate: np.ndarray, periods: np.ndarray) -> np.ndarray:
+    """:func:`unit_price` on arrays, with ``coupon`` and a ``rate`` above -100% per period."""
+    rate = rate + NEGLIGIBLE_RATE
+    log_discount = -periods * np.log1p(rate)
+    return np.exp(log_discount) - coupon * np.expm1(log_discount) / rate
+
+
 def premium(coupon: np.ndarray, rate: np.ndarray, periods: np.ndarray) -> np.ndarray:
-    """:func:`unit_price` minus 1 on arrays, with ``coupon`` and ``rate`` per period."""
+    """:func:`array_price` minus 1, at any rate. It is quicker, and all that a difference needs."""
     rate = rate + NEGLIGIBLE_RATE
     with np.errstate(all="ignore"):
         lost = np.expm1(-periods * np.log1p(rate))

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorwise.functions.bonds import premium, with_duration, with_schedule
+from tenorwise.functions.bonds import array_price, with_duration, with_schedule
 from tenorwise.functions.numbers import is_finite
 from tenorwise.functions.times import MICROS_PER_DAY, MICROS_PER_MINUTE, period_number, utc_date
 from tenorwise.grid import TenorGrid
@@ -59,7 +59,7 @@ def solve_yields(
     """The yields at which bonds cost ``unit_price``, by bisection; NaN outside ``YIELD_RANGE``."""
 
     def price(ytm: np.ndarray | float) -> np.ndarray:
-        return 1 + premium(coupon_rate / frequency, ytm / frequency, periods)
+        return array_price(coupon_rate / frequency, ytm / frequency, periods)
 
     lowest, highest = YIELD_RANGE
     ytm, step = np.full(len(unit_price), lowest), highest - lowest

@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 
 from tenorwise.session import build_session
+from tenorwise.sources.quote_files import TREASURY_SERIES
+from tenorwise.sources.results import Results
 from tests.awkward_tables import write_awkward_tables
-from tests.support import Dataset
+from tests.support import Dataset, day, random_panel
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +54,20 @@ def awkward(spark_without_broadcast, tmp_path_factory):
 def data(request):
     """Each of the two sets of tables in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def results(spark, tmp_path):
+    """An empty result folder."""
+    return Results(spark, str(tmp_path / "results"))
+
+
+@pytest.fixture
+def downloads(tmp_path):
+    """A folder with nine Treasury files of 40 days. The yields are made up."""
+    folder = tmp_path / "downloads"
+    folder.mkdir()
+    for series, yields in zip(TREASURY_SERIES.values(), random_panel(40, seed=7).T):
+        lines = [f"date,{series}", *(f"{day(number)},{y:.3f}" for number, y in enumerate(yields))]
+        (folder / f"{series}.csv").write_text("\n".join(lines))
+    return folder
