@@ -1,4 +1,6 @@
-"""Moving equal-length array columns between Arrow and NumPy."""
+"""Moving array columns between Arrow and NumPy."""
+
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +11,12 @@ def to_matrix(lists: pa.Array, width: int) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
+def to_vectors(lists: pa.Array) -> list[np.ndarray]:
+    """Each list of a list column as a vector of its own length."""
+    values, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
+    return [values[start:end] for start, end in pairwise(ends)]
+
+
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """A list column with one list per row of ``matrix``."""
     return split_lists(pa.array(matrix.ravel()), np.full(len(matrix), matrix.shape[1]))

@@ -7,9 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorwise.functions.numbers import sums
-from tenorwise.market import Market
-from tenorwise.operators.bulk_repricing import reprice_in_bulk
+from tenorwise.market import PastMarkets
+from tenorwise.operators.bulk_repricing import reprice_in_bulk, sleeve_results
 from tenorwise.settings import DEFAULTS, Settings
 from tenorwise.sources.folders import complete_subfolders, scratch_folder
 from tenorwise.sources.results import Results, side_by_side
@@ -30,21 +29,13 @@ def month_end_risk(
     All months share one pass over the feed and one over the book, with the month as a further key.
     """
     next_months = [(month.replace(day=1) + timedelta(days=31)).replace(day=1) for month in months]
-    market = Market.as_known(tables, next_months, settings)
+    market = PastMarkets(tables, next_months, settings)
     curves = market.base_with(market.shifts).selectExpr(
-        "*",
-        "add_months(cutoff, -1) AS run_month",
-        "scenarios.shift_bps AS moves_bps",
-        "sequence(1, size(scenarios)) AS move_ids",
+        "*", "add_months(cutoff, -1) AS run_month", "scenarios.shift_bps AS moves_bps"
     )
     run = ("run_month", "curve_id", "base_date")
-    return (
-        reprice_in_bulk(tables.read("positions"), curves, market.grid, run, worst=1)
-        .groupBy(*run, "portfolio_id", "move")
-        .agg(*sums("dv01", "pnl"))
-        .groupBy(*run, "portfolio_id")
-        .agg(F.max("dv01").alias("dv01"), F.min("pnl").alias("worst_pnl"))
-    )
+    parts = reprice_in_bulk(tables.read("positions"), curves, market.grid, run, worst=1)
+    return sleeve_results(parts, run).selectExpr(*run, "portfolio_id", "dv01", "pnl[0] AS worst_pnl")
 
 
 class Backfill:

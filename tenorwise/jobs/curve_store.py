@@ -8,7 +8,6 @@ from tenorwise.grid import CURVE, TenorGrid
 from tenorwise.operators.cleaning import clean_curves, compare_curves
 from tenorwise.operators.quotes import current_quotes
 from tenorwise.plans.joins import Lookup
-from tenorwise.plans.lineage import checkpoint_measured
 from tenorwise.settings import DEFAULTS, Settings
 from tenorwise.sources.results import Results
 from tenorwise.sources.schemas import RESULTS
@@ -21,28 +20,14 @@ class QuoteStore:
     """The standing quote of every curve, tenor and date."""
 
     def __init__(self, results: Results, manifest: DataFrame, grid: TenorGrid):
-        key = ("obs_date", "curve_id", "tenor")
-        self.table = results.keyed("standing_quotes", _QUOTES, key)
+        key, version = ("obs_date", "curve_id", "tenor"), ("published_at", "quote_id")
+        self.table = results.keyed("standing_quotes", _QUOTES, key, version)
         self._manifest = manifest
         self._grid = grid
 
     def merge(self, messages: DataFrame, commit: int) -> DataFrame:
-        """Store the versions in ``messages`` that are newer than the stored ones, and return them.
-
-        Stored quotes from before the batch's earliest date are not read.
-        """
-        arrived, measured = checkpoint_measured(
-            current_quotes(messages, self._manifest, self._grid), earliest=earliest_day("obs_date")
-        )
-        stored = (
-            self.table.read(before=commit)
-            .where(from_day("obs_date", measured["earliest"]))
-            .selectExpr(*self.table.key, "struct(published_at, quote_id) AS stored")
-        )
-        newer = arrived.join(stored, self.table.key, "left").where(
-            "stored IS NULL OR struct(published_at, quote_id) > stored"
-        )
-        self.table.upsert(newer, commit)
+        """Upsert the latest version of each quote in ``messages``, and return those versions."""
+        self.table.upsert(current_quotes(messages, self._manifest, self._grid), commit)
         return self.table.changes(commit)
 
 
@@ -67,19 +52,20 @@ class Reach:
 
     def curves(self, rows: DataFrame) -> DataFrame:
         """Of ``rows``, which has few per curve, those of the curves that got new quotes."""
-        return self._spans.join_to(rows, "curve_id", "left_semi")
+        return self._spans.join_to(rows, spread_by=None, how="left_semi")
 
     def changed(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` dated on or after their curve's earliest new quote."""
         return self._since(rows, "changed_from")
 
     def with_context(self, rows: DataFrame) -> DataFrame:
-        """The same, and the earlier rows that they depend on."""
-        return self._since(rows, "context_from")
+        """The same with the earlier rows that they depend on, gathered by curve."""
+        return self._since(rows, "context_from").repartition("curve_id")
 
     def _since(self, rows: DataFrame, start: str) -> DataFrame:
         recent = rows.where(from_day("obs_date", self._spans.metrics[start]))
-        return self._spans.join_to(recent, "obs_date").where(f"obs_date >= {start}").select(rows.columns)
+        spanned = self._spans.join_to(recent, spread_by=None)
+        return spanned.where(f"obs_date >= {start}").select(rows.columns)
 
 
 class CurveStore:
@@ -95,10 +81,11 @@ class CurveStore:
 
     def merge(self, messages: DataFrame, commit: int) -> Reach:
         """Apply a batch of feed messages, with its effects on later fills and dropped dates."""
-        stored = self.table.read(before=commit)
-        reach = Reach(self.quotes.merge(messages, commit), stored, max(self._settings.fill_limit, 2))
-        redone = clean_curves(reach.with_context(self.quotes.table.read()), self._grid, self._settings)
-        self.table.replace(reach.changed(stored), reach.changed(redone), commit)
+        arrived, context = self.quotes.merge(messages, commit), max(self._settings.fill_limit, 2)
+        reach = Reach(arrived, self.table.read(before=commit), context)
+        quotes = self.quotes.table.read(narrow=reach.with_context)
+        redone = reach.changed(clean_curves(quotes, self._grid, self._settings))
+        self.table.replace(self.table.read(commit, reach.changed), redone, commit)
         return reach
 
     def refresh(self, messages: DataFrame) -> DataFrame:

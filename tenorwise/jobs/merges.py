@@ -11,6 +11,7 @@ from tenorwise.operators.scenarios import SCENARIO
 from tenorwise.operators.valuation import SLEEVE
 from tenorwise.plans.joins import Lookup
 from tenorwise.plans.lineage import checkpoint
+from tenorwise.sources.folders import scratch_table
 from tenorwise.sources.results import Results, side_by_side
 from tenorwise.sources.schemas import INPUTS, RESULTS
 
@@ -27,7 +28,7 @@ class QuoteHistory:
 
     def merge(self, download: DataFrame) -> DataFrame:
         """Write what a download inserts or updates, and return the outcome for every key."""
-        outcomes = checkpoint(merge_download(self.table.read(), download))
+        outcomes = scratch_table(merge_download(self.table.read(), download))
         self.table.upsert(outcomes.where("outcome <> 'kept'"), self.table.next_commit())
         return outcomes
 

@@ -9,9 +9,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from tenorwise.grid import CURVE, STANDARD_GRID, TenorGrid
-from tenorwise.operators import factors, scenarios
-from tenorwise.operators.cleaning import clean_curves
-from tenorwise.operators.quotes import current_quotes, quotes_as_known
+from tenorwise.operators import cleaning, factors, scenarios
+from tenorwise.operators.quotes import current_quotes, quotes_by_first_sight
 from tenorwise.plans.joins import Lookup
 from tenorwise.plans.lineage import checkpoint
 from tenorwise.settings import DEFAULTS, Settings
@@ -25,34 +24,32 @@ class Market:
     and the model feed several later steps, so each is checkpointed when it is first needed.
     """
 
+    keys: tuple[str, ...] = CURVE
+
     def __init__(
-        self,
-        quotes: DataFrame,
-        grid: TenorGrid = STANDARD_GRID,
-        settings: Settings = DEFAULTS,
-        keys: Sequence[str] = CURVE,
+        self, quotes: DataFrame, grid: TenorGrid = STANDARD_GRID, settings: Settings = DEFAULTS
     ):
         self.quotes = quotes
         self.grid = grid
         self.settings = settings
-        self.keys = tuple(keys)
 
-    @classmethod
-    def from_feed(cls, tables: Tables, settings: Settings = DEFAULTS) -> Market:
+    @staticmethod
+    def from_feed(tables: Tables, settings: Settings = DEFAULTS) -> Market:
         """The market as the whole quote feed leaves it."""
-        return cls(current_quotes(tables.feed, tables.manifest, tables.grid), tables.grid, settings)
+        quotes = current_quotes(tables.feed, tables.manifest, tables.grid)
+        return Market(quotes, tables.grid, settings)
+
+    def panel(self) -> DataFrame:
+        """The quotes side by side, one row per curve and date, with their gaps."""
+        return cleaning.align_tenors(self.quotes, self.grid)
 
-    @classmethod
-    def as_known(
-        cls, tables: Tables, cutoffs: Sequence[date], settings: Settings = DEFAULTS
-    ) -> Market:
-        """The market as it was known at each of ``cutoffs``; every table gains a ``cutoff`` key."""
-        quotes = quotes_as_known(tables.feed, tables.manifest, tables.grid, cutoffs)
-        return cls(quotes, tables.grid, settings, keys=("curve_id", "cutoff"))
+    def dates(self) -> DataFrame:
+        """The panel with short gaps filled, and the verdict of cleaning on each date."""
+        return cleaning.classify_dates(self.panel(), self.grid, self.settings, self.keys)
 
     def clean(self) -> DataFrame:
         """The clean curves without a checkpoint, for a job that reads them only once."""
-        return clean_curves(self.quotes, self.grid, self.settings, self.keys)
+        return cleaning.clean_dates(self.dates(), self.keys)
 
     @cached_property
     def curves(self) -> DataFrame:
@@ -99,3 +96,20 @@ class Market:
     def base_with_sigmas(self) -> DataFrame:
         """The fitted base curves, each with its one-sigma shifts in ``sigma_bps``."""
         return self.base.join(scenarios.one_sigma_moves(self.model, self.grid), "curve_id")
+
+
+class PastMarkets(Market):
+    """The market as it was known at the UTC start of each of ``cutoffs``.
+
+    All are derived in one pass over the feed, and every table has ``cutoff`` as a further key.
+    """
+
+    keys = ("curve_id", "cutoff")
+
+    def __init__(self, tables: Tables, cutoffs: Sequence[date], settings: Settings = DEFAULTS):
+        self.cutoffs = sorted(set(cutoffs))
+        versions = quotes_by_first_sight(tables.feed, tables.manifest, tables.grid, self.cutoffs)
+        super().__init__(versions, tables.grid, settings)
+
+    def panel(self) -> DataFrame:
+        return cleaning.align_as_known(self.quotes, self.grid, self.cutoffs)

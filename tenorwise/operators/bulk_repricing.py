@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from tenorwise.functions.arrow import split_lists, to_matrix
 from tenorwise.functions.bonds import BASIS_POINT, premium, with_schedule
 from tenorwise.functions.interpolation import tenor_weights
+from tenorwise.functions.numbers import sums
 from tenorwise.grid import CURVE, TenorGrid
 from tenorwise.operators.positions import has_sound_terms
 from tenorwise.operators.valuation import BOOK_ORDER
@@ -95,35 +96,35 @@ def reprice_in_bulk(
     worst: int | None = None,
     bundle_size: int = BUNDLE_POSITIONS,
 ) -> DataFrame:
-    """Partial results per portfolio, curve and ``move``, for the caller to sum.
+    """Results per portfolio and bundle, for the caller to add up.
 
     Args:
-        curves: per ``keys``, the base ``yields``, the array of shift arrays ``moves_bps``, and
-            the array ``move_ids`` with an integer name for each move.
-        mix: if given, each of its rows weighs ``moves_bps`` into one move. These are then the
-            moves that are applied and named.
+        curves: per ``keys``, the base ``yields`` and the array of shift arrays ``moves_bps``. Moves
+            are numbered from 0, unless there is an array ``move_ids`` of integers to name them.
+        mix: if given, each of its rows weighs ``moves_bps`` into one move, and these are applied.
         worst: the caller needs only this many lowest results per portfolio and curve. Portfolios
             that lie wholly inside a bundle then leave out the others.
 
     Returns:
-        ``keys``, ``portfolio_id``, ``move`` and ``pnl``, with the ``position_count`` and ``dv01``
-        of the positions that the row covers.
+        ``keys`` and ``portfolio_id``, the ``position_count`` and ``dv01`` of the positions that
+        the row covers, and their ``pnl`` for each of its ``moves``.
     """
     years, key_names = grid.years, list(keys)
+    arrays = [name for name in ("yields", "moves_bps", "move_ids") if name in curves.columns]
     schema = StructType([*curves.select(*keys).schema, *StructType.fromDDL(_PARTS)])
 
     def reprice_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                terms, yields, moves, move_ids = (
-                    batch[name][row].values for name in ("terms", "yields", "moves_bps", "move_ids")
-                )
-                moves = to_matrix(moves, len(years))
+                cell = {name: batch[name][row].values for name in ("terms", *arrays)}
+                moves = to_matrix(cell["moves_bps"], len(years))
+                moves = moves if mix is None else mix @ moves
+                ids = np.asarray(cell.get("move_ids", range(len(moves))), dtype=np.int32)
                 portfolios, counts, dv01, pnl = price_bundle(
-                    terms, years, yields.to_numpy(), moves if mix is None else mix @ moves
+                    cell["terms"], years, cell["yields"].to_numpy(), moves
                 )
                 keep = _worth_keeping(pnl, worst)
-                kept = (np.broadcast_to(move_ids.to_numpy(), pnl.shape)[keep], pnl[keep])
+                kept = (np.broadcast_to(ids, pnl.shape)[keep], pnl[keep])
                 columns = [
                     *batch.select(key_names).take(np.full(len(portfolios), row)).columns,
                     portfolios,
@@ -134,8 +135,23 @@ def reprice_in_bulk(
                 yield pa.record_batch(columns, names=schema.names)
 
     return (
-        Lookup(curves.select(*keys, "yields", "moves_bps", "move_ids"), CURVE)
+        Lookup(curves.select(*keys, *arrays), CURVE)
         .join_to(bundle_positions(positions, bundle_size), "bundle")
         .mapInArrow(reprice_bundles, schema)
-        .selectExpr("* EXCEPT (moves, pnl)", "inline(arrays_zip(moves, pnl)) AS (move, pnl)")
+    )
+
+
+def sleeve_results(parts: DataFrame, keys: Sequence[str] = CURVE) -> DataFrame:
+    """Add up the parts of each portfolio and curve, giving the array ``pnl`` from worst to best."""
+    sleeve = ("portfolio_id", *keys)
+    return (
+        parts.selectExpr("* EXCEPT (moves, pnl)", "inline(arrays_zip(moves, pnl)) AS (move, pnl)")
+        .groupBy(*sleeve, "move")
+        .agg(*sums("position_count", "dv01", "pnl"))
+        .groupBy(*sleeve)
+        .agg(
+            F.max("position_count").alias("position_count"),
+            F.max("dv01").alias("dv01"),
+            F.sort_array(F.collect_list("pnl")).alias("pnl"),
+        )
     )

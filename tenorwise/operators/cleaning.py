@@ -1,14 +1,19 @@
 """From quotes to complete daily curves."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorwise.grid import CURVE, TenorGrid
 from tenorwise.settings import DEFAULTS, Settings
 
 
+def _quoted_count(grid: TenorGrid) -> Column:
+    return grid.total("int(quoted[{i}] IS NOT NULL)")
+
+
 def align_tenors(quotes: DataFrame, grid: TenorGrid, keys: Sequence[str] = CURVE) -> DataFrame:
     """One row per curve and date that any series has, with the array ``quoted`` and its gaps.
 
@@ -27,7 +32,29 @@ def align_tenors(quotes: DataFrame, grid: TenorGrid, keys: Sequence[str] = CURVE
             grid.array("max(if(slot = {i}, yield_pct, NULL))").alias("quoted"),
             F.expr("bit_or(shiftleft(1L, slot)) AS tenor_bits"),
         )
-        .withColumn("quoted_count", grid.total("int(quoted[{i}] IS NOT NULL)"))
+        .withColumn("quoted_count", _quoted_count(grid))
+    )
+
+
+def align_as_known(versions: DataFrame, grid: TenorGrid, cutoffs: Sequence[date]) -> DataFrame:
+    """The aligned panel as it stood at each ``cutoff``, from quotes with a ``first_seen`` place.
+
+    A date's row is copied to the cut-offs at which it stands only after the shuffle.
+    """
+    by_sight = "OVER (PARTITION BY obs_date, curve_id ORDER BY first_seen)"
+    # Wrapping a yield in a struct tells a withdrawal, which is null inside, from no news at all.
+    news = "if(getbit(tenor_bits, {i}) = 1, struct(quoted[{i}] AS pct), NULL)"
+    return (
+        align_tenors(versions, grid, ("curve_id", "first_seen"))
+        .select(
+            "curve_id",
+            "obs_date",
+            "first_seen",
+            grid.array(f"(last({news}, true) {by_sight}).pct").alias("quoted"),
+            F.expr(f"lead(first_seen, 1, {len(cutoffs) + 1}) {by_sight} - first_seen AS lifetime"),
+        )
+        .withColumn("quoted_count", _quoted_count(grid))
+        .withColumn("cutoff", F.explode(F.slice(F.lit(list(cutoffs)), "first_seen", "lifetime")))
     )
 
 
@@ -74,12 +101,9 @@ def dropped_dates(classified: DataFrame, grid: TenorGrid) -> DataFrame:
     )
 
 
-def clean_curves(
-    quotes: DataFrame, grid: TenorGrid, settings: Settings = DEFAULTS, keys: Sequence[str] = CURVE
-) -> DataFrame:
+def clean_curves(quotes: DataFrame, grid: TenorGrid, settings: Settings = DEFAULTS) -> DataFrame:
     """Align, fill and filter quotes into one complete curve per clean date."""
-    panel = align_tenors(quotes, grid, keys)
-    return clean_dates(classify_dates(panel, grid, settings, keys), keys)
+    return clean_dates(classify_dates(align_tenors(quotes, grid), grid, settings))
 
 
 def curves_by_tenor(curves: DataFrame, grid: TenorGrid) -> DataFrame:
@@ -98,7 +122,7 @@ def cleaning_audit(classified: DataFrame, grid: TenorGrid) -> DataFrame:
     )
 
 
-def panel_profile(quotes: DataFrame, grid: TenorGrid, settings: Settings = DEFAULTS) -> DataFrame:
+def panel_profile(classified: DataFrame, grid: TenorGrid) -> DataFrame:
     """The dates, tenors and date range of each curve's ``raw`` and ``clean`` panel."""
 
     def profile(panel: str, condition: str, tenors: str) -> str:
@@ -111,8 +135,7 @@ def panel_profile(quotes: DataFrame, grid: TenorGrid, settings: Settings = DEFAU
     raw = profile("raw", "true", "bit_count(bit_or(tenor_bits))")
     clean = profile("clean", "verdict = 'clean'", f"if(any(verdict = 'clean'), {len(grid)}, 0)")
     return (
-        classify_dates(align_tenors(quotes, grid), grid, settings)
-        .groupBy("curve_id")
+        classified.groupBy("curve_id")
         .agg(F.expr(f"array({raw}, {clean}) AS panels"))
         .select("curve_id", F.inline("panels"))
     )

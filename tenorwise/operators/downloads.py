@@ -5,87 +5,94 @@ from pyspark.sql import functions as F
 
 from tenorwise.functions.parsing import parse_date, parse_yield, quote_status
 from tenorwise.grid import TenorGrid
-from tenorwise.operators.quotes import QUOTE_KEY
-from tenorwise.plans.joins import Lookup
-from tenorwise.plans.lineage import checkpoint
+from tenorwise.operators.quotes import QUOTE_KEY, SERIES
+from tenorwise.plans.sizing import task_count
+from tenorwise.sources.folders import scratch_table
 from tenorwise.sources.quote_files import portable_name
 
 
 def parse_lines(files: DataFrame) -> DataFrame:
-    """One row per line that is neither a file's first nor blank, with what it holds.
+    """One row per ``line`` of each ``csv_text``, with what it holds.
 
     Fields are split at every comma, without quoting. ``obs_date`` is null unless the first is a
     real date; ``yield_pct`` and ``status`` come from the second, and further fields are ignored.
+    Blank lines are left out. Line 1 is the header whatever it says, and never has a date.
     """
     value = F.get("fields", 1)
+    obs_date = F.when(F.col("line_no") > 1, parse_date(F.get("fields", 0)))
+    lines = r"posexplode(split(replace(csv_text, '\r\n', '\n'), '\n')) AS (place, line)"
     return (
-        files.selectExpr("* EXCEPT (csv_text)", r"posexplode(split(csv_text, '\r?\n')) AS (place, line)")
-        .where("place > 0 AND trim(line) <> ''")
+        files.selectExpr("* EXCEPT (csv_text)", lines)
+        .where("place = 0 OR trim(line) <> ''")
         .selectExpr("*", "place + 1 AS line_no", "split(line, ',', 3) AS fields")
-        .withColumns({"obs_date": parse_date(F.get("fields", 0)), "yield_pct": parse_yield(value)})
+        .withColumns({"obs_date": obs_date, "yield_pct": parse_yield(value)})
         .withColumn("status", quote_status(value, F.col("yield_pct")))
         .drop("place", "fields")
     )
 
 
 class Download:
-    """A delivery of ``files`` matched with the manifest, and parsed once.
+    """A delivery of ``files``, matched with the manifest and parsed once.
 
-    Files that the manifest does not list for a tenor of the grid are left unread.
+    Files that the manifest does not list for a tenor of the grid are left out. The others are
+    shuffled as whole texts, after which all lines of a series are judged within one task.
     """
 
     def __init__(self, files: DataFrame, manifest: DataFrame, grid: TenorGrid):
-        self._listed = manifest.where(F.col("tenor").isin(*grid.labels)).select(
-            "curve_id", "tenor", "file_name"
-        )
+        self._listed = manifest.where(F.col("tenor").isin(*grid.labels)).select(*SERIES, "file_name")
         name = F.col("file_name")
         stored_as = F.explode(F.array_distinct(F.array(name, portable_name(name))))
-        self._files = checkpoint(
+        texts = (
             files.withColumnRenamed("file_name", "stored_as")
             .join(self._listed.withColumn("stored_as", stored_as), "stored_as")
             .drop("stored_as")
+            .repartition(task_count(files.sparkSession), *SERIES)
         )
-        self._dates = checkpoint(
-            parse_lines(self._files)
-            .groupBy(*QUOTE_KEY)
-            .agg(
-                F.min("yield_pct").alias("lowest"),
-                F.max("yield_pct").alias("highest"),
-                F.expr("bool_or(status = 'junk') AS has_junk"),
+        same_date = "OVER (PARTITION BY obs_date, curve_id, tenor)"
+        reason = """CASE WHEN line_no = 1 THEN NULL
+                         WHEN obs_date IS NULL THEN 'bad_date'
+                         WHEN status = 'junk' THEN 'junk_value'
+                         WHEN status = 'quoted' AND lowest < highest THEN 'conflicting_values' END"""
+        self._lines = scratch_table(
+            parse_lines(texts)
+            .selectExpr(
+                "*",
+                f"min(yield_pct) {same_date} AS lowest",
+                f"max(yield_pct) {same_date} AS highest",
+                f"line_no = min(line_no) {same_date} AS opens_date",
+            )
+            .selectExpr(
+                *QUOTE_KEY,
+                "if(lowest = highest, lowest, NULL) AS yield_pct",
+                "opens_date",
+                "file_name",
+                "line_no",
+                f"{reason} AS reason",
+                "if(reason IS NULL, NULL, line) AS line",
             )
         )
 
     def quotes(self) -> DataFrame:
         """Per curve, tenor and date, the one number that its lines give; null if none or several."""
-        return self._dates.where("obs_date IS NOT NULL").selectExpr(
-            *QUOTE_KEY, "if(lowest = highest, lowest, NULL) AS yield_pct"
-        )
+        dated = self._lines.where("opens_date AND obs_date IS NOT NULL")
+        return dated.select(*QUOTE_KEY, "yield_pct")
 
     def quarantined_lines(self) -> DataFrame:
         """The lines with a ``bad_date``, a ``junk_value`` or one of ``conflicting_values``."""
-        conflicts = self._dates.where("lowest < highest").selectExpr(*QUOTE_KEY, "true AS conflicts")
-        reason = """CASE WHEN obs_date IS NULL THEN 'bad_date'
-                         WHEN status = 'junk' THEN 'junk_value'
-                         WHEN status = 'quoted' AND conflicts THEN 'conflicting_values' END"""
-        return (
-            Lookup(conflicts, QUOTE_KEY)
-            .join_to(parse_lines(self._files), "line_no", "left")
-            .selectExpr("file_name", "line_no", "line", f"{reason} AS reason")
-            .where("reason IS NOT NULL")
-            .distinct()
-        )
+        faulty = self._lines.where("reason IS NOT NULL")
+        return faulty.select("file_name", "line_no", "line", "reason").distinct()
 
     def absent_files(self) -> DataFrame:
         """The listed files that were not delivered, or have no bytes."""
-        return self._listed.join(self._files, "file_name", "left_anti")
+        return self._listed.join(self._lines.where("line_no = 1"), "file_name", "left_anti")
 
     def lost_curves(self) -> DataFrame:
         """The curves that lack a whole tenor, through an ``absent_file`` or an ``empty_file``."""
-        delivered = self._files.selectExpr("curve_id", "tenor", "'empty_file' AS reason")
+        dates = self._lines.groupBy("file_name").agg(F.count("obs_date").alias("dates"))
         return (
-            self._listed.join(self.quotes().select("curve_id", "tenor").distinct(), ["curve_id", "tenor"], "left_anti")
-            .join(delivered, ["curve_id", "tenor"], "left")
-            .fillna({"reason": "absent_file"})
+            self._listed.join(dates, "file_name", "left")
+            .where("coalesce(dates, 0) = 0")
+            .selectExpr(*SERIES, "file_name", "if(dates = 0, 'empty_file', 'absent_file') AS reason")
         )
 
 

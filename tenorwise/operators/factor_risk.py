@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tenorwise.functions.bonds import unit_price
 from tenorwise.functions.interpolation import interpolate
-from tenorwise.functions.numbers import is_finite, sums
+from tenorwise.functions.numbers import is_finite
 from tenorwise.grid import CURVE, TenorGrid
-from tenorwise.operators.bulk_repricing import reprice_in_bulk
+from tenorwise.operators.bulk_repricing import reprice_in_bulk, sleeve_results
+from tenorwise.operators.portfolio_series import portfolio_series
 from tenorwise.operators.valuation import SLEEVE, key_rate_risk, value_positions
 from tenorwise.plans.joins import Lookup
 from tenorwise.plans.lineage import checkpoint
@@ -66,19 +67,9 @@ def simulated_var(
     """The 99% loss over ``days`` as three normal factors move at once, with full repricing."""
     draws = normal_lattice() * np.sqrt(days)
     tail = int(np.ceil(0.01 * len(draws)))
-    moves = curves.selectExpr(
-        "*", "slice(sigma_bps, 1, 3) AS moves_bps", f"sequence(1, {len(draws)}) AS move_ids"
-    )
-    return (
-        reprice_in_bulk(positions, moves, grid, mix=draws, worst=tail)
-        .groupBy(*SLEEVE, "move")
-        .agg(*sums("position_count", "pnl"))
-        .groupBy(*SLEEVE)
-        .agg(
-            F.max("position_count").alias("position_count"),
-            F.expr(f"0 - sort_array(collect_list(pnl))[{tail - 1}] AS var_99"),
-        )
-    )
+    moves = curves.selectExpr("*", "slice(sigma_bps, 1, 3) AS moves_bps")
+    parts = reprice_in_bulk(positions, moves, grid, mix=draws, worst=tail)
+    return sleeve_results(parts).selectExpr(*SLEEVE, "position_count", f"0 - pnl[{tail - 1}] AS var_99")
 
 
 def _first_whole_crossings(
@@ -86,19 +77,13 @@ def _first_whole_crossings(
 ) -> DataFrame:
     """Per portfolio and direction, the whole number of sigmas ``below`` the first to hit its limit."""
     multiples = np.arange(-max_sigmas, max_sigmas + 1, dtype=float)[:, None]
-    moves = curves.selectExpr(
-        "*",
-        "slice(sigma_bps, 1, 1) AS moves_bps",
-        f"sequence({-max_sigmas}, {max_sigmas}) AS move_ids",
-    )
+    moves = curves.selectExpr("*", "slice(sigma_bps, 1, 1) AS moves_bps")
+    hits = f"transform(sequence(1, {max_sigmas}), k -> pnl[{max_sigmas} + direction * k] <= -loss_limit)"
     return (
-        reprice_in_bulk(positions, moves, grid, mix=multiples)
-        .where("move <> 0")
-        .groupBy("portfolio_id", "move")
-        .agg(*sums("pnl"))
+        portfolio_series(reprice_in_bulk(positions, moves, grid, mix=multiples))
         .join(limits, "portfolio_id")
-        .groupBy("portfolio_id", F.expr("int(signum(move)) AS direction"), "loss_limit")
-        .agg(F.expr("double(min(if(pnl <= -loss_limit, abs(move), NULL)) - 1) AS below"))
+        .selectExpr("portfolio_id", "explode(array(1, -1)) AS direction", "loss_limit", "pnl")
+        .selectExpr("* EXCEPT (pnl)", f"double(nullif(array_position({hits}, true), 0) - 1) AS below")
     )
 
 

@@ -181,11 +181,18 @@ def fit_trailing_windows(
     month = F.trunc("obs_date", "month")
     ends_month = ~F.lead(month).over(by_date).eqNullSafe(month)
     is_refit = ends_month & (F.row_number().over(by_date) >= min_dates)
-    later_refits = F.collect_list("refit_date").over(by_date.rowsBetween(0, window - 1))
+    # A change belongs to the refits that fall on it or on one of the next window - 1 changes.
+    reached = F.coalesce(F.lead("refits_so_far", window - 1).over(by_date), F.size("refits"))
     windows = (
-        changes.withColumn("refit_date", F.when(is_refit, F.col("obs_date")))
-        .withColumn("refit_dates", later_refits)
-        .withColumn("as_of_date", F.explode("refit_dates"))
+        changes.withColumn("is_refit", is_refit)
+        .selectExpr(
+            "*",
+            "count_if(is_refit) OVER (PARTITION BY curve_id ORDER BY obs_date) AS refits_so_far",
+            """collect_list(if(is_refit, obs_date, NULL)) OVER (PARTITION BY curve_id ORDER BY obs_date
+               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS refits""",
+        )
+        .withColumns({"passed": F.expr("refits_so_far - int(is_refit)"), "reached": reached})
+        .selectExpr("*", "explode(slice(refits, int(passed) + 1, int(reached - passed))) AS as_of_date")
     )
     return fit_factors(windows, grid, keys=("curve_id", "as_of_date"))
 

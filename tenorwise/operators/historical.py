@@ -3,12 +3,14 @@
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenorwise.functions.arrow import to_vectors
 from tenorwise.functions.numbers import sorted_percentile
 from tenorwise.grid import TenorGrid
 from tenorwise.operators.bulk_repricing import reprice_in_bulk
+from tenorwise.operators.portfolio_series import portfolio_series
 from tenorwise.operators.repricing import CENT, apply_scenarios
 from tenorwise.operators.scenarios import scenario_sets
 from tenorwise.operators.valuation import SLEEVE, value_positions
@@ -17,58 +19,60 @@ from tenorwise.plans.joins import Lookup
 # Expected shortfall at 97.5% averages the worst one in this many dates.
 TAIL_ONE_IN = 40
 
+_TAIL_SIZE = f"int(ceil(size(pnl) / {TAIL_ONE_IN}))"
+
 
 def _daily_moves(changes: DataFrame, grid: TenorGrid) -> DataFrame:
     return changes.select("curve_id", "obs_date", grid.array("100 * changes[{i}]").alias("shift_bps"))
 
 
-def historical_pnl(
+def simulate_history(
     positions: DataFrame, base: DataFrame, changes: DataFrame, grid: TenorGrid
 ) -> DataFrame:
-    """Each portfolio's result on each date, over the positions whose curve changed on that date."""
+    """One row per portfolio, with its results on every date on which one of its curves changed.
+
+    The array ``moves`` holds those dates as rising day numbers. ``counts`` and ``pnl`` hold the
+    number and the summed result of the positions whose curve changed on each.
+    """
+    day = F.struct(F.unix_date("obs_date").alias("number"), "shift_bps")
     histories = (
-        scenario_sets(_daily_moves(changes, grid).withColumn("obs_date", F.unix_date("obs_date")))
-        .selectExpr("curve_id", "scenarios.obs_date AS move_ids", "scenarios.shift_bps AS moves_bps")
+        _daily_moves(changes, grid)
+        .groupBy("curve_id")
+        .agg(F.sort_array(F.collect_list(day)).alias("days"))
+        .selectExpr("curve_id", "days.number AS move_ids", "days.shift_bps AS moves_bps")
         .join(base, "curve_id")
     )
-    return (
-        reprice_in_bulk(positions, histories, grid)
-        .groupBy("portfolio_id", F.date_from_unix_date("move").alias("obs_date"))
-        .agg(F.sum("position_count").alias("position_count"), F.sum("pnl").alias("total_pnl"))
+    return portfolio_series(reprice_in_bulk(positions, histories, grid))
+
+
+def daily_pnl(simulated: DataFrame) -> DataFrame:
+    """The result of :func:`simulate_history` with one row per portfolio and date."""
+    return simulated.selectExpr("portfolio_id", "inline(arrays_zip(moves, counts, pnl))").selectExpr(
+        "portfolio_id",
+        "date_from_unix_date(moves) AS obs_date",
+        "counts AS position_count",
+        "pnl AS total_pnl",
     )
 
 
-def value_at_risk(daily_pnl: DataFrame) -> DataFrame:
+def value_at_risk(simulated: DataFrame) -> DataFrame:
     """Each portfolio's value at risk, expected shortfall and worst loss. Losses are positive."""
-    tail = f"int(ceil(size(ascending) / {TAIL_ONE_IN}))"
-    tail_sum = f"aggregate(slice(ascending, 1, {tail}), 0D, (total, pnl) -> total + pnl)"
-    return (
-        daily_pnl.groupBy("portfolio_id")
-        .agg(F.sort_array(F.collect_list("total_pnl")).alias("ascending"))
-        .select(
-            "portfolio_id",
-            F.size("ascending").cast("long").alias("date_count"),
-            (-sorted_percentile("ascending", 0.05)).alias("var_95"),
-            (-sorted_percentile("ascending", 0.01)).alias("var_99"),
-            F.expr(f"-{tail_sum} / {tail} AS shortfall_975"),
-            F.expr("-ascending[0] AS worst_loss"),
-        )
+    tail_sum = f"aggregate(slice(ascending, 1, {_TAIL_SIZE}), 0D, (total, one) -> total + one)"
+    return simulated.withColumn("ascending", F.sort_array("pnl")).select(
+        "portfolio_id",
+        F.size("ascending").cast("long").alias("date_count"),
+        (-sorted_percentile("ascending", 0.05)).alias("var_95"),
+        (-sorted_percentile("ascending", 0.01)).alias("var_99"),
+        F.expr(f"-{tail_sum} / {_TAIL_SIZE} AS shortfall_975"),
+        F.expr("-ascending[0] AS worst_loss"),
     )
 
 
-def tail_dates(daily_pnl: DataFrame) -> DataFrame:
+def tail_dates(simulated: DataFrame) -> DataFrame:
     """Per portfolio, the array ``tail`` of the dates that make up its expected shortfall."""
-    history = Window.partitionBy("portfolio_id")
-    return (
-        daily_pnl.withColumns(
-            {
-                "place": F.row_number().over(history.orderBy("total_pnl", "obs_date")),
-                "date_count": F.count("*").over(history),
-            }
-        )
-        .where(f"place <= ceil(date_count / {TAIL_ONE_IN})")
-        .groupBy("portfolio_id")
-        .agg(F.collect_list("obs_date").alias("tail"))
+    worst = f"slice(sort_array(arrays_zip(pnl, moves)), 1, {_TAIL_SIZE})"
+    return simulated.selectExpr(
+        "portfolio_id", f"transform({worst}, day -> date_from_unix_date(day.moves)) AS tail"
     )
 
 
@@ -79,7 +83,7 @@ def shortfall_contributions(
 
     Positions are repriced again on the tail dates alone, so their daily results are never stored.
     """
-    tails = Lookup(tail_dates(historical_pnl(positions, base, changes, grid)), ["portfolio_id"])
+    tails = Lookup(tail_dates(simulate_history(positions, base, changes, grid)), ["portfolio_id"])
     wanted = tails.join_to(positions.select(*SLEEVE).distinct(), "curve_id").select(
         *SLEEVE, F.explode("tail").alias("obs_date")
     )
@@ -109,7 +113,7 @@ def trailing_percentiles(values: np.ndarray, share: float, window: int, warm_up:
 
 
 def backtest(
-    daily_pnl: DataFrame, share: float = 0.01, window: int = 250, warm_up: int = 100
+    simulated: DataFrame, share: float = 0.01, window: int = 250, warm_up: int = 100
 ) -> DataFrame:
     """Count the dates on which a portfolio lost more than the value at risk of the dates before.
 
@@ -120,22 +124,19 @@ def backtest(
     @F.arrow_udf("array<struct<place int, excess double>>")
     def find_breaches(series: pa.Array) -> pa.Array:
         found = []
-        for history in series:
-            pnl = history.values.to_numpy()
+        for pnl in to_vectors(series):
             excess = trailing_percentiles(pnl, share, window, warm_up) - pnl[warm_up:]
             found.append([(at + warm_up, excess[at]) for at in np.flatnonzero(excess > CENT)])
         return pa.array(found, pa.list_(pa.struct({"place": pa.int32(), "excess": pa.float64()})))
 
     return (
-        daily_pnl.groupBy("portfolio_id")
-        .agg(F.expr("sort_array(collect_list(struct(obs_date, total_pnl))) AS history"))
-        .where(F.size("history") > warm_up)
-        .withColumn("breaches", find_breaches("history.total_pnl"))
+        simulated.where(F.size("pnl") > warm_up)
+        .withColumn("breaches", find_breaches("pnl"))
         .selectExpr(
             "portfolio_id",
-            f"bigint(size(history) - {warm_up}) AS test_count",
+            f"bigint(size(pnl) - {warm_up}) AS test_count",
             "bigint(size(breaches)) AS breach_count",
             "array_max(breaches.excess) AS largest_excess",
-            "get(history, array_max(breaches.place)).obs_date AS last_breach_date",
+            "date_from_unix_date(get(moves, array_max(breaches.place))) AS last_breach_date",
         )
     )

@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from tenorwise.functions.parsing import parse_yield
 from tenorwise.functions.times import MICROS_PER_MINUTE, period_number
 from tenorwise.grid import TenorGrid
-from tenorwise.operators.quotes import QUOTE_KEY, latest_versions, listed_series
+from tenorwise.operators.quotes import QUOTE_KEY, SERIES, latest_versions, listed_series
 from tenorwise.plans.joins import Lookup
 from tenorwise.settings import DEFAULTS, Settings
 
-SERIES = ("curve_id", "tenor")
-
 
 def series_profile(feed: DataFrame, manifest: DataFrame, grid: TenorGrid) -> DataFrame:
     """Per listed series, its number of messages and the dates, gaps and junk that stand."""

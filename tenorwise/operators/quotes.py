@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorwise.functions.parsing import parse_yield, quote_status
@@ -11,7 +11,8 @@ from tenorwise.functions.times import utc_midnight
 from tenorwise.grid import TenorGrid
 from tenorwise.plans.joins import Lookup
 
-QUOTE_KEY = ("curve_id", "tenor", "obs_date")
+SERIES = ("curve_id", "tenor")
+QUOTE_KEY = (*SERIES, "obs_date")
 
 
 def listed_series(manifest: DataFrame, grid: TenorGrid) -> DataFrame:
@@ -59,30 +60,22 @@ def current_quotes(feed: DataFrame, manifest: DataFrame, grid: TenorGrid) -> Dat
     )
 
 
-def quotes_as_known(
+def quotes_by_first_sight(
     feed: DataFrame, manifest: DataFrame, grid: TenorGrid, cutoffs: Sequence[date]
 ) -> DataFrame:
-    """The standing quotes at the UTC start of each date in ``cutoffs``, told apart by ``cutoff``.
+    """The last version of each quote between one of the rising ``cutoffs`` and the next.
 
-    The feed is read once. A version is copied to the cut-offs at which it stands only after the
-    last shuffle.
+    ``first_seen`` is the place, from 1, of the first cut-off at whose UTC start it was known.
     """
-    cutoffs = sorted(set(cutoffs))
     published = F.col("published_at")
     first_seen = F.coalesce(
         *[F.when(published < utc_midnight(day), place) for place, day in enumerate(cutoffs, 1)]
     )
     seen = feed.where(F.col("obs_date").isNotNull() & (published < utc_midnight(cutoffs[-1])))
-    superseded = F.lead("first_seen", default=len(cutoffs) + 1).over(
-        Window.partitionBy("obs_date", "curve_id", "tenor").orderBy("first_seen")
-    )
     return (
         latest_versions(seen.withColumn("first_seen", first_seen), "first_seen")
         .join(listed_series(manifest, grid), "series_id")
-        .repartition("curve_id")
-        .withColumn("lifetime", superseded - F.col("first_seen"))
-        .withColumn("cutoff", F.explode(F.slice(F.lit(cutoffs), "first_seen", "lifetime")))
-        .select("cutoff", *QUOTE_KEY, "yield_pct")
+        .select(*QUOTE_KEY, "first_seen", "yield_pct")
     )
 
 

@@ -90,9 +90,8 @@ def shape_regimes(
         F.expr(f"yields[{len(grid) - 1}] - yields[0] AS slope_pct"),
         grid.array("yields[{i}] - mean").alias("shape"),
     )
-    shapes, measured = checkpoint_measured(
-        number_rows(centred, [], ["slope_pct", "curve_id", "obs_date"], "place"), rows=F.count("*")
-    )
+    centred, measured = checkpoint_measured(centred, rows=F.count("*"))
+    shapes = number_rows(centred, [], ["slope_pct", "curve_id", "obs_date"], "place")
     group, centres = F.lit(0), np.empty((0, len(grid)))
     if size := measured["rows"]:
         by_slope = F.expr(f"int((place - 1) * {min(regimes, size)} div {size})")

@@ -109,8 +109,9 @@ def stamp_trades(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """
 
     def on_both_sides(rows: DataFrame, instant: str, days_later: int, *columns: str) -> DataFrame:
-        time = f"pmod(unix_micros({instant}), {MICROS_PER_DAY})"
-        sides = f"stack(2, true, today, {time}, false, today + {days_later}, -{time})"
+        time = f"unix_micros({instant})"
+        backwards = f"today + {days_later}, -{time} - {days_later * MICROS_PER_DAY}"
+        sides = f"stack(2, true, today, {time}, false, {backwards})"
         return rows.withColumn("today", period_number(instant, MICROS_PER_DAY)).selectExpr(
             "curve_id", f"{sides} AS (forwards, day, time)", *columns
         )
@@ -121,9 +122,9 @@ def stamp_trades(trades: DataFrame, quotes: DataFrame) -> DataFrame:
         .unionByName(on_both_sides(trades, "traded_at", 0, "trade_id"), allowMissingColumns=True)
         .withColumn("minute", F.expr(f"time div {MICROS_PER_MINUTE}"))
     )
+    side, is_trade = ("curve_id", "day", "forwards"), F.col("trade_id").isNotNull()
     best = (
-        running_max(timeline, ["curve_id", "day", "forwards"], "minute", ["time"], "quote")
-        .where("trade_id IS NOT NULL AND quote IS NOT NULL")
+        running_max(timeline, side, bucket="minute", order="time", value="quote", wanted=is_trade)
         .groupBy("trade_id")
         .agg(F.max("quote").alias("quote"))
     )

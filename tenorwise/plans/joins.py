@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tenorwise.plans.lineage import checkpoint_measured
 from tenorwise.plans.sizing import broadcast_limit, row_bytes, task_count
 
+# A hot key is split finely enough that every task gets many parts, and so about the same load.
+PARTS_PER_TASK = 32
+
 
 class Lookup:
     """A keyed table that is computed and measured once, and then joined in the way that fits.
@@ -64,12 +67,12 @@ class Lookup:
 
 
 def _hot_keys(facts: DataFrame, key_hash: Column) -> DataFrame:
-    """Keys with over a quarter of one task's fair share of rows, and into how many parts they go.
+    """The keys that hold more than one part of the rows, and into how many parts each goes.
 
-    By that definition there are fewer than four per task, which bounds the broadcast.
+    There cannot be more such keys than there are parts, which bounds their broadcast.
     """
     counts, measured = checkpoint_measured(facts.groupBy(key_hash).count(), rows=F.sum("count"))
-    share = (measured["rows"] or 0) // (4 * task_count(facts.sparkSession)) + 1
+    share = (measured["rows"] or 0) // (PARTS_PER_TASK * task_count(facts.sparkSession)) + 1
     return counts.where(F.col("count") > share).select(
         "_key_hash", F.ceil(F.col("count") / share).alias("_salts")
     )

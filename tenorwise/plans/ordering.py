@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenorwise.plans.joins import Lookup
 from tenorwise.plans.lineage import checkpoint
 
 
@@ -32,28 +33,30 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
         .agg(F.count("*").alias("_rows"), F.max("_row").alias("_last_row"))
         .select(*keys, "_range", (running - F.col("_last_row")).alias("_offset"))
     )
-    return ranges.join(offsets, [*keys, "_range"]).select(
-        *rows.columns, (F.col("_row") + F.col("_offset")).alias(name)
-    )
+    placed = Lookup(offsets, [*keys, "_range"]).join_to(ranges, spread_by=None)
+    return placed.select(*rows.columns, (F.col("_row") + F.col("_offset")).alias(name))
 
 
 def running_max(
-    rows: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str], value: str
+    rows: DataFrame, keys: Sequence[str], bucket: str, order: str, value: str, wanted: Column
 ) -> DataFrame:
-    """Replace ``value`` with its greatest non-null value so far within ``keys``, ties included.
+    """The ``wanted`` rows, each with the greatest ``value`` so far within ``keys``, ties included.
 
-    ``bucket`` must never fall as ``order`` rises. Each bucket is scanned by itself, and takes
-    the maximum of the earlier ones from an aggregate with one row per bucket.
+    ``bucket`` must never fall as ``order`` rises. An aggregate with one row per bucket supplies the
+    maximum of the earlier ones. Only buckets with a wanted row are sorted, each by itself.
     """
     earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        rows.groupBy(*keys, bucket)
-        .agg(F.max(value).alias(value))
-        .select(*keys, bucket, F.max(value).over(earlier).alias("_carried"))
+        rows.groupBy(bucket, *keys)
+        .agg(F.max(value).alias(value), F.bool_or(wanted).alias("_wanted"))
+        .select(bucket, *keys, "_wanted", F.max(value).over(earlier).alias("_carried"))
+        .where("_wanted")
     )
-    within = Window.partitionBy(*keys, bucket).orderBy(*order)
+    within = Window.partitionBy(bucket, *keys).orderBy(order)
     return (
-        rows.join(carried, [*keys, bucket])
+        Lookup(carried, [bucket, *keys])
+        .join_to(rows, spread_by=None)
         .withColumn(value, F.greatest(F.max(value).over(within), "_carried"))
-        .drop("_carried")
+        .where(wanted)
+        .select(rows.columns)
     )

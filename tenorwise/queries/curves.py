@@ -28,8 +28,8 @@ def _clean(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TenorGrid]:
 def align_tenors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line up each curve's series on every date that any of them has, keeping the gaps."""
     market = Market.from_feed(Tables(spark, data_dir))
-    panel = cleaning.align_tenors(market.quotes, market.grid)
-    return panel.select("curve_id", "obs_date", *market.grid.columns("quoted", "y"), "quoted_count")
+    yields = market.grid.columns("quoted", "y")
+    return market.panel().select("curve_id", "obs_date", *yields, "quoted_count")
 
 
 def clean_yield_curves(
@@ -68,21 +68,19 @@ def refresh_clean_curves(
 def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the size and date range of each curve's panel before and after cleaning."""
     market = Market.from_feed(Tables(spark, data_dir))
-    return cleaning.panel_profile(market.quotes, market.grid)
+    return cleaning.panel_profile(market.dates(), market.grid)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every date that cleaning drops and every value that it fills, per curve."""
     market = Market.from_feed(Tables(spark, data_dir))
-    panel = cleaning.align_tenors(market.quotes, market.grid)
-    return cleaning.cleaning_audit(cleaning.classify_dates(panel, market.grid), market.grid)
+    return cleaning.cleaning_audit(market.dates(), market.grid)
 
 
 def dropped_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each date that cleaning drops as thin or incomplete, with the tenors that it lacks."""
     market = Market.from_feed(Tables(spark, data_dir))
-    panel = cleaning.align_tenors(market.quotes, market.grid)
-    return cleaning.dropped_dates(cleaning.classify_dates(panel, market.grid), market.grid)
+    return cleaning.dropped_dates(market.dates(), market.grid)
 
 
 def base_curves(spark: SparkSession, data_dir: str) -> DataFrame:

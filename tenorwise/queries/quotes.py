@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenorwise.jobs.loading import load_downloads, load_feed
 from tenorwise.jobs.merges import QuoteHistory
 from tenorwise.market import Market
-from tenorwise.operators import cleaning, downloads, quality, quotes
+from tenorwise.operators import downloads, quality, quotes
 from tenorwise.sources.results import Results
 from tenorwise.sources.tables import Tables
 
@@ -60,7 +60,7 @@ def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every gap in every series, and how much of it forward filling can cover."""
     market = Market.from_feed(Tables(spark, data_dir))
-    return quality.quote_gaps(cleaning.align_tenors(market.quotes, market.grid), market.grid)
+    return quality.quote_gaps(market.panel(), market.grid)
 
 
 def stale_quote_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,11 @@ from tenorwise.operators import factor_risk, hedging, historical
 from tenorwise.sources.tables import Tables
 
 
+def _simulated(tables: Tables) -> DataFrame:
+    market, positions = Market.from_feed(tables), tables.read("positions")
+    return historical.simulate_history(positions, market.base, market.changes, tables.grid)
+
+
 def factor_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn key-rate risk into factor exposures and a one-day normal value at risk."""
     tables = Tables(spark, data_dir)
@@ -25,25 +30,23 @@ def reverse_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the level shock, up and down, that takes each portfolio to its loss limit."""
     tables = Tables(spark, data_dir)
     curves = Market.from_feed(tables).base_with_sigmas()
-    positions, portfolios = tables.read("positions"), tables.read("portfolios")
-    return factor_risk.reverse_stress(positions, curves, portfolios, tables.grid)
+    portfolios = tables.read("portfolios")
+    return factor_risk.reverse_stress(tables.positions, curves, portfolios, tables.grid)
 
 
 def historical_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reprice today's book under every daily curve move of the past, per portfolio and date."""
-    tables = Tables(spark, data_dir)
-    market, positions = Market.from_feed(tables), tables.read("positions")
-    return historical.historical_pnl(positions, market.base, market.changes, tables.grid)
+    return historical.daily_pnl(_simulated(Tables(spark, data_dir)))
 
 
 def historical_var(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each portfolio's one-day historical value at risk and expected shortfall."""
-    return historical.value_at_risk(historical_pnl(spark, data_dir))
+    return historical.value_at_risk(_simulated(Tables(spark, data_dir)))
 
 
 def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the days on which each portfolio's loss exceeded its trailing 99% value at risk."""
-    return historical.backtest(historical_pnl(spark, data_dir))
+    return historical.backtest(_simulated(Tables(spark, data_dir)))
 
 
 def shortfall_contributions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ def stream_quote_files(
 ) -> DataFrame:
     """Load yield files as they land, and track which curve dates have enough tenors."""
     tables = Tables(spark, data_dir)
-    return replay(FileCoverage(Results(spark, output_dir), tables.manifest, tables.grid), tables)
+    job = FileCoverage(Results(spark, output_dir), tables.manifest, tables.grid)
+    return replay(job, tables, deliveries=3)
 
 
 def stream_current_quotes(
@@ -27,7 +28,8 @@ def stream_current_quotes(
 ) -> DataFrame:
     """Keep a table of current quotes, despite repeats, corrections and late messages."""
     tables = Tables(spark, data_dir)
-    return replay(StandingQuotes(Results(spark, output_dir), tables.manifest, tables.grid), tables)
+    job = StandingQuotes(Results(spark, output_dir), tables.manifest, tables.grid)
+    return replay(job, tables, deliveries=3)
 
 
 def stream_quote_bars(
@@ -73,7 +75,7 @@ def stream_book_risk(
     """Keep each portfolio's position counts, value and DV01 current as its positions change."""
     tables, results = Tables(spark, data_dir), Results(spark, output_dir)
     base = base_curves(Market.from_feed(tables).clean())
-    return replay(BookRisk(results, tables.positions, base, tables.grid), tables)
+    return replay(BookRisk(results, tables.positions, base, tables.grid), tables, deliveries=3)
 
 
 def stream_trade_marks(

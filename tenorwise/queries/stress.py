@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tenorwise.grid import CURVE
 from tenorwise.jobs.merges import StoredPnl
 from tenorwise.jobs.risk_run import RiskRun
-from tenorwise.market import Market
+from tenorwise.market import Market, PastMarkets
 from tenorwise.operators import events, pnl_reports, stress
 from tenorwise.operators.curves import base_curves
 from tenorwise.operators.positions import standard_book
@@ -113,7 +113,7 @@ def explain_stress_change(
 ) -> DataFrame:
     """Explain how curve, model and book moved the headline result since the run of ``old_run``."""
     tables = Tables(spark, data_dir)
-    market = Market.as_known(tables, [old_run, date.max])
+    market = PastMarkets(tables, [old_run, date.max])
     headline = choose_scenarios(market.sigma_shifts, [pnl_reports.HEADLINE_SCENARIO])
     runs = market.base.join(headline, list(market.keys))
     old, new = (runs.where(F.col("cutoff") == cutoff) for cutoff in (old_run, date.max))

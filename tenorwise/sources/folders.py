@@ -2,11 +2,16 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tenorwise.plans.lineage import shared_folder
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
@@ -58,9 +63,31 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder inside the shared folder, removed again when the application ends."""
-    folder = f"{shared_folder(spark)}/tenorwise-{uuid.uuid4().hex}"
+    """A new folder inside the shared folder, removed with its scope or when the application ends."""
+    folder = f"{_scope.get() or shared_folder(spark)}/tenorwise-{uuid.uuid4().hex}"
     system, located = _locate(spark, folder)
     system.mkdirs(located)
-    system.deleteOnExit(located)
+    if _scope.get() is None:
+        system.deleteOnExit(located)
     return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end, so that streams pile up none."""
+    folder = scratch_folder(spark)
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        system, located = _locate(spark, folder)
+        system.delete(located, True)
+        system.cancelDeleteOnExit(located)
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now into scratch Parquet, which reads back faster than a long checkpoint."""
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

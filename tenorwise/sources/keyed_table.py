@@ -1,9 +1,10 @@
 """Upserts and deletes on plain Parquet, for jobs that keep a stored table current."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tenorwise.sources.folders import complete_subfolders
 from tenorwise.sources.schemas import column_names
@@ -12,6 +13,10 @@ from tenorwise.sources.schemas import column_names
 SNAPSHOT_EVERY = 16
 
 
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class KeyedTable:
     """A table stored as numbered commits, each holding only the keys that it changes.
 
@@ -20,13 +25,24 @@ class KeyedTable:
     number is skipped, which makes replayed stream batches harmless. Key columns are never null.
     There is one writer at a time. Folders older than the latest snapshot are no longer read for
     the current state, and are left to the owner's retention rules.
+
+    With ``version`` columns a key has one row, and the greatest version wins instead of the last
+    commit. Rows that may be out of date can then be stored without reading the table first.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: Sequence[str],
+        version: Sequence[str] = (),
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.key = list(key)
+        self.version = list(version)
         self.columns = column_names(schema)
 
     def _numbers(self, kind: str, before: int | None = None) -> list[int]:
@@ -43,24 +59,43 @@ class KeyedTable:
         """The number after that of the last finished commit; 0 for a new table."""
         return max(self._numbers("commit"), default=-1) + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those from just ``before`` a commit.
-
-        Only the recent commits are ranked by key. Filters on the key reach every scan.
-        """
+    def _layers(self, before: int | None) -> tuple[DataFrame, list[int]]:
+        """The last whole state, which is a snapshot or the first commit, and the commits since."""
         commits, snapshots = self._numbers("commit", before), self._numbers("snapshot", before)
         if not commits:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            schema = StructType.fromDDL(f"{self.schema}, is_removed boolean, commit long")
+            return self.spark.range(0).select().to(schema).limit(0), []
         kind, start = ("snapshot", snapshots[-1]) if snapshots else ("commit", commits[0])
-        rows = self._scan(kind, [start]).drop(kind)
-        if recent := [number for number in commits if number > start]:
-            newest = changed = self._scan("commit", recent)
+        whole = self._scan(kind, [start]).withColumnRenamed(kind, "commit")
+        return whole, [number for number in commits if number > start]
+
+    def read(
+        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] = _all_rows
+    ) -> DataFrame:
+        """The current rows, or those from just ``before`` a commit.
+
+        ``narrow`` picks rows by their key. It is applied to the scans, ahead of any shuffle.
+        """
+        whole, recent = self._layers(before)
+        by_key = Window.partitionBy(*self.key)
+        if not recent:
+            rows = narrow(whole)
+        elif self.version:
+            age = F.row_number().over(by_key.orderBy(*map(F.desc, self.version)))
+            rows = narrow(self.versions(before)).withColumn("age", age).where("age = 1")
+        else:
+            newest = changed = narrow(self._scan("commit", recent))
             if len(recent) > 1:
-                last = F.max("commit").over(Window.partitionBy(*self.key))
-                newest = changed.withColumn("last_commit", last).where("commit = last_commit")
-            rows = rows.join(changed, self.key, "left_anti").unionByName(newest.select(rows.columns))
+                last = F.max("commit").over(by_key)
+                newest = changed.withColumn("last", last).where("commit = last").drop("last")
+            rows = narrow(whole).join(changed, self.key, "left_anti").unionByName(newest)
         return rows.where("NOT is_removed").select(*self.columns)
 
+    def versions(self, before: int | None = None) -> DataFrame:
+        """The current rows among recently replaced ones. Unlike :meth:`read`, a plain scan."""
+        whole, recent = self._layers(before)
+        return whole.union(self._scan("commit", recent)) if recent else whole
+
     def changes(self, commit: int) -> DataFrame:
         """What one commit wrote: new rows, and removed keys with ``is_removed`` set."""
         return self._scan("commit", [commit]).drop("commit")

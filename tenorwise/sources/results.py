@@ -50,9 +50,11 @@ class Results:
         """Overwrite each named table with its declared columns of the given rows."""
         side_by_side(self.spark, *(partial(self._write, *table) for table in tables.items()))
 
-    def keyed(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
+    def keyed(
+        self, name: str, schema: str, key: Sequence[str], version: Sequence[str] = ()
+    ) -> KeyedTable:
         """The table ``name`` as one that is updated by key instead of being overwritten."""
-        return KeyedTable(self.spark, self.path(name), schema, key)
+        return KeyedTable(self.spark, self.path(name), schema, key, version)
 
     def _write(self, name: str, rows: DataFrame) -> None:
         rows.select(*column_names(RESULTS[name])).write.mode("overwrite").parquet(self.path(name))

@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tenorwise.sources.folders import scratch_scope
 from tenorwise.sources.results import Results
 
 
@@ -36,10 +37,14 @@ class StreamingJob(ABC):
     def start(self, *streams: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or resume, with a stream per feed. Without a ``trigger``, stop once caught up."""
         stream = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
-        # Commit 0 is left for a table's opening state.
         return (
-            stream.writeStream.foreachBatch(lambda batch, number: self.merge(batch, number + 1))
+            stream.writeStream.foreachBatch(self._on_batch)
             .option("checkpointLocation", self.results.path("stream_progress"))
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
+
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope(self.results.spark):
+            # Commit 0 is left for a table's opening state.
+            self.merge(batch, number + 1)

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorwise.functions.parsing import parse_yield
-from tenorwise.functions.times import MICROS_PER_HOUR, period_number, utc_date, utc_hour
+from tenorwise.functions.times import (
+    MICROS_PER_HOUR,
+    earliest_day,
+    from_day,
+    period_number,
+    utc_date,
+    utc_hour,
+)
 from tenorwise.grid import CURVE, TenorGrid
 from tenorwise.jobs.curve_store import QuoteStore
 from tenorwise.operators.downloads import Download
@@ -90,9 +97,9 @@ class HourlyBars(StreamingJob):
         self._series = listed_series(manifest, grid)
         self._ticks = results.keyed(
             "ticks",
-            "hour_start timestamp, series_id string, quote_id long, published_at timestamp,"
-            " yield_pct double",
-            ["hour_start", "series_id", "quote_id"],
+            "obs_date date, hour_start timestamp, series_id string, quote_id long,"
+            " published_at timestamp, yield_pct double",
+            ["obs_date", "quote_id"],
         )
         self._bars = results.keyed(
             "bars",
@@ -106,15 +113,16 @@ class HourlyBars(StreamingJob):
         ticks = batch.where(F.col("obs_date") == utc_date("published_at")).withColumns(
             {"hour_start": utc_hour("published_at"), "yield_pct": parse_yield(F.col("value_text"))}
         )
-        ticks = ticks.where("yield_pct IS NOT NULL").select(*self._ticks.columns).distinct()
-        self._ticks.upsert(ticks, commit)
+        self._ticks.upsert(ticks.where("yield_pct IS NOT NULL"), commit)
 
-        hours = self._ticks.changes(commit).select(*bar).distinct()
-        touched = Lookup(hours, bar, earliest=F.min(F.unix_micros("hour_start")))
-        earliest = F.timestamp_micros(F.lit(touched.metrics["earliest"]).cast("long"))
+        hours = self._ticks.changes(commit).select("hour_start").distinct()
+        touched = Lookup(hours, ["hour_start"], earliest=earliest_day("obs_date"))
+        recent = self._ticks.versions().where(from_day("obs_date", touched.metrics["earliest"]))
         tick = F.struct("published_at", "quote_id", "yield_pct")
         bars = (
-            touched.join_to(self._ticks.read().where(F.col("hour_start") >= earliest), "quote_id", "left_semi")
+            touched.join_to(recent, "quote_id", "left_semi")
+            .select(*bar, "published_at", "quote_id", "yield_pct")
+            .distinct()
             .groupBy(*bar)
             .agg(
                 F.count("*").alias("quote_count"),

@@ -8,8 +8,6 @@ from tenorwise.sources.schemas import INPUTS
 from tenorwise.sources.tables import Tables
 from tenorwise.streaming.job import StreamingJob
 
-DELIVERIES = 3
-
 
 def open_feed(spark: SparkSession, name: str, folder: str) -> DataFrame:
     """The input ``name`` as a stream of what lands in ``folder``: CSV downloads, or else Parquet."""
@@ -26,7 +24,7 @@ def deliver(rows: DataFrame, name: str, folder: str) -> None:
         rows.write.mode("append").parquet(folder)
 
 
-def replay(job: StreamingJob, tables: Tables, deliveries: int = DELIVERIES) -> DataFrame:
+def replay(job: StreamingJob, tables: Tables, deliveries: int = 2) -> DataFrame:
     """Send the whole archive of the job's feeds through it, and return its result.
 
     Rows are dealt out to the deliveries by a hash, so they arrive in no particular order. The job

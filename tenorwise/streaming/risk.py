@@ -58,8 +58,8 @@ class PortfolioMarks(StreamingJob):
 
     def merge(self, batch: DataFrame, commit: int) -> None:
         reach = self._curves.merge(batch, commit)
-        latest = last_two_curves(reach.with_context(self._curves.table.read()))
-        self._latest.replace(reach.curves(self._latest.read(before=commit)), latest, commit)
+        latest = last_two_curves(self._curves.table.read(narrow=reach.with_context))
+        self._latest.replace(self._latest.read(commit, reach.curves), latest, commit)
 
         moved = Lookup(self._latest.changes(commit), CURVE)
         if not moved.is_empty:
@@ -104,7 +104,7 @@ class FactorAlerts(StreamingJob):
 
     def merge(self, batch: DataFrame, commit: int) -> None:
         reach = self._curves.merge(batch, commit)
-        history = with_changes(reach.with_context(self._curves.table.read()), self._grid)
+        history = with_changes(self._curves.table.read(narrow=reach.with_context), self._grid)
         beyond = F.expr("greatest(score - hist_max, hist_min - score)") > EXTREME_MARGIN
         alerts = (
             factor_scores(reach.changed(daily_changes(history)), self._model, self._grid)
@@ -112,7 +112,7 @@ class FactorAlerts(StreamingJob):
             .join(self._extremes, ["curve_id", "pc"])
             .withColumn("beyond_extreme", beyond)
         )
-        self._alerts.replace(reach.changed(self._alerts.read(before=commit)), alerts, commit)
+        self._alerts.replace(self._alerts.read(commit, reach.changed), alerts, commit)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -177,29 +177,29 @@ class TradeMarks(StreamingJob):
         candidates = self._benchmarks.join_to(quotes, "quote_id").withColumns(
             {"day": utc_date("published_at"), "yield_pct": parse_yield(F.col("value_text"))}
         )
-        self._quotes.upsert(candidates.where("yield_pct IS NOT NULL").distinct(), commit)
+        self._quotes.upsert(candidates.where("yield_pct IS NOT NULL"), commit)
 
         trade = ("day", "curve_id", "trade_id", "traded_at")
         dealt = batch.where("trade_id IS NOT NULL").withColumn("day", utc_date("traded_at"))
-        open_days = self._days(
-            self._quotes.changes(commit)
-            .selectExpr("curve_id", "explode(array(day, day + 1)) AS day")
-            .union(dealt.select("curve_id", "day"))
+        quoted = self._quotes.changes(commit).selectExpr("curve_id", "explode(array(day, day + 1))")
+        days = Lookup(
+            dealt.select("curve_id", "day")
+            .union(quoted)
+            .distinct()
+            .selectExpr("curve_id", "stack(2, day, true, day - 1, false) AS (day, is_open)")
+            .groupBy("curve_id", "day")
+            .agg(F.bool_or("is_open").alias("is_open")),
+            ["curve_id", "day"],
+            earliest=earliest_day("day"),
         )
-        quote_days = self._days(open_days.rows.selectExpr("curve_id", "explode(array(day - 1, day)) AS day"))
-        stored = self._on(open_days, self._trades.read(before=commit), "trade_id")
-        trades = checkpoint(stored.select(*trade).union(dealt.select(*trade)).distinct())
-        quotes = checkpoint(self._on(quote_days, self._quotes.read(), "quote_id"))
-        self._trades.upsert(stamp_trades(trades, quotes), commit)
 
-    @staticmethod
-    def _days(days: DataFrame) -> Lookup:
-        return Lookup(days.distinct(), ["curve_id", "day"], earliest=earliest_day("day"))
+        def on_those_days(rows: DataFrame, row_id: str) -> DataFrame:
+            return days.join_to(rows.where(from_day("day", days.metrics["earliest"])), row_id)
 
-    @staticmethod
-    def _on(days: Lookup, rows: DataFrame, row_id: str) -> DataFrame:
-        recent = rows.where(from_day("day", days.metrics["earliest"]))
-        return days.join_to(recent, row_id, "left_semi")
+        stored = self._trades.read(commit, lambda rows: on_those_days(rows, "trade_id").where("is_open"))
+        trades = checkpoint(stored.select(*trade).union(dealt.select(*trade)).distinct())
+        quotes = on_those_days(self._quotes.versions(), "quote_id")
+        self._trades.upsert(stamp_trades(trades, quotes), commit)
 
     def read(self) -> DataFrame:
         return self._trades.read().select("trade_id", "quote_id", "published_at", "yield_pct")

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tenorwise import Market
-from tenorwise.operators.bulk_repricing import bundle_positions, reprice_in_bulk
+from tenorwise.operators.bulk_repricing import bundle_positions, reprice_in_bulk, sleeve_results
 from tenorwise.operators.portfolios import family_risk
 from tenorwise.operators.repricing import pnl_totals, reprice
 from tenorwise.plans.joins import Lookup
@@ -83,8 +83,9 @@ def test_a_running_maximum_is_carried_across_buckets(spark):
         "*", "id div 7 AS time", "id div 700 AS bucket", "if(id % 5 = 0, hash(id), NULL) AS value"
     )
     plain = rows.withColumn("value", F.max("value").over(Window.partitionBy("key").orderBy("time")))
-    found = running_max(rows, ["key"], "bucket", ["time"], "value")
-    assert tuples(found, "id", "value") == tuples(plain, "id", "value")
+    wanted = F.col("id") % 11 == 0
+    found = running_max(rows, ["key"], "bucket", "time", "value", wanted)
+    assert tuples(found) == tuples(plain.where(wanted))
 
 
 def test_a_bounded_collect_fails_rather_than_truncates(spark):
@@ -116,7 +117,7 @@ def test_bundles_of_any_size_give_the_results_of_row_by_row_repricing(awkward, w
         return ranked[[*sleeve, "total_pnl"]].assign(place=ranked.groupby(sleeve).cumcount())
 
     parts = reprice_in_bulk(positions, moves, market.grid, worst=worst, bundle_size=16)
-    in_bulk = parts.groupBy(*sleeve, "move").agg(F.sum("pnl").alias("total_pnl"))
+    in_bulk = sleeve_results(parts).withColumn("total_pnl", F.explode("pnl"))
     by_row = pnl_totals(reprice(positions, curves, market.grid), [*sleeve, "number"])
     assert bundle_positions(positions, 16).agg(F.max(F.size("terms"))).first()[0] == 16
     assert_same_rows(lowest(to_pandas(in_bulk)), lowest(to_pandas(by_row)), lambda column: 1e-6)
