@@ -42,7 +42,8 @@ def discount(rate: str, periods: str = "periods") -> str:
 
 def annuity(rate: str, periods: str = "periods") -> str:
     """The present value of 1 paid at the end of each of ``periods``."""
-    return f"(coalesce(expm1(-{periods} * log1p({rate})), pow(1 + {rate}, -{periods}) - 1) / -{rate})"
+    lost = f"coalesce(expm1(-{periods} * log1p({rate})), pow(1 + {rate}, -{periods}) - 1)"
+    return f"({lost} / -{rate})"
 
 
 def unit_price(ytm: str) -> str:
@@ -52,7 +53,7 @@ def unit_price(ytm: str) -> str:
 
 
 def with_duration(bonds: DataFrame, ytm: str) -> DataFrame:
-    """Add the ``unit_price`` at ``ytm``, and its relative fall per unit of yield, ``modified_duration``.
+    """Add the ``unit_price`` and the ``modified_duration`` at the decimal yield ``ytm``.
 
     The closed form for the coupons' mean time loses its digits when little is discounted, so its
     series is used there.

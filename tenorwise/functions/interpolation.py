@@ -13,7 +13,7 @@ from tenorwise.grid import TenorGrid
 
 
 def locate(rows: DataFrame, grid: TenorGrid, maturity: str = "maturity_years") -> DataFrame:
-    """Add the slots ``shorter`` and ``longer`` around a maturity, and the ``weight`` of the longer."""
+    """Add the slots ``shorter`` and ``longer`` around a maturity, and the latter's ``weight``."""
     knots = [f"{float(years)}D" for years in grid.years]
     slopes = [f"{1 / (end - start)}D" for start, end in pairwise(grid.years)] + ["0D"]
     passed = " + ".join(["0", *(f"int(({maturity}) >= {knot})" for knot in knots[1:])])

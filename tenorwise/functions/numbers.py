@@ -1,4 +1,4 @@
-"""Numeric expressions shared by the reports."""
+"""Numeric expressions and aggregates that many operators share."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ def is_finite(column: str) -> Column:
 
 
 def round_half_even(column: str, decimals: int = 0) -> Column:
-    """The column rounded for display as NumPy rounds, and never to minus zero."""
+    """The column rounded for display, with halves to even and never to minus zero."""
     return F.expr(f"rint({column} * 1e{decimals}) / 1e{decimals} + 0D").alias(column)
 
 
@@ -24,3 +24,8 @@ def sorted_percentile(ascending: str, share: float) -> Column:
 def sums(*columns: str) -> list[Column]:
     """Aggregates that sum each column under its own name."""
     return [F.sum(column).alias(column) for column in columns]
+
+
+def listed_by(column: str, *order: str) -> Column:
+    """An aggregate that lists ``column`` in the given order. Use it on bounded groups only."""
+    return F.expr(f"sort_array(collect_list(struct({', '.join(order)}, {column}))).{column}")

@@ -31,11 +31,14 @@ def month_end_risk(
     next_months = [(month.replace(day=1) + timedelta(days=31)).replace(day=1) for month in months]
     market = PastMarkets(tables, next_months, settings)
     curves = market.base_with(market.shifts).selectExpr(
-        "*", "add_months(cutoff, -1) AS run_month", "scenarios.shift_bps AS moves_bps"
+        "* EXCEPT (scenarios)",
+        "add_months(cutoff, -1) AS run_month",
+        "scenarios.shift_bps AS moves_bps",
     )
     run = ("run_month", "curve_id", "base_date")
     parts = reprice_in_bulk(tables.read("positions"), curves, market.grid, run, worst=1)
-    return sleeve_results(parts, run).selectExpr(*run, "portfolio_id", "dv01", "pnl[0] AS worst_pnl")
+    totals = sleeve_results(parts, run)
+    return totals.selectExpr(*run, "portfolio_id", "dv01", "pnl[0] AS worst_pnl")
 
 
 class Backfill:

@@ -1,12 +1,12 @@
-"""Results as CSV for people and other tools: ``curve_id`` first, and tenors in maturity order."""
+"""Exchanging results as CSV, with ``curve_id`` first and tenors in maturity order."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tenorwise.grid import TenorGrid
 from tenorwise.market import Market
@@ -15,41 +15,11 @@ from tenorwise.operators.curves import base_curves_by_tenor
 from tenorwise.operators.downloads import Download
 from tenorwise.operators.factors import pc_label
 from tenorwise.operators.valuation import value_positions
-from tenorwise.plans.sizing import collect_bounded
 from tenorwise.settings import DEFAULTS, Settings
 from tenorwise.sources.csv_tables import read_csv, write_csv
 from tenorwise.sources.quote_files import read_files
 from tenorwise.sources.results import Results, side_by_side
 
-# The headers of the exported files, by the saved column that each shows.
-SUMMARY_HEADERS = {
-    "pc_label": "PC",
-    "mean": "Mean",
-    "std_dev": "Std Dev",
-    "sigma_1": "1-sigma",
-    "sigma_2": "2-sigma",
-    "p05": "5th pctile",
-    "p95": "95th pctile",
-    "p01": "1st pctile",
-    "p99": "99th pctile",
-    "hist_min": "Historical Min",
-    "hist_max": "Historical Max",
-}
-PNL_HEADERS = {
-    "pc_label": "PC",
-    "shock_type": "Shock Type",
-    "instrument": "Instrument",
-    "base_price": "Base Price",
-    "new_price": "New Price",
-    "base_ytm_pct": "Base YTM (%)",
-    "new_ytm_pct": "New YTM (%)",
-    "delta_yield_bps": "Delta Yield (bps)",
-    "total_pnl": "Total P&L ($)",
-    "duration_pnl": "Duration P&L ($)",
-    "convexity_pnl": "Convexity P&L ($)",
-    "residual_pnl": "Residual P&L ($)",
-}
-
 
 @dataclass(frozen=True)
 class Sheet:
@@ -59,12 +29,12 @@ class Sheet:
     labels: Sequence[str]
 
     @classmethod
-    def by_tenor(cls, rows: DataFrame, labels: Sequence[str], array: str, grid: TenorGrid) -> "Sheet":
+    def by_tenor(cls, rows: DataFrame, labels: Sequence[str], array: str, grid: TenorGrid) -> Self:
         """A sheet with the elements of ``array`` under their tenors' labels."""
         cells = grid.each(f"{array}[{{i}}] AS `{{tenor}}`")
         return cls(rows.selectExpr("curve_id", *labels, *cells), labels)
 
-    def through_csv(self, folder: str) -> "Sheet":
+    def through_csv(self, folder: str) -> Self:
         """Overwrite ``folder`` with this sheet, and return the sheet that is read back from it."""
         write_csv(self.rows, folder)
         return Sheet(read_csv(self.rows.sparkSession, folder, self.rows.schema), self.labels)
@@ -90,7 +60,8 @@ def export_clean_panel(
     Curves that cannot be clean because a file is absent or empty are saved as ``lost_curves``.
     """
     download = Download(read_files(results.spark, downloads), manifest, grid)
-    panel = Sheet.by_tenor(clean_curves(download.quotes(), grid, settings), ["obs_date"], "yields", grid)
+    curves = clean_curves(download.quotes(), grid, settings)
+    panel = Sheet.by_tenor(curves, ["obs_date"], "yields", grid)
     reread, _ = side_by_side(
         results.spark,
         partial(panel.through_csv, results.path("clean_panel")),
@@ -121,59 +92,3 @@ def exchange_stages(market: Market, positions: DataFrame, results: Results) -> D
 
     read_back = side_by_side(results.spark, *(partial(exchange, *item) for item in sheets.items()))
     return reduce(DataFrame.union, read_back)
-
-
-def result_sheets(results: Results, grid: TenorGrid) -> dict[str, DataFrame]:
-    """The saved results of a run under their export names, with readable headers."""
-
-    def labelled(name: str) -> DataFrame:
-        return results.read(name).select("*", pc_label())
-
-    def by_tenor(rows: DataFrame, value: str, *labels: str) -> DataFrame:
-        return rows.groupBy("curve_id", *labels).pivot("tenor", list(grid.labels)).max(value)
-
-    def headed(rows: DataFrame, headers: Mapping[str, str], *keys: str) -> DataFrame:
-        return rows.select("curve_id", *keys, *[F.col(old).alias(new) for old, new in headers.items()])
-
-    components = labelled("spectrum").select("pc", "pc_label").distinct().orderBy("pc")
-    pc_labels = [row.pc_label for row in collect_bounded(components, len(grid), "components")]
-    shifts = by_tenor(labelled("scenario_shifts"), "shift_bps", "pc", "shock_ord", "pc_label", "shock_type")
-    valued = results.read("valued_positions").withColumnRenamed("kind", "type")
-    in_order = {
-        "clean_yield_curve": by_tenor(results.read("clean_curves"), "yield_pct", "obs_date"),
-        "yield_changes": by_tenor(results.read("daily_changes"), "change_pct", "obs_date"),
-        "pca_scores": labelled("scores").groupBy("curve_id", "obs_date").pivot("pc_label", pc_labels).max("score"),
-        "pca_loadings": by_tenor(results.read("loadings"), "loading", "pc_label"),
-        "shock_summary": headed(labelled("shock_summary"), SUMMARY_HEADERS),
-    }
-    return {name: rows.orderBy(*rows.columns[:2]) for name, rows in in_order.items()} | {
-        "scenario_yield_shifts": shifts.orderBy("curve_id", "pc", "shock_ord")
-        .drop("pc", "shock_ord")
-        .withColumnsRenamed(PNL_HEADERS),
-        "base_curve": results.read("base_curves").select("curve_id", "tenor", "yield_pct"),
-        "portfolio_base": valued.selectExpr("curve_id", "* EXCEPT (curve_id)"),
-        "scenario_pnl": headed(labelled("scenario_pnl"), PNL_HEADERS, "portfolio_id", "position_id"),
-    }
-
-
-def export_results(results: Results, grid: TenorGrid) -> dict[str, StructType]:
-    """Overwrite one CSV folder under ``csv`` per result; returns their schemas by name."""
-    sheets = result_sheets(results, grid)
-    writes = (partial(write_csv, rows, results.path(f"csv/{name}")) for name, rows in sheets.items())
-    side_by_side(results.spark, *writes)
-    return {name: rows.schema for name, rows in sheets.items()}
-
-
-def index_exports(results: Results, schemas: Mapping[str, StructType]) -> DataFrame:
-    """The number of rows per ``export`` and curve, counted by reading the CSV files back strictly."""
-
-    def read_back(name: str, schema: StructType) -> DataFrame:
-        rows = read_csv(results.spark, results.path(f"csv/{name}"), schema)
-        return rows.select(F.lit(name).alias("export"), "curve_id")
-
-    exports = side_by_side(results.spark, *(partial(read_back, *item) for item in schemas.items()))
-    return (
-        reduce(DataFrame.union, exports)
-        .groupBy("export", "curve_id")
-        .agg(F.count("*").alias("row_count"))
-    )

@@ -9,9 +9,12 @@ from tenorwise.operators.cleaning import clean_curves, compare_curves
 from tenorwise.operators.quotes import current_quotes
 from tenorwise.plans.joins import Lookup
 from tenorwise.settings import DEFAULTS, Settings
+from tenorwise.sources.keyed_table import KeyedTable
 from tenorwise.sources.results import Results
 from tenorwise.sources.schemas import RESULTS
 
+LOOKBACK_DAYS = 31
+
 _QUOTES = f"{RESULTS['current_quotes']}, published_at timestamp"
 _CURVES = "curve_id string, obs_date date, yields array<double>, filled array<boolean>"
 
@@ -31,19 +34,34 @@ class QuoteStore:
         return self.table.changes(commit)
 
 
+def _since(rows: DataFrame, spans: Lookup, start: str) -> DataFrame:
+    """The ``rows`` dated from their curve's ``start`` on. The least start also prunes the scan."""
+    recent = rows.where(from_day("obs_date", spans.metrics[start]))
+    return spans.join_to(recent, spread_by=None).where(f"obs_date >= {start}").select(rows.columns)
+
+
 class Reach:
     """The part of each curve's history that a batch of quotes can change.
 
     Nothing changes before a curve's earliest new quote. To redo the rest, it is enough to start
-    ``context`` clean dates before that one, or at the beginning if there are not that many.
+    ``context`` clean dates before that one. If the month before it does not have that many, the
+    curve is redone from its beginning.
     """
 
-    def __init__(self, new_quotes: DataFrame, curves: DataFrame, context: int):
-        earliest = new_quotes.groupBy("curve_id").agg(F.min("obs_date").alias("changed_from"))
+    def __init__(self, new_quotes: DataFrame, curves: KeyedTable, commit: int, context: int):
+        earliest = Lookup(
+            new_quotes.groupBy("curve_id").agg(
+                F.min("obs_date").alias("changed_from"),
+                F.date_sub(F.min("obs_date"), LOOKBACK_DAYS).alias("context_from"),
+            ),
+            CURVE,
+            context_from=earliest_day("context_from"),
+        )
+        before = curves.read(commit, lambda rows: _since(rows, earliest, "context_from"))
         earlier = "sort_array(collect_list(if(obs_date < changed_from, obs_date, NULL)), false)"
         start = f"coalesce(get({earlier}, {context - 1}), DATE '0001-01-01') AS context_from"
         spans = (
-            earliest.join(curves.select("curve_id", "obs_date"), "curve_id", "left")
+            earliest.rows.join(before, "curve_id", "left")
             .groupBy("curve_id", "changed_from")
             .agg(F.expr(start))
         )
@@ -52,20 +70,15 @@ class Reach:
 
     def curves(self, rows: DataFrame) -> DataFrame:
         """Of ``rows``, which has few per curve, those of the curves that got new quotes."""
-        return self._spans.join_to(rows, spread_by=None, how="left_semi")
+        return self._spans.matching(rows)
 
     def changed(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` dated on or after their curve's earliest new quote."""
-        return self._since(rows, "changed_from")
+        return _since(rows, self._spans, "changed_from")
 
     def with_context(self, rows: DataFrame) -> DataFrame:
         """The same with the earlier rows that they depend on, gathered by curve."""
-        return self._since(rows, "context_from").repartition("curve_id")
-
-    def _since(self, rows: DataFrame, start: str) -> DataFrame:
-        recent = rows.where(from_day("obs_date", self._spans.metrics[start]))
-        spanned = self._spans.join_to(recent, spread_by=None)
-        return spanned.where(f"obs_date >= {start}").select(rows.columns)
+        return _since(rows, self._spans, "context_from").repartition("curve_id")
 
 
 class CurveStore:
@@ -82,7 +95,7 @@ class CurveStore:
     def merge(self, messages: DataFrame, commit: int) -> Reach:
         """Apply a batch of feed messages, with its effects on later fills and dropped dates."""
         arrived, context = self.quotes.merge(messages, commit), max(self._settings.fill_limit, 2)
-        reach = Reach(arrived, self.table.read(before=commit), context)
+        reach = Reach(arrived, self.table, commit, context)
         quotes = self.quotes.table.read(narrow=reach.with_context)
         redone = reach.changed(clean_curves(quotes, self._grid, self._settings))
         self.table.replace(self.table.read(commit, reach.changed), redone, commit)

@@ -7,7 +7,7 @@ from tenorwise.operators.downloads import Download
 from tenorwise.operators.quotes import current_quotes, quarantined_quotes
 from tenorwise.operators.valuation import validate_positions
 from tenorwise.sources.quote_files import read_files
-from tenorwise.sources.results import Results
+from tenorwise.sources.results import Results, side_by_side
 
 
 class BadInputError(ValueError):
@@ -45,9 +45,10 @@ def load_downloads(
 
 def load_feed(feed: DataFrame, manifest: DataFrame, grid: TenorGrid, results: Results) -> DataFrame:
     """Reduce the feed to ``current_quotes``, and quarantine the messages that cannot be used."""
-    results.write(
-        current_quotes=current_quotes(feed, manifest, grid),
-        quarantined_quotes=quarantined_quotes(feed, manifest, grid),
+    side_by_side(
+        results.spark,
+        lambda: results.write(current_quotes=current_quotes(feed, manifest, grid)),
+        lambda: results.write(quarantined_quotes=quarantined_quotes(feed, manifest, grid)),
     )
     return results.read("current_quotes")
 

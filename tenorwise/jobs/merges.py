@@ -43,7 +43,9 @@ class Book:
     def __init__(self, results: Results):
         schema = f"{INPUTS['positions']}, change_type string, changed_at timestamp, change_id long"
         self.table = results.keyed("book", schema, ["position_id"])
-        self.quarantine = results.keyed("quarantined_changes", INPUTS["position_changes"], ["change_id"])
+        self.quarantine = results.keyed(
+            "quarantined_changes", INPUTS["position_changes"], ["change_id"]
+        )
 
     def open(self, positions: DataFrame) -> None:
         """Start the book from ``positions``, unless it exists already."""
@@ -62,7 +64,7 @@ class Book:
         """Apply a batch of changes, and return the portfolios that positions left or entered."""
         commit = self.table.next_commit() if commit is None else commit
         decided = Lookup(deciding_changes(changes), ["position_id"])
-        stored = decided.join_to(self.table.read(before=commit), "position_id", "left_semi")
+        stored = self.table.read(before=commit, narrow=decided.matching)
         old = stored.selectExpr("position_id", "struct(changed_at, change_id, portfolio_id) AS old")
         newer = checkpoint(
             decided.rows.join(old, "position_id", "left").where(
@@ -105,11 +107,12 @@ class StoredPnl:
         repriced = reprice(upserted_positions(decided.rows), self._curves, self._grid)
         self.table.upsert(repriced, commit, remove=decided.rows)
 
+        # Untouched rows count on both sides, replaced ones only as old and added ones only as new.
         touched = Lookup(decided.rows.selectExpr("position_id", "false AS is_new"), ["position_id"])
-        old = touched.join_to(self.table.read(before=commit), "position_id", "left")
-        added = self.table.changes(commit).where("NOT is_removed").withColumn("is_old", F.lit(False))
+        old = touched.join_to(self.table.read(before=commit), spread_by=None, how="left")
+        added = self.table.changes(commit).where("NOT is_removed")
         return (
-            old.unionByName(added, allowMissingColumns=True)
+            old.unionByName(added.withColumn("is_old", F.lit(False)), allowMissingColumns=True)
             .fillna(True, subset=["is_old", "is_new"])
             .groupBy(*SLEEVE, *SCENARIO)
             .agg(

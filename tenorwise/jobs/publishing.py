@@ -1,5 +1,6 @@
 """Publishing the tables behind the risk charts, all from one set of saved results."""
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,13 @@ def _default_events(results: Results) -> DataFrame:
     return listed.selectExpr("event_label", "date(day) AS event_date")
 
 
+def count_by_curve(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """The number of rows of each curve in each table, whose name is given in ``column``."""
+    named = (rows.select(F.lit(name).alias(column), "curve_id") for name, rows in tables.items())
+    everything = reduce(DataFrame.union, named)
+    return everything.groupBy(column, "curve_id").agg(F.count("*").alias("row_count"))
+
+
 def publish_reports(
     results: Results, grid: TenorGrid, market_events: DataFrame | None = None
 ) -> DataFrame:
@@ -50,15 +58,10 @@ def publish_reports(
         "key_scenario_attribution": instrument_attribution(pnl),
     }
 
-    def publish(name: str, rows: DataFrame) -> DataFrame:
+    def publish(name: str, rows: DataFrame) -> tuple[str, DataFrame]:
         folder = results.path(f"reports/{name}")
         rows.write.mode("overwrite").parquet(folder)
-        published = results.spark.read.schema(rows.schema).parquet(folder)
-        return published.select(F.lit(name).alias("report"), "curve_id")
+        return name, results.spark.read.schema(rows.schema).parquet(folder)
 
     published = side_by_side(results.spark, *(partial(publish, *item) for item in reports.items()))
-    return (
-        reduce(DataFrame.union, published)
-        .groupBy("report", "curve_id")
-        .agg(F.count("*").alias("row_count"))
-    )
+    return count_by_curve(dict(published), "report")

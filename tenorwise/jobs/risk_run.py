@@ -6,28 +6,30 @@ be run by itself, and a stopped run can be resumed.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import takewhile
+from typing import Self
 
 from pyspark.sql import DataFrame
 
 from tenorwise.functions.bonds import with_schedule
 from tenorwise.functions.interpolation import locate
 from tenorwise.grid import CURVE, STANDARD_GRID, TenorGrid
-from tenorwise.jobs import csv_exchange, publishing
-from tenorwise.jobs.loading import load_downloads, require_empty
+from tenorwise.jobs import csv_export, publishing
+from tenorwise.jobs.loading import load_downloads, screen_positions
 from tenorwise.jobs.run_log import RunLog
 from tenorwise.operators import cleaning, factors, scenarios
 from tenorwise.operators.curves import base_curves_by_tenor
 from tenorwise.operators.positions import POSITION_COLUMNS, standard_book
 from tenorwise.operators.quotes import current_quotes
 from tenorwise.operators.repricing import apply_scenarios, pnl_totals
-from tenorwise.operators.valuation import SLEEVE, value_positions, with_status
+from tenorwise.operators.valuation import SLEEVE, value_positions
 from tenorwise.plans.joins import Lookup
 from tenorwise.plans.lineage import checkpoint
 from tenorwise.settings import DEFAULTS, Settings
 from tenorwise.sources import saved_stages
 from tenorwise.sources.quote_files import require_folder
-from tenorwise.sources.results import Results
+from tenorwise.sources.results import Results, side_by_side
 from tenorwise.sources.tables import Tables
 
 # The core stages in order, each with its main table and the column whose absolute values give
@@ -65,7 +67,7 @@ class RiskRun:
     strict: bool = False
 
     @classmethod
-    def from_feed(cls, tables: Tables, output_dir: str | None = None, **inputs: object) -> "RiskRun":
+    def from_feed(cls, tables: Tables, output_dir: str | None = None, **inputs: object) -> Self:
         """A run on the quote feed in ``tables``, with any further ``inputs`` by name."""
         quotes = current_quotes(tables.feed, tables.manifest, tables.grid)
         return cls(Results(tables.spark, output_dir), tables.grid, quotes, **inputs)
@@ -96,16 +98,22 @@ class RiskRun:
         return stage not in CORE_STAGES or self.results.has(CORE_STAGES[stage][0])
 
     def control_totals(self) -> DataFrame:
-        """Per finished core stage, the attempt that wrote it and a count and total of its rows."""
-        totals = self.results.spark.createDataFrame(
-            [], "stage_ord int, stage string, attempt int, row_count long, control_total double"
-        ).limit(0)
+        """Per core stage, a count and total of its saved rows, and the attempt that wrote them.
+
+        The attempt is null if an earlier stage has been run again since.
+        """
         finished = RunLog(self.results).finished(list(CORE_STAGES))
-        for place, (stage, attempt) in enumerate(finished.items(), 1):
-            table, column = CORE_STAGES[stage]
-            row = (str(place), f"'{stage}'", str(attempt), "count(1)", f"coalesce(sum(abs({column})), 0)")
-            totals = totals.union(self.results.read(table).selectExpr(*row))
-        return totals
+        totals = (
+            self.results.read(table).selectExpr(
+                f"{place} AS stage_ord",
+                f"'{stage}' AS stage",
+                f"int({finished.get(stage, 'NULL')}) AS attempt",
+                "count(1) AS row_count",
+                f"coalesce(sum(abs({column})), 0) AS control_total",
+            )
+            for place, (stage, (table, column)) in enumerate(CORE_STAGES.items(), 1)
+        )
+        return reduce(DataFrame.union, totals)
 
     def load_quote_files(self) -> None:
         """Save the downloaded quotes, the absent files and the quarantined lines."""
@@ -150,24 +158,28 @@ class RiskRun:
         book = self.positions
         if book is None:
             book = standard_book(base.rows).select(*POSITION_COLUMNS)
-        self.results.write(
-            base_curves=base_curves_by_tenor(base.rows, self.grid),
-            valued_positions=value_positions(book, base, self.grid),
-            rejected_positions=with_status(book, base).where("status <> 'accepted'"),
+        valued = value_positions(book, base, self.grid)
+        side_by_side(
+            self.results.spark,
+            lambda: self.results.write(valued_positions=valued),
+            lambda: self.results.write(base_curves=base_curves_by_tenor(base.rows, self.grid)),
+            lambda: screen_positions(book, base.rows, self.results, self.strict),
         )
-        if self.strict:
-            require_empty(self.results, "rejected_positions")
 
     def reprice_scenarios(self) -> None:
         """Save every position's result in every scenario, and the positions that have none."""
         sets = scenarios.scenario_sets(saved_stages.read_shifts(self.results, self.grid))
         base = saved_stages.read_base_curves(self.results, self.grid).drop("yields")
-        curves = Lookup(base.join(sets, "curve_id"), CURVE)
+        curves = Lookup(base.join(sets, "curve_id", "left"), CURVE)
         valued = locate(with_schedule(self.results.read("valued_positions")), self.grid)
-        self.results.write(
-            scenario_pnl=apply_scenarios(curves.join_to(valued, "position_id"), self.grid),
-            unstressed_positions=curves.join_to(valued, "position_id", "left_anti"),
-        )
+        pnl = apply_scenarios(curves.join_to(valued, "position_id"), self.grid)
+
+        def report_unstressed() -> None:
+            unfitted = Lookup(curves.rows.where("scenarios IS NULL"), CURVE)
+            self.results.write(unstressed_positions=unfitted.matching(valued, "position_id"))
+
+        spark = self.results.spark
+        side_by_side(spark, lambda: self.results.write(scenario_pnl=pnl), report_unstressed)
 
     def sum_portfolios(self) -> None:
         """Save the unrounded results per portfolio, curve and scenario."""
@@ -180,4 +192,4 @@ class RiskRun:
 
     def export_csv(self) -> None:
         """Export the saved results as CSV."""
-        csv_exchange.export_results(self.results, self.grid)
+        csv_export.export_results(self.results, self.grid)

@@ -89,7 +89,7 @@ def _worth_keeping(pnl: np.ndarray, worst: int | None) -> np.ndarray:
 
 def reprice_in_bulk(
     positions: DataFrame,
-    curves: DataFrame,
+    curves: DataFrame | Lookup,
     grid: TenorGrid,
     keys: Sequence[str] = CURVE,
     mix: np.ndarray | None = None,
@@ -109,9 +109,9 @@ def reprice_in_bulk(
         ``keys`` and ``portfolio_id``, the ``position_count`` and ``dv01`` of the positions that
         the row covers, and their ``pnl`` for each of its ``moves``.
     """
-    years, key_names = grid.years, list(keys)
-    arrays = [name for name in ("yields", "moves_bps", "move_ids") if name in curves.columns]
-    schema = StructType([*curves.select(*keys).schema, *StructType.fromDDL(_PARTS)])
+    years, key_names, lookup = grid.years, list(keys), Lookup.of(curves, CURVE)
+    arrays = [name for name in ("yields", "moves_bps", "move_ids") if name in lookup.rows.columns]
+    schema = StructType([*lookup.rows.select(*keys).schema, *StructType.fromDDL(_PARTS)])
 
     def reprice_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,8 +135,9 @@ def reprice_in_bulk(
                 yield pa.record_batch(columns, names=schema.names)
 
     return (
-        Lookup(curves.select(*keys, *arrays), CURVE)
-        .join_to(bundle_positions(positions, bundle_size), "bundle")
+        lookup.join_to(bundle_positions(positions, bundle_size), "bundle")
+        .where("moves_bps IS NOT NULL")
+        .select(*keys, "terms", *arrays)
         .mapInArrow(reprice_bundles, schema)
     )
 

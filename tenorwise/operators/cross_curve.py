@@ -1,6 +1,7 @@
 """Analyses across curves: closest neighbours and market-wide factors."""
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -181,9 +182,8 @@ def market_factors(
 
     weights, ratios = np.empty((0, count)), [0.0] * count
     if len(days):
-        values, vectors = leading_eigenvectors(
-            lambda block: _times_gram(panels, days, width, block), len(days), count, VECTORS_PER_PASS
-        )
+        multiply = partial(_times_gram, panels, days, width)
+        values, vectors = leading_eigenvectors(multiply, len(days), count, VECTORS_PER_PASS)
         signs = np.sign(vectors[np.abs(vectors).argmax(axis=0), np.arange(count)])
         weights, ratios = vectors * signs / np.sqrt(values), (values / measured["squares"]).tolist()
 

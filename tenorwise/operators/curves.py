@@ -128,7 +128,7 @@ def inversion_spells(
 def zero_curves(curves: DataFrame, grid: TenorGrid) -> DataFrame:
     """Discount factors and zero rates, reading yields as coupons of semi-annual par bonds.
 
-    Each half year's factor follows from those before it. NumPy takes a whole batch of curves through
+    Each half year's factor follows from those before it. NumPy takes a batch of curves through
     that recursion at once. Tenors that are not a whole number of half years give no rows.
     """
     steps = np.maximum(np.floor(2 * np.array(grid.years)), 1).astype(int)

@@ -39,7 +39,7 @@ class Download:
     """
 
     def __init__(self, files: DataFrame, manifest: DataFrame, grid: TenorGrid):
-        self._listed = manifest.where(F.col("tenor").isin(*grid.labels)).select(*SERIES, "file_name")
+        self._listed = manifest.where(F.col("tenor").isin(*grid.labels)).drop("series_id")
         name = F.col("file_name")
         stored_as = F.explode(F.array_distinct(F.array(name, portable_name(name))))
         texts = (
@@ -52,7 +52,8 @@ class Download:
         reason = """CASE WHEN line_no = 1 THEN NULL
                          WHEN obs_date IS NULL THEN 'bad_date'
                          WHEN status = 'junk' THEN 'junk_value'
-                         WHEN status = 'quoted' AND lowest < highest THEN 'conflicting_values' END"""
+                         WHEN status = 'quoted' AND lowest < highest THEN 'conflicting_values'
+                    END"""
         self._lines = scratch_table(
             parse_lines(texts)
             .selectExpr(
@@ -73,7 +74,7 @@ class Download:
         )
 
     def quotes(self) -> DataFrame:
-        """Per curve, tenor and date, the one number that its lines give; null if none or several."""
+        """Per series and date, the one number that its lines give; null if none or several."""
         dated = self._lines.where("opens_date AND obs_date IS NOT NULL")
         return dated.select(*QUOTE_KEY, "yield_pct")
 
@@ -92,7 +93,7 @@ class Download:
         return (
             self._listed.join(dates, "file_name", "left")
             .where("coalesce(dates, 0) = 0")
-            .selectExpr(*SERIES, "file_name", "if(dates = 0, 'empty_file', 'absent_file') AS reason")
+            .selectExpr("* EXCEPT (dates)", "if(dates = 0, 'empty_file', 'absent_file') AS reason")
         )
 
 

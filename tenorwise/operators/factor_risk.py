@@ -11,20 +11,22 @@ from pyspark.sql import functions as F
 
 from tenorwise.functions.bonds import unit_price
 from tenorwise.functions.interpolation import interpolate
-from tenorwise.functions.numbers import is_finite
+from tenorwise.functions.numbers import is_finite, listed_by
 from tenorwise.grid import CURVE, TenorGrid
 from tenorwise.operators.bulk_repricing import reprice_in_bulk, sleeve_results
 from tenorwise.operators.portfolio_series import portfolio_series
 from tenorwise.operators.valuation import SLEEVE, key_rate_risk, value_positions
 from tenorwise.plans.joins import Lookup
 from tenorwise.plans.lineage import checkpoint
+from tenorwise.sources.folders import scratch_table
 
 EXPOSURES = ("level_exposure", "slope_exposure", "curvature_exposure")
 
 # The 99th percentile of the standard normal distribution.
 NORMAL_99 = 2.326348
 
-# A lattice of points that fills the unit cube evenly: its size and its step along each axis.
+# A lattice of points that fills the unit cube evenly: its size and its step along each axis. Read
+# as normal draws, its 99th percentile in any direction lies between the true 98.7th and 99.3rd.
 LATTICE_POINTS = 2039
 LATTICE_STEPS = (1, 915, 1235)
 
@@ -69,21 +71,22 @@ def simulated_var(
     tail = int(np.ceil(0.01 * len(draws)))
     moves = curves.selectExpr("*", "slice(sigma_bps, 1, 3) AS moves_bps")
     parts = reprice_in_bulk(positions, moves, grid, mix=draws, worst=tail)
-    return sleeve_results(parts).selectExpr(*SLEEVE, "position_count", f"0 - pnl[{tail - 1}] AS var_99")
+    totals = sleeve_results(parts)
+    return totals.selectExpr(*SLEEVE, "position_count", f"0 - pnl[{tail - 1}] AS var_99")
 
 
 def _first_whole_crossings(
-    positions: DataFrame, curves: DataFrame, limits: DataFrame, grid: TenorGrid, max_sigmas: int
+    positions: DataFrame, curves: Lookup, limits: DataFrame, grid: TenorGrid, max_sigmas: int
 ) -> DataFrame:
-    """Per portfolio and direction, the whole number of sigmas ``below`` the first to hit its limit."""
+    """Per portfolio and direction, the whole sigmas just ``below`` the first to hit its limit."""
     multiples = np.arange(-max_sigmas, max_sigmas + 1, dtype=float)[:, None]
-    moves = curves.selectExpr("*", "slice(sigma_bps, 1, 1) AS moves_bps")
-    hits = f"transform(sequence(1, {max_sigmas}), k -> pnl[{max_sigmas} + direction * k] <= -loss_limit)"
+    hit = f"k -> pnl[{max_sigmas} + direction * k] <= -loss_limit"
+    first_hit = f"nullif(array_position(transform(sequence(1, {max_sigmas}), {hit}), true), 0)"
     return (
-        portfolio_series(reprice_in_bulk(positions, moves, grid, mix=multiples))
+        portfolio_series(reprice_in_bulk(positions, curves, grid, mix=multiples))
         .join(limits, "portfolio_id")
         .selectExpr("portfolio_id", "explode(array(1, -1)) AS direction", "loss_limit", "pnl")
-        .selectExpr("* EXCEPT (pnl)", f"double(nullif(array_position({hits}, true), 0) - 1) AS below")
+        .selectExpr("* EXCEPT (pnl)", f"double({first_hit} - 1) AS below")
     )
 
 
@@ -96,14 +99,15 @@ def _narrow(exposed: DataFrame, crossings: DataFrame, width: float) -> DataFrame
     ytm = f"ytm + direction * (below + step * {part}D) * sigma_move"
     loss = F.expr(f"notional * (unit_price - {unit_price(ytm)})")
     reached = "array_position(transform(losses, loss -> loss >= loss_limit), true)"
+    crossing = ("portfolio_id", "direction", "loss_limit", "below")
     return (
-        Lookup(crossings.select("portfolio_id", "direction", "loss_limit", "below"), ["portfolio_id"])
+        Lookup(crossings.select(*crossing), ["portfolio_id"])
         .join_to(exposed, "position_id")
         .selectExpr("*", f"explode(sequence(0, {REFINEMENT_PARTS})) AS step")
-        .groupBy("portfolio_id", "direction", "loss_limit", "below", "step")
+        .groupBy(*crossing, "step")
         .agg(F.sum(loss).alias("loss"))
-        .groupBy("portfolio_id", "direction", "loss_limit", "below")
-        .agg(F.expr("sort_array(collect_list(struct(step, loss))).loss AS losses"))
+        .groupBy(*crossing)
+        .agg(listed_by("loss", "step").alias("losses"))
         # The ends are known to lie on either side of the limit, whatever the last digits say now.
         .selectExpr(
             "*",
@@ -127,12 +131,12 @@ def reverse_stress(
     A loss need not rise steadily, so all whole multiples are tried before the first crossing is
     narrowed down. Every step sums over all portfolios at once.
     """
-    curves = Lookup(curves, CURVE)
+    levels = Lookup(curves.selectExpr("*", "slice(sigma_bps, 1, 1) AS moves_bps"), CURVE)
     limits = portfolios.where(is_finite("loss_limit") & (F.col("loss_limit") > 0))
-    whole = checkpoint(_first_whole_crossings(positions, curves.rows, limits, grid, max_sigmas))
+    whole = checkpoint(_first_whole_crossings(positions, levels, limits, grid, max_sigmas))
 
-    exposed = checkpoint(
-        value_positions(positions, curves, grid).selectExpr(
+    exposed = scratch_table(
+        value_positions(positions, levels, grid).selectExpr(
             "position_id",
             "portfolio_id",
             "notional",

@@ -104,14 +104,15 @@ def _leading_components(tenors: tuple[str, ...], components: int):
     width = len(tenors)
 
     @F.arrow_udf("array<struct<pc int, variance double, share double, loadings array<double>>>")
-    def decompose(
-        counts: pa.Array, products: pa.Array, means: pa.Array, deviations: pa.Array, scales: pa.Array
-    ) -> pa.Array:
-        mean, deviation, scale = (to_matrix(part, width) for part in (means, deviations, scales))
+    def decompose(moments: pa.Array) -> pa.Array:
+        mean, deviation, scale = (
+            to_matrix(moments.field(name), width) for name in ("means", "deviations", "scales")
+        )
         rows, columns = np.triu_indices(width, 1)
+        count = moments.field("change_count").to_numpy()[:, None]
+        products = to_matrix(moments.field("products"), len(rows))
         covariance = np.eye(width) * deviation[:, None, :] ** 2
-        mean_products = to_matrix(products, len(rows)) / counts.to_numpy()[:, None]
-        covariance[:, rows, columns] = mean_products - mean[:, rows] * mean[:, columns]
+        covariance[:, rows, columns] = products / count - mean[:, rows] * mean[:, columns]
         covariance /= scale[:, :, None] * scale[:, None, :]
         covariance[~np.isfinite(covariance).all(axis=(1, 2))] = 0.0
 
@@ -144,7 +145,7 @@ def fit_factors(
     products = ", ".join(
         f"sum(changes[{i}] * changes[{j}])" for i, j in combinations(range(len(grid)), 2)
     )
-    decompose = _leading_components(grid.labels, components)
+    moments = F.struct("change_count", "products", "means", "deviations", "scales")
     return (
         changes.groupBy(*keys)
         .agg(
@@ -155,7 +156,7 @@ def fit_factors(
         )
         .where(F.col("change_count") > components)
         .withColumn("scales", _scales(grid))
-        .select("*", F.inline(decompose("change_count", "products", "means", "deviations", "scales")))
+        .select("*", F.inline(_leading_components(grid.labels, components)(moments)))
         .selectExpr(
             *keys,
             "pc",
@@ -183,16 +184,14 @@ def fit_trailing_windows(
     is_refit = ends_month & (F.row_number().over(by_date) >= min_dates)
     # A change belongs to the refits that fall on it or on one of the next window - 1 changes.
     reached = F.coalesce(F.lead("refits_so_far", window - 1).over(by_date), F.size("refits"))
+    whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     windows = (
-        changes.withColumn("is_refit", is_refit)
-        .selectExpr(
-            "*",
-            "count_if(is_refit) OVER (PARTITION BY curve_id ORDER BY obs_date) AS refits_so_far",
-            """collect_list(if(is_refit, obs_date, NULL)) OVER (PARTITION BY curve_id ORDER BY obs_date
-               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS refits""",
-        )
-        .withColumns({"passed": F.expr("refits_so_far - int(is_refit)"), "reached": reached})
-        .selectExpr("*", "explode(slice(refits, int(passed) + 1, int(reached - passed))) AS as_of_date")
+        changes.withColumn("refit", F.when(is_refit, F.col("obs_date")))
+        .withColumn("refits_so_far", F.count("refit").over(by_date).cast("int"))
+        .withColumn("refits", F.collect_list("refit").over(whole))
+        .withColumn("first", F.expr("refits_so_far + int(refit IS NULL)"))
+        .withColumn("reached", reached)
+        .selectExpr("*", "explode(slice(refits, first, reached - first + 1)) AS as_of_date")
     )
     return fit_factors(windows, grid, keys=("curve_id", "as_of_date"))
 
@@ -215,16 +214,18 @@ def factor_scores(
 
 def factor_residuals(changes: DataFrame, model: DataFrame, grid: TenorGrid) -> DataFrame:
     """Per tenor, each change in basis points, the part that the factors explain and the rest."""
-    per_curve = model.groupBy("curve_id", "means", "scales").agg(
-        F.collect_list("loadings").alias("components")
-    )
     # The part of z that the components span is z times the sum of their outer products.
-    row = "transform(means, (mean, j) -> aggregate(components, 0D, (sum, v) -> sum + v[{i}] * v[j]))"
-    projectors = Lookup(per_curve.withColumn("projector", grid.array(row)).drop("components"), CURVE)
-    moves = projectors.join_to(changes, spread_by=None).withColumn("z", _standardized(grid))
+    row = "transform(means, (_, j) -> aggregate(vectors, 0D, (sum, v) -> sum + v[{i}] * v[j]))"
+    projectors = (
+        model.groupBy("curve_id", "means", "scales")
+        .agg(F.collect_list("loadings").alias("vectors"))
+        .withColumn("projector", grid.array(row))
+    )
+    moves = Lookup(projectors, CURVE).join_to(changes, spread_by=None)
     keep = ("curve_id", "obs_date", "tenor")
+    arrays = {"change": "changes", "mean": "means", "scale": "scales", "row": "projector"}
     return (
-        grid.unpack(moves, *keep, "z", change="changes", mean="means", scale="scales", row="projector")
+        grid.unpack(moves.withColumn("z", _standardized(grid)), *keep, "z", **arrays)
         .withColumn("explained", grid.total("row[{i}] * z[{i}]"))
         .selectExpr(
             *keep,
@@ -240,11 +241,12 @@ def unfitted_curves(
 ) -> DataFrame:
     """The curves in ``known`` that have no model, with their number of changes and the reason."""
     reason = f"if(change_count <= {components}, 'too_few_changes', 'too_few_independent_moves')"
+    counts = changes.groupBy("curve_id").agg(F.count("*").alias("change_count"))
     return (
         known.select("curve_id")
         .distinct()
         .join(model, "curve_id", "left_anti")
-        .join(changes.groupBy("curve_id").agg(F.count("*").alias("change_count")), "curve_id", "left")
+        .join(counts, "curve_id", "left")
         .fillna({"change_count": 0})
         .withColumn("reason", F.expr(reason))
     )

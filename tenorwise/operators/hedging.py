@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenorwise.functions.arrow import split_lists, to_lists, to_matrix, to_struct
 from tenorwise.functions.bonds import BASIS_POINT, DEFAULT_PAYMENTS_PER_YEAR, premium
+from tenorwise.functions.numbers import listed_by
 from tenorwise.grid import CURVE, TenorGrid
 from tenorwise.operators.factor_risk import EXPOSURES, factor_exposures
 from tenorwise.operators.positions import STANDARD_BOOK, standard_book
@@ -41,22 +42,21 @@ def factor_hedges(positions: DataFrame, curves: DataFrame, grid: TenorGrid) -> D
         usable = singular[:, -1] > MIN_SINGULAR_RATIO * singular[:, 0]
         return split_lists(pa.array(np.linalg.inv(matrices[usable]).ravel()), usable * 9)
 
-    inverse = invert_exposures("yields", F.slice("sigma_bps", 1, 3))
-    notionals = [
-        "0"
-        + "".join(f" - inverse[{3 * hedge + pc}] * {name}" for pc, name in enumerate(EXPOSURES))
-        + f" AS notional_{tenor.lower()}"
-        for hedge, tenor in enumerate(FACTOR_HEDGE_TENORS)
-    ]
-    exposures = factor_exposures(positions, Lookup(curves.withColumn("inverse", inverse), CURVE), grid)
+    def notional(hedge: int, tenor: str) -> str:
+        terms = (f"inverse[{3 * hedge + pc}] * {name}" for pc, name in enumerate(EXPOSURES))
+        return f"0 - ({' + '.join(terms)}) AS notional_{tenor.lower()}"
+
+    notionals = [notional(*hedge) for hedge in enumerate(FACTOR_HEDGE_TENORS)]
+    inverted = curves.withColumn("inverse", invert_exposures("yields", F.slice("sigma_bps", 1, 3)))
+    exposures = factor_exposures(positions, Lookup(inverted, CURVE), grid)
     return exposures.where("size(inverse) > 0").selectExpr(*SLEEVE, *notionals)
 
 
 def maximize(limits: np.ndarray, bounds: np.ndarray, gains: np.ndarray) -> np.ndarray:
-    """Solve many bounded linear programs at once: the most ``gains @ x`` with ``x >= 0`` and
-    ``limits @ x <= bounds``, where no bound is negative.
+    """The ``x >= 0`` with the most ``gains @ x`` and ``limits @ x <= bounds``, for many problems.
 
-    This is the simplex method with Bland's rule, which cannot cycle.
+    Each must have a finite optimum and no negative bound. This is the simplex method with Bland's
+    rule, which cannot cycle.
     """
     problems, constraints, unknowns = limits.shape
     tableau = np.zeros((problems, constraints + 1, unknowns + constraints + 1))
@@ -124,13 +124,11 @@ def minimax_hedges(
         return to_struct(notionals=to_lists(notionals), hedged_loss=-hedged.min(axis=1))
 
     lookup = Lookup(curves, CURVE)
-    in_order = "sort_array(collect_list(struct(pc, shock_ord, {})))"
     unit_results = (
         apply_scenarios(with_values(standard_book(lookup.rows), grid), grid)
+        .withColumn("unit", F.expr("total_pnl / notional"))
         .groupBy("curve_id")
-        .agg(
-            F.expr(in_order.format("position_id, total_pnl / notional AS unit"))["unit"].alias("units")
-        )
+        .agg(listed_by("unit", "pc", "shock_ord", "position_id").alias("units"))
     )
     sleeves = (
         reprice(positions, lookup, grid, by_portfolio=True)
@@ -138,7 +136,7 @@ def minimax_hedges(
         .agg(F.sum("total_pnl").alias("pnl"), F.sum(F.abs("notional")).alias("gross"))
         .groupBy(*SLEEVE)
         .agg(
-            F.expr(in_order.format("pnl"))["pnl"].alias("results"),
+            listed_by("pnl", "pc", "shock_ord").alias("results"),
             (budget_share * F.max("gross")).alias("budget"),
         )
     )

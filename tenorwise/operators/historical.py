@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from tenorwise.functions.arrow import to_vectors
 from tenorwise.functions.numbers import sorted_percentile
-from tenorwise.grid import TenorGrid
+from tenorwise.grid import CURVE, TenorGrid
 from tenorwise.operators.bulk_repricing import reprice_in_bulk
 from tenorwise.operators.portfolio_series import portfolio_series
-from tenorwise.operators.repricing import CENT, apply_scenarios
-from tenorwise.operators.scenarios import scenario_sets
-from tenorwise.operators.valuation import SLEEVE, value_positions
+from tenorwise.operators.repricing import CENT, reprice
+from tenorwise.operators.valuation import SLEEVE
 from tenorwise.plans.joins import Lookup
 
 # Expected shortfall at 97.5% averages the worst one in this many dates.
@@ -22,32 +21,30 @@ TAIL_ONE_IN = 40
 _TAIL_SIZE = f"int(ceil(size(pnl) / {TAIL_ONE_IN}))"
 
 
-def _daily_moves(changes: DataFrame, grid: TenorGrid) -> DataFrame:
-    return changes.select("curve_id", "obs_date", grid.array("100 * changes[{i}]").alias("shift_bps"))
+def curve_histories(base: DataFrame, changes: DataFrame, grid: TenorGrid) -> Lookup:
+    """Each base curve with all its daily moves in date order, named by their day numbers."""
+    shift = grid.array("100 * changes[{i}]").alias("shift_bps")
+    day = F.struct(F.unix_date("obs_date").alias("number"), shift)
+    days = changes.groupBy("curve_id").agg(F.sort_array(F.collect_list(day)).alias("days"))
+    histories = base.join(days, "curve_id", "left").selectExpr(
+        "curve_id", "yields", "days.number AS move_ids", "days.shift_bps AS moves_bps"
+    )
+    return Lookup(histories, CURVE)
 
 
-def simulate_history(
-    positions: DataFrame, base: DataFrame, changes: DataFrame, grid: TenorGrid
-) -> DataFrame:
+def simulate_history(positions: DataFrame, histories: Lookup, grid: TenorGrid) -> DataFrame:
     """One row per portfolio, with its results on every date on which one of its curves changed.
 
     The array ``moves`` holds those dates as rising day numbers. ``counts`` and ``pnl`` hold the
     number and the summed result of the positions whose curve changed on each.
     """
-    day = F.struct(F.unix_date("obs_date").alias("number"), "shift_bps")
-    histories = (
-        _daily_moves(changes, grid)
-        .groupBy("curve_id")
-        .agg(F.sort_array(F.collect_list(day)).alias("days"))
-        .selectExpr("curve_id", "days.number AS move_ids", "days.shift_bps AS moves_bps")
-        .join(base, "curve_id")
-    )
     return portfolio_series(reprice_in_bulk(positions, histories, grid))
 
 
 def daily_pnl(simulated: DataFrame) -> DataFrame:
     """The result of :func:`simulate_history` with one row per portfolio and date."""
-    return simulated.selectExpr("portfolio_id", "inline(arrays_zip(moves, counts, pnl))").selectExpr(
+    days = simulated.selectExpr("portfolio_id", "inline(arrays_zip(moves, counts, pnl))")
+    return days.selectExpr(
         "portfolio_id",
         "date_from_unix_date(moves) AS obs_date",
         "counts AS position_count",
@@ -68,35 +65,24 @@ def value_at_risk(simulated: DataFrame) -> DataFrame:
     )
 
 
-def tail_dates(simulated: DataFrame) -> DataFrame:
-    """Per portfolio, the array ``tail`` of the dates that make up its expected shortfall."""
-    worst = f"slice(sort_array(arrays_zip(pnl, moves)), 1, {_TAIL_SIZE})"
-    return simulated.selectExpr(
-        "portfolio_id", f"transform({worst}, day -> date_from_unix_date(day.moves)) AS tail"
-    )
-
-
-def shortfall_contributions(
-    positions: DataFrame, base: DataFrame, changes: DataFrame, grid: TenorGrid
-) -> DataFrame:
+def shortfall_contributions(positions: DataFrame, histories: Lookup, grid: TenorGrid) -> DataFrame:
     """Each position's mean loss on its portfolio's tail dates; these add up to the shortfall.
 
     Positions are repriced again on the tail dates alone, so their daily results are never stored.
+    A curve without a change on such a date stays where it is.
     """
-    tails = Lookup(tail_dates(simulate_history(positions, base, changes, grid)), ["portfolio_id"])
-    wanted = tails.join_to(positions.select(*SLEEVE).distinct(), "curve_id").select(
-        *SLEEVE, F.explode("tail").alias("obs_date")
-    )
-    moves = (
-        Lookup(_daily_moves(changes, grid), ["curve_id", "obs_date"])
-        .join_to(wanted, "portfolio_id", "left")
-        .select(*SLEEVE, F.coalesce("shift_bps", grid.array("0D")).alias("shift_bps"))
+    tails = simulate_history(positions, histories, grid).selectExpr(
+        "portfolio_id", f"slice(sort_array(arrays_zip(pnl, moves)), 1, {_TAIL_SIZE}).moves AS tail"
     )
-    exposed = Lookup(scenario_sets(moves, SLEEVE), SLEEVE).join_to(
-        value_positions(positions, base, grid), "position_id"
+    held = positions.select(*SLEEVE).distinct()
+    sleeves = Lookup(tails, ["portfolio_id"]).join_to(held, "curve_id")
+    move = "get(moves_bps, int(array_position(move_ids, day)) - 1)"
+    scenario = f"struct(coalesce({move}, array_repeat(0D, {len(grid)})) AS shift_bps)"
+    tail_curves = histories.join_to(sleeves, "portfolio_id").selectExpr(
+        *SLEEVE, "yields", f"transform(tail, day -> {scenario}) AS scenarios"
     )
     return (
-        apply_scenarios(exposed, grid)
+        reprice(positions, Lookup(tail_curves, SLEEVE), grid)
         .groupBy("position_id", "portfolio_id")
         .agg((-F.avg("total_pnl")).alias("contribution"))
     )

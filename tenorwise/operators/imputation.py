@@ -57,7 +57,7 @@ def _train(training: DataFrame, grid: TenorGrid, min_dates: int) -> DataFrame:
 def impute_yields(
     curves: DataFrame, grid: TenorGrid, trained_until: date, min_dates: int = 60
 ) -> DataFrame:
-    """Estimate every filled yield (``imputed``), and every real one from ``trained_until`` (``test``).
+    """Estimate filled yields (``imputed``), and real ones from ``trained_until`` on (``test``).
 
     The estimate is the previous yield plus a change that is regressed, per curve, on the other
     tenors' changes. One that is itself filled or jumps is replaced by their median. The row's own
@@ -79,12 +79,13 @@ def impute_yields(
                      median, changes[{{i}}])"""
     change = grid.total(f"weights[{width} * slot + {{i}}] * {trusted}")
     others = F.sort_array(grid.array("if({i} = slot, NULL, changes[{i}])"), asc=False)
+    median = F.expr(f"(others[{(width - 2) // 2}] + others[{(width - 1) // 2}]) / 2")
     return (
         steps.join(_train(steps.where("is_training"), grid, min_dates), "curve_id")
         .select("*", F.posexplode(grid.array("'{tenor}'")).alias("slot", "tenor"))
         .where("filled[slot] OR NOT is_training")
         .withColumn("others", others)
-        .withColumn("median", F.expr(f"(others[{(width - 2) // 2}] + others[{(width - 1) // 2}]) / 2"))
+        .withColumn("median", median)
         .withColumn("change", change)
         .selectExpr(
             "curve_id",

@@ -199,14 +199,14 @@ def explain_change(
         *POSITION_COLUMNS, "1 AS book_change", "false AS in_old"
     )
     return (
-        reprice(old_book.unionByName(added), curves, grid)
+        reprice(old_book.unionByName(added).fillna({"book_change": 0}), curves, grid)
         .groupBy(*SLEEVE)
         .agg(
             *[
                 F.expr(f"sum(if(in_old AND step = '{step}', total_pnl, 0)) AS {step}_pnl")
                 for step in ("old", "curve", "model")
             ],
-            F.expr("sum(if(step = 'model', coalesce(book_change * total_pnl, 0), 0)) AS book_effect"),
+            F.expr("sum(if(step = 'model', book_change * total_pnl, 0)) AS book_effect"),
         )
         .selectExpr(
             *SLEEVE,

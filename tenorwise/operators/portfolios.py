@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tenorwise.functions.numbers import sums
 from tenorwise.plans.joins import Lookup
-from tenorwise.plans.lineage import checkpoint_measured
+from tenorwise.plans.lineage import checkpoint, checkpoint_measured
 
 NO_DESK = "(none)"
 
@@ -42,68 +42,69 @@ def desk_cube(valued: DataFrame, portfolios: DataFrame) -> DataFrame:
 
 
 def _double_reach(nodes: DataFrame) -> DataFrame:
-    """From totals over ``n`` levels and links ``n`` levels up, get both for ``2n`` levels."""
+    """From totals over ``n`` levels and links ``n`` levels up, get both for ``2n`` levels.
+
+    Every node keeps its totals and also sends them to its ``ancestor``. ``lowest`` is the least id
+    on the way up there, and ``relabelled`` tells whether the next stretch has another.
+    """
     above = nodes.selectExpr(
         "portfolio_id AS ancestor", "ancestor AS next_ancestor", "lowest AS next_lowest"
     )
-    linked = Lookup(above, ["ancestor"]).join_to(nodes, "portfolio_id", "left")
-    kept_and_sent = """stack(2,
-        portfolio_id, next_ancestor, least(lowest, next_lowest), lowest <> next_lowest, false,
-        if(next_lowest IS NULL, NULL, ancestor), NULL, NULL, NULL, true
-    ) AS (portfolio_id, ancestor, lowest, relabelled, is_ancestor)"""
+    links = ("ancestor", "lowest", "relabelled", "is_ancestor")
+    kept = "portfolio_id, next_ancestor, least(lowest, next_lowest), lowest <> next_lowest, false"
+    sent = "if(next_lowest IS NULL, NULL, ancestor), NULL, NULL, NULL, true"
+    both = f"stack(2, {kept}, {sent}) AS (portfolio_id, {', '.join(links)})"
     return (
-        linked.selectExpr(kept_and_sent, *_FAMILY_TOTALS)
+        Lookup(above, ["ancestor"])
+        .join_to(nodes, "portfolio_id", "left")
+        .selectExpr(both, *_FAMILY_TOTALS)
         .where("portfolio_id IS NOT NULL")
         .groupBy("portfolio_id")
-        .agg(
-            *[F.max(name).alias(name) for name in ("ancestor", "lowest", "relabelled", "is_ancestor")],
-            *sums(*_FAMILY_TOTALS),
-        )
+        .agg(*[F.max(name).alias(name) for name in links], *sums(*_FAMILY_TOTALS))
     )
 
 
-def family_risk(valued: DataFrame, portfolios: DataFrame) -> DataFrame:
-    """Totals over each listed portfolio and all that report to it, at any depth.
+def _climb(nodes: DataFrame) -> DataFrame:
+    """Double the reach until all chains are exhausted, so that only members of loops are ancestors.
 
-    Each pass doubles the number of levels that a portfolio has summed below it and looks above it,
-    so a chain of a million links takes some twenty passes of one row per portfolio, and no list of
-    ancestors is ever built. Once all chains are exhausted, only members of loops are still
-    ancestors. They share one family: everyone whose far ancestor has the same lowest id ahead.
+    That is when their number stops falling. Each loop must also have agreed on its ``lowest`` id.
     """
-    own = valued.groupBy("portfolio_id").agg(
-        F.count("*").alias("position_count"), *sums("price", "dv01")
-    )
-    own_totals, progress = checkpoint_measured(
-        portfolios.selectExpr(
-            "portfolio_id", "parent_id AS ancestor", "portfolio_id AS lowest", "1L AS portfolio_count"
-        )
-        .join(own, "portfolio_id", "left")
-        .fillna(0, subset=list(_FAMILY_TOTALS)),
-        ancestors=F.count("*"),
-    )
-    nodes = own_totals
+    ancestors = None
     while True:
-        ancestors_before = progress["ancestors"]
-        nodes, progress = checkpoint_measured(
+        nodes, found = checkpoint_measured(
             _double_reach(nodes),
             ancestors=F.expr("count_if(is_ancestor)"),
             unsettled=F.expr("count_if(is_ancestor AND relabelled)"),
         )
-        if progress["ancestors"] in (0, ancestors_before) and not progress["unsettled"]:
-            break
+        if found["ancestors"] in (0, ancestors) and not found["unsettled"]:
+            return nodes.withColumnRenamed("is_ancestor", "in_loop")
+        ancestors = found["ancestors"]
+
 
-    members = nodes.where("is_ancestor").select("portfolio_id", "lowest")
+def family_risk(valued: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """Totals over each listed portfolio and all that report to it, at any depth.
+
+    Each pass doubles the number of levels covered, so a chain of a million links takes some twenty
+    passes of one row per portfolio, and no list of ancestors is ever built. The members of a loop
+    would count each other again and again. They get the total of all who end up in their loop.
+    """
+    held = valued.groupBy("portfolio_id").agg(
+        F.count("*").alias("position_count"), *sums("price", "dv01")
+    )
+    linked = portfolios.selectExpr(
+        "portfolio_id", "parent_id AS ancestor", "portfolio_id AS lowest", "1L AS portfolio_count"
+    )
+    own = checkpoint(linked.join(held, "portfolio_id", "left").fillna(0, list(_FAMILY_TOTALS)))
+    nodes = _climb(own)
+
+    members = nodes.where("in_loop").select("portfolio_id", "in_loop", "lowest")
     loops = (
         Lookup(members.withColumnRenamed("portfolio_id", "ancestor"), ["ancestor"])
         .join_to(nodes.select("portfolio_id", "ancestor"), "portfolio_id")
-        .join(own_totals.drop("lowest"), "portfolio_id")
+        .join(own.drop("lowest"), "portfolio_id")
         .groupBy("lowest")
         .agg(*sums(*_FAMILY_TOTALS))
     )
     looped = Lookup(loops, ["lowest"]).join_to(members, "portfolio_id")
-    columns = ("portfolio_id", "is_ancestor AS in_loop", *_FAMILY_TOTALS)
-    return (
-        nodes.where("NOT is_ancestor")
-        .selectExpr(*columns)
-        .unionByName(looped.withColumn("is_ancestor", F.lit(True)).selectExpr(*columns))
-    )
+    columns = ("portfolio_id", "in_loop", *_FAMILY_TOTALS)
+    return nodes.where("NOT in_loop").select(*columns).union(looped.select(*columns))

@@ -40,6 +40,7 @@ def quote_gaps(panel: DataFrame, grid: TenorGrid, settings: Settings = DEFAULTS)
         .withColumn("last_quotes", grid.array(last_quote))
         .where(F.col("quoted_count") < len(grid))
     )
+    fillable = f"int(least(date_count, {settings.fill_limit}))"
     return (
         grid.unpack(gappy_dates, *SERIES, "obs_date", yield_pct="quoted", before="last_quotes")
         .where("yield_pct IS NULL")
@@ -52,7 +53,7 @@ def quote_gaps(panel: DataFrame, grid: TenorGrid, settings: Settings = DEFAULTS)
         .selectExpr(
             "* EXCEPT (before)",
             "before.pct AS last_yield_pct",
-            f"int(if(before IS NULL, 0, least(date_count, {settings.fill_limit}))) AS fillable_count",
+            f"if(before IS NULL, 0, {fillable}) AS fillable_count",
         )
     )
 
@@ -137,7 +138,7 @@ def quote_revisions(feed: DataFrame, manifest: DataFrame, grid: TenorGrid) -> Da
     revised = versions.groupBy(*quote).agg(F.expr(f"{disagree} AS disagree")).where("disagree")
     stretches = (
         Lookup(revised.select(*quote), quote)
-        .join_to(versions, "quote_id", "left_semi")
+        .matching(versions, "quote_id")
         .distinct()
         .withColumn("minute", period_number("published_at", MICROS_PER_MINUTE))
         .selectExpr(

@@ -84,14 +84,24 @@ def quarantined_quotes(feed: DataFrame, manifest: DataFrame, grid: TenorGrid) ->
 
     The reasons are ``undated``, ``unlisted_series``, ``unknown_tenor`` and ``junk_value``.
     """
-    reason = (
-        F.when(F.col("obs_date").isNull(), "undated")
-        .when(F.col("tenor").isNull(), "unlisted_series")
-        .when(~F.col("tenor").isin(*grid.labels), "unknown_tenor")
-        .when(F.col("status") == "junk", "junk_value")
+    fault = F.when(F.col("tenor").isNull(), "unlisted_series").when(
+        ~F.col("tenor").isin(*grid.labels), "unknown_tenor"
+    )
+    # The feed is joined to its few stray series, not to a manifest that may be too large to send.
+    strays = (
+        feed.select("series_id")
+        .distinct()
+        .join(manifest, "series_id", "left")
+        .select("series_id", fault.alias("fault"))
+        .where("fault IS NOT NULL")
+    )
+    reason = F.coalesce(
+        F.when(F.col("obs_date").isNull(), "undated"),
+        F.col("fault"),
+        F.when(F.col("status") == "junk", "junk_value"),
     )
     return (
-        Lookup(manifest.select("series_id", "tenor"), ["series_id"])
+        Lookup(strays, ["series_id"])
         .join_to(with_yields(feed), "quote_id", "left")
         .select(*feed.columns, reason.alias("reason"))
         .where("reason IS NOT NULL")

@@ -24,7 +24,8 @@ def _nearest(centres: np.ndarray) -> Column:
     @F.arrow_udf("group int, distance double")
     def nearest(shapes: pa.Array) -> pa.Array:
         distances = np.linalg.norm(to_matrix(shapes, centres.shape[1])[:, None] - centres, axis=2)
-        return to_struct(group=distances.argmin(axis=1).astype(np.int32), distance=distances.min(axis=1))
+        group = distances.argmin(axis=1).astype(np.int32)
+        return to_struct(group=group, distance=distances.min(axis=1))
 
     return nearest("shape")
 

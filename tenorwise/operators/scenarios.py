@@ -5,10 +5,10 @@ A table of shifts has one row per curve and scenario, with the array ``shift_bps
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenorwise.functions.numbers import sorted_percentile
+from tenorwise.functions.numbers import listed_by, sorted_percentile
 from tenorwise.grid import CURVE, TenorGrid
 
 SCENARIO = ("pc", "shock_type")
@@ -83,17 +83,20 @@ def holding_period_shocks(scores: DataFrame, days: int = 10) -> DataFrame:
     )
 
 
+def _shift_bps(size: str, grid: TenorGrid) -> Column:
+    """A score of ``size`` turned back into basis points. The mean change is not added back."""
+    return grid.array(f"loadings[{{i}}] * {size} * scales[{{i}}] * 100").alias("shift_bps")
+
+
 def _shifts(
     sized: DataFrame, sizes: Mapping[str, str], grid: TenorGrid, keys: Sequence[str]
 ) -> DataFrame:
-    """Turn score sizes back into basis points. The mean change is not added back."""
     shocks = ", ".join(
         f"struct('{name}' AS shock_type, {place} AS shock_ord, {size} AS size)"
         for place, (name, size) in enumerate(sizes.items(), 1)
     )
-    shift = grid.array("loadings[{i}] * size * scales[{i}] * 100")
     return sized.selectExpr("*", f"inline(array({shocks}))").select(
-        *keys, *SCENARIO, "shock_ord", shift.alias("shift_bps")
+        *keys, *SCENARIO, "shock_ord", _shift_bps("size", grid)
     )
 
 
@@ -115,6 +118,16 @@ def shifts_by_tenor(shifts: DataFrame, grid: TenorGrid) -> DataFrame:
     return grid.unpack(shifts, "curve_id", *SCENARIO, "shock_ord", "tenor", shift_bps="shift_bps")
 
 
+def model_drift(models: DataFrame, grid: TenorGrid) -> DataFrame:
+    """The loadings and one-sigma shifts of models with an ``as_of_date``, one row per tenor."""
+    labels = ("curve_id", "as_of_date", "pc", "tenor")
+    sized = models.select("*", _shift_bps("std_dev", grid))
+    cells = grid.unpack(
+        sized, *labels, "variance_ratio", loading="loadings", sigma_shift_bps="shift_bps"
+    )
+    return cells.select(*labels, "loading", "variance_ratio", "sigma_shift_bps")
+
+
 def choose_scenarios(rows: DataFrame, wanted: Sequence[tuple[int, str]]) -> DataFrame:
     """The rows whose ``pc`` and ``shock_type`` are among the ``wanted`` pairs."""
     condition = F.lit(False)
@@ -132,10 +145,9 @@ def scenario_sets(shifts: DataFrame, keys: Sequence[str] = CURVE) -> DataFrame:
 def one_sigma_moves(model: DataFrame, grid: TenorGrid) -> DataFrame:
     """One row per curve, with ``sigma_bps``: the one-sigma shift of each component in turn."""
     return (
-        sigma_shifts(model, grid)
-        .where("shock_type = '1-sigma'")
+        model.select("curve_id", "pc", _shift_bps("std_dev", grid))
         .groupBy("curve_id")
-        .agg(F.expr("sort_array(collect_list(struct(pc, shift_bps))).shift_bps AS sigma_bps"))
+        .agg(listed_by("shift_bps", "pc").alias("sigma_bps"))
     )
 
 

@@ -26,12 +26,12 @@ def with_model_prices(trades: DataFrame, curves: DataFrame, grid: TenorGrid) ->
     ``is_priceable`` says whether its terms are sound and its coupon known. The measures are null if
     not, or if there is no such curve. ``price_gap`` is the dealt price less the model's.
     """
-    dealt = trades.distinct().withColumns({"kind": F.lit("bond"), "as_of": utc_date("traded_at") - 1})
+    dated = trades.withColumn("as_of", utc_date("traded_at") - 1)
     priceable = F.coalesce(has_sound_terms() & F.col("coupon_rate").isNotNull(), F.lit(False))
-    requests = trades.select("curve_id", (utc_date("traded_at") - 1).alias("as_of"))
     placed = (
-        Lookup(curves_as_of(curves, requests), ["curve_id", "as_of"])
-        .join_to(dealt, "trade_id", "left")
+        Lookup(curves_as_of(curves, dated), ["curve_id", "as_of"])
+        .join_to(dated.distinct(), "trade_id", "left")
+        .withColumn("kind", F.lit("bond"))
         .withColumn("is_priceable", priceable)
         .transform(without_terms_unless, F.col("is_priceable"))
     )
@@ -77,8 +77,8 @@ def implied_yields(trades: DataFrame) -> DataFrame:
     """
 
     @F.arrow_udf("double")
-    def solve(coupon: pa.Array, frequency: pa.Array, periods: pa.Array, price: pa.Array) -> pa.Array:
-        terms = (part.to_numpy(zero_copy_only=False) for part in (coupon, frequency, periods, price))
+    def solve(*columns: pa.Array) -> pa.Array:
+        terms = (column.to_numpy(zero_copy_only=False) for column in columns)
         return pa.array(solve_yields(*terms), from_pandas=True)
 
     sound = (

@@ -58,6 +58,7 @@ def with_values(placed: DataFrame, grid: TenorGrid) -> DataFrame:
     than net. ``convexity`` is the central difference over one basis point.
     """
     up, down = (unit_price(f"ytm {sign} {BASIS_POINT}D") for sign in "+-")
+    bend = f"({up} + {down} - 2 * unit_price) / {BASIS_POINT**2}"
     return (
         locate(bonds.with_schedule(placed), grid)
         .selectExpr("*", f"{interpolate('yields')} / 100 AS ytm")
@@ -67,7 +68,7 @@ def with_values(placed: DataFrame, grid: TenorGrid) -> DataFrame:
             "*",
             f"{market_value('unit_price')} AS price",
             f"abs(notional * ({up} - unit_price)) AS dv01",
-            f"try_divide({up} + {down} - 2 * unit_price, unit_price * {BASIS_POINT**2}) AS convexity",
+            f"try_divide({bend}, unit_price) AS convexity",
         )
     )
 
@@ -133,12 +134,13 @@ def key_rate_risk(valued: DataFrame, grid: TenorGrid) -> DataFrame:
     rather than once per tenor.
     """
 
-    def loss(share: str) -> str:
-        return f"notional * (unit_price - {unit_price(f'ytm + ({share}) * {BASIS_POINT}D')})"
+    def loss(share: str) -> Column:
+        raised = unit_price(f"ytm + ({share}) * {BASIS_POINT}D")
+        return F.expr(f"notional * (unit_price - {raised})")
 
     at_tenor = "sum(CASE {i} WHEN shorter THEN short_loss WHEN longer THEN long_loss ELSE 0 END)"
     return (
-        valued.selectExpr("*", f"{loss('1 - weight')} AS short_loss", f"{loss('weight')} AS long_loss")
+        valued.withColumns({"short_loss": loss("1 - weight"), "long_loss": loss("weight")})
         .groupBy(*SLEEVE)
         .agg(grid.array(at_tenor).alias("key_rates"))
     )

@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorwise.functions.arrow import to_struct
+from tenorwise.functions.numbers import listed_by
 from tenorwise.grid import TenorGrid
 from tenorwise.plans.sizing import task_count
 
 # The most that alpha and beta may add up to, which keeps the variance from wandering off.
 MAX_PERSISTENCE = 0.999
 
+# Where the search starts: betas that crowd towards 1, and shares that crowd towards both ends.
+COARSE_BETAS = np.minimum(1 - np.geomspace(1, 1 - MAX_PERSISTENCE, 36), MAX_PERSISTENCE)
+COARSE_SHARES = np.concatenate([[0], 1 / (1 + np.exp(np.linspace(8, -6, 14))), [1]])
+
 _FORECAST = ("long_run_sigma", "alpha", "beta", "log_likelihood", "next_sigma")
 
 
@@ -34,6 +39,7 @@ def rolling_volatility(
     faded = f"fade * sum(weight * changes[{{i}}] * changes[{{i}}] / fade) OVER ({in_block})"
     closing = f"""last(if(age = {block}, faded, NULL), true)
         OVER ({by_date} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    fading = "100 * sqrt(faded[{i}] + fade * coalesce(carried[{i}], 0))"
     steps = changes.withColumn(
         "step", F.row_number().over(Window.partitionBy("curve_id").orderBy("obs_date")) - 1
     ).selectExpr(
@@ -47,7 +53,7 @@ def rolling_volatility(
         steps.withColumn("plain", grid.array(deviation))
         .withColumn("faded", grid.array(faded))
         .withColumn("carried", F.expr(closing))
-        .withColumn("fading", grid.array("100 * sqrt(faded[{i}] + fade * coalesce(carried[{i}], 0))"))
+        .withColumn("fading", grid.array(fading))
     )
     keep = ("curve_id", "tenor", "obs_date")
     return grid.unpack(volatility, *keep, window_vol_bps="plain", weighted_vol_bps="fading")
@@ -101,7 +107,7 @@ def _around(points: np.ndarray, best: int, count: int) -> np.ndarray:
 
 def _profile(squares: np.ndarray, betas: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The best alpha for each beta, and its fit."""
-    shares = np.tile(np.concatenate([[0], 1 / (1 + np.exp(np.linspace(8, -6, 14))), [1]]), (len(betas), 1))
+    shares = np.tile(COARSE_SHARES, (len(betas), 1))
     for _ in range(3):
         best, fits = _best_on_grid(squares, betas, shares)
         chosen = shares[np.arange(len(betas)), best]
@@ -116,13 +122,11 @@ def fit_garch(scores: np.ndarray) -> tuple[float, ...]:
     """
     long_run = np.mean(scores**2)
     squares = scores**2 / long_run
-    coarse = 1 - np.geomspace(1, 1 - MAX_PERSISTENCE, 36)
-    coarse[-1] = MAX_PERSISTENCE
-    fits = np.pad(_profile(squares, coarse)[1], 1, constant_values=-np.inf)
+    fits = np.pad(_profile(squares, COARSE_BETAS)[1], 1, constant_values=-np.inf)
 
     candidates = []
     for best in np.flatnonzero((fits[1:-1] > fits[:-2]) & (fits[1:-1] >= fits[2:])):
-        betas = coarse
+        betas = COARSE_BETAS
         for _ in range(2):
             betas = _around(betas, best, 9)
             alphas, near = _profile(squares, betas)
@@ -148,7 +152,7 @@ def forecast_volatility(scores: DataFrame, min_scores: int = 60) -> DataFrame:
         .groupBy("curve_id", "pc")
         .agg(
             F.count("*").alias("score_count"),
-            F.expr("sort_array(collect_list(struct(obs_date, score))).score AS history"),
+            listed_by("score", "obs_date").alias("history"),
         )
         .where(F.col("score_count") >= min_scores)
         .withColumn("model", forecast("history"))

@@ -1,6 +1,7 @@
 """Joins from a large, skewed table to a table with one row per key."""
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ class Lookup:
         self.rows, self.metrics = checkpoint_measured(rows, bytes=size, **metrics)
 
     @classmethod
-    def of(cls, table: "DataFrame | Lookup", keys: Sequence[str]) -> "Lookup":
+    def of(cls, table: DataFrame | Self, keys: Sequence[str]) -> Self:
         """``table`` itself if it is a lookup already, and otherwise a new one by ``keys``."""
         return table if isinstance(table, cls) else cls(table, keys)
 
@@ -52,6 +53,10 @@ class Lookup:
             return facts.join(self.rows.hint("merge"), self.keys, how)
         return self._salted_join(facts, spread_by, how)
 
+    def matching(self, facts: DataFrame, spread_by: str | None = None) -> DataFrame:
+        """The ``facts`` whose key is in this table."""
+        return self.join_to(facts, spread_by, "left_semi")
+
     def _salted_join(self, facts: DataFrame, spread_by: str, how: str) -> DataFrame:
         key_hash = F.xxhash64(*self.keys).alias("_key_hash")
         hot_keys = F.broadcast(_hot_keys(facts, key_hash))

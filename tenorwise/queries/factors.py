@@ -65,7 +65,7 @@ def factor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the share of each curve's variation that each factor explains, and the running total."""
+    """Report the share of each curve's variation that its factors explain, singly and in all."""
     return factors.explained_variance(factors.fit_factors(*_changes(spark, data_dir)))
 
 
@@ -102,14 +102,7 @@ def factor_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_factor_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit at every month end on the last 250 changes, to see loadings and shock sizes drift."""
     changes, grid = _changes(spark, data_dir)
-    models = factors.fit_trailing_windows(changes, grid)
-    keys = ("curve_id", "as_of_date", "loadings", "variance_ratio")
-    sized = scenarios.sigma_shifts(models, grid, keys).where("shock_type = '1-sigma'")
-    labels = ("curve_id", "as_of_date", "pc", "tenor")
-    cells = grid.unpack(
-        sized, *labels, "variance_ratio", loading="loadings", sigma_shift_bps="shift_bps"
-    )
-    return cells.select(*labels, "loading", "variance_ratio", "sigma_shift_bps")
+    return scenarios.model_drift(factors.fit_trailing_windows(changes, grid), grid)
 
 
 def extreme_factor_days(spark: SparkSession, data_dir: str) -> DataFrame:

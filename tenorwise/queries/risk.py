@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenorwise.market import Market
 from tenorwise.operators import factor_risk, hedging, historical
+from tenorwise.plans.joins import Lookup
 from tenorwise.sources.tables import Tables
 
 
+def _histories(tables: Tables) -> Lookup:
+    market = Market.from_feed(tables)
+    return historical.curve_histories(market.base, market.changes, tables.grid)
+
+
 def _simulated(tables: Tables) -> DataFrame:
-    market, positions = Market.from_feed(tables), tables.read("positions")
-    return historical.simulate_history(positions, market.base, market.changes, tables.grid)
+    return historical.simulate_history(tables.positions, _histories(tables), tables.grid)
 
 
 def factor_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +28,7 @@ def factor_model_var(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the ten-day 99% value at risk as all three factors move, with full repricing."""
     tables = Tables(spark, data_dir)
     curves = Market.from_feed(tables).base_with_sigmas()
-    return factor_risk.simulated_var(tables.read("positions"), curves, tables.grid)
+    return factor_risk.simulated_var(tables.positions, curves, tables.grid)
 
 
 def reverse_stress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +57,7 @@ def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def shortfall_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allocate each portfolio's expected shortfall to its positions."""
     tables = Tables(spark, data_dir)
-    market, positions = Market.from_feed(tables), tables.positions
-    return historical.shortfall_contributions(positions, market.base, market.changes, tables.grid)
+    return historical.shortfall_contributions(tables.positions, _histories(tables), tables.grid)
 
 
 def factor_hedges(spark: SparkSession, data_dir: str) -> DataFrame:

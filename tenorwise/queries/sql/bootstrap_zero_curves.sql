@@ -1,6 +1,7 @@
 -- uses: clean_yield_curves, tenor_spans
 WITH RECURSIVE coupons AS (
-    SELECT curve_id, obs_date, step, sum(yield_pct * (1 + (step / 2 - knot) * slope)) / 200 AS coupon
+    SELECT curve_id, obs_date, step,
+           sum(yield_pct * (1 + (step / 2 - knot) * slope)) / 200 AS coupon
     FROM range(1, 61) AS steps(step)
     JOIN tenor_spans ON step / 2 >= from_years AND step / 2 < to_years
     JOIN clean_yield_curves USING (tenor)

@@ -11,7 +11,8 @@ WITH RECURSIVE series AS (
            [[list_dot_product(a, b) / len(a) FOR b IN panel] FOR a IN panel] AS rest, rest AS power
     FROM panels
     UNION ALL
-    SELECT curve_id, step + 1, if(step % 25 = 24, deflated, rest), if(step % 25 = 24, deflated, squared)
+    SELECT curve_id, step + 1,
+           if(step % 25 = 24, deflated, rest), if(step % 25 = 24, deflated, squared)
     FROM (
         SELECT *,
                [[list_dot_product(a, b) / size FOR b IN power] FOR a IN power] AS squared,

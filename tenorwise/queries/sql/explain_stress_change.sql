@@ -8,7 +8,8 @@ WITH steps AS (
 SELECT portfolio_id, curve AS curve_id,
        sum(if(switched = [false, false, false], total_pnl, 0)) AS old_pnl,
        sum(if(switched = [true, false, false], total_pnl, 0)) - old_pnl AS curve_effect,
-       sum(if(switched = [true, true, false], total_pnl, 0)) - old_pnl - curve_effect AS model_effect,
+       sum(if(switched = [true, true, false], total_pnl, 0))
+           - old_pnl - curve_effect AS model_effect,
        sum(if(switched = [true, true, true], total_pnl, 0))
            - old_pnl - curve_effect - model_effect AS book_effect,
        sum(if(switched = [true, true, true], total_pnl, 0)) AS new_pnl

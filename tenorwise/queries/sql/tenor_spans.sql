@@ -5,6 +5,7 @@ WITH knots AS (
            lead(tenor_years, 1, 'infinity') OVER (ORDER BY tenor_ord) AS longer
     FROM tenors
 )
-SELECT tenor, knot, shorter AS from_years, knot AS to_years, 1 / (knot - shorter) AS slope FROM knots
+SELECT tenor, knot, shorter AS from_years, knot AS to_years, 1 / (knot - shorter) AS slope
+FROM knots
 UNION ALL
 SELECT tenor, knot, knot, longer, 1 / (knot - longer) FROM knots

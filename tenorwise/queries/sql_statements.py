@@ -1,7 +1,7 @@
 """The queries restated as plain DuckDB SQL, a second implementation to test the first against.
 
 Each file in ``sql`` is one ``SELECT`` over the input tables. A line ``-- uses: a, b as c`` in it
-says that it reads the statement ``a`` like a table, and that ``b`` stands in for ``c`` from then on.
+says that it reads the statement ``a`` like a table, and that ``b`` stands in for ``c``.
 """
 
 import re

@@ -26,7 +26,8 @@ def _base(tables: Tables) -> Lookup:
 
 def _all_pnl(tables: Tables) -> DataFrame:
     market = Market.from_feed(tables)
-    return reprice(tables.positions, market.base_with(market.shifts), tables.grid, by_portfolio=True)
+    curves = market.base_with(market.shifts)
+    return reprice(tables.positions, curves, tables.grid, by_portfolio=True)
 
 
 def _sigma_pnl(tables: Tables, *wanted: tuple[int, str]) -> DataFrame:

@@ -28,7 +28,7 @@ def flag_off_market_trades(
     output_dir: str | None = None,
     trained_until: date = date(2024, 10, 1),
 ) -> DataFrame:
-    """Learn from labelled trades before ``trained_until`` which prices are wrong; score the rest."""
+    """Learn which prices are wrong from the trades before ``trained_until``; score the rest."""
     tables = Tables(spark, data_dir)
     priced = trades.with_model_prices(tables.trades, Market.from_feed(tables).curves, tables.grid)
     return flag_trades(priced, trained_until, Results(spark, output_dir))

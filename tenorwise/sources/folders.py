@@ -63,7 +63,7 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder inside the shared folder, removed with its scope or when the application ends."""
+    """A new folder in the shared folder, removed with its scope or when the application ends."""
     folder = f"{_scope.get() or shared_folder(spark)}/tenorwise-{uuid.uuid4().hex}"
     system, located = _locate(spark, folder)
     system.mkdirs(located)

@@ -1,5 +1,6 @@
-"""Folders of downloaded yield files: one CSV file per series, with a header and date,value lines."""
+"""Folders of downloaded yield files: one CSV per series, with a header and date,value lines."""
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -53,8 +54,11 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
         system, root = FileSystem.from_uri(uri)
         for batch in batches:
             for name, text in zip(batch["name"], batch["text"]):
-                with system.open_output_stream(f"{root}/{name}", compression=None) as stream:
+                # A file appears whole or not at all, even if this task dies or runs twice.
+                unfinished = f"{root}/.{uuid.uuid4().hex}"
+                with system.open_output_stream(unfinished) as stream:
                     stream.write(text.as_buffer())
+                system.move(unfinished, f"{root}/{name}")
             yield batch.select(["name"])
 
     files = archive.select(
@@ -65,7 +69,7 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
 
 
 def _whole_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Files are read whole: Spark's CSV reader would take the first non-blank line as the header."""
+    """Read files whole, as Spark's CSV reader would skip a blank header and lose the next line."""
     return (
         reader.schema("value string")
         .text(folder, wholetext=True)

@@ -17,11 +17,8 @@ class IncompleteModelError(ValueError):
 
 def model_tables(model: DataFrame, grid: TenorGrid) -> dict[str, DataFrame]:
     """A model as the three tables under which it is saved."""
-    return {
-        "scaler": grid.unpack(model.where("pc = 1"), "curve_id", "tenor", mean="means", scale="scales"),
-        "loadings": loadings_by_tenor(model, grid),
-        "spectrum": model,
-    }
+    scaler = grid.unpack(model.where("pc = 1"), "curve_id", "tenor", mean="means", scale="scales")
+    return {"scaler": scaler, "loadings": loadings_by_tenor(model, grid), "spectrum": model}
 
 
 def read_model(results: Results, grid: TenorGrid) -> Lookup:
@@ -61,7 +58,7 @@ def read_curves(results: Results, grid: TenorGrid) -> DataFrame:
 
 
 def read_latest_curves(results: Results, grid: TenorGrid) -> DataFrame:
-    """The last date of each saved clean curve. Clean dates are complete, so all tenors agree on it."""
+    """The last date of each saved clean curve. Clean dates are complete, so all tenors agree."""
     latest = [F.max_by(name, "obs_date").alias(name) for name in ("yield_pct", "filled")]
     return (
         results.read("clean_curves")

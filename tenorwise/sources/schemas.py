@@ -40,7 +40,9 @@ RESULTS = {
     "quarantined_lines": "file_name string, line_no int, line string, reason string",
     "lost_curves": "curve_id string, tenor string, file_name string, reason string",
     # Cleaning
-    "clean_curves": "curve_id string, obs_date date, tenor string, yield_pct double, filled boolean",
+    "clean_curves": (
+        "curve_id string, obs_date date, tenor string, yield_pct double, filled boolean"
+    ),
     "dropped_dates": (
         "curve_id string, obs_date date, reason string, quoted_count int, lacking_tenors string"
     ),
@@ -64,7 +66,9 @@ RESULTS = {
         " sigma_2 double, p01 double, p05 double, p95 double, p99 double, hist_min double,"
         " hist_max double"
     ),
-    "scenario_shifts": f"curve_id string, {_SCENARIO}, shock_ord int, tenor string, shift_bps double",
+    "scenario_shifts": (
+        f"curve_id string, {_SCENARIO}, shock_ord int, tenor string, shift_bps double"
+    ),
     "stressed_curves": (
         "curve_id string, scenario string, tenor string, tenor_years double, yield_pct double"
     ),

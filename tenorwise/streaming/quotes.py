@@ -48,7 +48,9 @@ class FileCoverage(StreamingJob):
     ):
         super().__init__(results)
         self.quotes = results.keyed("file_quotes", RESULTS["file_quotes"], ["curve_id", "tenor"])
-        self.quarantine = results.keyed("quarantined_lines", RESULTS["quarantined_lines"], ["file_name"])
+        self.quarantine = results.keyed(
+            "quarantined_lines", RESULTS["quarantined_lines"], ["file_name"]
+        )
         self._coverage = results.keyed(
             "coverage",
             "curve_id string, obs_date date, series_count int, quoted_count int, usable boolean",
@@ -61,11 +63,14 @@ class FileCoverage(StreamingJob):
     def merge(self, batch: DataFrame, commit: int) -> None:
         download = Download(batch, self._manifest, self._grid)
         arrived = download.quotes().selectExpr(
-            "curve_id", "obs_date", "1 AS series_count", "int(yield_pct IS NOT NULL) AS quoted_count"
+            "curve_id",
+            "obs_date",
+            "1 AS series_count",
+            "int(yield_pct IS NOT NULL) AS quoted_count",
         )
         touched = Lookup(arrived.select("curve_id").distinct(), CURVE)
         coverage = (
-            touched.join_to(self._coverage.read(before=commit), "obs_date", "left_semi")
+            self._coverage.read(before=commit, narrow=touched.matching)
             .drop("usable")
             .unionByName(arrived)
             .groupBy("curve_id", "obs_date")
@@ -89,7 +94,7 @@ class FileCoverage(StreamingJob):
 class HourlyBars(StreamingJob):
     """Open, high, low and close per series and UTC hour, from quotes published on their own date.
 
-    Ticks are stored by message id, so a redelivery counts once. A batch rebuilds only its own hours.
+    Ticks are stored by message id, so a redelivery counts once. A batch rebuilds its own hours.
     """
 
     def __init__(self, results: Results, manifest: DataFrame, grid: TenorGrid):
@@ -115,12 +120,12 @@ class HourlyBars(StreamingJob):
         )
         self._ticks.upsert(ticks.where("yield_pct IS NOT NULL"), commit)
 
-        hours = self._ticks.changes(commit).select("hour_start").distinct()
+        hours = self._ticks.changes(commit).select("obs_date", "hour_start").distinct()
         touched = Lookup(hours, ["hour_start"], earliest=earliest_day("obs_date"))
         recent = self._ticks.versions().where(from_day("obs_date", touched.metrics["earliest"]))
         tick = F.struct("published_at", "quote_id", "yield_pct")
         bars = (
-            touched.join_to(recent, "quote_id", "left_semi")
+            touched.matching(recent, "quote_id")
             .select(*bar, "published_at", "quote_id", "yield_pct")
             .distinct()
             .groupBy(*bar)

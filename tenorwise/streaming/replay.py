@@ -10,14 +10,14 @@ from tenorwise.streaming.job import StreamingJob
 
 
 def open_feed(spark: SparkSession, name: str, folder: str) -> DataFrame:
-    """The input ``name`` as a stream of what lands in ``folder``: CSV downloads, or else Parquet."""
+    """The input ``name`` as a stream of what lands in ``folder``: CSV downloads, or Parquet."""
     if name == "quote_files":
         return stream_files(spark, folder)
     return spark.readStream.schema(INPUTS[name]).parquet(folder)
 
 
 def deliver(rows: DataFrame, name: str, folder: str) -> None:
-    """Land ``rows`` of the input ``name`` in ``folder``, in the form that :func:`open_feed` reads."""
+    """Land ``rows`` of the input ``name`` in ``folder``, for :func:`open_feed` to read."""
     if name == "quote_files":
         unpack_files(rows, folder)
     else:
@@ -34,6 +34,7 @@ def replay(job: StreamingJob, tables: Tables, deliveries: int = 2) -> DataFrame:
     for delivery in range(deliveries):
         for name, folder in landing.items():
             rows = tables.read(name)
-            deliver(rows.where(F.pmod(F.hash(rows.columns[0]), deliveries) == delivery), name, folder)
+            dealt_to = F.pmod(F.hash(rows.columns[0]), deliveries)
+            deliver(rows.where(dealt_to == delivery), name, folder)
         job.start(*(open_feed(tables.spark, *feed) for feed in landing.items())).awaitTermination()
     return job.read()

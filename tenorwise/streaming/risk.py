@@ -142,7 +142,7 @@ class BookRisk(StreamingJob):
 
     def merge(self, batch: DataFrame, commit: int) -> None:
         changed = Lookup(self._book.merge(batch, commit), ["portfolio_id"])
-        held = changed.join_to(self._book.positions(), "position_id", "left_semi")
+        held = changed.matching(self._book.positions(), "position_id")
         self._totals.upsert(book_totals(held, self._base, self._grid), commit, remove=changed.rows)
 
     def read(self) -> DataFrame:
@@ -164,7 +164,9 @@ class TradeMarks(StreamingJob):
         self._benchmarks = Lookup(benchmarks, ["series_id"])
         quote = "quote_id long, published_at timestamp, yield_pct double"
         self._quotes = results.keyed(
-            "benchmark_quotes", f"day date, curve_id string, obs_date date, {quote}", ["day", "quote_id"]
+            "benchmark_quotes",
+            f"day date, curve_id string, obs_date date, {quote}",
+            ["day", "quote_id"],
         )
         self._trades = results.keyed(
             "trade_marks",
@@ -196,7 +198,7 @@ class TradeMarks(StreamingJob):
         def on_those_days(rows: DataFrame, row_id: str) -> DataFrame:
             return days.join_to(rows.where(from_day("day", days.metrics["earliest"])), row_id)
 
-        stored = self._trades.read(commit, lambda rows: on_those_days(rows, "trade_id").where("is_open"))
+        stored = on_those_days(self._trades.versions(before=commit), "trade_id").where("is_open")
         trades = checkpoint(stored.select(*trade).union(dealt.select(*trade)).distinct())
         quotes = on_those_days(self._quotes.versions(), "quote_id")
         self._trades.upsert(stamp_trades(trades, quotes), commit)

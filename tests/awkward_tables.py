@@ -15,7 +15,8 @@ from tests.support import random_panel
 DAYS = list(pd.bdate_range("2024-05-01", "2024-12-20").date)
 NAN, INF = float("nan"), float("inf")
 
-ODD_TEXTS = (".", "", "NA", "NaN", None, " . ", "4,1", "4.", ".5", "1e2", "４.１", "4.1%", "\t4", "-0")
+MISSING_TEXTS = (".", "", "NA", "NaN", None, " . ")
+ODD_TEXTS = (*MISSING_TEXTS, "4,1", "4.", ".5", "1e2", "４.１", "4.1%", "\t4", "-0")
 ODD_TERMS = (
     {"kind": "Bond"},
     {"kind": None},
@@ -92,7 +93,8 @@ def _quotes(random: np.random.Generator) -> dict[str, list]:
                 if luck < 0.03 and len(panel) > 80:
                     text = ODD_TEXTS[random.integers(len(ODD_TEXTS))]
                 elif luck < 0.08:
-                    feed.append((series, day, f"{value + 0.01:+.4f} ", at(day, random.choice([9, 21]))))
+                    sent = at(day, random.choice([9, 21]))
+                    feed.append((series, day, f"{value + 0.01:+.4f} ", sent))
                 elif luck < 0.09 and len(panel) > 80:
                     restated = random.choice([".", f"{value - 0.02:.3f}"])
                     feed.append((series, day, restated, at(date(2024, 12, 21), 0)))
@@ -101,7 +103,8 @@ def _quotes(random: np.random.Generator) -> dict[str, list]:
                 lines.append(f" {day} " if text is None else f"{day},{text}")
             lines += ["2024-02-30,1", "1/2/2024,1", "  ", "end of file"]
             files.append((name, ("\r\n" if number % 2 else "\n").join(lines)))
-    feed += [("S010Y", DAYS[100], f"4.{tick % 7}", at(DAYS[100], tick // 3 / 90)) for tick in range(400)]
+    busy = DAYS[100]
+    feed += [("S010Y", busy, f"4.{tick % 7}", at(busy, tick // 3 / 90)) for tick in range(400)]
     feed += [("S010Y", None, "4", at(DAYS[0], 0)), ("odd7", DAYS[0], "4", at(DAYS[0], 0))]
     feed += [("stray", DAYS[0], "4", at(DAYS[0], hours)) for hours in (0, 84, 168.001, 400)]
 
@@ -132,6 +135,7 @@ def _terms(random: np.random.Generator, number: int) -> dict:
 def _book(random: np.random.Generator) -> dict[str, list]:
     # A long chain, a loop with a tail, a portfolio that is its own parent and an unknown parent.
     parents = {number: number - 1 for number in range(2, 31)} | {1: None, 20: 24, 30: 30, 31: 99}
+    desks = [None, "rates", "Rates "]
     limits = [2e7, 3e5, None, 0.0, -1.0, NAN, 1e12, 2e6]
     changes = [
         {
@@ -143,11 +147,12 @@ def _book(random: np.random.Generator) -> dict[str, list]:
         | _terms(random, number)
         for number in range(150)
     ]
+    trading_days = [*DAYS, *DAYS[100:102] * 30]
     trades = [
         _terms(random, number)
         | {
             "trade_id": number,
-            "traded_at": at(random.choice([*DAYS, *DAYS[100:102] * 30]), random.choice([-3, 0, 1, 21])),
+            "traded_at": at(random.choice(trading_days), random.choice([-3, 0, 1, 21])),
             "price_pct": [None, NAN, 0.0, -1.0, 1e-9, 1e9, *random.normal(100, 8, 25)][number % 31],
             "off_market": [None, False, False, True][random.integers(4)],
         }
@@ -155,7 +160,7 @@ def _book(random: np.random.Generator) -> dict[str, list]:
     ]
     return {
         "portfolios": [
-            (number, parent, "fund", [None, "rates", "Rates "][number % 3], limits[(number - 1) % 8])
+            (number, parent, "fund", desks[number % 3], limits[(number - 1) % 8])
             for number, parent in parents.items()
         ],
         "positions": [{"position_id": number} | _terms(random, number) for number in range(200)],
@@ -168,7 +173,7 @@ def write_awkward_tables(folder: Path) -> None:
     random = np.random.default_rng(0)
     events = [DAYS[0], DAYS[60], DAYS[60], date(2024, 6, 1), DAYS[-1], date(1999, 1, 1), None]
     tables = {
-        "tenors": [(tenor, GRID.slot(tenor) + 1, years) for tenor, years in zip(GRID.labels, GRID.years)][::-1],
+        "tenors": list(zip(GRID.labels, range(1, 10), GRID.years))[::-1],
         "stress_shifts": [
             *[("up", tenor, 100.0) for tenor in GRID.labels],
             ("Zürich 'twist'", "2Y", -80.0),

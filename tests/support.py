@@ -16,6 +16,13 @@ from tenorwise.queries.sql_statements import statement
 from tenorwise.sources.schemas import INPUTS, RESULTS
 
 FIRST_DAY = date(2024, 1, 1)
+USUAL_TERMS = {
+    "portfolio_id": 1,
+    "curve_id": "a",
+    "kind": "bond",
+    "maturity_years": 2.0,
+    "notional": 100.0,
+}
 
 
 def day(number: int) -> date:
@@ -62,7 +69,7 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, tolerance=lam
     keys = [name for name in expected if name not in measures]
     actual, expected = (rows.sort_values(keys, ignore_index=True) for rows in (actual, expected))
     for name in actual.select_dtypes("datetimetz"):
-        actual[name], expected[name] = (rows[name].dt.tz_convert(None) for rows in (actual, expected))
+        expected[name] = expected[name].dt.tz_convert(actual[name].dt.tz)
     pd.testing.assert_frame_equal(actual[keys], expected[keys], check_exact=True)
     for name in measures:
         np.testing.assert_allclose(
@@ -100,15 +107,8 @@ def base_of(spark: SparkSession, **curves) -> DataFrame:
 
 
 def positions_of(spark: SparkSession, *differences: dict) -> DataFrame:
-    """Positions numbered from 1: two-year par bonds of 100 on curve ``a``, but for ``differences``."""
-    usual = {
-        "portfolio_id": 1,
-        "curve_id": "a",
-        "kind": "bond",
-        "maturity_years": 2.0,
-        "notional": 100.0,
-    }
-    rows = [usual | {"position_id": number} | own for number, own in enumerate(differences, 1)]
+    """Positions from 1 on: two-year par bonds of 100 on curve ``a``, but for ``differences``."""
+    rows = [USUAL_TERMS | {"position_id": n} | own for n, own in enumerate(differences, 1)]
     return spark.createDataFrame(rows, INPUTS["positions"])
 
 
@@ -130,6 +130,7 @@ def cash_flow_pnl(valued: pd.DataFrame, shifts_bps: np.ndarray) -> np.ndarray:
     total = np.zeros(len(shifts_bps))
     for held in valued.itertuples():
         weights = [np.interp(held.maturity_years, GRID.years, unit) for unit in np.eye(len(GRID))]
-        prices = cash_flow_price(held.coupon_rate, held.ytm + shifts_bps @ weights / 1e4, held.m, held.n)
+        ytm = held.ytm + shifts_bps @ weights / 1e4
+        prices = cash_flow_price(held.coupon_rate, ytm, held.m, held.n)
         total += held.notional * (prices - held.unit_price)
     return total

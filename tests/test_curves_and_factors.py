@@ -73,7 +73,8 @@ def test_any_number_of_components_equals_a_direct_decomposition(spark, component
 
     changes = np.diff(panel, axis=0)
     _, singular, axes = np.linalg.svd((changes - changes.mean(axis=0)) / changes.std(axis=0))
-    assert_allclose(np.abs(np.stack(model.loadings) @ axes[:components].T), np.eye(components), atol=1e-9)
+    overlap = np.stack(model.loadings) @ axes[:components].T
+    assert_allclose(np.abs(overlap), np.eye(components), atol=1e-9)
     assert_allclose(model.variance_ratio, (singular**2 / (singular**2).sum())[:components])
     assert_allclose(scores.score.cov(), np.diag(model.std_dev**2), atol=1e-9)
     assert_allclose(scores.score.mean(), 0, atol=1e-9)
@@ -96,7 +97,8 @@ def test_curves_without_three_independent_moves_are_reported(spark):
 
 def test_another_grid_without_the_anchor_tenors_is_fitted(spark):
     grid = TenorGrid(GRID.labels[:5], GRID.years[:5])
-    market = Market(quotes_of(spark, a=random_panel(40, seed=1)[:, :5]), grid, Settings(min_tenors=4))
+    quotes = quotes_of(spark, a=random_panel(40, seed=1)[:, :5])
+    market = Market(quotes, grid, Settings(min_tenors=4))
     loadings = np.stack(to_pandas(market.model).loadings)
     assert loadings.shape == (3, 5)
     assert (loadings.max(axis=1) == np.abs(loadings).max(axis=1)).all()
@@ -112,7 +114,8 @@ def test_percentiles_are_linear_between_scores(spark):
 
 def test_fading_volatility_is_exact_across_many_blocks(spark):
     panel, decay = random_panel(400, seed=1), 0.05
-    rows = volatility.rolling_volatility(Market(quotes_of(spark, a=panel)).changes, GRID, decay=decay)
+    changes = Market(quotes_of(spark, a=panel)).changes
+    rows = volatility.rolling_volatility(changes, GRID, decay=decay)
     squares = pd.Series((100 * np.diff(panel[:, 0])) ** 2)
     assert_allclose(
         to_pandas(rows.where("tenor = '1M'").orderBy("obs_date")).weighted_vol_bps,
@@ -145,7 +148,8 @@ def test_eigenvectors_are_found_without_the_whole_matrix():
 def test_there_are_as_many_regimes_as_distinct_shapes_allow(spark, copies, found):
     panel = np.repeat(random_panel(len(copies), seed=1), copies, axis=0)
     members, centres = regimes.shape_regimes(Market(quotes_of(spark, a=panel)).clean(), GRID)
-    assert set(to_pandas(members).regime) == set(to_pandas(centres).regime) == {*range(1, found + 1)}
+    numbers = set(range(1, found + 1))
+    assert set(to_pandas(members).regime) == set(to_pandas(centres).regime) == numbers
 
 
 def test_an_estimate_sees_neither_its_own_yield_nor_later_dates(spark):

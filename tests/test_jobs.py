@@ -17,7 +17,16 @@ from tenorwise.jobs.run_log import RunLog, StageFailedError
 from tenorwise.operators.repricing import reprice
 from tenorwise.sources.quote_files import TREASURY_SERIES, treasury_manifest
 from tenorwise.sources.schemas import INPUTS
-from tests.support import GRID, base_of, day, positions_of, quotes_of, random_panel, tuples
+from tests.support import (
+    GRID,
+    USUAL_TERMS,
+    base_of,
+    day,
+    positions_of,
+    quotes_of,
+    random_panel,
+    tuples,
+)
 
 
 def files_in(results, name: str) -> set[str]:
@@ -27,7 +36,7 @@ def files_in(results, name: str) -> set[str]:
 
 def changes_of(spark, *changes: tuple[int, int, str, dict]):
     """Position changes from their id, position, type and terms. Later ids are later in time."""
-    usual = {"portfolio_id": 1, "curve_id": "a", "kind": "bond", "maturity_years": 5.0, "notional": 7.0}
+    usual = USUAL_TERMS | {"maturity_years": 5.0, "notional": 7.0}
     names = ("change_id", "position_id", "change_type")
     rows = [
         usual | dict(zip(names, head), changed_at=datetime(2025, 1, 1, head[0])) | terms
@@ -94,7 +103,8 @@ def test_a_resumed_run_redoes_only_what_is_unfinished_or_outdated(spark, results
     run.run(CORE_STAGES, resume=True)
     pnl = files_in(results, "scenario_pnl")
     run.run(CORE_STAGES, resume=True)
-    assert (files_in(results, "scenario_shifts"), files_in(results, "scenario_pnl")) == (shifts, pnl)
+    assert files_in(results, "scenario_shifts") == shifts
+    assert files_in(results, "scenario_pnl") == pnl
     totals = tuples(run.control_totals(), "stage_ord", "attempt", "row_count")
     assert totals == [(1, 1, 288), (2, 1, 27), (3, 1, 162), (4, 2, 2), (5, 2, 18)]
     assert tuples(results.read("unstressed_positions")) == [(2, 1, "brief")]

@@ -263,6 +263,6 @@ def test_every_later_trade_gets_a_probability(data):
 
 
 def test_off_market_trades_rank_above_others_on_held_out_labels(sample):
-    found = sample.run("flag_off_market_trades")
-    wrong, right = (found.probability[found.off_market.eq(label)].to_numpy() for label in (True, False))
+    by_label = sample.run("flag_off_market_trades").groupby("off_market").probability
+    wrong, right = (by_label.get_group(label).to_numpy() for label in (True, False))
     assert (np.sign(wrong[:, None] - right).mean() + 1) / 2 >= 0.85

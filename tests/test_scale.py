@@ -1,4 +1,4 @@
-"""The plan shapes that let jobs grow: checked broadcasts, split hot keys and lasting checkpoints."""
+"""What lets jobs grow: checked broadcasts, split hot keys and lasting checkpoints."""
 
 import re
 
@@ -46,16 +46,19 @@ def largest_task_share(rows) -> float:
     return sizes.max() / sizes.sum()
 
 
-@pytest.mark.parametrize("setting, size", [("-1", -1), ("2048", 2048), ("10b", 10), ("3MB", 3 << 20)])
+@pytest.mark.parametrize(
+    "setting, size", [("-1", -1), ("2048", 2048), ("10b", 10), ("3MB", 3 << 20)]
+)
 def test_broadcast_threshold_is_read_in_any_unit(uncoalesced, setting, size):
     uncoalesced.conf.set("spark.sql.autoBroadcastJoinThreshold", setting)
     assert broadcast_limit(uncoalesced) == size
 
 
 @pytest.mark.parametrize("width, shuffled", [(1, False), (200, True)])
-def test_a_lookup_is_broadcast_only_if_its_measured_size_fits(uncoalesced, plan_of, width, shuffled):
+def test_a_lookup_is_broadcast_only_if_it_fits(uncoalesced, plan_of, width, shuffled):
     uncoalesced.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
-    table = uncoalesced.range(1000).selectExpr("id AS key", f"array(array_repeat(id, {width})) AS load")
+    load = f"array(array_repeat(id, {width})) AS load"
+    table = uncoalesced.range(1000).selectExpr("id AS key", load)
     joined = Lookup(table, ["key"]).join_to(skewed(uncoalesced), "id")
     assert ("SortMergeJoin" in plan_of(joined)) == shuffled
 
@@ -107,9 +110,8 @@ def test_checkpoints_are_files_in_the_shared_folder(spark):
 @pytest.mark.parametrize("worst", [None, 2])
 def test_bundles_of_any_size_give_the_results_of_row_by_row_repricing(awkward, worst):
     market, positions = Market.from_feed(awkward.tables), awkward.tables.positions
-    shifts = market.shifts.withColumn("number", F.expr("10 * pc + shock_ord"))
-    curves = market.base_with(shifts)
-    moves = curves.selectExpr("*", "scenarios.shift_bps AS moves_bps", "scenarios.number AS move_ids")
+    curves = market.base_with(market.shifts)
+    moves = curves.selectExpr("*", "scenarios.shift_bps AS moves_bps")
     sleeve = ["portfolio_id", "curve_id"]
 
     def lowest(totals):
@@ -118,7 +120,7 @@ def test_bundles_of_any_size_give_the_results_of_row_by_row_repricing(awkward, w
 
     parts = reprice_in_bulk(positions, moves, market.grid, worst=worst, bundle_size=16)
     in_bulk = sleeve_results(parts).withColumn("total_pnl", F.explode("pnl"))
-    by_row = pnl_totals(reprice(positions, curves, market.grid), [*sleeve, "number"])
+    by_row = pnl_totals(reprice(positions, curves, market.grid))
     assert bundle_positions(positions, 16).agg(F.max(F.size("terms"))).first()[0] == 16
     assert_same_rows(lowest(to_pandas(in_bulk)), lowest(to_pandas(by_row)), lambda column: 1e-6)
 
@@ -143,7 +145,8 @@ def test_families_equal_those_found_by_following_every_link(spark, parents):
 
     portfolios = spark.createDataFrame(enumerate(parents), "portfolio_id long, parent_id long")
     valued = portfolios.selectExpr("portfolio_id", "double(portfolio_id) AS price", "1D AS dv01")
-    found = tuples(family_risk(valued, portfolios), "portfolio_id", "in_loop", "portfolio_count", "price")
+    risk = family_risk(valued, portfolios)
+    found = tuples(risk, "portfolio_id", "in_loop", "portfolio_count", "price")
     assert found == [(head, head in loops, len(held), sum(held)) for head, held in families.items()]
 
 

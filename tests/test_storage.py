@@ -11,7 +11,7 @@ from tenorwise.jobs.loading import BadInputError, load_downloads, screen_positio
 from tenorwise.sources import keyed_table
 from tenorwise.sources.csv_tables import read_csv, write_csv
 from tenorwise.sources.quote_files import treasury_manifest, unpack_files
-from tenorwise.sources.results import MissingResultError, Results
+from tenorwise.sources.results import MissingResultError
 from tenorwise.sources.saved_stages import IncompleteModelError, model_tables, read_model
 from tenorwise.sources.schemas import INPUTS
 from tests.support import GRID, base_of, day, positions_of, quotes_of, random_panel, tuples
@@ -53,8 +53,9 @@ def test_replacing_writes_only_the_differences(table, rows):
 
 def test_a_failed_commit_is_unseen_and_a_repeated_one_is_skipped(table, rows):
     table.upsert(rows((1, "old")), 0)
+    failing = rows((1, "bad")).withColumn("value", F.raise_error("executor lost").cast("string"))
     with pytest.raises(Exception, match="executor lost"):
-        table.upsert(rows((1, "bad")).withColumn("value", F.raise_error("executor lost").cast("string")), 1)
+        table.upsert(failing, 1)
     assert tuples(table.read()) == [(1, "old")] and table.next_commit() == 1
     table.upsert(rows((1, "new")), 1)
     table.upsert(rows((1, "again")), 1)

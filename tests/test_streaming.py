@@ -3,21 +3,22 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tenorwise import Market
+from tenorwise import Market, Tables
 from tenorwise.sources.keyed_table import KeyedTable
 from tenorwise.streaming.quotes import FeedOutages, FileCoverage, HourlyBars, StandingQuotes
 from tenorwise.streaming.replay import deliver, open_feed
 from tenorwise.streaming.risk import BookRisk, PortfolioMarks, TradeMarks
-from tests.support import GRID, Dataset, assert_same_rows, to_pandas
+from tests.support import assert_same_rows, to_pandas
 
+# Each job with the inputs that it takes after its result folder.
 JOBS = {
-    "stream_quote_files": lambda results, t: FileCoverage(results, t.manifest, GRID),
-    "stream_current_quotes": lambda results, t: StandingQuotes(results, t.manifest, GRID),
-    "stream_quote_bars": lambda results, t: HourlyBars(results, t.manifest, GRID),
-    "stream_feed_outages": lambda results, t: FeedOutages(results),
-    "stream_portfolio_marks": lambda results, t: PortfolioMarks(results, t.positions, t.manifest, GRID),
-    "stream_book_risk": lambda results, t: BookRisk(results, t.positions, Market.from_feed(t).base, GRID),
-    "stream_trade_marks": lambda results, t: TradeMarks(results, t.manifest),
+    "stream_quote_files": (FileCoverage, "manifest", "grid"),
+    "stream_current_quotes": (StandingQuotes, "manifest", "grid"),
+    "stream_quote_bars": (HourlyBars, "manifest", "grid"),
+    "stream_feed_outages": (FeedOutages,),
+    "stream_portfolio_marks": (PortfolioMarks, "positions", "manifest", "grid"),
+    "stream_book_risk": (BookRisk, "positions", "base", "grid"),
+    "stream_trade_marks": (TradeMarks, "manifest"),
 }
 
 # What arrives first of each feed. Trades run ahead of quotes, and changes come newest first.
@@ -33,7 +34,14 @@ FIRST_DELIVERY = {
 def test_a_job_that_dies_inside_a_batch_resumes_without_loss_or_double_counting(
     spark, awkward, results, monkeypatch, name
 ):
-    tables = Dataset(spark, awkward.tables.folder).tables
+    tables = Tables(spark, awkward.tables.folder)
+    inputs = {
+        "grid": tables.grid,
+        "manifest": tables.manifest,
+        "positions": tables.positions,
+        "base": Market.from_feed(tables).base,
+    }
+    kind, *needs = JOBS[name]
     commit = KeyedTable._commit
 
     def commit_and_die(table, changes, number):
@@ -42,7 +50,7 @@ def test_a_job_that_dies_inside_a_batch_resumes_without_loss_or_double_counting(
             raise OSError("machine lost")
 
     def catch_up(arrivals: str | None):
-        job = JOBS[name](results, tables)
+        job = kind(results, *(inputs[need] for need in needs))
         landing = {feed: results.path(f"landing/{feed}") for feed in job.feeds}
         for feed, folder in landing.items() if arrivals else ():
             deliver(tables.read(feed).where(arrivals.format(FIRST_DELIVERY[feed])), feed, folder)
@@ -50,7 +58,8 @@ def test_a_job_that_dies_inside_a_batch_resumes_without_loss_or_double_counting(
         return job.read()
 
     catch_up("{}")
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="machine lost"):
-        patch.setattr(KeyedTable, "_commit", commit_and_die)
+    monkeypatch.setattr(KeyedTable, "_commit", commit_and_die)
+    with pytest.raises(StreamingQueryException, match="machine lost"):
         catch_up("NOT ({})")
+    monkeypatch.undo()
     assert_same_rows(to_pandas(catch_up(None)), awkward.expected(name), lambda column: 1e-6)

@@ -110,7 +110,8 @@ def test_a_part_period_is_dropped(spark):
     terms = [{"maturity_years": years, "coupon_rate": 0.05} for years in (2.3, 2.0, 0.25)]
     valued = value(spark, 4.0, *terms)
     assert valued.price[0] == valued.price[1]
-    assert valued.loc[2, ["price", "dv01", "modified_duration", "convexity"]].tolist() == [100, 0, 0, 0]
+    assert valued.price[2] == 100
+    assert valued.dv01[2] == valued.modified_duration[2] == valued.convexity[2] == 0
 
 
 def test_a_short_has_negative_value_but_positive_dv01(spark):
@@ -126,10 +127,12 @@ def test_closed_forms_equal_exact_sums_at_any_yield(spark, percent):
     valued = value(spark, percent, *[dict(zip(names, (float(y), m, c))) for y, m, c in cases])
     for (years, frequency, coupon), row in zip(cases, valued.itertuples()):
         factor, last = 1 / (1 + Fraction(row.ytm) / frequency), years * frequency
-        flows = {t: (Fraction(coupon) / frequency + (t == last)) * factor**t for t in range(1, last + 1)}
-        price, timed = sum(flows.values()), sum(t * flow for t, flow in flows.items())
+        payment = Fraction(coupon) / frequency
+        flows = {t: (payment + (t == last)) * factor**t for t in range(1, last + 1)}
+        price = sum(flows.values())
+        duration = sum(t * flow for t, flow in flows.items()) * factor / frequency / price
         assert row.price == pytest.approx(float(100 * price), rel=1e-13)
-        assert row.modified_duration == pytest.approx(float(timed * factor / frequency / price), rel=1e-13)
+        assert row.modified_duration == pytest.approx(float(duration), rel=1e-13)
 
 
 @given(st.floats(0, 0.2), st.floats(-0.2, 1), st.sampled_from([1, 2, 12]), st.integers(0, 100))
