@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 # The ways in which sources write "no value on this date".
 MISSING_MARKERS = ("", ".", "NA", "NaN")
 
-PLAIN_DECIMAL = r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"
+# Any longer run of digits would overflow to infinity, and is junk.
+PLAIN_DECIMAL = r"\A *[+-]?[0-9]{1,308}(\.[0-9]+)? *\z"
 ISO_DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 
 

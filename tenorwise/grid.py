@@ -56,6 +56,10 @@ class TenorGrid:
         """A SQL expression repeated per tenor, with ``{i}`` its slot and ``{tenor}`` its label."""
         return [template.format(i=i, tenor=tenor) for i, tenor in enumerate(self.labels)]
 
+    def has_tenor(self) -> Column:
+        """Whether a row's ``tenor`` is on the grid, spelt exactly so."""
+        return F.expr(f"tenor IN ({', '.join(map(repr, self.labels))})")
+
     def array(self, template: str) -> Column:
         """An array of ``template`` per tenor. Unlike ``zip_with``, it is compiled by Spark."""
         return F.expr(f"array({', '.join(self.each(template))})")

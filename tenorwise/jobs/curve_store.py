@@ -8,6 +8,7 @@ from tenorwise.grid import CURVE, TenorGrid
 from tenorwise.operators.cleaning import clean_curves, compare_curves
 from tenorwise.operators.quotes import current_quotes
 from tenorwise.plans.joins import Lookup
+from tenorwise.plans.sizing import spread
 from tenorwise.settings import DEFAULTS, Settings
 from tenorwise.sources.keyed_table import KeyedTable
 from tenorwise.sources.results import Results
@@ -78,7 +79,7 @@ class Reach:
 
     def with_context(self, rows: DataFrame) -> DataFrame:
         """The same with the earlier rows that they depend on, gathered by curve."""
-        return _since(rows, self._spans, "context_from").repartition("curve_id")
+        return spread(_since(rows, self._spans, "context_from"), "curve_id")
 
 
 class CurveStore:

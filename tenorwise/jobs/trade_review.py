@@ -24,6 +24,9 @@ FEATURES = (
     "double(price_pct <= 0)",
 )
 
+# Each step of the fit is a pass over the labelled trades. Their ranking settles within this many.
+MAX_PASSES = 20
+
 
 def trade_features(priced: DataFrame) -> DataFrame:
     """The model's inputs for trades with model prices. Whatever cannot be computed counts as 0."""
@@ -43,7 +46,7 @@ def train(features: DataFrame) -> LogisticRegressionModel:
         "double(id) AS label", f"array_repeat(0D, {len(FEATURES)}) AS inputs"
     )
     examples = prior.union(labelled).withColumn("features", array_to_vector("inputs"))
-    return LogisticRegression(regParam=0.001, tol=1e-5).fit(examples)
+    return LogisticRegression(regParam=0.001, maxIter=MAX_PASSES).fit(examples)
 
 
 def flag_trades(priced: DataFrame, trained_until: date, results: Results) -> DataFrame:

@@ -23,7 +23,7 @@ from tenorwise.operators.positions import has_sound_terms
 from tenorwise.operators.valuation import BOOK_ORDER
 from tenorwise.plans.joins import Lookup
 from tenorwise.plans.ordering import sorted_ranges
-from tenorwise.plans.sizing import task_count
+from tenorwise.plans.sizing import spread
 
 BUNDLE_POSITIONS = 2048
 # Position-by-move cells priced at a time, few enough to stay in the processor's cache.
@@ -42,7 +42,7 @@ def bundle_positions(positions: DataFrame, size: int = BUNDLE_POSITIONS) -> Data
     return (
         with_schedule(sorted_ranges(sound, BOOK_ORDER))
         .withColumn("bundle", F.expr(f"_row div {size}"))
-        .repartition(task_count(positions.sparkSession), "curve_id", "bundle")
+        .transform(spread, "curve_id", "bundle")
         .groupBy("curve_id", "bundle")
         .agg(F.expr(f"collect_list({terms}) AS terms"))
     )
@@ -135,7 +135,7 @@ def reprice_in_bulk(
                 yield pa.record_batch(columns, names=schema.names)
 
     return (
-        lookup.join_to(bundle_positions(positions, bundle_size), "bundle")
+        lookup.join_to(bundle_positions(positions, bundle_size), "bundle", count_on=positions)
         .where("moves_bps IS NOT NULL")
         .select(*keys, "terms", *arrays)
         .mapInArrow(reprice_bundles, schema)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorwise.grid import CURVE, TenorGrid
+from tenorwise.plans.sizing import spread
 from tenorwise.settings import DEFAULTS, Settings
 
 
@@ -26,7 +27,7 @@ def align_tenors(quotes: DataFrame, grid: TenorGrid, keys: Sequence[str] = CURVE
     slots = " ".join(grid.each("WHEN '{tenor}' THEN {i}"))
     return (
         quotes.withColumn("slot", F.expr(f"CASE tenor {slots} END"))
-        .repartition("curve_id")
+        .transform(spread, "curve_id")
         .groupBy(*keys, "obs_date")
         .agg(
             grid.array("max(if(slot = {i}, yield_pct, NULL))").alias("quoted"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tenorwise.functions.parsing import parse_date, parse_yield, quote_status
 from tenorwise.grid import TenorGrid
 from tenorwise.operators.quotes import QUOTE_KEY, SERIES
-from tenorwise.plans.sizing import task_count
+from tenorwise.plans.sizing import spread
 from tenorwise.sources.folders import scratch_table
 from tenorwise.sources.quote_files import portable_name
 
@@ -39,14 +39,14 @@ class Download:
     """
 
     def __init__(self, files: DataFrame, manifest: DataFrame, grid: TenorGrid):
-        self._listed = manifest.where(F.col("tenor").isin(*grid.labels)).drop("series_id")
+        self._listed = manifest.where(grid.has_tenor()).drop("series_id")
         name = F.col("file_name")
         stored_as = F.explode(F.array_distinct(F.array(name, portable_name(name))))
         texts = (
             files.withColumnRenamed("file_name", "stored_as")
             .join(self._listed.withColumn("stored_as", stored_as), "stored_as")
             .drop("stored_as")
-            .repartition(task_count(files.sparkSession), *SERIES)
+            .transform(spread, *SERIES)
         )
         same_date = "OVER (PARTITION BY obs_date, curve_id, tenor)"
         reason = """CASE WHEN line_no = 1 THEN NULL
@@ -111,7 +111,7 @@ def check_manifest(files: DataFrame, manifest: DataFrame, grid: TenorGrid) -> Da
                 WHEN has_lines IS NULL THEN 'absent_file'
                 WHEN NOT has_lines THEN 'empty_file' END"""
     )
-    tenor_issue = F.when(~F.col("tenor").isin(*grid.labels), "unknown_tenor")
+    tenor_issue = F.when(~grid.has_tenor(), "unknown_tenor")
     issue = F.explode(F.array_compact(F.array(file_issue, tenor_issue))).alias("issue")
     by_file = manifest.join(delivered, "file_name", "full").select(
         issue, "curve_id", "tenor", "file_name"

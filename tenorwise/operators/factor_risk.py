@@ -41,7 +41,7 @@ def factor_exposures(positions: DataFrame, curves: Lookup, grid: TenorGrid) -> D
     The other columns of ``curves`` are passed on.
     """
     key_rates = key_rate_risk(value_positions(positions, curves, grid), grid)
-    return curves.join_to(key_rates, "portfolio_id").withColumns(
+    return curves.join_to(key_rates, "portfolio_id", count_on=positions).withColumns(
         {
             name: -grid.total(f"key_rates[{{i}}] * sigma_bps[{pc}][{{i}}]")
             for pc, name in enumerate(EXPOSURES)

@@ -142,7 +142,7 @@ def minimax_hedges(
     )
     return (
         Lookup(unit_results, CURVE)
-        .join_to(sleeves, "portfolio_id")
+        .join_to(sleeves, "portfolio_id", count_on=positions)
         .withColumn("best", solve("results", "units", "budget"))
         .selectExpr(
             *SLEEVE,

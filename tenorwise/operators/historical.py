@@ -75,10 +75,10 @@ def shortfall_contributions(positions: DataFrame, histories: Lookup, grid: Tenor
         "portfolio_id", f"slice(sort_array(arrays_zip(pnl, moves)), 1, {_TAIL_SIZE}).moves AS tail"
     )
     held = positions.select(*SLEEVE).distinct()
-    sleeves = Lookup(tails, ["portfolio_id"]).join_to(held, "curve_id")
+    sleeves = Lookup(tails, ["portfolio_id"]).join_to(held, "curve_id", count_on=positions)
     move = "get(moves_bps, int(array_position(move_ids, day)) - 1)"
     scenario = f"struct(coalesce({move}, array_repeat(0D, {len(grid)})) AS shift_bps)"
-    tail_curves = histories.join_to(sleeves, "portfolio_id").selectExpr(
+    tail_curves = histories.join_to(sleeves, "portfolio_id", count_on=positions).selectExpr(
         *SLEEVE, "yields", f"transform(tail, day -> {scenario}) AS scenarios"
     )
     return (

@@ -166,7 +166,7 @@ def largest_losers(
     lookup = Lookup(curves, CURVE)
     only_worst = "filter(scenarios, s -> s.pc = pc AND s.shock_ord = shock_ord) AS scenarios"
     pnl = reprice(positions, lookup, grid, by_portfolio=True)
-    worst = lookup.join_to(worst_scenarios(pnl), "portfolio_id")
+    worst = lookup.join_to(worst_scenarios(pnl), "portfolio_id", count_on=positions)
     moves = Lookup(worst.selectExpr(*SLEEVE, "scenario_pnl", "yields", only_worst), SLEEVE)
     by_loss = Window.partitionBy(*SLEEVE).orderBy("total_pnl", "position_id")
     return (

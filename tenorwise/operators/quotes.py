@@ -17,9 +17,7 @@ QUOTE_KEY = (*SERIES, "obs_date")
 
 def listed_series(manifest: DataFrame, grid: TenorGrid) -> DataFrame:
     """The series that feed a tenor of the grid, with their curve and tenor."""
-    return manifest.where(F.col("tenor").isin(*grid.labels)).select(
-        "series_id", "curve_id", "tenor"
-    )
+    return manifest.where(grid.has_tenor()).select("series_id", *SERIES)
 
 
 def with_yields(messages: DataFrame) -> DataFrame:
@@ -84,9 +82,7 @@ def quarantined_quotes(feed: DataFrame, manifest: DataFrame, grid: TenorGrid) ->
 
     The reasons are ``undated``, ``unlisted_series``, ``unknown_tenor`` and ``junk_value``.
     """
-    fault = F.when(F.col("tenor").isNull(), "unlisted_series").when(
-        ~F.col("tenor").isin(*grid.labels), "unknown_tenor"
-    )
+    fault = F.when(F.isnull("tenor"), "unlisted_series").when(~grid.has_tenor(), "unknown_tenor")
     # The feed is joined to its few stray series, not to a manifest that may be too large to send.
     strays = (
         feed.select("series_id")

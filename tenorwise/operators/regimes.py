@@ -14,6 +14,7 @@ from tenorwise.plans.ordering import number_rows
 
 # The search ends when no more than this share of shapes lies nearer to another regime's centre.
 UNSETTLED_SHARE = 0.005
+MAX_PASSES = 200
 # Shapes that are closer together than this are the same shape.
 SAME_SHAPE = 1e-9
 
@@ -64,13 +65,14 @@ def _settle(
     """Improve ``group`` until it is stable; returns it, numbered from 0, with its centres."""
     centres, _ = _regroup(shapes, group, group, grid)
     numbered = len(centres)
-    while True:
+    for _ in range(MAX_PASSES):
         seeds = _refill(shapes, centres, regimes)
         nearest = _nearest(seeds)["group"]
         means, moved = _regroup(shapes, nearest, group, grid)
         if numbered == len(centres) and np.array_equal(seeds, centres) and moved <= UNSETTLED_SHARE:
             return group, centres
         group, centres, numbered = nearest, means, len(seeds)
+    raise ArithmeticError(f"the regimes did not settle in {MAX_PASSES} passes")
 
 
 def shape_regimes(

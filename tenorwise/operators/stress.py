@@ -34,9 +34,7 @@ def stress_scenarios(stress_shifts: DataFrame, grid: TenorGrid) -> Column:
 
 def ignored_shifts(stress_shifts: DataFrame, grid: TenorGrid) -> DataFrame:
     """The shifts that move nothing, with the ``reason``."""
-    reason = F.when(~F.col("tenor").isin(*grid.labels), "unknown_tenor").when(
-        ~is_finite("shift_bps"), "not_finite"
-    )
+    reason = F.when(~grid.has_tenor(), "unknown_tenor").when(~is_finite("shift_bps"), "not_finite")
     return stress_shifts.withColumn("reason", reason).where("reason IS NOT NULL")
 
 

@@ -30,7 +30,7 @@ def with_model_prices(trades: DataFrame, curves: DataFrame, grid: TenorGrid) ->
     priceable = F.coalesce(has_sound_terms() & F.col("coupon_rate").isNotNull(), F.lit(False))
     placed = (
         Lookup(curves_as_of(curves, dated), ["curve_id", "as_of"])
-        .join_to(dated.distinct(), "trade_id", "left")
+        .join_to(dated.distinct(), "trade_id", "left", count_on=dated)
         .withColumn("kind", F.lit("bond"))
         .withColumn("is_priceable", priceable)
         .transform(without_terms_unless, F.col("is_priceable"))

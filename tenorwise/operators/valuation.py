@@ -84,10 +84,12 @@ def value_positions(
     that split large ones. Use it if many scenarios will be summed per portfolio: their results are
     then added where they arise, instead of being shuffled once per position and scenario.
     """
-    sound, spread_by = positions.where(has_sound_terms()), "position_id"
+    lookup, sound = Lookup.of(curves, CURVE), positions.where(has_sound_terms())
     if by_portfolio:
-        sound, spread_by = sorted_ranges(sound, BOOK_ORDER), "_range"
-    return with_values(Lookup.of(curves, CURVE).join_to(sound, spread_by), grid)
+        placed = lookup.join_to(sorted_ranges(sound, BOOK_ORDER), "_range", count_on=sound)
+    else:
+        placed = lookup.join_to(sound, "position_id")
+    return with_values(placed, grid)
 
 
 def risk_lines(valued: DataFrame) -> DataFrame:

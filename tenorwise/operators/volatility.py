@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tenorwise.functions.arrow import to_struct
 from tenorwise.functions.numbers import listed_by
 from tenorwise.grid import TenorGrid
-from tenorwise.plans.sizing import task_count
+from tenorwise.plans.sizing import spread
 
 # The most that alpha and beta may add up to, which keeps the variance from wandering off.
 MAX_PERSISTENCE = 0.999
 
-# Where the search starts: betas that crowd towards 1, and shares that crowd towards both ends.
-COARSE_BETAS = np.minimum(1 - np.geomspace(1, 1 - MAX_PERSISTENCE, 36), MAX_PERSISTENCE)
+# Where the search starts: betas and shares that crowd towards both ends of their range.
+COARSE_BETAS = np.concatenate([[0], 1 / (1 + np.exp(np.linspace(5, -6.5, 38))), [MAX_PERSISTENCE]])
 COARSE_SHARES = np.concatenate([[0], 1 / (1 + np.exp(np.linspace(8, -6, 14))), [1]])
 
 _FORECAST = ("long_run_sigma", "alpha", "beta", "log_likelihood", "next_sigma")
@@ -105,10 +105,10 @@ def _around(points: np.ndarray, best: int, count: int) -> np.ndarray:
     return np.sort(np.append(np.linspace(low, high, count - 1), points[best]))
 
 
-def _profile(squares: np.ndarray, betas: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The best alpha for each beta, and its fit."""
+def _profile(squares: np.ndarray, betas: np.ndarray, grids: int) -> tuple[np.ndarray, np.ndarray]:
+    """The best alpha for each beta and its fit, found on ever finer ``grids``."""
     shares = np.tile(COARSE_SHARES, (len(betas), 1))
-    for _ in range(3):
+    for _ in range(grids):
         best, fits = _best_on_grid(squares, betas, shares)
         chosen = shares[np.arange(len(betas)), best]
         shares = np.array([_around(row, at, 9) for row, at in zip(shares, best)])
@@ -122,14 +122,14 @@ def fit_garch(scores: np.ndarray) -> tuple[float, ...]:
     """
     long_run = np.mean(scores**2)
     squares = scores**2 / long_run
-    fits = np.pad(_profile(squares, COARSE_BETAS)[1], 1, constant_values=-np.inf)
+    fits = np.pad(_profile(squares, COARSE_BETAS, grids=4)[1], 1, constant_values=-np.inf)
 
     candidates = []
     for best in np.flatnonzero((fits[1:-1] > fits[:-2]) & (fits[1:-1] >= fits[2:])):
         betas = COARSE_BETAS
-        for _ in range(2):
+        for grids in (4, 5, 7):
             betas = _around(betas, best, 9)
-            alphas, near = _profile(squares, betas)
+            alphas, near = _profile(squares, betas, grids)
             best = near.argmax()
         candidates.append((near[best], alphas[best], betas[best]))
 
@@ -148,7 +148,7 @@ def forecast_volatility(scores: DataFrame, min_scores: int = 60) -> DataFrame:
         return to_struct(**dict(zip(_FORECAST, models.T)))
 
     return (
-        scores.repartition(task_count(scores.sparkSession), "curve_id", "pc")
+        spread(scores, "curve_id", "pc")
         .groupBy("curve_id", "pc")
         .agg(
             F.count("*").alias("score_count"),

@@ -39,31 +39,44 @@ class Lookup:
     def is_empty(self) -> bool:
         return self.metrics["bytes"] == 0
 
-    def join_to(self, facts: DataFrame, spread_by: str | None, how: str = "inner") -> DataFrame:
+    def join_to(
+        self,
+        facts: DataFrame,
+        spread_by: str | None,
+        how: str = "inner",
+        count_on: DataFrame | None = None,
+    ) -> DataFrame:
         """Join ``facts``, on the left, to this table.
 
         Args:
             spread_by: a column that varies among the facts of one key, by which a hot key is split.
                 ``None`` if no key can be hot, as in a history with one row per date.
             how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+            count_on: a table with the same hot keys as ``facts`` that is cheaper to compute.
         """
         if self.metrics["bytes"] <= broadcast_limit(facts.sparkSession):
             return facts.join(F.broadcast(self.rows), self.keys, how)
         if spread_by is None:
             return facts.join(self.rows.hint("merge"), self.keys, how)
-        return self._salted_join(facts, spread_by, how)
+        hot_keys = _hot_keys(facts if count_on is None else count_on, self._key_hash())
+        return self._salted_join(facts, hot_keys, spread_by, how)
 
     def matching(self, facts: DataFrame, spread_by: str | None = None) -> DataFrame:
         """The ``facts`` whose key is in this table."""
         return self.join_to(facts, spread_by, "left_semi")
 
-    def _salted_join(self, facts: DataFrame, spread_by: str, how: str) -> DataFrame:
-        key_hash = F.xxhash64(*self.keys).alias("_key_hash")
-        hot_keys = F.broadcast(_hot_keys(facts, key_hash))
+    def _key_hash(self) -> Column:
+        """A fixed-width stand-in for the key, under which a null key can be hot as well."""
+        return F.xxhash64(*self.keys).alias("_key_hash")
+
+    def _salted_join(
+        self, facts: DataFrame, hot_keys: DataFrame, spread_by: str, how: str
+    ) -> DataFrame:
         salts = F.coalesce("_salts", F.lit(1))
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
-            marked = side.select("*", key_hash).join(hot_keys, "_key_hash", "left")
+            hashed = side.select("*", self._key_hash())
+            marked = hashed.join(F.broadcast(hot_keys), "_key_hash", "left")
             return marked.select(*side.columns, salt.alias("_salt"))
 
         scattered = salted(facts, F.pmod(F.xxhash64(spread_by), salts))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenorwise.plans.joins import Lookup
 from tenorwise.plans.lineage import checkpoint
+from tenorwise.plans.sizing import task_count
 
 
 def sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -15,7 +16,7 @@ def sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     ``order`` must identify a row, so that a retried task numbers its rows the same way again.
     """
     return (
-        rows.repartitionByRange(*order)
+        rows.repartitionByRange(task_count(rows.sparkSession), *order)
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )

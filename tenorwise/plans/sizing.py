@@ -39,11 +39,19 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession) -> int:
-    """The width of a compute-bound stage, which adaptive execution would narrow by its bytes."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The width of a compute-bound stage, which adaptive execution would narrow by its bytes.
+
+    It is the number of cores, or of shuffle partitions if that was set and is greater.
+    """
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys``, none of which may be hot, over the full :func:`task_count`."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
 def spread_small_scan(scan: DataFrame, *keys: str) -> DataFrame:
     """Share out a scan that would leave most cores idle. A larger scan is returned unchanged."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tenorwise.grid import CURVE, TenorGrid
 from tenorwise.operators.factors import loadings_by_tenor
 from tenorwise.plans.joins import Lookup
+from tenorwise.plans.sizing import spread
 from tenorwise.sources.results import Results
 
 
@@ -49,11 +50,12 @@ def read_model(results: Results, grid: TenorGrid) -> Lookup:
 
 
 def read_curves(results: Results, grid: TenorGrid) -> DataFrame:
-    """The saved clean curves, one row per date."""
+    """The saved clean curves, one row per date and gathered by curve."""
     return (
         results.read("clean_curves")
         .groupBy("curve_id", "obs_date")
         .agg(grid.pack("yield_pct").alias("yields"), grid.pack("filled").alias("filled"))
+        .transform(spread, "curve_id")
     )
 
 

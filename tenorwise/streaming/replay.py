@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenorwise.plans.sizing import spread_small_scan
 from tenorwise.sources.quote_files import stream_files, unpack_files
 from tenorwise.sources.schemas import INPUTS
 from tenorwise.sources.tables import Tables
@@ -33,8 +34,9 @@ def replay(job: StreamingJob, tables: Tables, deliveries: int = 2) -> DataFrame:
     landing = {name: job.results.path(f"landing/{name}") for name in job.feeds}
     for delivery in range(deliveries):
         for name, folder in landing.items():
-            rows = tables.read(name)
-            dealt_to = F.pmod(F.hash(rows.columns[0]), deliveries)
-            deliver(rows.where(dealt_to == delivery), name, folder)
+            archive = tables.read(name)
+            row_id = archive.columns[0]
+            dealt_to = F.pmod(F.xxhash64(row_id), deliveries)
+            deliver(spread_small_scan(archive, row_id).where(dealt_to == delivery), name, folder)
         job.start(*(open_feed(tables.spark, *feed) for feed in landing.items())).awaitTermination()
     return job.read()

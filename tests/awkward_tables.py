@@ -16,7 +16,7 @@ DAYS = list(pd.bdate_range("2024-05-01", "2024-12-20").date)
 NAN, INF = float("nan"), float("inf")
 
 MISSING_TEXTS = (".", "", "NA", "NaN", None, " . ")
-ODD_TEXTS = (*MISSING_TEXTS, "4,1", "4.", ".5", "1e2", "４.１", "4.1%", "\t4", "-0")
+ODD_TEXTS = (*MISSING_TEXTS, "4,1", "4.", ".5", "1e2", "４.１", "4.1%", "\t4", "-0", "9" * 400)
 ODD_TERMS = (
     {"kind": "Bond"},
     {"kind": None},

@@ -1,6 +1,7 @@
 """What lets jobs grow: checked broadcasts, split hot keys and lasting checkpoints."""
 
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tenorwise import Market
 from tenorwise.operators.bulk_repricing import bundle_positions, reprice_in_bulk, sleeve_results
+from tenorwise.operators.portfolio_series import portfolio_series
 from tenorwise.operators.portfolios import family_risk
 from tenorwise.operators.repricing import pnl_totals, reprice
 from tenorwise.plans.joins import Lookup
@@ -107,6 +109,29 @@ def test_checkpoints_are_files_in_the_shared_folder(spark):
     assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_cluster_gets_no_machine_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_vectors_add_up_exactly_however_few_stay_open(spark):
+    parts = skewed(spark).selectExpr(
+        "key AS portfolio_id",
+        "1 + id % 2 AS position_count",
+        "sequence(int(id % 7) - 3, 9, 1 + int(id % 4)) AS moves",
+        "transform(moves, move -> double(move * id)) AS pnl",
+    )
+    plain = (
+        parts.selectExpr("portfolio_id", "position_count", "inline(arrays_zip(moves, pnl))")
+        .groupBy("portfolio_id", "moves")
+        .sum("position_count", "pnl")
+    )
+    added = portfolio_series(parts, capacity=5)
+    found = added.selectExpr("portfolio_id", "inline(arrays_zip(moves, counts, pnl))")
+    assert tuples(found) == tuples(plain)
+
+
 @pytest.mark.parametrize("worst", [None, 2])
 def test_bundles_of_any_size_give_the_results_of_row_by_row_repricing(awkward, worst):
     market, positions = Market.from_feed(awkward.tables), awkward.tables.positions
