@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorwise.market import PastMarkets
-from tenorwise.operators.bulk_repricing import reprice_in_bulk, sleeve_results
+from tenorwise.operators.bulk_repricing import worst_results
 from tenorwise.settings import DEFAULTS, Settings
 from tenorwise.sources.folders import complete_subfolders, scratch_folder
 from tenorwise.sources.results import Results, side_by_side
@@ -36,9 +36,8 @@ def month_end_risk(
         "scenarios.shift_bps AS moves_bps",
     )
     run = ("run_month", "curve_id", "base_date")
-    parts = reprice_in_bulk(tables.read("positions"), curves, market.grid, run, worst=1)
-    totals = sleeve_results(parts, run)
-    return totals.selectExpr(*run, "portfolio_id", "dv01", "pnl[0] AS worst_pnl")
+    totals = worst_results(tables.positions, curves, market.grid, count=1, keys=run)
+    return totals.selectExpr(*run, "portfolio_id", "dv01", "worst[0] AS worst_pnl")
 
 
 class Backfill:

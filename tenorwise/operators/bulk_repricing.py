@@ -4,9 +4,14 @@ A row per position and move would be far too many rows. Instead the book is rang
 and portfolio and cut into bundles of bounded size, so a large curve or portfolio simply fills more
 bundles, in more tasks. Each bundle meets its curve's moves once, is repriced as a matrix, and
 leaves the task as one vector of results per portfolio.
+
+``curves`` always holds the base ``yields`` and ``moves_bps``, an array of shift arrays. Moves are
+numbered from 0, unless an array ``move_ids`` of rising integers names them. If a matrix ``mix`` is
+given, each of its rows weighs ``moves_bps`` into one move, and these moves are applied instead.
 """
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,130 +34,119 @@ BUNDLE_POSITIONS = 2048
 # Position-by-move cells priced at a time, few enough to stay in the processor's cache.
 BLOCK_CELLS = 16_000
 
+_TERMS = ("portfolio_id", "maturity_years", "notional", "coupon_rate", "frequency", "periods")
 _PARTS = "portfolio_id long, position_count long, dv01 double, moves array<int>, pnl array<double>"
 
 
-def bundle_positions(positions: DataFrame, size: int = BUNDLE_POSITIONS) -> DataFrame:
-    """The terms of sound positions in arrays of at most ``size``, each on a single curve.
+class PricedBundle(NamedTuple):
+    """A bundle's ``portfolios`` in rising order, their totals, and their ``pnl`` by ``moves``."""
+
+    portfolios: np.ndarray
+    counts: np.ndarray
+    dv01: np.ndarray
+    moves: np.ndarray
+    pnl: np.ndarray
+
+
+def bundles_on_curves(
+    positions: DataFrame, curves: DataFrame | Lookup, keys: Sequence[str] = CURVE
+) -> DataFrame:
+    """The ``terms`` of accepted positions in bundles, each with its curve's ``keys`` and moves.
 
     A bundle holds a range of portfolios; only the first and last may continue in another bundle.
     """
     sound = positions.where(has_sound_terms() & F.col("curve_id").isNotNull())
-    terms = "struct(portfolio_id, maturity_years, notional, coupon_rate, frequency, periods)"
-    return (
+    bundles = (
         with_schedule(sorted_ranges(sound, BOOK_ORDER))
-        .withColumn("bundle", F.expr(f"_row div {size}"))
+        .withColumn("bundle", F.expr(f"_row div {BUNDLE_POSITIONS}"))
         .transform(spread, "curve_id", "bundle")
         .groupBy("curve_id", "bundle")
-        .agg(F.expr(f"collect_list({terms}) AS terms"))
+        .agg(F.collect_list(F.struct(*_TERMS)).alias("terms"))
     )
+    placed = Lookup.of(curves, CURVE).join_to(bundles, "bundle", count_on=sound)
+    arrays = [name for name in ("yields", "moves_bps", "move_ids") if name in placed.columns]
+    return placed.where("moves_bps IS NOT NULL").select(*keys, "terms", *arrays)
 
 
 def price_bundle(
-    terms: pa.StructArray, years: tuple[float, ...], yields_pct: np.ndarray, moves_bps: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A bundle's portfolios in rising order, with their position counts, DV01 and results."""
-    terms = terms.sort(by="portfolio_id")
-    column = {
-        field.name: terms.field(field.name).to_numpy(zero_copy_only=False) for field in terms.type
-    }
-    portfolios, owner, counts = np.unique(
-        column["portfolio_id"], return_inverse=True, return_counts=True
+    bundle: pa.StructScalar, years: tuple[float, ...], mix: np.ndarray | None
+) -> PricedBundle:
+    """Reprice one row of :func:`bundles_on_curves`."""
+    shifts = to_matrix(bundle["moves_bps"].values, len(years)) * BASIS_POINT
+    shifts = shifts if mix is None else mix @ shifts
+    moves = bundle["move_ids"].values if "move_ids" in bundle else np.arange(len(shifts))
+    terms = bundle["terms"].values.sort(by="portfolio_id")
+    held_by, maturity, notional, coupon_rate, frequency, periods = (
+        terms.field(name).to_numpy(zero_copy_only=False) for name in _TERMS
     )
-    notional, frequency, periods = column["notional"], column["frequency"], column["periods"]
-    weights = tenor_weights(years, column["maturity_years"]) / frequency[:, None]
-    rate = weights @ yields_pct / 100
-    coupon = np.where(np.isnan(column["coupon_rate"]), rate, column["coupon_rate"] / frequency)
+    portfolios, owner, counts = np.unique(held_by, return_inverse=True, return_counts=True)
+
+    weights = tenor_weights(years, maturity) / frequency[:, None]
+    rate = weights @ bundle["yields"].values.to_numpy() / 100
+    coupon = np.where(np.isnan(coupon_rate), rate, coupon_rate / frequency)
     base = premium(coupon, rate, periods)
-    raised = premium(coupon, rate + BASIS_POINT / frequency, periods)
+    dv01 = np.abs(notional * (premium(coupon, rate + BASIS_POINT / frequency, periods) - base))
 
-    shifts = moves_bps.T * BASIS_POINT
-    pnl = np.zeros((len(portfolios), len(moves_bps)))
-    step = max(BLOCK_CELLS // len(moves_bps), 1)
-    for start in range(0, len(terms), step):
+    pnl = np.zeros((len(portfolios), len(shifts)))
+    by_tenor, step = np.ascontiguousarray(shifts.T), max(BLOCK_CELLS // len(shifts), 1)
+    for start in range(0, len(owner), step):
         rows = slice(start, start + step)
-        moved = rate[rows, None] + weights[rows] @ shifts
-        gain = premium(coupon[rows, None], moved, periods[rows, None]) - base[rows, None]
-        owners, firsts = np.unique(owner[rows], return_index=True)
-        pnl[owners] += np.add.reduceat(notional[rows, None] * gain, firsts)
-    return portfolios, counts, np.bincount(owner, np.abs(notional * (raised - base))), pnl
-
-
-def _worth_keeping(pnl: np.ndarray, worst: int | None) -> np.ndarray:
-    """Which results can still be among their portfolio's ``worst`` once all its parts are added."""
+        moved = rate[rows, None] + weights[rows] @ by_tenor
+        gains = premium(coupon[rows, None], moved, periods[rows, None]) - base[rows, None]
+        first, last = owner[rows][[0, -1]]
+        if first == last:
+            pnl[first] += notional[rows] @ gains
+        else:
+            starts = np.searchsorted(owner[rows], np.arange(first, last + 1))
+            pnl[first : last + 1] += np.add.reduceat(notional[rows, None] * gains, starts)
+    return PricedBundle(portfolios, counts, np.bincount(owner, dv01), np.int32(moves), pnl)
+
+
+def _among_worst(pnl: np.ndarray, count: int) -> np.ndarray:
+    """Which results may be among their portfolio's ``count`` worst, once its parts are added."""
     keep = np.ones(pnl.shape, dtype=bool)
-    if worst is not None and worst < pnl.shape[1]:
-        better = np.argpartition(pnl[1:-1], worst, axis=1)[:, worst:]
+    if count < pnl.shape[1]:
+        better = np.argpartition(pnl[1:-1], count, axis=1)[:, count:]
         np.put_along_axis(keep[1:-1], better, False, axis=1)
     return keep
 
 
-def reprice_in_bulk(
+def worst_results(
     positions: DataFrame,
-    curves: DataFrame | Lookup,
+    curves: DataFrame,
     grid: TenorGrid,
+    count: int,
     keys: Sequence[str] = CURVE,
     mix: np.ndarray | None = None,
-    worst: int | None = None,
-    bundle_size: int = BUNDLE_POSITIONS,
 ) -> DataFrame:
-    """Results per portfolio and bundle, for the caller to add up.
-
-    Args:
-        curves: per ``keys``, the base ``yields`` and the array of shift arrays ``moves_bps``. Moves
-            are numbered from 0, unless there is an array ``move_ids`` of integers to name them.
-        mix: if given, each of its rows weighs ``moves_bps`` into one move, and these are applied.
-        worst: the caller needs only this many lowest results per portfolio and curve. Portfolios
-            that lie wholly inside a bundle then leave out the others.
-
-    Returns:
-        ``keys`` and ``portfolio_id``, the ``position_count`` and ``dv01`` of the positions that
-        the row covers, and their ``pnl`` for each of its ``moves``.
+    """Per portfolio and curve, its ``position_count``, ``dv01`` and ``count`` lowest results.
+
+    The array ``worst`` lists these from the lowest up. A portfolio that lies wholly inside a bundle
+    sends only those; one that may continue elsewhere sends all its results, to be added first.
     """
-    years, key_names, lookup = grid.years, list(keys), Lookup.of(curves, CURVE)
-    arrays = [name for name in ("yields", "moves_bps", "move_ids") if name in lookup.rows.columns]
-    schema = StructType([*lookup.rows.select(*keys).schema, *StructType.fromDDL(_PARTS)])
+    bundles, key_names = bundles_on_curves(positions, curves, keys), list(keys)
+    schema = StructType([*bundles.select(*keys).schema, *StructType.fromDDL(_PARTS)])
 
-    def reprice_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def reprice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                cell = {name: batch[name][row].values for name in ("terms", *arrays)}
-                moves = to_matrix(cell["moves_bps"], len(years))
-                moves = moves if mix is None else mix @ moves
-                ids = np.asarray(cell.get("move_ids", range(len(moves))), dtype=np.int32)
-                portfolios, counts, dv01, pnl = price_bundle(
-                    cell["terms"], years, cell["yields"].to_numpy(), moves
-                )
-                keep = _worth_keeping(pnl, worst)
-                kept = (np.broadcast_to(ids, pnl.shape)[keep], pnl[keep])
-                columns = [
-                    *batch.select(key_names).take(np.full(len(portfolios), row)).columns,
-                    portfolios,
-                    counts,
-                    dv01,
-                    *(split_lists(pa.array(values), keep.sum(axis=1)) for values in kept),
-                ]
-                yield pa.record_batch(columns, names=schema.names)
-
-    return (
-        lookup.join_to(bundle_positions(positions, bundle_size), "bundle", count_on=positions)
-        .where("moves_bps IS NOT NULL")
-        .select(*keys, "terms", *arrays)
-        .mapInArrow(reprice_bundles, schema)
-    )
-
+            for row, bundle in enumerate(batch.to_struct_array()):
+                portfolios, counts, dv01, moves, pnl = price_bundle(bundle, grid.years, mix)
+                keep = _among_worst(pnl, count)
+                kept = (np.broadcast_to(moves, pnl.shape)[keep], pnl[keep])
+                lists = [split_lists(pa.array(values), keep.sum(axis=1)) for values in kept]
+                curve = batch.select(key_names).take(np.full(len(portfolios), row)).columns
+                yield pa.record_batch([*curve, portfolios, counts, dv01, *lists], schema.names)
 
-def sleeve_results(parts: DataFrame, keys: Sequence[str] = CURVE) -> DataFrame:
-    """Add up the parts of each portfolio and curve, giving the array ``pnl`` from worst to best."""
     sleeve = ("portfolio_id", *keys)
     return (
-        parts.selectExpr("* EXCEPT (moves, pnl)", "inline(arrays_zip(moves, pnl)) AS (move, pnl)")
+        bundles.mapInArrow(reprice, schema)
+        .selectExpr("* EXCEPT (moves, pnl)", "inline(arrays_zip(moves, pnl)) AS (move, pnl)")
         .groupBy(*sleeve, "move")
         .agg(*sums("position_count", "dv01", "pnl"))
         .groupBy(*sleeve)
         .agg(
             F.max("position_count").alias("position_count"),
             F.max("dv01").alias("dv01"),
-            F.sort_array(F.collect_list("pnl")).alias("pnl"),
+            F.slice(F.sort_array(F.collect_list("pnl")), 1, count).alias("worst"),
         )
     )

@@ -13,7 +13,7 @@ from tenorwise.functions.bonds import unit_price
 from tenorwise.functions.interpolation import interpolate
 from tenorwise.functions.numbers import is_finite, listed_by
 from tenorwise.grid import CURVE, TenorGrid
-from tenorwise.operators.bulk_repricing import reprice_in_bulk, sleeve_results
+from tenorwise.operators.bulk_repricing import worst_results
 from tenorwise.operators.portfolio_series import portfolio_series
 from tenorwise.operators.valuation import SLEEVE, key_rate_risk, value_positions
 from tenorwise.plans.joins import Lookup
@@ -70,9 +70,8 @@ def simulated_var(
     draws = normal_lattice() * np.sqrt(days)
     tail = int(np.ceil(0.01 * len(draws)))
     moves = curves.selectExpr("*", "slice(sigma_bps, 1, 3) AS moves_bps")
-    parts = reprice_in_bulk(positions, moves, grid, mix=draws, worst=tail)
-    totals = sleeve_results(parts)
-    return totals.selectExpr(*SLEEVE, "position_count", f"0 - pnl[{tail - 1}] AS var_99")
+    totals = worst_results(positions, moves, grid, tail, mix=draws)
+    return totals.selectExpr(*SLEEVE, "position_count", "0 - array_max(worst) AS var_99")
 
 
 def _first_whole_crossings(
@@ -83,7 +82,7 @@ def _first_whole_crossings(
     hit = f"k -> pnl[{max_sigmas} + direction * k] <= -loss_limit"
     first_hit = f"nullif(array_position(transform(sequence(1, {max_sigmas}), {hit}), true), 0)"
     return (
-        portfolio_series(reprice_in_bulk(positions, curves, grid, mix=multiples))
+        portfolio_series(positions, curves, grid, mix=multiples)
         .join(limits, "portfolio_id")
         .selectExpr("portfolio_id", "explode(array(1, -1)) AS direction", "loss_limit", "pnl")
         .selectExpr("* EXCEPT (pnl)", f"double({first_hit} - 1) AS below")

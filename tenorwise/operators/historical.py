@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tenorwise.functions.arrow import to_vectors
 from tenorwise.functions.numbers import sorted_percentile
 from tenorwise.grid import CURVE, TenorGrid
-from tenorwise.operators.bulk_repricing import reprice_in_bulk
 from tenorwise.operators.portfolio_series import portfolio_series
 from tenorwise.operators.repricing import CENT, reprice
 from tenorwise.operators.valuation import SLEEVE
@@ -38,7 +37,7 @@ def simulate_history(positions: DataFrame, histories: Lookup, grid: TenorGrid) -
     The array ``moves`` holds those dates as rising day numbers. ``counts`` and ``pnl`` hold the
     number and the summed result of the positions whose curve changed on each.
     """
-    return portfolio_series(reprice_in_bulk(positions, histories, grid))
+    return portfolio_series(positions, histories, grid)
 
 
 def daily_pnl(simulated: DataFrame) -> DataFrame:

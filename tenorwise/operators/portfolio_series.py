@@ -1,70 +1,103 @@
-"""Adding up each portfolio's result vectors over all its curves and bundles.
+"""Each portfolio's results under many moves, added up over all its curves and bundles.
 
-Listing every vector element as a row would shuffle a thousand times more rows, so vectors are added
-whole: first within each task, and then, for the few that are left per portfolio, across tasks.
+Listing every result as a row would shuffle a thousand times more rows, so vectors are added whole:
+first in the task that prices them, and then, for the few that are left per portfolio, across tasks.
 """
 
 from collections import OrderedDict
 from collections.abc import Iterator
-from functools import partial
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tenorwise.functions.arrow import split_lists, to_vectors
+from tenorwise.functions.arrow import split_lists
+from tenorwise.grid import TenorGrid
+from tenorwise.operators.bulk_repricing import PricedBundle, bundles_on_curves, price_bundle
+from tenorwise.plans.joins import Lookup
 
-# The portfolios that a task keeps open. A large one recurs often, and so stays among them.
+# The portfolios that a pricing task keeps open. A large one recurs often, and so stays among them.
 OPEN_PORTFOLIOS = 2000
 ROWS_PER_BATCH = 256
 
-_VECTORS = ("moves", "counts", "pnl")
 _SCHEMA = "portfolio_id long, moves array<int>, counts array<long>, pnl array<double>"
+# Between tasks a series travels as the bytes of these records, which Spark need not convert.
+_POINT = np.dtype([("moves", "<i4"), ("counts", "<i8"), ("pnl", "<f8")])
 
-Series = tuple[np.ndarray, np.ndarray, np.ndarray]
+Series = tuple[int, np.ndarray]
 
 
-def _add(left: Series, right: Series) -> Series:
+def _points(moves: np.ndarray, counts: np.ndarray, pnl: np.ndarray) -> np.ndarray:
+    points = np.empty(len(moves), _POINT)
+    points["moves"], points["counts"], points["pnl"] = moves, counts, pnl
+    return points
+
+
+def _series_of(priced: PricedBundle) -> Iterator[Series]:
+    for portfolio, count, pnl in zip(priced.portfolios.tolist(), priced.counts, priced.pnl):
+        yield portfolio, _points(priced.moves, count, pnl)
+
+
+def _add(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The sum of two series over all moves that either has, in rising order."""
-    moves, counts, pnl = map(np.concatenate, zip(left, right))
+    moves, counts, pnl = (np.concatenate([left[name], right[name]]) for name in _POINT.names)
     first = moves.min()
     counts, pnl = np.bincount(moves - first, counts), np.bincount(moves - first, pnl)
     present = np.flatnonzero(counts)
-    return (present + first).astype(np.int32), counts[present].astype(np.int64), pnl[present]
+    return _points(present + first, counts[present], pnl[present])
 
 
-def _totals(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[tuple[int, Series]]:
+def _add_up(parts: Iterator[Series], capacity: int) -> Iterator[Series]:
     """Add series of the same portfolio, closing the one longest unseen beyond ``capacity``."""
-    unfinished: OrderedDict[int, Series] = OrderedDict()
-    for batch in batches:
-        vectors = zip(*(to_vectors(batch[name]) for name in _VECTORS))
-        for portfolio, series in zip(batch["portfolio_id"].to_pylist(), vectors):
-            earlier = unfinished.pop(portfolio, None)
-            unfinished[portfolio] = series if earlier is None else _add(earlier, series)
-            if len(unfinished) > capacity:
-                yield unfinished.popitem(last=False)
+    unfinished: OrderedDict[int, np.ndarray] = OrderedDict()
+    for portfolio, points in parts:
+        earlier = unfinished.pop(portfolio, None)
+        unfinished[portfolio] = points if earlier is None else _add(earlier, points)
+        if len(unfinished) > capacity:
+            yield unfinished.popitem(last=False)
     yield from unfinished.items()
 
 
-def _add_up(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
-    for finished in batched(_totals(batches, capacity), ROWS_PER_BATCH):
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the partial series of a partition that is sorted by portfolio."""
+    parts = (
+        (portfolio.as_py(), np.frombuffer(points.as_buffer(), _POINT))
+        for batch in batches
+        for portfolio, points in zip(*batch.columns)
+    )
+    for finished in batched(_add_up(parts, capacity=1), ROWS_PER_BATCH):
         portfolios, series = zip(*finished)
-        lengths = np.array([len(moves) for moves, _, _ in series])
-        vectors = [split_lists(pa.array(np.concatenate(parts)), lengths) for parts in zip(*series)]
-        yield pa.record_batch([pa.array(portfolios), *vectors], names=["portfolio_id", *_VECTORS])
+        points, lengths = np.concatenate(series), np.array([len(one) for one in series])
+        lists = {name: split_lists(pa.array(points[name].copy()), lengths) for name in _POINT.names}
+        yield pa.record_batch({"portfolio_id": portfolios, **lists})
 
 
-def portfolio_series(parts: DataFrame, capacity: int = OPEN_PORTFOLIOS) -> DataFrame:
-    """One row per portfolio from the parts of a bulk repricing whose moves are in rising order.
+def portfolio_series(
+    positions: DataFrame, curves: DataFrame | Lookup, grid: TenorGrid, mix: np.ndarray | None = None
+) -> DataFrame:
+    """One row per portfolio, with its results under every move that any of its curves has.
 
-    The arrays ``counts`` and ``pnl`` give its positions and their result for each of its ``moves``.
+    For each of the rising ``moves``, the arrays ``counts`` and ``pnl`` give the number of positions
+    whose curve has that move, and their summed result.
     """
-    counts = "array_repeat(position_count, size(moves)) AS counts"
+
+    def reprice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (
+            series
+            for batch in batches
+            for bundle in batch.to_struct_array()
+            for series in _series_of(price_bundle(bundle, grid.years, mix))
+        )
+        for closed in batched(_add_up(parts, OPEN_PORTFOLIOS), ROWS_PER_BATCH):
+            portfolios, series = zip(*closed)
+            points = [one.tobytes() for one in series]
+            yield pa.record_batch({"portfolio_id": portfolios, "points": points})
+
     return (
-        parts.selectExpr("portfolio_id", "moves", counts, "pnl")
-        .mapInArrow(partial(_add_up, capacity=capacity), _SCHEMA)
+        bundles_on_curves(positions, curves)
+        .mapInArrow(reprice, "portfolio_id long, points binary")
         .repartition("portfolio_id")
         .sortWithinPartitions("portfolio_id")
-        .mapInArrow(partial(_add_up, capacity=1), _SCHEMA)
+        .mapInArrow(_finish, _SCHEMA)
     )

@@ -137,9 +137,10 @@ def choose_scenarios(rows: DataFrame, wanted: Sequence[tuple[int, str]]) -> Data
 
 
 def scenario_sets(shifts: DataFrame, keys: Sequence[str] = CURVE) -> DataFrame:
-    """One row per key, with all other columns of its few shifts in the array ``scenarios``."""
+    """One row per key, with the other columns of its few shifts sorted in ``scenarios``."""
     fields = [column for column in shifts.columns if column not in keys]
-    return shifts.groupBy(*keys).agg(F.collect_list(F.struct(*fields)).alias("scenarios"))
+    listed = F.sort_array(F.collect_list(F.struct(*fields)))
+    return shifts.groupBy(*keys).agg(listed.alias("scenarios"))
 
 
 def one_sigma_moves(model: DataFrame, grid: TenorGrid) -> DataFrame:

@@ -84,6 +84,6 @@ def read_shifts(results: Results, grid: TenorGrid) -> DataFrame:
     """The saved scenario shifts, one row per curve and scenario."""
     return (
         results.read("scenario_shifts")
-        .groupBy("curve_id", "pc", "shock_type", "shock_ord")
+        .groupBy("curve_id", "pc", "shock_ord", "shock_type")
         .agg(grid.pack("shift_bps").alias("shift_bps"))
     )

@@ -9,8 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tenorwise import Market
-from tenorwise.operators.bulk_repricing import bundle_positions, reprice_in_bulk, sleeve_results
-from tenorwise.operators.portfolio_series import portfolio_series
+from tenorwise.operators import bulk_repricing, portfolio_series
 from tenorwise.operators.portfolios import family_risk
 from tenorwise.operators.repricing import pnl_totals, reprice
 from tenorwise.plans.joins import Lookup
@@ -115,39 +114,32 @@ def test_a_cluster_gets_no_machine_local_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_vectors_add_up_exactly_however_few_stay_open(spark):
-    parts = skewed(spark).selectExpr(
-        "key AS portfolio_id",
-        "1 + id % 2 AS position_count",
-        "sequence(int(id % 7) - 3, 9, 1 + int(id % 4)) AS moves",
-        "transform(moves, move -> double(move * id)) AS pnl",
-    )
-    plain = (
-        parts.selectExpr("portfolio_id", "position_count", "inline(arrays_zip(moves, pnl))")
-        .groupBy("portfolio_id", "moves")
-        .sum("position_count", "pnl")
-    )
-    added = portfolio_series(parts, capacity=5)
-    found = added.selectExpr("portfolio_id", "inline(arrays_zip(moves, counts, pnl))")
-    assert tuples(found) == tuples(plain)
+def test_series_do_not_depend_on_bundles_or_on_how_many_stay_open(awkward, monkeypatch):
+    monkeypatch.setattr(bulk_repricing, "BUNDLE_POSITIONS", 7)
+    monkeypatch.setattr(portfolio_series, "OPEN_PORTFOLIOS", 1)
+    found, expected = awkward.run("historical_pnl"), awkward.expected("historical_pnl")
+    assert_same_rows(found, expected, lambda column: 1e-6)
 
 
-@pytest.mark.parametrize("worst", [None, 2])
-def test_bundles_of_any_size_give_the_results_of_row_by_row_repricing(awkward, worst):
+@pytest.mark.parametrize("count", [2, 18])
+def test_small_bundles_give_the_worst_results_of_row_by_row_repricing(awkward, monkeypatch, count):
+    monkeypatch.setattr(bulk_repricing, "BUNDLE_POSITIONS", 16)
     market, positions = Market.from_feed(awkward.tables), awkward.tables.positions
-    curves = market.base_with(market.shifts)
-    moves = curves.selectExpr("*", "scenarios.shift_bps AS moves_bps")
-    sleeve = ["portfolio_id", "curve_id"]
-
-    def lowest(totals):
-        ranked = totals.sort_values("total_pnl").groupby(sleeve).head(worst or 18)
-        return ranked[[*sleeve, "total_pnl"]].assign(place=ranked.groupby(sleeve).cumcount())
-
-    parts = reprice_in_bulk(positions, moves, market.grid, worst=worst, bundle_size=16)
-    in_bulk = sleeve_results(parts).withColumn("total_pnl", F.explode("pnl"))
-    by_row = pnl_totals(reprice(positions, curves, market.grid))
-    assert bundle_positions(positions, 16).agg(F.max(F.size("terms"))).first()[0] == 16
-    assert_same_rows(lowest(to_pandas(in_bulk)), lowest(to_pandas(by_row)), lambda column: 1e-6)
+    curves = market.base_with(market.shifts).selectExpr("*", "scenarios.shift_bps AS moves_bps")
+    bundles = bulk_repricing.bundles_on_curves(positions, curves)
+    assert bundles.agg(F.max(F.size("terms"))).first()[0] == 16
+
+    in_bulk = bulk_repricing.worst_results(positions, curves, market.grid, count)
+    by_row = (
+        pnl_totals(reprice(positions, curves, market.grid))
+        .groupBy("portfolio_id", "curve_id")
+        .agg(F.slice(F.sort_array(F.collect_list("total_pnl")), 1, count).alias("worst"))
+    )
+    found, expected = (
+        to_pandas(rows.select("portfolio_id", "curve_id", F.posexplode("worst")))
+        for rows in (in_bulk, by_row)
+    )
+    assert_same_rows(found, expected, lambda column: 1e-6)
 
 
 @pytest.mark.parametrize(
