@@ -14,6 +14,7 @@ from tenorwise.sources.keyed_table import KeyedTable
 from tenorwise.sources.results import Results
 from tenorwise.sources.schemas import RESULTS
 
+# How far before a new quote the stored curves are searched for clean dates to start from.
 LOOKBACK_DAYS = 31
 
 _QUOTES = f"{RESULTS['current_quotes']}, published_at timestamp"

@@ -6,7 +6,7 @@
 from statistics import NormalDist
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorwise.functions.bonds import unit_price
@@ -15,12 +15,14 @@ from tenorwise.functions.numbers import is_finite, listed_by
 from tenorwise.grid import CURVE, TenorGrid
 from tenorwise.operators.bulk_repricing import worst_results
 from tenorwise.operators.portfolio_series import portfolio_series
+from tenorwise.operators.repricing import reprice
 from tenorwise.operators.valuation import SLEEVE, key_rate_risk, value_positions
 from tenorwise.plans.joins import Lookup
 from tenorwise.plans.lineage import checkpoint
 from tenorwise.sources.folders import scratch_table
 
-EXPOSURES = ("level_exposure", "slope_exposure", "curvature_exposure")
+FACTORS = ("level", "slope", "curvature")
+EXPOSURES = tuple(f"{name}_exposure" for name in FACTORS)
 
 # The 99th percentile of the standard normal distribution.
 NORMAL_99 = 2.326348
@@ -57,6 +59,36 @@ def normal_var(positions: DataFrame, curves: DataFrame, grid: TenorGrid) -> Data
     )
 
 
+def explain_last_day(
+    positions: DataFrame, curves: DataFrame, latest: DataFrame, scores: DataFrame, grid: TenorGrid
+) -> DataFrame:
+    """Split each portfolio's result from its curve's ``latest`` change among the three factors.
+
+    A factor's part is what the book would lose if that part of the change alone were undone.
+    ``unexplained_pnl`` is the rest: moves of single tenors, and the factors' effect on each other.
+    """
+
+    def undone(part: str, shift_bps: str) -> Column:
+        return F.struct(F.lit(part).alias("part"), grid.array(f"-{shift_bps}").alias("shift_bps"))
+
+    moves = {"day_pnl": "100 * changes[{i}]"} | {
+        f"{name}_pnl": f"sigmas[{pc}] * sigma_bps[{pc}][{{i}}]" for pc, name in enumerate(FACTORS)
+    }
+    last_moves = (
+        scores.join(latest, ["curve_id", "obs_date"])
+        .groupBy("curve_id", "changes")
+        .agg(listed_by("sigmas", "pc").alias("sigmas"))
+        .join(curves, "curve_id")
+        .withColumn("scenarios", F.array(*[undone(*move) for move in moves.items()]))
+    )
+    return (
+        reprice(positions, last_moves, grid)
+        .groupBy(*SLEEVE, "base_date")
+        .agg(*[F.expr(f"sum(if(part = '{part}', -total_pnl, 0)) AS {part}") for part in moves])
+        .selectExpr("*", f"{' - '.join(moves)} AS unexplained_pnl")
+    )
+
+
 def normal_lattice() -> np.ndarray:
     """A fixed sample of three independent standard normals, more even than a random one."""
     cells = np.outer(np.arange(LATTICE_POINTS), LATTICE_STEPS) % LATTICE_POINTS
@@ -66,12 +98,15 @@ def normal_lattice() -> np.ndarray:
 def simulated_var(
     positions: DataFrame, curves: DataFrame, grid: TenorGrid, days: int = 10
 ) -> DataFrame:
-    """The 99% loss over ``days`` as three normal factors move at once, with full repricing."""
+    """The 99% loss over ``days`` as three normal factors move at once, with full repricing.
+
+    The draws are fixed and the estimate is given to the cent, so a rerun gives the same rows.
+    """
     draws = normal_lattice() * np.sqrt(days)
     tail = int(np.ceil(0.01 * len(draws)))
     moves = curves.selectExpr("*", "slice(sigma_bps, 1, 3) AS moves_bps")
     totals = worst_results(positions, moves, grid, tail, mix=draws)
-    return totals.selectExpr(*SLEEVE, "position_count", "0 - array_max(worst) AS var_99")
+    return totals.selectExpr(*SLEEVE, "position_count", "0 - bround(array_max(worst), 2) AS var_99")
 
 
 def _first_whole_crossings(

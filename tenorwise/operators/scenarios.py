@@ -4,6 +4,7 @@ A table of shifts has one row per curve and scenario, with the array ``shift_bps
 """
 
 from collections.abc import Mapping, Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,6 +51,29 @@ def shock_summary(scores: DataFrame, keys: Sequence[str] = CURVE) -> DataFrame:
     )
 
 
+def shock_coverage(scores: DataFrame) -> DataFrame:
+    """How often each sigma shock was exceeded in its own direction, against a normal distribution.
+
+    A ``breach_ratio`` well above 1 means fat tails: the shock is milder than its name suggests.
+    """
+    shocks = ", ".join(
+        f"struct('{name}' AS shock_type, {multiple} AS multiple,"
+        f" {NormalDist().cdf(-abs(multiple))}D AS normal_share)"
+        for name, multiple in SIGMA_MULTIPLES.items()
+    )
+    return (
+        scores.selectExpr("*", f"inline(array({shocks}))")
+        .withColumn("breached_on", F.expr("if(sigmas / multiple > 1, obs_date, NULL)"))
+        .groupBy("curve_id", *SCENARIO)
+        .agg(
+            F.count("*").alias("score_count"),
+            F.count("breached_on").alias("breach_count"),
+            (F.count("breached_on") / F.sum("normal_share")).alias("breach_ratio"),
+            F.max("breached_on").alias("last_breach_date"),
+        )
+    )
+
+
 def holding_period_shocks(scores: DataFrame, days: int = 10) -> DataFrame:
     """The distribution of scores summed over all overlapping runs of ``days`` change dates.
 

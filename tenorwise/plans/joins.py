@@ -79,7 +79,8 @@ class Lookup:
             marked = hashed.join(F.broadcast(hot_keys), "_key_hash", "left")
             return marked.select(*side.columns, salt.alias("_salt"))
 
-        scattered = salted(facts, F.pmod(F.xxhash64(spread_by), salts))
+        # The input partition also tells exact copies apart, and is the same again on a retry.
+        scattered = salted(facts, F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), salts))
         copies = salted(self.rows, F.explode(F.sequence(F.lit(0), salts - 1)))
         return scattered.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 

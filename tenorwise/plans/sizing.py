@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+_FIXED_BYTES = "8L"
+
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that is small by nature, and fail rather than truncate if it is not."""
@@ -27,8 +29,10 @@ def _bytes(value: str, kind: DataType) -> str:
         return " + ".join(["16L", *(_bytes(f"{value}.`{f.name}`", f.dataType) for f in kind)])
     if isinstance(kind, ArrayType):
         element = _bytes("item", kind.elementType)
+        if element == _FIXED_BYTES:
+            return f"24L + {_FIXED_BYTES} * coalesce(array_size({value}), 0)"
         return f"24L + coalesce(aggregate({value}, 0L, (total, item) -> total + {element}), 0)"
-    return "8L"
+    return _FIXED_BYTES
 
 
 def broadcast_limit(spark: SparkSession) -> int:

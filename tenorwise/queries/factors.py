@@ -80,6 +80,11 @@ def shock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return Market.from_feed(Tables(spark, data_dir)).shock_summary
 
 
+def shock_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the days that exceeded each sigma shock, to see how severe that shock really is."""
+    return scenarios.shock_coverage(Market.from_feed(Tables(spark, data_dir)).scores)
+
+
 def shocked_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each base curve under all 18 scenarios, for systems that do their own pricing."""
     market = Market.from_feed(Tables(spark, data_dir))

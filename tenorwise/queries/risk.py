@@ -24,6 +24,16 @@ def factor_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     return factor_risk.normal_var(tables.positions, curves, tables.grid)
 
 
+def explain_daily_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each portfolio's result of the last day into level, slope, curvature and the rest."""
+    tables = Tables(spark, data_dir)
+    market = Market.from_feed(tables)
+    curves, latest = market.base_with_sigmas(), market.curves.where("is_latest")
+    return factor_risk.explain_last_day(
+        tables.positions, curves, latest, market.scores, tables.grid
+    )
+
+
 def factor_model_var(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the ten-day 99% value at risk as all three factors move, with full repricing."""
     tables = Tables(spark, data_dir)

@@ -23,8 +23,8 @@ class KeyedTable:
     A commit replaces all rows of its keys, and counts once Spark has finished writing it. So a
     failed write leaves the earlier state readable, and a commit that is offered again under its
     number is skipped, which makes replayed stream batches harmless. Key columns are never null.
-    There is one writer at a time. Folders older than the latest snapshot are no longer read for
-    the current state, and are left to the owner's retention rules.
+    There is one writer at a time. Folders older than the last two snapshots are no longer read, not
+    even by a replayed batch, and are left to the owner's retention rules.
 
     With ``version`` columns a key has one row, and the greatest version wins instead of the last
     commit. Rows that may be out of date can then be stored without reading the table first.
@@ -45,10 +45,13 @@ class KeyedTable:
         self.version = list(version)
         self.columns = column_names(schema)
 
-    def _numbers(self, kind: str, before: int | None = None) -> list[int]:
-        names = (name.partition("=") for name in complete_subfolders(self.spark, self.folder))
-        numbers = (int(number) for prefix, _, number in names if prefix == kind)
-        return sorted(number for number in numbers if before is None or number < before)
+    def _finished(self, before: int | None = None) -> list[tuple[int, str]]:
+        """The numbers and kinds of the folders that make up a state, from the last snapshot on."""
+        names = (name.split("=") for name in complete_subfolders(self.spark, self.folder))
+        folders = sorted((int(number), kind) for kind, number in names)
+        folders = [folder for folder in folders if before is None or folder[0] < before]
+        snapshots = [place for place, (_, kind) in enumerate(folders) if kind == "snapshot"]
+        return folders[max(snapshots, default=0) :]
 
     def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
         paths = [f"{self.folder}/{kind}={number}" for number in numbers]
@@ -57,17 +60,17 @@ class KeyedTable:
 
     def next_commit(self) -> int:
         """The number after that of the last finished commit; 0 for a new table."""
-        return max(self._numbers("commit"), default=-1) + 1
+        return max((number + 1 for number, _ in self._finished()), default=0)
 
     def _layers(self, before: int | None) -> tuple[DataFrame, list[int]]:
         """The last whole state, which is a snapshot or the first commit, and the commits since."""
-        commits, snapshots = self._numbers("commit", before), self._numbers("snapshot", before)
-        if not commits:
+        folders = self._finished(before)
+        if not folders:
             schema = StructType.fromDDL(f"{self.schema}, is_removed boolean, commit long")
             return self.spark.range(0).select().to(schema).limit(0), []
-        kind, start = ("snapshot", snapshots[-1]) if snapshots else ("commit", commits[0])
+        (start, kind), *recent = folders
         whole = self._scan(kind, [start]).withColumnRenamed(kind, "commit")
-        return whole, [number for number in commits if number > start]
+        return whole, [number for number, _ in recent]
 
     def read(
         self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] = _all_rows
@@ -120,10 +123,10 @@ class KeyedTable:
         self._commit(changes, commit)
 
     def _commit(self, changes: DataFrame, commit: int) -> None:
-        finished = self._numbers("commit")
-        if commit in finished:
+        finished = self._finished()
+        if any(number >= commit for number, _ in finished):
             return
         changes.write.mode("overwrite").parquet(f"{self.folder}/commit={commit}")
-        if (len(finished) + 1) % SNAPSHOT_EVERY == 0:
+        if len(finished) + 1 >= SNAPSHOT_EVERY:
             whole = self.read().withColumn("is_removed", F.lit(False))
             whole.repartitionByRange(*self.key).write.parquet(f"{self.folder}/snapshot={commit}")

@@ -26,7 +26,7 @@ TREASURY_SERIES = {
     "30Y": "DGS30",
 }
 
-PORTABLE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9 ._()+-]{0,199}\z"
+PORTABLE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9 ._()+-]{0,199}\.csv\z"
 
 
 def treasury_manifest(spark: SparkSession, curve_id: str = "treasury") -> DataFrame:
@@ -39,7 +39,7 @@ def treasury_manifest(spark: SparkSession, curve_id: str = "treasury") -> DataFr
 
 
 def portable_name(file_name: Column) -> Column:
-    """The name itself, or its digest if it could leave the folder or be hidden from Spark."""
+    """The name itself, or its digest if it could leave the folder or mean something to Spark."""
     return F.when(file_name.rlike(PORTABLE_NAME), file_name).otherwise(F.sha2(file_name, 256))
 
 
@@ -91,7 +91,12 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     return _whole_files(spark.read, folder)
 
 
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of landing files. By default Spark would skip those that carry an old file date."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def stream_files(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`read_files` as a stream of the files that land in ``folder``."""
     require_folder(spark, folder)
-    return _whole_files(spark.readStream, folder)
+    return _whole_files(stream_reader(spark), folder)

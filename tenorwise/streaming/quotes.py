@@ -118,7 +118,8 @@ class HourlyBars(StreamingJob):
         ticks = batch.where(F.col("obs_date") == utc_date("published_at")).withColumns(
             {"hour_start": utc_hour("published_at"), "yield_pct": parse_yield(F.col("value_text"))}
         )
-        self._ticks.upsert(ticks.where("yield_pct IS NOT NULL"), commit)
+        quoted = ticks.where("yield_pct IS NOT NULL").select(*self._ticks.columns)
+        self._ticks.upsert(quoted.distinct(), commit)
 
         hours = self._ticks.changes(commit).select("obs_date", "hour_start").distinct()
         touched = Lookup(hours, ["hour_start"], earliest=earliest_day("obs_date"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenorwise.plans.sizing import spread_small_scan
-from tenorwise.sources.quote_files import stream_files, unpack_files
+from tenorwise.sources.quote_files import stream_files, stream_reader, unpack_files
 from tenorwise.sources.schemas import INPUTS
 from tenorwise.sources.tables import Tables
 from tenorwise.streaming.job import StreamingJob
@@ -14,7 +14,7 @@ def open_feed(spark: SparkSession, name: str, folder: str) -> DataFrame:
     """The input ``name`` as a stream of what lands in ``folder``: CSV downloads, or Parquet."""
     if name == "quote_files":
         return stream_files(spark, folder)
-    return spark.readStream.schema(INPUTS[name]).parquet(folder)
+    return stream_reader(spark).schema(INPUTS[name]).parquet(folder)
 
 
 def deliver(rows: DataFrame, name: str, folder: str) -> None:

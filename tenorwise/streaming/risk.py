@@ -149,6 +149,21 @@ class BookRisk(StreamingJob):
         return self._totals.read()
 
 
+def _days_to_stamp(trades: DataFrame, quotes: DataFrame) -> Lookup:
+    """The curves and days whose quotes are needed; ``is_open`` marks those to be stamped again.
+
+    A quote can match trades on its own day and the next, and a trade needs the day before its own.
+    """
+    reached = quotes.selectExpr("curve_id", "explode(array(day, day + 1)) AS day")
+    days = (
+        reached.union(trades.select("curve_id", "day"))
+        .selectExpr("curve_id", "stack(2, day, true, day - 1, false) AS (day, is_open)")
+        .groupBy("curve_id", "day")
+        .agg(F.bool_or("is_open").alias("is_open"))
+    )
+    return Lookup(days, ["curve_id", "day"], earliest=earliest_day("day"))
+
+
 class TradeMarks(StreamingJob):
     """Stamps trades with the best ``tenor`` quote of their curve from the 24 hours before.
 
@@ -179,21 +194,12 @@ class TradeMarks(StreamingJob):
         candidates = self._benchmarks.join_to(quotes, "quote_id").withColumns(
             {"day": utc_date("published_at"), "yield_pct": parse_yield(F.col("value_text"))}
         )
-        self._quotes.upsert(candidates.where("yield_pct IS NOT NULL"), commit)
+        quoted = candidates.where("yield_pct IS NOT NULL").select(*self._quotes.columns)
+        self._quotes.upsert(quoted.distinct(), commit)
 
         trade = ("day", "curve_id", "trade_id", "traded_at")
         dealt = batch.where("trade_id IS NOT NULL").withColumn("day", utc_date("traded_at"))
-        quoted = self._quotes.changes(commit).selectExpr("curve_id", "explode(array(day, day + 1))")
-        days = Lookup(
-            dealt.select("curve_id", "day")
-            .union(quoted)
-            .distinct()
-            .selectExpr("curve_id", "stack(2, day, true, day - 1, false) AS (day, is_open)")
-            .groupBy("curve_id", "day")
-            .agg(F.bool_or("is_open").alias("is_open")),
-            ["curve_id", "day"],
-            earliest=earliest_day("day"),
-        )
+        days = _days_to_stamp(dealt, self._quotes.changes(commit))
 
         def on_those_days(rows: DataFrame, row_id: str) -> DataFrame:
             return days.join_to(rows.where(from_day("day", days.metrics["earliest"])), row_id)

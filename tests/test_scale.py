@@ -76,6 +76,13 @@ def test_a_salted_join_splits_the_hot_key_and_keeps_every_row(uncoalesced, how,
     assert largest_task_share(joined) < 0.3
 
 
+def test_a_salted_join_also_splits_exact_copies(uncoalesced):
+    uncoalesced.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    copies = uncoalesced.range(6400, numPartitions=64).selectExpr("id div 6400 AS key")
+    joined = Lookup(uncoalesced.range(3).toDF("key"), ["key"]).join_to(copies, "key")
+    assert joined.count() == 6400 and largest_task_share(joined) < 0.3
+
+
 def test_a_hot_group_is_numbered_across_ranges(uncoalesced):
     rows = skewed(uncoalesced)
     plain = rows.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("id")))

@@ -45,6 +45,14 @@ def test_commits_replace_whole_keys_before_and_after_a_snapshot(table, rows, mon
     assert tuples(table.read(before=2)) == [(1, "e"), (3, "d")]
 
 
+def test_the_greatest_version_wins_in_any_order_of_commits(results, rows, monkeypatch):
+    monkeypatch.setattr(keyed_table, "SNAPSHOT_EVERY", 3)
+    table = results.keyed("table", "key int, value string", ["key"], version=["value"])
+    for commit, (first, second) in enumerate(["ba", "db", "ac", "cd"]):
+        table.upsert(rows((1, first), (2, second)), commit)
+    assert tuples(table.read()) == [(1, "d"), (2, "d")]
+
+
 def test_replacing_writes_only_the_differences(table, rows):
     table.upsert(rows((1, "same"), (2, "old"), (3, None)), 0)
     table.replace(table.read(), rows((1, "same"), (2, None), (4, "new")), 1)
