@@ -93,7 +93,8 @@ class StoredPnl:
 
     def open(self, positions: DataFrame) -> None:
         """Start from the results of ``positions``, unless results are stored already."""
-        self.table.upsert(reprice(positions, self._curves, self._grid), commit=0)
+        pnl = reprice(positions, self._curves, self._grid, by_portfolio=True)
+        self.table.upsert(pnl, commit=0)
 
     def refresh(self, changes: DataFrame) -> DataFrame:
         """Apply changes that are newer than the stored results.

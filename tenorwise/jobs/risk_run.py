@@ -135,9 +135,8 @@ class RiskRun:
         history = factors.with_changes(saved_stages.read_curves(self.results, grid), grid)
         changes = checkpoint(factors.standardize(factors.daily_changes(history), grid))
         model = Lookup(factors.fit_factors(changes, grid, components), CURVE)
-        known = self.results.read("clean_curves").select("curve_id").union(
-            self.results.read("dropped_dates").select("curve_id")
-        )
+        clean, dropped = self.results.read("clean_curves"), self.results.read("dropped_dates")
+        known = clean.select("curve_id").union(dropped.select("curve_id"))
         self.results.write(
             **saved_stages.model_tables(model.rows, grid),
             daily_changes=factors.changes_by_tenor(changes, grid),
@@ -158,7 +157,7 @@ class RiskRun:
         book = self.positions
         if book is None:
             book = standard_book(base.rows).select(*POSITION_COLUMNS)
-        valued = value_positions(book, base, self.grid)
+        valued = value_positions(book, base, self.grid, by_portfolio=True)
         side_by_side(
             self.results.spark,
             lambda: self.results.write(valued_positions=valued),

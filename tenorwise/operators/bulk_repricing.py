@@ -24,13 +24,10 @@ from tenorwise.functions.bonds import BASIS_POINT, premium, with_schedule
 from tenorwise.functions.interpolation import tenor_weights
 from tenorwise.functions.numbers import sums
 from tenorwise.grid import CURVE, TenorGrid
-from tenorwise.operators.positions import has_sound_terms
-from tenorwise.operators.valuation import BOOK_ORDER
+from tenorwise.operators.positions import has_sound_terms, in_bundles
 from tenorwise.plans.joins import Lookup
-from tenorwise.plans.ordering import sorted_ranges
 from tenorwise.plans.sizing import spread
 
-BUNDLE_POSITIONS = 2048
 # Position-by-move cells priced at a time, few enough to stay in the processor's cache.
 BLOCK_CELLS = 16_000
 
@@ -57,8 +54,7 @@ def bundles_on_curves(
     """
     sound = positions.where(has_sound_terms() & F.col("curve_id").isNotNull())
     bundles = (
-        with_schedule(sorted_ranges(sound, BOOK_ORDER))
-        .withColumn("bundle", F.expr(f"_row div {BUNDLE_POSITIONS}"))
+        with_schedule(in_bundles(sound))
         .transform(spread, "curve_id", "bundle")
         .groupBy("curve_id", "bundle")
         .agg(F.collect_list(F.struct(*_TERMS)).alias("terms"))

@@ -48,7 +48,7 @@ class Download:
             .drop("stored_as")
             .transform(spread, *SERIES)
         )
-        same_date = "OVER (PARTITION BY obs_date, curve_id, tenor)"
+        same_date = "OVER (PARTITION BY curve_id, tenor, obs_date)"
         reason = """CASE WHEN line_no = 1 THEN NULL
                          WHEN obs_date IS NULL THEN 'bad_date'
                          WHEN status = 'junk' THEN 'junk_value'

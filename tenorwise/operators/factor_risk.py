@@ -170,7 +170,7 @@ def reverse_stress(
     whole = checkpoint(_first_whole_crossings(positions, levels, limits, grid, max_sigmas))
 
     exposed = scratch_table(
-        value_positions(positions, levels, grid).selectExpr(
+        value_positions(positions, levels, grid, by_portfolio=True).selectExpr(
             "position_id",
             "portfolio_id",
             "notional",

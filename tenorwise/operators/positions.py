@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorwise.functions.bonds import DEFAULT_PAYMENTS_PER_YEAR
-from tenorwise.plans.ordering import number_rows
+from tenorwise.plans.ordering import number_rows, sorted_ranges
 
 POSITION_COLUMNS = (
     "position_id",
@@ -30,6 +30,8 @@ TERM_CHECKS = {
 
 CHANGE_TYPES = ("upsert", "delete")
 
+BUNDLE_POSITIONS = 2048
+
 # The standard book: label, kind and years to maturity of each instrument, and the notional of each.
 STANDARD_BOOK = (
     ("2Y Treasury Note", "bond", 2),
@@ -53,6 +55,15 @@ def has_sound_terms() -> Column:
     return F.expr(" AND ".join(f"({check})" for check in TERM_CHECKS.values()))
 
 
+def in_bundles(positions: DataFrame) -> DataFrame:
+    """Sort the book by curve and portfolio into even ranges, and give runs of rows a ``bundle``.
+
+    Small portfolios stay together, while a large curve or portfolio spans many bundles and tasks.
+    """
+    ranges = sorted_ranges(positions, ["curve_id", "portfolio_id", "position_id"])
+    return ranges.selectExpr(*positions.columns, f"_row div {BUNDLE_POSITIONS} AS bundle")
+
+
 def standard_book(curves: DataFrame) -> DataFrame:
     """The four standard par instruments on every row of ``curves``, whose columns are kept.
 

@@ -12,16 +12,13 @@ from tenorwise.functions.bonds import BASIS_POINT, unit_price
 from tenorwise.functions.interpolation import interpolate, locate
 from tenorwise.functions.numbers import sums
 from tenorwise.grid import CURVE, TenorGrid
-from tenorwise.operators.positions import has_sound_terms, terms_fault
+from tenorwise.operators.positions import has_sound_terms, in_bundles, terms_fault
 from tenorwise.plans.joins import Lookup
-from tenorwise.plans.ordering import sorted_ranges
 
 # A portfolio's positions on one curve. Factor results are reported at this level, because each
 # curve has its own factors and the same scenario name means a different move on each.
 SLEEVE = ("portfolio_id", "curve_id")
 
-BOOK_ORDER = ("curve_id", "portfolio_id", "position_id")
-
 
 def with_status(positions: DataFrame, curves: Lookup) -> DataFrame:
     """Every position with its curve's columns and a ``status``.
@@ -86,7 +83,7 @@ def value_positions(
     """
     lookup, sound = Lookup.of(curves, CURVE), positions.where(has_sound_terms())
     if by_portfolio:
-        placed = lookup.join_to(sorted_ranges(sound, BOOK_ORDER), "_range", count_on=sound)
+        placed = lookup.join_to(in_bundles(sound), "bundle", count_on=sound)
     else:
         placed = lookup.join_to(sound, "position_id")
     return with_values(placed, grid)

@@ -1,4 +1,4 @@
-"""Joins from a large, skewed table to a table with one row per key."""
+"""Joins from a large, skewed table to a table with one or a few rows per key."""
 
 from collections.abc import Sequence
 from typing import Self

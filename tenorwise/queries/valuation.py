@@ -16,8 +16,8 @@ def _base(tables: Tables) -> DataFrame:
     return base_curves(Market.from_feed(tables).clean())
 
 
-def _valued(tables: Tables) -> DataFrame:
-    return valuation.value_positions(tables.positions, _base(tables), tables.grid)
+def _valued(tables: Tables, by_portfolio: bool = False) -> DataFrame:
+    return valuation.value_positions(tables.positions, _base(tables), tables.grid, by_portfolio)
 
 
 def validate_positions(
@@ -85,7 +85,7 @@ def key_rate_dv01(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cash_flow_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each portfolio's future coupons and principal by year, with present values."""
-    return valuation.cash_flow_ladder(_valued(Tables(spark, data_dir)))
+    return valuation.cash_flow_ladder(_valued(Tables(spark, data_dir), by_portfolio=True))
 
 
 def desk_risk_cube(spark: SparkSession, data_dir: str) -> DataFrame:

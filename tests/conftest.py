@@ -20,7 +20,10 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "3",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.session.timeZone": "Asia/Kolkata",
         },
     )
@@ -33,6 +36,7 @@ def spark_without_broadcast(spark):
     """A session in which every table counts as too large to broadcast."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
     return session
 
 

@@ -122,7 +122,7 @@ def test_a_cluster_gets_no_machine_local_folder():
 
 
 def test_series_do_not_depend_on_bundles_or_on_how_many_stay_open(awkward, monkeypatch):
-    monkeypatch.setattr(bulk_repricing, "BUNDLE_POSITIONS", 7)
+    monkeypatch.setattr("tenorwise.operators.positions.BUNDLE_POSITIONS", 7)
     monkeypatch.setattr(portfolio_series, "OPEN_PORTFOLIOS", 1)
     found, expected = awkward.run("historical_pnl"), awkward.expected("historical_pnl")
     assert_same_rows(found, expected, lambda column: 1e-6)
@@ -130,7 +130,7 @@ def test_series_do_not_depend_on_bundles_or_on_how_many_stay_open(awkward, monke
 
 @pytest.mark.parametrize("count", [2, 18])
 def test_small_bundles_give_the_worst_results_of_row_by_row_repricing(awkward, monkeypatch, count):
-    monkeypatch.setattr(bulk_repricing, "BUNDLE_POSITIONS", 16)
+    monkeypatch.setattr("tenorwise.operators.positions.BUNDLE_POSITIONS", 16)
     market, positions = Market.from_feed(awkward.tables), awkward.tables.positions
     curves = market.base_with(market.shifts).selectExpr("*", "scenarios.shift_bps AS moves_bps")
     bundles = bulk_repricing.bundles_on_curves(positions, curves)
