@@ -38,7 +38,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _moved(rows: DataFrame, end: str, moves: Lookup, count_on: DataFrame) -> DataFrame:
-    """Replace the nodes in column ``end`` by those that they move to."""
+    """Replace the nodes in column ``end`` by those they move to. One without links stays."""
     facts, counted = (table.withColumnRenamed(end, "node") for table in (rows, count_on))
     (other,) = (name for name in rows.columns if name != end)
-    return moves.join_to(facts, other, count_on=counted).select(other, F.col("to").alias(end))
+    joined = moves.join_to(facts, other, "left", count_on=counted)
+    return joined.select(other, F.coalesce("to", "node").alias(end))
