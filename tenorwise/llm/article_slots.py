@@ -127,9 +127,10 @@ class _Reading:
                 yield from self.headlines(inner)
 
     def nearest_headline(self, path: tuple[Pattern, ...]) -> list[Pattern]:
-        """The headline in or next to the region. Outside an article, it must be seen to vary."""
+        """The headline in or near the region. At page level it must vary, unlike a site's name."""
         for region in reversed(path):
-            is_declared = tag_of(region.label) in ("article", "main")
-            if slots := [s for s in self.headlines(region) if is_declared or s.literal is None]:
-                return slots[:1]
+            is_inner = tag_of(region.label) not in ("#page", "html", "body")
+            is_close = is_inner and any(region is last for last in path[-2:])
+            if slots := [s for s in self.headlines(region) if is_close or s.literal is None]:
+                return slots[-1:]
         return []

@@ -14,7 +14,9 @@ INLINE_TAGS = frozenset(
     "ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 # Elements that have no content and no end tag.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 # Elements whose content is not text for the reader.
 OPAQUE_TAGS = "script style title textarea noscript template iframe svg".split()
 # The open elements that a start tag ends. Every block also ends an open paragraph or head.
@@ -35,6 +37,8 @@ FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo related replies share sidebar social "
     "sponsor sponsored subscribe widget".split()
 )
+# A name that starts like this, such as "has-sidebar", tells what is beside an element.
+RELATING_WORDS = frozenset("has no with without".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
@@ -82,7 +86,7 @@ def _label(tag: str, attributes: str) -> str:
     words = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
     is_furniture = (
         tag in FURNITURE_TAGS
-        or not all(map(FURNITURE_WORDS.isdisjoint, words))
+        or any(FURNITURE_WORDS.intersection(own) and own[0] not in RELATING_WORDS for own in words)
         or "hidden" in values
         or _HIDING_STYLE.search(values.get("style", ""))
     )
@@ -138,7 +142,8 @@ class _Builder:
             self.end_block()
             blocks = (*blocks[:MAX_DEPTH], Element(label, []))
             blocks[-2].children.append(blocks[-1])
-        self.stack.append(_Open(tag, blocks, in_link or tag == "a" and "href" in attributes.lower()))
+        is_link = tag == "a" and "href" in attributes.lower()
+        self.stack.append(_Open(tag, blocks, in_link or is_link))
         self.open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -166,7 +171,7 @@ def parse_page(page: str) -> Element:
     Character references are decoded, and white space within a block becomes one space. End tags
     that are missing are implied, and those that close nothing are ignored.
     """
-    builder, done = _Builder(), int(page.startswith("﻿"))
+    builder, done = _Builder(), int(page.startswith("\ufeff"))
     for markup in _MARKUP.finditer(page):
         if markup.start() > done:
             builder.text(page[done : markup.start()])

@@ -201,7 +201,8 @@ def _repetitions(parts: list[Pattern], surplus: Collection[int]) -> Iterator[lis
         elif surplus:
             runs = [places[:1]]
             for before, place in pairwise(places):
-                alike = place == before + 1 and _likeness(parts[before], parts[place]) >= MIN_LIKENESS
+                neighbours = place == before + 1
+                alike = neighbours and _likeness(parts[before], parts[place]) >= MIN_LIKENESS
                 runs += [] if alike else [[]]
                 runs[-1].append(place)
             yield from (run for run in runs if any(place in surplus for place in run))
