@@ -175,8 +175,8 @@ def _count_ngrams(batches: Batches) -> Iterator[pa.RecordBatch]:
             for features in texts:
                 np.add.at(counts, features, 1)
             found = np.flatnonzero(counts)
-            columns = {"lang": pa.repeat(lang, len(found)), "feature": found, "count": counts[found]}
-            yield pa.record_batch(columns)
+            labels = pa.repeat(lang, len(found))
+            yield pa.record_batch({"lang": labels, "feature": found, "count": counts[found]})
 
 
 def _bit_weights(counts: np.ndarray, code: np.ndarray) -> np.ndarray:

@@ -33,7 +33,8 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     sources = checkpoint(docs.select("source", source_key()).distinct())
     turn = ((F.col("place") - 1) % len(cycle)).cast("int")
     weight = F.array(*(F.lit(float(weight)) for weight in cycle))[turn]
-    return number_rows(sources, [], ["source_key"], "place").select("source", weight.alias("weight"))
+    numbered = number_rows(sources, [], ["source_key"], "place")
+    return numbered.select("source", weight.alias("weight"))
 
 
 @dataclass(frozen=True)
@@ -159,7 +160,7 @@ def _thresholds(draws: DataFrame, targets: DataFrame) -> DataFrame:
         nearer_with_it = (wanted * 2 >= F.col("size")).cast("int")
         threshold = (F.col("first_draw") + nearer_with_it).alias("threshold")
         settled.append(narrowed.where("single").select(*cut, threshold))
-        searches = narrowed.where("not single").select(*cut, F.col("bucket").alias("prefix"), wanted)
+        searches = narrowed.where("not single").selectExpr(*cut, "bucket AS prefix", "wanted")
     return reduce(DataFrame.unionByName, settled)
 
 

@@ -82,7 +82,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's class under a weighted Jaccard similarity of 0.8 on five-word shingles."""
     classified = near_duplicate_classes(read_table(spark, sf_dir, "documents"))
-    return classified.select("doc_id", "class_id", "class_size", "is_duplicate")
+    return classified.select("doc_id", "class_id", "is_duplicate")
 
 
 def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -146,7 +146,8 @@ def _anchors(batches: Batches, window: int, cover: Cover) -> Iterator[pa.RecordB
     for piece in pieces(batches):
         words = _Words(piece)
         covered = np.isin(words.positions % cover.period, cover.residues)
-        starts = np.flatnonzero(covered & words.fits(length) & (words.lengths >= window)[words.rows])
+        long_enough = words.lengths >= window
+        starts = np.flatnonzero(covered & words.fits(length) & long_enough[words.rows])
         digests = sequence_hashes(words.hashes[starts + step] for step in range(length))
         _, firsts, kinds, counts = np.unique_all(digests)
         is_first = firsts[kinds] == np.arange(len(starts))

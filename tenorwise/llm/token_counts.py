@@ -123,6 +123,7 @@ class LengthHistogram:
         so_far = Window.partitionBy("group", "block").orderBy(length)
         docs = F.col("docs_onward") - F.sum("n_docs").over(so_far) + F.col("n_docs")
         tokens = F.col("tokens_onward") - F.sum("tokens").over(so_far) + F.col("tokens")
+        no_longer = F.col("total_docs") - docs + F.col("n_docs")
         joined = Lookup(blocks, ["group", "block"]).join_to(lengths, spread_by=None)
         rows = joined.select(
             *(F.col("group")[name].alias(name) for name in by),
@@ -132,7 +133,7 @@ class LengthHistogram:
             tokens.alias("tokens_at_least"),
             "total_docs",
             "total_tokens",
-            ((F.col("total_docs") - docs + F.col("n_docs")) / F.col("total_docs")).alias("quantile"),
+            (no_longer / F.col("total_docs")).alias("quantile"),
             (F.col("total_tokens") - tokens + length * docs).alias("truncated_tokens"),
         )
         return cls(rows, tuple(by))
