@@ -1,19 +1,21 @@
 """Strict readers for the text of quotes. They return null for what they cannot read."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The ways in which sources write "no value on this date".
 MISSING_MARKERS = ("", ".", "NA", "NaN")
 
-# Any longer run of digits would overflow to infinity, and is junk.
-PLAIN_DECIMAL = r"\A *[+-]?[0-9]{1,308}(\.[0-9]+)? *\z"
+PLAIN_DECIMAL = r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"
 ISO_DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 
 
 def parse_yield(text: Column) -> Column:
-    """The number that ``text`` holds as a plain decimal, with minus zero read as zero."""
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double") + 0.0)
+    """The finite number that ``text`` holds as a plain decimal, with minus zero read as zero."""
+    number = F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double") + 0.0)
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def quote_status(text: Column, parsed: Column) -> Column:

@@ -13,14 +13,10 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenorwise.plans.sizing import collect_bounded
-
 # The columns that identify one curve history. Operators accept further keys, to work on several
 # versions of each history in one pass.
 CURVE = ("curve_id",)
 
-MAX_TENORS = 64
-
 
 @dataclass(frozen=True)
 class TenorGrid:
@@ -39,8 +35,8 @@ class TenorGrid:
 
     @classmethod
     def from_table(cls, tenors: DataFrame) -> TenorGrid:
-        """Read the grid from a table of ``tenor``, ``tenor_ord`` and ``tenor_years``."""
-        rows = sorted(collect_bounded(tenors, MAX_TENORS, "tenors"), key=lambda row: row.tenor_ord)
+        """Read the configured grid from a table of ``tenor``, ``tenor_ord`` and ``tenor_years``."""
+        rows = sorted(tenors.collect(), key=lambda row: row.tenor_ord)
         return cls(tuple(row.tenor for row in rows), tuple(row.tenor_years for row in rows))
 
     def __len__(self) -> int:

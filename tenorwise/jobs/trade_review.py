@@ -24,8 +24,9 @@ FEATURES = (
     "double(price_pct <= 0)",
 )
 
-# Each step of the fit is a pass over the labelled trades. Their ranking settles within this many.
-MAX_PASSES = 20
+# The fit ends when a pass improves the loss by less than this share, however many passes it takes.
+TOLERANCE = 1e-6
+_UNLIMITED = 2**31 - 1
 
 
 def trade_features(priced: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def train(features: DataFrame) -> LogisticRegressionModel:
         "double(id) AS label", f"array_repeat(0D, {len(FEATURES)}) AS inputs"
     )
     examples = prior.union(labelled).withColumn("features", array_to_vector("inputs"))
-    return LogisticRegression(regParam=0.001, maxIter=MAX_PASSES).fit(examples)
+    return LogisticRegression(regParam=0.001, tol=TOLERANCE, maxIter=_UNLIMITED).fit(examples)
 
 
 def flag_trades(priced: DataFrame, trained_until: date, results: Results) -> DataFrame:

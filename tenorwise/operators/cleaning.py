@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorwise.grid import CURVE, TenorGrid
@@ -11,14 +11,10 @@ from tenorwise.plans.sizing import spread
 from tenorwise.settings import DEFAULTS, Settings
 
 
-def _quoted_count(grid: TenorGrid) -> Column:
-    return grid.total("int(quoted[{i}] IS NOT NULL)")
-
-
 def align_tenors(quotes: DataFrame, grid: TenorGrid, keys: Sequence[str] = CURVE) -> DataFrame:
     """One row per curve and date that any series has, with the array ``quoted`` and its gaps.
 
-    ``quoted_count`` counts the yields, and ``tenor_bits`` has a bit set for each tenor with a row,
+    ``quoted_count`` counts the yields, and the array ``has_row`` tells which tenors have a row,
     with or without a yield.
 
     The one shuffle by curve also serves the filling and differencing that follow. A curve has at
@@ -31,9 +27,10 @@ def align_tenors(quotes: DataFrame, grid: TenorGrid, keys: Sequence[str] = CURVE
         .groupBy(*keys, "obs_date")
         .agg(
             grid.array("max(if(slot = {i}, yield_pct, NULL))").alias("quoted"),
-            F.expr("bit_or(shiftleft(1L, slot)) AS tenor_bits"),
+            grid.array("bool_or(slot = {i})").alias("has_row"),
+            # Counting the array's elements instead would make planning exponential in the tenors.
+            F.expr("int(count(slot, yield_pct)) AS quoted_count"),
         )
-        .withColumn("quoted_count", _quoted_count(grid))
     )
 
 
@@ -44,7 +41,7 @@ def align_as_known(versions: DataFrame, grid: TenorGrid, cutoffs: Sequence[date]
     """
     by_sight = "OVER (PARTITION BY obs_date, curve_id ORDER BY first_seen)"
     # Wrapping a yield in a struct tells a withdrawal, which is null inside, from no news at all.
-    news = "if(getbit(tenor_bits, {i}) = 1, struct(quoted[{i}] AS pct), NULL)"
+    news = "if(has_row[{i}], struct(quoted[{i}] AS pct), NULL)"
     return (
         align_tenors(versions, grid, ("curve_id", "first_seen"))
         .select(
@@ -54,7 +51,7 @@ def align_as_known(versions: DataFrame, grid: TenorGrid, cutoffs: Sequence[date]
             grid.array(f"(last({news}, true) {by_sight}).pct").alias("quoted"),
             F.expr(f"lead(first_seen, 1, {len(cutoffs) + 1}) {by_sight} - first_seen AS lifetime"),
         )
-        .withColumn("quoted_count", _quoted_count(grid))
+        .withColumn("quoted_count", F.array_size(F.array_compact("quoted")))
         .withColumn("cutoff", F.explode(F.slice(F.lit(list(cutoffs)), "first_seen", "lifetime")))
     )
 
@@ -133,7 +130,7 @@ def panel_profile(classified: DataFrame, grid: TenorGrid) -> DataFrame:
                           min(if({condition}, obs_date, NULL)) AS first_date,
                           max(if({condition}, obs_date, NULL)) AS last_date)"""
 
-    raw = profile("raw", "true", "bit_count(bit_or(tenor_bits))")
+    raw = profile("raw", "true", " + ".join(grid.each("int(bool_or(has_row[{i}]))")))
     clean = profile("clean", "verdict = 'clean'", f"if(any(verdict = 'clean'), {len(grid)}, 0)")
     return (
         classified.groupBy("curve_id")

@@ -37,6 +37,13 @@ REFINEMENTS = 3
 REFINEMENT_PARTS = 16
 
 
+def three_factor_sigmas() -> Column:
+    """``sigma_bps``, refused if the model has other than the three factors that are reported."""
+    complaint = F.format_string("curve %s must have exactly three factors", "curve_id")
+    fits = F.array_size("sigma_bps") == len(FACTORS)
+    return F.when(fits, F.col("sigma_bps")).otherwise(F.raise_error(complaint))
+
+
 def factor_exposures(positions: DataFrame, curves: Lookup, grid: TenorGrid) -> DataFrame:
     """Per portfolio and curve, the first-order profit from a one-sigma move of each factor.
 
@@ -54,7 +61,8 @@ def factor_exposures(positions: DataFrame, curves: Lookup, grid: TenorGrid) -> D
 def normal_var(positions: DataFrame, curves: DataFrame, grid: TenorGrid) -> DataFrame:
     """Factor exposures with the one-day 99% value at risk of independent normal factors."""
     sigma = F.expr(f"sqrt({' + '.join(f'{name} * {name}' for name in EXPOSURES)})")
-    return factor_exposures(positions, Lookup(curves, CURVE), grid).select(
+    checked = Lookup(curves.withColumn("sigma_bps", three_factor_sigmas()), CURVE)
+    return factor_exposures(positions, checked, grid).select(
         *SLEEVE, *EXPOSURES, sigma.alias("sigma_pnl"), (NORMAL_99 * sigma).alias("var_99")
     )
 
@@ -104,7 +112,7 @@ def simulated_var(
     """
     draws = normal_lattice() * np.sqrt(days)
     tail = int(np.ceil(0.01 * len(draws)))
-    moves = curves.selectExpr("*", "slice(sigma_bps, 1, 3) AS moves_bps")
+    moves = curves.withColumn("moves_bps", three_factor_sigmas())
     totals = worst_results(positions, moves, grid, tail, mix=draws)
     return totals.selectExpr(*SLEEVE, "position_count", "0 - bround(array_max(worst), 2) AS var_99")
 

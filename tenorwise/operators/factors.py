@@ -105,14 +105,10 @@ def _leading_components(tenors: tuple[str, ...], components: int):
 
     @F.arrow_udf("array<struct<pc int, variance double, share double, loadings array<double>>>")
     def decompose(moments: pa.Array) -> pa.Array:
-        mean, deviation, scale = (
-            to_matrix(moments.field(name), width) for name in ("means", "deviations", "scales")
-        )
+        deviation, scale = (to_matrix(moments.field(n), width) for n in ("deviations", "scales"))
         rows, columns = np.triu_indices(width, 1)
-        count = moments.field("change_count").to_numpy()[:, None]
-        products = to_matrix(moments.field("products"), len(rows))
         covariance = np.eye(width) * deviation[:, None, :] ** 2
-        covariance[:, rows, columns] = products / count - mean[:, rows] * mean[:, columns]
+        covariance[:, rows, columns] = to_matrix(moments.field("covariances"), len(rows))
         covariance /= scale[:, :, None] * scale[:, None, :]
         covariance[~np.isfinite(covariance).all(axis=(1, 2))] = 0.0
 
@@ -142,17 +138,17 @@ def fit_factors(
     """
     if len(grid) < max(components, 2):
         raise ValueError(f"{len(grid)} tenors are too few to fit {components} components")
-    products = ", ".join(
-        f"sum(changes[{i}] * changes[{j}])" for i, j in combinations(range(len(grid)), 2)
+    covariances = ", ".join(
+        f"covar_pop(changes[{i}], changes[{j}])" for i, j in combinations(range(len(grid)), 2)
     )
-    moments = F.struct("change_count", "products", "means", "deviations", "scales")
+    moments = F.struct("covariances", "deviations", "scales")
     return (
         changes.groupBy(*keys)
         .agg(
             F.count("*").alias("change_count"),
             grid.array("avg(changes[{i}])").alias("means"),
             grid.array("stddev_pop(changes[{i}])").alias("deviations"),
-            F.expr(f"array({products})").alias("products"),
+            F.expr(f"array({covariances})").alias("covariances"),
         )
         .where(F.col("change_count") > components)
         .withColumn("scales", _scales(grid))

@@ -9,7 +9,7 @@ from tenorwise.functions.arrow import split_lists, to_lists, to_matrix, to_struc
 from tenorwise.functions.bonds import BASIS_POINT, DEFAULT_PAYMENTS_PER_YEAR, premium
 from tenorwise.functions.numbers import listed_by
 from tenorwise.grid import CURVE, TenorGrid
-from tenorwise.operators.factor_risk import EXPOSURES, factor_exposures
+from tenorwise.operators.factor_risk import EXPOSURES, factor_exposures, three_factor_sigmas
 from tenorwise.operators.positions import STANDARD_BOOK, standard_book
 from tenorwise.operators.repricing import apply_scenarios, reprice
 from tenorwise.operators.valuation import SLEEVE, with_values
@@ -47,7 +47,7 @@ def factor_hedges(positions: DataFrame, curves: DataFrame, grid: TenorGrid) -> D
         return f"0 - ({' + '.join(terms)}) AS notional_{tenor.lower()}"
 
     notionals = [notional(*hedge) for hedge in enumerate(FACTOR_HEDGE_TENORS)]
-    inverted = curves.withColumn("inverse", invert_exposures("yields", F.slice("sigma_bps", 1, 3)))
+    inverted = curves.withColumn("inverse", invert_exposures("yields", three_factor_sigmas()))
     exposures = factor_exposures(positions, Lookup(inverted, CURVE), grid)
     return exposures.where("size(inverse) > 0").selectExpr(*SLEEVE, *notionals)
 

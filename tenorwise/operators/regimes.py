@@ -3,18 +3,15 @@
 import json
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenorwise.functions.arrow import to_matrix, to_struct
 from tenorwise.grid import TenorGrid
 from tenorwise.plans.lineage import checkpoint_measured
 from tenorwise.plans.ordering import number_rows
 
 # The search ends when no more than this share of shapes lies nearer to another regime's centre.
 UNSETTLED_SHARE = 0.005
-MAX_PASSES = 200
 # Shapes that are closer together than this are the same shape.
 SAME_SHAPE = 1e-9
 
@@ -22,13 +19,12 @@ SAME_SHAPE = 1e-9
 def _nearest(centres: np.ndarray) -> Column:
     """The ``group`` number of the centre nearest to ``shape``, and the ``distance`` to it."""
 
-    @F.arrow_udf("group int, distance double")
-    def nearest(shapes: pa.Array) -> pa.Array:
-        distances = np.linalg.norm(to_matrix(shapes, centres.shape[1])[:, None] - centres, axis=2)
-        group = distances.argmin(axis=1).astype(np.int32)
-        return to_struct(group=group, distance=distances.min(axis=1))
+    def distance(centre: np.ndarray) -> str:
+        gaps = (f"(shape[{slot}] - ({value!r}D))" for slot, value in enumerate(centre.tolist()))
+        return f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
 
-    return nearest("shape")
+    options = (f"struct({distance(c)} AS distance, {n} AS `group`)" for n, c in enumerate(centres))
+    return F.expr(f"array_min(array({', '.join(options)}))")
 
 
 def _refill(shapes: DataFrame, centres: np.ndarray, regimes: int) -> np.ndarray:
@@ -62,17 +58,19 @@ def _regroup(
 def _settle(
     shapes: DataFrame, group: Column, regimes: int, grid: TenorGrid
 ) -> tuple[Column, np.ndarray]:
-    """Improve ``group`` until it is stable; returns it, numbered from 0, with its centres."""
+    """Improve ``group`` until it is stable; returns it, numbered from 0, with its centres.
+
+    Every pass that moves a shape lowers the sum of squared distances, so the search must end.
+    """
     centres, _ = _regroup(shapes, group, group, grid)
     numbered = len(centres)
-    for _ in range(MAX_PASSES):
+    while True:
         seeds = _refill(shapes, centres, regimes)
         nearest = _nearest(seeds)["group"]
         means, moved = _regroup(shapes, nearest, group, grid)
         if numbered == len(centres) and np.array_equal(seeds, centres) and moved <= UNSETTLED_SHARE:
             return group, centres
         group, centres, numbered = nearest, means, len(seeds)
-    raise ArithmeticError(f"the regimes did not settle in {MAX_PASSES} passes")
 
 
 def shape_regimes(
