@@ -1,27 +1,30 @@
 """Analyses across curves: closest neighbours and market-wide factors."""
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorwise.functions.arrow import to_lists, to_matrix
-from tenorwise.grid import TenorGrid
+from tenorwise.grid import CURVE, TenorGrid
+from tenorwise.plans.joins import Lookup
 from tenorwise.plans.lineage import checkpoint, checkpoint_measured
-from tenorwise.plans.sizing import collect_bounded, task_count
+from tenorwise.plans.ordering import number_rows
 
-CURVES_PER_BLOCK = 512
+# The size of a block of curves as a dense matrix of scores. A task holds two blocks at a time.
+BLOCK_BYTES = 32 << 20
+CELLS_AT_ONCE = 1 << 20
 # Scores that vary less than this on a pair's common dates have no meaningful correlation.
 MIN_DEVIATION = 1e-6
 
-# Nearly three centuries of days. The market-wide fit holds vectors of this length in memory.
-MAX_DATES = 100_000
-VECTORS_PER_PASS = 48
-# The fit stops when its factors are this close to eigenvectors, relative to the largest.
-TOLERANCE = 1e-9
+_BLOCK = "block long, first_day int, last_day int, curves array<string>, days binary, scores binary"
+_PARTNERS = "curve_id string, other_curve_id string, common_dates long, correlation double"
 
 
 def pairwise_correlations(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,119 +44,126 @@ def pairwise_correlations(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarr
         return common, np.where(varies, covariance / (spread_left * spread_right), np.nan)
 
 
+def _pack_block(points: pa.Table) -> pa.Table:
+    """One row with a block's scores as a matrix of its sorted curves by its days."""
+    curves = points["curve_id"].unique().sort()
+    days, columns = np.unique_inverse(points["day"].to_numpy())
+    scores = np.full((len(curves), len(days)), np.nan)
+    scores[pc.index_in(points["curve_id"], curves).to_numpy(), columns] = points["score"].to_numpy()
+    return pa.table(
+        {
+            "block": points["block"][:1],
+            "first_day": days[:1],
+            "last_day": days[-1:],
+            "curves": [curves.to_pylist()],
+            "days": [days.tobytes()],
+            "scores": [scores.tobytes()],
+        }
+    )
+
+
 def _best_in_tile(tile: pa.Table, places: int, min_dates: int) -> pa.Table:
-    """For the curves of a tile's first block, their best partners in its second, and conversely."""
-    tile = tile.sort_by("curve_id").combine_chunks()
-    history = tile["history"].chunk(0)
-    points = history.flatten()
-    days, column = np.unique(points.field("day").to_numpy(), return_inverse=True)
-    scores = np.full((len(tile), len(days)), np.nan)
-    scores[history.value_parent_indices().to_numpy(), column] = points.field("score").to_numpy()
-
-    block = tile["block"].to_numpy()
-    low, high = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
-    common, correlation = pairwise_correlations(scores[low], scores[high])
-    correlation[(common < min_dates) | (low[:, None] == high)] = np.nan
-    views = [(low, high, common, correlation), (high, low, common.T, correlation.T)]
-
-    found = []
-    for curves, others, dates, values in views[: 1 if np.array_equal(low, high) else 2]:
+    """For the curves of each of a tile's one or two blocks, their best partners in the other."""
+    days = [np.frombuffer(block.as_buffer(), np.int32) for block in tile["days"]]
+    common = np.intersect1d(days[0], days[-1])
+    blocks = []
+    for curves, own_days, scores in zip(tile["curves"], days, tile["scores"]):
+        matrix = np.frombuffer(scores.as_buffer()).reshape(len(curves), len(own_days))
+        blocks.append((curves.values, matrix[:, np.isin(own_days, common)]))
+    found = (_best(*ours, *theirs, places, min_dates) for ours, theirs in zip(blocks, blocks[::-1]))
+    return pa.concat_tables(table for tables in found for table in tables)
+
+
+def _best(
+    curves: pa.Array,
+    scores: np.ndarray,
+    others: pa.Array,
+    other_scores: np.ndarray,
+    places: int,
+    min_dates: int,
+) -> Iterator[pa.Table]:
+    step = max(CELLS_AT_ONCE // len(others), 1)
+    for start in range(0, len(curves), step):
+        dates, values = pairwise_correlations(scores[start : start + step], other_scores)
+        values[dates < min_dates] = np.nan
+        if curves is others:
+            np.fill_diagonal(values[:, start:], np.nan)
         ranked = np.argsort(-values, axis=1, kind="stable")[:, :places]
         rows, ranks = np.nonzero(np.isfinite(np.take_along_axis(values, ranked, axis=1)))
         best = ranked[rows, ranks]
         columns = {
-            "curve_id": tile["curve_id"].take(curves[rows]),
-            "other_curve_id": tile["curve_id"].take(others[best]),
+            "curve_id": curves.take(start + rows),
+            "other_curve_id": others.take(best),
             "common_dates": dates[rows, best].astype(np.int64),
             "correlation": values[rows, best].clip(-1, 1),
         }
-        found.append(pa.table(columns))
-    return pa.concat_tables(found)
+        yield pa.table(columns)
+
+
+def _blocks(scores: DataFrame, min_dates: int, block_bytes: int) -> tuple[DataFrame, int]:
+    """The level scores of long enough histories, packed in order of their first dates."""
+    levels = scores.where("pc = 1").selectExpr("curve_id", "unix_date(obs_date) AS day", "score")
+    spans, measured = checkpoint_measured(
+        levels.groupBy("curve_id")
+        .agg(F.min("day").alias("first_day"), F.count("*").alias("dates"))
+        .where(F.col("dates") >= min_dates),
+        curves=F.count("*"),
+    )
+    calendar = levels.select("day").distinct().count()
+    size = max(block_bytes // (8 * max(calendar, 1)), 1)
+    dealt = number_rows(spans, [], ["first_day", "curve_id"], "place").selectExpr(
+        "curve_id", f"(place - 1) div {size} AS block"
+    )
+    points = Lookup(dealt, CURVE).join_to(levels, spread_by=None)
+    blocks = checkpoint(points.groupBy("block").applyInArrow(_pack_block, _BLOCK))
+    return blocks, -(-measured["curves"] // size)
 
 
 def closest_curves(
-    scores: DataFrame, places: int = 5, min_dates: int = 60, block_size: int = CURVES_PER_BLOCK
+    scores: DataFrame, places: int = 5, min_dates: int = 60, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Each curve's partners with the highest correlation of level scores on their common dates.
 
-    An exact answer has to weigh every two curves, but no row is made for a pair. Curves are hashed
-    into blocks, each two blocks are correlated by matrix products in one task, and only the best
-    ``places`` per curve leave it.
+    An exact answer has to weigh every two curves, but no row is made for a pair. Curves are packed
+    once into blocks as large as a task can hold. Two blocks are correlated by matrix products, and
+    only the best ``places`` per curve leave their task. Blocks that overlap too little never meet.
     """
-    series, measured = checkpoint_measured(
-        scores.where("pc = 1")
-        .groupBy("curve_id")
-        .agg(F.expr("collect_list(struct(unix_date(obs_date) AS day, score)) AS history"))
-        .where(F.size("history") >= min_dates),
-        curves=F.count("*"),
+    blocks, count = _blocks(scores, min_dates, block_bytes)
+    later = blocks.select("block", "first_day", "last_day").toDF("other", "begins", "ends")
+    seats = (
+        blocks.selectExpr("block", "last_day", f"explode(sequence(block, {count - 1})) AS other")
+        .join(later, "other")
+        .where(F.least("last_day", "ends") - F.col("begins") + 1 >= min_dates)
+        .withColumn("tile", F.col("block") * count + F.col("other"))
+        .selectExpr("tile", "explode(array_distinct(array(block, other))) AS block")
     )
-    blocks = measured["curves"] // block_size + 1
     by_closeness = Window.partitionBy("curve_id").orderBy(F.desc("correlation"), "other_curve_id")
     return (
-        series.selectExpr(
-            "*",
-            f"pmod(hash(curve_id), {blocks}) AS block",
-            f"explode(sequence(0, {blocks - 1})) AS other",
-        )
-        .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
-        .repartition(min(blocks * blocks, task_count(scores.sparkSession)), "low", "high")
-        .groupBy("low", "high")
-        .applyInArrow(
-            lambda tile: _best_in_tile(tile, places, min_dates),
-            "curve_id string, other_curve_id string, common_dates long, correlation double",
-        )
+        Lookup(seats, ["block"])
+        .join_to(blocks, spread_by=None)
+        .repartition(max(count * (count + 1) // 2, 1), "tile")
+        .groupBy("tile")
+        .applyInArrow(lambda tile: _best_in_tile(tile, places, min_dates), _PARTNERS)
         .withColumn("place", F.row_number().over(by_closeness))
         .where(F.col("place") <= places)
         .select("curve_id", "place", "other_curve_id", "common_dates", "correlation")
     )
 
 
-def leading_eigenvectors(
-    multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int, width: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The top eigenvalues and vectors of a symmetric matrix known only through ``multiply``.
-
-    This is the block Lanczos method. Each step costs one pass over the data, so it takes ``width``
-    vectors at a time and needs few steps.
-    """
-    block = np.random.default_rng(0).standard_normal((size, min(width, size)))
-    basis, images = np.empty((size, 0)), np.empty((size, 0))
-    while True:
-        fresh = np.linalg.qr(np.hstack([basis, block]))[0][:, basis.shape[1] :]
-        block = multiply(fresh)
-        basis, images = np.hstack([basis, fresh]), np.hstack([images, block])
-        values, mixes = np.linalg.eigh(basis.T @ images)
-        values, mixes = values[::-1][:count], mixes[:, ::-1][:, :count]
-        misfit = np.linalg.norm(images @ mixes - basis @ mixes * values, axis=0)
-        if misfit.max() <= TOLERANCE * values[0] or basis.shape[1] == size:
-            return values, basis @ mixes
-
-
-def _histories(batch: pa.RecordBatch, days: np.ndarray, width: int):
-    """Per curve in ``batch``, the rows of its dates among ``days`` and its changes on them."""
-    for dates, z in zip(batch["days"], batch["z"]):
-        yield np.searchsorted(days, dates.values.to_numpy()), z.values.to_numpy().reshape(-1, width)
-
-
-def _times_gram(panels: DataFrame, days: np.ndarray, width: int, block: np.ndarray) -> np.ndarray:
-    """``X X' block``, where ``X`` has a row per date and a column per tenor of every curve."""
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros(block.shape)
-        for batch in batches:
-            for rows, z in _histories(batch, days, width):
-                product[rows] += z @ (z.T @ block[rows])
-        yield pa.record_batch({"day": days, "part": to_lists(product)})
-
-    totals = ", ".join(f"sum(part[{i}])" for i in range(block.shape[1]))
-    summed = (
-        panels.mapInArrow(multiply, "day long, part array<double>")
-        .groupBy("day")
-        .agg(F.expr(f"array({totals}) AS total"))
-        .toArrow()
-        .sort_by("day")
+def _series_by_date(changes: DataFrame, grid: TenorGrid) -> tuple[DataFrame, int]:
+    """Per curve and tenor, the ``series`` of its ``z`` on all dates, with 0 where it has none."""
+    calendar = number_rows(changes.select("obs_date").distinct(), [], ["obs_date"], "place")
+    dates = Lookup(calendar, ["obs_date"], count=F.count("*"))
+    histories = (
+        dates.join_to(changes, spread_by=None)
+        .groupBy("curve_id")
+        .agg(F.expr("sort_array(collect_list(struct(int(place) AS place, z))) AS days"))
     )
-    return to_matrix(summed["total"].combine_chunks(), block.shape[1])
+    gap = "array_repeat(0D, day.place - coalesce(get(days, n - 1).place, 0) - 1)"
+    series = f"""concat(flatten(transform(days, (day, n) -> array_append({gap}, day.z[_slot]))),
+                        array_repeat(0D, {dates.metrics["count"]} - element_at(days, -1).place))"""
+    by_tenor = grid.unpack(histories, "curve_id", "tenor", f"{series} AS series")
+    return by_tenor, dates.metrics["count"]
 
 
 def market_factors(
@@ -161,50 +171,42 @@ def market_factors(
 ) -> tuple[DataFrame, DataFrame]:
     """Principal components of the ``z`` of all curves side by side, with 0 where a curve has none.
 
-    The matrix has a column per curve and tenor and is never assembled. Its components are found in
-    the space of dates, which the calendar bounds; curves stay in their tasks throughout.
+    Each curve and tenor is one row of a distributed matrix with a column per date, which Spark's
+    truncated singular value decomposition reduces to ``count`` vectors.
 
     Returns:
         The scores per ``obs_date`` and ``factor_no``, and the loadings per curve, tenor and factor.
     """
-    spark, width = standardized.sparkSession, len(grid)
-    panels, measured = checkpoint_measured(
-        standardized.groupBy("curve_id")
-        .agg(
-            F.expr("collect_list(struct(unix_date(obs_date) AS day, z)) AS history"),
-            F.sum(grid.total("z[{i}] * z[{i}]")).alias("squares"),
-        )
-        .selectExpr("curve_id", "history.day AS days", "flatten(history.z) AS z", "squares"),
-        squares=F.sum("squares"),
+    changes, measured = checkpoint_measured(
+        standardized.select("curve_id", "obs_date", "z"),
+        squares=F.sum(grid.total("z[{i}] * z[{i}]")),
     )
-    calendar = collect_bounded(panels.select(F.explode("days")).distinct(), MAX_DATES, "dates")
-    days = np.array(sorted(day for (day,) in calendar), dtype=np.int64)
+    series, dates = _series_by_date(changes, grid)
+    series = checkpoint(series)
 
     weights, ratios = np.empty((0, count)), [0.0] * count
-    if len(days):
-        multiply = partial(_times_gram, panels, days, width)
-        values, vectors = leading_eigenvectors(multiply, len(days), count, VECTORS_PER_PASS)
-        signs = np.sign(vectors[np.abs(vectors).argmax(axis=0), np.arange(count)])
-        weights, ratios = vectors * signs / np.sqrt(values), (values / measured["squares"]).tolist()
-
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [weights[rows].T @ z for rows, z in _histories(batch, days, width)]
-            columns = {
-                "curve_id": batch["curve_id"].take(np.repeat(np.arange(len(found)), count)),
-                "factor_no": np.tile(np.arange(1, count + 1, dtype=np.int32), len(found)),
-                "loadings": to_lists(np.concatenate(found)),
-            }
-            yield pa.record_batch(columns)
+    if dates:
+        rows = series.select(array_to_vector("series").alias("z"))
+        found = RowMatrix(checkpoint(MLUtils.convertVectorColumnsFromML(rows))).computeSVD(count)
+        values, vectors = found.s.toArray(), found.V.toArray()
+        signs = np.sign(vectors[np.abs(vectors).argmax(axis=0), np.arange(len(values))])
+        weights, ratios = vectors * signs / values, (values**2 / measured["squares"]).tolist()
+
+    @F.arrow_udf("array<double>")
+    def project(series: pa.Array) -> pa.Array:
+        return to_lists(to_matrix(series, dates) @ weights)
 
     loadings = checkpoint(
-        panels.mapInArrow(project, "curve_id string, factor_no int, loadings array<double>")
+        series.select("curve_id", "tenor", F.posexplode(project("series"))).selectExpr(
+            "curve_id", "tenor", "pos + 1 AS factor_no", "col AS loading"
+        )
     )
+    by_curve = loadings.groupBy("curve_id", "factor_no").agg(grid.pack("loading").alias("loadings"))
     scores = (
-        panels.join(loadings, "curve_id")
-        .selectExpr("*", "posexplode(days) AS (place, day)")
-        .groupBy(F.date_from_unix_date("day").alias("obs_date"), "factor_no")
-        .agg(F.sum(grid.total(f"loadings[{{i}}] * z[{width} * place + {{i}}]")).alias("score"))
+        Lookup(by_curve, CURVE)
+        .join_to(changes, spread_by=None)
+        .groupBy("obs_date", "factor_no")
+        .agg(F.sum(grid.total("loadings[{i}] * z[{i}]")).alias("score"))
         .withColumn("variance_ratio", F.element_at(F.lit(ratios), F.col("factor_no")))
     )
-    return scores, grid.unpack(loadings, "curve_id", "tenor", "factor_no", loading="loadings")
+    return scores, loadings
