@@ -1,6 +1,6 @@
 """Full repricing of a book under hundreds or thousands of curve moves.
 
-A row per position and move would be far too many rows. Instead the book is range-sorted by curve
+A row per position and move would be far too many rows. Instead the book is gathered by curve
 and portfolio and cut into bundles of bounded size, so a large curve or portfolio simply fills more
 bundles, in more tasks. Each bundle meets its curve's moves once, is repriced as a matrix, and
 leaves the task as one vector of results per portfolio.
@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,9 +24,10 @@ from tenorwise.functions.bonds import BASIS_POINT, premium, with_schedule
 from tenorwise.functions.interpolation import tenor_weights
 from tenorwise.functions.numbers import sums
 from tenorwise.grid import CURVE, TenorGrid
-from tenorwise.operators.positions import has_sound_terms, in_bundles
-from tenorwise.plans.joins import Lookup
-from tenorwise.plans.sizing import spread
+from tenorwise.operators.positions import gather_portfolios, has_sound_terms
+from tenorwise.plans.joins import SALT, HotKeys, Lookup
+
+BUNDLE_POSITIONS = 2048
 
 # Position-by-move cells priced at a time, few enough to stay in the processor's cache.
 BLOCK_CELLS = 16_000
@@ -39,6 +40,7 @@ class PricedBundle(NamedTuple):
     """A bundle's ``portfolios`` in rising order, their totals, and their ``pnl`` by ``moves``."""
 
     portfolios: np.ndarray
+    is_whole: np.ndarray
     counts: np.ndarray
     dv01: np.ndarray
     moves: np.ndarray
@@ -47,21 +49,24 @@ class PricedBundle(NamedTuple):
 
 def bundles_on_curves(
     positions: DataFrame, curves: DataFrame | Lookup, keys: Sequence[str] = CURVE
-) -> DataFrame:
+) -> tuple[DataFrame, HotKeys]:
     """The ``terms`` of accepted positions in bundles, each with its curve's ``keys`` and moves.
 
-    A bundle holds a range of portfolios; only the first and last may continue in another bundle.
+    The book is shuffled once. Only a bundle's first and last portfolio, and those that are split
+    for their size, may continue in another bundle. The hot curves and portfolios are also returned.
     """
     sound = positions.where(has_sound_terms() & F.col("curve_id").isNotNull())
+    gathered, hot = gather_portfolios(sound)
+    in_order = Window.partitionBy(*CURVE, SALT).orderBy("portfolio_id", "position_id")
     bundles = (
-        with_schedule(in_bundles(sound))
-        .transform(spread, "curve_id", "bundle")
-        .groupBy("curve_id", "bundle")
-        .agg(F.collect_list(F.struct(*_TERMS)).alias("terms"))
+        with_schedule(gathered)
+        .withColumn("bundle", F.ceil(F.row_number().over(in_order) / BUNDLE_POSITIONS))
+        .groupBy(*CURVE, SALT, "bundle")
+        .agg(F.collect_list(F.struct(*_TERMS, "is_split")).alias("terms"))
     )
-    placed = Lookup.of(curves, CURVE).join_to(bundles, "bundle", count_on=sound)
+    placed = Lookup.of(curves, CURVE).join_salted(bundles, hot)
     arrays = [name for name in ("yields", "moves_bps", "move_ids") if name in placed.columns]
-    return placed.where("moves_bps IS NOT NULL").select(*keys, "terms", *arrays)
+    return placed.where("moves_bps IS NOT NULL").select(*keys, "terms", *arrays), hot
 
 
 def price_bundle(
@@ -75,13 +80,16 @@ def price_bundle(
     held_by, maturity, notional, coupon_rate, frequency, periods = (
         terms.field(name).to_numpy(zero_copy_only=False) for name in _TERMS
     )
-    portfolios, owner, counts = np.unique(held_by, return_inverse=True, return_counts=True)
+    portfolios, firsts, owner, counts = np.unique_all(held_by)
+    is_whole = ~terms.field("is_split").to_numpy(zero_copy_only=False)[firsts]
+    is_whole[[0, -1]] = False
 
     weights = tenor_weights(years, maturity) / frequency[:, None]
     rate = weights @ bundle["yields"].values.to_numpy() / 100
     coupon = np.where(np.isnan(coupon_rate), rate, coupon_rate / frequency)
     base = premium(coupon, rate, periods)
-    dv01 = np.abs(notional * (premium(coupon, rate + BASIS_POINT / frequency, periods) - base))
+    raised = premium(coupon, rate + BASIS_POINT / frequency, periods)
+    dv01 = np.bincount(owner, np.abs(notional * (raised - base)))
 
     pnl = np.zeros((len(portfolios), len(shifts)))
     by_tenor, step = np.ascontiguousarray(shifts.T), max(BLOCK_CELLS // len(shifts), 1)
@@ -95,16 +103,15 @@ def price_bundle(
         else:
             starts = np.searchsorted(owner[rows], np.arange(first, last + 1))
             pnl[first : last + 1] += np.add.reduceat(notional[rows, None] * gains, starts)
-    return PricedBundle(portfolios, counts, np.bincount(owner, dv01), np.int32(moves), pnl)
+    return PricedBundle(portfolios, is_whole, counts, dv01, np.int32(moves), pnl)
 
 
-def _among_worst(pnl: np.ndarray, count: int) -> np.ndarray:
+def _among_worst(pnl: np.ndarray, is_whole: np.ndarray, count: int) -> np.ndarray:
     """Which results may be among their portfolio's ``count`` worst, once its parts are added."""
     keep = np.ones(pnl.shape, dtype=bool)
     if count < pnl.shape[1]:
-        better = np.argpartition(pnl[1:-1], count, axis=1)[:, count:]
-        np.put_along_axis(keep[1:-1], better, False, axis=1)
-    return keep
+        np.put_along_axis(keep, np.argpartition(pnl, count, axis=1)[:, count:], False, axis=1)
+    return keep | ~is_whole[:, None]
 
 
 def worst_results(
@@ -120,14 +127,14 @@ def worst_results(
     The array ``worst`` lists these from the lowest up. A portfolio that lies wholly inside a bundle
     sends only those; one that may continue elsewhere sends all its results, to be added first.
     """
-    bundles, key_names = bundles_on_curves(positions, curves, keys), list(keys)
+    (bundles, _), key_names = bundles_on_curves(positions, curves, keys), list(keys)
     schema = StructType([*bundles.select(*keys).schema, *StructType.fromDDL(_PARTS)])
 
     def reprice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, bundle in enumerate(batch.to_struct_array()):
-                portfolios, counts, dv01, moves, pnl = price_bundle(bundle, grid.years, mix)
-                keep = _among_worst(pnl, count)
+                portfolios, whole, counts, dv01, moves, pnl = price_bundle(bundle, grid.years, mix)
+                keep = _among_worst(pnl, whole, count)
                 kept = (np.broadcast_to(moves, pnl.shape)[keep], pnl[keep])
                 lists = [split_lists(pa.array(values), keep.sum(axis=1)) for values in kept]
                 curve = batch.select(key_names).take(np.full(len(portfolios), row)).columns

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorwise.functions.arrow import to_vectors
+from tenorwise.functions.bonds import BASIS_POINT, unit_price
+from tenorwise.functions.interpolation import interpolate
 from tenorwise.functions.numbers import sorted_percentile
 from tenorwise.grid import CURVE, TenorGrid
 from tenorwise.operators.portfolio_series import portfolio_series
-from tenorwise.operators.repricing import CENT, reprice
-from tenorwise.operators.valuation import SLEEVE
+from tenorwise.operators.positions import has_sound_terms
+from tenorwise.operators.repricing import CENT
+from tenorwise.operators.valuation import with_values
 from tenorwise.plans.joins import Lookup
 
 # Expected shortfall at 97.5% averages the worst one in this many dates.
@@ -73,17 +76,16 @@ def shortfall_contributions(positions: DataFrame, histories: Lookup, grid: Tenor
     tails = simulate_history(positions, histories, grid).selectExpr(
         "portfolio_id", f"slice(sort_array(arrays_zip(pnl, moves)), 1, {_TAIL_SIZE}).moves AS tail"
     )
-    held = positions.select(*SLEEVE).distinct()
-    sleeves = Lookup(tails, ["portfolio_id"]).join_to(held, "curve_id", count_on=positions)
-    move = "get(moves_bps, int(array_position(move_ids, day)) - 1)"
-    scenario = f"struct(coalesce({move}, array_repeat(0D, {len(grid)})) AS shift_bps)"
-    tail_curves = histories.join_to(sleeves, "portfolio_id", count_on=positions).selectExpr(
-        *SLEEVE, "yields", f"transform(tail, day -> {scenario}) AS scenarios"
-    )
+    sound = positions.where(has_sound_terms())
+    with_tails = Lookup(tails, ["portfolio_id"]).join_to(sound, "position_id")
+    moved = f"ytm + coalesce({interpolate('shift_bps')}, 0) * {BASIS_POINT}D"
     return (
-        reprice(positions, Lookup(tail_curves, SLEEVE), grid)
+        with_values(histories.join_to(with_tails, "position_id", count_on=sound), grid)
+        .selectExpr("*", "explode(tail) AS day")
+        .selectExpr("*", "get(moves_bps, int(array_position(move_ids, day)) - 1) AS shift_bps")
+        .selectExpr("*", f"{moved} AS tail_ytm")
         .groupBy("position_id", "portfolio_id")
-        .agg((-F.avg("total_pnl")).alias("contribution"))
+        .agg(F.expr(f"avg(notional * (unit_price - {unit_price('tail_ytm')})) AS contribution"))
     )
 
 

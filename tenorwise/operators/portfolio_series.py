@@ -1,12 +1,14 @@
 """Each portfolio's results under many moves, added up over all its curves and bundles.
 
 Listing every result as a row would shuffle a thousand times more rows, so vectors are added whole:
-first in the task that prices them, and then, for the few that are left per portfolio, across tasks.
+first in the task that prices them, then by portfolio and a salt that splits the large portfolios,
+and last by portfolio alone, which by then has at most one part per salt.
 """
 
 from collections import OrderedDict
 from collections.abc import Iterator
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,62 +17,108 @@ from pyspark.sql import DataFrame
 from tenorwise.functions.arrow import split_lists
 from tenorwise.grid import TenorGrid
 from tenorwise.operators.bulk_repricing import PricedBundle, bundles_on_curves, price_bundle
-from tenorwise.plans.joins import Lookup
+from tenorwise.operators.positions import PORTFOLIO
+from tenorwise.plans.joins import SALT, Lookup, any_part
 
 # The portfolios that a pricing task keeps open. A large one recurs often, and so stays among them.
 OPEN_PORTFOLIOS = 2000
 ROWS_PER_BATCH = 256
 
-_SCHEMA = "portfolio_id long, moves array<int>, counts array<long>, pnl array<double>"
-# Between tasks a series travels as the bytes of these records, which Spark need not convert.
-_POINT = np.dtype([("moves", "<i4"), ("counts", "<i8"), ("pnl", "<f8")])
+_SERIES = "portfolio_id long, moves array<int>, counts array<long>, pnl array<double>"
+# Between tasks the vectors travel as bytes, which Spark need not convert.
+_PARTS = "portfolio_id long, moves binary, counts binary, pnl binary"
+_TYPES = {"moves": "<i4", "counts": "<i8", "pnl": "<f8"}
 
-Series = tuple[int, np.ndarray]
+Batches = Iterator[pa.RecordBatch]
 
 
-def _points(moves: np.ndarray, counts: np.ndarray, pnl: np.ndarray) -> np.ndarray:
-    points = np.empty(len(moves), _POINT)
-    points["moves"], points["counts"], points["pnl"] = moves, counts, pnl
-    return points
+class Series(NamedTuple):
+    """A portfolio's ``pnl`` by rising ``moves``. One count stands for all if they are the same."""
+
+    portfolio: int
+    moves: np.ndarray
+    counts: np.ndarray
+    pnl: np.ndarray
+
+    def in_full(self) -> tuple[np.ndarray, ...]:
+        """The moves, counts and results as vectors of one length."""
+        return np.broadcast_arrays(self.moves, self.counts, self.pnl)
 
 
 def _series_of(priced: PricedBundle) -> Iterator[Series]:
-    for portfolio, count, pnl in zip(priced.portfolios.tolist(), priced.counts, priced.pnl):
-        yield portfolio, _points(priced.moves, count, pnl)
+    portfolios, counts = priced.portfolios.tolist(), priced.counts[:, None]
+    for portfolio, count, pnl in zip(portfolios, counts, priced.pnl):
+        yield Series(portfolio, priced.moves, count, pnl.copy())
 
 
-def _add(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The sum of two series over all moves that either has, in rising order."""
-    moves, counts, pnl = (np.concatenate([left[name], right[name]]) for name in _POINT.names)
+def _add(left: Series, right: Series) -> Series:
+    """The sum of two series over all moves that either has."""
+    moves, counts, pnl = map(np.concatenate, zip(left.in_full(), right.in_full()))
     first = moves.min()
     counts, pnl = np.bincount(moves - first, counts), np.bincount(moves - first, pnl)
     present = np.flatnonzero(counts)
-    return _points(present + first, counts[present], pnl[present])
+    return Series(left.portfolio, present + first, counts[present], pnl[present])
 
 
 def _add_up(parts: Iterator[Series], capacity: int) -> Iterator[Series]:
     """Add series of the same portfolio, closing the one longest unseen beyond ``capacity``."""
-    unfinished: OrderedDict[int, np.ndarray] = OrderedDict()
-    for portfolio, points in parts:
-        earlier = unfinished.pop(portfolio, None)
-        unfinished[portfolio] = points if earlier is None else _add(earlier, points)
+    unfinished: OrderedDict[int, Series] = OrderedDict()
+    for part in parts:
+        earlier = unfinished.pop(part.portfolio, None)
+        unfinished[part.portfolio] = part if earlier is None else _add(earlier, part)
         if len(unfinished) > capacity:
-            yield unfinished.popitem(last=False)
-    yield from unfinished.items()
+            yield unfinished.popitem(last=False)[1]
+    yield from unfinished.values()
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the partial series of a partition that is sorted by portfolio."""
+def _sums(batches: Batches) -> Iterator[Series]:
+    """Add the parts in a partition that is sorted by portfolio."""
+    rows = (row for batch in batches for row in batch.to_pylist())
     parts = (
-        (portfolio.as_py(), np.frombuffer(points.as_buffer(), _POINT))
-        for batch in batches
-        for portfolio, points in zip(*batch.columns)
+        Series(row["portfolio_id"], *(np.frombuffer(row[name], _TYPES[name]) for name in _TYPES))
+        for row in rows
+    )
+    return _add_up(parts, capacity=1)
+
+
+def _as_parts(series: Iterator[Series]) -> Batches:
+    for some in batched(series, ROWS_PER_BATCH):
+        portfolios, *columns = zip(*some)
+        packed = {
+            name: [vector.astype(kind, copy=False).tobytes() for vector in column]
+            for (name, kind), column in zip(_TYPES.items(), columns)
+        }
+        yield pa.record_batch({"portfolio_id": portfolios, **packed})
+
+
+def _as_arrays(series: Iterator[Series]) -> Batches:
+    for some in batched(series, ROWS_PER_BATCH):
+        lengths = np.array([len(one.moves) for one in some])
+        lists = {
+            name: split_lists(pa.array(np.concatenate(column).astype(kind)), lengths)
+            for (name, kind), column in zip(_TYPES.items(), zip(*map(Series.in_full, some)))
+        }
+        yield pa.record_batch({"portfolio_id": [one.portfolio for one in some], **lists})
+
+
+def salted_sums(
+    positions: DataFrame, curves: DataFrame | Lookup, grid: TenorGrid, mix: np.ndarray | None = None
+) -> DataFrame:
+    """The sums that are left for the last step: one per portfolio, or several for a large one."""
+
+    def reprice(batches: Batches) -> Batches:
+        bundles = (bundle for batch in batches for bundle in batch.to_struct_array())
+        priced = (price_bundle(bundle, grid.years, mix) for bundle in bundles)
+        parts = (series for bundle in priced for series in _series_of(bundle))
+        return _as_parts(_add_up(parts, OPEN_PORTFOLIOS))
+
+    bundles, hot = bundles_on_curves(positions, curves)
+    return (
+        hot.scatter(bundles.mapInArrow(reprice, _PARTS), PORTFOLIO, any_part("pnl"))
+        .repartition(*PORTFOLIO, SALT)
+        .sortWithinPartitions(*PORTFOLIO)
+        .mapInArrow(lambda batches: _as_parts(_sums(batches)), _PARTS)
     )
-    for finished in batched(_add_up(parts, capacity=1), ROWS_PER_BATCH):
-        portfolios, series = zip(*finished)
-        points, lengths = np.concatenate(series), np.array([len(one) for one in series])
-        lists = {name: split_lists(pa.array(points[name].copy()), lengths) for name in _POINT.names}
-        yield pa.record_batch({"portfolio_id": portfolios, **lists})
 
 
 def portfolio_series(
@@ -81,23 +129,9 @@ def portfolio_series(
     For each of the rising ``moves``, the arrays ``counts`` and ``pnl`` give the number of positions
     whose curve has that move, and their summed result.
     """
-
-    def reprice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (
-            series
-            for batch in batches
-            for bundle in batch.to_struct_array()
-            for series in _series_of(price_bundle(bundle, grid.years, mix))
-        )
-        for closed in batched(_add_up(parts, OPEN_PORTFOLIOS), ROWS_PER_BATCH):
-            portfolios, series = zip(*closed)
-            points = [one.tobytes() for one in series]
-            yield pa.record_batch({"portfolio_id": portfolios, "points": points})
-
     return (
-        bundles_on_curves(positions, curves)
-        .mapInArrow(reprice, "portfolio_id long, points binary")
-        .repartition("portfolio_id")
-        .sortWithinPartitions("portfolio_id")
-        .mapInArrow(_finish, _SCHEMA)
+        salted_sums(positions, curves, grid, mix)
+        .repartition(*PORTFOLIO)
+        .sortWithinPartitions(*PORTFOLIO)
+        .mapInArrow(lambda batches: _as_arrays(_sums(batches)), _SERIES)
     )

@@ -4,7 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorwise.functions.bonds import DEFAULT_PAYMENTS_PER_YEAR
-from tenorwise.plans.ordering import number_rows, sorted_ranges
+from tenorwise.grid import CURVE
+from tenorwise.plans.joins import SALT, HotKeys
+from tenorwise.plans.ordering import number_rows
+from tenorwise.plans.sizing import spread
 
 POSITION_COLUMNS = (
     "position_id",
@@ -30,7 +33,7 @@ TERM_CHECKS = {
 
 CHANGE_TYPES = ("upsert", "delete")
 
-BUNDLE_POSITIONS = 2048
+PORTFOLIO = ("portfolio_id",)
 
 # The standard book: label, kind and years to maturity of each instrument, and the notional of each.
 STANDARD_BOOK = (
@@ -55,13 +58,18 @@ def has_sound_terms() -> Column:
     return F.expr(" AND ".join(f"({check})" for check in TERM_CHECKS.values()))
 
 
-def in_bundles(positions: DataFrame) -> DataFrame:
-    """Sort the book by curve and portfolio into even ranges, and give runs of rows a ``bundle``.
+def gather_portfolios(positions: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """Shuffle the book once, by curve and a salt, keeping each portfolio's positions together.
 
-    Small portfolios stay together, while a large curve or portfolio spans many bundles and tasks.
+    A large curve is split by portfolio. A large portfolio is split as well, and has ``is_split``
+    set. A lookup by curve can then be joined with the returned hot keys, and no further shuffle.
     """
-    ranges = sorted_ranges(positions, ["curve_id", "portfolio_id", "position_id"])
-    return ranges.selectExpr(*positions.columns, f"_row div {BUNDLE_POSITIONS} AS bundle")
+    hot = HotKeys(positions, CURVE, PORTFOLIO)
+    marked = hot.with_parts(positions, PORTFOLIO, "is_split").withColumn(
+        "is_split", F.col("is_split") > 1
+    )
+    part = F.xxhash64("portfolio_id", F.when(F.col("is_split"), F.col("position_id")))
+    return spread(hot.scatter(marked, CURVE, part), *CURVE, SALT), hot
 
 
 def standard_book(curves: DataFrame) -> DataFrame:
@@ -84,14 +92,30 @@ def standard_book(curves: DataFrame) -> DataFrame:
     )
 
 
-def deciding_changes(changes: DataFrame) -> DataFrame:
-    """Each position's last upsert or delete, by ``changed_at`` and then ``change_id``."""
+def standard_positions(curves: DataFrame) -> DataFrame:
+    """:func:`standard_book` as a table of positions, whose ids run on from curve to curve."""
+    book = standard_book(number_rows(curves.select(*CURVE), [], CURVE, "curve_no"))
+    position_id = F.col("position_id") + (F.col("curve_no") - 1) * len(STANDARD_BOOK)
+    return book.withColumn("position_id", position_id).select(*POSITION_COLUMNS)
+
+
+def as_opening_changes(positions: DataFrame) -> DataFrame:
+    """Positions as upserts without a time or an id, which are older than every real change."""
+    unchanged = "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id"
+    return positions.selectExpr(*POSITION_COLUMNS, "'upsert' AS change_type", *unchanged)
+
+
+def deciding_changes(changes: DataFrame, *within: str) -> DataFrame:
+    """Each position's last upsert or delete, by ``changed_at`` and then ``change_id``.
+
+    With further columns ``within``, it is the last for each of their values.
+    """
     change = F.struct("changed_at", "change_id", "change_type", *POSITION_COLUMNS[1:])
     return (
         changes.where(F.col("change_type").isin(*CHANGE_TYPES))
-        .groupBy("position_id")
+        .groupBy("position_id", *within)
         .agg(F.max(change).alias("change"))
-        .select("position_id", "change.*")
+        .select("position_id", *within, "change.*")
     )
 
 

@@ -12,8 +12,9 @@ from tenorwise.functions.bonds import BASIS_POINT, unit_price
 from tenorwise.functions.interpolation import interpolate, locate
 from tenorwise.functions.numbers import sums
 from tenorwise.grid import CURVE, TenorGrid
-from tenorwise.operators.positions import has_sound_terms, in_bundles, terms_fault
+from tenorwise.operators.positions import gather_portfolios, has_sound_terms, terms_fault
 from tenorwise.plans.joins import Lookup
+from tenorwise.plans.sizing import task_count
 
 # A portfolio's positions on one curve. Factor results are reported at this level, because each
 # curve has its own factors and the same scenario name means a different move on each.
@@ -77,15 +78,20 @@ def value_positions(
 
     A DataFrame is matched by ``curve_id``. Pass a lookup to reuse it, or to match by other keys.
 
-    ``by_portfolio`` first moves the positions of a portfolio and curve together, in even ranges
-    that split large ones. Use it if many scenarios will be summed per portfolio: their results are
-    then added where they arise, instead of being shuffled once per position and scenario.
+    ``by_portfolio`` moves the positions of a portfolio and curve together, and splits large ones.
+    Use it if many scenarios will be summed per portfolio: their results are then added where they
+    arise, instead of being shuffled once per position and scenario. The book is shuffled once,
+    whether or not the curves can be broadcast.
     """
     lookup, sound = Lookup.of(curves, CURVE), positions.where(has_sound_terms())
-    if by_portfolio:
-        placed = lookup.join_to(in_bundles(sound), "bundle", count_on=sound)
-    else:
+    if not by_portfolio:
         placed = lookup.join_to(sound, "position_id")
+    elif lookup.fits_broadcast:
+        ranges, order = task_count(sound.sparkSession), ("curve_id", "portfolio_id", "position_id")
+        in_order = sound.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+        placed = lookup.join_to(in_order, spread_by=None)
+    else:
+        placed = lookup.join_salted(*gather_portfolios(sound)).drop("is_split")
     return with_values(placed, grid)
 
 
@@ -177,3 +183,35 @@ def cash_flow_ladder(valued: DataFrame) -> DataFrame:
         .groupBy("portfolio_id", "year_no")
         .agg(*sums("coupon_amount", "principal_amount", "present_value"))
     )
+
+
+def carry(valued: DataFrame, grid: TenorGrid, funding_tenor: str = "1Y") -> DataFrame:
+    """What each portfolio earns on a curve in one year if that curve stays as it is.
+
+    Coupons are not reinvested. A bond's price, or a swap's floating leg, costs the yield of the
+    ``funding_tenor`` for as long as it runs. ``pull_to_par`` is the effect of ageing at today's
+    yield, and ``roll_down`` that of then reading the yield at the shorter maturity.
+    """
+    funding_rate = f"yields[{grid.slot(funding_tenor)}] / 100"
+    aged = (
+        valued.drop("shorter", "longer", "weight")
+        .withColumn("years_held", F.least("periods", "frequency") / F.col("frequency"))
+        .withColumn("periods", F.expr("greatest(periods - frequency, 0)"))
+    )
+    return (
+        locate(aged, grid, "maturity_years - 1")
+        .selectExpr("*", f"{interpolate('yields')} / 100 AS rolled", f"{unit_price('ytm')} AS aged")
+        .selectExpr(
+            *SLEEVE,
+            "notional * coupon_rate * years_held AS coupon_income",
+            f"if(kind = 'swap', notional, price) * years_held * {funding_rate} AS funding_cost",
+            "notional * (aged - unit_price) AS pull_to_par",
+            f"notional * ({unit_price('rolled')} - aged) AS roll_down",
+        )
+        .groupBy(*SLEEVE)
+        .agg(
+            F.count("*").alias("position_count"),
+            *sums("coupon_income", "funding_cost", "pull_to_par", "roll_down"),
+        )
+        .selectExpr("*", "coupon_income - funding_cost + pull_to_par + roll_down AS total_return")
+    )

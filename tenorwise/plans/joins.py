@@ -12,6 +12,50 @@ from tenorwise.plans.sizing import broadcast_limit, row_bytes, task_count
 # A hot key is split finely enough that every task gets many parts, and so about the same load.
 PARTS_PER_TASK = 32
 
+SALT = "_salt"
+
+
+def any_part(spread_by: str) -> Column:
+    """A hash that differs between rows, even exact copies, and is the same again on a retry."""
+    return F.xxhash64(spread_by, F.spark_partition_id())
+
+
+class HotKeys:
+    """The keys that hold more than one part of ``rows``, and into how many parts each goes.
+
+    One pass counts the keys of all ``key_sets``. A set cannot have more hot keys than there are
+    parts, which bounds their broadcast. A null key can be hot as well.
+    """
+
+    def __init__(self, rows: DataFrame, *key_sets: Sequence[str]):
+        hashes = rows.select(F.explode(F.array(*map(self._hash, key_sets))).alias("_key_hash"))
+        counts, found = checkpoint_measured(hashes.groupBy("_key_hash").count(), n=F.sum("count"))
+        parts = PARTS_PER_TASK * task_count(rows.sparkSession)
+        share = (found["n"] or 0) // (len(key_sets) * parts) + 1
+        self._hot = counts.where(F.col("count") > share).select(
+            "_key_hash", F.ceil(F.col("count") / share).alias("_parts")
+        )
+
+    @staticmethod
+    def _hash(keys: Sequence[str]) -> Column:
+        return F.xxhash64(F.lit(",".join(keys)), *keys)
+
+    def with_parts(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        """Add ``name``, the number of parts of each row's key: 1 unless it is hot."""
+        marked = rows.withColumn("_key_hash", self._hash(keys)).join(
+            F.broadcast(self._hot), "_key_hash", "left"
+        )
+        return marked.select(*rows.columns, F.coalesce("_parts", F.lit(1)).alias(name))
+
+    def scatter(self, facts: DataFrame, keys: Sequence[str], by: Column) -> DataFrame:
+        """Add the column ``SALT``, which deals the facts of a hot key out ``by`` a hash."""
+        return self.with_parts(facts, keys, SALT).withColumn(SALT, F.pmod(by, F.col(SALT)))
+
+    def replicate(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Repeat each row of ``table`` for every ``SALT`` that its key can have."""
+        every_salt = F.explode(F.sequence(F.lit(0), F.col(SALT) - 1))
+        return self.with_parts(table, keys, SALT).withColumn(SALT, every_salt)
+
 
 class Lookup:
     """A keyed table that is computed and measured once, and then joined in the way that fits.
@@ -39,6 +83,10 @@ class Lookup:
     def is_empty(self) -> bool:
         return self.metrics["bytes"] == 0
 
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.metrics["bytes"] <= broadcast_limit(self.rows.sparkSession)
+
     def join_to(
         self,
         facts: DataFrame,
@@ -54,44 +102,20 @@ class Lookup:
             how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
             count_on: a table with the same hot keys as ``facts`` that is cheaper to compute.
         """
-        if self.metrics["bytes"] <= broadcast_limit(facts.sparkSession):
+        if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), self.keys, how)
         if spread_by is None:
             return facts.join(self.rows.hint("merge"), self.keys, how)
-        hot_keys = _hot_keys(facts if count_on is None else count_on, self._key_hash())
-        return self._salted_join(facts, hot_keys, spread_by, how)
+        hot = HotKeys(facts if count_on is None else count_on, self.keys)
+        return self.join_salted(hot.scatter(facts, self.keys, any_part(spread_by)), hot, how)
+
+    def join_salted(self, scattered: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
+        """Join facts that ``hot`` has scattered. If gathered by salt, they stay in place."""
+        if self.fits_broadcast:
+            return self.join_to(scattered.drop(SALT), None, how)
+        copies = hot.replicate(self.rows, self.keys).hint("merge")
+        return scattered.join(copies, [*self.keys, SALT], how).drop(SALT)
 
     def matching(self, facts: DataFrame, spread_by: str | None = None) -> DataFrame:
         """The ``facts`` whose key is in this table."""
         return self.join_to(facts, spread_by, "left_semi")
-
-    def _key_hash(self) -> Column:
-        """A fixed-width stand-in for the key, under which a null key can be hot as well."""
-        return F.xxhash64(*self.keys).alias("_key_hash")
-
-    def _salted_join(
-        self, facts: DataFrame, hot_keys: DataFrame, spread_by: str, how: str
-    ) -> DataFrame:
-        salts = F.coalesce("_salts", F.lit(1))
-
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            hashed = side.select("*", self._key_hash())
-            marked = hashed.join(F.broadcast(hot_keys), "_key_hash", "left")
-            return marked.select(*side.columns, salt.alias("_salt"))
-
-        # The input partition also tells exact copies apart, and is the same again on a retry.
-        scattered = salted(facts, F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), salts))
-        copies = salted(self.rows, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return scattered.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(facts: DataFrame, key_hash: Column) -> DataFrame:
-    """The keys that hold more than one part of the rows, and into how many parts each goes.
-
-    There cannot be more such keys than there are parts, which bounds their broadcast.
-    """
-    counts, measured = checkpoint_measured(facts.groupBy(key_hash).count(), rows=F.sum("count"))
-    share = (measured["rows"] or 0) // (PARTS_PER_TASK * task_count(facts.sparkSession)) + 1
-    return counts.where(F.col("count") > share).select(
-        "_key_hash", F.ceil(F.col("count") / share).alias("_salts")
-    )

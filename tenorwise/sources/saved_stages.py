@@ -52,10 +52,9 @@ def read_model(results: Results, grid: TenorGrid) -> Lookup:
 def read_curves(results: Results, grid: TenorGrid) -> DataFrame:
     """The saved clean curves, one row per date and gathered by curve."""
     return (
-        results.read("clean_curves")
+        spread(results.read("clean_curves"), "curve_id")
         .groupBy("curve_id", "obs_date")
         .agg(grid.pack("yield_pct").alias("yields"), grid.pack("filled").alias("filled"))
-        .transform(spread, "curve_id")
     )
 
 
