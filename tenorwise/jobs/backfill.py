@@ -2,16 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tenorwise.market import PastMarkets
 from tenorwise.operators.bulk_repricing import worst_results
 from tenorwise.settings import DEFAULTS, Settings
-from tenorwise.sources.folders import complete_subfolders, scratch_folder
-from tenorwise.sources.results import Results, side_by_side
+from tenorwise.sources.folders import complete_subfolders, is_complete, write_note
+from tenorwise.sources.results import Results
 from tenorwise.sources.schemas import column_names
 from tenorwise.sources.tables import Tables
 
@@ -63,16 +61,19 @@ class Backfill:
         wanted = {month.replace(day=1) for month in months}
         pending = sorted(wanted if rerun else wanted - set(self.finished_months()))
         for start in range(0, len(pending), months_per_pass):
-            batch, staging = pending[start : start + months_per_pass], scratch_folder(self._spark)
-            month_end_risk(tables, batch, settings).write.partitionBy("run_month").parquet(
-                staging, mode="append"
-            )
-            staged = self._spark.read.schema(_SCHEMA).parquet(staging)
-            side_by_side(self._spark, *(partial(self._store, staged, month) for month in batch))
+            batch = pending[start : start + months_per_pass]
+            self._store(month_end_risk(tables, batch, settings), batch)
 
-    def _store(self, staged: DataFrame, month: date) -> None:
-        rows = staged.where(F.col("run_month") == month).drop("run_month")
-        rows.write.mode("overwrite").parquet(f"{self._folder}/run_month={month}")
+    def _store(self, rows: DataFrame, months: Sequence[date]) -> None:
+        """Replace the folders of ``months`` in one write, and then mark each as finished."""
+        by_month = rows.write.partitionBy("run_month").option("partitionOverwriteMode", "dynamic")
+        by_month.parquet(self._folder, mode="overwrite")
+        for folder in (f"{self._folder}/run_month={month}" for month in months):
+            if is_complete(self._spark, folder):
+                # The old mark is still there, so this month no longer has any rows.
+                rows.drop("run_month").limit(0).write.parquet(folder, mode="overwrite")
+            else:
+                write_note(self._spark, f"{folder}/_SUCCESS", "")
 
     def read(self) -> DataFrame:
         """The results of all finished months."""

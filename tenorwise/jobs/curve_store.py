@@ -13,10 +13,13 @@ from tenorwise.settings import DEFAULTS, Settings
 from tenorwise.sources.keyed_table import KeyedTable
 from tenorwise.sources.results import Results
 from tenorwise.sources.schemas import RESULTS
+from tenorwise.sources.table_layout import Partitioning
 
 # How far before a new quote the stored curves are searched for clean dates to start from.
 LOOKBACK_DAYS = 31
 
+BY_CURVE_AND_MONTH = Partitioning(by_hash="curve_id", by_month="obs_date")
+
 _QUOTES = f"{RESULTS['current_quotes']}, published_at timestamp"
 _CURVES = "curve_id string, obs_date date, yields array<double>, filled array<boolean>"
 
@@ -26,7 +29,7 @@ class QuoteStore:
 
     def __init__(self, results: Results, manifest: DataFrame, grid: TenorGrid):
         key, version = ("obs_date", "curve_id", "tenor"), ("published_at", "quote_id")
-        self.table = results.keyed("standing_quotes", _QUOTES, key, version)
+        self.table = results.keyed("standing_quotes", _QUOTES, key, version, BY_CURVE_AND_MONTH)
         self._manifest = manifest
         self._grid = grid
 
@@ -42,6 +45,19 @@ def _since(rows: DataFrame, spans: Lookup, start: str) -> DataFrame:
     return spans.join_to(recent, spread_by=None).where(f"obs_date >= {start}").select(rows.columns)
 
 
+def _read_since(table: KeyedTable, before: int | None, spans: Lookup, start: str) -> DataFrame:
+    """The stored rows from each curve's ``start`` on, gathered by curve.
+
+    An early start makes only its own curve's bucket be scanned that far back.
+    """
+    return table.read(
+        before,
+        narrow=lambda rows: spread(_since(rows, spans, start), "curve_id"),
+        near=spans.rows.select("curve_id", F.col(start).alias("obs_date")),
+        onward=True,
+    )
+
+
 class Reach:
     """The part of each curve's history that a batch of quotes can change.
 
@@ -59,7 +75,7 @@ class Reach:
             CURVE,
             context_from=earliest_day("context_from"),
         )
-        before = curves.read(commit, lambda rows: _since(rows, earliest, "context_from"))
+        before = _read_since(curves, commit, earliest, "context_from")
         earlier = "sort_array(collect_list(if(obs_date < changed_from, obs_date, NULL)), false)"
         start = f"coalesce(get({earlier}, {context - 1}), DATE '0001-01-01') AS context_from"
         spans = (
@@ -70,17 +86,21 @@ class Reach:
         starts = {name: earliest_day(name) for name in ("changed_from", "context_from")}
         self._spans = Lookup(spans, CURVE, **starts)
 
-    def curves(self, rows: DataFrame) -> DataFrame:
-        """Of ``rows``, which has few per curve, those of the curves that got new quotes."""
-        return self._spans.matching(rows)
-
     def changed(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` dated on or after their curve's earliest new quote."""
         return _since(rows, self._spans, "changed_from")
 
-    def with_context(self, rows: DataFrame) -> DataFrame:
-        """The same with the earlier rows that they depend on, gathered by curve."""
-        return spread(_since(rows, self._spans, "context_from"), "curve_id")
+    def read_changed(self, table: KeyedTable, before: int) -> DataFrame:
+        """The :meth:`changed` rows of ``table`` as they were ``before`` a commit."""
+        return _read_since(table, before, self._spans, "changed_from")
+
+    def read_with_context(self, table: KeyedTable) -> DataFrame:
+        """Its current changed rows, with the earlier rows that they depend on."""
+        return _read_since(table, None, self._spans, "context_from")
+
+    def read_curves(self, table: KeyedTable, before: int) -> DataFrame:
+        """Of a ``table`` with few rows per curve, those of the curves that got new quotes."""
+        return table.read(before, self._spans.matching, near=self._spans.rows)
 
 
 class CurveStore:
@@ -90,7 +110,9 @@ class CurveStore:
         self, results: Results, manifest: DataFrame, grid: TenorGrid, settings: Settings = DEFAULTS
     ):
         self.quotes = QuoteStore(results, manifest, grid)
-        self.table = results.keyed("standing_curves", _CURVES, ("obs_date", "curve_id"))
+        self.table = results.keyed(
+            "standing_curves", _CURVES, ("obs_date", "curve_id"), partitioning=BY_CURVE_AND_MONTH
+        )
         self._grid = grid
         self._settings = settings
 
@@ -98,9 +120,9 @@ class CurveStore:
         """Apply a batch of feed messages, with its effects on later fills and dropped dates."""
         arrived, context = self.quotes.merge(messages, commit), max(self._settings.fill_limit, 2)
         reach = Reach(arrived, self.table, commit, context)
-        quotes = self.quotes.table.read(narrow=reach.with_context)
+        quotes = reach.read_with_context(self.quotes.table)
         redone = reach.changed(clean_curves(quotes, self._grid, self._settings))
-        self.table.replace(self.table.read(commit, reach.changed), redone, commit)
+        self.table.replace(reach.read_changed(self.table, commit), redone, commit)
         return reach
 
     def refresh(self, messages: DataFrame) -> DataFrame:
@@ -108,5 +130,5 @@ class CurveStore:
         commit = self.table.next_commit()
         self.merge(messages, commit)
         changes = self.table.changes(commit)
-        old = self.table.read(before=commit).join(changes, self.table.key, "left_semi")
+        old = self.table.read(commit, near=changes).join(changes, self.table.key, "left_semi")
         return compare_curves(old, changes.where("NOT is_removed"), self._grid)

@@ -1,10 +1,18 @@
 """Jobs that merge a batch of news into a stored table. Repeating a merge changes nothing."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorwise.grid import CURVE, TenorGrid
-from tenorwise.operators.positions import deciding_changes, unknown_changes, upserted_positions
+from tenorwise.jobs.curve_store import BY_CURVE_AND_MONTH
+from tenorwise.operators.positions import (
+    as_opening_changes,
+    deciding_changes,
+    unknown_changes,
+    upserted_positions,
+)
 from tenorwise.operators.quotes import QUOTE_KEY, merge_download
 from tenorwise.operators.repricing import reprice
 from tenorwise.operators.scenarios import SCENARIO
@@ -20,7 +28,9 @@ class QuoteHistory:
     """Stored quotes, which fresh downloads extend and restate."""
 
     def __init__(self, results: Results):
-        self.table = results.keyed("quote_history", RESULTS["file_quotes"], QUOTE_KEY)
+        self.table = results.keyed(
+            "quote_history", RESULTS["file_quotes"], QUOTE_KEY, partitioning=BY_CURVE_AND_MONTH
+        )
 
     def open(self, quotes: DataFrame) -> None:
         """Start the history from ``quotes``, unless it exists already."""
@@ -33,6 +43,13 @@ class QuoteHistory:
         return outcomes
 
 
+class Turnover(NamedTuple):
+    """The versions of positions that ``left`` the book in a merge, and those that ``entered``."""
+
+    left: DataFrame
+    entered: DataFrame
+
+
 class Book:
     """Stored positions, kept current from a feed of upserts and deletes in any order.
 
@@ -41,31 +58,25 @@ class Book:
     """
 
     def __init__(self, results: Results):
-        schema = f"{INPUTS['positions']}, change_type string, changed_at timestamp, change_id long"
-        self.table = results.keyed("book", schema, ["position_id"])
+        self.table = results.keyed("book", RESULTS["book"], ["position_id"])
         self.quarantine = results.keyed(
             "quarantined_changes", INPUTS["position_changes"], ["change_id"]
         )
 
     def open(self, positions: DataFrame) -> None:
         """Start the book from ``positions``, unless it exists already."""
-        unchanged = (
-            "'upsert' AS change_type",
-            "timestamp(NULL) AS changed_at",
-            "bigint(NULL) AS change_id",
-        )
-        self.table.upsert(positions.selectExpr("*", *unchanged), commit=0)
+        self.table.upsert(as_opening_changes(positions), commit=0)
 
     def positions(self) -> DataFrame:
         """The positions that stand, each with its ``last_change_id``, or null if never changed."""
         return upserted_positions(self.table.read())
 
-    def merge(self, changes: DataFrame, commit: int | None = None) -> DataFrame:
-        """Apply a batch of changes, and return the portfolios that positions left or entered."""
+    def merge(self, changes: DataFrame, commit: int | None = None) -> Turnover:
+        """Apply those of a batch of changes that are newer than what is stored."""
         commit = self.table.next_commit() if commit is None else commit
         decided = Lookup(deciding_changes(changes), ["position_id"])
-        stored = self.table.read(before=commit, narrow=decided.matching)
-        old = stored.selectExpr("position_id", "struct(changed_at, change_id, portfolio_id) AS old")
+        stored = self.table.read(commit, decided.matching, near=decided.rows)
+        old = stored.selectExpr("position_id", "struct(*) AS old")
         newer = checkpoint(
             decided.rows.join(old, "position_id", "left").where(
                 "old.change_id IS NULL OR (changed_at, change_id) > (old.changed_at, old.change_id)"
@@ -76,40 +87,53 @@ class Book:
             lambda: self.table.upsert(newer, commit),
             lambda: self.quarantine.upsert(unknown_changes(changes), commit),
         )
-        portfolios = "explode(array_compact(array(portfolio_id, old.portfolio_id))) AS portfolio_id"
-        return newer.selectExpr(portfolios).distinct()
+        return Turnover(upserted_positions(newer.select("old.*")), upserted_positions(newer))
 
 
 class StoredPnl:
     """Stored scenario results per position, of which a refresh reprices only the changed ones.
 
-    ``curves`` holds the base ``yields`` and the ``scenarios``, which stand still.
+    ``curves`` holds the base ``yields`` and the ``scenarios``, which stand still. The positions
+    are kept in a :class:`Book` of their own, so changes may come late, repeated and in any order.
     """
 
     def __init__(self, results: Results, curves: DataFrame, grid: TenorGrid):
         self.table = results.keyed("position_pnl", RESULTS["scenario_pnl"], ["position_id"])
+        self.book = Book(Results(results.spark, results.path("priced_book")))
         self._curves = Lookup(curves, CURVE)
         self._grid = grid
 
     def open(self, positions: DataFrame) -> None:
         """Start from the results of ``positions``, unless results are stored already."""
         pnl = reprice(positions, self._curves, self._grid, by_portfolio=True)
-        self.table.upsert(pnl, commit=0)
+        side_by_side(
+            positions.sparkSession,
+            lambda: self.book.open(positions),
+            lambda: self.table.upsert(pnl, commit=0),
+        )
+
+    def _catch_up(self) -> None:
+        """Reprice what the book has accepted and the results lack, as after a failed refresh."""
+        for commit in range(self.table.next_commit(), self.book.table.next_commit()):
+            accepted = self.book.table.changes(commit)
+            repriced = reprice(upserted_positions(accepted), self._curves, self._grid)
+            self.table.upsert(repriced, commit, remove=accepted)
 
     def refresh(self, changes: DataFrame) -> DataFrame:
-        """Apply changes that are newer than the stored results.
+        """Apply those of ``changes`` that are newer than the stored results.
 
         Returns:
             The old and new count and total per scenario, for each portfolio and curve that held
             or holds a changed position.
         """
+        self._catch_up()
         commit = self.table.next_commit()
-        decided = Lookup(deciding_changes(changes), ["position_id"])
-        repriced = reprice(upserted_positions(decided.rows), self._curves, self._grid)
-        self.table.upsert(repriced, commit, remove=decided.rows)
+        self.book.merge(changes, commit)
+        self._catch_up()
+        accepted = self.book.table.changes(commit)
 
         # Untouched rows count on both sides, replaced ones only as old and added ones only as new.
-        touched = Lookup(decided.rows.selectExpr("position_id", "false AS is_new"), ["position_id"])
+        touched = Lookup(accepted.selectExpr("position_id", "false AS is_new"), ["position_id"])
         old = touched.join_to(self.table.read(before=commit), spread_by=None, how="left")
         added = self.table.changes(commit).where("NOT is_removed")
         return (

@@ -1,10 +1,15 @@
 """Intermediate results that are computed once and survive the loss of any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+_recorded: ContextVar[list[str] | None] = ContextVar("recorded_checkpoints", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, from ``spark.checkpoint.dir``.
@@ -25,7 +30,20 @@ def shared_folder(spark: SparkSession) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    if (folders := _recorded.get()) is not None:
+        folders.append(kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return kept
+
+
+@contextmanager
+def recorded_checkpoints() -> Iterator[list[str]]:
+    """A list that gets the folder of every checkpoint that is made inside the block."""
+    token = _recorded.set([])
+    try:
+        yield _recorded.get()
+    finally:
+        _recorded.reset(token)
 
 
 def checkpoint_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -2,13 +2,13 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenorwise.plans.lineage import shared_folder
+from tenorwise.plans.lineage import recorded_checkpoints, shared_folder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -30,10 +30,14 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def without_wildcards(path: str) -> str:
+    """``path`` with every character escaped that Hadoop would read as part of a pattern."""
+    return re.sub(r"([*?\[\]{}])", r"\\\1", path)
+
+
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders directly inside ``folder`` that a Spark job finished writing."""
-    literal = re.sub(r"([*?\[\]{}])", r"\\\1", folder)
-    system, pattern = _locate(spark, f"{literal}/*/_SUCCESS")
+    system, pattern = _locate(spark, f"{without_wildcards(folder)}/*/_SUCCESS")
     return [marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or []]
 
 
@@ -62,6 +66,36 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    system, located = _locate(spark, path)
+    stream = system.open(located)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+class OwnFolders:
+    """The folders inside ``root`` that this run has written, which alone it may remove again."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self._root = root
+        self._names: set[str] = set()
+
+    def add(self, *names: str) -> None:
+        """Note folders that were just written."""
+        self._names.update(names)
+
+    def remove_all_but(self, needed: Collection[str]) -> None:
+        """Remove the noted folders that are no longer ``needed``."""
+        for name in self._names.difference(needed):
+            system, located = _locate(self._spark, f"{self._root}/{name}")
+            system.delete(located, True)
+        self._names.intersection_update(needed)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder in the shared folder, removed with its scope or when the application ends."""
     folder = f"{_scope.get() or shared_folder(spark)}/tenorwise-{uuid.uuid4().hex}"
@@ -74,16 +108,18 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders made inside the block at its end, so that streams pile up none."""
+    """Remove the scratch folders and checkpoints made inside the block at its end."""
     folder = scratch_folder(spark)
     token = _scope.set(folder)
-    try:
-        yield
-    finally:
-        _scope.reset(token)
-        system, located = _locate(spark, folder)
-        system.delete(located, True)
-        system.cancelDeleteOnExit(located)
+    with recorded_checkpoints() as checkpoints:
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+            for made in (folder, *checkpoints):
+                system, located = _locate(spark, made)
+                system.delete(located, True)
+                system.cancelDeleteOnExit(located)
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:

@@ -1,30 +1,38 @@
 """Upserts and deletes on plain Parquet, for jobs that keep a stored table current."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenorwise.sources.folders import complete_subfolders
+from tenorwise.sources.folders import OwnFolders, complete_subfolders, read_note, write_note
 from tenorwise.sources.schemas import column_names
+from tenorwise.sources.table_layout import Layout, Part, Partitioning
 
-# After this many commits the table is written out whole, so that reads stay short.
-SNAPSHOT_EVERY = 16
+# After this many commits, they are folded into the parts that they touch.
+COMPACT_EVERY = 8
 
 
 def _all_rows(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _commit_folders(commits: Iterable[int]) -> list[str]:
+    return [f"commit={number}" for number in commits]
+
+
 class KeyedTable:
-    """A table stored as numbered commits, each holding only the keys that it changes.
+    """A partitioned table with a few numbered commits on top, each holding the keys it changes.
 
     A commit replaces all rows of its keys, and counts once Spark has finished writing it. So a
     failed write leaves the earlier state readable, and a commit that is offered again under its
     number is skipped, which makes replayed stream batches harmless. Key columns are never null.
-    There is one writer at a time. Folders older than the last two snapshots are no longer read, not
-    even by a replayed batch, and are left to the owner's retention rules.
+    There is one writer at a time.
+
+    Parts that no commit touches are never rewritten. Superseded folders stay for one more
+    compaction, for readers that are under way. Then this object removes those that it wrote itself;
+    those of earlier runs are left to the owner, who may delete all but the :meth:`live_folders`.
 
     With ``version`` columns a key has one row, and the greatest version wins instead of the last
     commit. Rows that may be out of date can then be stored without reading the table first.
@@ -37,71 +45,55 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         version: Sequence[str] = (),
+        partitioning: Partitioning | None = None,
     ):
         self.spark = spark
         self.folder = folder
-        self.schema = schema
         self.key = list(key)
         self.version = list(version)
         self.columns = column_names(schema)
-
-    def _finished(self, before: int | None = None) -> list[tuple[int, str]]:
-        """The numbers and kinds of the folders that make up a state, from the last snapshot on."""
-        names = (name.split("=") for name in complete_subfolders(self.spark, self.folder))
-        folders = sorted((int(number), kind) for kind, number in names)
-        folders = [folder for folder in folders if before is None or folder[0] < before]
-        snapshots = [place for place, (_, kind) in enumerate(folders) if kind == "snapshot"]
-        return folders[max(snapshots, default=0) :]
-
-    def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
-        paths = [f"{self.folder}/{kind}={number}" for number in numbers]
-        reader = self.spark.read.schema(f"{self.schema}, is_removed boolean, {kind} long")
-        return reader.option("basePath", self.folder).parquet(*paths)
+        self.partitioning = partitioning or Partitioning(by_hash=self.key[0])
+        self._stored = StructType.fromDDL(f"{schema}, is_removed boolean, commit long")
+        self._own = OwnFolders(spark, folder)
 
     def next_commit(self) -> int:
         """The number after that of the last finished commit; 0 for a new table."""
-        return max((number + 1 for number, _ in self._finished()), default=0)
-
-    def _layers(self, before: int | None) -> tuple[DataFrame, list[int]]:
-        """The last whole state, which is a snapshot or the first commit, and the commits since."""
-        folders = self._finished(before)
-        if not folders:
-            schema = StructType.fromDDL(f"{self.schema}, is_removed boolean, commit long")
-            return self.spark.range(0).select().to(schema).limit(0), []
-        (start, kind), *recent = folders
-        whole = self._scan(kind, [start]).withColumnRenamed(kind, "commit")
-        return whole, [number for number, _ in recent]
+        return max(self._state()[1], default=-1) + 1
 
     def read(
-        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] = _all_rows
+        self,
+        before: int | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = _all_rows,
+        near: DataFrame | None = None,
+        onward: bool = False,
     ) -> DataFrame:
-        """The current rows, or those from just ``before`` a commit.
+        """The current rows, or those from just ``before`` a recent commit.
 
-        ``narrow`` picks rows by their key. It is applied to the scans, ahead of any shuffle.
+        Args:
+            narrow: picks rows by their key. It is applied to the scans, ahead of any shuffle.
+            near: one or both partitioning columns of all keys that are wanted. Only their parts are
+                scanned, so rows of other keys may be missing or out of date.
+            onward: also scan the later months of those parts.
         """
-        whole, recent = self._layers(before)
-        by_key = Window.partitionBy(*self.key)
-        if not recent:
-            rows = narrow(whole)
+        oldest, newer = self._folders(before, near, onward)
+        if not newer:
+            rows = narrow(self._scan(oldest))
         elif self.version:
-            age = F.row_number().over(by_key.orderBy(*map(F.desc, self.version)))
-            rows = narrow(self.versions(before)).withColumn("age", age).where("age = 1")
+            rows = self._latest(narrow(self._scan(oldest + newer)))
         else:
-            newest = changed = narrow(self._scan("commit", recent))
-            if len(recent) > 1:
-                last = F.max("commit").over(by_key)
-                newest = changed.withColumn("last", last).where("commit = last").drop("last")
-            rows = narrow(whole).join(changed, self.key, "left_anti").unionByName(newest)
+            changed = narrow(self._scan(newer))
+            unchanged = narrow(self._scan(oldest)).join(changed, self.key, "left_anti")
+            rows = unchanged.unionByName(self._latest(changed) if len(newer) > 1 else changed)
         return rows.where("NOT is_removed").select(*self.columns)
 
-    def versions(self, before: int | None = None) -> DataFrame:
-        """The current rows among recently replaced ones. Unlike :meth:`read`, a plain scan."""
-        whole, recent = self._layers(before)
-        return whole.union(self._scan("commit", recent)) if recent else whole
+    def versions(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows among some replaced ones. Unlike :meth:`read`, a plain scan."""
+        oldest, newer = self._folders(before, near, onward=False)
+        return self._scan(oldest + newer)
 
     def changes(self, commit: int) -> DataFrame:
-        """What one commit wrote: new rows, and removed keys with ``is_removed`` set."""
-        return self._scan("commit", [commit]).drop("commit")
+        """What a recent commit wrote: new rows, and removed keys with ``is_removed`` set."""
+        return self._scan(_commit_folders([commit])).drop("commit")
 
     def upsert(self, rows: DataFrame, commit: int, remove: DataFrame | None = None) -> None:
         """Replace the keys in ``rows``, and delete those in ``remove`` that get no new rows."""
@@ -122,11 +114,105 @@ class KeyedTable:
         )
         self._commit(changes, commit)
 
+    def live_folders(self) -> set[str]:
+        """The folders within the table's own that the last two layouts and their commits need."""
+        layout, commits = self._state()
+        previous, earlier = self._state(before=layout.start - 1)
+        live = set(_commit_folders([*earlier, layout.start - 1, *commits]))
+        for kept in (previous, layout):
+            live |= {layer.folder for layer in kept.layers} | {f"compaction={kept.start}"}
+        return live | {folder.split("/")[0] for folder in live}
+
+    def _state(self, before: int | None = None) -> tuple[Layout, list[int]]:
+        """The last layout that ``before`` allows, and the commits on top of it."""
+        finished = {"commit": [], "compaction": []}
+        for name in complete_subfolders(self.spark, self.folder):
+            kind, number = name.split("=")
+            if before is None or int(number) <= before:
+                finished[kind].append(int(number))
+        layout = Layout()
+        if finished["compaction"]:
+            note = f"{self.folder}/compaction={max(finished['compaction'])}/layout.json"
+            layout = Layout.from_json(read_note(self.spark, note))
+        return layout, sorted(n for n in finished["commit"] if layout.start <= n != before)
+
+    def _folders(
+        self, before: int | None, near: DataFrame | None, onward: bool
+    ) -> tuple[list[str], list[str]]:
+        """The folders to scan: those that share no key, and those that may replace their rows."""
+        layout, commits = self._state(before)
+        if not layout.parts:
+            return _commit_folders(commits[:1]), _commit_folders(commits[1:])
+        parts = layout.parts if near is None else self._parts_near(layout, near, onward)
+        oldest = [layout.parts[part][0].folder for part in parts]
+        newer = [layer.folder for part in parts for layer in layout.parts[part][1:]]
+        return oldest, newer + _commit_folders(commits)
+
+    def _parts_near(self, layout: Layout, near: DataFrame, onward: bool) -> list[Part]:
+        by, every = self.partitioning, F.lit(None)
+        month = by.month() if by.by_month in near.columns else F.lit(0)
+        bucket = by.bucket(layout.buckets) if by.by_hash in near.columns else every
+        wanted = dict(near.groupBy(bucket).agg(F.collect_set(month)).collect())
+        onward = onward or by.by_month not in near.columns
+
+        def is_wanted(month: int, bucket: int) -> bool:
+            months = wanted.get(bucket) or wanted.get(None, [])
+            return any(first <= month for first in months) if onward else month in months
+
+        return [part for part in layout.parts if is_wanted(*part)]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.spark.range(0).select().to(self._stored).limit(0)
+        paths = (f"{self.folder}/{folder}" for folder in folders)
+        return self.spark.read.schema(self._stored).parquet(*paths)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        """Of each key, the row with the greatest version, or all rows of the last commit."""
+        order = self.version or ["commit"]
+        newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, order))
+        age = (F.row_number() if self.version else F.rank()).over(newest_first)
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
     def _commit(self, changes: DataFrame, commit: int) -> None:
-        finished = self._finished()
-        if any(number >= commit for number, _ in finished):
+        layout, commits = self._state()
+        if any(number >= commit for number in commits):
             return
-        changes.write.mode("overwrite").parquet(f"{self.folder}/commit={commit}")
-        if len(finished) + 1 >= SNAPSHOT_EVERY:
-            whole = self.read().withColumn("is_removed", F.lit(False))
-            whole.repartitionByRange(*self.key).write.parquet(f"{self.folder}/snapshot={commit}")
+        (folder,) = _commit_folders([commit])
+        numbered = changes.withColumn("commit", F.lit(commit).cast("long"))
+        numbered.write.mode("overwrite").parquet(f"{self.folder}/{folder}")
+        self._own.add(folder)
+        # The newest commit stays apart, since a replayed batch needs the state before it.
+        if len(commits) >= COMPACT_EVERY:
+            self._compact(layout, _commit_folders(commits), commit)
+            self._own.remove_all_but(self.live_folders())
+
+    def _compact(self, layout: Layout, commits: list[str], start: int) -> None:
+        by = self.partitioning
+        rewritten, buckets = layout.plan(_count_parts(self._scan(commits), by, layout.buckets))
+        kept = list(set(layout.layers) - set(rewritten))
+        rows = self._latest(self._scan([layer.folder for layer in rewritten] + commits))
+        rows = rows.select("*", by.month(), by.bucket(buckets))
+        # A removal must be remembered for as long as an older layer may have its key.
+        older_parts = {f"{layer.month}/{layer.bucket}" for layer in kept}
+        has_older = F.concat_ws("/", "_month", "_bucket").isin(older_parts)
+
+        folder = f"{self.folder}/compaction={start}"
+        (
+            rows.where(has_older | ~F.col("is_removed"))
+            .hint("rebalance", "_month", "_bucket")
+            .sortWithinPartitions("_month", "_bucket", *self.key)
+            .write.partitionBy("_month", "_bucket")
+            .parquet(f"{folder}/rows")
+        )
+        sizes = _count_parts(self._scan([f"compaction={start}/rows"]), by, buckets)
+        written = Layout.of(start, buckets, [(*part, start, size) for part, size in sizes.items()])
+        compacted = Layout.of(start, buckets, kept + written.layers)
+        write_note(self.spark, f"{folder}/layout.json", compacted.to_json())
+        write_note(self.spark, f"{folder}/_SUCCESS", "")
+        self._own.add(f"compaction={start}", *(layer.folder for layer in written.layers))
+
+
+def _count_parts(rows: DataFrame, by: Partitioning, buckets: int) -> dict[Part, int]:
+    counted = rows.select(by.month(), by.bucket(buckets)).groupBy("_month", "_bucket").count()
+    return {(month, bucket): count for month, bucket, count in counted.collect()}

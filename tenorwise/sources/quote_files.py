@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tenorwise.grid import STANDARD_GRID
+from tenorwise.plans.sizing import task_count
 from tenorwise.sources.folders import exists, make_folder
 from tenorwise.sources.schemas import INPUTS
 
@@ -26,6 +27,8 @@ TREASURY_SERIES = {
     "30Y": "DGS30",
 }
 
+BATCH_BYTES_PER_TASK = 128 << 20
+
 PORTABLE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9 ._()+-]{0,199}\.csv\z"
 
 
@@ -92,8 +95,12 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_reader(spark: SparkSession) -> DataStreamReader:
-    """A reader of landing files. By default Spark would skip those that carry an old file date."""
-    return spark.readStream.option("maxFileAge", "36500d")
+    """A reader of landing files, which works off a backlog in batches of a bounded size.
+
+    By default Spark would skip files that carry an old file date.
+    """
+    batch_bytes = BATCH_BYTES_PER_TASK * task_count(spark)
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
 
 
 def stream_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenorwise.sources.folders import is_complete, scratch_folder
 from tenorwise.sources.keyed_table import KeyedTable
 from tenorwise.sources.schemas import RESULTS, column_names
+from tenorwise.sources.table_layout import Partitioning
 
 
 class MissingResultError(FileNotFoundError):
@@ -19,7 +21,8 @@ class MissingResultError(FileNotFoundError):
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions together, so that small ones share the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
         return [action.result() for action in running]
 
 
@@ -51,10 +54,15 @@ class Results:
         side_by_side(self.spark, *(partial(self._write, *table) for table in tables.items()))
 
     def keyed(
-        self, name: str, schema: str, key: Sequence[str], version: Sequence[str] = ()
+        self,
+        name: str,
+        schema: str,
+        key: Sequence[str],
+        version: Sequence[str] = (),
+        partitioning: Partitioning | None = None,
     ) -> KeyedTable:
         """The table ``name`` as one that is updated by key instead of being overwritten."""
-        return KeyedTable(self.spark, self.path(name), schema, key, version)
+        return KeyedTable(self.spark, self.path(name), schema, key, version, partitioning)
 
     def _write(self, name: str, rows: DataFrame) -> None:
         rows.select(*column_names(RESULTS[name])).write.mode("overwrite").parquet(self.path(name))

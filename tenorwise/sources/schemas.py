@@ -36,6 +36,7 @@ RESULTS = {
     "current_quotes": f"{_QUOTE_KEY}, quote_id long, yield_pct double, status string",
     "quarantined_quotes": f"{INPUTS['yield_quotes']}, reason string",
     "file_quotes": f"{_QUOTE_KEY}, yield_pct double",
+    "merged_quotes": f"{_QUOTE_KEY}, yield_pct double",
     "absent_files": "curve_id string, tenor string, file_name string",
     "quarantined_lines": "file_name string, line_no int, line string, reason string",
     "lost_curves": "curve_id string, tenor string, file_name string, reason string",
@@ -83,6 +84,8 @@ RESULTS = {
         " convexity double"
     ),
     "rejected_positions": f"{INPUTS['positions']}, status string",
+    "book": f"{INPUTS['positions']}, change_type string, changed_at timestamp, change_id long",
+    "quarantined_changes": f"{INPUTS['position_changes']}, reason string",
     # Repricing
     "scenario_pnl": (
         f"position_id long, {_SCENARIO}, portfolio_id long, curve_id string, instrument string,"
@@ -94,6 +97,10 @@ RESULTS = {
         f"portfolio_id long, curve_id string, {_SCENARIO}, base_date date, position_count long,"
         f" {_PNL}"
     ),
+    "close_summary": (
+        "portfolio_id long, rejected_count long, unstressed_count long, stressed_count long,"
+        " opening_price double, market_pnl double, closing_price double, stress_loss double"
+    ),
 }
 
 

@@ -1,0 +1,92 @@
+"""How a keyed table is cut into parts, and which folders hold each part."""
+
+import json
+from collections import Counter
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import NamedTuple, Self
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ROWS_PER_PART = 1_000_000
+
+# A month number and a hash bucket.
+Part = tuple[int, int]
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """The key columns that decide a row's part: one by its hash, and perhaps a date by month."""
+
+    by_hash: str
+    by_month: str | None = None
+
+    def month(self) -> Column:
+        day = self.by_month
+        return (F.year(day) * 100 + F.month(day) if day else F.lit(0)).alias("_month")
+
+    def bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.by_hash), F.lit(buckets)).cast("int").alias("_bucket")
+
+
+class Layer(NamedTuple):
+    """The ``rows`` of one part that one ``compaction`` wrote."""
+
+    month: int
+    bucket: int
+    compaction: int
+    rows: int
+
+    @property
+    def folder(self) -> str:
+        return f"compaction={self.compaction}/rows/_month={self.month}/_bucket={self.bucket}"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The state just before the commit ``start``, as each part's layers from the oldest on."""
+
+    start: int = 0
+    buckets: int = 1
+    parts: Mapping[Part, list[Layer]] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, start: int, buckets: int, layers: list) -> Self:
+        parts: dict[Part, list[Layer]] = {}
+        for layer in sorted(map(Layer._make, layers)):
+            parts.setdefault((layer.month, layer.bucket), []).append(layer)
+        return cls(start, buckets, parts)
+
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        return cls.of(**json.loads(text))
+
+    def to_json(self) -> str:
+        return json.dumps({"start": self.start, "buckets": self.buckets, "layers": self.layers})
+
+    @property
+    def layers(self) -> list[Layer]:
+        return [layer for layers in self.parts.values() for layer in layers]
+
+    def plan(self, pending: Mapping[Part, int]) -> tuple[list[Layer], int]:
+        """The layers to rewrite with the ``pending`` rows of each part, and the buckets to use.
+
+        A layer is rewritten only with at least half as many newer rows, so each row is rewritten a
+        logarithmic number of times. All is dealt out afresh when the buckets have grown fourfold.
+        """
+        by_month = Counter()
+        for (month, _), rows in [*pending.items(), *((one[:2], one.rows) for one in self.layers)]:
+            by_month[month] += rows
+        wanted = max(by_month.values(), default=0) // ROWS_PER_PART + 1
+        if wanted >= 4 * self.buckets or not self.parts:
+            return self.layers, wanted
+
+        rewritten = []
+        for part, gathered in pending.items():
+            for layer in reversed(self.parts.get(part, [])):
+                if layer.rows > 2 * gathered:
+                    break
+                rewritten.append(layer)
+                gathered += layer.rows
+        return rewritten, self.buckets

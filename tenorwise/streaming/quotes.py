@@ -13,7 +13,7 @@ from tenorwise.functions.times import (
     utc_hour,
 )
 from tenorwise.grid import CURVE, TenorGrid
-from tenorwise.jobs.curve_store import QuoteStore
+from tenorwise.jobs.curve_store import BY_CURVE_AND_MONTH, QuoteStore
 from tenorwise.operators.downloads import Download
 from tenorwise.operators.quotes import listed_series
 from tenorwise.plans.joins import Lookup
@@ -21,6 +21,7 @@ from tenorwise.plans.lineage import checkpoint
 from tenorwise.settings import DEFAULTS, Settings
 from tenorwise.sources.results import Results, side_by_side
 from tenorwise.sources.schemas import RESULTS
+from tenorwise.sources.table_layout import Partitioning
 from tenorwise.streaming.job import StreamingJob
 
 
@@ -70,7 +71,7 @@ class FileCoverage(StreamingJob):
         )
         touched = Lookup(arrived.select("curve_id").distinct(), CURVE)
         coverage = (
-            self._coverage.read(before=commit, narrow=touched.matching)
+            self._coverage.read(commit, touched.matching, near=touched.rows)
             .drop("usable")
             .unionByName(arrived)
             .groupBy("curve_id", "obs_date")
@@ -105,16 +106,18 @@ class HourlyBars(StreamingJob):
             "obs_date date, hour_start timestamp, series_id string, quote_id long,"
             " published_at timestamp, yield_pct double",
             ["obs_date", "quote_id"],
+            partitioning=Partitioning(by_hash="quote_id", by_month="obs_date"),
         )
         self._bars = results.keyed(
             "bars",
-            "curve_id string, tenor string, hour_start timestamp, quote_count long,"
+            "obs_date date, curve_id string, tenor string, hour_start timestamp, quote_count long,"
             " open_pct double, high_pct double, low_pct double, close_pct double",
-            ["hour_start", "curve_id", "tenor"],
+            ["obs_date", "hour_start", "curve_id", "tenor"],
+            partitioning=BY_CURVE_AND_MONTH,
         )
 
     def merge(self, batch: DataFrame, commit: int) -> None:
-        bar = ["hour_start", "series_id"]
+        bar = ["obs_date", "hour_start", "series_id"]
         ticks = batch.where(F.col("obs_date") == utc_date("published_at")).withColumns(
             {"hour_start": utc_hour("published_at"), "yield_pct": parse_yield(F.col("value_text"))}
         )
@@ -123,7 +126,8 @@ class HourlyBars(StreamingJob):
 
         hours = self._ticks.changes(commit).select("obs_date", "hour_start").distinct()
         touched = Lookup(hours, ["hour_start"], earliest=earliest_day("obs_date"))
-        recent = self._ticks.versions().where(from_day("obs_date", touched.metrics["earliest"]))
+        stored = self._ticks.versions(near=touched.rows)
+        recent = stored.where(from_day("obs_date", touched.metrics["earliest"]))
         tick = F.struct("published_at", "quote_id", "yield_pct")
         bars = (
             touched.matching(recent, "quote_id")
@@ -142,7 +146,7 @@ class HourlyBars(StreamingJob):
         self._bars.upsert(bars, commit)
 
     def read(self) -> DataFrame:
-        return self._bars.read()
+        return self._bars.read().drop("obs_date")
 
 
 class FeedOutages(StreamingJob):
@@ -170,7 +174,7 @@ class FeedOutages(StreamingJob):
             .agg(*ends)
             .select("series_id", "alive_from", "silent_from")
         )
-        stored = self._spells.read(before=commit).join(arrived, "series_id", "left_semi")
+        stored = self._spells.read(commit, near=arrived).join(arrived, "series_id", "left_semi")
         by_time = Window.partitionBy("series_id").orderBy("alive_from")
         last_sign = F.max("silent_from").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
         silence = F.unix_micros("alive_from") - F.unix_micros(last_sign)

@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenorwise.functions.numbers import sums
 from tenorwise.functions.parsing import parse_yield
 from tenorwise.functions.times import earliest_day, from_day, utc_date
 from tenorwise.grid import CURVE, TenorGrid
-from tenorwise.jobs.curve_store import CurveStore
+from tenorwise.jobs.curve_store import BY_CURVE_AND_MONTH, CurveStore
 from tenorwise.jobs.merges import Book
 from tenorwise.operators.curves import last_two_curves
 from tenorwise.operators.factors import daily_changes, factor_scores, with_changes
@@ -17,18 +18,28 @@ from tenorwise.operators.valuation import book_totals, mark_portfolios, value_po
 from tenorwise.plans.joins import Lookup
 from tenorwise.plans.lineage import checkpoint
 from tenorwise.settings import DEFAULTS, Settings
+from tenorwise.sources.keyed_table import KeyedTable
 from tenorwise.sources.results import Results
 from tenorwise.sources.saved_stages import read_model
+from tenorwise.sources.schemas import INPUTS
+from tenorwise.sources.table_layout import Partitioning
 from tenorwise.streaming.job import StreamingJob
 
 # A score must pass a training extreme by this much to count as beyond it.
 EXTREME_MARGIN = 1e-6
 
+# Taking an amount as large as this out of a total could leave an error of a hundredth of a cent.
+LARGEST_STEP = 1e12
+
+_COUNTS = ("valued_count", "rejected_count")
+_AMOUNTS = ("net_notional", "price", "dv01")
+
 
 class PortfolioMarks(StreamingJob):
     """Keeps each portfolio's value, DV01 and one-day result current as quotes arrive.
 
-    Only positions on curves whose last two clean dates changed are valued again.
+    Only positions on curves whose last two clean dates changed are valued again. The book is
+    stored by curve when the job first starts, so that the other positions are not even read.
     """
 
     def __init__(
@@ -40,7 +51,8 @@ class PortfolioMarks(StreamingJob):
         settings: Settings = DEFAULTS,
     ):
         super().__init__(results)
-        self._positions = positions
+        self._book = results.keyed("positions", INPUTS["positions"], ["curve_id", "position_id"])
+        self._book.upsert(positions.where("curve_id IS NOT NULL"), commit=0)
         self._grid = grid
         self._curves = CurveStore(results, manifest, grid, settings)
         self._latest = results.keyed(
@@ -58,13 +70,14 @@ class PortfolioMarks(StreamingJob):
 
     def merge(self, batch: DataFrame, commit: int) -> None:
         reach = self._curves.merge(batch, commit)
-        latest = last_two_curves(self._curves.table.read(narrow=reach.with_context))
-        self._latest.replace(self._latest.read(commit, reach.curves), latest, commit)
+        latest = last_two_curves(reach.read_with_context(self._curves.table))
+        self._latest.replace(reach.read_curves(self._latest, commit), latest, commit)
 
         moved = Lookup(self._latest.changes(commit), CURVE)
         if not moved.is_empty:
-            valued = value_positions(self._positions, moved, self._grid).where("NOT is_removed")
-            marked = self._marks.read(before=commit).select(*self._marks.key)
+            held = self._book.read(near=moved.rows)
+            valued = value_positions(held, moved, self._grid).where("NOT is_removed")
+            marked = self._marks.read(commit, near=moved.rows).select(*self._marks.key)
             withdrawn = moved.join_to(marked, "portfolio_id").where("is_removed")
             self._marks.upsert(mark_portfolios(valued, self._grid), commit, remove=withdrawn)
 
@@ -100,11 +113,12 @@ class FactorAlerts(StreamingJob):
             "curve_id string, obs_date date, pc int, score double, sigmas double,"
             " beyond_extreme boolean",
             ["obs_date", "curve_id", "pc"],
+            partitioning=BY_CURVE_AND_MONTH,
         )
 
     def merge(self, batch: DataFrame, commit: int) -> None:
         reach = self._curves.merge(batch, commit)
-        history = with_changes(self._curves.table.read(narrow=reach.with_context), self._grid)
+        history = with_changes(reach.read_with_context(self._curves.table), self._grid)
         beyond = F.expr("greatest(score - hist_max, hist_min - score)") > EXTREME_MARGIN
         alerts = (
             factor_scores(reach.changed(daily_changes(history)), self._model, self._grid)
@@ -112,7 +126,7 @@ class FactorAlerts(StreamingJob):
             .join(self._extremes, ["curve_id", "pc"])
             .withColumn("beyond_extreme", beyond)
         )
-        self._alerts.replace(self._alerts.read(commit, reach.changed), alerts, commit)
+        self._alerts.replace(reach.read_changed(self._alerts, commit), alerts, commit)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -121,7 +135,9 @@ class FactorAlerts(StreamingJob):
 class BookRisk(StreamingJob):
     """Keeps each portfolio's counts, value and DV01 current as its positions change.
 
-    The totals of changed portfolios are summed afresh, so rounding errors never build up.
+    Only the old and new versions of changed positions are valued, and their difference is added to
+    the stored totals. A portfolio is summed afresh if an amount leaves it that is large enough to
+    have swallowed the cents of the others.
     """
 
     feeds = ("position_changes",)
@@ -141,9 +157,29 @@ class BookRisk(StreamingJob):
         self._totals.upsert(book_totals(self._book.positions(), self._base, grid), commit=0)
 
     def merge(self, batch: DataFrame, commit: int) -> None:
-        changed = Lookup(self._book.merge(batch, commit), ["portfolio_id"])
-        held = changed.matching(self._book.positions(), "position_id")
-        self._totals.upsert(book_totals(held, self._base, self._grid), commit, remove=changed.rows)
+        turnover = self._book.merge(batch, commit)
+        left, entered = (book_totals(side, self._base, self._grid) for side in turnover)
+        is_lossy = F.greatest(*map(F.abs, _AMOUNTS)) >= LARGEST_STEP
+        undone = left.withColumns({name: -F.col(name) for name in (*_COUNTS, *_AMOUNTS)})
+        steps = Lookup(
+            undone.withColumn("is_lossy", is_lossy).unionByName(entered, allowMissingColumns=True),
+            ["portfolio_id"],
+            any_lossy=F.bool_or("is_lossy"),
+        )
+        stored = self._totals.read(commit, steps.matching, near=steps.rows)
+        totals = (
+            steps.rows.unionByName(stored, allowMissingColumns=True)
+            .groupBy("portfolio_id")
+            .agg(*sums(*_COUNTS, *_AMOUNTS))
+            .where("valued_count + rejected_count > 0")
+            .withColumns({name: F.expr(f"if(valued_count = 0, 0, {name})") for name in _AMOUNTS})
+        )
+        if steps.metrics["any_lossy"]:
+            lossy = Lookup(steps.rows.where("is_lossy"), ["portfolio_id"])
+            held = lossy.matching(self._book.positions(), "position_id")
+            afresh = book_totals(held, self._base, self._grid)
+            totals = lossy.join_to(totals, None, "left_anti").unionByName(afresh)
+        self._totals.upsert(totals, commit, remove=steps.rows)
 
     def read(self) -> DataFrame:
         return self._totals.read()
@@ -182,11 +218,13 @@ class TradeMarks(StreamingJob):
             "benchmark_quotes",
             f"day date, curve_id string, obs_date date, {quote}",
             ["day", "quote_id"],
+            partitioning=Partitioning(by_hash="quote_id", by_month="day"),
         )
         self._trades = results.keyed(
             "trade_marks",
             f"day date, curve_id string, trade_id long, traded_at timestamp, {quote}",
             ["day", "trade_id"],
+            partitioning=Partitioning(by_hash="trade_id", by_month="day"),
         )
 
     def merge(self, batch: DataFrame, commit: int) -> None:
@@ -201,12 +239,13 @@ class TradeMarks(StreamingJob):
         dealt = batch.where("trade_id IS NOT NULL").withColumn("day", utc_date("traded_at"))
         days = _days_to_stamp(dealt, self._quotes.changes(commit))
 
-        def on_those_days(rows: DataFrame, row_id: str) -> DataFrame:
+        def on_those_days(table: KeyedTable, before: int | None, row_id: str) -> DataFrame:
+            rows = table.versions(before, near=days.rows)
             return days.join_to(rows.where(from_day("day", days.metrics["earliest"])), row_id)
 
-        stored = on_those_days(self._trades.versions(before=commit), "trade_id").where("is_open")
+        stored = on_those_days(self._trades, commit, "trade_id").where("is_open")
         trades = checkpoint(stored.select(*trade).union(dealt.select(*trade)).distinct())
-        quotes = on_those_days(self._quotes.versions(), "quote_id")
+        quotes = on_those_days(self._quotes, None, "quote_id")
         self._trades.upsert(stamp_trades(trades, quotes), commit)
 
     def read(self) -> DataFrame:
