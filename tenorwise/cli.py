@@ -31,7 +31,14 @@ def _run(arguments: argparse.Namespace) -> None:
         manifest=optional("series_manifest", arguments.manifest) or treasury_manifest(spark),
         positions=optional("positions", arguments.positions),
         market_events=optional("market_events", arguments.events),
-        settings=Settings(arguments.min_tenors, arguments.fill_limit, arguments.components),
+        settings=Settings(
+            arguments.min_tenors,
+            arguments.fill_limit,
+            arguments.components,
+            tuple(arguments.sigma_multiples),
+            tuple(arguments.key_scenarios),
+            tuple(arguments.charted_tenors),
+        ),
         strict=arguments.strict,
     ).run(arguments.stage, arguments.resume)
 
@@ -52,6 +59,11 @@ def _list(arguments: argparse.Namespace) -> None:
         print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _scenario(text: str) -> tuple[int, str]:
+    pc, shock_type = text.split(":")
+    return int(pc), shock_type
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tenorwise", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -65,11 +77,20 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--tenors", help="Parquet table of tenors (default: 1M to 30Y)")
     run.add_argument("--events", help="Parquet table of market events for the history chart")
     run.add_argument("--stage", action="append", choices=STAGES, help="run only this stage")
-    run.add_argument("--resume", action="store_true", help="skip the stages that are finished")
+    run.add_argument("--resume", action="store_true", help="skip the stages that are up to date")
     run.add_argument("--strict", action="store_true", help="stop on any unusable input")
     run.add_argument("--min-tenors", type=int, default=DEFAULTS.min_tenors)
     run.add_argument("--fill-limit", type=int, default=DEFAULTS.fill_limit)
     run.add_argument("--components", type=int, default=DEFAULTS.components)
+    run.add_argument("--sigma-multiples", type=float, nargs="+", default=DEFAULTS.sigma_multiples)
+    run.add_argument("--charted-tenors", nargs="+", default=DEFAULTS.charted_tenors)
+    run.add_argument(
+        "--key-scenarios",
+        type=_scenario,
+        nargs="+",
+        default=DEFAULTS.key_scenarios,
+        help="the scenarios to attribute, each like 1:2-sigma",
+    )
 
     query = commands.add_parser("query", help="run one ready-made job on a folder of tables")
     query.set_defaults(action=_query)

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorwise.grid import TenorGrid
-from tenorwise.operators.curves import HEADLINE_TENORS
 from tenorwise.operators.events import events_in_range
 from tenorwise.operators.factors import explained_variance, loadings_report
 from tenorwise.operators.pnl_reports import instrument_attribution, pnl_grid
 from tenorwise.operators.scenarios import curve_fan
+from tenorwise.settings import DEFAULTS, Settings
 from tenorwise.sources.results import Results, side_by_side
 from tenorwise.sources.saved_stages import read_base_curves, read_model, read_shifts
 
@@ -36,7 +36,10 @@ def count_by_curve(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
 
 
 def publish_reports(
-    results: Results, grid: TenorGrid, market_events: DataFrame | None = None
+    results: Results,
+    grid: TenorGrid,
+    market_events: DataFrame | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Overwrite one folder per report under ``reports``; nothing is written if an input is absent.
 
@@ -48,14 +51,15 @@ def publish_reports(
     model = read_model(results, grid).rows
     clean_dates = curves.where(F.col("tenor") == grid.labels[0])
     events = _default_events(results) if market_events is None else market_events
+    charted = curves.where(F.col("tenor").isin(*settings.charted_tenors))
     reports = {
-        "tenor_history": curves.where(F.col("tenor").isin(*HEADLINE_TENORS)).drop("filled"),
+        "tenor_history": charted.drop("filled"),
         "events_in_range": events_in_range(clean_dates, events),
         "loadings_report": loadings_report(model, grid),
         "explained_variance": explained_variance(model),
         "curve_fan": curve_fan(base, shifts, grid),
         "pnl_grid": pnl_grid(pnl),
-        "key_scenario_attribution": instrument_attribution(pnl),
+        "key_scenario_attribution": instrument_attribution(pnl, settings.key_scenarios),
     }
 
     def publish(name: str, rows: DataFrame) -> tuple[str, DataFrame]:
@@ -65,3 +69,29 @@ def publish_reports(
 
     published = side_by_side(results.spark, *(partial(publish, *item) for item in reports.items()))
     return count_by_curve(dict(published), "report")
+
+
+def setting_totals(results: Results) -> DataFrame:
+    """Counts and totals of the three saved results that shock sizes and report choices decide.
+
+    There is a row per ``result``, curve, portfolio if any, and scenario or tenor as ``item``.
+    """
+
+    def totals(name: str, rows: DataFrame, item: str, measure: str) -> DataFrame:
+        owner = "portfolio_id" if "portfolio_id" in rows.columns else "bigint(NULL) AS portfolio_id"
+        return (
+            rows.selectExpr(f"'{name}' AS result", "curve_id", owner, f"{item} AS item", measure)
+            .groupBy("result", "curve_id", "portfolio_id", "item")
+            .agg(F.count("*").alias("row_count"), F.sum(measure).alias("total"))
+        )
+
+    def report(name: str) -> DataFrame:
+        return results.spark.read.parquet(results.path(f"reports/{name}"))
+
+    scenario = "concat(pc, '|', shock_type)"
+    instruments = report("key_scenario_attribution").where("NOT is_total")
+    return (
+        totals("calibrate_scenarios", results.read("scenario_shifts"), scenario, "shift_bps")
+        .union(totals("key_scenario_attribution", instruments, scenario, "pnl_thousands"))
+        .union(totals("tenor_history", report("tenor_history"), "tenor", "yield_pct"))
+    )

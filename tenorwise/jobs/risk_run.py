@@ -1,14 +1,13 @@
 """The whole risk job as saved stages, from quotes and positions to scenario results.
 
 Every stage reads what earlier stages saved and replaces its own tables. Any stage can therefore
-be run by itself, and a stopped run can be resumed.
+be run by itself, and a run can be resumed after a stop or after a change of inputs or settings.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import takewhile
-from typing import Self
+from functools import partial, reduce
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
@@ -20,14 +19,14 @@ from tenorwise.jobs.loading import load_downloads, screen_positions
 from tenorwise.jobs.run_log import RunLog
 from tenorwise.operators import cleaning, factors, scenarios
 from tenorwise.operators.curves import base_curves_by_tenor
-from tenorwise.operators.positions import POSITION_COLUMNS, standard_book
+from tenorwise.operators.positions import standard_positions
 from tenorwise.operators.quotes import current_quotes
 from tenorwise.operators.repricing import apply_scenarios, pnl_totals
 from tenorwise.operators.valuation import SLEEVE, value_positions
 from tenorwise.plans.joins import Lookup
 from tenorwise.plans.lineage import checkpoint
 from tenorwise.settings import DEFAULTS, Settings
-from tenorwise.sources import saved_stages
+from tenorwise.sources import fingerprints, saved_stages
 from tenorwise.sources.quote_files import require_folder
 from tenorwise.sources.results import Results, side_by_side
 from tenorwise.sources.tables import Tables
@@ -41,7 +40,31 @@ CORE_STAGES = {
     "value_positions": ("valued_positions", "dv01"),
     "reprice_scenarios": ("scenario_pnl", "total_pnl"),
 }
-STAGES = ("load_quote_files", *CORE_STAGES, "sum_portfolios", "publish_reports", "export_csv")
+
+
+class Needs(NamedTuple):
+    """The ``stages`` whose tables a stage reads, and the ``inputs`` and settings that it takes."""
+
+    stages: Sequence[str] = ()
+    inputs: Sequence[str] = ()
+
+
+NEEDS = {
+    "load_quote_files": Needs([], ["grid", "downloads", "manifest", "strict"]),
+    "clean_yield_curves": Needs(
+        ["load_quote_files"], ["grid", "quotes", "min_tenors", "fill_limit"]
+    ),
+    "fit_curve_factors": Needs(["clean_yield_curves"], ["components"]),
+    "calibrate_scenarios": Needs(["fit_curve_factors"], ["sigma_shocks"]),
+    "value_positions": Needs(["clean_yield_curves"], ["positions", "strict"]),
+    "reprice_scenarios": Needs(["calibrate_scenarios", "value_positions"]),
+    "sum_portfolios": Needs(["reprice_scenarios"]),
+    "publish_reports": Needs(
+        ["reprice_scenarios"], ["market_events", "key_scenarios", "charted_tenors"]
+    ),
+    "export_csv": Needs(["reprice_scenarios"]),
+}
+STAGES = tuple(NEEDS)
 
 
 @dataclass(frozen=True)
@@ -54,6 +77,8 @@ class RiskRun:
         positions: the book. Without it, the standard book is held on every curve.
         market_events: dated events for the history chart, if any.
         strict: stop on an absent file, a bad line or a rejected position.
+        by_portfolio: save each portfolio's positions together. That takes a shuffle of the book,
+            and pays if their scenario results will be summed.
     """
 
     results: Results
@@ -65,6 +90,7 @@ class RiskRun:
     market_events: DataFrame | None = None
     settings: Settings = DEFAULTS
     strict: bool = False
+    by_portfolio: bool = True
 
     @classmethod
     def from_feed(cls, tables: Tables, output_dir: str | None = None, **inputs: object) -> Self:
@@ -79,30 +105,44 @@ class RiskRun:
     def run(self, stages: Sequence[str] | None = None, resume: bool = False) -> None:
         """Run all stages or the named ones, and stop at the first that fails.
 
-        With ``resume``, the leading stages that an earlier attempt finished are not run again.
+        With ``resume``, a stage is skipped if an earlier attempt finished it with the same inputs
+        and settings, and no stage that it reads has been run since.
         """
         stages = list(stages or self.stages())
         if unknown := set(stages) - set(self.stages()):
             raise ValueError(f"unknown stages {sorted(unknown)}; this run has {self.stages()}")
-        log = RunLog(self.results)
-        if resume:
-            stages = stages[len(list(takewhile(self._is_saved, log.finished(stages)))) :]
         if "load_quote_files" in stages:
             if self.downloads is None or self.manifest is None:
                 raise ValueError("give either quotes, or a download folder and its manifest")
             require_folder(self.results.spark, self.downloads)
+        log = RunLog(self.results)
         for stage in stages:
-            log.run(stage, getattr(self, stage))
-
-    def _is_saved(self, stage: str) -> bool:
-        return stage not in CORE_STAGES or self.results.has(CORE_STAGES[stage][0])
+            basis = partial(self._basis, stage)
+            if not (resume and stage in self.finished(log) and log.rests_on(stage, basis)):
+                log.run(stage, getattr(self, stage), basis)
+
+    def finished(self, log: RunLog | None = None) -> dict[str, int]:
+        """The stages whose saved tables stand, each with the attempt that wrote them."""
+        own = self.stages()
+        saved = [s for s in own if s not in CORE_STAGES or self.results.has(CORE_STAGES[s][0])]
+        sources = {stage: [name for name in NEEDS[stage].stages if name in own] for stage in saved}
+        return (log or RunLog(self.results)).finished(sources)
+
+    def _basis(self, stage: str) -> dict[str, str]:
+        def described(name: str) -> str:
+            value = getattr(self if hasattr(self, name) else self.settings, name)
+            if name == "downloads":
+                return fingerprints.of_files(self.results.spark, [value])
+            return fingerprints.of_table(value) if isinstance(value, DataFrame) else repr(value)
+
+        return {name: described(name) for name in NEEDS[stage].inputs}
 
     def control_totals(self) -> DataFrame:
         """Per core stage, a count and total of its saved rows, and the attempt that wrote them.
 
-        The attempt is null if an earlier stage has been run again since.
+        The attempt is null if a stage that it reads has been run again since.
         """
-        finished = RunLog(self.results).finished(list(CORE_STAGES))
+        finished = self.finished()
         totals = (
             self.results.read(table).selectExpr(
                 f"{place} AS stage_ord",
@@ -154,10 +194,8 @@ class RiskRun:
     def value_positions(self) -> None:
         """Save the base curves, the valued positions and the rejected ones."""
         base = Lookup(saved_stages.read_latest_curves(self.results, self.grid), CURVE)
-        book = self.positions
-        if book is None:
-            book = standard_book(base.rows).select(*POSITION_COLUMNS)
-        valued = value_positions(book, base, self.grid, by_portfolio=True)
+        book = standard_positions(base.rows) if self.positions is None else self.positions
+        valued = value_positions(book, base, self.grid, self.by_portfolio)
         side_by_side(
             self.results.spark,
             lambda: self.results.write(valued_positions=valued),
@@ -187,7 +225,7 @@ class RiskRun:
 
     def publish_reports(self) -> None:
         """Publish the tables behind the charts."""
-        publishing.publish_reports(self.results, self.grid, self.market_events)
+        publishing.publish_reports(self.results, self.grid, self.market_events, self.settings)
 
     def export_csv(self) -> None:
         """Export the saved results as CSV."""

@@ -77,17 +77,22 @@ class Market:
     def scores(self) -> DataFrame:
         return factors.factor_scores(self.changes, self._fitted, self.grid, self.keys)
 
+    @cached_property
+    def residuals(self) -> DataFrame:
+        return factors.factor_residuals(self.changes, self.model, self.grid)
+
     @cached_property
     def shock_summary(self) -> DataFrame:
         return scenarios.shock_summary(self.scores, self.keys)
 
     @cached_property
     def sigma_shifts(self) -> DataFrame:
-        return scenarios.sigma_shifts(self.model, self.grid, self.keys)
+        return scenarios.sigma_shifts(self.model, self.grid, self.keys, self.settings)
 
     @cached_property
     def shifts(self) -> DataFrame:
-        return scenarios.calibrate_shifts(self.model, self.shock_summary, self.grid, self.keys)
+        summary = self.shock_summary
+        return scenarios.calibrate_shifts(self.model, summary, self.grid, self.keys, self.settings)
 
     def base_with(self, shifts: DataFrame) -> DataFrame:
         """The base curves that have ``shifts``, each with them in its array ``scenarios``."""

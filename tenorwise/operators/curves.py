@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from tenorwise.functions.arrow import to_lists, to_matrix
 from tenorwise.functions.interpolation import interpolate, locate, tenor_weights
 from tenorwise.grid import CURVE, TenorGrid
-
-# The tenors shown on the history chart.
-HEADLINE_TENORS = ("2Y", "5Y", "10Y", "30Y")
+from tenorwise.settings import DEFAULTS
 
 
 def base_curves(curves: DataFrame, keys: Sequence[str] = CURVE) -> DataFrame:
@@ -80,7 +78,7 @@ def head_and_tail(curves: DataFrame, grid: TenorGrid, dates: int = 3) -> DataFra
 
 
 def tenor_history(
-    curves: DataFrame, grid: TenorGrid, tenors: Sequence[str] = HEADLINE_TENORS
+    curves: DataFrame, grid: TenorGrid, tenors: Sequence[str] = DEFAULTS.charted_tenors
 ) -> DataFrame:
     """The clean history of ``tenors``; those that are not on the grid are skipped."""
     history = grid.unpack(curves, "curve_id", "obs_date", "tenor", yield_pct="yields")

@@ -10,16 +10,15 @@ from tenorwise.functions.numbers import round_half_even
 from tenorwise.grid import CURVE, TenorGrid
 from tenorwise.operators.positions import POSITION_COLUMNS, deciding_changes, upserted_positions
 from tenorwise.operators.repricing import CENT, PNL_PARTS, pnl_totals, reprice
-from tenorwise.operators.scenarios import SCENARIO, SIGMA_MULTIPLES, choose_scenarios, scenario_sets
+from tenorwise.operators.scenarios import CHARTED_SHOCKS, SCENARIO, choose_scenarios, scenario_sets
 from tenorwise.operators.valuation import SLEEVE
 from tenorwise.plans.joins import Lookup
 from tenorwise.plans.lineage import checkpoint
+from tenorwise.settings import DEFAULTS
 
-# Scenarios as (pc, shock_type): the headline one, those of the attribution chart, and the two
-# axes of the heat map.
+# Scenarios as (pc, shock_type): the headline one, and the two axes of the heat map.
 HEADLINE_SCENARIO = (1, "2-sigma")
-KEY_SCENARIOS = ((1, "2-sigma"), (1, "-2-sigma"), (2, "2-sigma"), (2, "-2-sigma"), (3, "2-sigma"))
-GRID_SCENARIOS = tuple(product((1, 2), SIGMA_MULTIPLES))
+GRID_SCENARIOS = tuple(product((1, 2), CHARTED_SHOCKS))
 
 
 def portfolio_summary(pnl: DataFrame) -> DataFrame:
@@ -41,7 +40,7 @@ def drilldown(pnl: DataFrame, scenario: tuple[int, str] = HEADLINE_SCENARIO) ->
 
 
 def instrument_attribution(
-    pnl: DataFrame, scenarios: Sequence[tuple[int, str]] = KEY_SCENARIOS
+    pnl: DataFrame, scenarios: Sequence[tuple[int, str]] = DEFAULTS.key_scenarios
 ) -> DataFrame:
     """Results in thousands per instrument label, and a row with ``is_total`` for their sum."""
     keys = [*SLEEVE, *SCENARIO]
@@ -94,7 +93,7 @@ def _heat_map(pnl: DataFrame) -> DataFrame:
     def total(level: str, slope: str) -> str:
         return f"totals[concat({level}, '|', {slope})]"
 
-    shocks = F.explode(F.lit(list(SIGMA_MULTIPLES)))
+    shocks = F.explode(F.lit(list(CHARTED_SHOCKS)))
     by_cell = "map_from_entries(collect_list(struct(concat(level, '|', slope), total_pnl)))"
     level, slope = total("level_shock", "''"), total("''", "slope_shock")
     return (

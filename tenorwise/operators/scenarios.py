@@ -11,18 +11,17 @@ from pyspark.sql import functions as F
 
 from tenorwise.functions.numbers import listed_by, sorted_percentile
 from tenorwise.grid import CURVE, TenorGrid
+from tenorwise.settings import DEFAULTS, Settings
 
 SCENARIO = ("pc", "shock_type")
 
-# Shocks that are a multiple of the scores' standard deviation, in reporting order.
-SIGMA_MULTIPLES = {"1-sigma": 1, "2-sigma": 2, "-1-sigma": -1, "-2-sigma": -2}
+# The sigma shocks that the curve fan and the heat map draw, whichever others are calibrated.
+CHARTED_SHOCKS = ("1-sigma", "2-sigma", "-1-sigma", "-2-sigma")
 # Shocks that repeat the largest and smallest score seen, and the statistic that sizes each.
 EXTREMES = {"Historical +Extreme": "hist_max", "Historical -Extreme": "hist_min"}
 
 PERCENTILES = {"p01": 0.01, "p05": 0.05, "p95": 0.95, "p99": 0.99}
 
-_SIGMA_SIZES = {name: f"{multiple} * std_dev" for name, multiple in SIGMA_MULTIPLES.items()}
-
 
 def shock_summary(scores: DataFrame, keys: Sequence[str] = CURVE) -> DataFrame:
     """The distribution of each component's scores: deviation, exact percentiles and extremes."""
@@ -51,19 +50,19 @@ def shock_summary(scores: DataFrame, keys: Sequence[str] = CURVE) -> DataFrame:
     )
 
 
-def shock_coverage(scores: DataFrame) -> DataFrame:
+def shock_coverage(scores: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """How often each sigma shock was exceeded in its own direction, against a normal distribution.
 
     A ``breach_ratio`` well above 1 means fat tails: the shock is milder than its name suggests.
     """
     shocks = ", ".join(
-        f"struct('{name}' AS shock_type, {multiple} AS multiple,"
+        f"struct('{name}' AS shock_type, {multiple}D AS multiple,"
         f" {NormalDist().cdf(-abs(multiple))}D AS normal_share)"
-        for name, multiple in SIGMA_MULTIPLES.items()
+        for name, multiple in settings.sigma_shocks.items()
     )
     return (
         scores.selectExpr("*", f"inline(array({shocks}))")
-        .withColumn("breached_on", F.expr("if(sigmas / multiple > 1, obs_date, NULL)"))
+        .withColumn("breached_on", F.expr("if(try_divide(sigmas, multiple) > 1, obs_date, NULL)"))
         .groupBy("curve_id", *SCENARIO)
         .agg(
             F.count("*").alias("score_count"),
@@ -124,17 +123,27 @@ def _shifts(
     )
 
 
-def sigma_shifts(model: DataFrame, grid: TenorGrid, keys: Sequence[str] = CURVE) -> DataFrame:
-    """The four sigma shocks of each component. They need the model alone, not its scores."""
-    return _shifts(model, _SIGMA_SIZES, grid, keys)
+def _sigma_sizes(settings: Settings) -> dict[str, str]:
+    return {name: f"{multiple}D * std_dev" for name, multiple in settings.sigma_shocks.items()}
+
+
+def sigma_shifts(
+    model: DataFrame, grid: TenorGrid, keys: Sequence[str] = CURVE, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The sigma shocks of each component. They need the model alone, not its scores."""
+    return _shifts(model, _sigma_sizes(settings), grid, keys)
 
 
 def calibrate_shifts(
-    model: DataFrame, summary: DataFrame, grid: TenorGrid, keys: Sequence[str] = CURVE
+    model: DataFrame,
+    summary: DataFrame,
+    grid: TenorGrid,
+    keys: Sequence[str] = CURVE,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """All six shocks of each component, sized by a :func:`shock_summary`."""
+    """The sigma shocks and two extremes of each component, sized by a :func:`shock_summary`."""
     sized = model.drop("std_dev").join(summary, [*keys, "pc"])
-    return _shifts(sized, _SIGMA_SIZES | EXTREMES, grid, keys)
+    return _shifts(sized, _sigma_sizes(settings) | EXTREMES, grid, keys)
 
 
 def shifts_by_tenor(shifts: DataFrame, grid: TenorGrid) -> DataFrame:
@@ -183,8 +192,8 @@ def shock_curves(shifted: DataFrame, grid: TenorGrid, *labels: str) -> DataFrame
 
 
 def curve_fan(base: DataFrame, shifts: DataFrame, grid: TenorGrid) -> DataFrame:
-    """Per component, the ``base`` line and one line for each of its sigma shocks."""
-    sigma_lines = shifts.where(F.col("shock_type").isin(*SIGMA_MULTIPLES)).selectExpr(
+    """Per component, the ``base`` line and one line for each of its charted shocks."""
+    sigma_lines = shifts.where(F.col("shock_type").isin(*CHARTED_SHOCKS)).selectExpr(
         "curve_id", "pc", "shock_type AS line_label", "shift_bps"
     )
     unshocked = F.struct(F.lit("base").alias("line_label"), grid.array("0D").alias("shift_bps"))

@@ -1,35 +1,43 @@
 """Hand-written stress scenarios, which apply alike to every curve, and loss limits."""
 
-import json
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorwise.functions.numbers import is_finite
 from tenorwise.grid import TenorGrid
+from tenorwise.operators.portfolios import family_totals
 from tenorwise.operators.repricing import CENT, apply_scenarios, pnl_totals
-from tenorwise.operators.scenarios import shock_curves
+from tenorwise.operators.scenarios import scenario_sets, shock_curves
 from tenorwise.operators.valuation import value_positions
 from tenorwise.plans.joins import Lookup
-from tenorwise.plans.sizing import collect_bounded
+from tenorwise.plans.lineage import checkpoint_measured
 
-MAX_SCENARIOS = 10_000
+SCENARIOS_PER_PACK = 256
 
 
-def stress_scenarios(stress_shifts: DataFrame, grid: TenorGrid) -> Column:
-    """All scenarios as one constant array, so that applying them needs no join.
+class StressScenarios:
+    """Any number of hand-written scenarios, in packs that are joined to the rows they apply to.
 
     A tenor without a finite shift stays put, and a shift off the grid is not interpolated.
     """
-    scenarios = (
-        stress_shifts.withColumn("shift_bps", F.when(is_finite("shift_bps"), F.col("shift_bps")))
-        .groupBy("scenario")
-        .agg(grid.pack("shift_bps").alias("given"))
-        .select("scenario", grid.array("coalesce(given[{i}], 0)").alias("shift_bps"))
-    )
-    rows = collect_bounded(scenarios, MAX_SCENARIOS, "hand-written scenarios")
-    listed = json.dumps([row.asDict() for row in rows])
-    return F.from_json(F.lit(listed), "array<struct<scenario string, shift_bps array<double>>>")
+
+    def __init__(self, stress_shifts: DataFrame, grid: TenorGrid):
+        finite = F.when(is_finite("shift_bps"), F.col("shift_bps"))
+        scenarios, measured = checkpoint_measured(
+            stress_shifts.withColumn("shift_bps", finite)
+            .groupBy("scenario")
+            .agg(grid.pack("shift_bps").alias("given"))
+            .select("scenario", grid.array("coalesce(given[{i}], 0)").alias("shift_bps")),
+            count=F.count("*"),
+        )
+        self._last_pack = measured["count"] // SCENARIOS_PER_PACK
+        dealt = scenarios.withColumn("pack", F.pmod(F.hash("scenario"), F.lit(self._last_pack + 1)))
+        self._packs = Lookup(scenario_sets(dealt, ["pack"]), ["pack"])
+
+    def attach(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Each of ``rows`` once per pack, with that pack's array ``scenarios``."""
+        every_pack = F.explode(F.sequence(F.lit(0), F.lit(self._last_pack)))
+        return self._packs.join_to(rows.withColumn("pack", every_pack), spread_by).drop("pack")
 
 
 def ignored_shifts(stress_shifts: DataFrame, grid: TenorGrid) -> DataFrame:
@@ -38,26 +46,28 @@ def ignored_shifts(stress_shifts: DataFrame, grid: TenorGrid) -> DataFrame:
     return stress_shifts.withColumn("reason", reason).where("reason IS NOT NULL")
 
 
-def stressed_curves(base: DataFrame, scenarios: Column, grid: TenorGrid) -> DataFrame:
-    """Every base curve under each of :func:`stress_scenarios`, one row per tenor."""
-    return shock_curves(base.select("*", F.inline(scenarios)), grid, "scenario")
+def stressed_curves(base: DataFrame, scenarios: StressScenarios, grid: TenorGrid) -> DataFrame:
+    """Every base curve under each scenario, one row per tenor."""
+    shifted = scenarios.attach(base, "curve_id").select("curve_id", "yields", F.inline("scenarios"))
+    return shock_curves(shifted, grid, "scenario")
 
 
 def stress_totals(
-    positions: DataFrame, base: DataFrame | Lookup, scenarios: Column, grid: TenorGrid
+    positions: DataFrame, base: DataFrame | Lookup, scenarios: StressScenarios, grid: TenorGrid
 ) -> DataFrame:
-    """Each portfolio's results over all its curves under each of :func:`stress_scenarios`."""
+    """Each portfolio's results over all its curves under each scenario."""
     valued = value_positions(positions, base, grid, by_portfolio=True)
-    pnl = apply_scenarios(valued.withColumn("scenarios", scenarios), grid)
+    pnl = apply_scenarios(scenarios.attach(valued, "position_id"), grid)
     return pnl_totals(pnl, ("portfolio_id", "scenario"))
 
 
-def limit_usage(totals: DataFrame, portfolios: DataFrame) -> DataFrame:
-    """Each portfolio's worst stress loss against its loss limit, if it has a usable one.
+def usable_limits(portfolios: DataFrame) -> DataFrame:
+    """Each ``portfolio_id`` whose ``loss_limit`` is finite and not negative."""
+    usable = is_finite("loss_limit") & (F.col("loss_limit") >= 0)
+    return portfolios.where(usable).select("portfolio_id", "loss_limit")
 
-    Of scenarios within a cent of the worst, the first by name is reported.
-    """
-    limits = portfolios.where(is_finite("loss_limit") & (F.col("loss_limit") >= 0))
+
+def _worst_losses(totals: DataFrame) -> DataFrame:
     return (
         totals.withColumn("least", F.min("total_pnl").over(Window.partitionBy("portfolio_id")))
         .where(F.col("total_pnl") <= F.col("least") + CENT)
@@ -66,10 +76,54 @@ def limit_usage(totals: DataFrame, portfolios: DataFrame) -> DataFrame:
             F.min("scenario").alias("worst_scenario"),
             F.expr("greatest(0D, -min(least)) AS worst_loss"),
         )
-        .join(limits.select("portfolio_id", "loss_limit"), "portfolio_id", "left")
-        .selectExpr(
-            "*",
-            "try_divide(worst_loss, loss_limit) AS limit_usage",
-            f"coalesce(worst_loss - loss_limit > {CENT}D, false) AS breached",
-        )
     )
+
+
+def _against_limits(losses: DataFrame, portfolios: DataFrame) -> DataFrame:
+    return losses.join(usable_limits(portfolios), "portfolio_id", "left").selectExpr(
+        "*",
+        "try_divide(worst_loss, loss_limit) AS limit_usage",
+        f"coalesce(worst_loss - loss_limit > {CENT}D, false) AS breached",
+    )
+
+
+def limit_usage(totals: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """Each portfolio's worst stress loss against its loss limit, if it has a usable one.
+
+    Of scenarios within a cent of the worst, the first by name is reported.
+    """
+    return _against_limits(_worst_losses(totals), portfolios)
+
+
+def family_limit_usage(
+    positions: DataFrame,
+    base: Lookup,
+    scenarios: StressScenarios,
+    portfolios: DataFrame,
+    grid: TenorGrid,
+) -> DataFrame:
+    """:func:`limit_usage` for each listed portfolio together with all that report to it.
+
+    Gains offset losses within a scenario before the worst is chosen. The hierarchy is climbed once,
+    with a ``line`` per scenario and one without a scenario that counts the positions.
+    """
+    counts = value_positions(positions, base, grid).groupBy("portfolio_id").count()
+    held = stress_totals(positions, base, scenarios, grid).unionByName(
+        counts.withColumnRenamed("count", "position_count"), allowMissingColumns=True
+    )
+    links = portfolios.select("portfolio_id", "parent_id")
+    lines = (
+        scenarios.attach(links, "portfolio_id")
+        .select(*links.columns, F.explode("scenarios.scenario").alias("scenario"))
+        .unionByName(links, allowMissingColumns=True)
+    )
+    held, lines = (rows.withColumn("line", F.struct("scenario")) for rows in (held, lines))
+    families = family_totals(held, lines, ["position_count", "total_pnl"], within=["line"])
+    stressed = families.select("*", "line.*").where("scenario IS NOT NULL AND position_count > 0")
+    losses = (
+        families.where("line.scenario IS NULL")
+        .select("portfolio_id", "portfolio_count", "position_count")
+        .join(_worst_losses(stressed), "portfolio_id", "left")
+        .withColumn("worst_loss", F.coalesce("worst_loss", F.lit(0.0)))
+    )
+    return _against_limits(losses, portfolios)

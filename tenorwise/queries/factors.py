@@ -9,7 +9,7 @@ from tenorwise.grid import TenorGrid
 from tenorwise.jobs.risk_run import RiskRun
 from tenorwise.jobs.training import train_model
 from tenorwise.market import Market
-from tenorwise.operators import cross_curve, events, factors, scenarios, volatility
+from tenorwise.operators import cross_curve, events, factors, model_checks, scenarios, volatility
 from tenorwise.settings import DEFAULTS, Settings
 from tenorwise.sources.results import Results
 from tenorwise.sources.saved_stages import read_model
@@ -100,8 +100,19 @@ def curve_fan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def factor_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each daily move from the factors, and show what they leave unexplained."""
+    return Market.from_feed(Tables(spark, data_dir)).residuals
+
+
+def rich_cheap_tenors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each curve's tenors by how far their recent residuals stand from their usual range."""
+    market = Market.from_feed(Tables(spark, data_dir))
+    return model_checks.rich_and_cheap(market.residuals, market.grid)
+
+
+def shock_confidence_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put a 90% band around each one-sigma shift, by refitting on resampled histories."""
     market = Market.from_feed(Tables(spark, data_dir))
-    return factors.factor_residuals(market.changes, market.model, market.grid)
+    return model_checks.shock_bands(market.changes, market.model, market.grid)
 
 
 def rolling_factor_refit(spark: SparkSession, data_dir: str) -> DataFrame:

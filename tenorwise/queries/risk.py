@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tenorwise.market import Market
-from tenorwise.operators import factor_risk, hedging, historical
+from tenorwise.operators import factor_risk, hedging, historical, model_checks
 from tenorwise.plans.joins import Lookup
 from tenorwise.sources.tables import Tables
 
@@ -70,6 +70,13 @@ def shortfall_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return historical.shortfall_contributions(tables.positions, _histories(tables), tables.grid)
 
 
+def validate_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test per portfolio whether three factors are enough, by actual against modelled results."""
+    tables = Tables(spark, data_dir)
+    market = Market.from_feed(tables)
+    return model_checks.model_misses(tables.positions, market.base, market.residuals, tables.grid)
+
+
 def factor_hedges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size the 2, 10 and 30 year bond trades that cancel each portfolio's factor exposures."""
     tables = Tables(spark, data_dir)

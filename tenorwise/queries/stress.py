@@ -9,13 +9,14 @@ from tenorwise.grid import CURVE
 from tenorwise.jobs.merges import StoredPnl
 from tenorwise.jobs.risk_run import RiskRun
 from tenorwise.market import Market, PastMarkets
-from tenorwise.operators import events, pnl_reports, stress
+from tenorwise.operators import events, limits, pnl_reports, stress
 from tenorwise.operators.curves import base_curves
 from tenorwise.operators.positions import standard_book
 from tenorwise.operators.repricing import PNL_PARTS, apply_scenarios, reprice
 from tenorwise.operators.scenarios import SCENARIO, choose_scenarios
 from tenorwise.operators.valuation import with_values
 from tenorwise.plans.joins import Lookup
+from tenorwise.settings import DEFAULTS
 from tenorwise.sources.results import Results
 from tenorwise.sources.tables import Tables
 
@@ -42,7 +43,7 @@ def reprice_scenarios(
 ) -> DataFrame:
     """Save every position's result in each factor scenario, split into its three parts."""
     tables = Tables(spark, data_dir)
-    run = RiskRun.from_feed(tables, output_dir, positions=tables.positions)
+    run = RiskRun.from_feed(tables, output_dir, positions=tables.positions, by_portfolio=False)
     run.run(run.stages(through="reprice_scenarios"))
     return run.results.read("scenario_pnl").drop("instrument", "base_date")
 
@@ -73,7 +74,7 @@ def pnl_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_scenario_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute each portfolio's result to its instruments in five key scenarios, with totals."""
-    pnl = _sigma_pnl(Tables(spark, data_dir), *pnl_reports.KEY_SCENARIOS)
+    pnl = _sigma_pnl(Tables(spark, data_dir), *DEFAULTS.key_scenarios)
     return pnl_reports.instrument_attribution(pnl)
 
 
@@ -126,7 +127,7 @@ def stress_pnl(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Reprice all portfolios under the hand-written scenarios, and save the shocked curves."""
     tables = Tables(spark, data_dir)
     grid, base, shifts = tables.grid, _base(tables), tables.read("stress_shifts")
-    scenarios = stress.stress_scenarios(shifts, grid)
+    scenarios = stress.StressScenarios(shifts, grid)
     Results(spark, output_dir).write(
         stressed_curves=stress.stressed_curves(base.rows, scenarios, grid),
         ignored_shifts=stress.ignored_shifts(shifts, grid),
@@ -137,11 +138,30 @@ def stress_pnl(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def stress_limit_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each portfolio's worst hand-written stress loss with its limit, and flag breaches."""
     tables = Tables(spark, data_dir)
-    scenarios = stress.stress_scenarios(tables.read("stress_shifts"), tables.grid)
+    scenarios = stress.StressScenarios(tables.read("stress_shifts"), tables.grid)
     totals = stress.stress_totals(tables.positions, _base(tables), scenarios, tables.grid)
     return stress.limit_usage(totals, tables.read("portfolios"))
 
 
+def hierarchy_stress_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the worst hand-written stress loss of each family with the limit of its head."""
+    tables = Tables(spark, data_dir)
+    scenarios = stress.StressScenarios(tables.read("stress_shifts"), tables.grid)
+    return stress.family_limit_usage(
+        tables.positions, _base(tables), scenarios, tables.read("portfolios"), tables.grid
+    )
+
+
+def limit_breach_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the position changes, and find every period over a stress limit, however short."""
+    tables = Tables(spark, data_dir)
+    scenarios = stress.StressScenarios(tables.read("stress_shifts"), tables.grid)
+    changes, portfolios = tables.read("position_changes"), tables.read("portfolios")
+    return limits.breach_spells(
+        tables.positions, changes, _base(tables), scenarios, portfolios, tables.grid
+    )
+
+
 def event_replay_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the week after each past market event on today's book."""
     tables = Tables(spark, data_dir)

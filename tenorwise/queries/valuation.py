@@ -32,7 +32,7 @@ def validate_positions(
 def value_positions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the price, DV01, duration and convexity of every bond and swap on its base curve."""
     tables = Tables(spark, data_dir)
-    run = RiskRun.from_feed(tables, output_dir, positions=tables.positions)
+    run = RiskRun.from_feed(tables, output_dir, positions=tables.positions, by_portfolio=False)
     run.run(["clean_yield_curves", "value_positions"])
     terms = ("instrument", "maturity_years", "notional", "payments_per_year")
     return run.results.read("valued_positions").drop(*terms)
@@ -88,6 +88,12 @@ def cash_flow_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.cash_flow_ladder(_valued(Tables(spark, data_dir), by_portfolio=True))
 
 
+def carry_and_roll_down(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Project each portfolio's coupons, funding, pull to par and roll-down over a quiet year."""
+    tables = Tables(spark, data_dir)
+    return valuation.carry(_valued(tables), tables.grid)
+
+
 def desk_risk_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total value and DV01 by desk, kind of instrument and maturity band, with every subtotal."""
     tables = Tables(spark, data_dir)

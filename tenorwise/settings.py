@@ -1,27 +1,49 @@
 """Settings of a risk run."""
 
+import math
 from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
 class Settings:
-    """How strictly curves are cleaned and how many factors describe their moves.
+    """How curves are cleaned, how their moves are modelled and shocked, and what is reported.
 
     Attributes:
         min_tenors: a date with yields on fewer tenors is dropped as thin.
         fill_limit: a quote is carried forward over at most this many kept dates.
         components: the number of factors fitted to each curve.
+        sigma_multiples: the shocks of each factor in standard deviations of its scores, in
+            reporting order. A multiple of 3 gives the shock ``3-sigma``.
+        key_scenarios: the factor numbers and shocks whose results are attributed to instruments.
+        charted_tenors: the tenors whose history is published.
     """
 
     min_tenors: int = 7
     fill_limit: int = 3
     components: int = 3
+    sigma_multiples: tuple[float, ...] = (1, 2, -1, -2)
+    key_scenarios: tuple[tuple[int, str], ...] = (
+        (1, "2-sigma"),
+        (1, "-2-sigma"),
+        (2, "2-sigma"),
+        (2, "-2-sigma"),
+        (3, "2-sigma"),
+    )
+    charted_tenors: tuple[str, ...] = ("2Y", "5Y", "10Y", "30Y")
 
     def __post_init__(self) -> None:
         if self.min_tenors < 1 or self.fill_limit < 0 or self.components < 1:
             raise ValueError(
                 f"min_tenors and components must be positive and fill_limit not negative: {self}"
             )
+        usable = [multiple for multiple in self.sigma_shocks.values() if math.isfinite(multiple)]
+        if not usable or len(usable) < len(self.sigma_multiples):
+            raise ValueError(f"sigma multiples must be distinct and finite: {self.sigma_multiples}")
+
+    @property
+    def sigma_shocks(self) -> dict[str, float]:
+        """The sigma multiples by the names of their shocks."""
+        return {f"{multiple:g}-sigma": float(multiple) for multiple in self.sigma_multiples}
 
 
 DEFAULTS = Settings()
