@@ -14,6 +14,7 @@ from tenorwise.plans.ordering import number_rows
 from tenorwise.plans.sizing import spread
 
 ROWS_PER_FILE = 50_000
+REPEATS_PER_TASK = 10_000
 
 _PHASES = 1 << 20
 _EXACT_JSON = {
@@ -38,12 +39,15 @@ def assign_shards(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame
     )
     places = staged_result(docs.sparkSession, lambda: _places(rows, shards, seed))
     distinct = rows.select("digest", "row").dropDuplicates(["digest"])
-    placed = distinct.join(places.hint("merge"), "digest")
+    if places.where(F.col("copy") > REPEATS_PER_TASK).isEmpty():
+        placed = distinct.join(places.hint("merge"), "digest")
+    else:
+        placed = Lookup(distinct, ["digest"]).join_to(places, spread_by="copy")
     return restored(placed, shard=F.col("shard"), slot=F.col("slot"))
 
 
 def _places(rows: DataFrame, shards: int, seed: int) -> DataFrame:
-    """A ``shard`` and ``slot`` for each occurrence of a ``digest``."""
+    """A ``shard`` and ``slot`` for each ``copy`` of a ``digest``, from 1."""
     counted = staged(rows.groupBy("source_key", "digest").agg(F.count("*").alias("copies")))
     sources = Lookup(
         counted.groupBy("source_key").agg(F.sum("copies").alias("source_rows")),
@@ -52,20 +56,26 @@ def _places(rows: DataFrame, shards: int, seed: int) -> DataFrame:
     )
     total = sources.metrics["total"] or 1
 
-    copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    shuffled = copies.withColumn("draw", F.xxhash64(F.lit(seed), "digest", "copy"))
+    firsts = F.explode(F.sequence(F.lit(1), "copies", F.lit(REPEATS_PER_TASK)))
+    last = F.least("copies", F.col("first") + REPEATS_PER_TASK - 1)
+    shuffled = (
+        spread(counted.withColumn("first", firsts), "digest", "first")
+        .withColumn("copy", F.explode(F.sequence("first", last)))
+        .withColumn("draw", F.xxhash64(F.lit(seed), "digest", "copy"))
+    )
     ranked = number_rows(shuffled, ["source_key"], ["draw", "digest", "copy"], "rank")
 
     # Each source starts at its own phase, or all one-row sources would meet in the middle shard.
     phase = F.pmod(F.xxhash64(F.lit(seed), "source_key"), F.lit(_PHASES)) / _PHASES
+    fraction = (F.col("rank") - phase) / F.col("source_rows")
     fractions = sources.join_to(ranked, spread_by="rank").select(
-        "digest", "source_key", ((F.col("rank") - phase) / F.col("source_rows")).alias("fraction")
+        "digest", "copy", "source_key", fraction.alias("fraction")
     )
     return (
         number_rows(fractions, [], ["fraction", "source_key"], "place")
         .withColumn("shard", F.expr(f"(place - 1) * {shards} div {total}"))
         .withColumn("slot", F.expr(f"place - 1 - (shard * {total} + {shards - 1}) div {shards}"))
-        .select("digest", F.col("shard").cast("int"), "slot")
+        .select("digest", "copy", F.col("shard").cast("int"), "slot")
     )
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from tenorwise.llm import sharding
 from tenorwise.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import documents, keeps_clashing_columns, prose, with_clashing_columns
 
@@ -48,6 +49,14 @@ def test_one_row_sources_are_spread_over_the_shards(spark):
     assert all(30 <= count <= 70 for count in Counter(row.shard for row in found).values())
 
 
+def test_a_row_that_makes_up_a_third_is_dealt_out_in_parts(spark_without_broadcast, monkeypatch):
+    docs = documents(spark_without_broadcast, ROWS + ROWS[:1] * 300)
+    whole = places(assign_shards(docs, 8))
+    monkeypatch.setattr(sharding, "REPEATS_PER_TASK", 7)
+    assert places(assign_shards(docs, 8)) == whole and len(whole) == len(ROWS) + 300
+    assert {shard for shard, _, text in whole if text == ROWS[0][1]} == set(range(8))
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None), (1, "", "a"), (1, prose(0, 200_000), "a"), *[(2, "again", "b")] * 4]
     docs = with_clashing_columns(documents(spark, rows), "shard", "copies")
