@@ -68,7 +68,9 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13, cover: Cover = Cove
     texts = docs.where(F.col("doc_id").isNotNull()).select(*document_key(), "text")
 
     def repeated_windows() -> DataFrame:
-        anchors = texts.mapInArrow(partial(_anchors, window=window, cover=cover), _ANCHOR)
+        # A retried task must cut the same pieces again, since they decide where a row is sent.
+        in_order = texts.sortWithinPartitions(*KEY)
+        anchors = in_order.mapInArrow(partial(_anchors, window=window, cover=cover), _ANCHOR)
         recurs = F.count("*").over(Window.partitionBy("digest")) > 1
         seeds = staged(_marks(anchors.withColumn("confirmed", recurs)))
         seeded = texts.join(seeds.hint("merge"), KEY)
@@ -132,7 +134,7 @@ class _Words:
         """Rows for the shuffle. Only those ``sent`` go by digest, so that no passage is hot."""
         rows = self.rows[starts]
         return {
-            "digest": np.where(sent, digests, self.key_hashes[rows]),
+            "digest": np.where(sent, digests, self.key_hashes[rows] ^ rows),
             "key_id": self.ids[rows],
             "key_hash": self.key_hashes[rows],
             "position": self.positions[starts],
