@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from tenorwise.plans.joins import Lookup
 from tenorwise.plans.lineage import checkpoint, checkpoint_measured
 
-ROUNDS_PER_ORDER = 4
+PASSES_PER_ORDER = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` at an end ``a`` or ``b`` of a link, a ``component``: one of its nodes.
 
-    In every round, each node moves to the first in a random order among itself and its neighbours,
+    In every pass, each node moves to the first in a random order among itself and its neighbours,
     and links within one node vanish. Even a long chain shrinks by a constant factor with each new
-    order (Bögeholz, Brand and Todor, 2020). An order is kept for a few rounds, which finishes stars
+    order (Bögeholz, Brand and Todor, 2020). An order is kept for a few passes, which finishes stars
     of any size. Neighbours are reduced within tasks, so a node may have any number of links.
     """
     links = links.select("a", "b")
@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         ends = F.array("a", "b")
         pairs = links.select(F.explode(ends).alias("node"), "a", "b")
         near = pairs.select("node", F.explode(ends).alias("near"))
-        priority = F.xxhash64("near", F.lit(turn // ROUNDS_PER_ORDER))
+        priority = F.xxhash64("near", F.lit(turn // PASSES_PER_ORDER))
         moves = Lookup(near.groupBy("node").agg(F.min_by("near", priority).alias("to")), ["node"])
         if labels is None:
             labels = moves.rows.toDF("member", "component")

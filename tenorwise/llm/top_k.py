@@ -117,7 +117,7 @@ def read_sorted_lists(vectors: np.ndarray) -> Iterator[tuple[int, np.ndarray, np
     """Read each dimension's sorted list inward from both ends, half of the rest at a time.
 
     Positive query weights need a list from its top and negative ones from its bottom. An unread
-    component lies between the two cursors. Each round gives the number of entries read from a list,
+    component lies between the two cursors. Each step gives the number of entries read from a list,
     and the sum and the difference of every component's upper and lower bound.
     """
     owners = np.argsort(vectors, axis=0, kind="stable")

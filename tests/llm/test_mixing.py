@@ -15,7 +15,7 @@ def weights(spark, by_source):
     return spark.createDataFrame(by_source.items(), "source string, weight int")
 
 
-def test_weights_go_round_by_code_point_with_null_last(spark):
+def test_weights_repeat_by_code_point_with_null_last(spark):
     sources = ["", "B", "a", "~", "～", "🙂", None]
     docs = documents(spark, [(1, "", source) for source in reversed(sources * 2)])
     assert dict(cyclic_weights(docs, (1, 2, 3)).collect()) == dict(zip(sources, [1, 2, 3] * 3))

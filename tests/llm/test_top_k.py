@@ -37,8 +37,8 @@ def search(spark, queries, candidates, k, **sizes):
 )
 def test_bounds_never_lose_a_winner(vectors, k):
     ids, matrix = np.arange(len(vectors)), vectors.astype(np.float32)
-    rounds = find_winners(matrix, ids, matrix, ids, k)
-    found = [pair for asked, winners, _ in rounds for pair in zip(asked, winners)]
+    steps = find_winners(matrix, ids, matrix, ids, k)
+    found = [pair for asked, winners, _ in steps for pair in zip(asked, winners)]
     rows = list(enumerate(vectors.tolist()))
     assert sorted(found) == sorted(best[::2] for best in brute_force(rows, rows, k))
 
