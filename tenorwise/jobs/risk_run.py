@@ -188,7 +188,8 @@ class RiskRun:
         """Save the distribution of the scores and the scenario shifts sized from it."""
         model = saved_stages.read_model(self.results, self.grid).rows
         self.results.write(shock_summary=scenarios.shock_summary(self.results.read("scores")))
-        shifts = scenarios.calibrate_shifts(model, self.results.read("shock_summary"), self.grid)
+        summary = self.results.read("shock_summary")
+        shifts = scenarios.calibrate_shifts(model, summary, self.grid, settings=self.settings)
         self.results.write(scenario_shifts=scenarios.shifts_by_tenor(shifts, self.grid))
 
     def value_positions(self) -> None:

@@ -10,7 +10,8 @@ SELECT curve_id, tenor, file_name, line_no, line,
        trim(split_part(line, ',', 2), ' ') AS value_text,
        CASE WHEN regexp_full_match(date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND date_text >= '0001'
             THEN try_cast(date_text AS DATE) END AS obs_date,
-       CASE WHEN regexp_full_match(value_text, '[+-]?[0-9]{1,308}(\.[0-9]+)?')
+       CASE WHEN regexp_full_match(value_text, '[+-]?[0-9]+(\.[0-9]+)?')
+                 AND isfinite(try_cast(value_text AS DOUBLE))
             THEN value_text::DOUBLE END AS yield_pct
 FROM numbered JOIN series_manifest USING (file_name) JOIN tenors USING (tenor)
 WHERE line_no > 1 AND trim(line, ' ') <> ''
