@@ -43,6 +43,8 @@ def spark_without_broadcast(spark):
 @pytest.fixture(scope="session")
 def sample(spark):
     """The sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return Dataset(spark, Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -1,6 +1,6 @@
 """Builders of small inputs, plain pricing, and comparison of results."""
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from functools import cache
 from pathlib import Path
 
@@ -57,6 +57,10 @@ class Dataset:
     def sql(self, text: str) -> pd.DataFrame:
         return self._duckdb.cursor().sql(text).to_arrow_table().to_pandas()
 
+    def export(self, text: str, file: Path) -> None:
+        """Write the result of a SQL statement as Parquet."""
+        self._duckdb.cursor().execute(f"COPY ({text}) TO '{file}'")
+
     def _expected(self, name: str) -> pd.DataFrame:
         return self.sql(statement(name))
 
@@ -112,6 +116,31 @@ def positions_of(spark: SparkSession, *differences: dict) -> DataFrame:
     return spark.createDataFrame(rows, INPUTS["positions"])
 
 
+def at_hour(hours: float) -> datetime:
+    """The instant so many hours after the UTC start of the first day."""
+    return datetime(2024, 1, 1, tzinfo=UTC) + timedelta(hours=hours)
+
+
+def changes_of(spark: SparkSession, *changes: tuple[int, int, str, dict]) -> DataFrame:
+    """Position changes from their id, position, type and terms. The id is also the hour."""
+    usual = USUAL_TERMS | {"maturity_years": 5.0, "notional": 7.0}
+    names = ("change_id", "position_id", "change_type")
+    rows = [
+        usual | dict(zip(names, head), changed_at=at_hour(head[0])) | terms
+        for *head, terms in changes
+    ]
+    return spark.createDataFrame(rows, INPUTS["position_changes"])
+
+
+def messages_of(spark: SparkSession, hour: int, texts: dict[tuple[str, int], str]) -> DataFrame:
+    """Feed messages published in one ``hour``, from their texts by series and day number."""
+    rows = [
+        (10_000 * hour + number, series, day(date_no), text, at_hour(hour))
+        for number, ((series, date_no), text) in enumerate(texts.items())
+    ]
+    return spark.createDataFrame(rows, INPUTS["yield_quotes"])
+
+
 def by_tenor(rows: pd.DataFrame, keys: list[str], value: str) -> pd.DataFrame:
     """A long table with its tenors side by side, in grid order."""
     return rows.pivot(index=keys, columns="tenor", values=value)[list(GRID.labels)]

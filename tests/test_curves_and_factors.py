@@ -125,23 +125,18 @@ def test_fading_volatility_is_exact_across_many_blocks(spark):
 
 def test_closest_curves_do_not_depend_on_the_blocks(sample):
     scores = Market.from_feed(sample.tables).scores
-    found = to_pandas(cross_curve.closest_curves(scores, block_size=2))
+    found = to_pandas(cross_curve.closest_curves(scores, block_bytes=20_000))
     assert_same_rows(found, sample.expected("correlated_curves"))
 
 
-def test_eigenvectors_are_found_without_the_whole_matrix():
-    tall = np.random.default_rng(0).standard_normal((300, 500))
-    widths = []
-
-    def multiply(block):
-        widths.append(block.shape[1])
-        return tall @ (tall.T @ block)
-
-    values, vectors = cross_curve.leading_eigenvectors(multiply, 300, count=3, width=4)
-    left, singular, _ = np.linalg.svd(tall)
-    assert_allclose(values, singular[:3] ** 2)
-    assert_allclose(np.abs(vectors), np.abs(left[:, :3]), atol=1e-7)
-    assert sum(widths) < 300
+def test_market_factors_are_found_even_if_hardly_any_stands_out(spark):
+    noise = np.random.default_rng(0).standard_normal((300, 50, len(GRID)))
+    rows = [(str(curve), day(n), noise[n, curve].tolist()) for n, curve in np.ndindex(300, 50)]
+    table = spark.createDataFrame(rows, "curve_id string, obs_date date, z array<double>")
+    scores, _ = cross_curve.market_factors(table, GRID)
+    found = to_pandas(scores).pivot(index="obs_date", columns="factor_no").score
+    left, singular, _ = np.linalg.svd(noise.reshape(300, -1))
+    assert_allclose(np.abs(found), np.abs(left[:, :3] * singular[:3]), atol=1e-7)
 
 
 @pytest.mark.parametrize("copies, found", [([1], 1), ([4, 1, 1], 3), ([40, 1, 1, 1, 1, 1], 5)])

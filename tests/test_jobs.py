@@ -1,7 +1,8 @@
 """Whole runs, restarts, backfills and merges into stored tables."""
 
+import shutil
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date
 from pathlib import Path
 
 import pandas as pd
@@ -11,17 +12,24 @@ from pyspark.sql import functions as F
 from tenorwise.cli import main
 from tenorwise.jobs.backfill import Backfill
 from tenorwise.jobs.curve_store import CurveStore
+from tenorwise.jobs.daily_close import DailyClose
 from tenorwise.jobs.merges import Book, QuoteHistory, StoredPnl
 from tenorwise.jobs.risk_run import CORE_STAGES, STAGES, RiskRun
 from tenorwise.jobs.run_log import RunLog, StageFailedError
+from tenorwise.operators.positions import POSITION_COLUMNS, standard_positions
 from tenorwise.operators.repricing import reprice
+from tenorwise.queries.sql_statements import statement
+from tenorwise.sources import fingerprints
 from tenorwise.sources.quote_files import TREASURY_SERIES, treasury_manifest
-from tenorwise.sources.schemas import INPUTS
+from tenorwise.sources.results import MissingResultError, Results
 from tests.support import (
     GRID,
-    USUAL_TERMS,
+    Dataset,
+    assert_same_rows,
     base_of,
+    changes_of,
     day,
+    messages_of,
     positions_of,
     quotes_of,
     random_panel,
@@ -34,17 +42,6 @@ def files_in(results, name: str) -> set[str]:
     return {path.name for path in Path(results.path(name)).glob("*.parquet")}
 
 
-def changes_of(spark, *changes: tuple[int, int, str, dict]):
-    """Position changes from their id, position, type and terms. Later ids are later in time."""
-    usual = USUAL_TERMS | {"maturity_years": 5.0, "notional": 7.0}
-    names = ("change_id", "position_id", "change_type")
-    rows = [
-        usual | dict(zip(names, head), changed_at=datetime(2025, 1, 1, head[0])) | terms
-        for *head, terms in changes
-    ]
-    return spark.createDataFrame(rows, INPUTS["position_changes"])
-
-
 def test_one_command_runs_every_stage_on_a_folder_of_treasury_files(results, downloads):
     assert main(["run", str(downloads), results.folder, "--strict"]) == 0
 
@@ -71,6 +68,47 @@ def test_one_command_runs_every_stage_on_a_folder_of_treasury_files(results, dow
     assert shifts.iloc[4, :3].tolist() == ["treasury", "PC1 – Level", "Historical +Extreme"]
 
 
+def test_a_three_sigma_shock_reaches_the_reports_and_redoes_only_its_stages(results, downloads):
+    def stages_run(*options: str) -> list[str]:
+        attempt = RunLog(results).attempt
+        stages = (f"--stage={stage}" for stage in (STAGES[0], *CORE_STAGES, "publish_reports"))
+        assert main(["run", str(downloads), results.folder, "--resume", *stages, *options]) == 0
+        log = RunLog(results).read().where(f"outcome = 'finished' AND attempt = {attempt}")
+        return [stage for _, stage in tuples(log, "entry", "stage")]
+
+    severe = "--sigma-multiples 1 3 -3 --key-scenarios 1:3-sigma --charted-tenors 3M".split()
+    assert len(stages_run()) == 7
+    assert stages_run(*severe) == ["calibrate_scenarios", "reprice_scenarios", "publish_reports"]
+    assert stages_run(*severe) == []
+
+    def report(name: str) -> pd.DataFrame:
+        return pd.read_parquet(results.path(f"reports/{name}"))
+
+    level = results.read("scenario_shifts").where("pc = 1 AND tenor = '5Y'")
+    shifts = dict(tuples(level, "shock_type", "shift_bps"))
+    assert shifts["3-sigma"] == pytest.approx(3 * shifts["1-sigma"]) and "2-sigma" not in shifts
+    assert set(report("key_scenario_attribution").shock_type) == {"3-sigma"}
+    assert set(report("tenor_history").tenor) == {"3M"}
+
+
+def test_fingerprints_follow_files_filters_and_rows(spark, downloads):
+    def table():
+        return spark.read.schema("day string, value string").csv(str(downloads))
+
+    before = fingerprints.of_files(spark, [str(downloads)]), fingerprints.of_table(table())
+    assert before[1] == fingerprints.of_table(table()) != fingerprints.of_table(table().limit(5))
+    (downloads / "DGS10.csv").write_text("date,DGS10\n")
+    assert fingerprints.of_files(spark, [str(downloads)]) != before[0]
+    assert fingerprints.of_table(table()) != before[1]
+    books = (positions_of(spark, {"notional": amount}) for amount in (1.0, 1.0, 2.0))
+    assert len(set(map(fingerprints.of_table, books))) == 2
+
+
+def test_the_standard_book_has_distinct_ids_across_curves(spark):
+    book = standard_positions(base_of(spark, a=4.0, b=3.0))
+    assert tuples(book, "position_id", "curve_id") == list(enumerate("aaaabbbb", 1))
+
+
 def test_a_missing_download_folder_stops_the_run_before_any_stage(results, tmp_path, capsys):
     assert main(["run", str(tmp_path / "nowhere"), results.folder]) == 1
     assert "nowhere does not exist" in capsys.readouterr().err
@@ -111,7 +149,7 @@ def test_a_resumed_run_redoes_only_what_is_unfinished_or_outdated(spark, results
     assert tuples(results.read("unfitted_curves")) == [("brief", 1, "too_few_changes")]
 
     run.run(["value_positions"])
-    assert list(RunLog(results).finished(list(CORE_STAGES))) == list(CORE_STAGES)[:4]
+    assert list(run.finished()) == list(CORE_STAGES)[:4]
 
 
 def test_a_backfill_skips_finished_months_and_a_rerun_replaces_only_its_own(sample, results):
@@ -142,17 +180,10 @@ def test_merging_a_download_again_changes_nothing(spark, results):
 
 
 def test_a_withdrawn_quote_has_knock_on_effects_once(spark, results):
-    def messages(hour, texts):
-        rows = [
-            (100 * hour + number, series, day(date_no), text, datetime(2024, 2, 1, hour))
-            for number, ((series, date_no), text) in enumerate(texts.items())
-        ]
-        return spark.createDataFrame(rows, INPUTS["yield_quotes"])
-
     texts = {(series, n): str(n) for series in TREASURY_SERIES.values() for n in range(10)}
     store = CurveStore(results, treasury_manifest(spark), GRID)
-    store.refresh(messages(1, texts | {("DGS2", n): "." for n in (5, 7, 8)}))
-    withdrawal = messages(2, {("DGS2", 6): "."})
+    store.refresh(messages_of(spark, 1, texts | {("DGS2", n): "." for n in (5, 7, 8)}))
+    withdrawal = messages_of(spark, 2, {("DGS2", 6): "."})
     changed = store.refresh(withdrawal).where("tenor = '2Y'")
     assert tuples(changed, "obs_date", "outcome", "old_yield_pct", "new_yield_pct") == [
         (day(6), "updated", 6.0, 4.0),
@@ -193,3 +224,78 @@ def test_refreshed_results_equal_a_full_rerun(spark, results):
     assert tuples(moved, "portfolio_id", "old_count", "new_count") == [(1, 4, 2), (2, 0, 1)]
     rerun = reprice(book.positions(), curves, GRID)
     assert tuples(stored.table.read()) == tuples(rerun, *stored.table.columns)
+
+    late = changes_of(spark, (0, 1, "upsert", {}), (0, 9, "delete", {}))
+    assert stored.refresh(late).isEmpty()
+    assert tuples(stored.table.read()) == tuples(rerun, *stored.table.columns)
+
+
+def test_a_close_accounts_for_every_position_and_survives_a_failure(
+    spark, results, downloads, monkeypatch
+):
+    # The downloads hold 40 days of the same history, of which the opening state has 30.
+    history, zero = random_panel(40, seed=7), {"curve_id": "treasury", "coupon_rate": 0.0}
+    closes = DailyClose(results, treasury_manifest(spark), GRID)
+    closes.open(
+        quotes_of(spark, treasury=history[:30], brief=history[:1]),
+        positions_of(spark, zero, {"curve_id": "brief"}, {"portfolio_id": 2, "kind": "future"}),
+    )
+    changes = changes_of(spark, (1, 3, "delete", {}), (2, 4, "upsert", {}), (3, 1, "review", {}))
+    opening, write = files_in(closes.tables(0), "valued_positions"), Results.write
+
+    def write_until_cleaning(self, **tables):
+        assert "clean_curves" not in tables, "machine lost"
+        write(self, **tables)
+
+    with monkeypatch.context() as patch, pytest.raises(StageFailedError):
+        patch.setattr(Results, "write", write_until_cleaning)
+        closes.close(1, str(downloads), changes)
+    with pytest.raises(MissingResultError, match="close 1 is absent"):
+        closes.close(2, str(downloads), changes)
+
+    held, emptied = summary = tuples(closes.close(1, str(downloads), changes))
+    old, new = (100 / (1 + history[last, GRID.slot("2Y")] / 200) ** 4 for last in (29, 39))
+    (worst,), *_ = tuples(closes.tables(1).read("scenario_pnl"), "total_pnl")
+    assert held == pytest.approx((1, 1, 1, 1, old + 100, new - old, new + 100, -worst))
+    assert emptied == (2, 0, 0, 0, 0, 0, 0, 0)
+    quarantined = closes.tables(1).read("quarantined_changes")
+    assert tuples(quarantined, "change_id", "reason") == [(3, "unknown_change_type")]
+
+    published = files_in(closes.tables(1), "close_summary")
+    assert tuples(closes.close(1, str(downloads), changes)) == summary
+    assert files_in(closes.tables(1), "close_summary") == published
+    assert files_in(closes.tables(0), "valued_positions") == opening
+
+
+def test_a_close_equals_plain_runs_on_the_merged_inputs(spark, awkward, tmp_path):
+    def after_the_download(name: str, book: str) -> Dataset:
+        feed = f"""SELECT row_number() OVER () AS quote_id, series_id, obs_date,
+                          yield_pct::DECIMAL(12, 4)::VARCHAR AS value_text, now() AS published_at
+                   FROM ({statement("merge_downloaded_quotes")}) NATURAL JOIN series_manifest"""
+        folder = shutil.copytree(awkward.tables.folder, tmp_path / name)
+        awkward.export(feed, folder / "yield_quotes.parquet")
+        awkward.export(book, folder / "positions.parquet")
+        return Dataset(spark, folder)
+
+    def total(rows: pd.DataFrame, column: str, how: str = "sum") -> pd.Series:
+        return rows.groupby("portfolio_id")[column].agg(how)
+
+    terms = ", ".join(POSITION_COLUMNS)
+    new = after_the_download("new", f"SELECT {terms} FROM ({statement('merge_position_changes')})")
+    marked = after_the_download("marked", f"SELECT {terms} FROM ({statement('valued')})")
+    opening, closing = total(awkward.expected("valued"), "price"), new.expected("valued")
+    is_stressed = closing.curve_id.isin(new.expected("fit_curve_factors").curve_id)
+    rejected = new.expected("checked_positions").query("status != 'accepted'")
+    worst = new.expected("scenario_totals").groupby(["portfolio_id", "curve_id"]).total_pnl.min()
+    expected = {
+        "rejected_count": total(rejected, "position_id", "count"),
+        "unstressed_count": total(closing[~is_stressed], "position_id", "count"),
+        "stressed_count": total(closing[is_stressed], "position_id", "count"),
+        "opening_price": opening,
+        "market_pnl": total(marked.expected("valued"), "price") - opening,
+        "closing_price": total(closing, "price"),
+        "stress_loss": -worst.groupby("portfolio_id").sum(),
+    }
+    found = Dataset(spark, Path(awkward.tables.folder)).run("run_daily_close")
+    expected = pd.DataFrame(expected).fillna(0).reset_index().astype(found.dtypes)
+    assert_same_rows(found, expected, lambda column: 1e-4)

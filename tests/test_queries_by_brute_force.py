@@ -6,8 +6,21 @@ import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
-
-from tests.support import GRID, by_tenor, cash_flow_pnl, cash_flow_price
+from pyspark.sql import functions as F
+
+from tenorwise.jobs import trade_review
+from tenorwise.operators.factor_risk import simulated_var
+from tests.support import (
+    GRID,
+    base_of,
+    by_tenor,
+    cash_flow_pnl,
+    cash_flow_price,
+    day,
+    positions_of,
+    to_pandas,
+    tuples,
+)
 
 SLEEVE = ["portfolio_id", "curve_id"]
 
@@ -80,8 +93,9 @@ def test_smooth_curves_are_as_good_as_any_on_a_dense_grid(data):
     assert (found.rmse_bps <= least + 0.001).all()
 
 
-def test_regimes_are_settled_and_beat_a_cut_by_slope(data):
-    found = data.run("curve_regimes").set_index(["curve_id", "obs_date"]).sort_index()
+def test_regimes_are_settled_and_beat_a_cut_by_slope(data, tmp_path):
+    found = data.run("curve_regimes", output_dir=str(tmp_path))
+    found = found.set_index(["curve_id", "obs_date"]).sort_index()
     panel = clean_panel(data)
     shapes = panel.sub(panel.mean(axis=1), axis=0)
     centres = shapes.groupby(found.regime).mean()
@@ -93,6 +107,8 @@ def test_regimes_are_settled_and_beat_a_cut_by_slope(data):
     assert_allclose(found.slope_pct, panel["30Y"] - panel["1M"])
     assert_allclose(found.distance, distances[np.arange(len(found)), found.regime - 1], atol=1e-9)
     assert (distances.argmin(axis=1) + 1 == found.regime).mean() >= 0.99
+    saved = pd.read_parquet(tmp_path / "regime_centres")
+    assert_allclose(by_tenor(saved, ["regime"], "shape_pct"), centres, atol=1e-9)
     by_slope = shapes - shapes.groupby(fifths).transform("mean")
     assert (found.distance**2).sum() <= (by_slope.to_numpy() ** 2).sum()
 
@@ -136,15 +152,20 @@ def test_volatility_models_are_as_likely_as_any_on_a_dense_grid(data):
         assert model.log_likelihood >= best - 0.01
 
 
-def test_market_factors_equal_those_of_the_assembled_matrix(data):
+def test_market_factors_equal_those_of_the_assembled_matrix(data, tmp_path):
     changes = data.expected("daily_changes")
     changes = changes[changes.curve_id.isin(data.expected("fit_curve_factors").curve_id)]
     matrix = changes.pivot(index="obs_date", columns=["curve_id", "tenor"], values="z").fillna(0)
-    left, singular, _ = np.linalg.svd(matrix, full_matrices=False)
+    left, singular, right = np.linalg.svd(matrix, full_matrices=False)
     scores = left[:, :3] * singular[:3]
-    scores *= np.sign(scores[np.abs(scores).argmax(axis=0), range(3)])
-
-    found = data.run("cross_curve_factors").pivot(index="obs_date", columns="factor_no")
+    signs = np.sign(scores[np.abs(scores).argmax(axis=0), range(3)])
+    scores *= signs
+
+    found = data.run("cross_curve_factors", output_dir=str(tmp_path))
+    found = found.pivot(index="obs_date", columns="factor_no")
+    saved = pd.read_parquet(tmp_path / "market_loadings")
+    loadings = saved.pivot(index=["curve_id", "tenor"], columns="factor_no").loc[matrix.columns]
+    assert_allclose(loadings, right[:3].T * signs, atol=1e-7)
     assert found.index.equals(matrix.index)
     assert_allclose(found.score, scores, atol=1e-6)
     assert_allclose(found.variance_ratio.iloc[0], singular[:3] ** 2 / (singular**2).sum())
@@ -161,6 +182,52 @@ def test_simulated_var_agrees_with_a_large_random_sample(data):
         assert low - 0.01 <= found.var_99[key] <= high + 0.01
 
 
+def test_simulated_var_of_a_book_that_is_neutral_to_every_factor(spark):
+    sigmas = np.array([[6.0] * 9, np.linspace(-4, 4, 9), [-3, -1, 1, 2, 2, 1, -1, -2, -2]])
+    years = np.array([2, 5, 10, 30])
+    moves = sigmas[:, [GRID.slot(f"{maturity}Y") for maturity in years]]
+    # Zero-coupon bonds whose first-order exposures cancel, so that only convexity is left.
+    exposures = moves * years / 1.04 ** (years + 1)
+    notionals = 1e7 * np.append(np.linalg.solve(exposures[:, :3], exposures[:, 3]), -1)
+    zero = {"coupon_rate": 0.0, "payments_per_year": 1}
+    terms = zip(years.tolist(), notionals.tolist())
+    held = (zero | {"maturity_years": float(term), "notional": face} for term, face in terms)
+    book = positions_of(spark, *held)
+    curves = base_of(spark, a=4.0).withColumn("sigma_bps", F.lit(sigmas.tolist()))
+
+    draws = np.random.default_rng(0).normal(0, np.sqrt(10), (1_000_000, 3))
+    losses = (1.04**-years - (1.04 + draws @ moves / 1e4) ** -years) @ notionals
+    assert 0.985 <= (losses <= simulated_var(book, curves, GRID).first().var_99).mean() <= 0.994
+
+    four_factors = curves.withColumn("sigma_bps", F.lit([*sigmas.tolist(), [1.0] * 9]))
+    with pytest.raises(Exception, match="exactly three factors"):
+        simulated_var(book, four_factors, GRID).collect()
+
+
+def test_shock_bands_agree_with_refits_on_drawn_dates(awkward):
+    found = awkward.run("shock_confidence_bands")
+    measures = "low_bps", "high_bps", "shift_bps"
+    low, high, own = (by_tenor(found, ["curve_id", "pc"], name) for name in measures)
+    pd.testing.assert_frame_equal(own, one_sigma(awkward), atol=1e-8)
+    changes = by_tenor(awkward.expected("daily_changes"), ["curve_id", "obs_date"], "change_pct")
+    loadings = by_tenor(awkward.expected("fit_curve_factors"), ["curve_id", "pc"], "loading")
+
+    def refit(drawn: np.ndarray, original: np.ndarray) -> np.ndarray:
+        scale = np.where(drawn.std(axis=0) < 1e-12, 1, drawn.std(axis=0))
+        _, singular, axes = np.linalg.svd((drawn - drawn.mean(axis=0)) / scale, full_matrices=False)
+        sizes = np.sign((axes[:3] * original).sum(axis=1)) * singular[:3] / np.sqrt(len(drawn) - 1)
+        return 100 * axes[:3] * sizes[:, None] * scale
+
+    random = np.random.default_rng(1)
+    for curve_id in own.index.unique("curve_id"):
+        history, original = changes.loc[curve_id].to_numpy(), loadings.loc[curve_id].to_numpy()
+        refits = [refit(random.choice(history, len(history)), original) for _ in range(4000)]
+        for bound, shares in ((low, [0.02, 0.09]), (high, [0.91, 0.98])):
+            least, most = np.quantile(refits, shares, axis=0)
+            estimate = bound.loc[curve_id].to_numpy()
+            assert_allclose(estimate, estimate.clip(least, most), atol=1e-6)
+
+
 def test_reverse_stress_finds_the_first_crossing_of_each_limit(data):
     found, sigmas = data.run("reverse_stress"), one_sigma(data)
     books = on_fitted_curves(data).groupby("portfolio_id")
@@ -266,3 +333,46 @@ def test_off_market_trades_rank_above_others_on_held_out_labels(sample):
     by_label = sample.run("flag_off_market_trades").groupby("off_market").probability
     wrong, right = (by_label.get_group(label).to_numpy() for label in (True, False))
     assert (np.sign(wrong[:, None] - right).mean() + 1) / 2 >= 0.85
+
+
+@pytest.fixture(scope="module")
+def priced_trades(spark):
+    """Made-up trades over 20 days, mostly labelled as wrong if they are far from the model."""
+    return spark.range(600).selectExpr(
+        "id AS trade_id",
+        "timestamp_seconds(1704067200 + id % 20 * 86400) AS traded_at",
+        "(id % 13) * (id % 13) / 100 AS price_gap",
+        "(id % 13 > 8) <> (id % 11 = 0) AS off_market",
+        "5D AS dv01",
+        "1e4 AS notional",
+        "100D AS price_pct",
+        "date(traded_at) AS as_of",
+        "date(traded_at) - int(id % 3) AS curve_date",
+    )
+
+
+def test_the_trade_model_is_fitted_to_its_optimum(priced_trades):
+    features = trade_review.trade_features(priced_trades)
+    model, rows = trade_review.train(features), to_pandas(features)
+    inputs = np.vstack([*rows.inputs, np.zeros((2, len(trade_review.FEATURES)))])
+    labels = np.append(rows.off_market, [0, 1]).astype(float)
+    varying = inputs[:, inputs.std(axis=0) > 0]
+    design = np.column_stack([varying / varying.std(axis=0, ddof=1), np.ones(len(labels))])
+    ridge, weights = np.append(np.full(varying.shape[1], 0.001), 0), np.zeros(design.shape[1])
+    for _ in range(30):
+        chance = 1 / (1 + np.exp(-design @ weights))
+        bend = design.T * (chance * (1 - chance)) @ design / len(labels) + np.diag(ridge)
+        slope = design.T @ (chance - labels) / len(labels) + ridge * weights
+        weights -= np.linalg.solve(bend, slope)
+    least = np.logaddexp(0, (1 - 2 * labels) * (design @ weights)).mean() + ridge @ weights**2 / 2
+    assert model.summary.objectiveHistory[-1] == pytest.approx(least, abs=1e-8)
+
+
+def test_labels_of_scored_trades_change_no_probability(priced_trades, results):
+    flipped = priced_trades.withColumn("off_market", F.expr("off_market <> (trade_id % 20 >= 15)"))
+    honest, misled = (
+        tuples(trade_review.flag_trades(trades, day(15), results), "trade_id", "probability")
+        for trades in (priced_trades, flipped)
+    )
+    assert len(honest) == 150
+    assert_allclose(honest, misled, atol=1e-9)

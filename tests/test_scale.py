@@ -4,20 +4,24 @@ import re
 from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tenorwise import Market
-from tenorwise.operators import bulk_repricing, portfolio_series
+from tenorwise.operators import bulk_repricing, portfolio_series, stress
+from tenorwise.operators.cross_curve import closest_curves
 from tenorwise.operators.portfolios import family_risk
 from tenorwise.operators.repricing import pnl_totals, reprice
+from tenorwise.plans import joins
 from tenorwise.plans.joins import Lookup
 from tenorwise.plans.lineage import checkpoint, shared_folder
 from tenorwise.plans.ordering import number_rows, running_max
 from tenorwise.plans.sizing import broadcast_limit, collect_bounded, spread_small_scan
 from tenorwise.queries.catalog import QUERIES
-from tests.support import assert_same_rows, to_pandas, tuples
+from tests.support import GRID, assert_same_rows, base_of, day, positions_of, to_pandas, tuples
 
 
 @pytest.fixture
@@ -122,18 +126,80 @@ def test_a_cluster_gets_no_machine_local_folder():
 
 
 def test_series_do_not_depend_on_bundles_or_on_how_many_stay_open(awkward, monkeypatch):
-    monkeypatch.setattr("tenorwise.operators.positions.BUNDLE_POSITIONS", 7)
+    monkeypatch.setattr(bulk_repricing, "BUNDLE_POSITIONS", 7)
     monkeypatch.setattr(portfolio_series, "OPEN_PORTFOLIOS", 1)
     found, expected = awkward.run("historical_pnl"), awkward.expected("historical_pnl")
     assert_same_rows(found, expected, lambda column: 1e-6)
 
 
+def test_a_portfolio_on_every_curve_is_added_up_in_several_tasks(uncoalesced, monkeypatch):
+    monkeypatch.setattr(portfolio_series, "OPEN_PORTFOLIOS", 1)
+    curves = uncoalesced.range(200).selectExpr(
+        "string(id) AS curve_id",
+        "array_repeat(0D, 9) AS yields",
+        "array(array_repeat(2500D, 9)) AS moves_bps",
+    )
+    positions = uncoalesced.range(6000).selectExpr(
+        "id AS position_id",
+        "if(id % 3 = 0, 0, id) AS portfolio_id",
+        "string(id % 200) AS curve_id",
+        "'bond' AS kind",
+        "1D AS maturity_years",
+        "10D AS notional",
+        "0D AS coupon_rate",
+        "1 AS payments_per_year",
+    )
+    hot_parts = portfolio_series.salted_sums(positions, curves, GRID).where("portfolio_id = 0")
+    assert largest_task_share(hot_parts) < 0.3
+    series = to_pandas(portfolio_series.portfolio_series(positions, curves, GRID))
+    assert len(series) == 4001 and max(series["counts"].str[0]) == 2000
+    assert np.allclose(series.pnl.str[0], -2 * series["counts"].str[0])
+
+
+@pytest.mark.parametrize("name", ["portfolio_scenario_pnl", "historical_var"])
+def test_the_book_is_shuffled_once_when_nothing_can_be_broadcast(awkward, plan_of, name):
+    plan = plan_of(QUERIES[name](awkward.spark, awkward.tables.folder))
+    shuffles = re.findall(r"\) Exchange\nInput .*notional.*\nArguments: (\w+\(\w+)", plan)
+    # The first only shares out a scan that is too small to fill the cores.
+    assert shuffles == ["hashpartitioning(position_id", "hashpartitioning(curve_id"]
+
+
+def test_twenty_thousand_scenarios_never_leave_the_cluster(spark_without_broadcast, monkeypatch):
+    spark = spark_without_broadcast
+    shifts = spark.range(20_000).selectExpr(
+        "string(id) AS scenario", "'1Y' AS tenor", "id / 10 AS shift_bps"
+    )
+    bill = positions_of(spark, {"maturity_years": 1.0, "payments_per_year": 1, "coupon_rate": 0.0})
+    monkeypatch.setattr(type(shifts), "collect", None)
+    scenarios = stress.StressScenarios(shifts, GRID)
+    found = to_pandas(stress.stress_totals(bill, base_of(spark, a=0.0), scenarios, GRID))
+    assert len(found) == 20_000
+    assert np.allclose(found.total_pnl, 100 / (1 + found.scenario.astype(int) / 1e5) - 100)
+
+
+def test_partners_among_two_thousand_curves_equal_brute_force(spark):
+    random = np.random.default_rng(0)
+    scores = pd.DataFrame(random.normal(size=(200, 2000)), index=map(day, range(200)))
+    since_start = np.arange(200)[:, None] - random.integers(0, 130, 2000)
+    scores = scores.where((since_start >= 0) & (since_start < 70)).rename(columns="{:04}".format)
+    rows = scores.rename_axis(index="obs_date", columns="curve_id").stack().dropna().rename("score")
+    table = spark.createDataFrame(pa.table(rows.reset_index())).withColumn("pc", F.lit(1))
+
+    found = to_pandas(closest_curves(table, block_bytes=8 * 200 * 300).orderBy("curve_id", "place"))
+    correlations = scores.corr(min_periods=60).to_numpy(copy=True)
+    np.fill_diagonal(correlations, np.nan)
+    best = np.argsort(-correlations, axis=1)[:, :5]
+    assert list(found.other_curve_id) == list(scores.columns[best.ravel()])
+    assert np.allclose(found.correlation, np.take_along_axis(correlations, best, axis=1).ravel())
+
+
 @pytest.mark.parametrize("count", [2, 18])
 def test_small_bundles_give_the_worst_results_of_row_by_row_repricing(awkward, monkeypatch, count):
-    monkeypatch.setattr("tenorwise.operators.positions.BUNDLE_POSITIONS", 16)
+    monkeypatch.setattr(bulk_repricing, "BUNDLE_POSITIONS", 16)
+    monkeypatch.setattr(joins, "PARTS_PER_TASK", 1)
     market, positions = Market.from_feed(awkward.tables), awkward.tables.positions
     curves = market.base_with(market.shifts).selectExpr("*", "scenarios.shift_bps AS moves_bps")
-    bundles = bulk_repricing.bundles_on_curves(positions, curves)
+    bundles, _ = bulk_repricing.bundles_on_curves(positions, curves)
     assert bundles.agg(F.max(F.size("terms"))).first()[0] == 16
 
     in_bulk = bulk_repricing.worst_results(positions, curves, market.grid, count)
@@ -186,3 +252,8 @@ def test_repricing_stays_in_the_jvm_and_reads_only_what_it_needs(sample, plan_of
     plan = plan_of(QUERIES[name](sample.spark, sample.tables.folder))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition|instrument", plan)
     assert re.search(r"PushedFilters: \[.*In\(kind", plan) and "partial_sum" in plan
+
+
+def test_regimes_are_assigned_in_the_jvm(sample, plan_of):
+    plan = plan_of(QUERIES["curve_regimes"](sample.spark, sample.tables.folder))
+    assert not re.search("Python|Arrow", plan)

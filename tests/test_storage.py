@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tenorwise import Market
 from tenorwise.jobs.csv_exchange import export_clean_panel
 from tenorwise.jobs.loading import BadInputError, load_downloads, screen_positions
-from tenorwise.sources import keyed_table
+from tenorwise.sources import keyed_table, table_layout
 from tenorwise.sources.csv_tables import read_csv, write_csv
 from tenorwise.sources.quote_files import treasury_manifest, unpack_files
 from tenorwise.sources.results import MissingResultError
@@ -32,27 +32,42 @@ def model(spark):
     return Market(quotes_of(spark, a=random_panel(30, seed=1), b=random_panel(30, seed=2))).model
 
 
-def test_commits_replace_whole_keys_before_and_after_a_snapshot(table, rows, monkeypatch):
-    monkeypatch.setattr(keyed_table, "SNAPSHOT_EVERY", 3)
+def test_commits_replace_whole_keys_before_and_after_a_compaction(table, rows, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_EVERY", 3)
     assert tuples(table.read()) == []
     table.upsert(rows((1, "a"), (1, "b"), (2, "c"), (3, "d")), 0)
     table.upsert(rows((1, "e")), 1, remove=rows((1, None), (2, None)))
     table.upsert(rows((4, None)), 2)
     table.upsert(rows((2, "f")), 3, remove=rows((3, None)))
     table.upsert(rows((2, "g")), 4)
-    assert Path(table.folder, "snapshot=2").is_dir()
+    assert Path(table.folder, "compaction=3").is_dir()
     assert tuples(table.read()) == [(1, "e"), (2, "g"), (4, None)]
     assert tuples(table.read(before=2)) == [(1, "e"), (3, "d")]
 
 
 def test_the_greatest_version_wins_in_any_order_of_commits(results, rows, monkeypatch):
-    monkeypatch.setattr(keyed_table, "SNAPSHOT_EVERY", 3)
+    monkeypatch.setattr(keyed_table, "COMPACT_EVERY", 3)
     table = results.keyed("table", "key int, value string", ["key"], version=["value"])
     for commit, (first, second) in enumerate(["ba", "db", "ac", "cd"]):
         table.upsert(rows((1, first), (2, second)), commit)
     assert tuples(table.read()) == [(1, "d"), (2, "d")]
 
 
+def test_removals_outlive_compactions_and_a_grown_table_gets_more_buckets(table, rows, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_EVERY", 1)
+    monkeypatch.setattr(table_layout, "ROWS_PER_PART", 30)
+    table.upsert(rows(*((key, "old") for key in range(20))), 0)
+    table.upsert(rows(), 1, remove=rows((5, None)))
+    table.upsert(rows(*((key, "new") for key in range(10, 130))), 2)
+    expected = [(key, "old" if key < 10 else "new") for key in range(130) if key != 5]
+    assert tuples(table.read()) == expected
+
+    table.upsert(rows(), 3)
+    nearby = table.read(near=rows((7, None)))
+    assert tuples(table.read()) == expected
+    assert (7, "old") in tuples(nearby) and nearby.count() < 50
+
+
 def test_replacing_writes_only_the_differences(table, rows):
     table.upsert(rows((1, "same"), (2, "old"), (3, None)), 0)
     table.replace(table.read(), rows((1, "same"), (2, None), (4, "new")), 1)

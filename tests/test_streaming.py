@@ -1,14 +1,39 @@
 """Streaming jobs reach the same result if a batch is cut short, or messages come in time order."""
 
+from datetime import date
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tenorwise import Market, Tables
+from tenorwise.jobs.training import train_model
+from tenorwise.plans.lineage import shared_folder
+from tenorwise.sources import keyed_table, quote_files, table_layout
 from tenorwise.sources.keyed_table import KeyedTable
+from tenorwise.sources.quote_files import TREASURY_SERIES, treasury_manifest
+from tenorwise.sources.results import Results
+from tenorwise.sources.schemas import INPUTS
 from tenorwise.streaming.quotes import FeedOutages, FileCoverage, HourlyBars, StandingQuotes
 from tenorwise.streaming.replay import deliver, open_feed
-from tenorwise.streaming.risk import BookRisk, PortfolioMarks, TradeMarks
-from tests.support import assert_same_rows, to_pandas
+from tenorwise.streaming.risk import BookRisk, FactorAlerts, PortfolioMarks, TradeMarks
+from tests.support import (
+    GRID,
+    assert_same_rows,
+    at_hour,
+    base_of,
+    changes_of,
+    day,
+    messages_of,
+    positions_of,
+    quotes_of,
+    random_panel,
+    to_pandas,
+    tuples,
+)
+
+ALERT_FROM = date(2024, 10, 1)
 
 # Each job with the inputs that it takes after its result folder.
 JOBS = {
@@ -17,6 +42,7 @@ JOBS = {
     "stream_quote_bars": (HourlyBars, "manifest", "grid"),
     "stream_feed_outages": (FeedOutages,),
     "stream_portfolio_marks": (PortfolioMarks, "positions", "manifest", "grid"),
+    "stream_factor_alerts": (FactorAlerts, "trained", "alert_from", "manifest", "grid"),
     "stream_book_risk": (BookRisk, "positions", "base", "grid"),
     "stream_trade_marks": (TradeMarks, "manifest"),
 }
@@ -30,17 +56,29 @@ FIRST_DELIVERY = {
 }
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_a_job_that_dies_inside_a_batch_resumes_without_loss_or_double_counting(
-    spark, awkward, results, monkeypatch, name
-):
-    tables = Tables(spark, awkward.tables.folder)
-    inputs = {
+@pytest.fixture(scope="module")
+def inputs(spark, awkward):
+    tables, trained = Tables(spark, awkward.tables.folder), Results(spark)
+    market = Market.from_feed(tables)
+    train_model(market, ALERT_FROM, trained)
+    return {
         "grid": tables.grid,
         "manifest": tables.manifest,
         "positions": tables.positions,
-        "base": Market.from_feed(tables).base,
+        "base": market.base,
+        "trained": trained,
+        "alert_from": ALERT_FROM,
     }
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_job_that_dies_inside_a_batch_resumes_without_loss_or_double_counting(
+    spark, awkward, inputs, results, monkeypatch, name
+):
+    # Every commit compacts, so the repeated batch has to find its rows among many small parts.
+    monkeypatch.setattr(keyed_table, "COMPACT_EVERY", 1)
+    monkeypatch.setattr(table_layout, "ROWS_PER_PART", 500 if "quote" in name else 100)
+    tables = Tables(spark, awkward.tables.folder)
     kind, *needs = JOBS[name]
     commit = KeyedTable._commit
 
@@ -61,5 +99,92 @@ def test_a_job_that_dies_inside_a_batch_resumes_without_loss_or_double_counting(
     monkeypatch.setattr(KeyedTable, "_commit", commit_and_die)
     with pytest.raises(StreamingQueryException, match="machine lost"):
         catch_up("NOT ({})")
-    monkeypatch.undo()
+    monkeypatch.setattr(KeyedTable, "_commit", commit)
     assert_same_rows(to_pandas(catch_up(None)), awkward.expected(name), lambda column: 1e-6)
+
+
+def test_forty_small_batches_leave_old_months_alone_and_few_folders(spark, results, monkeypatch):
+    landing, stored = results.path("landing"), Path(results.path("standing_quotes"))
+    job = StandingQuotes(results, treasury_manifest(spark).cache(), GRID)
+    texts = {(series, n): "1" for series in TREASURY_SERIES.values() for n in range(90)}
+    news = {("DGS10", 80 + batch % 20): str(batch) for batch in range(39)}
+    deliver(messages_of(spark, 0, texts).coalesce(1), "yield_quotes", landing)
+    later = [(n, "DGS10", day(80 + n % 20), str(n), at_hour(1 + n)) for n in range(39)]
+    one_per_file = spark.createDataFrame(later, INPUTS["yield_quotes"]).write
+    one_per_file.option("maxRecordsPerFile", 1).parquet(landing, mode="append")
+    monkeypatch.setattr(quote_files, "BATCH_BYTES_PER_TASK", 1)
+    write_note = keyed_table.write_note
+
+    def die_in_second_compaction(spark, path, text):
+        assert "compaction=17" not in path, "machine lost"
+        write_note(spark, path, text)
+
+    def january() -> dict[Path, int]:
+        return {file: file.stat().st_mtime_ns for file in stored.rglob("_month=202401/*/*.parquet")}
+
+    monkeypatch.setattr(keyed_table, "write_note", die_in_second_compaction)
+    with pytest.raises(StreamingQueryException, match="machine lost"):
+        job.start(open_feed(spark, "yield_quotes", landing)).awaitTermination()
+    first_written = january()
+    job.start(open_feed(spark, "yield_quotes", landing)).awaitTermination()
+
+    assert (stored / "commit=40").is_dir() and len(list(stored.iterdir())) <= 20
+    assert january() == first_written and len(first_written) == 1
+    series_of = F.create_map(*(F.lit(name) for pair in TREASURY_SERIES.items() for name in pair))
+    named = job.read().withColumn("series", series_of[F.col("tenor")])
+    found = tuples(named, "series", "obs_date", "yield_pct")
+    assert found == sorted((s, day(n), float(text)) for (s, n), text in (texts | news).items())
+
+
+def test_a_batch_leaves_no_checkpoints_behind(spark, results):
+    job, landing = FeedOutages(results), results.path("landing")
+    deliver(messages_of(spark, 0, {("DGS1", 0): "1"}), "yield_quotes", landing)
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.rglob("rdd-*"))
+    job.start(open_feed(spark, "yield_quotes", landing)).awaitTermination()
+    assert set(folder.rglob("rdd-*")) <= before
+
+
+def test_a_correction_withdraws_the_alerts_that_a_slip_raised(spark, results):
+    history, trained = random_panel(60, seed=3), Results(spark)
+    train_model(Market(quotes_of(spark, treasury=history)), day(60), trained)
+    job = FactorAlerts(results, trained, day(60), treasury_manifest(spark), GRID)
+    calm = {(series, n): "4" for series in TREASURY_SERIES.values() for n in (60, 61, 62)}
+
+    job.merge(messages_of(spark, 1, calm | {(s, 61): "9" for s in TREASURY_SERIES.values()}), 1)
+    level = job.read().where("pc = 1").select("obs_date", F.signum("sigmas"), "beyond_extreme")
+    assert sorted(level.collect()) == [(day(61), 1, True), (day(62), -1, True)]
+    job.merge(messages_of(spark, 2, {(s, 61): "4" for s in TREASURY_SERIES.values()}), 2)
+    assert job.read().isEmpty()
+
+
+def test_bad_lines_of_streamed_files_are_quarantined(spark, results):
+    job = FileCoverage(results, treasury_manifest(spark), GRID)
+    # A made-up corrupt download.
+    text = f"date,DGS1\n{day(0)},4\n{day(1)},abc\nsoon,4"
+    job.merge(spark.createDataFrame([("DGS1.csv", text)], INPUTS["quote_files"]), 1)
+    found = tuples(job.quarantine.read(), "line_no", "reason")
+    assert found == [(3, "junk_value"), (4, "bad_date")]
+
+
+def test_a_trade_gets_the_last_quote_before_it_even_if_that_arrives_later(spark, results):
+    job = TradeMarks(results, treasury_manifest(spark))
+    trades = spark.createDataFrame(
+        [{"trade_id": n, "traded_at": at_hour(n), "curve_id": "treasury"} for n in (9, 11, 30, 45)],
+        INPUTS["bond_trades"],
+    )
+    quotes = messages_of(spark, 10, {("DGS10", 0): "4.1"}).union(
+        messages_of(spark, 20, {("DGS10", 0): "4.2", ("DGS5", 0): "9"})
+    )
+    job.merge(trades.unionByName(quotes.limit(0), allowMissingColumns=True), 1)
+    job.merge(trades.limit(0).unionByName(quotes, allowMissingColumns=True), 2)
+    stamps = tuples(job.read(), "trade_id", "yield_pct")
+    assert stamps == [(9, None), (11, 4.1), (30, 4.2), (45, None)]
+
+
+def test_totals_keep_their_cents_when_a_mistyped_notional_is_corrected(spark, results):
+    opening = positions_of(spark, {}, {"portfolio_id": 2})
+    job = BookRisk(results, opening, base_of(spark, a=4.0), GRID)
+    job.merge(changes_of(spark, (1, 3, "upsert", {"notional": 1e30})), 1)
+    job.merge(changes_of(spark, (2, 3, "upsert", {"notional": 0.25}), (3, 2, "delete", {})), 2)
+    assert tuples(job.read(), "portfolio_id", "valued_count", "net_notional") == [(1, 2, 100.25)]

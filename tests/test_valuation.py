@@ -11,11 +11,17 @@ from numpy.testing import assert_allclose
 
 from tenorwise.functions.bonds import premium
 from tenorwise.operators import pnl_reports
-from tenorwise.operators.factors import orient
+from tenorwise.operators.factors import explained_variance, loadings_report, orient
 from tenorwise.operators.positions import standard_book
 from tenorwise.operators.repricing import apply_scenarios, pnl_totals
-from tenorwise.operators.scenarios import calibrate_shifts, scenario_sets
-from tenorwise.operators.valuation import validate_positions, value_positions, with_values
+from tenorwise.operators.scenarios import calibrate_shifts, curve_fan, scenario_sets
+from tenorwise.operators.valuation import (
+    carry,
+    risk_lines,
+    validate_positions,
+    value_positions,
+    with_values,
+)
 from tests.support import GRID, base_of, cash_flow_price, positions_of, to_pandas, tuples
 
 # The worked example: a Treasury curve in percent, its tenors' scales, its three loadings, and the
@@ -45,18 +51,28 @@ def value(spark, yields, *differences):
 
 
 @pytest.fixture(scope="module")
-def example_pnl(spark):
-    model = spark.createDataFrame(
-        [("a", pc, list(loadings), list(SCALES)) for pc, loadings in enumerate(LOADINGS, 1)],
-        "curve_id string, pc int, loadings array<double>, scales array<double>",
+def example_model(spark):
+    ratios = [deviation**2 / len(GRID) for deviation, *_ in SCORE_STATISTICS]
+    return spark.createDataFrame(
+        [("a", pc + 1, list(LOADINGS[pc]), list(SCALES), ratios[pc]) for pc in range(3)],
+        "curve_id string, pc int, loadings array<double>, scales array<double>,"
+        " variance_ratio double",
     )
+
+
+@pytest.fixture(scope="module")
+def example_shifts(spark, example_model):
     summary = spark.createDataFrame(
         [("a", pc, *statistics) for pc, statistics in enumerate(SCORE_STATISTICS, 1)],
         "curve_id string, pc int, std_dev double, hist_min double, hist_max double",
     )
-    sets = scenario_sets(calibrate_shifts(model, summary, GRID))
-    book = standard_book(base_of(spark, a=YIELDS).join(sets, "curve_id"))
-    return apply_scenarios(with_values(book, GRID), GRID)
+    return calibrate_shifts(example_model, summary, GRID)
+
+
+@pytest.fixture(scope="module")
+def example_pnl(spark, example_shifts):
+    book = standard_book(base_of(spark, a=YIELDS).join(scenario_sets(example_shifts), "curve_id"))
+    return apply_scenarios(with_values(book, GRID), GRID).cache()
 
 
 def test_example_risk_and_two_sigma_level_shock(example_pnl):
@@ -94,6 +110,65 @@ def test_heat_map_adds_two_results_and_counts_a_missing_one_as_zero(example_pnl,
     assert by_shocks["2-sigma", "2-sigma"] == pytest.approx(corner, abs=1e-6)
 
 
+def test_example_drilldown_is_rounded_for_reading(example_pnl):
+    assert [row[4:] for row in tuples(pnl_reports.drilldown(example_pnl))] == [
+        (8.94, -1711, -1713, 2),
+        (10.28, -8334, -8375, 41),
+        (8.87, -14006, -14151, 145),
+        (10.9, -4927, -4941, 14),
+    ]
+
+
+def test_example_summary_is_rounded_after_summing(example_pnl):
+    summary = pnl_reports.portfolio_summary(example_pnl).where("pc = 1 AND shock_type = '2-sigma'")
+    assert tuples(summary) == [(1, "a", 1, "2-sigma", 4, -28978, -29180, 203)]
+
+
+def test_example_attribution_in_thousands(example_pnl):
+    rows = to_pandas(pnl_reports.instrument_attribution(example_pnl))
+    found = rows.fillna({"instrument": "all"}).set_index(["instrument", "pc", "shock_type"])
+    assert len(rows) == 25 and list(rows.is_total) == list(rows.instrument.isna())
+    assert found.pnl_thousands["all"].round(3).to_dict() == {
+        (1, "2-sigma"): -28.978,
+        (1, "-2-sigma"): 29.384,
+        (2, "2-sigma"): -12.171,
+        (2, "-2-sigma"): 12.272,
+        (3, "2-sigma"): 4.396,
+    }
+    assert found.pnl_thousands["30Y Treasury Bond", 1, "2-sigma"] == pytest.approx(-14.0064921)
+
+
+def test_example_total_dv01(spark):
+    lines = risk_lines(with_values(standard_book(base_of(spark, a=YIELDS)), GRID))
+    (total,) = tuples(lines.where("is_total"), "price", "dv01")
+    assert lines.count() == 5 and total == pytest.approx((3e6, 3052.8630), abs=1e-3)
+
+
+def test_example_loadings_report_and_explained_variance(example_model):
+    level, _, curvature = tuples(loadings_report(example_model, GRID))
+    assert level[2:] == (0.131, 0.21, 0.288, 0.348, 0.381, 0.407, 0.397, 0.372, 0.358)
+    assert curvature[1:4] == ("PC3 – Curvature", -0.691, -0.177)
+    shares = tuples(explained_variance(example_model), "pc", "variance_pct", "cumulative_pct")
+    assert_allclose(shares, [(1, 58.2, 58.2), (2, 22.6, 80.8), (3, 9.0, 89.8)], atol=0.05)
+
+
+def test_example_curve_fan(spark, example_shifts):
+    fan = curve_fan(base_of(spark, a=YIELDS), example_shifts, GRID)
+    ten_year = dict(tuples(fan.where("pc = 1 AND tenor = '10Y'"), "line_label", "yield_pct"))
+    steps = {"base": 0, "1-sigma": 1, "2-sigma": 2, "-1-sigma": -1, "-2-sigma": -2}
+    assert ten_year == pytest.approx({line: 4.08 + n * 0.051418991 for line, n in steps.items()})
+    assert fan.count() == 3 * 5 * 9
+
+
+def test_a_year_of_carry_on_a_premium_bond(spark):
+    terms = {"coupon_rate": 0.05, "payments_per_year": 1}
+    valued = value_positions(positions_of(spark, terms), base_of(spark, a=YIELDS), GRID)
+    today, aged, rolled = 5 / 1.0348 + 105 / 1.0348**2, 105 / 1.0348, 105 / 1.0351
+    ((*_, income, funding, pull, roll, total),) = tuples(carry(valued, GRID))
+    assert_allclose([income, funding, pull, roll], [5, today * 0.0351, aged - today, rolled - aged])
+    assert total == pytest.approx(5 + rolled - today * 1.0351)
+
+
 def test_example_loadings_are_recovered_from_any_signs():
     flipped = np.array(list(product((1, -1), repeat=3)))[:, :, None] * np.array(LOADINGS)
     assert (orient(flipped, GRID.labels) == np.array(LOADINGS)).all()
