@@ -52,7 +52,8 @@ class Similarity:
     band_samples: int = 5
 
     def __post_init__(self):
-        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_samples) < 1:
+        counts = self.shingle_words, self.bands, self.band_samples
+        if not 0 < self.threshold <= 1 or min(counts) < 1:
             raise ValueError("the threshold must lie in (0, 1], and all counts must be positive")
 
 
@@ -95,11 +96,11 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy(_digest())
         .agg(F.first("text").alias("text"), F.min("doc_id").alias("id"), F.count("*").alias("rows"))
     )
-    texts = staged(with_mass(distinct, width).withColumn("text_id", F.monotonically_increasing_id()))
-    vectors = staged_result(
-        docs.sparkSession, lambda: _banded(shingle_vectors(texts, width, threshold), similarity)
-    )
-    components = connected_components(_links(vectors, threshold)).toDF("text_id", "component")
+    text_id = F.monotonically_increasing_id()
+    texts = staged(with_mass(distinct, width).withColumn("text_id", text_id))
+    vectors = staged_result(docs.sparkSession, lambda: shingle_vectors(texts, width, threshold))
+    links = _links(staged(_banded(vectors, similarity)), threshold)
+    components = connected_components(links).toDF("text_id", "component")
 
     members = staged(
         texts.join(components.hint("merge"), "text_id", "left")
@@ -194,7 +195,7 @@ def _tiles(seated: DataFrame, blocks: Column, groups: Column) -> DataFrame:
 def _verified(tiles: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """The spanning links of every tile. Those of a hub's class start at the hub."""
     filled = tiles.join(vectors.select(*Vector._fields).hint("merge"), "text_id")
-    hub_first = spread(filled, "tile").sortWithinPartitions("tile", F.col("text_id") != F.col("hub"))
+    hub_first = spread(filled, "tile").sortWithinPartitions("tile", F.expr("text_id <> hub"))
     return hub_first.mapInArrow(partial(_verify, threshold=threshold), "a long, b long").distinct()
 
 

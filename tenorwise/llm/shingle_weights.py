@@ -36,7 +36,11 @@ BUCKET_SHINGLES = 1_500_000
 _NO_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _COUNTED = "bucket long, shingles array<long>, counts array<long>"
 _PLACED = "bucket long, shingles array<long>, counts array<int>, texts array<long>"
-_WEIGHED = "text_id long, shingles array<long>, weights array<double>, weight double, mass double"
+_SHARED = "bucket long, texts array<long>, shingles array<long>, tf array<int>, df array<long>"
+_VECTORS = (
+    "text_id long, digest binary, shingles array<long>, weights array<double>, shared double,"
+    " private double"
+)
 
 
 def shingle_counts(text: str, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,27 +94,16 @@ def shingle_vectors(texts: DataFrame, width: int, min_shared: float) -> DataFram
     count, mass = texts.agg(F.count("*"), F.sum("mass")).first()
     cores = texts.sparkSession.sparkContext.defaultParallelism
     buckets = int(mass or 0) // BUCKET_SHINGLES + cores
-    parts = _shared_parts(texts.select("text_id", "text"), width, buckets, count)
-
-    sums = parts.groupBy("text_id").agg(F.sum("weight").alias("shared"), F.sum("mass").alias("used"))
-    private = F.greatest(F.col("mass") - F.col("used"), F.lit(0.0))
-    eligible = (
-        texts.join(sums.hint("merge"), "text_id")
-        .withColumn("private", private * float(rarity_weight(1, max(count, 1))))
-        .where(F.col("shared") >= (F.col("shared") + F.col("private")) * min_shared)
-        .select("text_id", "digest", "shared", "private")
-    )
-    return (
-        parts.join(eligible.hint("merge"), "text_id")
-        .groupBy(*eligible.columns)
-        .agg(F.collect_list(F.struct("shingles", "weights")).alias("parts"))
-        .withColumns({name: F.flatten(F.col("parts")[name]) for name in ("shingles", "weights")})
-        .drop("parts")
+    shared = _shared_shingles(texts.select("text_id", "text"), width, buckets)
+    owners = texts.select("text_id", "digest", "mass", (F.col("text_id") % buckets).alias("bucket"))
+    shared, owners = (spread(side, "bucket").groupBy("bucket") for side in (shared, owners))
+    return shared.cogroup(owners).applyInArrow(
+        lambda entries, texts: _assemble(entries, texts, count, min_shared), _VECTORS
     )
 
 
-def _shared_parts(texts: DataFrame, width: int, buckets: int, count: int) -> DataFrame:
-    """Count all shingles, and then weigh those of each text and bucket that another text has."""
+def _shared_shingles(texts: DataFrame, width: int, buckets: int) -> DataFrame:
+    """Count all shingles, and deal those that several texts have back out by text."""
     frequencies = staged(
         spread(texts.mapInArrow(partial(_tally, width=width, buckets=buckets), _COUNTED), "bucket")
         .groupBy("bucket")
@@ -121,11 +114,11 @@ def _shared_parts(texts: DataFrame, width: int, buckets: int, count: int) -> Dat
     loads = Lookup(frequencies.select("bucket", "load"), ["bucket"])
     placed = texts.mapInArrow(partial(_place, width=width, buckets=buckets), _PLACED)
     sides = (
-        loads.join_to(placed, None).withColumn("salt", F.pmod(F.xxhash64(F.get("texts", 0)), salts)),
+        loads.join_to(placed, None).withColumn("salt", F.pmod(F.hash(F.get("texts", 0)), salts)),
         frequencies.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )
     asked, known = (spread(side, "bucket", "salt").groupBy("bucket", "salt") for side in sides)
-    return staged(asked.cogroup(known).applyInArrow(lambda a, k: _weigh(a, k, count), _WEIGHED))
+    return staged(asked.cogroup(known).applyInArrow(lambda a, k: _look_up(a, k, buckets), _SHARED))
 
 
 def _entries(piece: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,9 +128,9 @@ def _entries(piece: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray,
     return np.concatenate(shingles), np.concatenate(counts), texts
 
 
-def _by_bucket(buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket of ``shingles``, with its entries in their given order."""
-    bucket = (columns["shingles"].view(np.uint64) % buckets).astype(np.min_scalar_type(buckets))
+def _by_bucket(by: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket of the numbers ``by``, with its entries in their given order."""
+    bucket = (by.view(np.uint64) % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     firsts = run_starts(bucket[order])
     sizes = np.diff(firsts, append=len(order))
@@ -148,13 +141,13 @@ def _by_bucket(buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
 def _tally(batches: Batches, width: int, buckets: int) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
         shingles, counts = np.unique_counts(_entries(piece, width)[0])
-        yield _by_bucket(buckets, shingles=shingles, counts=counts)
+        yield _by_bucket(shingles, buckets, shingles=shingles, counts=counts)
 
 
 def _place(batches: Batches, width: int, buckets: int) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
         shingles, counts, texts = _entries(piece, width)
-        yield _by_bucket(buckets, shingles=shingles, counts=counts, texts=texts)
+        yield _by_bucket(shingles, buckets, shingles=shingles, counts=counts, texts=texts)
 
 
 def _recurring(tallies: pa.Table) -> pa.Table:
@@ -174,22 +167,35 @@ def _recurring(tallies: pa.Table) -> pa.Table:
     )
 
 
-def _weigh(asked: pa.Table, known: pa.Table, count: int) -> pa.Table:
-    """One row per text with the recurring shingles that it has in this bucket."""
+def _look_up(asked: pa.Table, known: pa.Table, buckets: int) -> pa.Table:
+    """The entries of one bucket whose shingles recur, with their ``df``, by bucket of texts."""
     shingles, tf, texts = (pc.list_flatten(asked[name]) for name in ("shingles", "counts", "texts"))
     places = pc.index_in(shingles, pc.list_flatten(known["shingles"]).combine_chunks())
     df = pc.list_flatten(known["counts"]).to_numpy()[places.drop_null().to_numpy()]
     shingles, tf, texts = (c.filter(places.is_valid()).to_numpy() for c in (shingles, tf, texts))
-    mass = term_weight(tf)
-    weights = mass * rarity_weight(df, count)
-    firsts = run_starts(texts)
-    sizes = np.diff(firsts, append=len(texts))
+    return pa.table(_by_bucket(texts, buckets, texts=texts, shingles=shingles, tf=tf, df=df))
+
+
+def _assemble(entries: pa.Table, texts: pa.Table, count: int, min_shared: float) -> pa.Table:
+    """The vectors of one bucket of the ``count`` texts, from its shared entries."""
+    names = "texts", "shingles", "tf", "df"
+    owners, shingles, tf, df = (pc.list_flatten(entries[name]).to_numpy() for name in names)
+    masses = term_weight(tf)
+    weights = masses * rarity_weight(df, count)
+    texts = texts.sort_by("text_id")
+    rows = np.searchsorted(texts["text_id"].to_numpy(), owners)
+    sizes, shared, used = (np.bincount(rows, each, len(texts)) for each in (None, weights, masses))
+    private = (texts["mass"].to_numpy() - used).clip(0) * rarity_weight(1, count)
+    eligible = (sizes > 0) & (shared >= (shared + private) * min_shared)
+    kept = np.flatnonzero(eligible[rows])
+    kept = kept[np.argsort(rows[kept], kind="stable")]
     return pa.table(
         {
-            "text_id": texts[firsts],
-            "shingles": split_lists(pa.array(shingles), sizes),
-            "weights": split_lists(pa.array(weights), sizes),
-            "weight": np.add.reduceat(weights, firsts),
-            "mass": np.add.reduceat(mass, firsts),
+            "text_id": texts["text_id"].filter(eligible),
+            "digest": texts["digest"].filter(eligible),
+            "shingles": split_lists(pa.array(shingles[kept]), sizes[eligible]),
+            "weights": split_lists(pa.array(weights[kept]), sizes[eligible]),
+            "shared": shared[eligible].astype(float),
+            "private": private[eligible],
         }
     )
