@@ -22,7 +22,7 @@ HEADLINE_BONUS = 4
 PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 LIST_TAGS = frozenset("ul ol dl figure".split())
 
-# Elements that may wrap a whole page, although their tag or a word in their class says otherwise.
+# Plain boxes. They may wrap a whole page, although their tag or class marks them as furniture.
 FRAME_TAGS = frozenset("article div form main section".split())
 
 
@@ -43,6 +43,16 @@ def _descendants(pattern: Pattern) -> Iterator[Pattern]:
         yield from _descendants(part)
 
 
+def _is_thread(box: Pattern) -> bool:
+    """Whether it holds repeated boxes which, unlike an article's sections, have no subheading."""
+    return any(
+        record.repeated
+        and tag_of(record.label) in ("article", "div")
+        and not any(tag_of(inner.label) in ("h2", "h3") for inner in _descendants(record))
+        for record in _descendants(box)
+    )
+
+
 @dataclass(frozen=True)
 class _Reading:
     root: Pattern
@@ -101,15 +111,37 @@ class _Reading:
             if titles := sum(map(self.weight, self.headlines(part))):
                 weight = max(weight - titles, 0) * HEADLINE_BONUS
             is_region = part.parts and not part.repeated and tag not in PROSE_TAGS | LIST_TAGS
+            is_region = is_region and not self.is_paragraph(part, region)
             ranked.append((weight, part if is_region else None))
         ranked.sort(key=lambda entry: entry[0], reverse=True)
         (most, part), (next_most, _) = [*ranked, (0, None), (0, None)][:2]
         return part if most > DOMINANCE * next_most else None
 
+    def is_paragraph(self, part: Pattern, region: Pattern) -> bool:
+        """Whether ``part`` is one of several like texts that too few pages have shown to repeat."""
+        texts = [one for one in region.parts if [inner.label for inner in one.parts] == [TEXT]]
+        alike = [one for one in texts if one.label == part.label and self.weight(one)]
+        return self.root.pages < MIN_FIXED_PAGES and part in alike and len(alike) > 1
+
+    def without_appendages(self, region: Pattern) -> Iterator[Pattern]:
+        """The parts of ``region``, less the boxes outside its running text that do not continue it.
+
+        Those are threads of comments or teasers, and at page level any box, unless it is weightier.
+        """
+        parts, joined = region.parts, [part.grouped for part in region.parts]
+        running = [n for n, part in enumerate(parts) if part.label == "p" or any(joined[n : n + 2])]
+        weight = sum(self.weight(parts[n]) for n in running)
+        for n, part in enumerate(parts):
+            is_outside = bool(running) and not running[0] <= n <= running[-1]
+            is_box = is_outside and tag_of(part.label) in FRAME_TAGS
+            is_foreign = is_box and (region.label == "body" or _is_thread(part))
+            if not is_foreign or self.weight(part) >= weight:
+                yield part
+
     def content(self, region: Pattern) -> Iterator[Pattern]:
         """The slots of ``region`` without furniture, fixed notices and lists of links."""
         is_prose = tag_of(region.label) in PROSE_TAGS
-        for part in region.parts:
+        for part in self.without_appendages(region):
             if part.label != TEXT:
                 if not self.is_furniture(part):
                     yield from self.content(part)

@@ -17,7 +17,7 @@ from tests.llm.corpus import keeps_clashing_columns, prose, with_clashing_column
 PAGES = "page_id long, url string, html string"
 
 # One article and its surroundings: in semantic markup, under telling classes, under meaningless
-# classes, in bare divs, and in a table.
+# classes, in bare divs, with unmarked comments inside, directly in the body, and in a table.
 TEMPLATES = {
     "semantic": """<header><h1>The Site</h1></header><nav>{menu}</nav><main><article><header>
         <h1>{title}</h1></header>{body}<div class="share-bar">{teaser}</div></article>
@@ -31,6 +31,9 @@ TEMPLATES = {
         <div class="qf">{comments}</div></div><div class="qg">{teaser}</div>""",
     "bare": """<div>{menu}</div>{banner}<div><h1>{title}</h1>{body}</div>
         <div><h3>Replies</h3>{comments}</div><div><p>{notice}</p></div>""",
+    "nested": """{menu}<article><h1>{title}</h1>{body}<div class="qa">{comments}</div></article>""",
+    "flat": """<div>{menu}</div><div class="qa">{teaser}</div><h1>{title}</h1>{body}
+        <div class="qb">{comments}</div><div class="qc">{notice}</div>""",
     "table": """<table><tr><td>{notice}<tr><td>{menu}<td><h2>{title}</h2>{body}<td>{teaser}
         <tr><td>Imprint</table>""",
 }
@@ -104,11 +107,12 @@ def test_a_wrapper_matches_every_page_that_it_came_from(pages):
         ("<script>let s = '</p>x'</script><!-- <p>y --><style>p{}</style>z", "z"),
         ("<p title='a > b'>1 < 2</i></div> <span class=ad>a <span>b</span> c</span>!", "1 < 2 !"),
         ("<article><p><a href=/>linked</a><p>text<p hidden>no</article>", "linked text"),
+        ("<div><div>one</div><div>much longer one</div></div>", "one much longer one"),
         ("<nav>menu</nav><article></article><footer>end</footer>", ""),
         ("<div>" * 5000 + "deep" + "</div>" * 5000, "deep"),
         ("&#" + "9" * 5000 + "; <a href='x", "�"),
     ],
-    ids=["inline", "scripts", "sloppy", "links", "no article", "deep", "broken"],
+    ids=["inline", "scripts", "sloppy", "links", "div paragraphs", "no article", "deep", "broken"],
 )
 def test_single_pages(html, text):
     assert alone(html) == text
@@ -123,7 +127,7 @@ def sites(spark_without_broadcast):
 
 def test_every_site_gives_its_articles(sites):
     found = extract_main_text(sites).collect()
-    assert len(found) == 150 and [row.url for row in found if row.text != row.expected] == []
+    assert len(found) == 210 and [row.url for row in found if row.text != row.expected] == []
 
 
 def test_wrappers_serve_later_pages_and_ignore_partitioning(sites):
