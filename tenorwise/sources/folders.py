@@ -30,14 +30,10 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def without_wildcards(path: str) -> str:
-    """``path`` with every character escaped that Hadoop would read as part of a pattern."""
-    return re.sub(r"([*?\[\]{}])", r"\\\1", path)
-
-
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders directly inside ``folder`` that a Spark job finished writing."""
-    system, pattern = _locate(spark, f"{without_wildcards(folder)}/*/_SUCCESS")
+    literal = re.sub(r"([*?\[\]{}])", r"\\\1", folder)
+    system, pattern = _locate(spark, f"{literal}/*/_SUCCESS")
     return [marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or []]
 
 
@@ -49,6 +45,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def file_stamps(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """The name, size and time of change of the file at ``path``, or of each one in that folder."""
+    system, located = _locate(spark, path)
+    return [
+        (entry.getPath().toString(), entry.getLen(), entry.getModificationTime())
+        for entry in system.listStatus(located)
+    ]
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create ``folder`` if need be and return its full URI."""
     system, located = _locate(spark, folder)
