@@ -1,8 +1,8 @@
 """A positional inverted index over a corpus, with exact phrase and proximity search.
 
-The index is partitioned by document: each task inverts its own documents into one segment, in which
-the postings of a term lie together. Building it shuffles nothing, and the list of a very common
-term is spread over all segments. Only DataFrame functions are used.
+The index is partitioned by document: each task inverts some documents into one segment, in which
+the postings of a term lie together. So texts are shuffled but postings never are, and the list of
+a very common term is spread over all segments. Only DataFrame functions are used.
 """
 
 import string
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tenorwise.llm.frames import KEY, document_key, possible_matches, staged, staged_result
 from tenorwise.plans.joins import Lookup
+from tenorwise.plans.sizing import task_count
 
 # ASCII letters and digits, and everything beyond ASCII.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -21,6 +22,11 @@ TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Posted after each document's last term, so that its position is the document's length.
 END_OF_DOCUMENT = ""
 
+# Sorting postings takes twenty times the memory of their text, so segments are cut finer than the
+# session's usual partitions.
+SEGMENT_BYTES = 4 << 20
+SEGMENTS_PER_PARTITION = 8
+
 _CANDIDATE = [*KEY, "phrase_id", "length", "start"]
 
 
@@ -48,10 +54,13 @@ class PhraseIndex:
     @classmethod
     def build(cls, docs: DataFrame, folder: str | None = None) -> Self:
         """Index every term of ``docs`` in a new ``folder``, by default a scratch one."""
+        (size,) = docs.agg(F.sum(F.octet_length("text"))).first()
+        finest = SEGMENTS_PER_PARTITION * task_count(docs.sparkSession)
         words = F.array_append(_words(F.col("text")), END_OF_DOCUMENT)
         ends = F.col("word") == END_OF_DOCUMENT
         postings = (
             docs.select(*document_key(), "doc_id", "text")
+            .repartition(min((size or 0) // SEGMENT_BYTES + 1, finest))
             .select(*KEY, "doc_id", F.posexplode(words).alias("position", "word"))
             .withColumns({"term": _folded(F.col("word")), "doc_id": F.when(ends, F.col("doc_id"))})
             .select("term", *KEY, "position", "doc_id")
