@@ -1,14 +1,15 @@
 """Choosing the slots of a wrapper that hold the article.
 
 The wrapper knows, over all pages of its host, which texts never change, which are mostly links and
-which elements repeat. The article is the region that holds most of the remaining text.
+which elements repeat. Among the regions that a page has, its article is the one that usually holds
+most of the remaining text.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 from tenorwise.llm.html_blocks import tag_of
-from tenorwise.llm.wrappers import TEXT, Pattern
+from tenorwise.llm.wrappers import TEXT, Pattern, repeated_groups
 
 # A text is part of the template if it is the same on so many pages, and on such a share of them.
 MIN_FIXED_PAGES = 3
@@ -28,8 +29,9 @@ FRAME_TAGS = frozenset("article div form main section".split())
 
 def article_texts(wrapper: Pattern) -> list[str]:
     """The blocks that the article slots of ``wrapper`` hold, in page order."""
+    page = _filled(wrapper)
     # If nothing in the article varies, the pages are copies, and not all template.
-    readings = _Reading(wrapper, trusts_literals=True), _Reading(wrapper, trusts_literals=False)
+    readings = _Reading(page, trusts_literals=True), _Reading(page, trusts_literals=False)
     for tag in ("article", "main", "#page"):
         for reading in readings:
             if slots := reading.article(tag):
@@ -37,6 +39,23 @@ def article_texts(wrapper: Pattern) -> list[str]:
     return []
 
 
+def _filled(pattern: Pattern) -> Pattern:
+    """Without the parts that this page leaves empty, such as those of other templates.
+
+    Running text is weighed as a whole, so it keeps the kinds of block that this page lacks.
+    """
+    kept = []
+    for group in repeated_groups(pattern.parts):
+        own = [_filled(part) if part.parts else part for part in group]
+        if any(part.parts or part.texts for part in own):
+            for part, usual in zip(own, group):
+                if part.parts or part.texts:
+                    kept.append(part)
+                elif usual.label in PROSE_TAGS or usual.label in LIST_TAGS:
+                    kept.append(usual)
+    return pattern._replace(parts=tuple(kept))
+
+
 def _descendants(pattern: Pattern) -> Iterator[Pattern]:
     for part in pattern.parts:
         yield part
@@ -53,6 +72,13 @@ def _is_thread(box: Pattern) -> bool:
     )
 
 
+def _is_chapter(part: Pattern, region: Pattern) -> bool:
+    """Whether ``part`` is one of several like sections under the headline of ``region``."""
+    labels = [sibling.label for sibling in region.parts]
+    is_one_of_several = tag_of(part.label) == "section" and labels.count(part.label) > 1
+    return is_one_of_several and "h1" in map(tag_of, labels)
+
+
 @dataclass(frozen=True)
 class _Reading:
     root: Pattern
@@ -86,15 +112,16 @@ class _Reading:
         """Markup is believed, unless it would condemn the headline and most text with it."""
         if not part.label.endswith("!"):
             return False
-        if tag_of(part.label) not in FRAME_TAGS or 2 * part.chars <= self.root.chars:
+        is_minor = 2 * part.chars / part.pages <= self.root.chars / self.root.pages
+        if tag_of(part.label) not in FRAME_TAGS or is_minor:
             return True
         inside = {tag_of(inner.label) for inner in (part, *_descendants(part))}
         return not ("main" in inside or {"h1", "p"} <= inside)
 
     def weight(self, part: Pattern) -> float:
-        """Its characters that vary and are no links. A list of records weighs as one record."""
+        """Its characters per page that vary and are no links. A list of records weighs as one."""
         if part.label == TEXT:
-            return 0 if self.is_fixed(part) else part.chars - part.link_chars
+            return 0 if self.is_fixed(part) else (part.chars - part.link_chars) / part.pages
         if self.is_furniture(part):
             return 0
         total = sum(map(self.weight, part.parts))
@@ -111,8 +138,8 @@ class _Reading:
             if titles := sum(map(self.weight, self.headlines(part))):
                 weight = max(weight - titles, 0) * HEADLINE_BONUS
             is_region = part.parts and not part.repeated and tag not in PROSE_TAGS | LIST_TAGS
-            is_region = is_region and not self.is_paragraph(part, region)
-            ranked.append((weight, part if is_region else None))
+            is_piece = is_region and (self.is_paragraph(part, region) or _is_chapter(part, region))
+            ranked.append((weight, part if is_region and not is_piece else None))
         ranked.sort(key=lambda entry: entry[0], reverse=True)
         (most, part), (next_most, _) = [*ranked, (0, None), (0, None)][:2]
         return part if most > DOMINANCE * next_most else None

@@ -21,7 +21,7 @@ from tenorwise.llm.batches import Batches, text_strings
 from tenorwise.llm.frames import carried, restored
 from tenorwise.llm.html_blocks import parse_page
 from tenorwise.llm.site_lines import host_of
-from tenorwise.llm.wrappers import Pattern, generalise
+from tenorwise.llm.wrappers import Pattern, common_wrapper, generalise
 from tenorwise.plans.joins import Lookup
 
 # The number of patterns that a host has left after each level of the tree.
@@ -60,8 +60,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     A page is aligned with its host's wrapper, and the blocks in the article's slots are joined by
     one space. Menus, headers, footers, sidebars, notices, adverts, forms and comments lie in other
-    slots. Null or empty ``html`` gives an empty text. A page whose ``url`` is null or has no known
-    host is its own wrapper. Repeated rows count as pages, and each gets its text.
+    slots. A host may use several templates, and markup that the wrapper does not know is judged on
+    the page alone. Null or empty ``html`` gives an empty text. A page whose ``url`` is null or has
+    no known host is its own wrapper. Repeated rows count as pages, and each gets its text.
 
     Args:
         wrappers: those of an earlier :func:`infer_wrappers`. By default they come from ``pages``.
@@ -108,7 +109,7 @@ def _generalise_branches(batches: Batches) -> Iterator[pa.RecordBatch]:
             functools.reduce(_superimposed, (read_wrapper(row["wrapper"]) for row in alike))
             for _, alike in groupby(branch, itemgetter("shape"))
         )
-        return functools.reduce(generalise, shapes)
+        return common_wrapper(shapes)
 
     rows = chain.from_iterable(batch.to_pylist() for batch in batches)
     branches = groupby(rows, itemgetter("host", "branch"))

@@ -3,19 +3,27 @@
 This follows Crescenzi, Mecca and Merialdo (2001). A page is the most specific expression that
 matches it. Two expressions are generalised by aligning them level by level. Where texts differ, the
 text becomes a slot. Where tags differ, the surplus is a repetition if a sibling looks the same, and
-otherwise optional. There is no alternation, so a wrapper stays about as small as one page.
+otherwise optional. Markup that hardly any pages share becomes a slot too, so a wrapper does not
+grow with the number of pages.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Collection, Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
 from typing import NamedTuple, Self
 
 import xxhash
 
-from tenorwise.llm.html_blocks import Element, Text
+from tenorwise.llm.html_blocks import Element, Text, tag_of
 
 TEXT = "#text"
+ANY_MARKUP = "#any"
+
+# A part belongs to the template if at least one in so many pages has it.
+PAGES_PER_TEMPLATE_PART = 64
+
+# If siblings have more labels than this, their names are data, like the anchors of a long list.
+SIBLING_LABELS = 64
 
 # Without a class, these say nothing about their content, so only their place tells them apart.
 LAYOUT_LABELS = frozenset("div section table tr td".split())
@@ -63,7 +71,7 @@ class Pattern(NamedTuple):
             )
         parts = [cls.of(child, keep_texts) for child in node.children]
         chars, link_chars = sum(p.chars for p in parts), sum(p.link_chars for p in parts)
-        return cls(node.label, _folded(parts), chars=chars, link_chars=link_chars)
+        return cls(node.label, _folded(_unnamed(parts)), chars=chars, link_chars=link_chars)
 
     @classmethod
     def from_lists(cls, fields: list) -> Self:
@@ -72,26 +80,70 @@ class Pattern(NamedTuple):
         return cls(label, tuple(map(cls.from_lists, parts)), *figures)
 
     def expression(self, literals: bool = True) -> str:
-        """The regular expression, with ``#slot`` for any text and ``#fixed`` for a constant one."""
+        """The regular expression: ``#slot`` is a text, ``#fixed`` a constant, ``#any`` anything."""
+        if self.label == ANY_MARKUP:
+            return ANY_MARKUP
         if self.label == TEXT:
             body = "#fixed" if literals and self.literal is not None else "#slot"
         else:
-            groups = []
-            for part in self.parts:
-                groups += [] if part.grouped else [[]]
-                groups[-1].append(part)
+            groups = repeated_groups(self.parts)
             inside = "".join(_group_expression(group, literals) for group in groups)
             body = f"<{self.label}>{inside}</>"
         quantifier = ("", "+", "?", "*")[2 * self.optional + self.repeated]
         return f"({body}){quantifier}" if quantifier else body
 
 
+def repeated_groups(parts: Sequence[Pattern]) -> list[list[Pattern]]:
+    """The ``parts`` that repeat together. Any other part is a group of one."""
+    groups = []
+    for part in parts:
+        groups += [] if part.grouped and groups else [[]]
+        groups[-1].append(part)
+    return groups
+
+
 def _group_expression(group: list[Pattern], literals: bool) -> str:
     if len(group) == 1:
         return group[0].expression(literals)
     return f"({''.join(part._replace(optional=True).expression(literals) for part in group)})+"
 
 
+def _unnamed(parts: list[Pattern]) -> list[Pattern]:
+    """Siblings with too many labels lose their names, and then their tags if that is not enough."""
+    for plain in (tag_of, lambda label: "div"):
+        if len(parts) <= SIBLING_LABELS or len({part.label for part in parts}) <= SIBLING_LABELS:
+            break
+        labels = (plain(part.label) + "!" * part.label.endswith("!") for part in parts)
+        parts = [p if p.label == TEXT else p._replace(label=new) for p, new in zip(parts, labels)]
+    return parts
+
+
+def common_wrapper(patterns: Iterable[Pattern]) -> Pattern:
+    """A pattern that matches all ``patterns``, of which there must be at least one.
+
+    However many they are, it has no more tags and texts than ``PAGES_PER_TEMPLATE_PART`` average
+    pages. Rarer parts, such as boxes with an id of their own, are matched by ``ANY_MARKUP``.
+    """
+    patterns = iter(patterns)
+    wrapper = next(patterns)
+    for pattern in patterns:
+        wrapper = generalise(wrapper, pattern)
+        wrapper = _template_of(wrapper, wrapper.pages / PAGES_PER_TEMPLATE_PART)
+    return wrapper
+
+
+def _template_of(pattern: Pattern, min_pages: float) -> Pattern:
+    if not pattern.parts or min_pages <= 1:
+        return pattern
+    parts = []
+    for is_common, run in groupby(pattern.parts, lambda part: part.pages >= min_pages):
+        if is_common:
+            parts += [_template_of(part, min_pages) for part in run]
+        else:
+            parts.append(Pattern(ANY_MARKUP, grouped=next(run).grouped, pages=0))
+    return pattern._replace(parts=tuple(parts))
+
+
 def generalise(a: Pattern, b: Pattern, same_pages: bool = False) -> Pattern:
     """A pattern that matches all that ``a`` or ``b`` matches. Their labels must be equal."""
     return Pattern(
@@ -127,7 +179,8 @@ def _merged_parts(
         for before, after in pairwise(present):
             for place in range(before + 1, after) if side[after].grouped else ():
                 parts[place] = parts[place]._replace(grouped=True)
-    return _folded(parts, surplus={place for place, row in enumerate(rows) if not all(row)})
+    surplus = {place for place, row in enumerate(rows) if not all(row)}
+    return _folded(parts, surplus, same_pages)
 
 
 def _aligned(
@@ -176,8 +229,13 @@ def _likeness(a: Pattern, b: Pattern) -> float:
     return len(ours & theirs) / len(ours | theirs) if ours or theirs else 1.0
 
 
-def _folded(parts: list[Pattern], surplus: Collection[int] = ()) -> tuple[Pattern, ...]:
-    """Fold each repetition into its first occurrence, and group what lies between the two."""
+def _folded(
+    parts: list[Pattern], surplus: Collection[int] = (), same_pages: bool = True
+) -> tuple[Pattern, ...]:
+    """Fold each repetition into its first occurrence, and group what lies between the two.
+
+    A named part that two aligned sides have in different places has moved, and is not repeated.
+    """
     if len(parts) < 2:
         return tuple(parts)
     repetitions = [places for places in _repetitions(parts, surplus) if len(places) > 1]
@@ -185,7 +243,10 @@ def _folded(parts: list[Pattern], surplus: Collection[int] = ()) -> tuple[Patter
     folded = dict(enumerate(parts))
     for first, *rest in repetitions:
         copies = [folded[first], *map(folded.pop, rest)]
-        folded[first] = _as_one(copies)._replace(repeated=True)
+        if surplus and copies[0].label not in LAYOUT_LABELS:
+            folded[first] = generalise(*copies, same_pages=same_pages)
+        else:
+            folded[first] = _as_one(copies)._replace(repeated=True)
         grouped[first + 1 : rest[-1] + 1] = [True] * (rest[-1] - first)
     return tuple([part._replace(grouped=grouped[place]) for place, part in folded.items()])
 
@@ -195,6 +256,7 @@ def _repetitions(parts: list[Pattern], surplus: Collection[int]) -> Iterator[lis
     by_label = defaultdict(list)
     for place, part in enumerate(parts):
         by_label[part.label].append(place)
+    by_label.pop(ANY_MARKUP, None)
     for label, places in by_label.items():
         if label not in LAYOUT_LABELS or len(places) > LAYOUT_PLACES:
             yield places

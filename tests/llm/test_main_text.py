@@ -2,17 +2,19 @@
 
 import random
 import re
-from functools import reduce
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tenorwise.llm import wrappers
 from tenorwise.llm.article_slots import article_texts
 from tenorwise.llm.html_blocks import Text, parse_page
 from tenorwise.llm.main_text import extract_main_text, infer_wrappers
-from tenorwise.llm.wrappers import Pattern, generalise
+from tenorwise.llm.wrappers import Pattern, common_wrapper
 from tests.llm.corpus import keeps_clashing_columns, prose, with_clashing_columns
+from tests.llm.sites import SITES, Site
 
 PAGES = "page_id long, url string, html string"
 
@@ -62,7 +64,7 @@ def page(template: str, n: int) -> tuple[str, str]:
 
 
 def wrapper(*pages: str) -> Pattern:
-    return reduce(generalise, (Pattern.of(parse_page(html)) for html in pages))
+    return common_wrapper(Pattern.of(parse_page(html)) for html in pages)
 
 
 def alone(html: str) -> str:
@@ -88,18 +90,33 @@ def element(children):
 MARKUP = st.recursive(st.sampled_from("ab"), lambda inner: element(st.lists(inner)), max_leaves=8)
 
 
+@pytest.mark.parametrize("rarity", [64, 1.5])
 @settings(deadline=None, max_examples=300, derandomize=True)
 @given(st.lists(st.lists(MARKUP, max_size=5).map("".join), min_size=1, max_size=4))
-def test_a_wrapper_matches_every_page_that_it_came_from(pages):
+def test_a_wrapper_matches_every_page_that_it_came_from(rarity, pages):
     def tokens(node) -> str:
         if isinstance(node, Text):
             return "#slot"
         return f"<{node.label}>{''.join(map(tokens, node.children))}</>"
 
-    expression = wrapper(*pages).expression(literals=False)
+    with patch.object(wrappers, "PAGES_PER_TEMPLATE_PART", rarity):
+        expression = wrapper(*pages).expression(literals=False).replace("#any", ".*")
     assert all(re.fullmatch(expression, tokens(parse_page(html))) for html in pages)
 
 
+def test_a_wrapper_does_not_grow_with_markup_that_each_page_has_for_itself():
+    learned = wrapper(*(Site("own_ids", "rich").page(n)[0] for n in range(150))).expression()
+    assert "#any" in learned and "<div.sidebar!>" in learned and learned.count("</>") < 50
+
+
+@pytest.mark.parametrize("tag", ["div id=", "x"])
+def test_thousands_of_differently_named_siblings_are_one_repetition(tag):
+    names = ["".join(chr(97 + int(digit)) for digit in str(n)) for n in range(3000)]
+    html = "".join(f"<{tag}{name}>{name}</{(tag + name).split()[0]}>" for name in names)
+    assert wrapper(html, html).expression() == "<#page>(<div>#slot</>)+</>"
+    assert alone(html) == " ".join(names)
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
@@ -132,12 +149,26 @@ def test_every_site_gives_its_articles(sites):
 
 def test_wrappers_serve_later_pages_and_ignore_partitioning(sites):
     earlier = sites.where("page_id < 15")
-    wrappers = infer_wrappers(earlier)
-    assert sorted(wrappers.collect()) == sorted(infer_wrappers(earlier.repartition(7)).collect())
-    found = extract_main_text(sites.where("page_id >= 15"), wrappers).collect()
+    learned = infer_wrappers(earlier)
+    assert sorted(learned.collect()) == sorted(infer_wrappers(earlier.repartition(7)).collect())
+    found = extract_main_text(sites.where("page_id >= 15"), learned).collect()
     assert [row.url for row in found if row.text != row.expected] == []
 
 
+def test_sites_of_every_style_and_hosts_with_several_templates(spark):
+    hosts = [[site] for site in SITES]
+    hosts += [[Site(markup, "rich") for markup in ("semantic", "named", "obscure", "own_ids")]]
+    hosts += [[Site("named", "plain"), Site("bare", "sections")]]
+    rows = [
+        (n, f"https://site{number}.example/{site.markup}/{n}", *site.page(n))
+        for number, templates in enumerate(hosts)
+        for site in templates
+        for n in range(12 if len(templates) == 1 else 40)
+    ]
+    found = extract_main_text(spark.createDataFrame(rows, f"{PAGES}, expected string")).collect()
+    assert len(found) == len(rows) and [row.url for row in found if row.text != row.expected] == []
+
+
 def test_odd_rows(spark):
     long = [f"paragraph {n}" for n in range(30_000)]
     rows = {
