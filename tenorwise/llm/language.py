@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tenorwise.functions.arrow import to_lists, to_struct
 from tenorwise.llm.batches import Batches, pieces, text_strings
 from tenorwise.llm.frames import carried, restored
+from tenorwise.plans.joins import Lookup
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -139,10 +140,10 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 10_000) ->
             about this many, by a hash of ``doc_id`` and text. Languages weigh the same either way.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = F.broadcast(usable.groupBy("lang").count())
+    sizes = Lookup(usable.groupBy("lang").count(), ["lang"])
     drawn = F.pmod(F.xxhash64("doc_id", "text"), F.col("count")) < rows_per_language
-    sample = usable.select("doc_id", "lang", "text").join(sizes, "lang").where(drawn)
-    sample = sample.select("lang", "text")
+    counted = sizes.join_to(usable.select("doc_id", "lang", "text"), spread_by="doc_id")
+    sample = counted.where(drawn).select("lang", "text")
 
     languages, counts = _ngram_counts(sample)
     code = codewords(len(languages))
