@@ -3,18 +3,9 @@
 Exact copies are reduced to one text first. Texts that agree on a whole band of weighted samples
 share a bucket, and two texts of a bucket are linked if their exact weighted Jaccard similarity
 reaches the threshold. A class is a connected component of those links.
-
-Buckets are verified in tiles of a bounded size, which give spanning links instead of pairs. A large
-bucket is first cut into blocks that each get its most typical text, and that connects a group of
-near copies in linear work. The members that are then still outside the typical text's class are
-compared with all the blocks, so no link within any bucket is lost.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched, chain, groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorwise.functions.arrow import to_lists, to_vectors
-from tenorwise.llm.batches import Batches, sequence_hashes
-from tenorwise.llm.components import connected_components
+from tenorwise.llm.batches import sequence_hashes
+from tenorwise.llm.bucket_links import linked_classes
 from tenorwise.llm.frames import carried, document_key, restored, staged, staged_result
 from tenorwise.llm.shingle_weights import shingle_vectors, with_mass
-from tenorwise.llm.weighted_minhash import Vector, spanning_links, weighted_samples
+from tenorwise.llm.weighted_minhash import weighted_samples
 from tenorwise.plans.joins import Lookup
-from tenorwise.plans.sizing import spread
-
-BLOCK_TEXTS = 256
-BLOCK_SHINGLES = 500_000
 
 # Sums of weights are rounded, and a pair at exactly the threshold must still count.
 _ROUNDING = 1e-9
-_LINKS_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -99,8 +85,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     text_id = F.monotonically_increasing_id()
     texts = staged(with_mass(distinct, width).withColumn("text_id", text_id))
     vectors = staged_result(docs.sparkSession, lambda: shingle_vectors(texts, width, threshold))
-    links = _links(staged(_banded(vectors, similarity)), threshold)
-    components = connected_components(links).toDF("text_id", "component")
+    components = linked_classes(staged(_banded(vectors, similarity)), threshold)
 
     members = staged(
         texts.join(components.hint("merge"), "text_id", "left")
@@ -133,79 +118,3 @@ def _banded(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     shingles = F.array_append("shingles", F.xxhash64("digest"))
     weights = F.array_append("weights", F.greatest("private", F.lit(_ROUNDING)))
     return vectors.withColumn("buckets", bands(shingles, weights))
-
-
-def _links(vectors: DataFrame, threshold: float) -> DataFrame:
-    """Enough links ``a``, ``b`` to connect all similar texts that share a bucket."""
-    members = vectors.select(
-        "text_id",
-        F.array_size("shingles").alias("size"),
-        (F.col("private") / F.col("shared")).alias("oddity"),
-        F.explode("buckets").alias("bucket"),
-    )
-    hub = F.min_by("text_id", "oddity").alias("hub")
-    roster = F.bit_xor(F.xxhash64("text_id")).alias("roster")
-    buckets = (
-        members.groupBy("bucket")
-        .agg(F.count("*").alias("texts"), _parts().alias("blocks"), hub, roster)
-        .where(F.col("texts") > 1)
-        .dropDuplicates(["roster", "texts"])
-        .select("bucket", "blocks", "hub")
-    )
-    seated = staged(Lookup(buckets, ["bucket"]).join_to(members, spread_by="text_id"))
-
-    is_hub = F.col("text_id") == F.col("hub")
-    blocks = F.when(is_hub, _every("blocks")).otherwise(_own("blocks"))
-    links = staged(_verified(_tiles(seated, blocks, F.array(F.lit(0))), vectors, threshold))
-
-    large = seated.where(F.col("blocks") > 1)
-    outsiders = staged(
-        large.where(~is_hub).join(links.toDF("hub", "text_id"), ["hub", "text_id"], "left_anti")
-    )
-    groups = Lookup(outsiders.groupBy("bucket").agg(_parts().alias("groups")), ["bucket"])
-    if groups.is_empty:
-        return links
-    visitors = _tiles(groups.join_to(outsiders, "text_id"), _every("blocks"), _own("groups"))
-    hosts = _tiles(groups.join_to(large, "text_id"), _own("blocks"), _every("groups"))
-    return links.union(staged(_verified(visitors.union(hosts), vectors, threshold)))
-
-
-def _parts() -> Column:
-    """Into how many parts a group of vectors must be cut for each to fit a tile."""
-    return F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES))
-
-
-def _own(parts: str) -> Column:
-    return F.array(F.pmod(F.xxhash64("text_id", "bucket"), F.col(parts)))
-
-
-def _every(parts: str) -> Column:
-    return F.sequence(F.lit(0), F.col(parts) - 1)
-
-
-def _tiles(seated: DataFrame, blocks: Column, groups: Column) -> DataFrame:
-    """Seat each text in the ``tile`` of each of its ``blocks`` with each of its ``groups``."""
-    return (
-        seated.withColumn("block", F.explode(blocks))
-        .withColumn("group", F.explode(groups))
-        .select("text_id", "hub", F.xxhash64("bucket", "block", "group").alias("tile"))
-    )
-
-
-def _verified(tiles: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """The spanning links of every tile. Those of a hub's class start at the hub."""
-    filled = tiles.join(vectors.select(*Vector._fields).hint("merge"), "text_id")
-    hub_first = spread(filled, "tile").sortWithinPartitions("tile", F.expr("text_id <> hub"))
-    return hub_first.mapInArrow(partial(_verify, threshold=threshold), "a long, b long").distinct()
-
-
-def _verify(batches: Batches, threshold: float) -> Iterator[pa.RecordBatch]:
-    def seats(batch: pa.RecordBatch) -> Iterator[tuple[int, Vector]]:
-        ids, private = batch["text_id"].to_pylist(), batch["private"].to_pylist()
-        shingles, weights = to_vectors(batch["shingles"]), to_vectors(batch["weights"])
-        return zip(batch["tile"].to_pylist(), map(Vector, ids, shingles, weights, private))
-
-    tiles = groupby(chain.from_iterable(map(seats, batches)), key=itemgetter(0))
-    links = (spanning_links([vector for _, vector in tile], threshold) for _, tile in tiles)
-    for some in batched(chain.from_iterable(links), _LINKS_PER_BATCH):
-        yield pa.record_batch(list(np.array(some).T), names=["a", "b"])

@@ -12,9 +12,12 @@ _UNIFORM_BITS = 21
 
 
 class Vector(NamedTuple):
-    """A text's shared ``shingles`` and ``weights``, and the weight that no other text can share."""
+    """A text's shared ``shingles`` and ``weights``, and the weight that no other text can share.
 
-    text_id: int
+    Texts that are known to be connected may have the same ``node``.
+    """
+
+    node: int
     shingles: np.ndarray
     weights: np.ndarray
     private: float
@@ -53,12 +56,13 @@ def _uniform(state: np.ndarray, field: int) -> np.ndarray:
 
 
 def spanning_links(vectors: Sequence[Vector], threshold: float) -> list[tuple[int, int]]:
-    """Link the first ``text_id`` of each set that chains of similar vectors connect to the rest.
+    """Link the first ``node`` of each set that chains of similar vectors connect to the rest.
 
     Similarity is the sum of the smaller weights over the sum of the larger. A pair is skipped only
     if it is connected already, or if its totals alone rule out the ``threshold``.
     """
-    labels = np.arange(len(vectors))
+    _, firsts, kinds, _ = np.unique_all([vector.node for vector in vectors])
+    labels = firsts[kinds]
     sizes = np.array([len(vector.shingles) for vector in vectors])
     shared = np.array([vector.weights.sum() for vector in vectors])
     totals = shared + [vector.private for vector in vectors]
@@ -67,18 +71,22 @@ def spanning_links(vectors: Sequence[Vector], threshold: float) -> list[tuple[in
     dense = np.zeros(len(distinct))
     for own, vector in enumerate(vectors):
         needed = (totals[:own] + totals[own]) * threshold / (1 + threshold)
-        possible = np.minimum(shared[:own], shared[own]) >= needed
-        others = np.flatnonzero(possible & (labels[:own] != labels[own]))
-        if not len(others):
-            continue
+        possible = np.flatnonzero(np.minimum(shared[:own], shared[own]) >= needed)
         dense[places[own]] = vector.weights
-        smaller = np.minimum(
-            dense[np.concatenate([places[other] for other in others])],
-            np.concatenate([vectors[other].weights for other in others]),
-        )
+        # Among near copies the first comparison succeeds, and makes nearly all others needless.
+        for others in (possible[:1], possible[1:]):
+            others = others[labels[others] != labels[own]]
+            if not len(others):
+                continue
+            smaller = np.minimum(
+                dense[np.concatenate([places[other] for other in others])],
+                np.concatenate([vectors[other].weights for other in others]),
+            )
+            overlaps = np.add.reduceat(smaller, np.cumsum(sizes[others]) - sizes[others])
+            if len(similar := others[overlaps >= needed[others]]):
+                joined = np.zeros(len(vectors), bool)
+                joined[labels[[own, *similar]]] = True
+                labels[joined[labels]] = joined.argmax()
         dense[places[own]] = 0
-        overlaps = np.add.reduceat(smaller, np.cumsum(sizes[others]) - sizes[others])
-        joined = labels[[own, *others[overlaps >= needed[others]]]]
-        labels[np.isin(labels, joined)] = joined.min()
-    links = ((vectors[first].text_id, vector.text_id) for first, vector in zip(labels, vectors))
+    links = ((vectors[first].node, vector.node) for first, vector in zip(labels, vectors))
     return [(a, b) for a, b in links if a != b]

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tenorwise.llm import near_duplicates, shingle_weights
+from tenorwise.llm import bucket_links, shingle_weights
 from tenorwise.llm.components import connected_components
 from tenorwise.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tenorwise.llm.weighted_minhash import weighted_samples
@@ -49,7 +49,7 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_says(scale):
 
 @pytest.mark.parametrize("block_texts", [256, 3])
 def test_classes_equal_brute_force(spark_without_broadcast, monkeypatch, block_texts):
-    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block_texts)
+    monkeypatch.setattr(bucket_links, "BLOCK_TEXTS", block_texts)
     monkeypatch.setattr(shingle_weights, "BUCKET_SHINGLES", 20 * block_texts)
     texts = [edited(words(0, 150), seed, seed % 7) for seed in range(70)]
     texts += [edited(words(seed // 2, 100) * 2, seed, seed % 4) for seed in range(2, 30)]
@@ -61,6 +61,34 @@ def test_classes_equal_brute_force(spark_without_broadcast, monkeypatch, block_t
     assert all(row.is_duplicate == (row.doc_id != row.class_id) for row in found)
 
 
+def linked_sets(spark, shingle_sets: list[list[int]], buckets: list[list[int]]) -> list[list[int]]:
+    """The classes of sets in which every shingle weighs 1, given the buckets of each."""
+    rows = [
+        (n, shingles, [1.0] * len(shingles), float(len(shingles)), 0.0, own)
+        for n, (shingles, own) in enumerate(zip(shingle_sets, buckets))
+    ]
+    names = ["text_id", "shingles", "weights", "shared", "private", "buckets"]
+    found = sorted(bucket_links.linked_classes(spark.createDataFrame(rows, names), 0.8).collect())
+    return sorted([n for n, own in found if own == label] for label in {own for _, own in found})
+
+
+def test_two_crowds_in_one_bucket_meet_only_through_texts_within_reach(spark, monkeypatch):
+    monkeypatch.setattr(bucket_links, "BLOCK_TEXTS", 5)
+    verified, seats = bucket_links._verified, []
+
+    def counting(tiles, *rest):
+        seats.append(tiles.count())
+        return verified(tiles, *rest)
+
+    monkeypatch.setattr(bucket_links, "_verified", counting)
+    # Three groups of 200. Only the last text of the first and of the second resemble each other.
+    starts = [0] * 199 + [10] + [30] * 199 + [20] + [-15] * 200
+    sets = [[*range(start, start + 100), 1000 + n] for n, start in enumerate(starts)]
+    found = linked_sets(spark, sets, [[9, n // 200] for n in range(600)])
+    assert found == [list(range(400)), list(range(400, 600))]
+    assert seats[1] < len(sets)
+
+
 def test_odd_rows(spark):
     long = prose(1, 100_000)
     rows = {
