@@ -3,11 +3,15 @@
 import html
 import re
 from collections import Counter
+from functools import lru_cache
 from typing import NamedTuple
 
 # Elements nested deeper than this become siblings, as they do in browsers. No text is lost.
 MAX_DEPTH = 64
 
+# A template repeats its start tags on every page, so their labels are worth remembering.
+CACHED_LABELS = 4096
+
 # Elements that only mark up words, and so do not end a block of text.
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q "
@@ -73,11 +77,13 @@ class Element(NamedTuple):
     children: list["Element | Text"]
 
 
+@lru_cache(CACHED_LABELS)
 def tag_of(label: str) -> str:
     """The tag in a label."""
     return label.partition(".")[0].removesuffix("!")
 
 
+@lru_cache(CACHED_LABELS)
 def _label(tag: str, attributes: str) -> str:
     if not attributes or tag in ("html", "body"):
         return f"{tag}!" if tag in FURNITURE_TAGS else tag
