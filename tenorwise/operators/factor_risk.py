@@ -28,9 +28,10 @@ EXPOSURES = tuple(f"{name}_exposure" for name in FACTORS)
 NORMAL_99 = 2.326348
 
 # A lattice of points that fills the unit cube evenly: its size and its step along each axis. Read
-# as normal draws, its 99th percentile in any direction lies between the true 98.7th and 99.3rd.
-LATTICE_POINTS = 2039
-LATTICE_STEPS = (1, 915, 1235)
+# as normal draws, its 99th percentile of a linear or quadratic loss lies between about the true
+# 98.7th and 99.3rd.
+LATTICE_POINTS = 4093
+LATTICE_STEPS = (1, 1695, 3832)
 
 # A crossing is narrowed down this many times, each time to one of this many parts.
 REFINEMENTS = 3
