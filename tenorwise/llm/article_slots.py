@@ -1,6 +1,6 @@
 """Choosing the slots of a wrapper that hold the article.
 
-The wrapper knows, over all pages of its host, which texts never change, which are mostly links and
+The wrapper knows, over all of its pages, which texts never change, which are mostly links and
 which elements repeat. Among the regions that a page has, its article is the one that usually holds
 most of the remaining text.
 """
@@ -29,13 +29,18 @@ FRAME_TAGS = frozenset("article div form main section".split())
 
 def article_texts(wrapper: Pattern) -> list[str]:
     """The blocks that the article slots of ``wrapper`` hold, in page order."""
+    return [text.words for text in sorted({t for s in article_slots(wrapper) for t in s.texts})]
+
+
+def article_slots(wrapper: Pattern) -> list[Pattern]:
+    """The slots of ``wrapper`` that hold the article of the page that it was aligned with."""
     page = _filled(wrapper)
     # If nothing in the article varies, the pages are copies, and not all template.
     readings = _Reading(page, trusts_literals=True), _Reading(page, trusts_literals=False)
     for tag in ("article", "main", "#page"):
         for reading in readings:
             if slots := reading.article(tag):
-                return [text.words for text in sorted({t for slot in slots for t in slot.texts})]
+                return slots
     return []
 
 
@@ -106,7 +111,8 @@ class _Reading:
 
     def is_fixed(self, slot: Pattern) -> bool:
         enough = max(MIN_FIXED_PAGES, MIN_FIXED_SHARE * self.root.pages)
-        return self.trusts_literals and slot.literal is not None and slot.pages >= enough
+        is_shared = slot.literal is not None and slot.origin is None
+        return self.trusts_literals and is_shared and slot.pages >= enough
 
     def is_furniture(self, part: Pattern) -> bool:
         """Markup is believed, unless it would condemn the headline and most text with it."""

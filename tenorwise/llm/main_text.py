@@ -1,8 +1,8 @@
-"""Extracting articles from web pages with one inferred wrapper per host.
+"""Extracting articles from web pages with one inferred wrapper per host and template.
 
 Every page takes part in the inference. A task first reduces its pages to one pattern per host and
 shape. Those are generalised in a tree of fixed fan-in, so a host with a third of all pages is
-spread over many tasks, and its wrapper does not depend on how the pages were partitioned.
+spread over many tasks, and its wrappers do not depend on how the pages were partitioned.
 """
 
 import functools
@@ -21,21 +21,24 @@ from tenorwise.llm.batches import Batches, text_strings
 from tenorwise.llm.frames import carried, restored
 from tenorwise.llm.html_blocks import parse_page
 from tenorwise.llm.site_lines import host_of
-from tenorwise.llm.wrappers import Pattern, common_wrapper, generalise
+from tenorwise.llm.templates import WHOLE_HOST, aligned_with_best, has_same_names, template_keys
+from tenorwise.llm.wrappers import Pattern, common_wrapper, generalise, whole_wrapper
 from tenorwise.plans.joins import Lookup
+from tenorwise.plans.lineage import checkpoint_measured
 
-# The number of patterns that a host has left after each level of the tree.
+# The number of patterns that a template has left after each level of the tree.
 TREE_WIDTHS = (1024, 32, 1)
 
 CACHED_WRAPPERS = 256
 
-_PATTERNS = "host string, shape long, wrapper string"
+_PATTERNS = "host string, template string, shape long, wrapper string"
 _PATTERNS_PER_BATCH = 1000
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One ``wrapper`` per ``host`` of ``url``, as JSON, that matches the ``html`` of all its pages.
+    """One ``wrapper`` per ``host`` of ``url`` and ``template`` of ``html``, as JSON.
 
+    The template ``host`` stands for all pages of a host; see :mod:`tenorwise.llm.templates`.
     Pages without a host or without html are left out.
     """
     hosted = pages.select(host_of(F.col("url")).alias("host"), "html").dropna()
@@ -43,8 +46,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     for width in TREE_WIDTHS:
         patterns = (
             patterns.withColumn("branch", F.col("shape") % width)
-            .repartition("host", "branch")
-            .sortWithinPartitions("host", "branch", "shape")
+            .repartition("host", "template", "branch")
+            .sortWithinPartitions("host", "template", "branch", "shape")
             .mapInArrow(_generalise_branches, _PATTERNS)
         )
     return patterns.drop("shape")
@@ -58,43 +61,76 @@ def read_wrapper(wrapper: str) -> Pattern:
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """Add the ``text`` of each page's article, with its headline, and its ``n_chars``.
 
-    A page is aligned with its host's wrapper, and the blocks in the article's slots are joined by
-    one space. Menus, headers, footers, sidebars, notices, adverts, forms and comments lie in other
-    slots. A host may use several templates, and markup that the wrapper does not know is judged on
-    the page alone. Null or empty ``html`` gives an empty text. A page whose ``url`` is null or has
-    no known host is its own wrapper. Repeated rows count as pages, and each gets its text.
+    A page is aligned with its template's wrapper, and the blocks in the article's slots are joined
+    by one space. Menus, headers, footers, sidebars, notices, adverts, forms and comments lie in
+    other slots. A host may use any number of templates, and markup that no wrapper knows is judged
+    on the page alone. Null or empty ``html`` gives an empty text. A page whose ``url`` is null or
+    has no known host is its own wrapper. Repeated rows count as pages, and each gets its text.
 
     Args:
         wrappers: those of an earlier :func:`infer_wrappers`. By default they come from ``pages``.
     """
 
     @F.arrow_udf("string")
-    def article(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def article(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         read = functools.lru_cache(CACHED_WRAPPERS)(read_wrapper)
-        for html, stored in batches:
-            rows = zip(text_strings(html), text_strings(stored))
-            yield pa.array([_article(page, wrapper, read) for page, wrapper in rows], pa.string())
+        for columns in batches:
+            rows = zip(*map(text_strings, columns))
+            yield pa.array([_article(page, stored, read) for page, *stored in rows], pa.string())
 
-    known = Lookup(infer_wrappers(pages) if wrappers is None else wrappers, ["host"])
     rows = carried(pages, host_of(F.col("url")).alias("host"), "url")
-    joined = known.join_to(rows, spread_by="url", how="left")
-    extracted = joined.select("row", article("row.html", "wrapper").alias("text"))
+    joined = _with_wrappers(rows, infer_wrappers(pages) if wrappers is None else wrappers)
+    text = article("row.html", "named", "unnamed", "of_host").alias("text")
+    extracted = joined.select("row", text)
     return restored(extracted, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
-def _article(page: str, wrapper: str, read: Callable[[str], Pattern]) -> str:
+def _with_wrappers(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Add the wrappers of each page's groups: ``named``, ``unnamed`` and ``of_host``."""
+
+    @F.arrow_udf("array<string>")
+    def keys(html: pa.Array) -> pa.Array:
+        found = [template_keys(parse_page(page)) if page else None for page in text_strings(html)]
+        return pa.array(found, pa.list_(pa.string()))
+
+    templates = Lookup(wrappers, ["host", "template"])
+    whole, digest = F.when(F.col("template") == WHOLE_HOST, F.col("wrapper")), F.xxhash64("wrapper")
+    hosts = templates.rows.groupBy("host").agg(
+        F.max(whole).alias("of_host"), (F.min(digest) < F.max(digest)).alias("is_mixed")
+    )
+    rows = Lookup(hosts, ["host"]).join_to(rows, spread_by="url", how="left")
+    # Where all wrappers of a host are the same, its pages need not be parsed to find theirs.
+    rows = rows.withColumn("keys", keys(F.when(F.col("is_mixed"), F.col("row.html"))))
+    counted = rows.select("host", "keys")
+    if not templates.fits_broadcast:
+        counted, _ = checkpoint_measured(counted, n=F.count("*"))
+    for place, name in enumerate(("named", "unnamed")):
+        rows, hot = (each.withColumn("template", F.get("keys", place)) for each in (rows, counted))
+        rows = templates.join_to(rows, spread_by="url", how="left", count_on=hot)
+        rows = rows.withColumnRenamed("wrapper", name)
+    return rows
+
+
+def _article(page: str, wrappers: Iterable[str], read: Callable[[str], Pattern]) -> str:
     pattern = Pattern.of(parse_page(page), keep_texts=True)
-    return " ".join(article_texts(generalise(read(wrapper), pattern) if wrapper else pattern))
+    known = [read(wrapper) for wrapper in wrappers if wrapper]
+    return " ".join(article_texts(aligned_with_best(pattern, known)))
 
 
 def _page_patterns(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        shapes: dict[tuple[str, int], Pattern] = {}
-        for host, page in zip(text_strings(batch["host"]), text_strings(batch["html"])):
-            pattern = Pattern.of(parse_page(page))
-            key = host, xxhash.xxh3_64_intdigest(pattern.expression(literals=False).encode()) >> 1
+        shapes: dict[tuple[str, tuple[str, ...], int], Pattern] = {}
+        for host, html in zip(text_strings(batch["host"]), text_strings(batch["html"])):
+            page = parse_page(html)
+            pattern = Pattern.of(page)
+            shape = xxhash.xxh3_64_intdigest(pattern.expression(literals=False).encode()) >> 1
+            key = host, template_keys(page), shape
             shapes[key] = _superimposed(shapes[key], pattern) if key in shapes else pattern
-        yield from _stored(shapes.items())
+        yield from _stored(
+            ((host, template, shape), pattern)
+            for (host, templates, shape), pattern in shapes.items()
+            for template in templates
+        )
 
 
 def _superimposed(a: Pattern, b: Pattern) -> Pattern:
@@ -104,22 +140,23 @@ def _superimposed(a: Pattern, b: Pattern) -> Pattern:
 
 
 def _generalise_branches(batches: Batches) -> Iterator[pa.RecordBatch]:
-    def wrapper_of(branch: Iterable[dict]) -> Pattern:
+    def wrapper_of(template: str, branch: Iterable[dict]) -> Pattern:
         shapes = (
             functools.reduce(_superimposed, (read_wrapper(row["wrapper"]) for row in alike))
             for _, alike in groupby(branch, itemgetter("shape"))
         )
-        return common_wrapper(shapes)
+        return whole_wrapper(shapes) if has_same_names(template) else common_wrapper(shapes)
 
     rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-    branches = groupby(rows, itemgetter("host", "branch"))
-    yield from _stored((key, wrapper_of(branch)) for key, branch in branches)
+    branches = groupby(rows, itemgetter("host", "template", "branch"))
+    yield from _stored((key, wrapper_of(key[1], branch)) for key, branch in branches)
 
 
-def _stored(patterns: Iterable[tuple[tuple[str, int], Pattern]]) -> Iterator[pa.RecordBatch]:
+def _stored(patterns: Iterable[tuple[tuple[str, str, int], Pattern]]) -> Iterator[pa.RecordBatch]:
+    as_json = functools.partial(json.dumps, separators=(",", ":"))
     rows = (
-        {"host": host, "shape": shape, "wrapper": json.dumps(pattern, separators=(",", ":"))}
-        for (host, shape), pattern in patterns
+        {"host": host, "template": template, "shape": shape, "wrapper": as_json(pattern)}
+        for (host, template, shape), pattern in patterns
     )
     for some in batched(rows, _PATTERNS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(some)

@@ -3,12 +3,14 @@
 This follows Crescenzi, Mecca and Merialdo (2001). A page is the most specific expression that
 matches it. Two expressions are generalised by aligning them level by level. Where texts differ, the
 text becomes a slot. Where tags differ, the surplus is a repetition if a sibling looks the same, and
-otherwise optional. Markup that hardly any pages share becomes a slot too, so a wrapper does not
-grow with the number of pages.
+otherwise optional. The wrapper of one template keeps every part. In a wrapper that pages with
+different names have in common, markup that hardly any of them share becomes a slot too, so that it
+does not grow with the number of pages.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import groupby, pairwise
 from typing import NamedTuple, Self
 
@@ -43,6 +45,8 @@ class Pattern(NamedTuple):
         literal: a hash of the text while all pages agree on it; ``None`` makes a text a slot.
         pages, seen: on how many pages it occurs, and how often in all.
         chars, link_chars: how much text it has held, and how much of that was in links.
+        wording: a hash of all the blocks that a slot holds on a page, while all pages agree on it.
+        origin: a hash of the page, while only one page and its copies have shown a slot.
         texts: the blocks that it holds in the one page that is being extracted.
     """
 
@@ -56,20 +60,30 @@ class Pattern(NamedTuple):
     seen: int = 1
     chars: int = 0
     link_chars: int = 0
+    wording: int | None = None
+    origin: int | None = None
     texts: tuple[Text, ...] = ()
 
     @classmethod
     def of(cls, node: Element | Text, keep_texts: bool = False) -> Self:
         """The pattern of one page, in which siblings of one label are a repetition already."""
+        origin = xxhash.xxh3_64_intdigest("\n".join(_blocks(node)).encode())
+        return cls._of(node, keep_texts, origin)
+
+    @classmethod
+    def _of(cls, node: Element | Text, keep_texts: bool, origin: int) -> Self:
         if isinstance(node, Text):
+            literal = xxhash.xxh3_64_intdigest(node.words.encode())
             return cls(
                 TEXT,
-                literal=xxhash.xxh3_64_intdigest(node.words.encode()),
+                literal=literal,
                 chars=len(node.words),
                 link_chars=node.link_chars,
+                wording=literal,
+                origin=origin,
                 texts=(node,) if keep_texts else (),
             )
-        parts = [cls.of(child, keep_texts) for child in node.children]
+        parts = [cls._of(child, keep_texts, origin) for child in node.children]
         chars, link_chars = sum(p.chars for p in parts), sum(p.link_chars for p in parts)
         return cls(node.label, _folded(_unnamed(parts)), chars=chars, link_chars=link_chars)
 
@@ -93,6 +107,15 @@ class Pattern(NamedTuple):
         return f"({body}){quantifier}" if quantifier else body
 
 
+def _blocks(node: Element | Text) -> Iterator[str]:
+    pending = [node]
+    while pending:
+        if isinstance(node := pending.pop(), Text):
+            yield node.words
+        else:
+            pending += node.children
+
+
 def repeated_groups(parts: Sequence[Pattern]) -> list[list[Pattern]]:
     """The ``parts`` that repeat together. Any other part is a group of one."""
     groups = []
@@ -118,11 +141,17 @@ def _unnamed(parts: list[Pattern]) -> list[Pattern]:
     return parts
 
 
+def whole_wrapper(patterns: Iterable[Pattern]) -> Pattern:
+    """A pattern that matches all ``patterns`` and keeps each of their parts, however rare."""
+    return reduce(generalise, patterns)
+
+
 def common_wrapper(patterns: Iterable[Pattern]) -> Pattern:
     """A pattern that matches all ``patterns``, of which there must be at least one.
 
     However many they are, it has no more tags and texts than ``PAGES_PER_TEMPLATE_PART`` average
     pages. Rarer parts, such as boxes with an id of their own, are matched by ``ANY_MARKUP``.
+    A rare template therefore needs its own :func:`whole_wrapper`.
     """
     patterns = iter(patterns)
     wrapper = next(patterns)
@@ -157,10 +186,18 @@ def generalise(a: Pattern, b: Pattern, same_pages: bool = False) -> Pattern:
         a.seen + b.seen,
         a.chars + b.chars,
         a.link_chars + b.link_chars,
+        _wording(a.wording, b.wording, same_pages),
+        a.origin if a.origin == b.origin else None,
         a.texts + b.texts,
     )
 
 
+def _wording(a: int | None, b: int | None, same_pages: bool) -> int | None:
+    if same_pages and a is not None and b is not None:
+        return (a + b) % 2**64
+    return a if a == b else None
+
+
 def _merged_parts(
     a: Sequence[Pattern], b: Sequence[Pattern], same_pages: bool
 ) -> tuple[Pattern, ...]:

@@ -169,6 +169,50 @@ def test_sites_of_every_style_and_hosts_with_several_templates(spark):
     assert len(found) == len(rows) and [row.url for row in found if row.text != row.expected] == []
 
 
+def story(n: int, name: str = "story", beside: str = "") -> tuple[str, str]:
+    """A made-up page with a long notice and paragraphs in bare divs, and its article."""
+    blocks = [prose(10 * n + place, 10 if place else 60) for place in range(2 + n % 4)]
+    body = "".join(f"<div>{block}</div>" for block in blocks)
+    notice = f"<div class=about-{name}>{name} {prose(0, 400)}</div>"
+    return f"<html><body>{notice}<div class={name}>{body}</div>{beside}", " ".join(blocks)
+
+
+def letters(n: int) -> str:
+    return "".join(chr(113 + int(digit)) for digit in str(n))
+
+
+def wrong_pages(spark, **hosts: list[tuple[str, str]]) -> list[str]:
+    """The addresses of the pages of ``hosts`` that do not give their article."""
+    rows = [
+        (n, f"https://{host}.example/{n}", *made)
+        for host, pages in hosts.items()
+        for n, made in enumerate(pages)
+    ]
+    found = extract_main_text(spark.createDataFrame(rows, f"{PAGES}, expected string")).collect()
+    assert len(found) == len(rows)
+    return [row.url for row in found if row.text != row.expected]
+
+
+def test_a_template_is_learned_however_small_its_share_of_the_host(spark):
+    usual = [page("semantic", n) for n in range(1980)]
+    hosts = {
+        "percent": usual + [story(n) for n in range(20)],
+        "few": usual[:600] + [story(n) for n in range(3)],
+        "ids": usual[:600] + [story(n, beside=f"<div id={letters(n)}></div>") for n in range(6)],
+        "many": [story(n, name=letters(n // 4)) for n in range(400)],
+    }
+    assert wrong_pages(spark, **hosts) == []
+
+
+def test_copies_of_an_article_with_markup_of_its_own_are_no_template(spark):
+    usual = [page("obscure", n) for n in range(1000)]
+    html, text = page("obscure", 1000)
+    html = html.replace('<div class="qe">', '<table><tr><td>one cell</table><div class="qe">')
+    copies = [(html, f"{text} one cell")] * 13
+    near = [(html.replace('"qg">', f'"qg">{prose(n, 5)} '), copies[0][1]) for n in range(13)]
+    assert wrong_pages(spark, exact=usual + copies, near=usual + near) == []
+
+
 def test_odd_rows(spark):
     long = [f"paragraph {n}" for n in range(30_000)]
     rows = {
