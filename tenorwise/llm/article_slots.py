@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from tenorwise.llm.html_blocks import tag_of
 from tenorwise.llm.wrappers import TEXT, Pattern, repeated_groups
 
-# A text is part of the template if it is the same on so many pages, and on such a share of them.
+# A text is part of the template if it is the same on so many pages, and on such a share of those
+# that show its region.
 MIN_FIXED_PAGES = 3
 MIN_FIXED_SHARE = 0.25
 
@@ -36,7 +37,7 @@ def article_slots(wrapper: Pattern) -> list[Pattern]:
     """The slots of ``wrapper`` that hold the article of the page that it was aligned with."""
     page = _filled(wrapper)
     # If nothing in the article varies, the pages are copies, and not all template.
-    readings = _Reading(page, trusts_literals=True), _Reading(page, trusts_literals=False)
+    readings = _Reading(page, set(map(id, fixed_slots(page, page.pages)))), _Reading(page, set())
     for tag in ("article", "main", "#page"):
         for reading in readings:
             if slots := reading.article(tag):
@@ -67,6 +68,23 @@ def _descendants(pattern: Pattern) -> Iterator[Pattern]:
         yield from _descendants(part)
 
 
+def fixed_slots(pattern: Pattern, region_pages: int) -> Iterator[Pattern]:
+    """The texts of the template. What only copies of one page have in common is none of them.
+
+    The region of a text is the innermost plain box or layout table around it. A table beside
+    running text belongs to that text, and lays nothing out.
+    """
+    is_running = any(tag_of(part.label) in PROSE_TAGS for part in pattern.parts)
+    for part in pattern.parts:
+        if part.label != TEXT:
+            tag = tag_of(part.label)
+            is_region = tag in FRAME_TAGS or tag == "table" and not is_running
+            yield from fixed_slots(part, part.pages if is_region else region_pages)
+        elif part.literal is not None and part.origin is None:
+            if part.pages >= max(MIN_FIXED_PAGES, MIN_FIXED_SHARE * region_pages):
+                yield part
+
+
 def _is_thread(box: Pattern) -> bool:
     """Whether it holds repeated boxes which, unlike an article's sections, have no subheading."""
     return any(
@@ -87,7 +105,7 @@ def _is_chapter(part: Pattern, region: Pattern) -> bool:
 @dataclass(frozen=True)
 class _Reading:
     root: Pattern
-    trusts_literals: bool
+    fixed_ids: set[int]
 
     def article(self, tag: str) -> list[Pattern]:
         """The article slots in the weightiest single ``tag`` element that this page has."""
@@ -110,9 +128,7 @@ class _Reading:
                 yield from self.paths_to(tag, (*path, part))
 
     def is_fixed(self, slot: Pattern) -> bool:
-        enough = max(MIN_FIXED_PAGES, MIN_FIXED_SHARE * self.root.pages)
-        is_shared = slot.literal is not None and slot.origin is None
-        return self.trusts_literals and is_shared and slot.pages >= enough
+        return id(slot) in self.fixed_ids
 
     def is_furniture(self, part: Pattern) -> bool:
         """Markup is believed, unless it would condemn the headline and most text with it."""
@@ -151,10 +167,10 @@ class _Reading:
         return part if most > DOMINANCE * next_most else None
 
     def is_paragraph(self, part: Pattern, region: Pattern) -> bool:
-        """Whether ``part`` is one of several like texts that too few pages have shown to repeat."""
+        """Whether ``part`` is one of several like texts, even if all pages have as many of them."""
         texts = [one for one in region.parts if [inner.label for inner in one.parts] == [TEXT]]
         alike = [one for one in texts if one.label == part.label and self.weight(one)]
-        return self.root.pages < MIN_FIXED_PAGES and part in alike and len(alike) > 1
+        return part in alike and len(alike) > 1
 
     def without_appendages(self, region: Pattern) -> Iterator[Pattern]:
         """The parts of ``region``, less the boxes outside its running text that do not continue it.

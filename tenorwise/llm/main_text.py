@@ -21,7 +21,13 @@ from tenorwise.llm.batches import Batches, text_strings
 from tenorwise.llm.frames import carried, restored
 from tenorwise.llm.html_blocks import parse_page
 from tenorwise.llm.site_lines import host_of
-from tenorwise.llm.templates import WHOLE_HOST, aligned_with_best, has_same_names, template_keys
+from tenorwise.llm.templates import (
+    KEY_KINDS,
+    WHOLE_HOST,
+    aligned_with_best,
+    has_same_names,
+    template_keys,
+)
 from tenorwise.llm.wrappers import Pattern, common_wrapper, generalise, whole_wrapper
 from tenorwise.plans.joins import Lookup
 from tenorwise.plans.lineage import checkpoint_measured
@@ -80,40 +86,49 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     rows = carried(pages, host_of(F.col("url")).alias("host"), "url")
     joined = _with_wrappers(rows, infer_wrappers(pages) if wrappers is None else wrappers)
-    text = article("row.html", "named", "unnamed", "of_host").alias("text")
-    extracted = joined.select("row", text)
+    extracted = joined.select("row", article("row.html", *KEY_KINDS, "of_host").alias("text"))
     return restored(extracted, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
 def _with_wrappers(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
-    """Add the wrappers of each page's groups: ``named``, ``unnamed`` and ``of_host``."""
+    """Add the wrappers of each page's groups: a column per kind of key, and ``of_host``."""
 
-    @F.arrow_udf("array<string>")
+    @F.arrow_udf("string")
     def keys(html: pa.Array) -> pa.Array:
-        found = [template_keys(parse_page(page)) if page else None for page in text_strings(html)]
-        return pa.array(found, pa.list_(pa.string()))
+        found = (template_keys(parse_page(page)) if page else () for page in text_strings(html))
+        return pa.array(map(" ".join, found), pa.string())
 
-    templates = Lookup(wrappers, ["host", "template"])
-    whole, digest = F.when(F.col("template") == WHOLE_HOST, F.col("wrapper")), F.xxhash64("wrapper")
-    hosts = templates.rows.groupBy("host").agg(
-        F.max(whole).alias("of_host"), (F.min(digest) < F.max(digest)).alias("is_mixed")
-    )
-    rows = Lookup(hosts, ["host"]).join_to(rows, spread_by="url", how="left")
+    wrappers, _ = checkpoint_measured(wrappers, n=F.count("*"))
+    whole = wrappers.where(F.col("template") == WHOLE_HOST)
+    hosts = Lookup(whole.selectExpr("host", "wrapper AS of_host"), ["host"])
     # Where all wrappers of a host are the same, its pages need not be parsed to find theirs.
-    rows = rows.withColumn("keys", keys(F.when(F.col("is_mixed"), F.col("row.html"))))
-    counted = rows.select("host", "keys")
-    if not templates.fits_broadcast:
-        counted, _ = checkpoint_measured(counted, n=F.count("*"))
-    for place, name in enumerate(("named", "unnamed")):
-        rows, hot = (each.withColumn("template", F.get("keys", place)) for each in (rows, counted))
-        rows = templates.join_to(rows, spread_by="url", how="left", count_on=hot)
-        rows = rows.withColumnRenamed("wrapper", name)
-    return rows
+    digest = F.xxhash64("wrapper")
+    compared = wrappers.groupBy("host").agg((F.min(digest) < F.max(digest)).alias("is_mixed"))
+    mixed = Lookup(compared.where("is_mixed"), ["host"])
+    own = mixed.matching(wrappers.where(F.col("template") != WHOLE_HOST), spread_by="template")
+    templates = Lookup(own, ["host", "template"])
+
+    def looked_up(keyed: DataFrame, spread_by: str, count_on: DataFrame) -> DataFrame:
+        keyed = hosts.join_to(keyed, spread_by, "left", count_on)
+        for place, kind in enumerate(KEY_KINDS):
+            keyed = keyed.withColumn("template", F.get(F.split("keys", " "), place))
+            keyed = templates.join_to(keyed, spread_by, "left").withColumnRenamed("wrapper", kind)
+        return keyed.drop("template")
+
+    marked = mixed.join_to(rows, spread_by="url", how="left")
+    keyed = marked.withColumn("keys", keys(F.when(F.col("is_mixed"), F.col("row.html"))))
+    if templates.fits_broadcast:
+        return looked_up(keyed, "url", rows)
+    # Gather the wrappers by distinct keys first, so that the pages are not shuffled for each kind.
+    page_keys, _ = checkpoint_measured(keyed.select("host", "keys"), n=F.count("*"))
+    distinct = page_keys.distinct()
+    gathered = Lookup(looked_up(distinct, "keys", distinct), ["host", "keys"])
+    return gathered.join_to(keyed, spread_by="url", how="left", count_on=page_keys)
 
 
 def _article(page: str, wrappers: Iterable[str], read: Callable[[str], Pattern]) -> str:
     pattern = Pattern.of(parse_page(page), keep_texts=True)
-    known = [read(wrapper) for wrapper in wrappers if wrapper]
+    known = [read(wrapper) for wrapper in dict.fromkeys(wrappers) if wrapper]
     return " ".join(article_texts(aligned_with_best(pattern, known)))
 
 

@@ -1,31 +1,34 @@
 """Telling the templates of a host apart, and choosing the wrapper by which a page is read.
 
-A page belongs to three ever wider groups of its host's pages: those with the same named boxes,
-those with the same boxes under any names, and all of them. Each group has its own wrapper, so what
-is learned about a template does not depend on how many other pages the host has. The wider groups
-serve pages that have few like them, for example because a box has a new id on every page.
+A page belongs to four groups of its host's pages: those with the same named boxes, those with the
+same boxes under any names, those with the same outermost boxes, and all of them. Each group has its
+own wrapper, so what is learned about a template does not depend on how many other pages the host
+has. The wider groups serve pages that have few like them, for example because a box has a new id on
+every page, or because they alone have no comments.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 
 import xxhash
 
-from tenorwise.llm.article_slots import LIST_TAGS, PROSE_TAGS, article_slots
+from tenorwise.llm.article_slots import LIST_TAGS, PROSE_TAGS, article_slots, fixed_slots
 from tenorwise.llm.html_blocks import Element, Text, tag_of
 from tenorwise.llm.wrappers import Pattern, generalise
 
 WHOLE_HOST = "host"
 
+# In order of preference: an outline usually spans all variants of a template, and no other one.
+KEY_KINDS = ("outline", "named", "unnamed")
+
 # From this many pages on, a group need not learn from the pages of other groups.
 AMPLE_PAGES = 12
 
 # Which of these a page has depends on its article, and not on its template.
 _RUNNING_TEXT = PROSE_TAGS | LIST_TAGS | {"li", "dt", "dd", "figcaption"}
-_NAMED, _UNNAMED = "named:", "unnamed:"
 
 
-def template_keys(page: Element) -> tuple[str, str, str]:
-    """The keys of the groups that ``page`` belongs to, from the narrowest on."""
+def template_keys(page: Element) -> tuple[str, ...]:
+    """The keys of the groups that ``page`` belongs to: one of each kind, and ``WHOLE_HOST``."""
     named, unnamed = set(), set()
 
     def visit(parent: Element, labels: str, tags: str) -> None:
@@ -40,33 +43,39 @@ def template_keys(page: Element) -> tuple[str, str, str]:
                 visit(child, by_label, by_tag)
 
     visit(page, "", "")
-    return _NAMED + _digest(named), _UNNAMED + _digest(unnamed), WHOLE_HOST
+    return *map(_key, KEY_KINDS, (_outline(page), named, unnamed)), WHOLE_HOST
+
+
+def _outline(frame: Element) -> set[str]:
+    """The labels of the boxes in ``frame``, down to the first level that has several."""
+    elements = (child for child in frame.children if isinstance(child, Element))
+    boxes = [box for box in elements if tag_of(box.label) not in _RUNNING_TEXT]
+    boxes = [box for box in boxes if box.label != "head"]
+    return {box.label for box in boxes} | (_outline(boxes[0]) if len(boxes) == 1 else set())
 
 
-def _digest(paths: set[str]) -> str:
-    return xxhash.xxh3_64_hexdigest(" ".join(sorted(paths)).encode())
+def _key(kind: str, paths: set[str]) -> str:
+    return f"{kind}:{xxhash.xxh3_64_hexdigest(' '.join(sorted(paths)).encode())}"
 
 
 def has_same_names(key: str) -> bool:
     """Whether all pages of the group have the same names, so that none adds any to its wrapper."""
-    return key.startswith(_NAMED)
+    return key.startswith("named:")
 
 
 def aligned_with_best(page: Pattern, wrappers: Sequence[Pattern]) -> Pattern:
-    """``page`` aligned with one of the ``wrappers`` of its groups, given from the narrowest on.
+    """``page`` aligned with one of the ``wrappers`` of its groups, given in the order of its keys.
 
-    That is the wrapper which knows the slots of most of its text from other pages. Among equals it
-    is the narrowest with ample pages, or else the widest.
+    That is the wrapper which knows the slots of most of its text from other pages, and then most
+    of its fixed text. Among equals it is the first with ample pages, or else the widest.
     """
-    # Nested groups of one size have the same pages.
-    groups = {wrapper.pages: wrapper for wrapper in reversed(wrappers)}
-    best, *narrower = [generalise(wrapper, page) for wrapper in groups.values()] or [page]
-    for aligned in narrower:
-        gain = _known_chars(aligned) - _known_chars(best)
-        is_better = gain > 0 or gain == 0 and aligned.pages > AMPLE_PAGES
-        if is_better and not _repeats_one_article(aligned, best):
-            best = aligned
-    return best
+    if not wrappers:
+        return page
+    ranked = sorted(wrappers, key=lambda wrapper: -min(wrapper.pages, AMPLE_PAGES))
+    found = [generalise(wrapper, page) for wrapper in ranked]
+    *better, last = sorted(found, key=_recognised, reverse=True) if len(found) > 1 else found
+    widest = max(found, key=lambda aligned: aligned.pages)
+    return next((aligned for aligned in better if not _repeats_one_article(aligned, widest)), last)
 
 
 def _filled_slots(pattern: Pattern) -> Iterator[Pattern]:
@@ -80,8 +89,17 @@ def _chars(texts: Iterable[Text]) -> int:
     return sum(len(text.words) for text in texts)
 
 
-def _known_chars(aligned: Pattern) -> int:
-    return _chars(t for slot in _filled_slots(aligned) if slot.origin is None for t in slot.texts)
+def _recognised(aligned: Pattern) -> tuple[int, int]:
+    """How many of the page's characters are in slots that other pages have, and in fixed ones."""
+    known = (t for slot in _filled_slots(aligned) if slot.origin is None for t in slot.texts)
+    fixed = (t for slot in fixed_slots(aligned, aligned.pages) for t in slot.texts)
+    return _chars(known), _chars(fixed)
+
+
+def _has_varying_headline(pattern: Pattern) -> bool:
+    if tag_of(pattern.label) == "h1":
+        return any(slot.wording is None for slot in _filled_slots(pattern))
+    return any(map(_has_varying_headline, pattern.parts))
 
 
 def _repeats_one_article(narrow: Pattern, wide: Pattern) -> bool:
@@ -89,6 +107,8 @@ def _repeats_one_article(narrow: Pattern, wide: Pattern) -> bool:
 
     They are then copies in changing surroundings, and their article would pass for a fixed text.
     """
+    if _has_varying_headline(narrow):
+        return False
     slots = article_slots(wide)
     varying = {text for slot in slots if slot.wording is None for text in slot.texts}
     same = {t for slot in _filled_slots(narrow) if slot.wording is not None for t in slot.texts}

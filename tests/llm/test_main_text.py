@@ -213,6 +213,38 @@ def test_copies_of_an_article_with_markup_of_its_own_are_no_template(spark):
     assert wrong_pages(spark, exact=usual + copies, near=usual + near) == []
 
 
+def test_fixed_texts_are_found_in_templates_with_a_minor_share_of_the_host(spark_without_broadcast):
+    usual = [page("semantic", n) for n in range(180)]
+    hosts = {name: usual + [page(name, n) for n in range(180, 200)] for name in TEMPLATES}
+    six = [name for name in TEMPLATES if name != "semantic"]
+    hosts["six"] = [page(name, 100 * k + n) for k, name in enumerate(six) for n in range(30)]
+    assert wrong_pages(spark_without_broadcast, **hosts) == []
+
+
+def test_the_only_page_without_comments_learns_from_the_rest_of_its_rare_template(spark):
+    usual = [page("semantic", n) for n in range(1500)]
+    assert wrong_pages(spark, rare=usual + [page("flat", n) for n in range(2000, 2015)]) == []
+
+
+@pytest.mark.parametrize("name", ["obscure", "table"])
+def test_a_fixed_text_is_measured_against_the_pages_of_its_region(name):
+    pages = [page(name if n % 10 == 9 else "semantic", n) for n in range(100)]
+    learned, (html, text) = wrapper(*(html for html, _ in pages)), pages[-1]
+    aligned = wrappers.generalise(learned, Pattern.of(parse_page(html), keep_texts=True))
+    assert " ".join(article_texts(aligned)) == text
+
+
+def test_like_paragraphs_stay_together_on_any_number_of_pages_and_copies(spark):
+    def two_paragraphs(n: int) -> tuple[str, str]:
+        short, long = prose(2 * n, 5), prose(2 * n + 1, 50)
+        return f"<div><div>{short}</div><div>{long}</div></div>", f"{short} {long}"
+
+    hosts = {f"pages{size}": list(map(two_paragraphs, range(size))) for size in (1, 2, 3, 50)}
+    hosts |= {f"copies{size}": [two_paragraphs(0)] * size for size in (2, 3, 50)}
+    hosts["repeated"] = [page("obscure", n) for n in range(30)] + [page("obscure", 3)] * 40
+    assert wrong_pages(spark, **hosts) == []
+
+
 def test_odd_rows(spark):
     long = [f"paragraph {n}" for n in range(30_000)]
     rows = {
