@@ -6,7 +6,7 @@ be run by itself, and a run can be resumed after a stop or after a change of inp
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
@@ -52,7 +52,7 @@ class Needs(NamedTuple):
 NEEDS = {
     "load_quote_files": Needs([], ["grid", "downloads", "manifest", "strict"]),
     "clean_yield_curves": Needs(
-        ["load_quote_files"], ["grid", "quotes", "min_tenors", "fill_limit"]
+        ["load_quote_files"], ["grid", "quotes", "feed", "manifest", "min_tenors", "fill_limit"]
     ),
     "fit_curve_factors": Needs(["clean_yield_curves"], ["components"]),
     "calibrate_scenarios": Needs(["fit_curve_factors"], ["sigma_shocks"]),
@@ -73,7 +73,8 @@ class RiskRun:
 
     Attributes:
         results: where the stages save their tables.
-        quotes: typed quotes. Without them, quotes are loaded from ``downloads`` by ``manifest``.
+        quotes: typed quotes. Without them, the series of ``manifest`` are taken from the raw
+            messages of ``feed``, or else from the files in the folder ``downloads``.
         positions: the book. Without it, the standard book is held on every curve.
         market_events: dated events for the history chart, if any.
         strict: stop on an absent file, a bad line or a rejected position.
@@ -84,6 +85,7 @@ class RiskRun:
     results: Results
     grid: TenorGrid = STANDARD_GRID
     quotes: DataFrame | None = None
+    feed: DataFrame | None = None
     downloads: str | None = None
     manifest: DataFrame | None = None
     positions: DataFrame | None = None
@@ -95,12 +97,13 @@ class RiskRun:
     @classmethod
     def from_feed(cls, tables: Tables, output_dir: str | None = None, **inputs: object) -> Self:
         """A run on the quote feed in ``tables``, with any further ``inputs`` by name."""
-        quotes = current_quotes(tables.feed, tables.manifest, tables.grid)
-        return cls(Results(tables.spark, output_dir), tables.grid, quotes, **inputs)
+        results = Results(tables.spark, output_dir)
+        return cls(results, tables.grid, feed=tables.feed, manifest=tables.manifest, **inputs)
 
     def stages(self, through: str = STAGES[-1]) -> tuple[str, ...]:
         """This run's stages, up to and including ``through``."""
-        return STAGES[0 if self.quotes is None else 1 : STAGES.index(through) + 1]
+        from_files = self.quotes is None and self.feed is None
+        return STAGES[0 if from_files else 1 : STAGES.index(through) + 1]
 
     def run(self, stages: Sequence[str] | None = None, resume: bool = False) -> None:
         """Run all stages or the named ones, and stop at the first that fails.
@@ -111,13 +114,15 @@ class RiskRun:
         stages = list(stages or self.stages())
         if unknown := set(stages) - set(self.stages()):
             raise ValueError(f"unknown stages {sorted(unknown)}; this run has {self.stages()}")
+        if self.feed is not None and self.manifest is None:
+            raise ValueError("a feed needs its manifest")
         if "load_quote_files" in stages:
             if self.downloads is None or self.manifest is None:
                 raise ValueError("give either quotes, or a download folder and its manifest")
             require_folder(self.results.spark, self.downloads)
         log = RunLog(self.results)
         for stage in stages:
-            basis = partial(self._basis, stage)
+            basis = cache(partial(self._basis, stage))
             if not (resume and stage in self.finished(log) and log.rests_on(stage, basis)):
                 log.run(stage, getattr(self, stage), basis)
 
@@ -137,6 +142,13 @@ class RiskRun:
 
         return {name: described(name) for name in NEEDS[stage].inputs}
 
+    def _typed_quotes(self) -> DataFrame:
+        if self.quotes is not None:
+            return self.quotes
+        if self.feed is not None:
+            return current_quotes(self.feed, self.manifest, self.grid)
+        return self.results.read("file_quotes")
+
     def control_totals(self) -> DataFrame:
         """Per core stage, a count and total of its saved rows, and the attempt that wrote them.
 
@@ -161,8 +173,7 @@ class RiskRun:
 
     def clean_yield_curves(self) -> None:
         """Save the clean curves and the dates that were dropped."""
-        quotes = self.results.read("file_quotes") if self.quotes is None else self.quotes
-        panel = cleaning.align_tenors(quotes, self.grid)
+        panel = cleaning.align_tenors(self._typed_quotes(), self.grid)
         dates = checkpoint(cleaning.classify_dates(panel, self.grid, self.settings))
         self.results.write(
             clean_curves=cleaning.curves_by_tenor(cleaning.clean_dates(dates), self.grid),

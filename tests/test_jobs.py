@@ -104,6 +104,49 @@ def test_fingerprints_follow_files_filters_and_rows(spark, downloads):
     assert len(set(map(fingerprints.of_table, books))) == 2
 
 
+def test_fingerprints_follow_every_literal_name_option_and_microsecond(spark, tmp_path):
+    spark.range(200).selectExpr("id", "2 * id AS twice").write.csv(str(tmp_path / "rows"))
+    scan = spark.read.schema("id long, twice long").csv(str(tmp_path / "rows"))
+    tables = [
+        scan,
+        spark.read.schema("id long, twice long").csv(str(tmp_path / "rows"), header=True),
+        spark.read.schema("twice long, id long").csv(str(tmp_path / "rows")),
+        scan.selectExpr("twice AS id", "id AS twice"),
+        *(scan.where(F.col("id").isin(*range(60), odd, *range(61, 100))) for odd in (60, 160)),
+        *(scan.selectExpr(f"timestamp_micros({micros}) AS seen") for micros in (1, 2)),
+    ]
+    assert len(set(map(fingerprints.of_table, tables))) == len(tables)
+    assert fingerprints.of_table(scan.repartition(5, "id")) == fingerprints.of_table(scan)
+    assert fingerprints.of_table(tables[3].repartition(5)) == fingerprints.of_table(tables[3])
+
+
+def test_a_plain_scan_is_fingerprinted_without_being_read(spark, tmp_path):
+    # A made-up file that no Parquet reader could open.
+    (tmp_path / "rows.parquet").write_text("not Parquet")
+    assert fingerprints.of_table(spark.read.schema("id long").parquet(str(tmp_path)))
+
+
+def test_resuming_values_a_changed_book_again_and_keeps_the_curves(spark, results, tmp_path):
+    positions_of(spark, *[{"notional": 7.0}] * 200).write.parquet(str(tmp_path / "book"))
+    book = spark.read.parquet(str(tmp_path / "book"))
+    run = RiskRun(results, quotes=quotes_of(spark, a=random_panel(3, seed=1)), by_portfolio=False)
+
+    def valued(positions, *columns: str) -> list[tuple]:
+        replace(run, positions=positions).run(["clean_yield_curves", "value_positions"], True)
+        return tuples(results.read("valued_positions"), *columns)
+
+    for odd in (60, 160):
+        chosen = [*range(1, 60), odd, *range(61, 101)]
+        found = valued(book.where(F.col("position_id").isin(chosen)), "position_id")
+        assert found == [(number,) for number in sorted(chosen)]
+    swap = {"notional": "maturity_years", "maturity_years": "notional"}
+    swapped = book.toDF(*(swap.get(name, name) for name in book.columns))
+    assert set(valued(book.toDF(*book.columns), *swap)) == {(7.0, 2.0)}
+    assert set(valued(swapped, *swap)) == {(2.0, 7.0)}
+    valued(swapped)
+    assert run.finished() == {"clean_yield_curves": 1, "value_positions": 4}
+
+
 def test_the_standard_book_has_distinct_ids_across_curves(spark):
     book = standard_positions(base_of(spark, a=4.0, b=3.0))
     assert tuples(book, "position_id", "curve_id") == list(enumerate("aaaabbbb", 1))
