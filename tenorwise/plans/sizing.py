@@ -4,7 +4,15 @@ import re
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    StringType,
+    StructType,
+    VariantType,
+)
 
 _FIXED_BYTES = "8L"
 
@@ -18,13 +26,18 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def row_bytes(schema: StructType) -> Column:
-    """Roughly the memory that each row of ``schema`` takes, strings and arrays included."""
+    """Roughly the memory that each row of ``schema`` takes, with all that its values hold."""
     return F.expr(" + ".join(["16L", *(_bytes(f"`{f.name}`", f.dataType) for f in schema)]))
 
 
 def _bytes(value: str, kind: DataType) -> str:
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         return f"16L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, VariantType):
+        return _bytes(f"to_json({value})", StringType())
+    if isinstance(kind, MapType):
+        keys = _bytes(f"map_keys({value})", ArrayType(kind.keyType))
+        return f"{keys} + {_bytes(f'map_values({value})', ArrayType(kind.valueType))}"
     if isinstance(kind, StructType):
         return " + ".join(["16L", *(_bytes(f"{value}.`{f.name}`", f.dataType) for f in kind)])
     if isinstance(kind, ArrayType):

@@ -68,6 +68,13 @@ def test_a_lookup_is_broadcast_only_if_it_fits(uncoalesced, plan_of, width, shuf
     assert ("SortMergeJoin" in plan_of(joined)) == shuffled
 
 
+@pytest.mark.parametrize("load", ["binary({})", "map(id, {})", "to_variant_object(array({}))"])
+def test_fifty_megabytes_are_not_broadcast_in_any_type(spark, load):
+    wide = load.format("repeat(string(id % 10), 250000)")
+    table = Lookup(spark.range(200).selectExpr("id AS key", f"{wide} AS load"), ["key"])
+    assert table.metrics["bytes"] >= 50_000_000 and not table.fits_broadcast
+
+
 @pytest.mark.parametrize(
     "how, hot", [("inner", "0"), ("left_semi", "0"), ("left", "NULL"), ("left_anti", "1")]
 )
