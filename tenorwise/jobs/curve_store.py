@@ -8,12 +8,10 @@ from tenorwise.grid import CURVE, TenorGrid
 from tenorwise.operators.cleaning import clean_curves, compare_curves
 from tenorwise.operators.quotes import current_quotes
 from tenorwise.plans.joins import Lookup
-from tenorwise.plans.sizing import spread
 from tenorwise.settings import DEFAULTS, Settings
-from tenorwise.sources.keyed_table import KeyedTable
+from tenorwise.sources.keyed_table import KeyedTable, Partitioning
 from tenorwise.sources.results import Results
 from tenorwise.sources.schemas import RESULTS
-from tenorwise.sources.table_layout import Partitioning
 
 # How far before a new quote the stored curves are searched for clean dates to start from.
 LOOKBACK_DAYS = 31
@@ -46,16 +44,12 @@ def _since(rows: DataFrame, spans: Lookup, start: str) -> DataFrame:
 
 
 def _read_since(table: KeyedTable, before: int | None, spans: Lookup, start: str) -> DataFrame:
-    """The stored rows from each curve's ``start`` on, gathered by curve.
+    """The stored rows from each curve's ``start`` on.
 
     An early start makes only its own curve's bucket be scanned that far back.
     """
-    return table.read(
-        before,
-        narrow=lambda rows: spread(_since(rows, spans, start), "curve_id"),
-        near=spans.rows.select("curve_id", F.col(start).alias("obs_date")),
-        onward=True,
-    )
+    starts = spans.rows.select("curve_id", F.col(start).alias("obs_date"))
+    return _since(table.read(before, near=starts, onward=True), spans, start)
 
 
 class Reach:
@@ -100,7 +94,7 @@ class Reach:
 
     def read_curves(self, table: KeyedTable, before: int) -> DataFrame:
         """Of a ``table`` with few rows per curve, those of the curves that got new quotes."""
-        return table.read(before, self._spans.matching, near=self._spans.rows)
+        return self._spans.matching(table.read(before, near=self._spans.rows))
 
 
 class CurveStore:

@@ -75,7 +75,7 @@ class Book:
         """Apply those of a batch of changes that are newer than what is stored."""
         commit = self.table.next_commit() if commit is None else commit
         decided = Lookup(deciding_changes(changes), ["position_id"])
-        stored = self.table.read(commit, decided.matching, near=decided.rows)
+        stored = decided.matching(self.table.read(commit, near=decided.rows))
         old = stored.selectExpr("position_id", "struct(*) AS old")
         newer = checkpoint(
             decided.rows.join(old, "position_id", "left").where(

@@ -30,11 +30,16 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The full paths inside ``folder`` that match a glob ``pattern``."""
+    literal = re.sub(r"([*?\[\]{}])", r"\\\1", folder)
+    system, located = _locate(spark, f"{literal}/{pattern}")
+    return [entry.getPath().toString() for entry in system.globStatus(located) or []]
+
+
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders directly inside ``folder`` that a Spark job finished writing."""
-    literal = re.sub(r"([*?\[\]{}])", r"\\\1", folder)
-    system, pattern = _locate(spark, f"{literal}/*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or []]
+    return [marker.split("/")[-2] for marker in find_paths(spark, folder, "*/_SUCCESS")]
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

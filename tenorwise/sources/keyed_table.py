@@ -1,41 +1,72 @@
-"""Upserts and deletes on plain Parquet, for jobs that keep a stored table current."""
+"""Upserts and deletes on partitioned Parquet, for jobs that keep a stored table current."""
 
-from collections.abc import Callable, Iterable, Sequence
+import re
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenorwise.sources.folders import OwnFolders, complete_subfolders, read_note, write_note
+from tenorwise.plans.sizing import task_count
+from tenorwise.sources.folders import (
+    OwnFolders,
+    complete_subfolders,
+    exists,
+    find_paths,
+    make_folder,
+    write_note,
+)
 from tenorwise.sources.schemas import column_names
-from tenorwise.sources.table_layout import Layout, Part, Partitioning
 
-# After this many commits, they are folded into the parts that they touch.
-COMPACT_EVERY = 8
+# The setting for the number of hash buckets of new tables. By default it follows the cluster.
+BUCKETS_SETTING = "spark.tenorwise.buckets"
+TASKS_PER_BUCKET = 32
 
+_PART_FOLDER = re.compile(r"commit=(\d+)/rows/_month=(-?\d+)/_bucket=(\d+)-of-(\d+)$")
 
-def _all_rows(rows: DataFrame) -> DataFrame:
-    return rows
 
+class Part(NamedTuple):
+    """One partition of a table: a month number, and one of so many hash ``buckets``."""
 
-def _commit_folders(commits: Iterable[int]) -> list[str]:
-    return [f"commit={number}" for number in commits]
+    month: int
+    bucket: int
+    buckets: int
+
+    def folder(self, commit: int) -> str:
+        return f"commit={commit}/rows/_month={self.month}/_bucket={self.bucket}-of-{self.buckets}"
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """The key columns that decide a row's part: one by its hash, and perhaps a date by month."""
+
+    by_hash: str
+    by_month: str | None = None
+
+    def month(self) -> Column:
+        day = self.by_month
+        return F.year(day) * 100 + F.month(day) if day else F.lit(0)
+
+    def bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.by_hash), F.lit(buckets))
 
 
 class KeyedTable:
-    """A partitioned table with a few numbered commits on top, each holding the keys it changes.
+    """A partitioned table into which numbered commits are merged.
 
-    A commit replaces all rows of its keys, and counts once Spark has finished writing it. So a
-    failed write leaves the earlier state readable, and a commit that is offered again under its
-    number is skipped, which makes replayed stream batches harmless. Key columns are never null.
-    There is one writer at a time.
+    A commit replaces all rows of its keys. Spark merges it with the parts that it touches and
+    writes those to the commit's own folder, so each part has one current folder and reading is a
+    plain scan. A commit counts once all of it is written. A failed write therefore leaves the
+    earlier state readable, and a commit that is offered again under its number is skipped, which
+    makes replayed stream batches harmless. Key columns are never null. There is one writer.
 
-    Parts that no commit touches are never rewritten. Superseded folders stay for one more
-    compaction, for readers that are under way. Then this object removes those that it wrote itself;
-    those of earlier runs are left to the owner, who may delete all but the :meth:`live_folders`.
+    The state before the last commit stays readable too. Older folders are removed if this object
+    wrote them; those of earlier runs are left to the owner, who needs only :meth:`live_folders`.
 
-    With ``version`` columns a key has one row, and the greatest version wins instead of the last
-    commit. Rows that may be out of date can then be stored without reading the table first.
+    With ``version`` columns a key has one row, which is never removed, and the greatest version
+    wins instead of the last commit.
     """
 
     def __init__(
@@ -53,47 +84,33 @@ class KeyedTable:
         self.version = list(version)
         self.columns = column_names(schema)
         self.partitioning = partitioning or Partitioning(by_hash=self.key[0])
-        self._stored = StructType.fromDDL(f"{schema}, is_removed boolean, commit long")
+        self._schema = schema
         self._own = OwnFolders(spark, folder)
 
     def next_commit(self) -> int:
         """The number after that of the last finished commit; 0 for a new table."""
-        return max(self._state()[1], default=-1) + 1
+        return max(self._commits(), default=-1) + 1
 
     def read(
-        self,
-        before: int | None = None,
-        narrow: Callable[[DataFrame], DataFrame] = _all_rows,
-        near: DataFrame | None = None,
-        onward: bool = False,
+        self, before: int | None = None, near: DataFrame | None = None, onward: bool = False
     ) -> DataFrame:
-        """The current rows, or those from just ``before`` a recent commit.
+        """The current rows, or those from just ``before`` the last or the next commit.
 
         Args:
-            narrow: picks rows by their key. It is applied to the scans, ahead of any shuffle.
             near: one or both partitioning columns of all keys that are wanted. Only their parts are
-                scanned, so rows of other keys may be missing or out of date.
+                scanned, so rows of other keys may be missing.
             onward: also scan the later months of those parts.
         """
-        oldest, newer = self._folders(before, near, onward)
-        if not newer:
-            rows = narrow(self._scan(oldest))
-        elif self.version:
-            rows = self._latest(narrow(self._scan(oldest + newer)))
-        else:
-            changed = narrow(self._scan(newer))
-            unchanged = narrow(self._scan(oldest)).join(changed, self.key, "left_anti")
-            rows = unchanged.unionByName(self._latest(changed) if len(newer) > 1 else changed)
-        return rows.where("NOT is_removed").select(*self.columns)
-
-    def versions(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
-        """The current rows among some replaced ones. Unlike :meth:`read`, a plain scan."""
-        oldest, newer = self._folders(before, near, onward=False)
-        return self._scan(oldest + newer)
+        stored = self._folders(before)
+        parts = stored if near is None or len(stored) < 2 else self._near(stored, near, onward)
+        return self._scan([stored[part] for part in parts])
 
     def changes(self, commit: int) -> DataFrame:
-        """What a recent commit wrote: new rows, and removed keys with ``is_removed`` set."""
-        return self._scan(_commit_folders([commit])).drop("commit")
+        """What the last commit brought: new rows, and removed keys with ``is_removed`` set."""
+        folder = f"{self.folder}/commit={commit}/changes"
+        if exists(self.spark, folder):
+            return self.spark.read.schema(f"{self._schema}, is_removed boolean").parquet(folder)
+        return self.read(before=commit + 1).withColumn("is_removed", F.lit(False))
 
     def upsert(self, rows: DataFrame, commit: int, remove: DataFrame | None = None) -> None:
         """Replace the keys in ``rows``, and delete those in ``remove`` that get no new rows."""
@@ -104,7 +121,7 @@ class KeyedTable:
         self._commit(changes, commit)
 
     def replace(self, old: DataFrame, new: DataFrame, commit: int) -> None:
-        """Turn the stored rows ``old`` into ``new``, one per key, writing only what differs."""
+        """Turn the stored rows ``old`` into ``new``, one per key, touching only what differs."""
         values = ", ".join(column for column in self.columns if column not in self.key)
         changes = (
             old.selectExpr(*self.key, f"struct({values}) AS old")
@@ -115,104 +132,91 @@ class KeyedTable:
         self._commit(changes, commit)
 
     def live_folders(self) -> set[str]:
-        """The folders within the table's own that the last two layouts and their commits need."""
-        layout, commits = self._state()
-        previous, earlier = self._state(before=layout.start - 1)
-        live = set(_commit_folders([*earlier, layout.start - 1, *commits]))
-        for kept in (previous, layout):
-            live |= {layer.folder for layer in kept.layers} | {f"compaction={kept.start}"}
+        """The folders within the table's own that hold its last two states and last changes."""
+        last = self.next_commit() - 1
+        live = {*self._folders().values(), *self._folders(last).values(), f"commit={last}/changes"}
         return live | {folder.split("/")[0] for folder in live}
 
-    def _state(self, before: int | None = None) -> tuple[Layout, list[int]]:
-        """The last layout that ``before`` allows, and the commits on top of it."""
-        finished = {"commit": [], "compaction": []}
-        for name in complete_subfolders(self.spark, self.folder):
-            kind, number = name.split("=")
-            if before is None or int(number) <= before:
-                finished[kind].append(int(number))
-        layout = Layout()
-        if finished["compaction"]:
-            note = f"{self.folder}/compaction={max(finished['compaction'])}/layout.json"
-            layout = Layout.from_json(read_note(self.spark, note))
-        return layout, sorted(n for n in finished["commit"] if layout.start <= n != before)
-
-    def _folders(
-        self, before: int | None, near: DataFrame | None, onward: bool
-    ) -> tuple[list[str], list[str]]:
-        """The folders to scan: those that share no key, and those that may replace their rows."""
-        layout, commits = self._state(before)
-        if not layout.parts:
-            return _commit_folders(commits[:1]), _commit_folders(commits[1:])
-        parts = layout.parts if near is None else self._parts_near(layout, near, onward)
-        oldest = [layout.parts[part][0].folder for part in parts]
-        newer = [layer.folder for part in parts for layer in layout.parts[part][1:]]
-        return oldest, newer + _commit_folders(commits)
-
-    def _parts_near(self, layout: Layout, near: DataFrame, onward: bool) -> list[Part]:
-        by, every = self.partitioning, F.lit(None)
+    def _commits(self) -> set[int]:
+        names = complete_subfolders(self.spark, self.folder)
+        return {int(name.removeprefix("commit=")) for name in names}
+
+    def _folders(self, before: int | None = None) -> dict[Part, str]:
+        """The newest folder of each part, among the commits finished ``before`` a number."""
+        counting = {commit for commit in self._commits() if before is None or commit < before}
+        paths = find_paths(self.spark, self.folder, "commit=*/rows/_month=*/_bucket=*")
+        written = sorted(tuple(map(int, _PART_FOLDER.search(path).groups())) for path in paths)
+        return {Part(*part): Part(*part).folder(n) for n, *part in written if n in counting}
+
+    def _near(self, parts: Iterable[Part], near: DataFrame, onward: bool) -> list[Part]:
+        by, buckets = self.partitioning, self._buckets(parts)
         month = by.month() if by.by_month in near.columns else F.lit(0)
-        bucket = by.bucket(layout.buckets) if by.by_hash in near.columns else every
-        wanted = dict(near.groupBy(bucket).agg(F.collect_set(month)).collect())
+        bucket = by.bucket(buckets) if by.by_hash in near.columns else F.lit(None)
+        wanted = dict(near.groupBy(bucket.alias("bucket")).agg(F.collect_set(month)).collect())
         onward = onward or by.by_month not in near.columns
 
-        def is_wanted(month: int, bucket: int) -> bool:
-            months = wanted.get(bucket) or wanted.get(None, [])
-            return any(first <= month for first in months) if onward else month in months
+        def is_wanted(part: Part) -> bool:
+            months = wanted.get(part.bucket) or wanted.get(None, [])
+            return any(first <= part.month for first in months) if onward else part.month in months
+
+        return list(filter(is_wanted, parts))
 
-        return [part for part in layout.parts if is_wanted(*part)]
+    def _buckets(self, stored: Iterable[Part]) -> int:
+        """A table keeps the number of buckets with which its first rows were written."""
+        by_cluster = task_count(self.spark) // TASKS_PER_BUCKET + 1
+        configured = int(self.spark.conf.get(BUCKETS_SETTING, str(by_cluster)))
+        return next((part.buckets for part in stored), configured)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return self.spark.range(0).select().to(self._stored).limit(0)
+            return self.spark.range(0).select().to(StructType.fromDDL(self._schema)).limit(0)
         paths = (f"{self.folder}/{folder}" for folder in folders)
-        return self.spark.read.schema(self._stored).parquet(*paths)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        """Of each key, the row with the greatest version, or all rows of the last commit."""
-        order = self.version or ["commit"]
-        newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, order))
-        age = (F.row_number() if self.version else F.rank()).over(newest_first)
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+        return self.spark.read.schema(self._schema).parquet(*paths)
 
     def _commit(self, changes: DataFrame, commit: int) -> None:
-        layout, commits = self._state()
-        if any(number >= commit for number in commits):
+        if commit < self.next_commit():
             return
-        (folder,) = _commit_folders([commit])
-        numbered = changes.withColumn("commit", F.lit(commit).cast("long"))
-        numbered.write.mode("overwrite").parquet(f"{self.folder}/{folder}")
-        self._own.add(folder)
-        # The newest commit stays apart, since a replayed batch needs the state before it.
-        if len(commits) >= COMPACT_EVERY:
-            self._compact(layout, _commit_folders(commits), commit)
-            self._own.remove_all_but(self.live_folders())
-
-    def _compact(self, layout: Layout, commits: list[str], start: int) -> None:
-        by = self.partitioning
-        rewritten, buckets = layout.plan(_count_parts(self._scan(commits), by, layout.buckets))
-        kept = list(set(layout.layers) - set(rewritten))
-        rows = self._latest(self._scan([layer.folder for layer in rewritten] + commits))
-        rows = rows.select("*", by.month(), by.bucket(buckets))
-        # A removal must be remembered for as long as an older layer may have its key.
-        older_parts = {f"{layer.month}/{layer.bucket}" for layer in kept}
-        has_older = F.concat_ws("/", "_month", "_bucket").isin(older_parts)
-
-        folder = f"{self.folder}/compaction={start}"
+        folder, stored = f"commit={commit}", self._folders()
+        if stored:
+            self._merge(changes, commit, stored)
+        else:
+            self._write(changes.where("NOT is_removed"), commit, self._buckets(stored))
+        write_note(self.spark, f"{self.folder}/{folder}/_SUCCESS", "")
+
+        live = self.live_folders()
+        self._own.add(*(name for name in live if name.split("/")[0] == folder))
+        self._own.remove_all_but(live)
+
+    def _merge(self, changes: DataFrame, commit: int, stored: dict[Part, str]) -> None:
+        """Save the ``changes``, and write the parts that they touch anew."""
+        by, buckets, seen = self.partitioning, self._buckets(stored), Observation()
+        parts = F.collect_set(F.struct(by.month(), by.bucket(buckets))).alias("parts")
+        saved = f"{self.folder}/commit={commit}/changes"
+        changes.observe(seen, parts).write.mode("overwrite").parquet(saved)
+        touched = [Part(*part, buckets) for part in seen.get["parts"]]
+        if touched:
+            old = self._scan([stored[part] for part in touched if part in stored])
+            self._write(self._merged(old, self.changes(commit)), commit, buckets)
+        # A part that has lost all its rows needs an empty folder to supersede the last one.
+        for part in touched:
+            make_folder(self.spark, f"{self.folder}/{part.folder(commit)}")
+
+    def _merged(self, old: DataFrame, changes: DataFrame) -> DataFrame:
+        new = changes.where("NOT is_removed").select(*self.columns)
+        if not self.version:
+            return old.join(changes, self.key, "left_anti").unionByName(new)
+        greatest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, self.version))
+        ranked = old.unionByName(new).withColumn("_place", F.row_number().over(greatest_first))
+        return ranked.where("_place = 1")
+
+    def _write(self, rows: DataFrame, commit: int, buckets: int) -> None:
+        month, bucket = self.partitioning.month(), self.partitioning.bucket(buckets)
         (
-            rows.where(has_older | ~F.col("is_removed"))
+            rows.select(*self.columns)
+            .withColumns({"_month": month, "_bucket": F.concat(bucket, F.lit(f"-of-{buckets}"))})
             .hint("rebalance", "_month", "_bucket")
             .sortWithinPartitions("_month", "_bucket", *self.key)
             .write.partitionBy("_month", "_bucket")
-            .parquet(f"{folder}/rows")
+            .option("partitionOverwriteMode", "static")
+            .parquet(f"{self.folder}/commit={commit}/rows", mode="overwrite")
         )
-        sizes = _count_parts(self._scan([f"compaction={start}/rows"]), by, buckets)
-        written = Layout.of(start, buckets, [(*part, start, size) for part, size in sizes.items()])
-        compacted = Layout.of(start, buckets, kept + written.layers)
-        write_note(self.spark, f"{folder}/layout.json", compacted.to_json())
-        write_note(self.spark, f"{folder}/_SUCCESS", "")
-        self._own.add(f"compaction={start}", *(layer.folder for layer in written.layers))
-
-
-def _count_parts(rows: DataFrame, by: Partitioning, buckets: int) -> dict[Part, int]:
-    counted = rows.select(by.month(), by.bucket(buckets)).groupBy("_month", "_bucket").count()
-    return {(month, bucket): count for month, bucket, count in counted.collect()}

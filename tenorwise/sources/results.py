@@ -9,9 +9,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tenorwise.sources.folders import is_complete, scratch_folder
-from tenorwise.sources.keyed_table import KeyedTable
+from tenorwise.sources.keyed_table import KeyedTable, Partitioning
 from tenorwise.sources.schemas import RESULTS, column_names
-from tenorwise.sources.table_layout import Partitioning
 
 
 class MissingResultError(FileNotFoundError):

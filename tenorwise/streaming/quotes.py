@@ -19,9 +19,9 @@ from tenorwise.operators.quotes import listed_series
 from tenorwise.plans.joins import Lookup
 from tenorwise.plans.lineage import checkpoint
 from tenorwise.settings import DEFAULTS, Settings
+from tenorwise.sources.keyed_table import Partitioning
 from tenorwise.sources.results import Results, side_by_side
 from tenorwise.sources.schemas import RESULTS
-from tenorwise.sources.table_layout import Partitioning
 from tenorwise.streaming.job import StreamingJob
 
 
@@ -71,7 +71,7 @@ class FileCoverage(StreamingJob):
         )
         touched = Lookup(arrived.select("curve_id").distinct(), CURVE)
         coverage = (
-            self._coverage.read(commit, touched.matching, near=touched.rows)
+            touched.matching(self._coverage.read(commit, near=touched.rows))
             .drop("usable")
             .unionByName(arrived)
             .groupBy("curve_id", "obs_date")
@@ -126,13 +126,11 @@ class HourlyBars(StreamingJob):
 
         hours = self._ticks.changes(commit).select("obs_date", "hour_start").distinct()
         touched = Lookup(hours, ["hour_start"], earliest=earliest_day("obs_date"))
-        stored = self._ticks.versions(near=touched.rows)
+        stored = self._ticks.read(near=touched.rows)
         recent = stored.where(from_day("obs_date", touched.metrics["earliest"]))
         tick = F.struct("published_at", "quote_id", "yield_pct")
         bars = (
             touched.matching(recent, "quote_id")
-            .select(*bar, "published_at", "quote_id", "yield_pct")
-            .distinct()
             .groupBy(*bar)
             .agg(
                 F.count("*").alias("quote_count"),

@@ -18,11 +18,10 @@ from tenorwise.operators.valuation import book_totals, mark_portfolios, value_po
 from tenorwise.plans.joins import Lookup
 from tenorwise.plans.lineage import checkpoint
 from tenorwise.settings import DEFAULTS, Settings
-from tenorwise.sources.keyed_table import KeyedTable
+from tenorwise.sources.keyed_table import KeyedTable, Partitioning
 from tenorwise.sources.results import Results
 from tenorwise.sources.saved_stages import read_model
 from tenorwise.sources.schemas import INPUTS
-from tenorwise.sources.table_layout import Partitioning
 from tenorwise.streaming.job import StreamingJob
 
 # A score must pass a training extreme by this much to count as beyond it.
@@ -166,7 +165,7 @@ class BookRisk(StreamingJob):
             ["portfolio_id"],
             any_lossy=F.bool_or("is_lossy"),
         )
-        stored = self._totals.read(commit, steps.matching, near=steps.rows)
+        stored = steps.matching(self._totals.read(commit, near=steps.rows))
         totals = (
             steps.rows.unionByName(stored, allowMissingColumns=True)
             .groupBy("portfolio_id")
@@ -240,7 +239,7 @@ class TradeMarks(StreamingJob):
         days = _days_to_stamp(dealt, self._quotes.changes(commit))
 
         def on_those_days(table: KeyedTable, before: int | None, row_id: str) -> DataFrame:
-            rows = table.versions(before, near=days.rows)
+            rows = table.read(before, near=days.rows)
             return days.join_to(rows.where(from_day("day", days.metrics["earliest"])), row_id)
 
         stored = on_those_days(self._trades, commit, "trade_id").where("is_open")

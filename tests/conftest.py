@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tenorwise.session import build_session
+from tenorwise.sources.keyed_table import BUCKETS_SETTING
 from tenorwise.sources.quote_files import TREASURY_SERIES
 from tenorwise.sources.results import Results
 from tests.awkward_tables import write_awkward_tables
@@ -68,6 +69,14 @@ def results(spark, tmp_path):
     return Results(spark, str(tmp_path / "results"))
 
 
+@pytest.fixture
+def three_buckets(spark):
+    """Makes new keyed tables have several hash buckets, as they do on a cluster."""
+    spark.conf.set(BUCKETS_SETTING, "3")
+    yield
+    spark.conf.unset(BUCKETS_SETTING)
+
+
 @pytest.fixture
 def downloads(tmp_path):
     """A folder with nine Treasury files of 40 days. The yields are made up."""

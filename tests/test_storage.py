@@ -1,5 +1,6 @@
 """Keyed tables, saved models, CSV exchange and download folders."""
 
+import random
 from pathlib import Path
 
 import pytest
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 from tenorwise import Market
 from tenorwise.jobs.csv_exchange import export_clean_panel
 from tenorwise.jobs.loading import BadInputError, load_downloads, screen_positions
-from tenorwise.sources import keyed_table, table_layout
 from tenorwise.sources.csv_tables import read_csv, write_csv
+from tenorwise.sources.keyed_table import BUCKETS_SETTING, Partitioning
 from tenorwise.sources.quote_files import treasury_manifest, unpack_files
 from tenorwise.sources.results import MissingResultError
 from tenorwise.sources.saved_stages import IncompleteModelError, model_tables, read_model
@@ -32,40 +33,58 @@ def model(spark):
     return Market(quotes_of(spark, a=random_panel(30, seed=1), b=random_panel(30, seed=2))).model
 
 
-def test_commits_replace_whole_keys_before_and_after_a_compaction(table, rows, monkeypatch):
-    monkeypatch.setattr(keyed_table, "COMPACT_EVERY", 3)
+def test_commits_replace_whole_keys(table, rows):
     assert tuples(table.read()) == []
     table.upsert(rows((1, "a"), (1, "b"), (2, "c"), (3, "d")), 0)
     table.upsert(rows((1, "e")), 1, remove=rows((1, None), (2, None)))
     table.upsert(rows((4, None)), 2)
+    assert tuples(table.read(before=2)) == [(1, "e"), (3, "d")]
     table.upsert(rows((2, "f")), 3, remove=rows((3, None)))
     table.upsert(rows((2, "g")), 4)
-    assert Path(table.folder, "compaction=3").is_dir()
     assert tuples(table.read()) == [(1, "e"), (2, "g"), (4, None)]
-    assert tuples(table.read(before=2)) == [(1, "e"), (3, "d")]
+    assert sorted(path.name for path in Path(table.folder).iterdir()) == ["commit=3", "commit=4"]
 
 
-def test_the_greatest_version_wins_in_any_order_of_commits(results, rows, monkeypatch):
-    monkeypatch.setattr(keyed_table, "COMPACT_EVERY", 3)
+def test_the_greatest_version_wins_in_any_order_of_commits(results, rows):
     table = results.keyed("table", "key int, value string", ["key"], version=["value"])
     for commit, (first, second) in enumerate(["ba", "db", "ac", "cd"]):
         table.upsert(rows((1, first), (2, second)), commit)
     assert tuples(table.read()) == [(1, "d"), (2, "d")]
 
 
-def test_removals_outlive_compactions_and_a_grown_table_gets_more_buckets(table, rows, monkeypatch):
-    monkeypatch.setattr(keyed_table, "COMPACT_EVERY", 1)
-    monkeypatch.setattr(table_layout, "ROWS_PER_PART", 30)
-    table.upsert(rows(*((key, "old") for key in range(20))), 0)
+def test_only_touched_buckets_are_read_and_rewritten(spark, table, rows, three_buckets):
+    table.upsert(rows(*((key, "old") for key in range(130))), 0)
+    opening = set(table.read().inputFiles())
+    spark.conf.set(BUCKETS_SETTING, "7")
     table.upsert(rows(), 1, remove=rows((5, None)))
-    table.upsert(rows(*((key, "new") for key in range(10, 130))), 2)
-    expected = [(key, "old" if key < 10 else "new") for key in range(130) if key != 5]
-    assert tuples(table.read()) == expected
-
-    table.upsert(rows(), 3)
+    table.upsert(rows(), 2)
+    assert tuples(table.read()) == [(key, "old") for key in range(130) if key != 5]
+    assert len(opening) == 3 and len(opening & set(table.read().inputFiles())) == 2
     nearby = table.read(near=rows((7, None)))
-    assert tuples(table.read()) == expected
-    assert (7, "old") in tuples(nearby) and nearby.count() < 50
+    assert (7, "old") in tuples(nearby) and len(nearby.inputFiles()) == 1
+
+
+def test_an_emptied_part_stays_empty_and_folders_of_earlier_runs_stay(results, table, rows):
+    table.upsert(rows((1, "a")), 0)
+    reopened = results.keyed("table", "key int, value string", ["key"])
+    reopened.upsert(rows(), 1, remove=rows((1, None)))
+    assert tuples(reopened.read()) == [] and tuples(reopened.read(before=1)) == [(1, "a")]
+    reopened.upsert(rows(), 2)
+    assert tuples(reopened.read()) == [] and "commit=0" not in reopened.live_folders()
+    assert list(Path(table.folder, "commit=0").rglob("*.parquet"))
+
+
+def test_random_commits_leave_what_a_dictionary_holds(spark, results, three_buckets):
+    schema, draw, expected = "day date, key int, value int", random.Random(0), {}
+    table = results.keyed("table", schema, ["day", "key"], partitioning=Partitioning("key", "day"))
+    keys = [(day(number), key) for number in (-1, 0, 40) for key in range(4)]
+    for commit in range(6):
+        written, removed = ([(*key, commit) for key in draw.sample(keys, 4)] for _ in "ab")
+        upserts, removals = (spark.createDataFrame(side, schema) for side in (written, removed))
+        table.upsert(upserts, commit, remove=removals)
+        expected = {key: row for key, row in expected.items() if (*key, commit) not in removed}
+        expected |= {row[:2]: row for row in written}
+        assert tuples(table.read()) == sorted(expected.values())
 
 
 def test_replacing_writes_only_the_differences(table, rows):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tenorwise import Market, Tables
 from tenorwise.jobs.training import train_model
 from tenorwise.plans.lineage import shared_folder
-from tenorwise.sources import keyed_table, quote_files, table_layout
+from tenorwise.sources import keyed_table, quote_files
 from tenorwise.sources.keyed_table import KeyedTable
 from tenorwise.sources.quote_files import TREASURY_SERIES, treasury_manifest
 from tenorwise.sources.results import Results
@@ -73,11 +73,8 @@ def inputs(spark, awkward):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_job_that_dies_inside_a_batch_resumes_without_loss_or_double_counting(
-    spark, awkward, inputs, results, monkeypatch, name
+    spark, awkward, inputs, results, monkeypatch, three_buckets, name
 ):
-    # Every commit compacts, so the repeated batch has to find its rows among many small parts.
-    monkeypatch.setattr(keyed_table, "COMPACT_EVERY", 1)
-    monkeypatch.setattr(table_layout, "ROWS_PER_PART", 500 if "quote" in name else 100)
     tables = Tables(spark, awkward.tables.folder)
     kind, *needs = JOBS[name]
     commit = KeyedTable._commit
@@ -115,17 +112,18 @@ def test_forty_small_batches_leave_old_months_alone_and_few_folders(spark, resul
     monkeypatch.setattr(quote_files, "BATCH_BYTES_PER_TASK", 1)
     write_note = keyed_table.write_note
 
-    def die_in_second_compaction(spark, path, text):
-        assert "compaction=17" not in path, "machine lost"
+    def die_with_a_merge_written_but_unmarked(spark, path, text):
+        assert "commit=17" not in path, "machine lost"
         write_note(spark, path, text)
 
     def january() -> dict[Path, int]:
         return {file: file.stat().st_mtime_ns for file in stored.rglob("_month=202401/*/*.parquet")}
 
-    monkeypatch.setattr(keyed_table, "write_note", die_in_second_compaction)
+    monkeypatch.setattr(keyed_table, "write_note", die_with_a_merge_written_but_unmarked)
     with pytest.raises(StreamingQueryException, match="machine lost"):
         job.start(open_feed(spark, "yield_quotes", landing)).awaitTermination()
     first_written = january()
+    monkeypatch.setattr(keyed_table, "write_note", write_note)
     job.start(open_feed(spark, "yield_quotes", landing)).awaitTermination()
 
     assert (stored / "commit=40").is_dir() and len(list(stored.iterdir())) <= 20
