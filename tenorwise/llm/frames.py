@@ -1,6 +1,8 @@
 """DataFrame steps that the corpus operators share. All of them stay in the JVM."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,11 @@ KEY = ["key_id", "key_hash"]
 
 FILTER_WORDS = 1 << 20
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The session of each write under way for which that setting was switched on.
+_writers: list[SparkSession] = []
+_writers_lock = threading.Lock()
 
 
 def document_key() -> list[Column]:
@@ -41,7 +47,9 @@ def restored(rows: DataFrame, /, **results: Column) -> DataFrame:
     return rows.select(*columns.values())
 
 
-def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def staged(
+    rows: DataFrame, folder: str | None = None, options: Mapping[str, object] | None = None
+) -> DataFrame:
     """Write ``rows`` to a new ``folder``, by default a scratch one, and read them back.
 
     The shuffle files behind them are released at once. A job of several steps then needs the local
@@ -49,13 +57,27 @@ def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = folder or f"{scratch_folder(spark)}/rows"
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    with _releasing_shuffles(spark):
+        rows.write.options(**options or {}).parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have ``RELEASE_SHUFFLES`` on while any write needs it. A session's own choice is kept."""
+    with _writers_lock:
+        is_ours = spark in _writers or spark.conf.get(RELEASE_SHUFFLES, None) is None
+        if is_ours:
+            _writers.append(spark)
+            spark.conf.set(RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(folder, compression="zstd")
+        yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(folder)
+        with _writers_lock:
+            if is_ours:
+                _writers.remove(spark)
+                if spark not in _writers:
+                    spark.conf.unset(RELEASE_SHUFFLES)
 
 
 def staged_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
