@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenorwise.llm.collocations import mine_collocations
 from tenorwise.llm.decontamination import find_contamination
 from tenorwise.llm.language import fit_language_model
 from tenorwise.llm.main_text import extract_main_text
 from tenorwise.llm.mixing import cyclic_weights, plan_mix
 from tenorwise.llm.near_duplicates import near_duplicate_classes
+from tenorwise.llm.piece_encoding import decode_ids, encode_texts
 from tenorwise.llm.repeated_spans import remove_repeated_spans
+from tenorwise.llm.resampling import draw, fit_importance
 from tenorwise.llm.sharding import assign_shards
 from tenorwise.llm.site_lines import drop_boilerplate_lines
 from tenorwise.llm.token_counts import LengthHistogram, with_token_counts
@@ -104,3 +107,29 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     mix = plan_mix(docs, cyclic_weights(docs, WEIGHT_CYCLE), max_epochs=3).allocate(docs)
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids, and of the text that they decode to."""
+    coded = decode_ids(encode_texts(read_table(spark, sf_dir, "documents")))
+    return coded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_like_draw(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's importance for the benchmark's distribution, and a draw of 5% by it."""
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    weighed = fit_importance(docs, benchmark, buckets=10_000, longest=3).weigh(docs)
+    figures = weighed.select("doc_id", "n_words", "n_features", "weight")
+    drawn = draw(figures, pct=5, min_words=20, seed=42)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose two to four words belong together most firmly."""
+    docs = read_table(spark, sf_dir, "documents")
+    return mine_collocations(docs, min_count=30, longest=4, absorbed_pct=80, top=2000)

@@ -91,3 +91,45 @@ SELECT doc_id, len(words) AS n_words, n_words - coalesce(n_kept, 0) AS n_removed
        sha256(coalesce(rest, '')) AS kept_sha256
 FROM split LEFT JOIN kept USING (doc_id)
 """
+
+TOP_COLLOCATIONS_SQL = r"""
+WITH stretches AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(string_split_regex(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+), runs AS (
+    SELECT lang, unnest(flatten([[words[i:i + n - 1] FOR i IN range(1, len(words) - n + 2)]
+                                 FOR n IN [1, 2, 3, 4]])) AS run
+    FROM stretches
+), counts AS MATERIALIZED (
+    SELECT lang, run, count(*) AS f FROM runs GROUP BY ALL
+), candidates AS (
+    SELECT lang, run, f AS a FROM counts WHERE f >= 30 AND len(run) > 1
+), cuts AS (
+    SELECT c.lang, c.run, a, head.f AS l, rest.f AS r,
+           (2000000 * a::HUGEINT // (head.f + rest.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(run))) AS k FROM candidates) c
+    JOIN counts head ON head.lang = c.lang AND head.run = c.run[:k]
+    JOIN counts rest ON rest.lang = c.lang AND rest.run = c.run[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.run ORDER BY score, k) = 1
+), inside AS (
+    SELECT lang, a AS longer,
+           unnest(flatten([[run[i:i + n - 1] FOR i IN range(1, len(run) - n + 2)]
+                           FOR n IN range(2, len(run))])) AS held
+    FROM candidates
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM stretches GROUP BY lang
+), kept AS (
+    SELECT *, array_to_string(run, ' ') AS phrase
+    FROM cuts ANTI JOIN inside ON inside.lang = cuts.lang AND held = run AND 100 * longer >= 80 * a
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score,
+       (SELECT count(*) FROM candidates c WHERE c.lang = kept.lang AND c.run[2:] = kept.run)
+           AS left_extensions,
+       (SELECT count(*) FROM candidates c WHERE c.lang = kept.lang AND c.run[:-2] = kept.run)
+           AS right_extensions
+FROM kept JOIN totals USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -26,8 +26,9 @@ def sql(sample):
         (queries.benchmark_overlap, statements.BENCHMARK_OVERLAP_SQL),
         (queries.boilerplate_free_texts, statements.BOILERPLATE_FREE_TEXTS_SQL),
         (queries.repeated_passages, statements.REPEATED_PASSAGES_SQL),
+        (queries.top_collocations, statements.TOP_COLLOCATIONS_SQL),
     ],
-    ids=["vectors", "overlap", "boilerplate", "passages"],
+    ids=["vectors", "overlap", "boilerplate", "passages", "collocations"],
 )
 def test_query_equals_its_sql(sample, sql, query, statement):
     result, expected = query(sample.spark, sample.tables.folder), sql(statement)
