@@ -6,7 +6,6 @@ linear, so that of an n-gram follows from the payloads of its words. The diction
 piece of the input, and so does not grow with the vocabulary of the corpus.
 """
 
-import functools
 import string
 import zlib
 from collections.abc import Iterable, Iterator
@@ -14,6 +13,8 @@ from collections.abc import Iterable, Iterator
 import ahocorasick
 import numpy as np
 
+from tenorwise.llm.shipping import Memo
+
 # The automaton has a level per character, so a longer word is matched by a short stand-in.
 LONGEST_KEY = 256
 
@@ -62,7 +63,7 @@ def ngram_buckets(
     is_word = lengths > 0
     text_numbers = np.cumsum(~is_word)
     distinct = np.unique(np.append(lengths, 1))
-    tables = np.concatenate([_shift_table(length) for length in distinct.tolist()])
+    tables = np.concatenate([_SHIFT_TABLES[length] for length in distinct.tolist()])
     past_word, past_space = (np.searchsorted(distinct, sizes) * 1024 for sizes in (lengths, 1))
 
     runs, is_whole = crcs, is_word
@@ -82,10 +83,13 @@ def _shifted(crcs: np.ndarray, tables: np.ndarray, offsets: np.ndarray) -> np.nd
     return shifted
 
 
-@functools.lru_cache(1024)
 def _shift_table(length: int) -> np.ndarray:
     """The effect of each value of each of a CRC's four bytes, once ``length`` more bytes follow."""
     zeros = bytes(length)
     of_bit = np.array([zlib.crc32(zeros, 1 << bit) for bit in range(32)]) ^ zlib.crc32(zeros)
     has_bit = np.arange(256)[:, None] >> np.arange(8) & 1
-    return np.bitwise_xor.reduce(of_bit.reshape(4, 1, 8) * has_bit, axis=2).astype(np.uint32).ravel()
+    table = np.bitwise_xor.reduce(of_bit.reshape(4, 1, 8) * has_bit, axis=2)
+    return table.astype(np.uint32).ravel()
+
+
+_SHIFT_TABLES = Memo(_shift_table, 1024)

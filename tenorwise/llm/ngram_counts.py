@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tenorwise.llm.batches import Batches, pieces, sequence_hashes, text_bytes, word_hashes
 from tenorwise.llm.fm_index import BREAK, FmIndex, Phrases
 from tenorwise.llm.frames import staged
+from tenorwise.llm.shipping import ship
 
 UNDETERMINED = "und"
 
@@ -153,7 +154,7 @@ def _filter_of(phrases: DataFrame) -> Broadcast:
     found = set_cells.agg(F.bit_or("bits").alias("bits")).toArrow()
     cells = np.zeros(size, np.int64)
     cells[found["cell"].to_numpy()] = found["bits"].to_numpy()
-    return phrases.sparkSession.sparkContext.broadcast(_Filter(cells))
+    return ship(phrases.sparkSession, _Filter(cells))
 
 
 def _count_phrases(batches: Batches, filters: Sequence[Broadcast]) -> Iterator[pa.RecordBatch]:

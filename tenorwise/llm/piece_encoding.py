@@ -9,11 +9,9 @@ again, and the work is linear in the length of a word.
 Both directions are maps over Arrow batches, without a shuffle.
 """
 
-import functools
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
 from itertools import pairwise
 from math import inf
 from pathlib import Path
@@ -27,10 +25,11 @@ from pyspark.sql import functions as F
 from tenorwise.functions.arrow import split_lists, to_vectors
 from tenorwise.llm.batches import text_bytes
 from tenorwise.llm.piece_model import SPACE_SYMBOL, Kind, PieceModel, as_text
+from tenorwise.llm.shipping import Memo, ship
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# A model travels with the tasks. This is room for about two million pieces.
+# A model is broadcast. This is room for about two million pieces.
 MAX_MODEL_BYTES = 32 << 20
 
 # What a worker remembers: the ids of so many short words, and the verdicts on so many pairs.
@@ -51,15 +50,13 @@ def encode_texts(docs: DataFrame, model: str | Path | None = None) -> DataFrame:
         model: a BPE ``.model`` file on the submitting machine. By default ``DEFAULT_MODEL`` in
             ``$TOKENIZER_DIR``.
     """
-    content = _read_model(model)
+    encoder = ship(docs.sparkSession, BacktrackingEncoder(_read_model(model)))
 
     @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(content)
-        for texts in batches:
-            packed = [encoder.encode(as_text(text)) for text in text_bytes(texts)]
-            ids = pa.array(np.concatenate([np.empty(0, np.int32), *packed]))
-            yield split_lists(ids, np.array(list(map(len, packed))))
+    def encode(texts: pa.Array) -> pa.Array:
+        encoded = [encoder.value.encode(as_text(text)) for text in text_bytes(texts)]
+        ids = pa.array(np.concatenate([np.empty(0, np.int32), *encoded]))
+        return split_lists(ids, np.array(list(map(len, encoded))))
 
     # The flag only keeps Spark from encoding a text again for each use of its ids.
     encoded = docs.withColumn("ids", encode.asNondeterministic()("text"))
@@ -72,52 +69,29 @@ def decode_ids(rows: DataFrame, model: str | Path | None = None) -> DataFrame:
     Control ids leave no text, and each byte that is part of no character gives U+FFFD. An id that
     is null or not in the ``model`` is read as the unknown id.
     """
-    content = _read_model(model)
+    decoder = ship(rows.sparkSession, _read_model(model))
 
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = _model(content)
-        for ids in batches:
-            yield pa.array(map(pieces.decode, to_vectors(ids)), pa.string())
+    def decode(ids: pa.Array) -> pa.Array:
+        return pa.array(list(map(decoder.value.decode, to_vectors(ids))), pa.string())
 
     return rows.withColumn("decoded", decode("ids"))
 
 
-def _read_model(model: str | Path | None) -> bytes:
+def _read_model(model: str | Path | None) -> PieceModel:
     if model is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("name a model file, or set TOKENIZER_DIR")
     path = Path(model or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     if path.stat().st_size > MAX_MODEL_BYTES:
         raise ValueError(f"{path.name} is larger than {MAX_MODEL_BYTES} bytes")
-    content = path.read_bytes()
-    _model(content)
-    return content
+    return PieceModel.parse(path.read_bytes())
 
 
-@functools.lru_cache(1)
-def _model(content: bytes) -> PieceModel:
-    return PieceModel.parse(content)
-
-
-@functools.lru_cache(1)
-def _encoder(content: bytes) -> "BacktrackingEncoder":
-    """A worker keeps its encoder, and with it the words that it knows, from task to task."""
-    return BacktrackingEncoder(_model(content))
-
-
-class _KnownWords(dict):
-    """The packed ids of recent short words. It starts afresh when it is full."""
-
-    def __init__(self, encode_word: Callable[[str], bytes]):
-        self._encode_word = encode_word
+class _ShortWords(Memo):
+    """Remembers only short words, so that its size in bytes is bounded too."""
 
     def __missing__(self, word: str) -> bytes:
-        packed = self._encode_word(word)
-        if len(word) <= CACHED_WORD_LENGTH:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = packed
-        return packed
+        return super().__missing__(word) if len(word) <= CACHED_WORD_LENGTH else self._compute(word)
 
 
 class BacktrackingEncoder:
@@ -147,8 +121,8 @@ class BacktrackingEncoder:
         self._matcher.make_automaton()
 
         self._words_of = _word_pattern(usable).findall
-        self._known = _KnownWords(self._encode_word)
-        self._agree = functools.lru_cache(CACHED_PAIRS)(self.are_compatible)
+        self._known = _ShortWords(self._encode_word, CACHED_WORDS)
+        self._agree = Memo(lambda pair: self.are_compatible(*pair), CACHED_PAIRS)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text``."""
@@ -190,7 +164,7 @@ class BacktrackingEncoder:
                 piece = shorter(chosen.pop())
                 continue
             end = start + len(piece)
-            if failed[end >> 3] >> (end & 7) & 1 or chosen and not agree(chosen[-1], piece):
+            if failed[end >> 3] >> (end & 7) & 1 or chosen and not agree[chosen[-1], piece]:
                 piece = shorter(piece)
             else:
                 chosen.append(piece)
