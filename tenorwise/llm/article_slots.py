@@ -1,217 +1,184 @@
-"""Choosing the slots of a wrapper that hold the article.
+"""Choosing the blocks of a page that are its article.
 
-The wrapper knows, over all of its pages, which texts never change, which are mostly links and
-which elements repeat. Among the regions that a page has, its article is the one that usually holds
-most of the remaining text.
+The search goes down into the best box until the running text there beats every box beside it. From
+that core it goes up again, and takes in what continues or heads it. Within this extent, headings,
+lists and tables stay whole, and only furniture, standing notices and boxes of links are left out.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Mapping
 
-from tenorwise.llm.html_blocks import tag_of
-from tenorwise.llm.wrappers import TEXT, Pattern, repeated_groups
+from tenorwise.llm.html_blocks import HEADING_TAGS, PARAGRAPH_TAGS, TEXT
+from tenorwise.llm.page_regions import BYLINE_CHARS, Regions
+from tenorwise.llm.templates import FoldedPage, has_own_text
+from tenorwise.llm.wrappers import Pattern
 
-# A text is part of the template if it is the same on so many pages, and on such a share of those
-# that show its region.
-MIN_FIXED_PAGES = 3
-MIN_FIXED_SHARE = 0.25
-
-# The search goes into an element if it weighs this many times as much as any of its siblings.
+# An untitled box is the article alone if it scores this many times as much as each of its siblings.
 DOMINANCE = 1.5
-HEADLINE_BONUS = 4
-
-# Elements of running text, and the further ones that structure it. Neither is a region itself.
-PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
-LIST_TAGS = frozenset("ul ol dl figure".split())
-
-# Plain boxes. They may wrap a whole page, although their tag or class marks them as furniture.
-FRAME_TAGS = frozenset("article div form main section".split())
-
-
-def article_texts(wrapper: Pattern) -> list[str]:
-    """The blocks that the article slots of ``wrapper`` hold, in page order."""
-    return [text.words for text in sorted({t for s in article_slots(wrapper) for t in s.texts})]
-
-
-def article_slots(wrapper: Pattern) -> list[Pattern]:
-    """The slots of ``wrapper`` that hold the article of the page that it was aligned with."""
-    page = _filled(wrapper)
-    # If nothing in the article varies, the pages are copies, and not all template.
-    readings = _Reading(page, set(map(id, fixed_slots(page, page.pages)))), _Reading(page, set())
-    for tag in ("article", "main", "#page"):
-        for reading in readings:
-            if slots := reading.article(tag):
-                return slots
-    return []
-
-
-def _filled(pattern: Pattern) -> Pattern:
-    """Without the parts that this page leaves empty, such as those of other templates.
-
-    Running text is weighed as a whole, so it keeps the kinds of block that this page lacks.
-    """
-    kept = []
-    for group in repeated_groups(pattern.parts):
-        own = [_filled(part) if part.parts else part for part in group]
-        if any(part.parts or part.texts for part in own):
-            for part, usual in zip(own, group):
-                if part.parts or part.texts:
-                    kept.append(part)
-                elif usual.label in PROSE_TAGS or usual.label in LIST_TAGS:
-                    kept.append(usual)
-    return pattern._replace(parts=tuple(kept))
-
-
-def _descendants(pattern: Pattern) -> Iterator[Pattern]:
-    for part in pattern.parts:
-        yield part
-        yield from _descendants(part)
-
-
-def fixed_slots(pattern: Pattern, region_pages: int) -> Iterator[Pattern]:
-    """The texts of the template. What only copies of one page have in common is none of them.
-
-    The region of a text is the innermost plain box or layout table around it. A table beside
-    running text belongs to that text, and lays nothing out.
-    """
-    is_running = any(tag_of(part.label) in PROSE_TAGS for part in pattern.parts)
-    for part in pattern.parts:
-        if part.label != TEXT:
-            tag = tag_of(part.label)
-            is_region = tag in FRAME_TAGS or tag == "table" and not is_running
-            yield from fixed_slots(part, part.pages if is_region else region_pages)
-        elif part.literal is not None and part.origin is None:
-            if part.pages >= max(MIN_FIXED_PAGES, MIN_FIXED_SHARE * region_pages):
-                yield part
-
-
-def _is_thread(box: Pattern) -> bool:
-    """Whether it holds repeated boxes which, unlike an article's sections, have no subheading."""
-    return any(
-        record.repeated
-        and tag_of(record.label) in ("article", "div")
-        and not any(tag_of(inner.label) in ("h2", "h3") for inner in _descendants(record))
-        for record in _descendants(box)
-    )
-
-
-def _is_chapter(part: Pattern, region: Pattern) -> bool:
-    """Whether ``part`` is one of several like sections under the headline of ``region``."""
-    labels = [sibling.label for sibling in region.parts]
-    is_one_of_several = tag_of(part.label) == "section" and labels.count(part.label) > 1
-    return is_one_of_several and "h1" in map(tag_of, labels)
-
-
-@dataclass(frozen=True)
-class _Reading:
-    root: Pattern
-    fixed_ids: set[int]
-
-    def article(self, tag: str) -> list[Pattern]:
-        """The article slots in the weightiest single ``tag`` element that this page has."""
-        found = [(self.weight(path[-1]), path) for path in self.paths_to(tag, (self.root,))]
-        weight, path = max(found, key=lambda entry: entry[0], default=(0, ()))
-        if not weight:
+
+
+def article_text(folded: FoldedPage, wrappers: Mapping[str, Pattern]) -> str:
+    """The article of a page, by the ``wrappers`` of its groups. Of equal regions the first wins."""
+    blocks = _Article(Regions(folded.page, folded.evidence(wrappers))).blocks()
+    if not blocks and wrappers and not any(map(has_own_text, wrappers.values())):
+        # Pages on which only the furniture varies are copies, and not all template.
+        return article_text(folded, {})
+    return " ".join(folded.page.words[block] for block in blocks)
+
+
+class _Article:
+    """The extent of an article: the nodes that it has ``taken``, each with all that it holds."""
+
+    def __init__(self, regions: Regions):
+        self.regions, self.page, self.tags = regions, regions.page, regions.tags
+        self.core = self._core()
+        self.taken: list[int] = []
+        self.has_headline = self.has_title = self.is_whole = False
+        inner, box = None, self.core
+        while inner != 0:
+            self._widen(box, inner)
+            inner, box = box, self.page.parents[box]
+
+    def _core(self) -> int:
+        regions, core = self.regions, 0
+        while True:
+            filled = (part for part in regions.children[core] if regions.weight[part])
+            boxes = [part for part in filled if not regions.is_running(part)]
+            best = max(boxes, key=regions.score, default=None)
+            if best is None or regions.running_score(core) >= regions.score(best):
+                return core
+            core = best
+
+    def _widen(self, box: int, inner: int | None) -> None:
+        """Take those parts of ``box`` that belong with ``inner``, the one that holds the core."""
+        regions = self.regions
+        parts = [part for part in regions.children[box] if regions.blocks[part]]
+        is_frame, title = regions.is_frame(box), self._title_among(parts, inner)
+        taken, anchors, is_shared = [], [], False
+        if title and (self.is_whole or is_frame and not regions.is_running(title)):
+            taken, title = [self._heading_of(title)], None
+        if not self.is_whole and (inner is None or title or not is_frame):
+            anchors = [part for part in parts if part == title or self._is_prose(part, inner)]
+            is_shared = bool(anchors) or regions.in_article[box]
+        if is_frame and anchors:
+            anchors += [part for part in parts if part > anchors[0] and self._continues(part)]
+        if inner is not None:
+            anchors += [inner, *self._kin(inner, parts, is_frame)]
+
+        first, last = min(anchors, default=0), max(anchors, default=0)
+        for part in parts:
+            is_beside = is_shared and not is_frame and not regions.is_appendage(part)
+            if part != inner and (first <= part <= last or is_beside):
+                taken.append(part)
+        self.taken += taken
+        self.has_headline |= any(regions.headlines[part] for part in taken)
+        opening = next((p for p in taken if regions.weight[p] or regions.titles[p]), None)
+        if opening and (inner is None or opening < inner):
+            self.has_title = bool(title or regions.titles[regions.first_text(opening)])
+        is_titled_box = self.has_headline and not regions.in_article[box]
+        self.is_whole |= self.tags[box] == "article" or is_titled_box
+
+    def _title_among(self, parts: list[int], inner: int | None) -> int | None:
+        """The nearest part before ``inner`` with the headline, or else with only headings."""
+        regions = self.regions
+        if self.has_headline:
+            return None
+        before = parts if inner is None else [part for part in reversed(parts) if part < inner]
+        candidates = [part for part in before if regions.headlines[part]]
+        if not self.has_title and inner is not None:
+            candidates += [
+                part
+                for part in before
+                if regions.titles[part]
+                and (regions.in_header[part] or regions.titles[part] == regions.blocks[part])
+            ]
+        return next(iter(candidates), None)
+
+    def _heading_of(self, distant: int) -> int:
+        """The last title in a part of the page, with its own box if that has only prose."""
+        regions, parents = self.regions, self.page.parents
+        titles = regions.headlines if regions.headlines[distant] else regions.titles
+        heading = parents[max(n for n in range(distant, regions.ends[distant]) if titles[n])]
+        box = max(parents[heading], distant)
+        texts = [node for node in range(box, regions.ends[box]) if self.page.words[node]]
+        is_prose = all(regions.weight[text] or regions.titles[text] for text in texts)
+        return box if is_prose else heading
+
+    def _is_prose(self, part: int, inner: int | None) -> bool:
+        """Whether a part is varying running text. Above the core, a stray date or name is not."""
+        is_stray = inner and self.tags[part] == TEXT and len(self.page.words[part]) <= BYLINE_CHARS
+        return bool(self.regions.weight[part]) and self.regions.is_running(part) and not is_stray
+
+    def _is_chapter(self, part: int) -> bool:
+        return self.tags[part] == "section" and self.regions.titles[self.regions.first_text(part)] > 0
+
+    def _continues(self, part: int) -> bool:
+        is_text = self.regions.has_flow(part) or self._is_chapter(part)
+        return is_text and not self.regions.is_appendage(part)
+
+    def _kin(self, inner: int, parts: list[int], is_frame: bool) -> list[int]:
+        """The siblings of ``inner`` that are further pieces of the same text."""
+        regions, slots, markups = self.regions, self.regions.evidence.slots, self.page.markups
+        if self.tags[inner] == "article" or self.is_whole and is_frame:
             return []
-        while tag != "article" and (inner := self.dominant_part(path[-1])):
-            path += (inner,)
-        return [*self.content(path[-1]), *self.nearest_headline(path)]
-
-    def paths_to(self, tag: str, path: tuple[Pattern, ...]) -> Iterator[tuple[Pattern, ...]]:
-        here = path[-1]
-        if tag_of(here.label) == tag:
-            if not here.repeated and any(part.texts for part in _descendants(here)):
-                yield path
-            return
-        for part in here.parts:
-            if part.parts and not self.is_furniture(part):
-                yield from self.paths_to(tag, (*path, part))
-
-    def is_fixed(self, slot: Pattern) -> bool:
-        return id(slot) in self.fixed_ids
-
-    def is_furniture(self, part: Pattern) -> bool:
-        """Markup is believed, unless it would condemn the headline and most text with it."""
-        if not part.label.endswith("!"):
-            return False
-        is_minor = 2 * part.chars / part.pages <= self.root.chars / self.root.pages
-        if tag_of(part.label) not in FRAME_TAGS or is_minor:
-            return True
-        inside = {tag_of(inner.label) for inner in (part, *_descendants(part))}
-        return not ("main" in inside or {"h1", "p"} <= inside)
-
-    def weight(self, part: Pattern) -> float:
-        """Its characters per page that vary and are no links. A list of records weighs as one."""
-        if part.label == TEXT:
-            return 0 if self.is_fixed(part) else (part.chars - part.link_chars) / part.pages
-        if self.is_furniture(part):
-            return 0
-        total = sum(map(self.weight, part.parts))
-        is_record = part.repeated and len(part.parts) > 1 and tag_of(part.label) not in PROSE_TAGS
-        return total * part.pages / part.seen if is_record else total
-
-    def dominant_part(self, region: Pattern) -> Pattern | None:
-        """The element inside ``region`` that is the article, or ``None`` if all of it may be."""
-        ranked = []
-        for part in region.parts:
-            weight, tag = self.weight(part), tag_of(part.label)
-            if weight and part.label == "p" and tag_of(region.label) != "body":
-                return None
-            if titles := sum(map(self.weight, self.headlines(part))):
-                weight = max(weight - titles, 0) * HEADLINE_BONUS
-            is_region = part.parts and not part.repeated and tag not in PROSE_TAGS | LIST_TAGS
-            is_piece = is_region and (self.is_paragraph(part, region) or _is_chapter(part, region))
-            ranked.append((weight, part if is_region and not is_piece else None))
-        ranked.sort(key=lambda entry: entry[0], reverse=True)
-        (most, part), (next_most, _) = [*ranked, (0, None), (0, None)][:2]
-        return part if most > DOMINANCE * next_most else None
-
-    def is_paragraph(self, part: Pattern, region: Pattern) -> bool:
-        """Whether ``part`` is one of several like texts, even if all pages have as many of them."""
-        texts = [one for one in region.parts if [inner.label for inner in one.parts] == [TEXT]]
-        alike = [one for one in texts if one.label == part.label and self.weight(one)]
-        return part in alike and len(alike) > 1
-
-    def without_appendages(self, region: Pattern) -> Iterator[Pattern]:
-        """The parts of ``region``, less the boxes outside its running text that do not continue it.
-
-        Those are threads of comments or teasers, and at page level any box, unless it is weightier.
-        """
-        parts, joined = region.parts, [part.grouped for part in region.parts]
-        running = [n for n, part in enumerate(parts) if part.label == "p" or any(joined[n : n + 2])]
-        weight = sum(self.weight(parts[n]) for n in running)
-        for n, part in enumerate(parts):
-            is_outside = bool(running) and not running[0] <= n <= running[-1]
-            is_box = is_outside and tag_of(part.label) in FRAME_TAGS
-            is_foreign = is_box and (region.label == "body" or _is_thread(part))
-            if not is_foreign or self.weight(part) >= weight:
-                yield part
-
-    def content(self, region: Pattern) -> Iterator[Pattern]:
-        """The slots of ``region`` without furniture, fixed notices and lists of links."""
-        is_prose = tag_of(region.label) in PROSE_TAGS
-        for part in self.without_appendages(region):
-            if part.label != TEXT:
-                if not self.is_furniture(part):
-                    yield from self.content(part)
-            elif region.label in PROSE_TAGS or not self.is_fixed(part):
-                if is_prose or 2 * part.link_chars <= part.chars:
-                    yield part
-
-    def headlines(self, part: Pattern) -> Iterator[Pattern]:
-        """The varying slots of top headings, which may stand in a header."""
-        tag = tag_of(part.label)
-        if tag == "h1":
-            yield from (slot for slot in part.parts if slot.label == TEXT and self.weight(slot))
-        elif "header" in part.label or not self.is_furniture(part):
-            for inner in part.parts:
-                yield from self.headlines(inner)
-
-    def nearest_headline(self, path: tuple[Pattern, ...]) -> list[Pattern]:
-        """The headline in or near the region. At page level it must vary, unlike a site's name."""
-        for region in reversed(path):
-            is_inner = tag_of(region.label) not in ("#page", "html", "body")
-            is_close = is_inner and any(region is last for last in path[-2:])
-            if slots := [s for s in self.headlines(region) if is_close or s.literal is None]:
-                return slots[-1:]
-        return []
+        boxes = [
+            part
+            for part in parts
+            if part != inner and regions.weight[part] and not regions.is_running(part)
+            if self.tags[part] != "article"
+            if regions.is_appendage(inner) or not regions.is_appendage(part)
+        ]
+
+        def is_repetition(part: int) -> bool:
+            """Whether the wrapper folds it with ``inner``, all the way down to the core."""
+            if slots[part] is not slots[inner] or markups[part].classes != markups[inner].classes:
+                return False
+            is_layout = is_frame and not markups[part].name and regions.blocks[inner] > 1
+            is_standing = regions.first_text(part) in regions.evidence.fixed
+            is_alike = slots[self.core] in slots[part : regions.ends[part]]
+            return is_alike and not is_standing and (self.has_title or not is_layout)
+
+        kin = list(filter(is_repetition, boxes))
+        if self.tags[inner] == "section":
+            kin += filter(self._is_chapter, boxes)
+        if boxes and not (self.has_title or self.is_whole):
+            least = regions.score(inner) / DOMINANCE
+            rivals = [part for part in boxes if regions.score(part) >= least]
+            is_run = rivals and all(regions.blocks[part] == 1 for part in (inner, *rivals))
+            kin += [part for part in boxes if regions.blocks[part] == 1] if is_run else rivals
+        return kin
+
+    def blocks(self) -> list[int]:
+        """The texts of the extent that belong to the article, in page order."""
+        regions, page, slots = self.regions, self.page, self.regions.evidence.slots
+        # A unit is a whole heading, paragraph, list or table, or a text that lies bare in a box.
+        units = {}
+        for part in sorted(self.taken):
+            for node in range(part, regions.ends[part]):
+                if page.parents[node] in units:
+                    units[node] = units[page.parents[node]]
+                elif self.tags[node] == "table" or regions.is_running(node):
+                    units[node] = node
+        texts = [node for node in units if page.words[node] and not regions.dropped[node]]
+        own = [text for text in texts if regions.weight[text]]
+        unlinked = {slots[text] for text in own if 2 * page.plain[text] >= len(page.words[text])}
+
+        def belongs(text: int, is_followed: bool) -> bool:
+            unit = units[text]
+            if regions.titles[text]:
+                return True
+            if unit == text:
+                is_byline = regions.in_header[text] and len(page.words[text]) <= BYLINE_CHARS
+                return regions.own_blocks[text] > 0 and slots[text] in unlinked and not is_byline
+            if not regions.weight[page.parents[unit]] and slots[text] not in unlinked:
+                return False
+            if regions.own_blocks[unit] or self.tags[unit] in HEADING_TAGS:
+                return regions.own_blocks[unit] > 0 or is_followed
+            is_plain = self.tags[unit] in PARAGRAPH_TAGS and not page.markups[unit].name
+            is_amid = regions.in_article[text] or own[0] < text < own[-1]
+            return is_plain and is_amid and regions.weight[page.parents[unit]] > 0
+
+        kept, is_kept = [], False
+        for text in reversed(texts):
+            if is_kept := belongs(text, is_kept):
+                kept.append(text)
+        return kept[::-1]

@@ -1,16 +1,23 @@
-"""Reading sloppy HTML as a balanced stream of block tags and texts, held as a tree."""
+"""Reading sloppy HTML as a balanced stream of block tags and texts, nested to any depth."""
 
 import html
 import re
 from collections import Counter
-from functools import lru_cache
+from enum import Enum, auto
 from typing import NamedTuple
 
-# Elements nested deeper than this become siblings, as they do in browsers. No text is lost.
-MAX_DEPTH = 64
+from tenorwise.llm.shipping import Memo
 
-# A template repeats its start tags on every page, so their labels are worth remembering.
-CACHED_LABELS = 4096
+# A template repeats its start tags on every page, so what they say is worth remembering.
+CACHED_TAGS = 4096
+
+TEXT = "#text"
+
+# Elements of running text: headings, paragraphs, and what else may stand among them.
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPH_TAGS = frozenset("address blockquote p pre".split())
+LIST_TAGS = frozenset("dd details dl dt figcaption figure hgroup li ol summary ul".split())
+RUNNING_TEXT = HEADING_TAGS | PARAGRAPH_TAGS | LIST_TAGS | {TEXT}
 
 # Elements that only mark up words, and so do not end a block of text.
 INLINE_TAGS = frozenset(
@@ -33,16 +40,25 @@ IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
     "option": ("option",),
 }
-# Elements, and words of classes, ids and roles, by which authors mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select".split())
+# The elements and roles by which authors mark what surrounds an article.
+FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav select".split())
+FURNITURE_ROLES = frozenset(
+    "alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+)
+# A class or id names furniture or a header if it has one of these words, and else only plain ones.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar social "
-    "sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment commentlist "
+    "comments consent cookie cookies footer menu nav navbar navigation newsletter notice "
+    "pagination popup promo related replies share sharing sidebar social sponsor sponsored "
+    "subscribe widget".split()
+)
+HEADER_WORDS = frozenset("header masthead".split())
+PLAIN_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons col column container content "
+    "entry form global icons inline inner item items js left link links list main mobile outer "
+    "page panel post posts primary reader right section signup site slot sticky stories story text "
+    "this title tools top unit user wrap wrapper".split()
 )
-# A name that starts like this, such as "has-sidebar", tells what is beside an element.
-RELATING_WORDS = frozenset("has no with without".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
@@ -58,98 +74,125 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
-class Text(NamedTuple):
-    """A block of ``words``, its ``place`` in the page, and how many characters are in links."""
+class Hint(Enum):
+    """What an element's markup says about its content."""
+
+    NONE = auto()
+    HEADER = auto()
+    LIKELY_FURNITURE = auto()
+    FURNITURE = auto()
 
-    place: int
-    words: str
-    link_chars: int
 
+class Markup(NamedTuple):
+    """A start tag. Its ``name`` is the letters of its first class, or else of a box's id."""
 
-class Element(NamedTuple):
-    """A block element.
+    tag: str
+    name: str = ""
+    classes: str = ""
+    hint: Hint = Hint.NONE
 
-    Its ``label`` is the tag, then a point and the letters of its first class or id if it has one,
-    and then ``!`` if its markup declares it hidden or furniture.
+
+class Page(NamedTuple):
+    """Elements and blocks of text as numbered nodes in reading order. Node 0 is the page itself.
+
+    A node's descendants follow it directly, so every walk over a page is a plain loop.
+
+    Attributes:
+        words: the text of each block; empty for an element.
+        plain: how many of those characters lie outside links.
     """
 
-    label: str
-    children: list["Element | Text"]
+    markups: list[Markup]
+    parents: list[int]
+    words: list[str]
+    plain: list[int]
 
 
-@lru_cache(CACHED_LABELS)
-def tag_of(label: str) -> str:
-    """The tag in a label."""
-    return label.partition(".")[0].removesuffix("!")
+def hint_of_name(name: str) -> Hint:
+    """What a whole name says: ``share-bar`` is furniture, but ``market-share`` is not."""
+    telling = {word.lower() for word in _NAME_WORD.findall(name)} - PLAIN_WORDS
+    if not telling or not telling <= FURNITURE_WORDS | HEADER_WORDS:
+        return Hint.NONE
+    return Hint.HEADER if telling <= HEADER_WORDS else Hint.LIKELY_FURNITURE
 
 
-@lru_cache(CACHED_LABELS)
-def _label(tag: str, attributes: str) -> str:
-    if not attributes or tag in ("html", "body"):
-        return f"{tag}!" if tag in FURNITURE_TAGS else tag
+def _markup(tag: str, attributes: str) -> Markup:
+    if tag in ("html", "body"):
+        return Markup(tag)
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    words = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
-    is_furniture = (
-        tag in FURNITURE_TAGS
-        or any(FURNITURE_WORDS.intersection(own) and own[0] not in RELATING_WORDS for own in words)
-        or "hidden" in values
-        or _HIDING_STYLE.search(values.get("style", ""))
-    )
-    name = "-".join(words[0]) if words else ""
-    return f"{tag}{'.' if name else ''}{name}{'!' if is_furniture else ''}"
+    classes, role = values.get("class", ""), values.get("role", "").lower()
+    # The id of a heading or a paragraph is an anchor, made from its own words.
+    names = classes.split() + ([] if tag in RUNNING_TEXT else values.get("id", "").split())
+    hints = set(map(hint_of_name, names))
+    is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
+    if tag in FURNITURE_TAGS or role in FURNITURE_ROLES or is_hidden:
+        hint = Hint.FURNITURE
+    elif tag == "form" or Hint.LIKELY_FURNITURE in hints:
+        hint = Hint.LIKELY_FURNITURE
+    elif tag == "header" or Hint.HEADER in hints and tag in ("div", "section"):
+        hint = Hint.HEADER
+    else:
+        hint = Hint.NONE
+    name = "-".join(_NAME_WORD.findall(names[0])).lower() if names else ""
+    return Markup(role if role in ("article", "main") else tag, name, classes, hint)
+
+
+_MARKUPS = Memo(lambda start_tag: _markup(*start_tag), CACHED_TAGS)
 
 
 class _Open(NamedTuple):
-    """An open tag, with the blocks that enclose its content from the outermost on."""
+    """An open tag, with the node and the tag of the block that holds its content."""
 
     tag: str
-    blocks: tuple[Element, ...]
+    block: int
+    block_tag: str
     in_link: bool
 
 
 class _Builder:
-    """Turns tags and texts into elements, closing what the author left open."""
+    """Turns tags and texts into nodes, closing what the author left open."""
+
+    _TEXT = Markup(TEXT)
 
     def __init__(self):
-        self.root = Element("#page", [])
-        self.stack = [_Open("#page", (self.root,), False)]
+        self.page = Page([Markup("#page")], [0], [""], [0])
+        self.stack = [_Open("#page", 0, "#page", False)]
         self.open_tags = Counter()
         self.pending: list[str] = []
-        self.link_chars = self.places = 0
+        self.unlinked: list[str] = []
 
     def text(self, raw: str) -> None:
         if "&" in raw:
             # Python refuses to read a number of thousands of digits; eight are out of range too.
             raw = html.unescape(_LONG_REFERENCE.sub(r"&#\1", raw))
         self.pending.append(raw)
-        if self.stack[-1].in_link:
-            self.link_chars += len(raw.strip())
+        if not self.stack[-1].in_link:
+            self.unlinked.append(raw.strip())
 
     def end_block(self) -> None:
         if self.pending:
             if words := " ".join("".join(self.pending).split()):
-                block = Text(self.places, words, min(self.link_chars, len(words)))
-                self.stack[-1].blocks[-1].children.append(block)
-                self.places += 1
-            self.pending, self.link_chars = [], 0
+                self._add(self._TEXT, words, min(sum(map(len, self.unlinked)), len(words)))
+            self.pending, self.unlinked = [], []
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in VOID_TAGS:
             self.pending.append("" if tag in INLINE_TAGS else " ")
             return
-        label = _label(tag, attributes)
+        # In a listing, a class such as "comment" colours code.
+        is_code = attributes and (self.open_tags["pre"] or self.open_tags["code"])
+        markup = _MARKUPS[tag, "" if is_code else attributes]
         if tag not in INLINE_TAGS:
             ended = "p", "head", *IMPLIED_ENDS.get(tag, ())
-            while (enclosing := tag_of(self.stack[-1].blocks[-1].label)) in ended:
+            while (enclosing := self.stack[-1].block_tag) in ended:
                 self.end(enclosing)
-        _, blocks, in_link = self.stack[-1]
-        if tag not in INLINE_TAGS or label.endswith("!"):
+        _, block, block_tag, in_link = self.stack[-1]
+        if tag not in INLINE_TAGS or markup.hint is not Hint.NONE:
             self.end_block()
-            blocks = (*blocks[:MAX_DEPTH], Element(label, []))
-            blocks[-2].children.append(blocks[-1])
+            is_credit = tag == "footer" and block_tag in ("blockquote", "figure")
+            block, block_tag = self._add(Markup("p") if is_credit else markup), tag
         is_link = tag == "a" and "href" in attributes.lower()
-        self.stack.append(_Open(tag, blocks, in_link or is_link))
+        self.stack.append(_Open(tag, block, block_tag, in_link or is_link))
         self.open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -163,29 +206,33 @@ class _Builder:
             while top.tag in INLINE_TAGS and self._pop() != tag:
                 top = self.stack[-1]
 
+    def _add(self, markup: Markup, words: str = "", plain: int = 0) -> int:
+        for column, value in zip(self.page, (markup, self.stack[-1].block, words, plain)):
+            column.append(value)
+        return len(self.page.parents) - 1
+
     def _pop(self) -> str:
-        if self.stack[-1].blocks is not self.stack[-2].blocks:
+        if self.stack[-1].block != self.stack[-2].block:
             self.end_block()
         tag = self.stack.pop().tag
         self.open_tags[tag] -= 1
         return tag
 
 
-def parse_page(page: str) -> Element:
+def parse_page(source: str) -> Page:
     """The block elements and texts of a whole page, without scripts, styles or comments.
 
     Character references are decoded, and white space within a block becomes one space. End tags
     that are missing are implied, and those that close nothing are ignored.
     """
-    builder, done = _Builder(), int(page.startswith("\ufeff"))
-    for markup in _MARKUP.finditer(page):
+    builder, done = _Builder(), int(source.startswith("\ufeff"))
+    for markup in _MARKUP.finditer(source):
         if markup.start() > done:
-            builder.text(page[done : markup.start()])
+            builder.text(source[done : markup.start()])
         done = markup.end()
         _, closes, tag, attributes = markup.groups()
         if tag:
-            tag = tag.lower().replace(".", "-").replace("!", "-")
-            builder.end(tag) if closes else builder.start(tag, attributes)
-    builder.text(page[done:])
+            builder.end(tag.lower()) if closes else builder.start(tag.lower(), attributes)
+    builder.text(source[done:])
     builder.end_block()
-    return builder.root
+    return builder.page

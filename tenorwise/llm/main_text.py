@@ -1,4 +1,4 @@
-"""Extracting articles from web pages with one inferred wrapper per host and template.
+"""Extracting articles from web pages with inferred wrappers per host and template.
 
 Every page takes part in the inference. A task first reduces its pages to one pattern per host and
 shape. Those are generalised in a tree of fixed fan-in, so a host with a third of all pages is
@@ -6,49 +6,48 @@ spread over many tasks, and its wrappers do not depend on how the pages were par
 """
 
 import functools
-import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorwise.llm.article_slots import article_texts
+from tenorwise.llm.article_slots import article_text
 from tenorwise.llm.batches import Batches, text_strings
-from tenorwise.llm.frames import carried, restored
+from tenorwise.llm.frames import carried, restored, staged
 from tenorwise.llm.html_blocks import parse_page
+from tenorwise.llm.shipping import Memo
 from tenorwise.llm.site_lines import host_of
-from tenorwise.llm.templates import (
-    KEY_KINDS,
-    WHOLE_HOST,
-    aligned_with_best,
-    has_same_names,
-    template_keys,
-)
-from tenorwise.llm.wrappers import Pattern, common_wrapper, generalise, whole_wrapper
+from tenorwise.llm.templates import FoldedPage
+from tenorwise.llm.wrappers import Pattern, generalise
 from tenorwise.plans.joins import Lookup
-from tenorwise.plans.lineage import checkpoint_measured
+from tenorwise.sources.schemas import column_names
 
 # The number of patterns that a template has left after each level of the tree.
 TREE_WIDTHS = (1024, 32, 1)
 
+# A page gets all wrappers of its host if they are no larger than this. That saves finding its own
+# first, and changes no text.
+BUNDLE_BYTES = 16 << 10
+
 CACHED_WRAPPERS = 256
 
-_PATTERNS = "host string, template string, shape long, wrapper string"
+_PATTERNS = "host string, template string, shape long, wrapper string, is_of_one_page boolean"
 _PATTERNS_PER_BATCH = 1000
+_PARSED = Memo(lambda wrapper: Pattern.from_json(wrapper), CACHED_WRAPPERS)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One ``wrapper`` per ``host`` of ``url`` and ``template`` of ``html``, as JSON.
 
-    The template ``host`` stands for all pages of a host; see :mod:`tenorwise.llm.templates`.
-    Pages without a host or without html are left out.
+    :mod:`tenorwise.llm.templates` describes the templates, and ``Pattern.from_json`` reads a
+    wrapper. Pages without a host or html are left out, and so are templates that only one page and
+    its copies have.
     """
     hosted = pages.select(host_of(F.col("url")).alias("host"), "html").dropna()
-    patterns = hosted.mapInArrow(_page_patterns, _PATTERNS)
+    patterns = hosted.where(F.col("html") != "").mapInArrow(_page_patterns, _PATTERNS)
     for width in TREE_WIDTHS:
         patterns = (
             patterns.withColumn("branch", F.col("shape") % width)
@@ -56,91 +55,73 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             .sortWithinPartitions("host", "template", "branch", "shape")
             .mapInArrow(_generalise_branches, _PATTERNS)
         )
-    return patterns.drop("shape")
-
-
-def read_wrapper(wrapper: str) -> Pattern:
-    """The pattern that :func:`infer_wrappers` stored; its ``expression()`` shows it to people."""
-    return Pattern.from_lists(json.loads(wrapper))
+    return patterns.where(~F.col("is_of_one_page")).select("host", "template", "wrapper")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """Add the ``text`` of each page's article, with its headline, and its ``n_chars``.
 
-    A page is aligned with its template's wrapper, and the blocks in the article's slots are joined
-    by one space. Menus, headers, footers, sidebars, notices, adverts, forms and comments lie in
-    other slots. A host may use any number of templates, and markup that no wrapper knows is judged
-    on the page alone. Null or empty ``html`` gives an empty text. A page whose ``url`` is null or
-    has no known host is its own wrapper. Repeated rows count as pages, and each gets its text.
+    A page is aligned with the wrappers of its templates, and the blocks in the article's slots are
+    joined by one space. Menus, headers, footers, sidebars, notices, adverts, forms and comments lie
+    in other slots. Of two regions that are equally likely to be the article, the first is. A host
+    may use any number of templates, and markup that no wrapper knows is judged on the page alone.
+
+    Null or empty ``html`` gives an empty text. A page whose ``url`` is null or has no known host is
+    its own wrapper. Repeated rows count as pages, and each gets its text. A page is read whole, in
+    time and memory that are linear in its length however wide or deep it is.
 
     Args:
         wrappers: those of an earlier :func:`infer_wrappers`. By default they come from ``pages``.
     """
 
     @F.arrow_udf("string")
-    def article(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        read = functools.lru_cache(CACHED_WRAPPERS)(read_wrapper)
-        for columns in batches:
-            rows = zip(*map(text_strings, columns))
-            yield pa.array([_article(page, stored, read) for page, *stored in rows], pa.string())
+    def article(html: pa.Array, bundles: pa.Array) -> pa.Array:
+        return pa.array(list(map(_article, text_strings(html), text_strings(bundles))), pa.string())
 
     rows = carried(pages, host_of(F.col("url")).alias("host"), "url")
-    joined = _with_wrappers(rows, infer_wrappers(pages) if wrappers is None else wrappers)
-    extracted = joined.select("row", article("row.html", *KEY_KINDS, "of_host").alias("text"))
+    joined = _with_wrappers(rows, staged(infer_wrappers(pages) if wrappers is None else wrappers))
+    extracted = joined.select("row", article("row.html", "bundle").alias("text"))
     return restored(extracted, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
 def _with_wrappers(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
-    """Add the wrappers of each page's groups: a column per kind of key, and ``of_host``."""
+    """Add a ``bundle`` that has the wrappers of each page's templates, one per line."""
 
     @F.arrow_udf("string")
     def keys(html: pa.Array) -> pa.Array:
-        found = (template_keys(parse_page(page)) if page else () for page in text_strings(html))
+        found = (FoldedPage(parse_page(page)).keys if page else () for page in text_strings(html))
         return pa.array(map(" ".join, found), pa.string())
 
-    wrappers, _ = checkpoint_measured(wrappers, n=F.count("*"))
-    whole = wrappers.where(F.col("template") == WHOLE_HOST)
-    hosts = Lookup(whole.selectExpr("host", "wrapper AS of_host"), ["host"])
-    # Where all wrappers of a host are the same, its pages need not be parsed to find theirs.
-    digest = F.xxhash64("wrapper")
-    compared = wrappers.groupBy("host").agg((F.min(digest) < F.max(digest)).alias("is_mixed"))
-    mixed = Lookup(compared.where("is_mixed"), ["host"])
-    own = mixed.matching(wrappers.where(F.col("template") != WHOLE_HOST), spread_by="template")
-    templates = Lookup(own, ["host", "template"])
-
-    def looked_up(keyed: DataFrame, spread_by: str, count_on: DataFrame) -> DataFrame:
-        keyed = hosts.join_to(keyed, spread_by, "left", count_on)
-        for place, kind in enumerate(KEY_KINDS):
-            keyed = keyed.withColumn("template", F.get(F.split("keys", " "), place))
-            keyed = templates.join_to(keyed, spread_by, "left").withColumnRenamed("wrapper", kind)
-        return keyed.drop("template")
-
-    marked = mixed.join_to(rows, spread_by="url", how="left")
-    keyed = marked.withColumn("keys", keys(F.when(F.col("is_mixed"), F.col("row.html"))))
-    if templates.fits_broadcast:
-        return looked_up(keyed, "url", rows)
-    # Gather the wrappers by distinct keys first, so that the pages are not shuffled for each kind.
-    page_keys, _ = checkpoint_measured(keyed.select("host", "keys"), n=F.count("*"))
-    distinct = page_keys.distinct()
-    gathered = Lookup(looked_up(distinct, "keys", distinct), ["host", "keys"])
-    return gathered.join_to(keyed, spread_by="url", how="left", count_on=page_keys)
-
-
-def _article(page: str, wrappers: Iterable[str], read: Callable[[str], Pattern]) -> str:
-    pattern = Pattern.of(parse_page(page), keep_texts=True)
-    known = [read(wrapper) for wrapper in dict.fromkeys(wrappers) if wrapper]
-    return " ".join(article_texts(aligned_with_best(pattern, known)))
+    sizes = wrappers.groupBy("host").agg(F.sum(F.length("wrapper")).alias("size"))
+    large = Lookup(sizes.where(F.col("size") > BUNDLE_BYTES), ["host"])
+    keyed, wanted = (table.withColumn("keys", F.lit("")) for table in (rows, wrappers))
+    if not large.is_empty:
+        of_large_host = F.when(F.col("size").isNotNull(), F.col("row.html"))
+        keyed = staged(large.join_to(rows, "url", "left").withColumn("keys", keys(of_large_host)))
+        asked = keyed.select("host", "keys").distinct()
+        templates = asked.withColumn("template", F.explode(F.split("keys", " ")))
+        found = Lookup(wrappers, ["host", "template"]).join_to(staged(templates), "keys")
+        wanted = large.join_to(wanted, "template", "left_anti").unionByName(found)
+
+    lines = F.collect_list(F.concat_ws(" ", "template", "wrapper"))
+    bundles = wanted.groupBy("host", "keys").agg(F.array_join(lines, "\n").alias("bundle"))
+    return Lookup(bundles, ["host", "keys"]).join_to(keyed, spread_by="url", how="left")
+
+
+def _article(html: str, bundle: str) -> str:
+    folded = FoldedPage(parse_page(html))
+    stored = dict(line.split(" ", 1) for line in bundle.splitlines())
+    return article_text(folded, {k: _PARSED[stored[k]] for k in folded.keys if k in stored})
 
 
 def _page_patterns(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    pages = (zip(text_strings(batch["host"]), text_strings(batch["html"])) for batch in batches)
+    for some in batched(chain.from_iterable(pages), _PATTERNS_PER_BATCH):
         shapes: dict[tuple[str, tuple[str, ...], int], Pattern] = {}
-        for host, html in zip(text_strings(batch["host"]), text_strings(batch["html"])):
-            page = parse_page(html)
-            pattern = Pattern.of(page)
-            shape = xxhash.xxh3_64_intdigest(pattern.expression(literals=False).encode()) >> 1
-            key = host, template_keys(page), shape
-            shapes[key] = _superimposed(shapes[key], pattern) if key in shapes else pattern
+        for host, html in some:
+            for templates, pattern in FoldedPage(parse_page(html)).patterns().items():
+                key = host, templates, pattern.shape()
+                shapes[key] = generalise(shapes[key], pattern) if key in shapes else pattern
         yield from _stored(
             ((host, template, shape), pattern)
             for (host, templates, shape), pattern in shapes.items()
@@ -148,30 +129,20 @@ def _page_patterns(batches: Batches) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _superimposed(a: Pattern, b: Pattern) -> Pattern:
-    """Add up two patterns of one shape part by part, which gives the same in any order."""
-    merged = generalise(a._replace(parts=()), b._replace(parts=()))
-    return merged._replace(parts=tuple(map(_superimposed, a.parts, b.parts)))
-
-
 def _generalise_branches(batches: Batches) -> Iterator[pa.RecordBatch]:
-    def wrapper_of(template: str, branch: Iterable[dict]) -> Pattern:
+    def wrapper_of(branch: Iterable[dict]) -> Pattern:
         shapes = (
-            functools.reduce(_superimposed, (read_wrapper(row["wrapper"]) for row in alike))
+            functools.reduce(generalise, (Pattern.from_json(row["wrapper"]) for row in alike))
             for _, alike in groupby(branch, itemgetter("shape"))
         )
-        return whole_wrapper(shapes) if has_same_names(template) else common_wrapper(shapes)
+        return functools.reduce(generalise, shapes)
 
     rows = chain.from_iterable(batch.to_pylist() for batch in batches)
     branches = groupby(rows, itemgetter("host", "template", "branch"))
-    yield from _stored((key, wrapper_of(key[1], branch)) for key, branch in branches)
+    yield from _stored((key, wrapper_of(branch)) for key, branch in branches)
 
 
 def _stored(patterns: Iterable[tuple[tuple[str, str, int], Pattern]]) -> Iterator[pa.RecordBatch]:
-    as_json = functools.partial(json.dumps, separators=(",", ":"))
-    rows = (
-        {"host": host, "template": template, "shape": shape, "wrapper": as_json(pattern)}
-        for (host, template, shape), pattern in patterns
-    )
+    rows = ((*key, pattern.to_json(), pattern.is_of_one_page) for key, pattern in patterns)
     for some in batched(rows, _PATTERNS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(some)
+        yield pa.record_batch(list(map(list, zip(*some))), column_names(_PATTERNS))

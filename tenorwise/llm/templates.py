@@ -1,115 +1,140 @@
-"""Telling the templates of a host apart, and choosing the wrapper by which a page is read.
+"""Telling the templates of a host apart, and what their wrappers say about a page.
 
-A page belongs to four groups of its host's pages: those with the same named boxes, those with the
-same boxes under any names, those with the same outermost boxes, and all of them. Each group has its
-own wrapper, so what is learned about a template does not depend on how many other pages the host
-has. The wider groups serve pages that have few like them, for example because a box has a new id on
-every page, or because they alone have no comments.
+A page belongs to four groups of its host's pages: those with the same outermost boxes, those with
+the same named boxes throughout, those with the same boxes under any names, and all of them. Each
+group has its own wrapper, so what is learned about a template does not depend on how many other
+pages the host has. The wider groups serve pages that have few like them, for example because a box
+has a new id on every page, or because they alone have no comments. A page is read by all four.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Mapping
+from functools import cached_property
+from typing import NamedTuple
 
-import xxhash
-
-from tenorwise.llm.article_slots import LIST_TAGS, PROSE_TAGS, article_slots, fixed_slots
-from tenorwise.llm.html_blocks import Element, Text, tag_of
-from tenorwise.llm.wrappers import Pattern, generalise
+from tenorwise.llm.html_blocks import HEADING_TAGS, Page
+from tenorwise.llm.wrappers import MARKED, Pattern, is_box, named_labels, tag_labels, text_hash
 
 WHOLE_HOST = "host"
 
-# In order of preference: an outline usually spans all variants of a template, and no other one.
-KEY_KINDS = ("outline", "named", "unnamed")
-
-# From this many pages on, a group need not learn from the pages of other groups.
-AMPLE_PAGES = 12
-
-# Which of these a page has depends on its article, and not on its template.
-_RUNNING_TEXT = PROSE_TAGS | LIST_TAGS | {"li", "dt", "dd", "figcaption"}
-
-
-def template_keys(page: Element) -> tuple[str, ...]:
-    """The keys of the groups that ``page`` belongs to: one of each kind, and ``WHOLE_HOST``."""
-    named, unnamed = set(), set()
-
-    def visit(parent: Element, labels: str, tags: str) -> None:
-        for child in parent.children:
-            if isinstance(child, Element):
-                tag = tag_of(child.label)
-                by_label, by_tag = f"{labels}/{child.label}", f"{tags}/{tag}"
-                if child.label not in _RUNNING_TEXT:
-                    named.add(by_label)
-                if tag not in _RUNNING_TEXT:
-                    unnamed.add(by_tag)
-                visit(child, by_label, by_tag)
-
-    visit(page, "", "")
-    return *map(_key, KEY_KINDS, (_outline(page), named, unnamed)), WHOLE_HOST
-
-
-def _outline(frame: Element) -> set[str]:
-    """The labels of the boxes in ``frame``, down to the first level that has several."""
-    elements = (child for child in frame.children if isinstance(child, Element))
-    boxes = [box for box in elements if tag_of(box.label) not in _RUNNING_TEXT]
-    boxes = [box for box in boxes if box.label != "head"]
-    return {box.label for box in boxes} | (_outline(boxes[0]) if len(boxes) == 1 else set())
-
-
-def _key(kind: str, paths: set[str]) -> str:
-    return f"{kind}:{xxhash.xxh3_64_hexdigest(' '.join(sorted(paths)).encode())}"
-
-
-def has_same_names(key: str) -> bool:
-    """Whether all pages of the group have the same names, so that none adds any to its wrapper."""
-    return key.startswith("named:")
+# The kinds of group whose pages are aligned by names. The others are aligned by tags alone.
+NAMED_KINDS = ("outline", "named")
 
 
-def aligned_with_best(page: Pattern, wrappers: Sequence[Pattern]) -> Pattern:
-    """``page`` aligned with one of the ``wrappers`` of its groups, given in the order of its keys.
+class Evidence(NamedTuple):
+    """What other pages tell about the nodes of one.
 
-    That is the wrapper which knows the slots of most of its text from other pages, and then most
-    of its fixed text. Among equals it is the first with ample pages, or else the widest.
+    Attributes:
+        slots: the part of the page's own pattern that each node is folded into.
+        fixed: the texts that every page of some group has in the same place.
+        varying: the other texts in places that every page of some group fills.
+        usual: each text's characters outside links, scaled to the mean of its slot; 0 if fixed.
+        times: how many like siblings each node usually is one of.
     """
-    if not wrappers:
-        return page
-    ranked = sorted(wrappers, key=lambda wrapper: -min(wrapper.pages, AMPLE_PAGES))
-    found = [generalise(wrapper, page) for wrapper in ranked]
-    *better, last = sorted(found, key=_recognised, reverse=True) if len(found) > 1 else found
-    widest = max(found, key=lambda aligned: aligned.pages)
-    return next((aligned for aligned in better if not _repeats_one_article(aligned, widest)), last)
-
-
-def _filled_slots(pattern: Pattern) -> Iterator[Pattern]:
-    if pattern.texts:
-        yield pattern
-    for part in pattern.parts:
-        yield from _filled_slots(part)
-
-
-def _chars(texts: Iterable[Text]) -> int:
-    return sum(len(text.words) for text in texts)
 
+    slots: list[Pattern]
+    fixed: set[int]
+    varying: set[int]
+    usual: list[float]
+    times: list[float]
+
+
+class FoldedPage:
+    """A page with its own patterns, and the keys of its groups."""
+
+    def __init__(self, page: Page):
+        self.page = page
+        self._names, self._tags = named_labels(page), tag_labels(page)
+        self._named = Pattern.of(page, self._names)
+
+    @cached_property
+    def keys(self) -> tuple[str, ...]:
+        return (
+            _key("outline", self._outline()),
+            _key("named", self._box_paths(self._names)),
+            _key("unnamed", self._box_paths(self._tags)),
+            WHOLE_HOST,
+        )
+
+    def patterns(self) -> dict[tuple[str, ...], Pattern]:
+        """The page by names and by tags, each under the keys of the groups that align it so."""
+        return {self.keys[:2]: self._named, self.keys[2:]: Pattern.of(self.page, self._tags)}
+
+    def evidence(self, wrappers: Mapping[str, Pattern]) -> Evidence:
+        """Align the page with the ``wrappers`` of its groups, given in the order of its keys."""
+        page = self.page
+        hashes = {node: text_hash(words) for node, words in enumerate(page.words) if words}
+        verdicts, by_name = [], []
+        for key, wrapper in wrappers.items():
+            is_named = key.startswith(NAMED_KINDS)
+            parts = wrapper.matches(page, self._names if is_named else self._tags)
+            same = {node for node, own in hashes.items() if own in parts[node].constants}
+            everywhere = {node for node in hashes if parts[node].pages == wrapper.pages}
+            verdicts.append((same, everywhere - same))
+            by_name += [parts] * is_named
+
+        differing = set().union(*(other for _, other in verdicts))
+        templates = (same for same, other in verdicts if not self._are_copies(same, other, differing))
+        fixed = set().union(*templates)
+
+        slots = self._named.matches(page, self._names)
+        known = slots
+        for parts in reversed(by_name):
+            known = [part if part.pages else own for part, own in zip(parts, known)]
+        with_fixed = {slots[node] for node in fixed}
+        usual = [0.0] * len(slots)
+        for node in hashes.keys() - fixed:
+            if plain := page.plain[node]:
+                mean = 0 if slots[node] in with_fixed else known[node].chars / known[node].pages
+                usual[node] = plain * mean / slots[node].chars or plain
+        times = [part.seen / part.holders for part in known]
+        return Evidence(slots, fixed, differing - fixed, usual, times)
+
+    def _are_copies(self, same: set[int], other: set[int], differing: set[int]) -> bool:
+        """Whether a group shows one article in changing surroundings, and so no template.
+
+        Its pages then agree on all titles, of which one differs in a wider group or heads an
+        ``article`` element.
+        """
+        tags, parents = self._tags, self.page.parents
+        titles = {node for node in same | other if tags[parents[node]] in ("h1", "h2")}
+        return titles.isdisjoint(other) and any(
+            node in differing or tags[parents[node]] == "h1" and self._is_in_article(node)
+            for node in titles
+        )
+
+    def _is_in_article(self, node: int) -> bool:
+        markups, parents = self.page.markups, self.page.parents
+        box = parents[parents[node]]
+        return "article" in (markups[box].tag, markups[parents[box]].tag)
+
+    def _box_paths(self, labels: list[str]) -> set[str]:
+        paths = [""]
+        for parent, label in zip(self.page.parents[1:], labels[1:]):
+            is_plain = not is_box(label)
+            paths.append(paths[parent] if is_plain else f"{text_hash(paths[parent] + label):x}")
+        return set(paths)
+
+    def _outline(self) -> set[str]:
+        """The labels of the outermost boxes, down to the first level that has several."""
+        outline, frame = set(), self._named
+        while True:
+            boxes = [label for label in frame.parts if is_box(label) and label != "head"]
+            outline.update(boxes)
+            if len(boxes) != 1:
+                return outline
+            frame = frame.parts[boxes[0]]
 
-def _recognised(aligned: Pattern) -> tuple[int, int]:
-    """How many of the page's characters are in slots that other pages have, and in fixed ones."""
-    known = (t for slot in _filled_slots(aligned) if slot.origin is None for t in slot.texts)
-    fixed = (t for slot in fixed_slots(aligned, aligned.pages) for t in slot.texts)
-    return _chars(known), _chars(fixed)
 
-
-def _has_varying_headline(pattern: Pattern) -> bool:
-    if tag_of(pattern.label) == "h1":
-        return any(slot.wording is None for slot in _filled_slots(pattern))
-    return any(map(_has_varying_headline, pattern.parts))
-
-
-def _repeats_one_article(narrow: Pattern, wide: Pattern) -> bool:
-    """Whether the pages of ``narrow`` agree on an article whose slots vary among those of ``wide``.
-
-    They are then copies in changing surroundings, and their article would pass for a fixed text.
-    """
-    if _has_varying_headline(narrow):
-        return False
-    slots = article_slots(wide)
-    varying = {text for slot in slots if slot.wording is None for text in slot.texts}
-    same = {t for slot in _filled_slots(narrow) if slot.wording is not None for t in slot.texts}
-    return varying <= same and 2 * _chars(varying) > _chars(t for s in slots for t in s.texts)
+def _key(kind: str, paths: set[str]) -> str:
+    return f"{kind}:{text_hash(' '.join(sorted(paths))):x}"
+
+
+def has_own_text(wrapper: Pattern) -> bool:
+    """Whether any text varies that is neither a heading nor marked as furniture."""
+    is_eligible = []
+    for parent, label, part in wrapper.walk():
+        is_plain = not label.endswith(MARKED) and label not in HEADING_TAGS
+        is_eligible.append(is_plain and (parent is None or is_eligible[parent]))
+        if is_eligible[-1] and part.varies and part.chars:
+            return True
+    return False

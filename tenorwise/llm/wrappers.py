@@ -1,315 +1,232 @@
 """Union-free regular expressions over tags and texts, inferred by aligning pages.
 
 This follows Crescenzi, Mecca and Merialdo (2001). A page is the most specific expression that
-matches it. Two expressions are generalised by aligning them level by level. Where texts differ, the
-text becomes a slot. Where tags differ, the surplus is a repetition if a sibling looks the same, and
-otherwise optional. The wrapper of one template keeps every part. In a wrapper that pages with
-different names have in common, markup that hardly any of them share becomes a slot too, so that it
-does not grow with the number of pages.
+matches it, in which like siblings, however few or many, are one repeated part. Two expressions are
+generalised by aligning them level by level. Where texts differ, the text becomes a slot. Running
+text that one side lacks becomes optional, and parts that come in different orders form a repeated
+group. A box that one side lacks becomes a slot for any markup, so that a wrapper does not grow with
+the number of its pages. No step depends on a count of pages, siblings or levels.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable, Iterator, Sequence
-from functools import reduce
-from itertools import groupby, pairwise
-from typing import NamedTuple, Self
+import json
+from collections import defaultdict
+from collections.abc import Iterator, Sequence, Set
+from dataclasses import dataclass, field
+from typing import Self
 
 import xxhash
 
-from tenorwise.llm.html_blocks import Element, Text, tag_of
+from tenorwise.llm.html_blocks import HEADING_TAGS, RUNNING_TEXT, TEXT, Hint, Page
 
-TEXT = "#text"
 ANY_MARKUP = "#any"
 
-# A part belongs to the template if at least one in so many pages has it.
-PAGES_PER_TEMPLATE_PART = 64
+# Ends the label of an element whose markup calls it a header or furniture.
+MARKED = "!"
 
-# If siblings have more labels than this, their names are data, like the anchors of a long list.
-SIBLING_LABELS = 64
 
-# Without a class, these say nothing about their content, so only their place tells them apart.
-LAYOUT_LABELS = frozenset("div section table tr td".split())
-
-# More siblings of one layout label than this are a list, whatever they hold.
-LAYOUT_PLACES = 16
-
-# The share of inner tags that two neighbours must have in common to count as a repetition.
-MIN_LIKENESS = 0.75
-
-
-class Pattern(NamedTuple):
-    """An element with a sequence of ``parts``, or a text, and what the pages have shown in it.
+@dataclass(slots=True, eq=False, repr=False)
+class Pattern:
+    """An element with its ``parts`` by label, or a text, and what the pages have shown in it.
 
     Attributes:
-        grouped: whether it belongs to one repeated group with the part before it.
-        literal: a hash of the text while all pages agree on it; ``None`` makes a text a slot.
-        pages, seen: on how many pages it occurs, and how often in all.
-        chars, link_chars: how much text it has held, and how much of that was in links.
-        wording: a hash of all the blocks that a slot holds on a page, while all pages agree on it.
-        origin: a hash of the page, while only one page and its copies have shown a slot.
-        texts: the blocks that it holds in the one page that is being extracted.
+        reach: the place of the last sibling that it may follow. A later one makes them a group.
+        pages, holders, seen: on how many pages it is, in how many elements, and how often in all.
+        chars: how much text it has held outside links.
+        wordings: the number of its different texts, added up over the pages.
+        constants: the hashes of the texts that every page has here.
     """
 
-    label: str
-    parts: tuple["Pattern", ...] = ()
-    optional: bool = False
-    repeated: bool = False
-    grouped: bool = False
-    literal: int | None = None
-    pages: int = 1
-    seen: int = 1
+    reach: int = 0
+    pages: int = 0
+    holders: int = 0
+    seen: int = 0
     chars: int = 0
-    link_chars: int = 0
-    wording: int | None = None
-    origin: int | None = None
-    texts: tuple[Text, ...] = ()
+    wordings: int = 0
+    constants: Set[int] = frozenset()
+    parts: dict[str, "Pattern"] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, node: Element | Text, keep_texts: bool = False) -> Self:
-        """The pattern of one page, in which siblings of one label are a repetition already."""
-        origin = xxhash.xxh3_64_intdigest("\n".join(_blocks(node)).encode())
-        return cls._of(node, keep_texts, origin)
+    def of(cls, page: Page, labels: Sequence[str]) -> Self:
+        """The pattern of one page, given the label of each node."""
+        root = cls(pages=1, holders=1, seen=1, constants={text_hash("\n".join(page.words))})
+        patterns, places, holder = [root], {}, {}
+        farthest = [0] * len(labels)
+        for node in range(1, len(labels)):
+            parent = page.parents[node]
+            siblings = patterns[parent].parts
+            if (part := siblings.get(labels[node])) is None:
+                part = siblings[labels[node]] = cls(pages=1, constants=set())
+                places[part] = len(siblings) - 1
+            farthest[parent] = max(farthest[parent], places[part])
+            part.reach = max(part.reach, farthest[parent])
+            part.holders += holder.get(part) != parent
+            part.seen += 1
+            holder[part] = parent
+            if page.words[node]:
+                part.chars += page.plain[node]
+                part.constants.add(text_hash(page.words[node]))
+                part.wordings = len(part.constants)
+            patterns.append(part)
+        return root
 
     @classmethod
-    def _of(cls, node: Element | Text, keep_texts: bool, origin: int) -> Self:
-        if isinstance(node, Text):
-            literal = xxhash.xxh3_64_intdigest(node.words.encode())
-            return cls(
-                TEXT,
-                literal=literal,
-                chars=len(node.words),
-                link_chars=node.link_chars,
-                wording=literal,
-                origin=origin,
-                texts=(node,) if keep_texts else (),
-            )
-        parts = [cls._of(child, keep_texts, origin) for child in node.children]
-        chars, link_chars = sum(p.chars for p in parts), sum(p.link_chars for p in parts)
-        return cls(node.label, _folded(_unnamed(parts)), chars=chars, link_chars=link_chars)
-
-    @classmethod
-    def from_lists(cls, fields: list) -> Self:
-        """A pattern from the nested lists that JSON makes of it."""
-        label, parts, *figures, _ = fields
-        return cls(label, tuple(map(cls.from_lists, parts)), *figures)
+    def from_json(cls, text: str) -> Self:
+        """The pattern that :meth:`to_json` stored."""
+        patterns = []
+        for parent, label, *figures, constants in json.loads(text):
+            patterns.append(cls(*figures, frozenset(constants)))
+            if parent is not None:
+                patterns[parent].parts[label] = patterns[-1]
+        return patterns[0]
+
+    def to_json(self) -> str:
+        """The pattern as a flat list of its parts."""
+        rows = [
+            (*place, p.reach, p.pages, p.holders, p.seen, p.chars, p.wordings, sorted(p.constants))
+            for *place, p in self.walk()
+        ]
+        return json.dumps(rows, separators=(",", ":"))
+
+    @property
+    def is_of_one_page(self) -> bool:
+        """Whether only a page and its copies were aligned, which tells nothing of a template."""
+        return bool(self.constants)
+
+    @property
+    def varies(self) -> bool:
+        """Whether this text has ever been anything but a constant."""
+        return self.wordings > self.pages * len(self.constants)
+
+    def walk(self) -> list[tuple[int | None, str, "Pattern"]]:
+        """Every part with its label, after its parent and with that one's place in this list."""
+        found = [(None, "#page", self)]
+        for place, (_, _, pattern) in enumerate(found):
+            found += [(place, *part) for part in pattern.parts.items()]
+        return found
 
-    def expression(self, literals: bool = True) -> str:
+    def shape(self) -> int:
+        """A hash of the labels and groups. Patterns of one shape add up alike in any order."""
+        return text_hash(str([(parent, label, p.reach) for parent, label, p in self.walk()]))
+
+    def matches(self, page: Page, labels: Sequence[str]) -> list["Pattern"]:
+        """The part that each node of a page aligns with; one without pages if there is none."""
+        parts = [self]
+        for parent, label in zip(page.parents[1:], labels[1:]):
+            parts.append(parts[parent].parts.get(label, _NOTHING))
+        return parts
+
+    def groups(self) -> Iterator[list[str]]:
+        """The labels of the parts that repeat together. Any other part is a group of one."""
+        group, reach = [], 0
+        for place, (label, part) in enumerate(self.parts.items()):
+            group.append(label)
+            if (reach := max(reach, part.reach)) <= place:
+                yield group
+                group = []
+
+    def expression(self) -> str:
         """The regular expression: ``#slot`` is a text, ``#fixed`` a constant, ``#any`` anything."""
-        if self.label == ANY_MARKUP:
-            return ANY_MARKUP
-        if self.label == TEXT:
-            body = "#fixed" if literals and self.literal is not None else "#slot"
-        else:
-            groups = repeated_groups(self.parts)
-            inside = "".join(_group_expression(group, literals) for group in groups)
-            body = f"<{self.label}>{inside}</>"
-        quantifier = ("", "+", "?", "*")[2 * self.optional + self.repeated]
-        return f"({body}){quantifier}" if quantifier else body
-
-
-def _blocks(node: Element | Text) -> Iterator[str]:
-    pending = [node]
+        spelled = {}
+        for _, label, pattern in reversed(self.walk()):
+            inside = []
+            for group in pattern.groups():
+                parts = [pattern.parts[label] for label in group]
+                if len(parts) > 1:
+                    inside.append(f"({''.join(f'({spelled.pop(part)})?' for part in parts)})+")
+                    continue
+                is_optional = parts[0].holders < pattern.seen and group != [ANY_MARKUP]
+                sign = ("", "+", "?", "*")[2 * is_optional + (parts[0].seen > parts[0].holders)]
+                inside.append(f"({spelled.pop(parts[0])}){sign}" if sign else spelled.pop(parts[0]))
+            leaves = {ANY_MARKUP: ANY_MARKUP, TEXT: "#slot" if pattern.varies else "#fixed"}
+            spelled[pattern] = leaves.get(label, f"<{label}>{''.join(inside)}</>")
+        return spelled[self]
+
+
+_NOTHING = Pattern()
+
+
+def text_hash(words: str) -> int:
+    """The 63-bit number by which a wrapper knows a text."""
+    return xxhash.xxh3_64_intdigest(words.encode()) >> 1
+
+
+def is_box(label: str) -> bool:
+    """Whether a part belongs to a template. Which running text a page has is up to its author."""
+    return label not in RUNNING_TEXT
+
+
+def tag_labels(page: Page) -> list[str]:
+    """Labels under which siblings are alike if they have the same tag."""
+    return [m.tag if m.hint is Hint.NONE else m.tag + MARKED for m in page.markups]
+
+
+def named_labels(page: Page) -> list[str]:
+    """Labels under which siblings must also share their name, or without one how they begin."""
+    labels = []
+    following = zip([*page.markups[1:], None], [*page.parents[1:], None])
+    for node, (markup, (first, parent)) in enumerate(zip(page.markups, following)):
+        label = markup.tag
+        if markup.name:
+            label += f".{markup.name}"
+        elif label in ("div", "section", "td") and parent == node:
+            if first.tag in HEADING_TAGS:
+                label += ":headline" if first.tag == "h1" else ":heading"
+            elif first.tag not in RUNNING_TEXT:
+                label += ":boxes"
+        labels.append(label if markup.hint is Hint.NONE else label + MARKED)
+    return labels
+
+
+def generalise(a: Pattern, b: Pattern) -> Pattern:
+    """A pattern that matches all the pages that ``a`` or ``b`` matches."""
+    root = _added(a, b)
+    pending = [(root, a, b)]
     while pending:
-        if isinstance(node := pending.pop(), Text):
-            yield node.words
-        else:
-            pending += node.children
-
-
-def repeated_groups(parts: Sequence[Pattern]) -> list[list[Pattern]]:
-    """The ``parts`` that repeat together. Any other part is a group of one."""
-    groups = []
-    for part in parts:
-        groups += [] if part.grouped and groups else [[]]
-        groups[-1].append(part)
-    return groups
-
-
-def _group_expression(group: list[Pattern], literals: bool) -> str:
-    if len(group) == 1:
-        return group[0].expression(literals)
-    return f"({''.join(part._replace(optional=True).expression(literals) for part in group)})+"
-
-
-def _unnamed(parts: list[Pattern]) -> list[Pattern]:
-    """Siblings with too many labels lose their names, and then their tags if that is not enough."""
-    for plain in (tag_of, lambda label: "div"):
-        if len(parts) <= SIBLING_LABELS or len({part.label for part in parts}) <= SIBLING_LABELS:
-            break
-        labels = (plain(part.label) + "!" * part.label.endswith("!") for part in parts)
-        parts = [p if p.label == TEXT else p._replace(label=new) for p, new in zip(parts, labels)]
-    return parts
+        merged, a, b = pending.pop()
+        for label, reach in _aligned(a, b).items():
+            x, y = a.parts.get(label, _NOTHING), b.parts.get(label, _NOTHING)
+            part = merged.parts[label] = _added(x, y, reach)
+            if x.parts or y.parts:
+                pending.append((part, x, y))
+    return root
 
 
-def whole_wrapper(patterns: Iterable[Pattern]) -> Pattern:
-    """A pattern that matches all ``patterns`` and keeps each of their parts, however rare."""
-    return reduce(generalise, patterns)
-
-
-def common_wrapper(patterns: Iterable[Pattern]) -> Pattern:
-    """A pattern that matches all ``patterns``, of which there must be at least one.
-
-    However many they are, it has no more tags and texts than ``PAGES_PER_TEMPLATE_PART`` average
-    pages. Rarer parts, such as boxes with an id of their own, are matched by ``ANY_MARKUP``.
-    A rare template therefore needs its own :func:`whole_wrapper`.
-    """
-    patterns = iter(patterns)
-    wrapper = next(patterns)
-    for pattern in patterns:
-        wrapper = generalise(wrapper, pattern)
-        wrapper = _template_of(wrapper, wrapper.pages / PAGES_PER_TEMPLATE_PART)
-    return wrapper
-
-
-def _template_of(pattern: Pattern, min_pages: float) -> Pattern:
-    if not pattern.parts or min_pages <= 1:
-        return pattern
-    parts = []
-    for is_common, run in groupby(pattern.parts, lambda part: part.pages >= min_pages):
-        if is_common:
-            parts += [_template_of(part, min_pages) for part in run]
-        else:
-            parts.append(Pattern(ANY_MARKUP, grouped=next(run).grouped, pages=0))
-    return pattern._replace(parts=tuple(parts))
-
-
-def generalise(a: Pattern, b: Pattern, same_pages: bool = False) -> Pattern:
-    """A pattern that matches all that ``a`` or ``b`` matches. Their labels must be equal."""
+def _added(a: Pattern, b: Pattern, reach: int = 0) -> Pattern:
     return Pattern(
-        a.label,
-        _merged_parts(a.parts, b.parts, same_pages) if a.parts or b.parts else (),
-        a.optional or b.optional,
-        a.repeated or b.repeated,
-        a.grouped or b.grouped,
-        a.literal if a.literal == b.literal else None,
-        max(a.pages, b.pages) if same_pages else a.pages + b.pages,
+        reach,
+        a.pages + b.pages,
+        a.holders + b.holders,
         a.seen + b.seen,
         a.chars + b.chars,
-        a.link_chars + b.link_chars,
-        _wording(a.wording, b.wording, same_pages),
-        a.origin if a.origin == b.origin else None,
-        a.texts + b.texts,
+        a.wordings + b.wordings,
+        a.constants & b.constants,
     )
 
 
-def _wording(a: int | None, b: int | None, same_pages: bool) -> int | None:
-    if same_pages and a is not None and b is not None:
-        return (a + b) % 2**64
-    return a if a == b else None
-
-
-def _merged_parts(
-    a: Sequence[Pattern], b: Sequence[Pattern], same_pages: bool
-) -> tuple[Pattern, ...]:
-    labels = [part.label for part in a]
-    if labels == [part.label for part in b] and len(set(labels)) == len(labels):
-        return tuple([generalise(x, y, same_pages) for x, y in zip(a, b)])
-
-    rows = list(_aligned(a, b))
-    parts = [
-        generalise(x, y, same_pages) if x and y else (x or y)._replace(optional=True)
-        for x, y in rows
-    ]
-    # What one side puts into a repeated group of the other joins that group.
-    for side in zip(*rows):
-        present = [place for place, part in enumerate(side) if part]
-        for before, after in pairwise(present):
-            for place in range(before + 1, after) if side[after].grouped else ():
-                parts[place] = parts[place]._replace(grouped=True)
-    surplus = {place for place, row in enumerate(rows) if not all(row)}
-    return _folded(parts, surplus, same_pages)
-
-
-def _aligned(
-    a: Sequence[Pattern], b: Sequence[Pattern]
-) -> Iterator[tuple[Pattern | None, Pattern | None]]:
-    """The alignment of greatest affinity, with ``None`` opposite a part that has no match."""
-    copies = Counter(part.label for part in (*a, *b))
-
-    def affinity(x: Pattern, y: Pattern) -> float:
-        if x.label != y.label or copies[x.label] == 2:
-            return float(x.label == y.label)
-        smaller, larger = sorted(part.chars / part.seen + 1 for part in (x, y))
-        return 1 + 2 * _likeness(x, y) + smaller / larger
-
-    gains = [[affinity(x, y) for y in b] for x in a]
-    best = [[0.0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    for i in reversed(range(len(a))):
-        for j in reversed(range(len(b))):
-            best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + gains[i][j])
-    i = j = 0
-    while i < len(a) and j < len(b):
-        if gains[i][j] and best[i][j] == best[i + 1][j + 1] + gains[i][j]:
-            yield a[i], b[j]
-            i, j = i + 1, j + 1
-        elif best[i][j] == best[i + 1][j]:
-            yield a[i], None
-            i += 1
-        else:
-            yield None, b[j]
-            j += 1
-    yield from ((part, None) for part in a[i:])
-    yield from ((None, part) for part in b[j:])
-
-
-def _likeness(a: Pattern, b: Pattern) -> float:
-    """The Jaccard similarity of what two elements hold in their first three levels."""
-
-    def traits(pattern: Pattern) -> set:
-        found, level = set(), [pattern]
-        for depth in range(3):
-            level = [part for parent in level for part in parent.parts]
-            found |= {(depth, part.label, 2 * part.link_chars > part.chars) for part in level}
-        return found
-
-    ours, theirs = traits(a), traits(b)
-    return len(ours & theirs) / len(ours | theirs) if ours or theirs else 1.0
-
-
-def _folded(
-    parts: list[Pattern], surplus: Collection[int] = (), same_pages: bool = True
-) -> tuple[Pattern, ...]:
-    """Fold each repetition into its first occurrence, and group what lies between the two.
-
-    A named part that two aligned sides have in different places has moved, and is not repeated.
-    """
-    if len(parts) < 2:
-        return tuple(parts)
-    repetitions = [places for places in _repetitions(parts, surplus) if len(places) > 1]
-    grouped = [part.grouped for part in parts]
-    folded = dict(enumerate(parts))
-    for first, *rest in repetitions:
-        copies = [folded[first], *map(folded.pop, rest)]
-        if surplus and copies[0].label not in LAYOUT_LABELS:
-            folded[first] = generalise(*copies, same_pages=same_pages)
+def _aligned(a: Pattern, b: Pattern) -> dict[str, int]:
+    """The labels of both sides' parts in one order, each with the ``reach`` that both need."""
+    ours, theirs = ([(label, part.reach) for label, part in s.parts.items()] for s in (a, b))
+    if ours == theirs:
+        return dict(ours)
+    surplus = a.parts.keys() ^ b.parts.keys()
+    becomes = {n: ANY_MARKUP if n in surplus and is_box(n) else n for n in (*a.parts, *b.parts)}
+
+    # What only the second side has goes behind the last part that the two have in common.
+    known = dict.fromkeys(map(becomes.get, a.parts))
+    behind, last = defaultdict(list), None
+    for label in dict.fromkeys(map(becomes.get, b.parts)):
+        if label in known:
+            last = label
         else:
-            folded[first] = _as_one(copies)._replace(repeated=True)
-        grouped[first + 1 : rest[-1] + 1] = [True] * (rest[-1] - first)
-    return tuple([part._replace(grouped=grouped[place]) for place, part in folded.items()])
-
-
-def _repetitions(parts: list[Pattern], surplus: Collection[int]) -> Iterator[list[int]]:
-    """The places of siblings that are one thing repeated."""
-    by_label = defaultdict(list)
-    for place, part in enumerate(parts):
-        by_label[part.label].append(place)
-    by_label.pop(ANY_MARKUP, None)
-    for label, places in by_label.items():
-        if label not in LAYOUT_LABELS or len(places) > LAYOUT_PLACES:
-            yield places
-        elif surplus:
-            runs = [places[:1]]
-            for before, place in pairwise(places):
-                neighbours = place == before + 1
-                alike = neighbours and _likeness(parts[before], parts[place]) >= MIN_LIKENESS
-                runs += [] if alike else [[]]
-                runs[-1].append(place)
-            yield from (run for run in runs if any(place in surplus for place in run))
-
-
-def _as_one(copies: list[Pattern]) -> Pattern:
-    """Generalise by halves, so that a page of very many paragraphs is not copied over and over."""
-    if len(copies) == 1:
-        return copies[0]
-    half = len(copies) // 2
-    return generalise(_as_one(copies[:half]), _as_one(copies[half:]), same_pages=True)
+            behind[last].append(label)
+    order = behind[None] + [label for first in known for label in (first, *behind[first])]
+
+    places = {label: place for place, label in enumerate(order)}
+    reaches = dict(places)
+    for side in (a, b):
+        farthest = 0
+        for group in side.groups():
+            labels = [becomes[label] for label in group]
+            farthest = max(farthest, *map(places.get, labels))
+            reaches |= {label: max(reaches[label], farthest) for label in labels}
+    return reaches

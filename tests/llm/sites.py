@@ -5,6 +5,10 @@ import string
 from dataclasses import dataclass
 from itertools import product
 
+from tenorwise.llm.article_slots import article_text
+from tenorwise.llm.html_blocks import parse_page
+from tenorwise.llm.templates import FoldedPage
+from tenorwise.llm.wrappers import generalise
 from tests.llm.corpus import spoken
 
 # The tag, and otherwise the class, by which a site may mark each role.
@@ -42,6 +46,18 @@ class Site:
 SITES = [Site(*style) for style in product(MARKUPS, STORIES, (False, True))]
 
 
+def articles_of_host(pages: list[str]) -> list[str]:
+    """Infer one host's wrappers and read its pages by them in a plain loop, without Spark."""
+    folded, learned = [FoldedPage(parse_page(html)) for html in pages], {}
+    for page in folded:
+        for keys, pattern in page.patterns().items():
+            learned |= {k: generalise(learned[k], pattern) if k in learned else pattern for k in keys}
+    return [
+        article_text(page, {key: learned[key] for key in page.keys if not learned[key].is_of_one_page})
+        for page in folded
+    ]
+
+
 class _Page:
     def __init__(self, site: Site, seed: int):
         self.site, self.draw, self.blocks = site, random.Random(f"{site}{seed}"), []

@@ -2,19 +2,21 @@
 
 import random
 import re
-from unittest.mock import patch
+from functools import reduce
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tenorwise.llm import wrappers
-from tenorwise.llm.article_slots import article_texts
-from tenorwise.llm.html_blocks import Text, parse_page
+from tenorwise.llm import main_text, queries
+from tenorwise.llm.article_slots import article_text
+from tenorwise.llm.html_blocks import TEXT, parse_page
 from tenorwise.llm.main_text import extract_main_text, infer_wrappers
-from tenorwise.llm.wrappers import Pattern, common_wrapper
+from tenorwise.llm.templates import FoldedPage
+from tenorwise.llm.wrappers import Pattern, generalise, named_labels, tag_labels
 from tests.llm.corpus import keeps_clashing_columns, prose, with_clashing_columns
-from tests.llm.sites import SITES, Site
+from tests.llm.layouts import LAYOUTS, PUBLISHERS, filled
+from tests.llm.sites import SITES, Site, articles_of_host
 
 PAGES = "page_id long, url string, html string"
 
@@ -63,12 +65,12 @@ def page(template: str, n: int) -> tuple[str, str]:
     return f"<html><head><title>{title}</title></head><body>{html}", " ".join([title, *blocks])
 
 
-def wrapper(*pages: str) -> Pattern:
-    return common_wrapper(Pattern.of(parse_page(html)) for html in pages)
+def wrapper(*pages: str, labels=named_labels) -> Pattern:
+    return reduce(generalise, (Pattern.of(page, labels(page)) for page in map(parse_page, pages)))
 
 
 def alone(html: str) -> str:
-    return " ".join(article_texts(Pattern.of(parse_page(html), keep_texts=True)))
+    return article_text(FoldedPage(parse_page(html)), {})
 
 
 def test_mismatches_become_slots_options_and_repetitions():
@@ -77,8 +79,8 @@ def test_mismatches_become_slots_options_and_repetitions():
         "<h2>Books</h2><h3>Bo</h3><pre>New</pre><dl><dt>B<dd>2<dt>C<dd>3</dl><div>y</div><div>z",
     )
     assert learned.expression() == (
-        "<#page><h2>#fixed</><h3>#slot</>(<pre>#fixed</>)?"
-        "<dl>((<dt>#slot</>)*(<dd>#slot</>)*)+</>(<div>#slot</>)*</>"
+        "<#page><h2>#fixed</><h3>#slot</>(<pre>#slot</>)?"
+        "<dl>((<dt>#slot</>)?(<dd>#slot</>)?)+</>(<div>#slot</>)+</>"
     )
 
 
@@ -90,18 +92,18 @@ def element(children):
 MARKUP = st.recursive(st.sampled_from("ab"), lambda inner: element(st.lists(inner)), max_leaves=8)
 
 
-@pytest.mark.parametrize("rarity", [64, 1.5])
+@pytest.mark.parametrize("labels", [named_labels, tag_labels])
 @settings(deadline=None, max_examples=300, derandomize=True)
 @given(st.lists(st.lists(MARKUP, max_size=5).map("".join), min_size=1, max_size=4))
-def test_a_wrapper_matches_every_page_that_it_came_from(rarity, pages):
-    def tokens(node) -> str:
-        if isinstance(node, Text):
-            return "#slot"
-        return f"<{node.label}>{''.join(map(tokens, node.children))}</>"
+def test_a_wrapper_matches_every_page_that_it_came_from(labels, pages):
+    def tokens(page, node: int = 0) -> str:
+        inside = (tokens(page, n) for n, parent in enumerate(page.parents) if n > parent == node)
+        label = labels(page)[node]
+        return "#slot" if label == TEXT else f"<{label}>{''.join(inside)}</>"
 
-    with patch.object(wrappers, "PAGES_PER_TEMPLATE_PART", rarity):
-        expression = wrapper(*pages).expression(literals=False).replace("#any", ".*")
-    assert all(re.fullmatch(expression, tokens(parse_page(html))) for html in pages)
+    expression = wrapper(*pages, labels=labels).expression()
+    regex = expression.replace("#fixed", "#slot").replace("#any", ".*")
+    assert all(re.fullmatch(regex, tokens(parse_page(html))) for html in pages)
 
 
 def test_a_wrapper_does_not_grow_with_markup_that_each_page_has_for_itself():
@@ -110,11 +112,11 @@ def test_a_wrapper_does_not_grow_with_markup_that_each_page_has_for_itself():
 
 
 @pytest.mark.parametrize("tag", ["div id=", "x"])
-def test_thousands_of_differently_named_siblings_are_one_repetition(tag):
+def test_thousands_of_differently_named_siblings_are_one_text(tag):
     names = ["".join(chr(97 + int(digit)) for digit in str(n)) for n in range(3000)]
     html = "".join(f"<{tag}{name}>{name}</{(tag + name).split()[0]}>" for name in names)
-    assert wrapper(html, html).expression() == "<#page>(<div>#slot</>)+</>"
     assert alone(html) == " ".join(names)
+    assert articles_of_host([html, html]) == [" ".join(names)] * 2
 
 
 @pytest.mark.parametrize(
@@ -229,9 +231,14 @@ def test_the_only_page_without_comments_learns_from_the_rest_of_its_rare_templat
 @pytest.mark.parametrize("name", ["obscure", "table"])
 def test_a_fixed_text_is_measured_against_the_pages_of_its_region(name):
     pages = [page(name if n % 10 == 9 else "semantic", n) for n in range(100)]
-    learned, (html, text) = wrapper(*(html for html, _ in pages)), pages[-1]
-    aligned = wrappers.generalise(learned, Pattern.of(parse_page(html), keep_texts=True))
-    assert " ".join(article_texts(aligned)) == text
+    assert articles_of_host([html for html, _ in pages]) == [text for _, text in pages]
+
+
+@pytest.mark.parametrize("bundle_bytes", [0, 1 << 30])
+def test_the_way_by_which_wrappers_reach_their_pages_changes_no_text(spark, monkeypatch, bundle_bytes):
+    monkeypatch.setattr(main_text, "BUNDLE_BYTES", bundle_bytes)
+    mixed = [page(name, 100 * k + n) for k, name in enumerate(TEMPLATES) for n in range(20)]
+    assert wrong_pages(spark, mixed=mixed + [("", ""), (None, "")]) == []
 
 
 def test_like_paragraphs_stay_together_on_any_number_of_pages_and_copies(spark):
@@ -245,6 +252,25 @@ def test_like_paragraphs_stay_together_on_any_number_of_pages_and_copies(spark):
     assert wrong_pages(spark, **hosts) == []
 
 
+def test_every_layout_is_exact_at_any_width_and_depth(spark, tmp_path):
+    made = [(name, *filled(layout, n)) for name, layout in LAYOUTS.items() for n in range(8)]
+    rows = [(n, f"//{name.replace(' ', '-')}/", html) for n, (name, html, _) in enumerate(made)]
+    spark.createDataFrame(rows, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    found = queries.page_articles(spark, str(tmp_path)).collect()
+    assert len(found) == len(made) and {r.url for r in found if r.text != made[r.page_id][2]} == set()
+
+
+@pytest.mark.parametrize("name", PUBLISHERS)
+def test_a_publisher_is_exact_with_any_number_of_pages(name):
+    pages, texts = zip(*(filled(PUBLISHERS[name], n) for n in range(70)))
+    for count in (5, 12, 70):
+        assert articles_of_host(pages[:count]) == list(texts[:count])
+
+
+def test_of_two_equal_regions_the_first_is_the_article():
+    assert alone("<article><p>one text</article><article><p>two text</article>") == "one text"
+
+
 def test_odd_rows(spark):
     long = [f"paragraph {n}" for n in range(30_000)]
     rows = {
