@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorwise.grid import TenorGrid
+from tenorwise.jobs.close_explain import explain_closes
 from tenorwise.jobs.loading import load_downloads
 from tenorwise.jobs.risk_run import RiskRun
 from tenorwise.operators import positions
@@ -49,9 +50,7 @@ class DailyClose:
             downloads: the folder with the day's yield files.
             changes: the day's position changes. Late and repeated ones do no harm.
         """
-        before, today = self.tables(number - 1), self.tables(number)
-        if not before.has("close_summary" if number > 1 else "valued_positions"):
-            raise MissingResultError(f"close {number - 1} is absent or unfinished")
+        before, today = self._published(number - 1), self.tables(number)
         if not today.has("close_summary"):
             side_by_side(
                 self.results.spark,
@@ -63,6 +62,22 @@ class DailyClose:
             today.write(close_summary=_summary(before, today, self.grid))
         return today.read("close_summary")
 
+    def explain(self, number: int, since: int | None = None) -> DataFrame:
+        """Split each portfolio's change in value, ``since`` an earlier close, into its causes.
+
+        By default that is the close before. Both must be published, and neither is changed.
+        """
+        earlier = number - 1 if since is None else since
+        if earlier >= number:
+            raise ValueError(f"close {earlier} does not come before close {number}")
+        return explain_closes(self._published(earlier), self._published(number), self.grid)
+
+    def _published(self, number: int) -> Results:
+        tables = self.tables(number)
+        if not tables.has("close_summary" if number else "valued_positions"):
+            raise MissingResultError(f"close {number} is absent or unfinished")
+        return tables
+
     def _merge_quotes(self, before: Results, today: Results, downloads: str) -> None:
         fresh = load_downloads(downloads, self.manifest, self.grid, today)
         today.write(merged_quotes=merge_download(before.read("merged_quotes"), fresh))

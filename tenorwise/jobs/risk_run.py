@@ -205,7 +205,8 @@ class RiskRun:
 
     def value_positions(self) -> None:
         """Save the base curves, the valued positions and the rejected ones."""
-        base = Lookup(saved_stages.read_latest_curves(self.results, self.grid), CURVE)
+        clean = self.results.read("clean_curves")
+        base = Lookup(saved_stages.latest_curves(clean, self.grid), CURVE)
         book = standard_positions(base.rows) if self.positions is None else self.positions
         valued = value_positions(book, base, self.grid, self.by_portfolio)
         side_by_side(

@@ -1,13 +1,10 @@
 """Risk rolled up by desk and through the portfolio hierarchy."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorwise.functions.numbers import sums
-from tenorwise.plans.joins import Lookup
-from tenorwise.plans.lineage import checkpoint, checkpoint_measured
+from tenorwise.operators.hierarchy import Hierarchy
 
 NO_DESK = "(none)"
 
@@ -41,80 +38,9 @@ def desk_cube(valued: DataFrame, portfolios: DataFrame) -> DataFrame:
     )
 
 
-def _double_reach(nodes: DataFrame, totals: Sequence[str], within: Sequence[str]) -> DataFrame:
-    """From totals over ``n`` levels and links ``n`` levels up, get both for ``2n`` levels.
-
-    Every node keeps its totals and also sends them to its ``ancestor``. ``lowest`` is the least id
-    on the way up there, and ``relabelled`` tells whether the next stretch has another.
-    """
-    above = nodes.selectExpr(
-        "portfolio_id AS ancestor", "ancestor AS next_ancestor", "lowest AS next_lowest", *within
-    )
-    links = ("ancestor", "lowest", "relabelled", "is_ancestor")
-    kept = "portfolio_id, next_ancestor, least(lowest, next_lowest), lowest <> next_lowest, false"
-    sent = "if(next_lowest IS NULL, NULL, ancestor), NULL, NULL, NULL, true"
-    both = f"stack(2, {kept}, {sent}) AS (portfolio_id, {', '.join(links)})"
-    return (
-        Lookup(above, ["ancestor", *within])
-        .join_to(nodes, "portfolio_id", "left")
-        .selectExpr(both, *within, *totals)
-        .where("portfolio_id IS NOT NULL")
-        .groupBy("portfolio_id", *within)
-        .agg(*[F.max(name).alias(name) for name in links], *sums(*totals))
-    )
-
-
-def _climb(nodes: DataFrame, totals: Sequence[str], within: Sequence[str]) -> DataFrame:
-    """Double the reach until all chains are exhausted, so that only members of loops are ancestors.
-
-    That is when their number stops falling. Each loop must also have agreed on its ``lowest`` id.
-    """
-    ancestors = None
-    while True:
-        nodes, found = checkpoint_measured(
-            _double_reach(nodes, totals, within),
-            ancestors=F.expr("count_if(is_ancestor)"),
-            unsettled=F.expr("count_if(is_ancestor AND relabelled)"),
-        )
-        if found["ancestors"] in (0, ancestors) and not found["unsettled"]:
-            return nodes.withColumnRenamed("is_ancestor", "in_loop")
-        ancestors = found["ancestors"]
-
-
-def family_totals(
-    held: DataFrame, portfolios: DataFrame, measures: Sequence[str], within: Sequence[str] = ()
-) -> DataFrame:
-    """The ``measures`` of ``held``, summed over each listed portfolio and all that report to it.
-
-    Each pass doubles the number of levels covered, so a chain of a million links takes some twenty
-    passes of one row per portfolio, and no list of ancestors is ever built. The members of a loop
-    would count each other again and again. They get the total of all who end up in their loop.
-
-    Both tables have one row per portfolio and value of the further keys ``within``.
-    """
-    totals, member = ["portfolio_count", *measures], ["portfolio_id", *within]
-    linked = portfolios.selectExpr(
-        *member, "parent_id AS ancestor", "portfolio_id AS lowest", "1L AS portfolio_count"
-    )
-    own = checkpoint(linked.join(held.select(*member, *measures), member, "left").fillna(0, totals))
-    nodes = _climb(own, totals, within)
-
-    members = nodes.where("in_loop").select(*member, "in_loop", "lowest")
-    loops = (
-        Lookup(members.withColumnRenamed("portfolio_id", "ancestor"), ["ancestor", *within])
-        .join_to(nodes.select(*member, "ancestor"), "portfolio_id")
-        .join(own.drop("lowest"), member)
-        .groupBy("lowest", *within)
-        .agg(*sums(*totals))
-    )
-    looped = Lookup(loops, ["lowest", *within]).join_to(members, "portfolio_id")
-    columns = (*member, "in_loop", *totals)
-    return nodes.where("NOT in_loop").select(*columns).union(looped.select(*columns))
-
-
 def family_risk(valued: DataFrame, portfolios: DataFrame) -> DataFrame:
     """Positions, value and DV01 of each listed portfolio and all that report to it."""
     held = valued.groupBy("portfolio_id").agg(
         F.count("*").alias("position_count"), *sums("price", "dv01")
     )
-    return family_totals(held, portfolios, ["position_count", "price", "dv01"])
+    return Hierarchy(portfolios).family_totals(held)

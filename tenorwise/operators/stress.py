@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenorwise.functions.numbers import is_finite
+from tenorwise.functions.numbers import is_finite, sums
 from tenorwise.grid import TenorGrid
-from tenorwise.operators.portfolios import family_totals
+from tenorwise.operators.hierarchy import Hierarchy
 from tenorwise.operators.repricing import CENT, apply_scenarios, pnl_totals
 from tenorwise.operators.scenarios import scenario_sets, shock_curves
 from tenorwise.operators.valuation import value_positions
@@ -104,25 +104,16 @@ def family_limit_usage(
 ) -> DataFrame:
     """:func:`limit_usage` for each listed portfolio together with all that report to it.
 
-    Gains offset losses within a scenario before the worst is chosen. The hierarchy is climbed once,
-    with a ``line`` per scenario and one without a scenario that counts the positions.
+    Gains offset losses within a scenario before the worst is chosen.
     """
-    counts = value_positions(positions, base, grid).groupBy("portfolio_id").count()
-    held = stress_totals(positions, base, scenarios, grid).unionByName(
-        counts.withColumnRenamed("count", "position_count"), allowMissingColumns=True
-    )
-    links = portfolios.select("portfolio_id", "parent_id")
-    lines = (
-        scenarios.attach(links, "portfolio_id")
-        .select(*links.columns, F.explode("scenarios.scenario").alias("scenario"))
-        .unionByName(links, allowMissingColumns=True)
-    )
-    held, lines = (rows.withColumn("line", F.struct("scenario")) for rows in (held, lines))
-    families = family_totals(held, lines, ["position_count", "total_pnl"], within=["line"])
-    stressed = families.select("*", "line.*").where("scenario IS NOT NULL AND position_count > 0")
+    hierarchy = Hierarchy(portfolios)
+    held = value_positions(positions, base, grid).groupBy("portfolio_id")
+    sizes = hierarchy.family_totals(held.agg(F.count("*").alias("position_count")))
+    own = stress_totals(positions, base, scenarios, grid)
+    results = own.select("portfolio_id", "scenario", "total_pnl")
+    stressed = hierarchy.roll_up(results, ["scenario"], sums("total_pnl"))
     losses = (
-        families.where("line.scenario IS NULL")
-        .select("portfolio_id", "portfolio_count", "position_count")
+        sizes.drop("in_loop")
         .join(_worst_losses(stressed), "portfolio_id", "left")
         .withColumn("worst_loss", F.coalesce("worst_loss", F.lit(0.0)))
     )

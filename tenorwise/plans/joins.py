@@ -1,5 +1,6 @@
 """Joins from a large, skewed table to a table with one or a few rows per key."""
 
+import copy
 from collections.abc import Sequence
 from typing import Self
 
@@ -79,6 +80,12 @@ class Lookup:
         """``table`` itself if it is a lookup already, and otherwise a new one by ``keys``."""
         return table if isinstance(table, cls) else cls(table, keys)
 
+    def narrowed(self, *columns: str, where: str = "true") -> Self:
+        """The keys and ``columns`` of some rows. They count as no smaller, and so cost no job."""
+        part = copy.copy(self)
+        part.rows = self.rows.where(where).select(*self.keys, *columns)
+        return part
+
     @property
     def is_empty(self) -> bool:
         return self.metrics["bytes"] == 0

@@ -9,8 +9,9 @@ from tenorwise.grid import CURVE
 from tenorwise.jobs.merges import StoredPnl
 from tenorwise.jobs.risk_run import RiskRun
 from tenorwise.market import Market, PastMarkets
-from tenorwise.operators import events, limits, pnl_reports, stress
+from tenorwise.operators import events, limits, netting, pnl_reports, severity, stress
 from tenorwise.operators.curves import base_curves
+from tenorwise.operators.hierarchy import Hierarchy
 from tenorwise.operators.positions import standard_book
 from tenorwise.operators.repricing import PNL_PARTS, apply_scenarios, reprice
 from tenorwise.operators.scenarios import SCENARIO, choose_scenarios
@@ -152,6 +153,22 @@ def hierarchy_stress_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scenario_netting_benefit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much stress loss each family's members cancel, and who loses and gains most."""
+    tables = Tables(spark, data_dir)
+    scenarios = stress.StressScenarios(tables.read("stress_shifts"), tables.grid)
+    totals = stress.stress_totals(tables.positions, _base(tables), scenarios, tables.grid)
+    return netting.netting_benefit(totals, Hierarchy(tables.read("portfolios")))
+
+
+def stress_scenario_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size each hand-written scenario in factor sigmas, and find how fast history moved as far."""
+    tables = Tables(spark, data_dir)
+    market = Market.from_feed(tables)
+    scenarios = stress.StressScenarios(tables.read("stress_shifts"), tables.grid)
+    return severity.scenario_severity(market.curves, market.model, scenarios, tables.grid)
+
+
 def limit_breach_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the position changes, and find every period over a stress limit, however short."""
     tables = Tables(spark, data_dir)

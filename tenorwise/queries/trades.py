@@ -1,4 +1,4 @@
-"""Dealt bond prices against the curves."""
+"""Dealt bond prices against the curves, and what the deals have earned since."""
 
 from datetime import date
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenorwise.jobs.trade_review import flag_trades
 from tenorwise.market import Market
 from tenorwise.operators import trades
+from tenorwise.operators.ledger import TradeLedger
 from tenorwise.sources.results import Results
 from tenorwise.sources.tables import Tables
 
@@ -17,6 +18,16 @@ def price_trades_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.price_trades(tables.trades, Market.from_feed(tables).curves, tables.grid)
 
 
+def trade_pnl_ledger(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save each portfolio's daily ledger of holdings, cash and results from its bond trades."""
+    tables, results = Tables(spark, data_dir), Results(spark, output_dir)
+    ledger = TradeLedger(tables.trades, Market.from_feed(tables).clean(), tables.grid)
+    results.write(trade_ledger=ledger.daily_lines(), unbooked_trades=ledger.unbooked_trades())
+    return results.read("trade_ledger")
+
+
 def implied_yields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Solve every trade's dealt price for its yield to maturity, with its duration there."""
     return trades.implied_yields(Tables(spark, data_dir).trades)

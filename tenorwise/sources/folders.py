@@ -133,7 +133,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now into scratch Parquet, which reads back faster than a long checkpoint."""
+    """Compute ``rows`` now into scratch Parquet, which reads back faster than a long checkpoint.
+
+    Loops need it too. A checkpoint inherits Spark's estimate of its size, and joining such tables
+    pass after pass multiplies those estimates until planning alone takes minutes.
+    """
     folder = scratch_folder(rows.sparkSession)
     rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -58,12 +58,11 @@ def read_curves(results: Results, grid: TenorGrid) -> DataFrame:
     )
 
 
-def read_latest_curves(results: Results, grid: TenorGrid) -> DataFrame:
-    """The last date of each saved clean curve. Clean dates are complete, so all tenors agree."""
+def latest_curves(clean: DataFrame, grid: TenorGrid) -> DataFrame:
+    """The last date of each curve in saved ``clean`` rows. Those are complete, so tenors agree."""
     latest = [F.max_by(name, "obs_date").alias(name) for name in ("yield_pct", "filled")]
     return (
-        results.read("clean_curves")
-        .groupBy("curve_id", "tenor")
+        clean.groupBy("curve_id", "tenor")
         .agg(F.max("obs_date").alias("base_date"), *latest)
         .groupBy("curve_id", "base_date")
         .agg(grid.pack("yield_pct").alias("yields"), grid.pack("filled").alias("filled"))

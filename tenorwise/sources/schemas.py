@@ -101,6 +101,12 @@ RESULTS = {
         "portfolio_id long, rejected_count long, unstressed_count long, stressed_count long,"
         " opening_price double, market_pnl double, closing_price double, stress_loss double"
     ),
+    # Trades
+    "trade_ledger": (
+        "portfolio_id long, curve_id string, obs_date date, open_count long, market_value double,"
+        " coupon_income double, cash_balance double, total_pnl double, day_pnl double"
+    ),
+    "unbooked_trades": f"{INPUTS['bond_trades']}, reason string",
 }
 
 
