@@ -13,7 +13,7 @@ from tenorwise.operators.positions import upserted_positions
 from tenorwise.operators.valuation import market_value
 from tenorwise.plans.joins import Lookup
 from tenorwise.sources.results import Results
-from tenorwise.sources.saved_stages import latest_curves, read_base_curves
+from tenorwise.sources.saved_stages import latest_curves, read_base_curves, read_base_dates
 
 _AMOUNTS = ("opening_price", "restatement_effect", "market_pnl", "closing_price")
 
@@ -76,14 +76,13 @@ def _repriced(before: Results, today: Results, grid: TenorGrid) -> DataFrame:
 
     A curve that has lost all the clean dates for one of these stays as it was for that one.
     """
-    opening = read_base_curves(before, grid)
-    dates = Lookup(opening.select("curve_id", "base_date"), CURVE)
+    dates = Lookup(read_base_dates(before, grid), CURVE)
     known_then = dates.join_to(today.read("clean_curves"), None).where("obs_date <= base_date")
     later = {"restated": latest_curves(known_then, grid), "closing": read_base_curves(today, grid)}
-    curves = opening
+    curves = read_base_curves(before, grid)
     for name, version in later.items():
-        joined = curves.join(version.selectExpr("curve_id", f"yields AS {name}"), "curve_id", "left")
-        curves = joined.withColumn(name, F.coalesce(name, "yields"))
+        named = version.selectExpr("curve_id", f"yields AS {name}")
+        curves = curves.join(named, "curve_id", "left").withColumn(name, F.coalesce(name, "yields"))
 
     valued = locate(with_schedule(before.read("valued_positions")), grid)
     restated, closing = (market_value(unit_price(f"{name}_ytm")) for name in later)

@@ -6,6 +6,7 @@ from tenorwise.grid import TenorGrid
 from tenorwise.operators.downloads import Download
 from tenorwise.operators.quotes import current_quotes, quarantined_quotes
 from tenorwise.operators.valuation import validate_positions
+from tenorwise.plans.joins import Lookup
 from tenorwise.sources.quote_files import read_files
 from tenorwise.sources.results import Results, side_by_side
 
@@ -54,7 +55,7 @@ def load_feed(feed: DataFrame, manifest: DataFrame, grid: TenorGrid, results: Re
 
 
 def screen_positions(
-    positions: DataFrame, base: DataFrame, results: Results, strict: bool = False
+    positions: DataFrame, base: DataFrame | Lookup, results: Results, strict: bool = False
 ) -> DataFrame:
     """Give every position its ``status`` and quarantine the rejected; ``strict`` stops on any."""
     checked = validate_positions(positions, base)

@@ -182,25 +182,36 @@ class RiskRun:
 
     def fit_curve_factors(self) -> None:
         """Save the daily changes, the model, its scores and the curves that could not be fitted."""
-        grid, components = self.grid, self.settings.components
+        grid = self.grid
         history = factors.with_changes(saved_stages.read_curves(self.results, grid), grid)
         changes = checkpoint(factors.standardize(factors.daily_changes(history), grid))
+        side_by_side(
+            self.results.spark,
+            lambda: self._save_model(changes),
+            lambda: self.results.write(daily_changes=factors.changes_by_tenor(changes, grid)),
+        )
+
+    def _save_model(self, changes: DataFrame) -> None:
+        grid, components = self.grid, self.settings.components
         model = Lookup(factors.fit_factors(changes, grid, components), CURVE)
         clean, dropped = self.results.read("clean_curves"), self.results.read("dropped_dates")
         known = clean.select("curve_id").union(dropped.select("curve_id"))
         self.results.write(
             **saved_stages.model_tables(model.rows, grid),
-            daily_changes=factors.changes_by_tenor(changes, grid),
             scores=factors.factor_scores(factors.daily_changes(changes), model, grid),
             unfitted_curves=factors.unfitted_curves(known, changes, model.rows, components),
         )
 
     def calibrate_scenarios(self) -> None:
         """Save the distribution of the scores and the scenario shifts sized from it."""
-        model = saved_stages.read_model(self.results, self.grid).rows
-        self.results.write(shock_summary=scenarios.shock_summary(self.results.read("scores")))
+        scores = self.results.read("scores")
+        model, _ = side_by_side(
+            self.results.spark,
+            lambda: saved_stages.read_model(self.results, self.grid),
+            lambda: self.results.write(shock_summary=scenarios.shock_summary(scores)),
+        )
         summary = self.results.read("shock_summary")
-        shifts = scenarios.calibrate_shifts(model, summary, self.grid, settings=self.settings)
+        shifts = scenarios.calibrate_shifts(model.rows, summary, self.grid, settings=self.settings)
         self.results.write(scenario_shifts=scenarios.shifts_by_tenor(shifts, self.grid))
 
     def value_positions(self) -> None:
@@ -213,23 +224,18 @@ class RiskRun:
             self.results.spark,
             lambda: self.results.write(valued_positions=valued),
             lambda: self.results.write(base_curves=base_curves_by_tenor(base.rows, self.grid)),
-            lambda: screen_positions(book, base.rows, self.results, self.strict),
+            lambda: screen_positions(book, base, self.results, self.strict),
         )
 
     def reprice_scenarios(self) -> None:
         """Save every position's result in every scenario, and the positions that have none."""
         sets = scenarios.scenario_sets(saved_stages.read_shifts(self.results, self.grid))
-        base = saved_stages.read_base_curves(self.results, self.grid).drop("yields")
+        base = saved_stages.read_base_dates(self.results, self.grid)
         curves = Lookup(base.join(sets, "curve_id", "left"), CURVE)
         valued = locate(with_schedule(self.results.read("valued_positions")), self.grid)
         pnl = apply_scenarios(curves.join_to(valued, "position_id"), self.grid)
-
-        def report_unstressed() -> None:
-            unfitted = Lookup(curves.rows.where("scenarios IS NULL"), CURVE)
-            self.results.write(unstressed_positions=unfitted.matching(valued, "position_id"))
-
-        spark = self.results.spark
-        side_by_side(spark, lambda: self.results.write(scenario_pnl=pnl), report_unstressed)
+        unstressed = curves.narrowed(where="scenarios IS NULL").matching(valued, "position_id")
+        self.results.write(scenario_pnl=pnl, unstressed_positions=unstressed)
 
     def sum_portfolios(self) -> None:
         """Save the unrounded results per portfolio, curve and scenario."""

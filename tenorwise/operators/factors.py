@@ -237,13 +237,14 @@ def unfitted_curves(
 ) -> DataFrame:
     """The curves in ``known`` that have no model, with their number of changes and the reason."""
     reason = f"if(change_count <= {components}, 'too_few_changes', 'too_few_independent_moves')"
-    counts = changes.groupBy("curve_id").agg(F.count("*").alias("change_count"))
     return (
-        known.select("curve_id")
-        .distinct()
-        .join(model, "curve_id", "left_anti")
-        .join(counts, "curve_id", "left")
-        .fillna({"change_count": 0})
+        known.selectExpr("curve_id", "0L AS change_count", "false AS is_fitted")
+        .union(changes.selectExpr("curve_id", "1L", "false"))
+        .union(model.selectExpr("curve_id", "0L", "true"))
+        .groupBy("curve_id")
+        .agg(F.expr("sum(change_count) AS change_count"), F.expr("bool_or(is_fitted) AS is_fitted"))
+        .where("NOT is_fitted")
+        .drop("is_fitted")
         .withColumn("reason", F.expr(reason))
     )
 

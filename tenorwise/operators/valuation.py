@@ -31,9 +31,9 @@ def with_status(positions: DataFrame, curves: Lookup) -> DataFrame:
     return joined.withColumn("status", F.coalesce(terms_fault(), found))
 
 
-def validate_positions(positions: DataFrame, base: DataFrame) -> DataFrame:
+def validate_positions(positions: DataFrame, base: DataFrame | Lookup) -> DataFrame:
     """Every position unchanged, with the ``status`` of :func:`with_status`."""
-    known = Lookup(base.select("curve_id", "base_date"), CURVE)
+    known = Lookup.of(base, CURVE).narrowed("base_date")
     return with_status(positions, known).select(*positions.columns, "status")
 
 

@@ -60,15 +60,20 @@ def read_curves(results: Results, grid: TenorGrid) -> DataFrame:
 
 def latest_curves(clean: DataFrame, grid: TenorGrid) -> DataFrame:
     """The last date of each curve in saved ``clean`` rows. Those are complete, so tenors agree."""
-    latest = [F.max_by(name, "obs_date").alias(name) for name in ("yield_pct", "filled")]
-    return (
-        clean.groupBy("curve_id", "tenor")
-        .agg(F.max("obs_date").alias("base_date"), *latest)
-        .groupBy("curve_id", "base_date")
-        .agg(grid.pack("yield_pct").alias("yields"), grid.pack("filled").alias("filled"))
+    dated = "if(tenor = '{tenor}', obs_date, NULL)"
+    return clean.groupBy("curve_id").agg(
+        F.max("obs_date").alias("base_date"),
+        grid.array(f"max_by(yield_pct, {dated})").alias("yields"),
+        grid.array(f"max_by(filled, {dated})").alias("filled"),
     )
 
 
+def read_base_dates(results: Results, grid: TenorGrid) -> DataFrame:
+    """The ``base_date`` of each saved base curve. Any one tenor has it, so nothing is shuffled."""
+    first_tenor = results.read("base_curves").where(F.col("tenor") == grid.labels[0])
+    return first_tenor.selectExpr("curve_id", "obs_date AS base_date")
+
+
 def read_base_curves(results: Results, grid: TenorGrid) -> DataFrame:
     """The saved base curves, one row per curve."""
     return (
@@ -79,9 +84,10 @@ def read_base_curves(results: Results, grid: TenorGrid) -> DataFrame:
 
 
 def read_shifts(results: Results, grid: TenorGrid) -> DataFrame:
-    """The saved scenario shifts, one row per curve and scenario."""
+    """The saved scenario shifts, one row per curve and scenario and gathered by curve."""
     return (
         results.read("scenario_shifts")
+        .repartition("curve_id")
         .groupBy("curve_id", "pc", "shock_ord", "shock_type")
         .agg(grid.pack("shift_bps").alias("shift_bps"))
     )
