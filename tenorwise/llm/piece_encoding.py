@@ -1,42 +1,26 @@
-"""Exact SentencePiece BPE encoding by backtracking, and decoding.
+"""Encoding texts into SentencePiece ids exactly as that library does, and decoding them again.
 
-A sequence of pieces is what merging gives if and only if every two neighbours, merged again by
-themselves, come out unchanged (Berglund and van der Merwe, 2023). So a text can be encoded from
-left to right: take the longest piece that agrees with the one before, and step back at a dead end.
-Only one such sequence reaches any position, so a position that has failed once is never tried
-again, and the work is linear in the length of a word.
-
-Both directions are maps over Arrow batches, without a shuffle.
+Both directions are maps over Arrow batches, without a shuffle. The model is broadcast once.
 """
 
 import os
-import re
-from array import array
-from itertools import pairwise
-from math import inf
 from pathlib import Path
 
-import ahocorasick
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorwise.functions.arrow import split_lists, to_vectors
-from tenorwise.llm.batches import text_bytes
-from tenorwise.llm.piece_model import SPACE_SYMBOL, Kind, PieceModel, as_text
-from tenorwise.llm.shipping import Memo, ship
+from tenorwise.functions.arrow import to_vectors
+from tenorwise.llm.backtracking import BacktrackingEncoder
+from tenorwise.llm.batches import pieces, text_bytes
+from tenorwise.llm.piece_model import PieceModel, as_text
+from tenorwise.llm.shipping import ship
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # A model is broadcast. This is room for about two million pieces.
 MAX_MODEL_BYTES = 32 << 20
 
-# What a worker remembers: the ids of so many short words, and the verdicts on so many pairs.
-CACHED_WORDS = 1 << 19
-CACHED_WORD_LENGTH = 32
-CACHED_PAIRS = 1 << 17
-
 
 def encode_texts(docs: DataFrame, model: str | Path | None = None) -> DataFrame:
     """Add the ``ids`` of each whole ``text``, without begin or end ids, and their ``n_tokens``.
@@ -54,9 +38,11 @@ def encode_texts(docs: DataFrame, model: str | Path | None = None) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoded = [encoder.value.encode(as_text(text)) for text in text_bytes(texts)]
-        ids = pa.array(np.concatenate([np.empty(0, np.int32), *encoded]))
-        return split_lists(ids, np.array(list(map(len, encoded))))
+        encoded = (
+            encoder.value.encode([as_text(text) for text in text_bytes(piece["text"])])
+            for piece in pieces([pa.record_batch({"text": texts})])
+        )
+        return pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
 
     # The flag only keeps Spark from encoding a text again for each use of its ids.
     encoded = docs.withColumn("ids", encode.asNondeterministic()("text"))
@@ -85,108 +71,3 @@ def _read_model(model: str | Path | None) -> PieceModel:
     if path.stat().st_size > MAX_MODEL_BYTES:
         raise ValueError(f"{path.name} is larger than {MAX_MODEL_BYTES} bytes")
     return PieceModel.parse(path.read_bytes())
-
-
-class _ShortWords(Memo):
-    """Remembers only short words, so that its size in bytes is bounded too."""
-
-    def __missing__(self, word: str) -> bytes:
-        return super().__missing__(word) if len(word) <= CACHED_WORD_LENGTH else self._compute(word)
-
-
-class BacktrackingEncoder:
-    """Finds the ids that a ``model``'s merges give, without merging the text."""
-
-    def __init__(self, model: PieceModel):
-        self._model = model
-        self._scores: dict[str, float] = {}
-        self._packed_ids: dict[str, bytes] = {}
-        self._byte_ids: dict[int, int] = {}
-        for number, (text, score, kind) in enumerate(model.pieces):
-            if kind == Kind.BYTE:
-                self._byte_ids[int(text[1:-1], 16)] = number
-            elif kind == Kind.NORMAL and " " not in text:
-                piece = text.replace(SPACE_SYMBOL, " ")
-                self._scores[piece], self._packed_ids[piece] = score, array("i", [number]).tobytes()
-
-        # A piece that its own characters do not merge into is in no encoding.
-        usable = {piece for piece in self._scores if self.merged(piece) == [piece]}
-        self._matcher = ahocorasick.Automaton()
-        self._shorter: dict[str, str] = {}
-        for piece in usable:
-            self._matcher.add_word(piece, (len(piece) - 1, piece))
-            if len(piece) > 1:
-                prefixes = (piece[:end] for end in range(len(piece) - 1, 1, -1))
-                self._shorter[piece] = next(filter(usable.__contains__, prefixes), piece[0])
-        self._matcher.make_automaton()
-
-        self._words_of = _word_pattern(usable).findall
-        self._known = _ShortWords(self._encode_word, CACHED_WORDS)
-        self._agree = Memo(lambda pair: self.are_compatible(*pair), CACHED_PAIRS)
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of ``text``."""
-        words = self._words_of(self._model.normalized(text))
-        ids = np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.int32)
-        if self._byte_ids:
-            return ids
-        is_unknown = ids == self._model.unknown_id
-        return np.delete(ids, np.flatnonzero(is_unknown[1:] & is_unknown[:-1]))
-
-    def merged(self, text: str) -> list[str]:
-        """The pieces of a short ``text`` by definition: merge the best pair until none is left."""
-        parts = list(text)
-        while len(parts) > 1:
-            scores = [self._scores.get(left + right, -inf) for left, right in pairwise(parts)]
-            if (best := max(scores)) == -inf:
-                break
-            at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
-    def are_compatible(self, left: str, right: str) -> bool:
-        """Whether ``right`` can follow ``left`` in an encoding."""
-        return self.merged(left + right) == [left, right]
-
-    def pieces(self, word: str) -> list[str]:
-        """The same as :meth:`merged`, in linear time. An unknown character is a piece too."""
-        longest = list(word)
-        for end, (back, piece) in self._matcher.iter(word):
-            longest[end - back] = piece
-        longest.append("")
-        agree, shorter = self._agree, self._shorter.get
-        failed = bytearray(len(word) // 8 + 1)
-        chosen, start, piece = [], 0, longest[0]
-        while start < len(word):
-            if piece is None:
-                failed[start >> 3] |= 1 << (start & 7)
-                start -= len(chosen[-1])
-                piece = shorter(chosen.pop())
-                continue
-            end = start + len(piece)
-            if failed[end >> 3] >> (end & 7) & 1 or chosen and not agree[chosen[-1], piece]:
-                piece = shorter(piece)
-            else:
-                chosen.append(piece)
-                start, piece = end, longest[end]
-        return chosen
-
-    def _encode_word(self, word: str) -> bytes:
-        packed = self._packed_ids.get
-        return b"".join([packed(piece) or self._fallback(piece) for piece in self.pieces(word)])
-
-    def _fallback(self, character: str) -> bytes:
-        ids = [self._byte_ids.get(byte, self._model.unknown_id) for byte in character.encode()]
-        return array("i", ids).tobytes()
-
-
-def _word_pattern(pieces: set[str]) -> re.Pattern:
-    """Cuts a text at places that none of ``pieces`` spans, so that its parts recur often.
-
-    Those are both sides of a character that never merges, and in most models the end of a word.
-    """
-    merging = {character for piece in pieces if len(piece) > 1 for character in piece}
-    if not any(" " in piece.lstrip(" ") for piece in pieces):
-        merging.discard(" ")
-    word = f" *+[{''.join(map(re.escape, sorted(merging)))}]+|" if merging else ""
-    return re.compile(f"{word} +|.", re.DOTALL)

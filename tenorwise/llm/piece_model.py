@@ -9,6 +9,7 @@ from functools import cached_property
 from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
 
 # How a model file spells a space.
 SPACE_SYMBOL = "▁"
@@ -106,7 +107,7 @@ class PieceModel:
         is_control = self._kinds[ids] == Kind.CONTROL
         # Bytes on either side of a control id do not join into a character.
         runs = np.split(ids, np.flatnonzero(is_control)) if is_control.any() else [ids]
-        text = "".join(as_text(b"".join(self._surfaces[run].tolist())) for run in runs)
+        text = "".join(as_text(_joined(self._surfaces.take(run))) for run in runs)
         for number in ids[~is_control] if self.dummy_prefix or self.squeeze_spaces else ():
             first = self.pieces[number]
             if first.kind == Kind.NORMAL and first.text.startswith(SPACE_SYMBOL):
@@ -124,7 +125,7 @@ class PieceModel:
         return np.array([piece.kind for piece in self.pieces], np.int8)
 
     @cached_property
-    def _surfaces(self) -> np.ndarray:
+    def _surfaces(self) -> pa.BinaryArray:
         def surface(piece: Piece) -> bytes:
             match piece.kind:
                 case Kind.BYTE:
@@ -135,7 +136,11 @@ class PieceModel:
                     return b""
             return piece.text.replace(SPACE_SYMBOL, " ").encode()
 
-        return np.array([surface(piece) for piece in self.pieces], object)
+        return pa.array(map(surface, self.pieces), pa.binary())
+
+
+def _joined(values: pa.BinaryArray) -> bytes:
+    return bytes(values.buffers()[2] or b"")[: values.total_values_length]
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | float | bytes]]:

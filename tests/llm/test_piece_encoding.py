@@ -4,6 +4,7 @@ import hashlib
 import os
 import struct
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -12,8 +13,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tenorwise.llm import piece_encoding, queries
-from tenorwise.llm.piece_encoding import BacktrackingEncoder, decode_ids, encode_texts
+from tenorwise.llm import backtracking, piece_encoding, queries
+from tenorwise.llm.backtracking import BacktrackingEncoder
+from tenorwise.llm.piece_encoding import decode_ids, encode_texts
 from tenorwise.llm.piece_model import Kind, PieceModel, as_text
 from tests.llm.corpus import documents, keeps_clashing_columns, spoken, with_clashing_columns
 
@@ -44,6 +46,16 @@ def encoder(model):
     return BacktrackingEncoder(model)
 
 
+def encoded(encoder: BacktrackingEncoder, *texts: str) -> list[list[int]]:
+    """The ids of ``texts``, which must be the same if words go on together or one by one."""
+    found = []
+    for few in (1, 3, 10**9):
+        with patch.object(backtracking, "FEW_WORDS", few):
+            found.append(encoder.encode(texts).to_pylist())
+    assert found[0] == found[1] == found[2]
+    return found[0]
+
+
 def model_file(scores: dict[str, int], prefix=True, squeeze=False, algorithm=2) -> bytes:
     """A made-up model without byte pieces, in the format of a ``.model`` file."""
 
@@ -60,19 +72,19 @@ def model_file(scores: dict[str, int], prefix=True, squeeze=False, algorithm=2)
 @THOROUGH
 @given(st.lists(FRAGMENTS | st.text(max_size=4), max_size=40).map("".join))
 def test_any_text_gets_the_ids_of_the_library(encoder, library, text):
-    assert encoder.encode(text).tolist() == library.encode(text)
+    assert encoded(encoder, text, text[1:]) == library.encode([text, text[1:]])
 
 
 @THOROUGH
 @given(st.binary(max_size=12))
 def test_broken_bytes_get_the_ids_of_the_library(encoder, library, content_of_text):
-    assert encoder.encode(as_text(content_of_text)).tolist() == library.encode(content_of_text)
+    assert encoded(encoder, as_text(content_of_text)) == [library.encode(content_of_text)]
 
 
 @pytest.mark.parametrize("character", " =-a.\n")
 def test_runs_of_one_character_break_ties_to_the_left(encoder, library, character):
     texts = [f"{edge}{character * count}{edge}" for count in range(70) for edge in ("", "the")]
-    assert [encoder.encode(text).tolist() for text in texts] == library.encode(texts)
+    assert encoded(encoder, *texts) == library.encode(texts)
 
 
 @THOROUGH
@@ -91,21 +103,20 @@ def test_any_ids_get_the_text_of_the_library(model, library, ids):
 def test_any_vocabulary_and_options_are_applied_like_the_library(merges, prefix, squeeze, texts):
     made = model_file(dict.fromkeys("ab▁", -9) | merges, prefix, squeeze)
     reference, parsed = SentencePieceProcessor(model_proto=made), PieceModel.parse(made)
-    for text, ids in zip(texts, map(BacktrackingEncoder(parsed).encode, texts)):
-        assert ids.tolist() == reference.encode(text)
-        assert parsed.decode(ids) == reference.decode(ids.tolist())
+    found = encoded(BacktrackingEncoder(parsed), *texts)
+    assert found == reference.encode(texts)
+    assert [parsed.decode(np.array(ids)) for ids in found] == list(map(reference.decode, found))
 
 
 def test_a_longest_match_is_taken_back_if_nothing_can_follow_it():
-    made = model_file({"a": -9, "b": -9, "c": -9, "bc": -1, "ab": -2})
-    small = BacktrackingEncoder(PieceModel.parse(made))
-    assert not small.are_compatible("ab", "c") and small.pieces("abcab") == ["a", "bc", "ab"]
+    made = model_file({"a": -9, "b": -9, "c": -9, "bc": -1, "ab": -2}, prefix=False)
+    assert encoded(BacktrackingEncoder(PieceModel.parse(made)), "abcab") == [[1, 4, 5]]
 
 
 def test_a_full_cache_changes_no_id(model, library, monkeypatch):
-    monkeypatch.setattr(piece_encoding, "CACHED_WORDS", 3)
+    monkeypatch.setattr(backtracking, "CACHED_PAIRS", 3)
     text = spoken("etaoin", 0, 500)
-    assert BacktrackingEncoder(model).encode(text).tolist() == library.encode(text)
+    assert encoded(BacktrackingEncoder(model), text) == [library.encode(text)]
 
 
 def test_a_model_of_another_kind_is_refused_before_any_task_runs(spark, tmp_path):
