@@ -33,9 +33,9 @@ def explain_closes(before: Results, today: Results, grid: TenorGrid) -> DataFram
     - ``market_effect``: from there to today's base curve.
 
     What a position's price did beyond that goes to one of four book effects. ``new_effect`` and
-    ``deleted_effect`` are for positions that the portfolio holds at only one close, even if rejected
-    there, and ``changed_effect`` for those that a change has reached. ``reset_effect`` has the rest:
-    par coupons that were set again, and curves that were gained or lost.
+    ``deleted_effect`` are for positions that the portfolio holds at only one close, even if they
+    are rejected there, and ``changed_effect`` for those that a change has reached. ``reset_effect``
+    has the rest: par coupons that were set again, and curves that were gained or lost.
     """
     closing = today.read("valued_positions").withColumnRenamed("price", "closing_price")
     lines = reduce(

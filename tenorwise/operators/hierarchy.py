@@ -21,7 +21,7 @@ class Hierarchy:
     """
 
     def __init__(self, portfolios: DataFrame):
-        first = portfolios.selectExpr("portfolio_id", "parent_id AS ancestor", "portfolio_id lowest")
+        first = portfolios.selectExpr(*PORTFOLIO, "parent_id AS ancestor", "portfolio_id AS lowest")
         self._listed = links = Lookup(first, PORTFOLIO)
         self._jumps: list[Lookup] = []
         # Chains are exhausted when the number of ancestors stops falling: only loops are left.
@@ -58,7 +58,7 @@ class Hierarchy:
 
         families = own
         for jump in self._jumps:
-            heads = "explode(if(reached IS NULL, array(portfolio_id), array(portfolio_id, reached)))"
+            heads = "explode(array_compact(array(portfolio_id, reached)))"
             families = gathered(jump.join_to(families, None, "left"), heads)
         families = families.withColumn("in_loop", F.lit(False))
         if not self._loop_size:
@@ -84,7 +84,7 @@ def _doubled(links: Lookup) -> Lookup:
     """From each portfolio's ``ancestor`` at some distance, find that at twice the distance.
 
     The former is kept as ``reached`` if it is listed, and is itself marked ``is_ancestor``.
-    ``lowest`` is the least id on the way, and ``relabelled`` says that the next stretch has another.
+    ``lowest`` is the least id on the way, and ``relabelled`` says if the next stretch has another.
     All members of a loop agree on it in the end.
     """
     below = links.rows.selectExpr(

@@ -25,7 +25,7 @@ def scenario_severity(
     ``unexplained_share`` is the part of the standardised shift that the three factors miss.
 
     The reach of a move between any two clean dates is its projection on the scenario, as a multiple
-    of that scenario. ``max_reach`` is the greatest, and ``fastest_days`` the fewest calendar days in
+    of that scenario. ``max_reach`` is the greatest, and ``fastest_days`` the fewest days in
     which a move reached all of it. A scenario that moves nothing has 0 sigmas and no other measure.
     """
     dated = F.sort_array(F.collect_list(F.expr("struct(unix_date(obs_date) AS day, yields)")))
@@ -34,15 +34,14 @@ def scenario_severity(
         listed_by("loadings", "pc").alias("loadings"), listed_by("std_dev", "pc").alias("sigmas")
     )
     search = _precedent_search(len(grid))
-    precedents = search("history.day", F.flatten("history.yields"), F.flatten("scenarios.shift_bps"))
+    past = search("history.day", F.flatten("history.yields"), F.flatten("scenarios.shift_bps"))
+    scores = (grid.total(f"loadings[{pc}][{{i}}] * z[{{i}}]") for pc in range(len(_FACTORS)))
     return (
         scenarios.attach(histories.join(factors, "curve_id"), "curve_id")
-        .select("curve_id", "scales", "loadings", "sigmas", "scenarios", precedents.alias("past"))
+        .select("curve_id", "scales", "loadings", "sigmas", "scenarios", past.alias("past"))
         .selectExpr("* EXCEPT (scenarios, past)", "inline(arrays_zip(scenarios, past))")
         .withColumn("z", grid.array("scenarios.shift_bps[{i}] / (100 * scales[{i}])"))
-        .withColumns(
-            {name: grid.total(f"loadings[{pc}][{{i}}] * z[{{i}}]") for pc, name in enumerate(_FACTORS)}
-        )
+        .withColumns(dict(zip(_FACTORS, scores)))
         .withColumn("squared_size", grid.total("z[{i}] * z[{i}]"))
         .selectExpr(
             "curve_id",
@@ -94,7 +93,8 @@ def _last_at_most(levels: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     lowest = [levels]
     while (length := 1 << len(lowest) - 1) < len(levels):
         shorter = lowest[-1]
-        lowest.append(np.vstack([shorter[:length], np.minimum(shorter[length:], shorter[:-length])]))
+        doubled = np.minimum(shorter[length:], shorter[:-length])
+        lowest.append(np.vstack([shorter[:length], doubled]))
     last = np.broadcast_to(np.arange(len(levels))[:, None] - 1, levels.shape)
     for power, blocks in reversed(list(enumerate(lowest))):
         is_inside = np.take_along_axis(blocks, last, axis=0) <= bounds
