@@ -34,21 +34,23 @@ class BacktrackingEncoder:
     """Finds the ids that a ``model``'s merges give, without merging the text."""
 
     def __init__(self, model: PieceModel):
-        self._model = model
+        self.model = model
         self._texts = [piece.text.replace(SPACE_SYMBOL, " ") for piece in model.pieces]
         numbered = list(enumerate(model.pieces))
         self._byte_ids = {int(p.text[1:-1], 16): n for n, p in numbered if p.kind == Kind.BYTE}
-        ids = {self._texts[n]: n for n, p in numbered if p.kind == Kind.NORMAL and " " not in p.text}
+        normal = (n for n, piece in numbered if piece.kind == Kind.NORMAL and " " not in piece.text)
+        ids = {self._texts[number]: number for number in normal}
         self._scores = {text: model.pieces[number].score for text, number in ids.items()}
         self._singles = {ord(text): number for text, number in ids.items() if len(text) == 1}
 
         # A piece that its own characters do not merge into is in no encoding.
-        longer = {text: n for text, n in ids.items() if len(text) > 1 and self.merged(text) == [text]}
+        longer = {t: number for t, number in ids.items() if len(t) > 1 and self.merged(t) == [t]}
         self._matcher = ahocorasick.Automaton()
         self._lengths, self._shorter = (np.full(len(numbered) + 1, fill) for fill in (1, _NONE))
         for text, number in longer.items():
             self._matcher.add_word(text, number)
-            prefixes = (longer[text[:end]] for end in range(-1, -len(text), -1) if text[:end] in longer)
+            beginnings = (text[:end] for end in range(len(text) - 1, 1, -1))
+            prefixes = (longer[beginning] for beginning in beginnings if beginning in longer)
             first = self._singles.get(ord(text[0]), len(numbered) + ord(text[0]))
             self._lengths[number], self._shorter[number] = len(text), next(prefixes, first)
         self._matcher.make_automaton()
@@ -59,7 +61,7 @@ class BacktrackingEncoder:
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The ids of each of ``texts``."""
-        normal = [self._model.normalized(text) for text in texts]
+        normal = [self.model.normalized(text) for text in texts]
         codes = np.frombuffer("".join(normal).encode("utf-32-le"), "<u4")
         bounds = np.cumsum([0, *map(len, normal)])
         cuts = self._cuts(codes, bounds)
@@ -93,11 +95,11 @@ class BacktrackingEncoder:
     def _ids_of(self, token: int) -> list[int]:
         if token < len(self._texts):
             return [token]
-        unknown = self._model.unknown_id
+        unknown = self.model.unknown_id
         return [self._byte_ids.get(byte, unknown) for byte in self._text_of(token).encode()]
 
     def _without_unknown_runs(self, ids: np.ndarray) -> np.ndarray:
-        is_unknown = ids == self._model.unknown_id
+        is_unknown = ids == self.model.unknown_id
         return np.delete(ids, np.flatnonzero(is_unknown[1:] & is_unknown[:-1]))
 
     def _cuts(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -150,7 +152,9 @@ class _Search:
     is found to follow there. ``shorter`` gives the longest token that is a prefix of another.
     """
 
-    def __init__(self, longest: np.ndarray, lengths: np.ndarray, shorter: np.ndarray, verdicts: Memo):
+    def __init__(
+        self, longest: np.ndarray, lengths: np.ndarray, shorter: np.ndarray, verdicts: Memo
+    ):
         self._longest, self._lengths, self._shorter = longest, lengths, shorter
         self._verdicts = verdicts
         self._ending = np.full(len(longest), _NONE)
@@ -167,7 +171,7 @@ class _Search:
         return self._ending
 
     def _step(self, first: np.ndarray, stop: np.ndarray, at: np.ndarray, token: np.ndarray) -> None:
-        """Let every word take its ``token``, turn to a shorter one, or step back for lack of any."""
+        """Let every word take its ``token``, turn to a shorter one, or step back if it has none."""
         last, before = at + self._lengths.take(token, mode="clip") - 1, self._ending[at - 1]
         is_stuck = token == _NONE
         fits = ~is_stuck & (self._failed.take(last >> 3, mode="clip") >> (last & 7) & 1 == 0)

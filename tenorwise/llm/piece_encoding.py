@@ -4,15 +4,17 @@ Both directions are maps over Arrow batches, without a shuffle. The model is bro
 """
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorwise.functions.arrow import to_vectors
+from tenorwise.functions.arrow import to_struct, to_vectors
 from tenorwise.llm.backtracking import BacktrackingEncoder
 from tenorwise.llm.batches import pieces, text_bytes
+from tenorwise.llm.frames import carried, restored
 from tenorwise.llm.piece_model import PieceModel, as_text
 from tenorwise.llm.shipping import ship
 
@@ -22,7 +24,9 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 MAX_MODEL_BYTES = 32 << 20
 
 
-def encode_texts(docs: DataFrame, model: str | Path | None = None) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, model: str | Path | None = None, round_trip: bool = False
+) -> DataFrame:
     """Add the ``ids`` of each whole ``text``, without begin or end ids, and their ``n_tokens``.
 
     A null or empty text has none. A character outside the vocabulary becomes the ids of its bytes,
@@ -33,20 +37,19 @@ def encode_texts(docs: DataFrame, model: str | Path | None = None) -> DataFrame:
     Args:
         model: a BPE ``.model`` file on the submitting machine. By default ``DEFAULT_MODEL`` in
             ``$TOKENIZER_DIR``.
+        round_trip: also add what :func:`decode_ids` would, without a second Python worker per task.
     """
     encoder = ship(docs.sparkSession, BacktrackingEncoder(_read_model(model)))
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        encoded = (
-            encoder.value.encode([as_text(text) for text in text_bytes(piece["text"])])
-            for piece in pieces([pa.record_batch({"text": texts})])
-        )
-        return pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
+    @F.arrow_udf("ids array<int>, n_tokens long" + ", decoded string" * round_trip)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for piece in pieces(pa.record_batch({"text": texts}) for texts in batches):
+            ids = encoder.value.encode([as_text(text) for text in text_bytes(piece["text"])])
+            decoded = {"decoded": _decoded(encoder.value.model, ids)} if round_trip else {}
+            yield to_struct(ids=ids, n_tokens=ids.value_lengths().cast(pa.int64()), **decoded)
 
-    # The flag only keeps Spark from encoding a text again for each use of its ids.
-    encoded = docs.withColumn("ids", encode.asNondeterministic()("text"))
-    return encoded.withColumn("n_tokens", F.array_size("ids").cast("long"))
+    rows = carried(docs, encode("text").alias("coded"))
+    return restored(rows, **{name: F.col("coded")[name] for name in encode.returnType.names})
 
 
 def decode_ids(rows: DataFrame, model: str | Path | None = None) -> DataFrame:
@@ -59,11 +62,15 @@ def decode_ids(rows: DataFrame, model: str | Path | None = None) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array(list(map(decoder.value.decode, to_vectors(ids))), pa.string())
+        return _decoded(decoder.value, ids)
 
     return rows.withColumn("decoded", decode("ids"))
 
 
+def _decoded(model: PieceModel, ids: pa.ListArray) -> pa.StringArray:
+    return pa.array(map(model.decode, to_vectors(ids)), pa.string(), size=len(ids))
+
+
 def _read_model(model: str | Path | None) -> PieceModel:
     if model is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("name a model file, or set TOKENIZER_DIR")

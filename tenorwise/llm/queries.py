@@ -9,7 +9,7 @@ from tenorwise.llm.language import fit_language_model
 from tenorwise.llm.main_text import extract_main_text
 from tenorwise.llm.mixing import cyclic_weights, plan_mix
 from tenorwise.llm.near_duplicates import near_duplicate_classes
-from tenorwise.llm.piece_encoding import decode_ids, encode_texts
+from tenorwise.llm.piece_encoding import encode_texts
 from tenorwise.llm.repeated_spans import remove_repeated_spans
 from tenorwise.llm.resampling import draw, fit_importance
 from tenorwise.llm.sharding import assign_shards
@@ -111,7 +111,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids, and of the text that they decode to."""
-    coded = decode_ids(encode_texts(read_table(spark, sf_dir, "documents")))
+    coded = encode_texts(read_table(spark, sf_dir, "documents"), round_trip=True)
     return coded.select(
         "doc_id",
         "n_tokens",
