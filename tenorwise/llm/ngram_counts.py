@@ -2,8 +2,11 @@
 
 Each task cuts its texts into shards of a few megabytes per language and indexes them where they
 are, so text is never shuffled. Phrases are then counted one length at a time. Every shard lists its
-own with their counts, and Spark adds them up. A phrase can only be frequent if the two that are one
+own with their counts, and those are added up. A phrase can only be frequent if the two that are one
 word shorter are, so each length tells the shards which intervals are worth extending.
+
+A shard has about as many distinct phrases as words. They travel in compressed packets, one per hash
+bucket, which takes a third of the disk that rows would. The buckets grow in number with the corpus.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,14 +17,24 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenorwise.llm.batches import Batches, pieces, sequence_hashes, text_bytes, word_hashes
+from tenorwise.functions.arrow import split_lists
+from tenorwise.llm.batches import (
+    Batches,
+    pieces,
+    run_starts,
+    sequence_hashes,
+    text_bytes,
+    word_hashes,
+)
 from tenorwise.llm.fm_index import BREAK, FmIndex, Phrases
 from tenorwise.llm.frames import staged
 from tenorwise.llm.shipping import ship
+from tenorwise.plans.sizing import spread
 
 UNDETERMINED = "und"
 
@@ -32,8 +45,12 @@ STOPS = b".,;:!?\n\v\f\r"
 FILTER_BITS_PER_PHRASE = 32
 MAX_FILTER_BYTES = 16 << 20
 
+# There is a bucket for so many words of the corpus, so none has many more distinct phrases.
+BUCKET_WORDS = 1_000_000
+
 _FOLDED = bytes.maketrans(STOPS + b"\t", b"." * len(STOPS) + b" ").lower()
 _SHARDS = "lang string, depth int, n_words long, vocabulary binary, before binary, after binary"
+_PACKETS = "bucket long, lang string, phrases binary, counts array<int>"
 _COUNTS = "lang string, phrase binary, count long"
 
 # A row is a whole shard, so Parquet must look at the size of its row group after every one.
@@ -77,17 +94,21 @@ class NgramIndex:
 
         Overlapping occurrences all count. The words of a phrase are joined by single spaces.
         """
-        if longest < 1 or not self.shards.where(F.col("depth") < longest).isEmpty():
+        words, depth = self.shards.agg(F.sum("n_words"), F.min("depth")).first()
+        if not 1 <= longest <= (depth or longest):
             raise ValueError(f"the index does not hold phrases of {longest} words")
+        buckets = (words or 0) // BUCKET_WORDS + 1
+
+        def frequent(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from _added_up(packets).filter(pc.field("count") >= min_count).to_batches()
+
         levels, filters = [], []
         while len(levels) < longest:
             filters += [_filter_of(level) for level in levels[-1:]]
-            totals = (
-                self.shards.mapInArrow(partial(_count_phrases, filters=tuple(filters)), _COUNTS)
-                .groupBy("lang", F.col("phrase").cast("string").alias("phrase"))
-                .agg(F.sum("count").alias("count"))
-            )
-            levels.append(staged(totals.where(F.col("count") >= min_count)))
+            count = partial(_count_phrases, tuple(filters), buckets)
+            sent = self.shards.mapInArrow(count, _PACKETS)
+            totals = spread(sent, "bucket").groupBy("bucket").applyInArrow(frequent, _COUNTS)
+            levels.append(staged(totals.withColumn("phrase", F.col("phrase").cast("string"))))
         for shipped in filters:
             shipped.unpersist()
         return reduce(DataFrame.union, levels)
@@ -106,12 +127,22 @@ def _index_shards(batches: Batches, depth: int) -> Iterator[pa.RecordBatch]:
                         "depth": pa.array([depth], pa.int32()),
                         "n_words": [n_words],
                         "vocabulary": [b" ".join(vocabulary)],
-                        "before": [index.before.astype("<i4").tobytes()],
-                        "after": [index.after.astype("<i4").tobytes()],
+                        "before": [_to_planes(index.before)],
+                        "after": [_to_planes(index.after)],
                     }
                 )
 
 
+def _to_planes(ids: np.ndarray) -> bytes:
+    """All first bytes of ``ids``, then all second ones and so on, which compresses well."""
+    return ids.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(planes: pa.Scalar) -> np.ndarray:
+    by_place = np.frombuffer(planes.as_buffer(), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(np.column_stack(list(by_place))).view("<i4").ravel()
+
+
 def _word_ids(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
     """The distinct words, and all texts in their ids. The first word is a stop, and so a break."""
     spaced = b".".join(text_bytes(texts)).translate(_FOLDED).replace(b".", b" . ")
@@ -157,24 +188,55 @@ def _filter_of(phrases: DataFrame) -> Broadcast:
     return ship(phrases.sparkSession, _Filter(cells))
 
 
-def _count_phrases(batches: Batches, filters: Sequence[Broadcast]) -> Iterator[pa.RecordBatch]:
+def _count_phrases(
+    filters: Sequence[Broadcast], buckets: int, batches: Batches
+) -> Iterator[pa.RecordBatch]:
     """Each shard's counts of the phrases that may be frequent, one word beyond the last filter."""
+    compress = zstandard.ZstdCompressor(level=1).compress
     for batch in batches:
         for lang, vocabulary, *transforms in zip(*batch.drop_columns(["depth", "n_words"]).columns):
-            index = FmIndex(*(np.frombuffer(side.as_buffer(), "<i4") for side in transforms))
             words = vocabulary.as_py().split(b" ")
             hashes = word_hashes(words) ^ word_hashes([lang.as_buffer()])
+            index = FmIndex(*map(_from_planes, transforms))
             found = _walk(index, hashes, [shipped.value for shipped in filters])
+
+            bucket = sequence_hashes(hashes[found.words.T]) % buckets
+            order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+            found, firsts = found.where(order), run_starts(bucket[order])
+            sizes = np.diff(firsts, append=len(order))
             spelled = map(pa.array(words, pa.binary()).take, found.words.T)
+            lists = split_lists(pc.binary_join_element_wise(*spelled, b" "), sizes)
+            packed = [compress(text) for text in pc.binary_join(lists, b".").to_pylist()]
             yield pa.record_batch(
                 {
-                    "lang": pa.repeat(lang, len(found.counts)),
-                    "phrase": pc.binary_join_element_wise(*spelled, b" "),
-                    "count": found.counts,
+                    "bucket": bucket[order[firsts]],
+                    "lang": pa.repeat(lang, len(sizes)),
+                    "phrases": pa.array(packed, pa.binary()),
+                    "counts": split_lists(pa.array(found.counts, pa.int32()), sizes),
                 }
             )
 
 
+def _added_up(packets: Batches) -> pa.Table:
+    """The totals of one bucket. They are settled as it is read, however many shards have sent."""
+
+    def settled(tables: list[pa.Table]) -> pa.Table:
+        groups = pa.concat_tables(tables).group_by(["lang", "phrase"], use_threads=False)
+        return groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+
+    decompress, tables = zstandard.ZstdDecompressor().decompress, []
+    for batch in packets:
+        texts = pa.array(map(decompress, batch["phrases"].to_pylist()), pa.binary())
+        counts = {
+            "lang": batch["lang"].take(batch["counts"].value_parent_indices()),
+            "phrase": pc.split_pattern(texts, ".").flatten(),
+            "count": batch["counts"].flatten().cast(pa.int64()),
+        }
+        is_crowded = sum(map(len, tables[1:])) > BUCKET_WORDS
+        tables = [*([settled(tables)] if is_crowded else tables), pa.table(counts)]
+    return settled(tables)
+
+
 def _walk(index: FmIndex, hashes: np.ndarray, filters: Sequence[_Filter]) -> Phrases:
     """Grow phrases from their middle, a word per filter, to the right and to the left in turn."""
     phrases = index.single_words()

@@ -80,13 +80,16 @@ def odd_rows() -> list[tuple]:
     draw = random.Random(0)
     fragments = [*"abcdeÄä🙂￮", "B", "new york", "New York City", "x\x00y", "\xa0", "p q r s t"]
     gaps = [" "] * 12 + ["\t", "  ", ". ", ",", "\r\n", "\x0b", "?!"]
-    texts = ("".join(draw.choice(fragments) + draw.choice(gaps) for _ in range(n)) for n in range(200))
+    lists = ([draw.choice(fragments) + draw.choice(gaps) for _ in range(n)] for n in range(200))
+    texts = map("".join, lists)
     rows = [(n, text, None, draw.choice(["en", "", "und", None])) for n, text in enumerate(texts)]
     rows += [(None, None, None, "en"), (1, "", None, "fr"), (2, "...", None, "fr")]
-    return rows + [rows[50]] * 9 + [(3, "la " * 2_000_000, None, "it"), (4, prose(0, 9), None, "it")]
+    rows += [(3, "la " * 2_000_000, None, "it"), (4, prose(0, 9), None, "it")]
+    return rows + [rows[50]] * 9
 
 
-def test_odd_rows_in_many_shards_equal_brute_force(spark_without_broadcast, odd_rows):
+def test_odd_rows_in_many_shards_equal_brute_force(spark_without_broadcast, odd_rows, monkeypatch):
+    monkeypatch.setattr(ngram_counts, "BUCKET_WORDS", 200_000)
     docs = documents(spark_without_broadcast, odd_rows).repartition(7)
     clashing = with_clashing_columns(docs, "phrase", "a", "n", "rank", "depth")
     expected = brute_force(odd_rows, 4)
