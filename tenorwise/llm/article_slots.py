@@ -109,7 +109,8 @@ class _Article:
         return bool(self.regions.weight[part]) and self.regions.is_running(part) and not is_stray
 
     def _is_chapter(self, part: int) -> bool:
-        return self.tags[part] == "section" and self.regions.titles[self.regions.first_text(part)] > 0
+        opens_with_title = self.regions.titles[self.regions.first_text(part)] > 0
+        return self.tags[part] == "section" and opens_with_title
 
     def _continues(self, part: int) -> bool:
         is_text = self.regions.has_flow(part) or self._is_chapter(part)

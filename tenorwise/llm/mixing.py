@@ -89,7 +89,8 @@ def plan_mix(
     weight. What is taken from a source misses its target by at most half a document. Repeats of one
     ``doc_id`` and text have the same draw, and count as one document in that sense. Reruns agree,
     however the rows are partitioned. A null ``source`` is a source of its own, a source without a
-    positive weight gives nothing, and a null size is 0.
+    positive weight gives nothing, and a null size is 0. A very long text is only counted, never
+    shuffled, and is taken whole or not at all.
 
     Args:
         weights: a ``weight`` per ``source``. Repeated rows add up.

@@ -53,7 +53,8 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13, cover: Cover = Cove
     Words lie between ASCII white space and are compared unchanged, through a 96-bit hash of each
     window. Windows are judged on the input, not on what is left. Repeats within one document, or
     between rows with the same ``doc_id``, stay. A row with a null ``doc_id`` neither loses words
-    nor makes others lose any. A null text has no words and stays null.
+    nor makes others lose any. A null text has no words and stays null. A very long text is hashed
+    whole in one task, which needs some 20 times its size in memory.
 
     Args:
         cover: anchors have ``window - period + 1`` words. A longer window allows a longer period

@@ -50,7 +50,8 @@ class ImportanceModel:
 
         @F.arrow_udf("n_words long, n_features long, weight long")
         def weighed(texts: pa.Array) -> pa.Array:
-            sums = [self._sums(piece["text"]) for piece in pieces([pa.record_batch({"text": texts})])]
+            parts = pieces([pa.record_batch({"text": texts})])
+            sums = [self._sums(piece["text"]) for piece in parts]
             n_words, n_features, weight = np.hstack([np.empty((3, 0), np.int64), *sums])
             return to_struct(n_words=n_words, n_features=n_features, weight=weight)
 
@@ -126,7 +127,8 @@ def draw(weighed: DataFrame, pct: float = 5, min_words: int = 20, seed: int = 42
     contenders = rows.where(contends).withColumn("falling", -F.col("score"))
     ranked = number_rows(contenders, [], ["falling", "doc_id"], "rank")
     everyone = ranked.unionByName(rows.where(~contends), allowMissingColumns=True)
-    return restored(everyone, score=F.col("score"), rank=F.expr(f"if(rank <= {wanted}, rank, NULL)"))
+    rank = F.when(F.col("rank") <= wanted, F.col("rank"))
+    return restored(everyone, score=F.col("score"), rank=rank)
 
 
 def _gumbel_noise(seed: int) -> Column:

@@ -30,7 +30,8 @@ def assign_shards(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame
     Row counts of shards are at most one apart. The result depends on the rows and the ``seed``, and
     not on their order or partitioning. A null ``source`` is a source of its own, and a null or
     empty text is a row like any other. Repeats of a row, as a mix of several epochs has them, are
-    shuffled independently. Ranks are found on digests, so that texts are shuffled only once.
+    shuffled independently. Ranks are found on digests, so that texts are shuffled only once. A
+    very long text is one row like any other, so shards are even in rows and not in bytes.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

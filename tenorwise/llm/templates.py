@@ -73,7 +73,7 @@ class FoldedPage:
             by_name += [parts] * is_named
 
         differing = set().union(*(other for _, other in verdicts))
-        templates = (same for same, other in verdicts if not self._are_copies(same, other, differing))
+        templates = (same for same, rest in verdicts if not self._are_copies(same, rest, differing))
         fixed = set().union(*templates)
 
         slots = self._named.matches(page, self._names)

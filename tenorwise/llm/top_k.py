@@ -41,7 +41,8 @@ def top_k(
     never finds its own ``vec_id``, gets fewer rows if there are fewer candidates, and breaks ties
     by the smaller ``vec_id``. Rows with a null id, vector or component take no part. Shorter
     vectors end in zeros. A repeated query is answered once, and a repeated candidate is found as
-    often as it occurs. Scores saturate at the range of a long. Either table may be empty.
+    often as it occurs. Scores saturate at the range of a long. Either table may be empty. A very
+    long vector widens the matrices of its own tiles to its length, so lower their rows for it.
 
     Args:
         shard_rows, block_rows: about how many candidates and queries a task holds at a time.

@@ -25,7 +25,7 @@ def article(inset: str) -> str:
 
 
 def story(inset: str) -> str:
-    return framed(f"<div class=story><h1>[6]</h1>{BODY}{inset}</div><div class=xq><p>(20)</p></div>")
+    return framed(f"<div class=story><h1>[6]</h1>{BODY}{inset}</div><div class=xq><p>(20)</div>")
 
 
 def letters(number: int) -> str:
@@ -39,7 +39,7 @@ INSETS = {
     "div paragraphs": "<div class=body><div class=para>[25]</div><div class=para>[25]</div></div>",
     "linked item": "<ul><li>[3]</li><li><a href=/x>[25]</a></li><li>[3]</li></ul>",
     "column head": "<table><tr><th>[=Year]<th>[=Total]</tr>{<tr><td>[1]<td>[1]</tr>}</table>",
-    "fact box": "<div class=facts><table><tr><td>[=Born]<td>[2]<tr><td>[=Died]<td>[2]</table></div>",
+    "fact box": "<div class=box><table><tr><td>[=Born]<td>[2]<tr><td>[=Died]<td>[2]</table></div>",
     "standing heading": "<h2>[=Conclusion]</h2><p>[20]</p>",
     "listing": "<pre><code>[4] <span class=comment>[5]</span></code></pre>",
     "quotation": "<blockquote><p>[15]</p><footer>[2]</footer></blockquote>",
@@ -94,24 +94,28 @@ def filled(layout: str, seed: int) -> tuple[str, str]:
 # Whole sites in the manner of well-known systems and of hand-written pages.
 PUBLISHERS = {
     "blog": f"""<body class="single has-sidebar"><div id=page class=site><a href=#c>(=3)</a>
-        <header id=masthead class=site-header><p class=site-title><a href=/>(=2)</a></p>{MENU}</header>
+        <header id=masthead class=site-header><p class=site-title>
+        <a href=/>(=2)</a></p>{MENU}</header>
         <div id=content><div id=primary><main><article class="post tag-share category-ads">
         <header class=entry-header><h1 class=entry-title>[6]</h1></header>
         <div class=entry-content>{BODY}<ol>{{<li>[5]</li>}}</ol>
         <div class=sharedaddy><h3>Share this:</h3>{MENU}</div></div>
         <footer class=entry-footer>(=2) <a href=/t>(1)</a></footer></article>
-        <div id=comments class=comments-area><h2>(5)</h2><ol>{{<li><article><p>(60)</p></article>}}</ol>
+        <div id=comments class=comments-area><h2>(5)</h2><ol>{{<li><article>
+        <p>(60)</p></article>}}</ol>
         </div></main></div><div id=secondary class=widget-area><section><h2>(=2)</h2><p>(30)</p>
         </section></div></div><div class=site-info>(=6)</div></div>""",
     "grid": f"""<div class=container><div class=row>{MENU}</div></div><div class=container>
         <div class=row><div class=col-md-8><h1>[6]</h1><p class=lead>[20]</p>{BODY}</div>
         <div class=col-md-4><div class=well><h4>(=2)</h4><p>(35)</p></div></div></div></div>
         <div class=container><div class=row><p>(=5) (4)</p></div></div>""",
-    "news": f"""<div class=gdpr><p>(=40)</p><p>(=30)</p></div><div class=hd>{MENU}</div><div class=pg>
+    "news": f"""<div class=gdpr><p>(=40)</p><p>(=30)</p></div>
+        <div class=hd>{MENU}</div><div class=pg>
         <div class=art><div class=art-hd><h1>[8]</h1><div class=standfirst>[25]</div></div>
         <div class=art-bd>{{<div class=txt><p>[20-50]</p></div><div class=txt><p>[20-50]</p></div>}}
         <div class=mpu>(=1)</div><div class=txt><p>[30]</p></div></div></div>
-        <div class=rail><h2>(=2)</h2>{{<div class=card><h3><a href=/s>(8)</a></h3><p>(25)</p></div>}}
+        <div class=rail><h2>(=2)</h2>{{<div class=card><h3><a href=/s>(8)</a>
+        </h3><p>(25)</p></div>}}
         </div></div><div class=ft>(=20)</div>""",
     "manual": f"""<div class=related role=navigation>{MENU}</div><div class=document>
         <div class=body role=main><section id=start><h1>[4]</h1><p>[30]</p>
@@ -123,23 +127,30 @@ PUBLISHERS = {
         <tr><th>[=Area]<td>[2]<tr><th>[=People]<td>[2]</table>{BODY}<h2>[=History]</h2>{BODY}</div>
         <div id=catlinks><a href=/c>(2)</a></div></div></div><div id=panel>{MENU}</div>""",
     "tables": f"""<table><tr><td colspan=2><b>(=4)</b></td></tr><tr><td>{MENU}</td><td><h2>[5]</h2>
-        <font>[40-90]<br><br>[40-90]</font></td></tr><tr><td colspan=2>(=4) (3)</td></tr></table>""",
+        <font>[40-90]<br><br>[40-90]</font></td></tr><tr>
+        <td colspan=2>(=4) (3)</td></tr></table>""",
     "page form": f"""<body><form id=aspnetForm><div id=top>{MENU}</div><div id=ctl00_Main>
-        <h1>[5]</h1>{BODY}</div><div id=ctl00_Right><p>(25)</p></div><div id=btm>(=12)</div></form>""",
+        <h1>[5]</h1>{BODY}</div><div id=ctl00_Right><p>(25)</p></div>
+        <div id=btm>(=12)</div></form>""",
     "widgets": f"""<div class="header section"><div class="widget Header"><h1>(=3)</h1></div></div>
         <div class="main section"><div class="widget Blog"><div class="post hentry">
-        <h3 class=post-title>[6]</h3><div class=post-body>[60-150]<br>[60-150]</div></div></div></div>
+        <h3 class=post-title>[6]</h3>
+        <div class=post-body>[60-150]<br>[60-150]</div></div></div></div>
         <div class="sidebar section"><div class="widget Text"><h2>(=2)</h2>(=40)</div></div>""",
     "utility classes": f"""<div id=root><div class="flex p-2">{MENU}</div><div class="flex gap-4">
         <div class="flex flex-col"><h1 class=text-xl>[6]</h1><div class=mt-4>{BODY}</div></div>
-        <div class="flex w-64"><p class=text-sm>(22)</p></div></div><div class="flex p-4">(=9)</div></div>""",
-    "title above": f"""<header><a href=/>(=2)</a>{MENU}</header><section class=hero><h1>[6]</h1></section>
+        <div class="flex w-64"><p class=text-sm>(22)</p></div></div>
+        <div class="flex p-4">(=9)</div></div>""",
+    "title above": f"""<header><a href=/>(=2)</a>{MENU}</header>
+        <section class=hero><h1>[6]</h1></section>
         <div class=cols><div class=l>{MENU}<p>(15)</p></div><div class=c>{BODY}</div></div>""",
     "recipe": framed(
         f"""<div class=recipe><h1>[4]</h1><p>[30]</p><div class=ingredients><h2>[=Ingredients]</h2>
-        <ul><li>[3]</li>{{<li>[3]</li>}}</ul></div><div class=method><h2>[=Method]</h2>{BODY}</div></div>"""
+        <ul><li>[3]</li>{{<li>[3]</li>}}</ul></div><div class=method>
+        <h2>[=Method]</h2>{BODY}</div></div>"""
     ),
-    "unclosed": f"""<body><div class=menu>{MENU}</div><h1>[5]</h1><p>[30]{{<p>[30]}}<ul><li>[4]<li>[4]</ul>
+    "unclosed": f"""<body><div class=menu>{MENU}</div><h1>[5]</h1>
+        <p>[30]{{<p>[30]}}<ul><li>[4]<li>[4]</ul>
         <p>[20]<hr><address>(=6)</address>""",
     "card list": framed(
         f"""<main><article><h1>[6]</h1><p>[25-50]</p></article><section><h2>(=2)</h2>

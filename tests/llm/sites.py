@@ -51,11 +51,10 @@ def articles_of_host(pages: list[str]) -> list[str]:
     folded, learned = [FoldedPage(parse_page(html)) for html in pages], {}
     for page in folded:
         for keys, pattern in page.patterns().items():
-            learned |= {k: generalise(learned[k], pattern) if k in learned else pattern for k in keys}
-    return [
-        article_text(page, {key: learned[key] for key in page.keys if not learned[key].is_of_one_page})
-        for page in folded
-    ]
+            for key in keys:
+                learned[key] = generalise(learned[key], pattern) if key in learned else pattern
+    known = {key: wrapper for key, wrapper in learned.items() if not wrapper.is_of_one_page}
+    return [article_text(page, {k: known[k] for k in page.keys if k in known}) for page in folded]
 
 
 class _Page:

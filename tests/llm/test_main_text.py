@@ -235,7 +235,7 @@ def test_a_fixed_text_is_measured_against_the_pages_of_its_region(name):
 
 
 @pytest.mark.parametrize("bundle_bytes", [0, 1 << 30])
-def test_the_way_by_which_wrappers_reach_their_pages_changes_no_text(spark, monkeypatch, bundle_bytes):
+def test_the_way_in_which_wrappers_reach_pages_changes_no_text(spark, monkeypatch, bundle_bytes):
     monkeypatch.setattr(main_text, "BUNDLE_BYTES", bundle_bytes)
     mixed = [page(name, 100 * k + n) for k, name in enumerate(TEMPLATES) for n in range(20)]
     assert wrong_pages(spark, mixed=mixed + [("", ""), (None, "")]) == []
@@ -257,7 +257,8 @@ def test_every_layout_is_exact_at_any_width_and_depth(spark, tmp_path):
     rows = [(n, f"//{name.replace(' ', '-')}/", html) for n, (name, html, _) in enumerate(made)]
     spark.createDataFrame(rows, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     found = queries.page_articles(spark, str(tmp_path)).collect()
-    assert len(found) == len(made) and {r.url for r in found if r.text != made[r.page_id][2]} == set()
+    assert len(found) == len(made)
+    assert {row.url for row in found if row.text != made[row.page_id][2]} == set()
 
 
 @pytest.mark.parametrize("name", PUBLISHERS)

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import documents, keeps_clashing_columns, spoken, with_clashing_columns
 
@@ -38,3 +40,23 @@ def test_each_stage_does_its_part(spark, tmp_path):
 def test_empty_corpus(spark, tmp_path):
     shards = corpus_pipeline.run(spark, write_inputs(spark, tmp_path, []))
     assert shards.columns[-2:] == ["shard", "slot"] and shards.count() == 0
+
+
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("language_id", {4, 5, 6}),
+        ("near_dedup", {1, 2, 4, 6}),
+        ("decontamination", {1, 2, 3, 4, 5}),
+        ("mixing", {1, 2, 3, 4, 5, 6}),
+        ("sharding", {1, 2, 3, 4, 5, 6}),
+    ],
+)
+def test_each_stage_by_itself_takes_null_empty_and_very_long_texts(spark, tmp_path, name, kept):
+    long = f"{spoken(LETTERS['aa'], 0, 60_000)} {ITEM}"
+    texts = [None, "", "", long, f"{long} abc", ITEM]
+    folder = write_inputs(spark, tmp_path, [(n, t, None, "aa") for n, t in enumerate(texts, 1)])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    found = dict(corpus_pipeline.STAGES)[name](spark, docs, folder).collect()
+    assert {row.doc_id for row in found} == kept and keeps_clashing_columns(found)
+    assert all(row.text == texts[row.doc_id - 1] for row in found)

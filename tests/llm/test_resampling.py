@@ -64,7 +64,8 @@ FRAGMENTS = st.sampled_from(
 @given(st.lists(st.lists(FRAGMENTS | st.binary(max_size=3)).map(b"".join), max_size=4))
 def test_composed_payloads_are_the_checksums_of_the_spelled_ngrams(texts):
     for length, (rows, found) in enumerate(ngram_buckets(texts, 4, 2**32 - 1), 1):
-        spelled = [(n, b) for n, text in enumerate(texts) for b in buckets_of(text, length, 2**32 - 1)]
+        each = (buckets_of(text, length, 2**32 - 1) for text in texts)
+        spelled = [(number, bucket) for number, own in enumerate(each) for bucket in own]
         assert list(zip(rows, found)) == spelled
 
 
@@ -91,7 +92,8 @@ def test_either_table_may_be_empty(spark):
 def test_equal_scores_go_to_the_smaller_ids(spark):
     level = [(doc_id, 20, -noise(doc_id)) for doc_id in range(100, 0, -1)]
     drawn = draw(spark.createDataFrame(level, "doc_id long, n_words long, weight long"))
-    assert sorted(drawn.dropna().select("doc_id", "rank").collect()) == [(n, n) for n in range(1, 6)]
+    ranks = dict(drawn.dropna().select("doc_id", "rank").collect())
+    assert ranks == {n: n for n in range(1, 6)}
 
 
 def test_the_draw_finds_the_few_documents_like_the_target(spark):

@@ -1,9 +1,12 @@
 """Stratified shards: even, gapless, repeatable, and each with the mixture of the whole."""
 
-from collections import Counter
+import hashlib
+import json
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from tenorwise.llm import sharding
 from tenorwise.llm.sharding import assign_shards, write_shards
@@ -67,3 +70,28 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert assign_shards(documents(spark, [])).select("shard", "slot").collect() == []
+
+
+def test_places_equal_a_plain_version(sharded):
+    def seeded_hash(*fields: bytes) -> int:
+        """Spark's ``xxhash64`` of the seed 0 and ``fields``."""
+        state = 42
+        for field in (bytes(4), *fields):
+            state = xxhash.xxh64_intdigest(field, state)
+        return state - (state >> 63 << 64)
+
+    def draw(row: tuple) -> int:
+        named = {name: v for name, v in zip(("doc_id", "text", "source"), row) if v is not None}
+        digest = hashlib.sha256(json.dumps(named, separators=(",", ":")).encode()).digest()
+        return seeded_hash(digest, (1).to_bytes(8, "little"))
+
+    fractions = []
+    for source, size in SIZES.items():
+        phase = seeded_hash(b"~" if source is None else f"+{source}".encode()) % 2**20 / 2**20
+        shuffled = sorted((row for row in ROWS if row[2] == source), key=draw)
+        fractions += [((rank - phase) / size, row[1]) for rank, row in enumerate(shuffled, 1)]
+    shards = defaultdict(list)
+    for place, (_, text) in enumerate(sorted(fractions)):
+        shards[8 * place // len(ROWS)].append(text)
+    expected = [(shard, *slot) for shard, texts in shards.items() for slot in enumerate(texts)]
+    assert places(sharded) == expected

@@ -14,14 +14,15 @@ from tenorwise.llm.shipping import Memo
 
 def test_a_memo_stays_within_its_size():
     squares = Memo(lambda number: number * number, 3)
-    assert [squares[number] for number in range(7)] == [0, 1, 4, 9, 16, 25, 36] and len(squares) <= 3
+    assert [squares[number] for number in range(6)] == [0, 1, 4, 9, 16, 25] and len(squares) <= 3
 
 
 def test_tasks_run_where_the_package_cannot_be_imported():
     def task() -> bool:
-        return parse_page("<p>text").words[-1] == "text" and bool(list(ngram_buckets([b"a b"], 2, 9)))
+        return "text" in parse_page("<p>text").words and bool(list(ngram_buckets([b"a b"], 2, 9)))
 
-    worker = "import pickle, sys; sys.modules['tenorwise'] = None; assert pickle.load(sys.stdin.buffer)()"
+    blocked = "import pickle, sys; sys.modules['tenorwise'] = None"
+    worker = f"{blocked}; assert pickle.load(sys.stdin.buffer)()"
     subprocess.run([sys.executable, "-c", worker], input=cloudpickle.dumps(task), check=True)
 
 

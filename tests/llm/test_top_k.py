@@ -65,6 +65,11 @@ def test_odd_rows(spark):
     assert search(spark, rows, rows, 20) == brute_force(usable[:4], usable, 20)
 
 
+def test_a_very_long_vector_counts_to_its_end(spark):
+    rows = [(1, [1] + [0] * 20_000 + [7]), (2, [0] * 20_001 + [3]), (3, [5, 1])]
+    assert search(spark, rows, rows, 2) == brute_force(rows, rows, 2)
+
+
 def test_empty_tables(spark):
     assert search(spark, [], [(1, [1])], 3) == search(spark, [(1, [1])], [], 3) == []
 
