@@ -3,6 +3,10 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns that they were given. Null and repeated ids, repeated
 rows, further columns and an empty table are all accepted; the operators define each case.
+
+Every stage works on whole texts, each in one task, so a very long one needs up to 20 times its size
+in memory. Null and empty texts are dropped by the first stage. Given to a later one, they match no
+benchmark item, weigh nothing in the mix and take a slot; empty ones are copies of each other.
 """
 
 from functools import partial
