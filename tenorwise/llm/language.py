@@ -4,6 +4,9 @@ Every language has a codeword of +1 and -1. Each bit splits the languages in two
 Bayes classifier over hashed character n-grams. A text gets the language whose codeword the bits'
 margins contradict least. The loss of a bit is weighted by how often that bit was right on that
 language in training (Escalera, Pujol and Radeva, 2010), so a few wrong bits do no harm.
+
+Codewords have at most 63 bits, however many languages there are. Spark computes the classifiers,
+and they are broadcast once, at no more than 2**18 n-grams by 63 bits by 4 bytes, or 66 MB.
 """
 
 from collections import defaultdict
@@ -14,12 +17,14 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenorwise.functions.arrow import to_lists, to_struct
-from tenorwise.llm.batches import Batches, pieces, text_strings
-from tenorwise.llm.frames import carried, restored
+from tenorwise.functions.arrow import to_lists, to_matrix, to_struct
+from tenorwise.llm.batches import Batches, pieces, scramble, text_strings
+from tenorwise.llm.frames import carried, restored, staged
+from tenorwise.llm.shipping import ship
 from tenorwise.plans.joins import Lookup
 
 UNDETERMINED = "und"
@@ -29,21 +34,25 @@ FEATURE_BITS = 18
 # The share of each language's n-gram distribution that is borrowed from the mean of all.
 SMOOTHING = 0.01
 
+_CODE_BLOCK = 64
 _NGRAMS_AT_ONCE = 1 << 16
+_TEXTS_AT_ONCE = 512
 _FIBONACCI_HASH = np.uint32(0x9E3779B1)
 
 
 def codewords(languages: int) -> np.ndarray:
     """One row of +1 and -1 per language. From four languages on, any two differ in four bits.
 
-    Up to four languages are split in every possible way; more get rows of a Hadamard matrix.
+    Up to four languages are split in every possible way; more get rows of a Hadamard matrix. Each
+    further block of 64 languages gets the same rows again, with a random half of the bits flipped.
     """
     if languages < 2:
         return np.ones((languages, 0), int)
     if languages <= 4:
         return np.array([(1, *rest) for rest in product((1, -1), repeat=languages - 1)][1:]).T
-    size = 1 << (languages - 1).bit_length()
-    return np.where(np.bitwise_count(np.arange(languages)[:, None] & np.arange(1, size)) % 2, -1, 1)
+    bits = np.arange(1, min(1 << (languages - 1).bit_length(), _CODE_BLOCK), dtype=np.uint64)
+    blocks, rows = np.divmod(np.arange(languages, dtype=np.uint64)[:, None], _CODE_BLOCK)
+    return np.where((np.bitwise_count(rows & bits) ^ scramble(blocks) >> bits) & 1, -1, 1)
 
 
 def ngram_features(text: str) -> np.ndarray:
@@ -77,7 +86,7 @@ def _margins(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted identifier, whose size depends only on the number of languages.
+    """A fitted identifier. Each language adds about a kilobyte to it.
 
     Attributes:
         code: the codeword of each of the ``languages``.
@@ -106,31 +115,37 @@ class LanguageModel:
         An exact tie goes to the language that sorts first. A text that is null or has no letter is
         ``und``, with score 0 and ambiguous; so is every text if no language was learned.
         """
-        rows = carried(docs, self._prediction(min_lead).alias("guess"))
+        rows = carried(docs, self._prediction(docs, min_lead).alias("guess"))
         names = "lang_pred", "score", "ambiguous"
         return restored(rows, **{name: F.col("guess")[name] for name in names})
 
     def keep_identified(self, docs: DataFrame, min_lead: float = 0.1) -> DataFrame:
         """The rows of ``docs`` that :meth:`identify` does not find ambiguous."""
-        return docs.where(~self._prediction(min_lead)["ambiguous"])
+        return docs.where(~self._prediction(docs, min_lead)["ambiguous"])
 
-    def _prediction(self, min_lead: float) -> Column:
-        # Two places that are always there stand in when a text has no first or second language.
-        labels = pa.array([UNDETERMINED, UNDETERMINED, *self.languages])
+    def _prediction(self, docs: DataFrame, min_lead: float) -> Column:
+        shipped = ship(docs.sparkSession, self)
 
         @F.arrow_udf("lang_pred string, score double, ambiguous boolean")
         def predict_language(texts: pa.Array) -> pa.Array:
-            margins, has_letters = _margins(texts, self.weights)
-            beliefs = np.pad(self.decode(margins) * has_letters[:, None], [(0, 0), (2, 0)])
-            second, first = np.sort(beliefs, axis=1)[:, -2:].T
-            return to_struct(
-                lang_pred=labels.take(beliefs.argmax(axis=1)),
-                score=first,
-                ambiguous=(first == 0) | (first - second < min_lead),
-            )
+            starts = range(0, len(texts) or 1, _TEXTS_AT_ONCE)
+            some = (texts.slice(start, _TEXTS_AT_ONCE) for start in starts)
+            return pa.concat_arrays([shipped.value._predict(part, min_lead) for part in some])
 
         return predict_language("text")
 
+    def _predict(self, texts: pa.Array, min_lead: float) -> pa.StructArray:
+        # Two places that are always there stand in when a text has no first or second language.
+        labels = pa.array([UNDETERMINED, UNDETERMINED, *self.languages])
+        margins, has_letters = _margins(texts, self.weights)
+        beliefs = np.pad(self.decode(margins) * has_letters[:, None], [(0, 0), (2, 0)])
+        second, first = np.sort(beliefs, axis=1)[:, -2:].T
+        return to_struct(
+            lang_pred=labels.take(beliefs.argmax(axis=1)),
+            score=first,
+            ambiguous=(first == 0) | (first - second < min_lead),
+        )
+
 
 def fit_language_model(labelled: DataFrame, rows_per_language: int = 10_000) -> LanguageModel:
     """Learn from the whole ``text`` and the ``lang`` of rows that have a label and a letter.
@@ -145,24 +160,15 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 10_000) ->
     counted = sizes.join_to(usable.select("doc_id", "lang", "text"), spread_by="doc_id")
     sample = counted.where(drawn).select("lang", "text")
 
-    languages, counts = _ngram_counts(sample)
-    code = codewords(len(languages))
-    weights = _bit_weights(counts, code)
-    return LanguageModel(languages, code, weights, _reliability(sample, languages, code, weights))
-
-
-def _ngram_counts(sample: DataFrame) -> tuple[tuple[str, ...], np.ndarray]:
-    """The sorted languages, and how often each has each n-gram hash."""
-    totals = (
+    counts = staged(
         sample.mapInArrow(_count_ngrams, "lang string, feature long, count long")
         .groupBy("lang", "feature")
         .agg(F.sum("count").alias("count"))
-        .toArrow()
     )
-    languages, rows = np.unique(totals["lang"].to_numpy(), return_inverse=True)
-    counts = np.zeros((len(languages), 1 << FEATURE_BITS), np.float32)
-    counts[rows, totals["feature"].to_numpy()] = totals["count"].to_numpy()
-    return tuple(languages), counts
+    totals = counts.groupBy("lang").agg(F.sum("count").alias("total")).toArrow().sort_by("lang")
+    languages, code = tuple(totals["lang"].to_pylist()), codewords(len(totals))
+    weights = _bit_weights(counts, totals, code)
+    return LanguageModel(languages, code, weights, _reliability(sample, languages, code, weights))
 
 
 def _count_ngrams(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -180,15 +186,32 @@ def _count_ngrams(batches: Batches) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"lang": labels, "feature": found, "count": counts[found]})
 
 
-def _bit_weights(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
+def _bit_weights(counts: DataFrame, totals: pa.Table, code: np.ndarray) -> np.ndarray:
     """Log odds between the mean n-gram distributions of the two sides of each bit."""
-    weights = np.zeros((counts.shape[1], code.shape[1]), np.float32)
-    if code.size:
-        seen = counts.any(axis=0)
-        shares = counts[:, seen] / counts.sum(axis=1, keepdims=True)
-        shares = (1 - SMOOTHING) * shares + SMOOTHING * shares.mean(axis=0)
-        positive, negative = (shares.T @ (side / side.sum(axis=0)) for side in (code > 0, code < 0))
-        weights[seen] = np.log(positive / negative)
+    languages, bits = code.shape
+    weights = np.zeros((1 << FEATURE_BITS, bits), np.float32)
+    if not bits:
+        return weights
+    coded = totals.append_column("codeword", pa.array((code > 0) @ (1 << np.arange(bits))))
+    lookup = Lookup(counts.sparkSession.createDataFrame(coded), ["lang"])
+
+    def smoothed(shares: str, members: int) -> str:
+        return f"({(1 - SMOOTHING) / members}D * {shares} + {SMOOTHING / languages}D * sum(share))"
+
+    def log_odds(bit: int, positives: int) -> str:
+        own = f"sum(share * getbit(codeword, {bit}))"
+        others = smoothed(f"(sum(share) - {own})", languages - positives)
+        return f"float(ln({smoothed(own, positives)} / {others}))"
+
+    odds = ", ".join(map(log_odds, range(bits), (code > 0).sum(axis=0).tolist()))
+    found = (
+        lookup.join_to(counts, spread_by=None)
+        .withColumn("share", F.col("count") / F.col("total"))
+        .groupBy("feature")
+        .agg(F.expr(f"array({odds}) AS weights"))
+    )
+    for batch in found.toArrow().to_batches():
+        weights[batch["feature"].to_numpy()] = to_matrix(batch["weights"], bits)
     return weights
 
 
@@ -198,20 +221,22 @@ def _reliability(
     """Each bit's smoothed training accuracy on each language, scaled to add up to 1 by language."""
     accuracy = np.ones(code.shape)
     if code.size:
+        shipped = ship(sample.sparkSession, weights)
         votes = (
-            sample.mapInArrow(partial(_votes, weights=weights), "lang string, votes array<boolean>")
+            sample.mapInArrow(partial(_votes, weights=shipped), "lang string, votes array<boolean>")
             .select("lang", F.posexplode("votes").alias("bit", "vote"))
             .groupBy("lang", "bit")
             .agg((F.count_if("vote") + 1) / (F.count("*") + 2))
         )
+        rows = {lang: row for row, lang in enumerate(languages)}
         for lang, bit, positive in votes.collect():
-            cell = languages.index(lang), bit
-            accuracy[cell] = positive if code[cell] > 0 else 1 - positive
+            accuracy[rows[lang], bit] = positive if code[rows[lang], bit] > 0 else 1 - positive
+        shipped.unpersist()
     return accuracy / accuracy.sum(axis=1, keepdims=True)
 
 
-def _votes(batches: Batches, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _votes(batches: Batches, weights: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        margins, has_letters = _margins(batch["text"], weights)
+        margins, has_letters = _margins(batch["text"], weights.value)
         votes = pa.record_batch({"lang": batch["lang"], "votes": to_lists(margins > 0)})
         yield votes.filter(has_letters)

@@ -1,11 +1,15 @@
 """Language identification on held-out texts of made-up languages."""
 
+import math
+import random
+import string
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from tenorwise.llm.language import LanguageModel, codewords, fit_language_model
+from tenorwise.llm.language import LanguageModel, codewords, fit_language_model, ngram_features
 from tests.llm.corpus import documents, keeps_clashing_columns, spoken, with_clashing_columns
 
 LETTERS = {"aa": "abcdef", "bb": "abcdgh", "cc": "cdefgh", "dd": "abefij"}
@@ -23,7 +27,7 @@ def model(spark):
     return fit_language_model(with_clashing_columns(documents(spark, rows)), rows_per_language=50)
 
 
-@pytest.mark.parametrize("languages", [4, 5, 8, 9, 40])
+@pytest.mark.parametrize("languages", [4, 5, 8, 9, 40, 64, 65, 300])
 def test_codewords_differ_in_at_least_four_bits(languages):
     code = codewords(languages)
     assert min((a != b).sum() for a, b in combinations(code, 2)) >= 4
@@ -73,3 +77,44 @@ def test_fewer_than_two_languages(spark, labelled, answer):
     model = fit_language_model(docs.limit(labelled))
     assert model.identify(docs).first()[-3:] == answer
     assert model.identify(docs.limit(0)).collect() == []
+
+
+def test_two_hundred_languages_make_the_classifiers_no_larger(spark):
+    alphabets = ["".join(random.Random(n).sample(string.ascii_lowercase, 6)) for n in range(200)]
+
+    def texts(*seeds: int):
+        rows = [(seed, spoken(own, seed, 150), "", own) for own in alphabets for seed in seeds]
+        return documents(spark, rows)
+
+    model = fit_language_model(texts(0, 1, 2))
+    found = model.identify(texts(3)).collect()
+    assert model.code.shape == (200, 63) and model.weights.nbytes < 67e6
+    assert sum(row.lang_pred == row.lang for row in found) >= 198
+
+
+def test_predictions_equal_a_plain_version(spark):
+    langs = ["aa", "bb", "cc"]
+    rows = [(n, spoken(LETTERS[lang], n, 1 + n), "", lang) for lang in langs for n in range(6)]
+    features = {row: ngram_features(row[1]).tolist() for row in rows}
+    counts = [Counter(f for row in rows if row[3] == lang for f in features[row]) for lang in langs]
+    code = codewords(3)
+
+    def margin(row: tuple, bit: int) -> float:
+        def log_share(feature: int, side: int) -> float:
+            shares = np.array([own[feature] / own.total() for own in counts])
+            return math.log(0.99 * shares[code[:, bit] == side].mean() + 0.01 * shares.mean())
+
+        odds = sum(log_share(feature, 1) - log_share(feature, -1) for feature in features[row])
+        return odds / math.sqrt(len(features[row]))
+
+    margins = {row: np.array([margin(row, bit) for bit in range(3)]) for row in rows}
+    right = [
+        1 + sum(margins[row] * word > 0 for row in rows if row[3] == lang)
+        for lang, word in zip(langs, code)
+    ]
+    docs = documents(spark, rows)
+    for found in fit_language_model(docs).identify(docs).collect():
+        losses = (np.log1p(np.exp(-word * margins[found[:4]])) for word in code)
+        belief = [math.exp(-np.average(loss, weights=own)) for loss, own in zip(losses, right)]
+        assert found.lang_pred == langs[np.argmax(belief)]
+        assert found.score == pytest.approx(max(belief) / sum(belief), abs=1e-5)
