@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tenorwise.functions.arrow import to_lists, to_vectors
 from tenorwise.llm.batches import sequence_hashes
 from tenorwise.llm.bucket_links import linked_classes
-from tenorwise.llm.frames import carried, document_key, restored, staged, staged_result
-from tenorwise.llm.shingle_weights import shingle_vectors, with_mass
+from tenorwise.llm.frames import KEY, carried, document_key, restored, staged, staged_result
+from tenorwise.llm.shingle_weights import shingle_vectors
 from tenorwise.llm.weighted_minhash import weighted_samples
 from tenorwise.plans.joins import Lookup
 
@@ -49,7 +49,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     ``class_id`` is the least ``doc_id`` of the class, and ``class_size`` its number of rows. Every
     row but those of that ``doc_id`` and its text is a duplicate; null ids come last, and equal ids
     go by a digest of the text. A text without words, such as an empty one, matches only its exact
-    copies. A null text matches nothing, and is a class of one.
+    copies. A null text matches nothing, and is a class of one. A very long text is shingled whole
+    in one task, which needs some 20 times its size in memory.
     """
     classes = staged_result(docs.sparkSession, lambda: _classes(docs, similarity))
     rows = Lookup(classes, ["digest"]).join_to(carried(docs, _digest(), "doc_id"), "doc_id", "left")
@@ -66,8 +67,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The rows of ``docs`` that are no duplicates, and only one of each ``doc_id`` and text."""
     rows = docs.select(F.struct("*").alias("original"), "doc_id", "text")
     leaders = near_duplicate_classes(rows, similarity).where(~F.col("is_duplicate"))
-    one = F.min_by("original", F.xxhash64(F.to_json("original"))).alias("row")
-    return restored(leaders.groupBy(*document_key()).agg(one))
+    kept = leaders.select(F.col("original").alias("row"), *document_key())
+    repeated = Lookup(docs.groupBy(*document_key()).count().where(F.col("count") > 1), KEY)
+    if repeated.is_empty:
+        return restored(kept)
+    one = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+    chosen = repeated.matching(kept, spread_by="key_id").groupBy(*KEY).agg(one)
+    return restored(repeated.join_to(kept, "key_id", "left_anti").unionByName(chosen))
 
 
 def _digest() -> Column:
@@ -83,7 +89,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.first("text").alias("text"), F.min("doc_id").alias("id"), F.count("*").alias("rows"))
     )
     text_id = F.monotonically_increasing_id()
-    texts = staged(with_mass(distinct, width).withColumn("text_id", text_id))
+    texts = staged(distinct.withColumns({"text_id": text_id, "bytes": F.octet_length("text")}))
     vectors = staged_result(docs.sparkSession, lambda: shingle_vectors(texts, width, threshold))
     components = linked_classes(staged(_banded(vectors, similarity)), threshold)
 

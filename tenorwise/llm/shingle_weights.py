@@ -6,6 +6,10 @@ small changes a million times from losing its weight against the few words that
 
 There are about as many shingles as words. They travel as arrays, one per hash bucket and piece of
 the input, which takes half the disk that rows would. The number of buckets grows with the corpus.
+
+Each text is shingled once. A shingle that a piece has in only one text goes to its bucket with that
+text, where it is counted and answered in one step. Of any other, only the piece's tally goes there,
+so no shingle is hot. Its entries are set aside, and get their frequencies in a second, small step.
 """
 
 import string
@@ -15,8 +19,9 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tenorwise.functions.arrow import split_lists
 from tenorwise.llm.batches import (
@@ -34,9 +39,14 @@ from tenorwise.plans.sizing import spread
 BUCKET_SHINGLES = 1_500_000
 
 _NO_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-_COUNTED = "bucket long, shingles array<long>, counts array<long>"
-_PLACED = "bucket long, shingles array<long>, counts array<int>, texts array<long>"
-_SHARED = "bucket long, texts array<long>, shingles array<long>, tf array<int>, df array<long>"
+_BYTES_PER_WORD = 6
+
+# A packet fills the arrays that its kind needs. A tally of so many texts is a negative text id.
+_PACKET = pa.schema(
+    {"kind": pa.string(), "bucket": pa.int64()}
+    | {name: pa.list_(pa.int64()) for name in ("texts", "shingles", "df")}
+    | {"tf": pa.list_(pa.int32()), "masses": pa.list_(pa.float64())}
+)
 _VECTORS = (
     "text_id long, digest binary, shingles array<long>, weights array<double>, shared double,"
     " private double"
@@ -68,118 +78,129 @@ def rarity_weight(df: np.ndarray | int, texts: int) -> np.ndarray:
     return 1 + np.log1p(np.log(texts / df))
 
 
-def with_mass(texts: DataFrame, width: int) -> DataFrame:
-    """Add ``mass``, the sum of the term weights of the shingles of ``text``."""
-
-    @F.arrow_udf("double")
-    def term_mass(texts: pa.Array) -> pa.Array:
-        counts = (shingle_counts(text, width)[1] for text in text_strings(texts))
-        return pa.array([term_weight(tf).sum() for tf in counts], pa.float64())
-
-    return texts.withColumn("mass", term_mass("text"))
-
-
 def shingle_vectors(texts: DataFrame, width: int, min_shared: float) -> DataFrame:
     """The vectors of the texts that share at least ``min_shared`` of their weight with any others.
 
     No other text can reach a weighted Jaccard similarity of ``min_shared`` with anything.
 
     Args:
-        texts: a stored table of distinct texts, with ``text_id``, ``digest``, ``text``, ``mass``.
+        texts: a stored table of distinct texts, with ``text_id``, ``digest``, ``text``, ``bytes``.
 
     Returns:
         ``text_id``, ``digest``, the ``shingles`` that another text has too, their ``weights``, the
         sum of those as ``shared``, and the total weight of its other shingles as ``private``.
     """
-    count, mass = texts.agg(F.count("*"), F.sum("mass")).first()
+    count, size = texts.agg(F.count("*"), F.sum("bytes")).first()
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    buckets = int(mass or 0) // BUCKET_SHINGLES + cores
-    shared = _shared_shingles(texts.select("text_id", "text"), width, buckets)
-    owners = texts.select("text_id", "digest", "mass", (F.col("text_id") % buckets).alias("bucket"))
+    buckets = (size or 0) // (_BYTES_PER_WORD * BUCKET_SHINGLES) + cores
+    schema, kind = from_arrow_schema(_PACKET), F.col("kind")
+
+    sent = texts.select("text_id", "text").mapInArrow(partial(_pack, width, buckets), schema)
+    anywhere = F.pmod(F.hash("bucket", F.get("texts", 0)), buckets)
+    route = F.when(kind == "counted", F.col("bucket")).otherwise(anywhere)
+    routed = sent.withColumn("route", route)
+    packets = staged(
+        spread(routed, "route").groupBy("route").applyInArrow(lambda p: _count(p, buckets), schema)
+    )
+    paired = _paired_by_bucket(packets)
+    late = staged(paired.applyInArrow(lambda aside, known: _answer(aside, known, buckets), schema))
+    shared = packets.where(kind == "shared").union(late)
+
+    each_mass = F.inline(F.arrays_zip("texts", "masses"))
+    masses = packets.where(kind == "masses").select("bucket", each_mass)
+    digests = texts.select("text_id", "digest").hint("merge")
+    owners = masses.toDF("bucket", "text_id", "mass").join(digests, "text_id")
     shared, owners = (spread(side, "bucket").groupBy("bucket") for side in (shared, owners))
     return shared.cogroup(owners).applyInArrow(
         lambda entries, texts: _assemble(entries, texts, count, min_shared), _VECTORS
     )
 
 
-def _shared_shingles(texts: DataFrame, width: int, buckets: int) -> DataFrame:
-    """Count all shingles, and deal those that several texts have back out by text."""
-    frequencies = staged(
-        spread(texts.mapInArrow(partial(_tally, width=width, buckets=buckets), _COUNTED), "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_recurring, f"{_COUNTED}, load long")
-    )
-    # A bucket with very common shingles is split, and each part gets the bucket's frequencies.
-    salts = F.ceil(F.col("load") / (2 * BUCKET_SHINGLES))
-    loads = Lookup(frequencies.select("bucket", "load"), ["bucket"])
-    placed = texts.mapInArrow(partial(_place, width=width, buckets=buckets), _PLACED)
+def _paired_by_bucket(packets: DataFrame) -> PandasCogroupedOps:
+    """The entries that were set aside, beside their frequencies. A crowded bucket is split."""
+    aside, known = (packets.where(F.col("kind") == kind) for kind in ("aside", "frequencies"))
+    salts = F.ceil(F.sum(F.array_size("texts")) / BUCKET_SHINGLES).alias("salts")
+    loads = Lookup(aside.groupBy("bucket").agg(salts), ["bucket"])
     sides = (
-        loads.join_to(placed, None).withColumn("salt", F.pmod(F.hash(F.get("texts", 0)), salts)),
-        frequencies.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+        loads.join_to(aside, None).withColumn("salt", F.pmod(F.hash(F.get("texts", 0)), "salts")),
+        staged(loads.join_to(known, None)).selectExpr("*", "explode(sequence(0, salts - 1)) salt"),
     )
-    asked, known = (spread(side, "bucket", "salt").groupBy("bucket", "salt") for side in sides)
-    return staged(asked.cogroup(known).applyInArrow(lambda a, k: _look_up(a, k, buckets), _SHARED))
-
-
-def _entries(piece: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The shingle, its count and the ``text_id``, for each distinct shingle of each text."""
-    shingles, counts = zip(*(shingle_counts(text, width) for text in text_strings(piece["text"])))
-    texts = np.repeat(piece["text_id"].to_numpy(), [len(own) for own in shingles])
-    return np.concatenate(shingles), np.concatenate(counts), texts
+    asked, answers = (spread(side, "bucket", "salt").groupBy("bucket", "salt") for side in sides)
+    return asked.cogroup(answers)
 
 
-def _by_bucket(by: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket of the numbers ``by``, with its entries in their given order."""
+def _packets(kind: str, by: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.Table:
+    """One packet per bucket of the numbers ``by``, with its entries in their given order."""
     bucket = (by.view(np.uint64) % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     firsts = run_starts(bucket[order])
     sizes = np.diff(firsts, append=len(order))
-    lists = {name: split_lists(pa.array(values[order]), sizes) for name, values in columns.items()}
-    return pa.record_batch({"bucket": bucket[order[firsts]].astype(np.int64)} | lists)
+    filled = {name: split_lists(pa.array(values[order]), sizes) for name, values in columns.items()}
+    filled |= {"kind": pa.repeat(kind, len(sizes)), "bucket": bucket[order[firsts]]}
+    unused = {field.name: pa.nulls(len(sizes), field.type) for field in _PACKET}
+    return pa.table(unused | filled, _PACKET)
 
 
-def _tally(batches: Batches, width: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches):
-        shingles, counts = np.unique_counts(_entries(piece, width)[0])
-        yield _by_bucket(shingles, buckets, shingles=shingles, counts=counts)
-
+def _unpacked(packets: pa.Table, *names: str) -> Iterator[np.ndarray]:
+    return (pc.list_flatten(packets[name]).to_numpy() for name in names)
 
-def _place(batches: Batches, width: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches):
-        shingles, counts, texts = _entries(piece, width)
-        yield _by_bucket(shingles, buckets, shingles=shingles, counts=counts, texts=texts)
 
-
-def _recurring(tallies: pa.Table) -> pa.Table:
-    """A bucket's shingles that are in several texts, and its ``load`` of entries in all."""
-    shingles, counts = (pc.list_flatten(tallies[n]).to_numpy() for n in ("shingles", "counts"))
+def _runs(shingles: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each entry, the total of ``weights`` over its shingle; and one entry of each shingle."""
     order = np.argsort(shingles)
     firsts = run_starts(shingles[order])
-    totals = np.add.reduceat(counts[order], firsts)
-    recurs = totals > 1
-    return pa.table(
-        {
-            "bucket": tallies["bucket"][:1],
-            "shingles": split_lists(pa.array(shingles[order[firsts[recurs]]]), [recurs.sum()]),
-            "counts": split_lists(pa.array(totals[recurs]), [recurs.sum()]),
-            "load": [int(totals.sum())],
-        }
+    totals = np.empty(len(order), np.int64)
+    sums = np.add.reduceat(weights[order], firsts)
+    totals[order] = np.repeat(sums, np.diff(firsts, append=len(order)))
+    return totals, order[firsts]
+
+
+def _pack(width: int, buckets: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Shingle each piece into entries and tallies to be counted, entries set aside, and masses."""
+    for piece in pieces(batches):
+        owners = piece["text_id"].to_numpy()
+        distinct, counts = zip(*(shingle_counts(t, width) for t in text_strings(piece["text"])))
+        masses = np.array([term_weight(tf).sum() for tf in counts])
+        texts = np.repeat(owners, list(map(len, distinct)))
+        shingles, tf = np.concatenate(distinct), np.concatenate(counts)
+        tallies, once = _runs(shingles, np.ones(len(texts), np.int64))
+        entries = {"texts": texts, "shingles": shingles, "tf": tf}
+        counted = entries | {"texts": np.where(tallies > 1, -tallies, texts)}
+        kinds = ("counted", counted, np.sort(once)), ("aside", entries, tallies > 1)
+        for kind, columns, chosen in kinds:
+            picked = {name: values[chosen] for name, values in columns.items()}
+            yield from _packets(kind, picked["shingles"], buckets, **picked).to_batches()
+        yield from _packets("masses", owners, buckets, texts=owners, masses=masses).to_batches()
+
+
+def _count(packets: pa.Table, buckets: int) -> pa.Table:
+    """Count one bucket: its shared entries by bucket of texts, and its tallied frequencies."""
+    is_counted = pc.field("kind") == "counted"
+    texts, shingles, tf = _unpacked(packets.filter(is_counted), "texts", "shingles", "tf")
+    df, _ = _runs(shingles, np.maximum(-texts, 1))
+    tallied, places = np.unique(shingles[texts < 0], return_index=True)
+    entries = {"texts": texts, "shingles": shingles, "tf": tf, "df": df}
+    shared = {name: values[(texts >= 0) & (df > 1)] for name, values in entries.items()}
+    return pa.concat_tables(
+        [
+            _packets("shared", shared["texts"], buckets, **shared),
+            _packets("frequencies", tallied, buckets, shingles=tallied, df=df[texts < 0][places]),
+            packets.filter(~is_counted).select(_PACKET.names).cast(_PACKET),
+        ]
     )
 
 
-def _look_up(asked: pa.Table, known: pa.Table, buckets: int) -> pa.Table:
-    """The entries of one bucket whose shingles recur, with their ``df``, by bucket of texts."""
-    shingles, tf, texts = (pc.list_flatten(asked[name]) for name in ("shingles", "counts", "texts"))
-    places = pc.index_in(shingles, pc.list_flatten(known["shingles"]).combine_chunks())
-    df = pc.list_flatten(known["counts"]).to_numpy()[places.drop_null().to_numpy()]
-    shingles, tf, texts = (c.filter(places.is_valid()).to_numpy() for c in (shingles, tf, texts))
-    return pa.table(_by_bucket(texts, buckets, texts=texts, shingles=shingles, tf=tf, df=df))
+def _answer(aside: pa.Table, known: pa.Table, buckets: int) -> pa.Table:
+    """The entries that one bucket set ``aside`` with their ``df``, by bucket of texts."""
+    texts, shingles, tf = _unpacked(aside, "texts", "shingles", "tf")
+    tallied, frequencies = _unpacked(known, "shingles", "df")
+    df = frequencies[np.searchsorted(tallied, shingles)]
+    return _packets("shared", texts, buckets, texts=texts, shingles=shingles, tf=tf, df=df)
 
 
 def _assemble(entries: pa.Table, texts: pa.Table, count: int, min_shared: float) -> pa.Table:
     """The vectors of one bucket of the ``count`` texts, from its shared entries."""
-    names = "texts", "shingles", "tf", "df"
-    owners, shingles, tf, df = (pc.list_flatten(entries[name]).to_numpy() for name in names)
+    owners, shingles, tf, df = _unpacked(entries, "texts", "shingles", "tf", "df")
     masses = term_weight(tf)
     weights = masses * rarity_weight(df, count)
     texts = texts.sort_by("text_id")

@@ -2,13 +2,15 @@
 
 import math
 import random
-from collections import Counter
+import re
+import string
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from tenorwise.llm import bucket_links, shingle_weights
+from tenorwise.llm import bucket_links, queries, shingle_weights
 from tenorwise.llm.components import connected_components
 from tenorwise.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tenorwise.llm.weighted_minhash import weighted_samples
@@ -22,16 +24,19 @@ def edited(text: list[str], seed: int, edits: int) -> list[str]:
     return text
 
 
-def brute_force(texts: list[list[str]]) -> list[int]:
+def weighted_shingles(texts: list[list[str]]) -> list[Counter]:
     counts = {tuple(text): Counter(zip(*(text[step:] for step in range(5)))) for text in texts}
     df = Counter(shingle for shingles in counts.values() for shingle in shingles)
     idf = {shingle: 1 + math.log1p(math.log(len(counts) / n)) for shingle, n in df.items()}
-    vectors = [
+    return [
         Counter({s: (1 + math.log(tf)) * idf[s] for s, tf in counts[tuple(text)].items()})
         for text in texts
     ]
+
+
+def brute_force(texts: list[list[str]]) -> list[int]:
     classes = list(range(len(texts)))
-    for (i, a), (j, b) in combinations(enumerate(vectors), 2):
+    for (i, a), (j, b) in combinations(enumerate(weighted_shingles(texts)), 2):
         if classes[i] != classes[j] and (a & b).total() >= 0.8 * (a | b).total():
             low, high = sorted((classes[i], classes[j]))
             classes = [low if label == high else label for label in classes]
@@ -124,3 +129,22 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert sorted(Counter((node < 1000, label) for node, label in found).values()) == [301, 1000]
     assert len({label for _, label in found}) == 2
+
+
+def test_recall_on_the_sample_documents(sample):
+    docs = queries.read_table(sample.spark, sample.tables.folder, "documents")
+    classes = {row.text: row.class_id for row in near_duplicate_classes(docs).collect()}
+    word = re.compile(rf"[^\s{re.escape(string.punctuation)}]+", re.ASCII)
+    split = [word.findall(text.lower()) for text in classes]
+    vectors = dict(zip(classes, weighted_shingles(split)))
+    holders = defaultdict(list)
+    for text, vector in vectors.items():
+        for shingle in vector:
+            holders[shingle].append(text)
+    pairs = {pair for texts in set(map(tuple, holders.values())) for pair in combinations(texts, 2)}
+    linked = [
+        classes[a] == classes[b]
+        for a, b in pairs
+        if (vectors[a] & vectors[b]).total() >= 0.8 * (vectors[a] | vectors[b]).total()
+    ]
+    assert linked and sum(linked) >= 0.9 * len(linked)
