@@ -13,21 +13,25 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = 13,
     min_hit_pct: float = 5,
+    slop: int = 0,
 ) -> DataFrame:
     """Report, for each row of ``corpus``, what it shares with the items of ``benchmark``.
 
     Every ``window`` consecutive words of an item's ``text`` are searched as an exact phrase, and a
     shorter item is searched whole. A document's word is hit if it lies inside any occurrence.
     Null and empty texts have no words. An ``item_id`` that repeats is listed once, and an item
-    without one hits words but is not listed. Other columns of both tables are ignored.
+    without one hits words but is not listed. Other columns of both tables are ignored. A very long
+    text is split in one task, which needs some ten times its size in memory.
 
     Args:
         corpus: documents, or an index of them that is kept for several benchmarks.
+        slop: how far each word of a window may be out of place in a near match.
 
     Returns:
         The document's key, ``doc_id``, ``n_words``, ``n_hit``, the hit ``spans`` as word positions
         (``start`` from 0, ``end`` exclusive), ``item_ids`` as sorted strings, and ``contaminated``:
-        whether any words, and at least ``min_hit_pct`` percent of them, are hit.
+        whether any words, and at least ``min_hit_pct`` percent of them, are hit. ``n_near_matches``
+        counts the inexact occurrences of windows, which hit no word.
     """
     if window < 1:
         raise ValueError("a window must have at least one word")
@@ -35,7 +39,9 @@ def find_contamination(
     def report() -> DataFrame:
         index = corpus if isinstance(corpus, PhraseIndex) else PhraseIndex.build(corpus)
         phrases, items = _windows(benchmark, window)
-        matches = index.search(phrases)
+        found = index.search(phrases, slop)
+        matches = found.where("distance = 0")
+        near = found.where("distance > 0").groupBy(*KEY).count()
         quoted = (
             Lookup(items, ["phrase_id"])
             .join_to(matches.select(*KEY, "phrase_id").distinct(), "key_hash", count_on=matches)
@@ -44,11 +50,13 @@ def find_contamination(
         )
         n_hit = F.coalesce("n_hit", F.lit(0))
         hits = _hit_spans(matches).join(quoted.hint("merge"), KEY)
-        return index.documents.join(hits.hint("merge"), KEY, "left").withColumns(
+        hits = hits.join(near.withColumnRenamed("count", "n_near_matches"), KEY, "full")
+        return index.documents.drop("words").join(hits.hint("merge"), KEY, "left").withColumns(
             {
                 "n_hit": n_hit,
                 "spans": F.coalesce("spans", F.array()),
                 "item_ids": F.coalesce("item_ids", F.array()),
+                "n_near_matches": F.coalesce("n_near_matches", F.lit(0)),
                 "contaminated": (n_hit > 0) & (n_hit * 100 >= F.col("n_words") * min_hit_pct),
             }
         )

@@ -1,8 +1,10 @@
 """A positional inverted index over a corpus, with exact phrase and proximity search.
 
-The index is partitioned by document: each task inverts some documents into one segment, in which
-the postings of a term lie together. So texts are shuffled but postings never are, and the list of
-a very common term is spread over all segments. Only DataFrame functions are used.
+The index is partitioned by document: each task inverts its documents into one segment, so neither
+texts nor postings are shuffled, and the list of a very common term is spread over all segments.
+Within a segment, lists lie in buckets that are sorted from rare terms to common ones. A search
+reads only the buckets of each phrase's two rarest terms and intersects those lists. It then checks
+the few candidates against their documents' terms. Only DataFrame functions are used.
 """
 
 import string
@@ -14,20 +16,21 @@ from pyspark.sql import functions as F
 
 from tenorwise.llm.frames import KEY, document_key, possible_matches, staged, staged_result
 from tenorwise.plans.joins import Lookup
-from tenorwise.plans.sizing import task_count
+from tenorwise.sources.folders import scratch_folder
 
 # ASCII letters and digits, and everything beyond ASCII.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-# Posted after each document's last term, so that its position is the document's length.
-END_OF_DOCUMENT = ""
+# A term is common if it is one in so many words. There cannot be more common terms than that,
+# which bounds their broadcast. Each doubling of a common term's share puts it in a higher band.
+COMMON_TERMS = 1 << 18
 
-# Sorting postings takes twenty times the memory of their text, so segments are cut finer than the
-# session's usual partitions.
-SEGMENT_BYTES = 4 << 20
-SEGMENTS_PER_PARTITION = 8
+# A list's key is its band, followed by bits of its term's hash. The leading bits are its bucket.
+_HASH_BITS = 58
+_BUCKET_BITS = 10
 
-_CANDIDATE = [*KEY, "phrase_id", "length", "start"]
+_LIST = ["list_key"]
+_LIST_IN_DOCUMENT = ["list_key", "key_hash"]
 
 
 def terms_of(text: Column) -> Column:
@@ -45,39 +48,59 @@ def _folded(word: Column) -> Column:
     return F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(translated)
 
 
+def _bucket() -> Column:
+    return F.shiftright("list_key", _HASH_BITS - _BUCKET_BITS).cast("int").alias("bucket")
+
+
 @dataclass(frozen=True)
 class PhraseIndex:
-    """Stored ``postings``: a ``term``, its document's key and its ``position`` there, from 0."""
+    """Three stored tables.
 
+    Attributes:
+        documents: the key, ``doc_id``, ``n_words`` and space-joined ``words`` of every row.
+        dictionary: the ``count`` and the ``list_key`` of each ``term_hash``.
+        postings: a ``list_key``, its ``bucket``, a document's ``key_hash`` and a ``position``
+            there, from 0.
+    """
+
+    documents: DataFrame
+    dictionary: DataFrame
     postings: DataFrame
 
     @classmethod
     def build(cls, docs: DataFrame, folder: str | None = None) -> Self:
         """Index every term of ``docs`` in a new ``folder``, by default a scratch one."""
-        (size,) = docs.agg(F.sum(F.octet_length("text"))).first()
-        finest = SEGMENTS_PER_PARTITION * task_count(docs.sparkSession)
-        words = F.array_append(_words(F.col("text")), END_OF_DOCUMENT)
-        ends = F.col("word") == END_OF_DOCUMENT
+        folder = folder or scratch_folder(docs.sparkSession)
+        split = docs.select(*document_key(), "doc_id", terms_of(F.col("text")).alias("terms"))
+        joined = "bigint(size(terms)) AS n_words", "array_join(terms, ' ') AS words"
+        documents = staged(split.selectExpr(*KEY, "doc_id", *joined), f"{folder}/documents")
+        (total,) = documents.agg(F.sum("n_words")).first()
+        occurrences = (
+            documents.where(F.col("n_words") > 0)
+            .select("key_hash", F.posexplode(F.split("words", " ")).alias("position", "term"))
+            .select(F.xxhash64("term").alias("term_hash"), "key_hash", "position")
+        )
+
+        doublings = F.floor(F.log2(F.col("count") / (total or 1) * COMMON_TERMS))
+        band = F.shiftleft(F.coalesce("band", F.lit(0)), _HASH_BITS)
+        list_key = (band + F.shiftrightunsigned("term_hash", 64 - _HASH_BITS)).alias("list_key")
+        counts = occurrences.groupBy("term_hash").count()
+        banded = counts.withColumn("band", F.greatest(doublings + 1, F.lit(0)))
+        dictionary = staged(banded.select("*", list_key), f"{folder}/dictionary")
+        common = dictionary.where(F.col("band") > 0).select("term_hash", "band")
         postings = (
-            docs.select(*document_key(), "doc_id", "text")
-            .repartition(min((size or 0) // SEGMENT_BYTES + 1, finest))
-            .select(*KEY, "doc_id", F.posexplode(words).alias("position", "word"))
-            .withColumns({"term": _folded(F.col("word")), "doc_id": F.when(ends, F.col("doc_id"))})
-            .select("term", *KEY, "position", "doc_id")
+            occurrences.join(F.broadcast(common), "term_hash", "left")
+            .select(list_key, "key_hash", "position")
+            .sortWithinPartitions("list_key")
+            .select("*", _bucket())
         )
-        # One fixed-width key lets Spark use its radix sort.
-        return cls(staged(postings.sortWithinPartitions(F.hash("term")), folder))
+        return cls(documents, dictionary, staged(postings, f"{folder}/postings"))
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self:
         """The index that was built in ``folder``."""
-        return cls(spark.read.parquet(folder))
-
-    @property
-    def documents(self) -> DataFrame:
-        """The key, ``doc_id`` and ``n_words`` of every indexed row."""
-        ends = self.postings.where(F.col("term") == END_OF_DOCUMENT)
-        return ends.select(*KEY, "doc_id", F.col("position").cast("long").alias("n_words"))
+        names = "documents", "dictionary", "postings"
+        return cls(*(spark.read.parquet(f"{folder}/{name}") for name in names))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Every occurrence of ``phrases``, which have a unique ``phrase_id`` and their ``terms``.
@@ -93,65 +116,81 @@ class PhraseIndex:
         """
         if slop < 0:
             raise ValueError("slop must not be negative")
+        asked = phrases.where(F.col("phrase_id").isNotNull()).select("phrase_id", "terms")
 
         def occurrences() -> DataFrame:
-            terms, rarity = self._by_rarity(phrases), F.col("rarity")
-            candidates = self._proposals(terms.where(rarity == 1))
-            # The second list removes nearly all chance hits before the long lists are read.
-            candidates = self._intersect(candidates, terms.where(rarity == 2), slop)
-            candidates = self._intersect(candidates, terms.where(rarity > 2), slop)
-            return candidates
+            return self._confirmed(staged(self._intersect(self._rarest(asked), slop)), asked, slop)
 
         return staged_result(phrases.sparkSession, occurrences)
 
-    def _by_rarity(self, phrases: DataFrame) -> DataFrame:
-        """One row per term of a phrase, with its ``offset`` and its ``rarity`` from 1."""
-        terms = phrases.where(F.col("phrase_id").isNotNull()).select(
-            "phrase_id",
-            F.array_size("terms").alias("length"),
-            F.posexplode("terms").alias("offset", "term"),
-        )
-        frequencies = possible_matches(self.postings, terms, ["term"]).groupBy("term").count()
-        counted = Lookup(frequencies, ["term"]).join_to(terms, "phrase_id", "left")
+    def lists_of(self, terms: DataFrame) -> DataFrame:
+        """The postings in the buckets of the ``list_key`` of ``terms``. Parquet skips the rest."""
+        buckets = terms.select(_bucket()).dropna()
+        bands = buckets.groupBy(F.shiftright("bucket", _BUCKET_BITS)).agg(F.collect_set("bucket"))
+        tests = (f"bucket IN ({', '.join(map(str, wanted))})" for _, wanted in bands.collect())
+        return self.postings.where(" OR ".join(["false", *tests])).drop("bucket")
+
+    def _rarest(self, phrases: DataFrame) -> DataFrame:
+        """The two rarest terms of each phrase, as a ``pair``. A lone term stands twice."""
+        terms = phrases.select(
+            "phrase_id", F.posexplode("terms").alias("offset", "term")
+        ).withColumn("term_hash", F.xxhash64("term"))
+        known = Lookup(possible_matches(self.dictionary, terms, ["term_hash"]), ["term_hash"])
         rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
-        return staged(counted.withColumn("rarity", F.row_number().over(rarest_first)))
+        term = F.struct("list_key", "offset")
+        return staged(
+            known.join_to(terms, "phrase_id", "left")
+            .select(
+                "phrase_id",
+                F.row_number().over(rarest_first).alias("rarity"),
+                F.array(term, F.coalesce(F.lead(term).over(rarest_first), term)).alias("pair"),
+            )
+            .where("rarity = 1 AND pair[0].list_key IS NOT NULL")
+        )
 
-    def _proposals(self, leaders: DataFrame) -> DataFrame:
-        leaders = Lookup(leaders.select("term", "phrase_id", "length", "offset"), ["term"])
-        lists = staged(possible_matches(self.postings.drop("doc_id"), leaders.rows, ["term"]))
+    def _intersect(self, rarest: DataFrame, slop: int) -> DataFrame:
+        """The starts on which the offset-adjusted lists of both terms agree."""
+        both = rarest.select(F.inline("pair"))
+        lists = staged(possible_matches(self.lists_of(both), both, _LIST))
+        first = Lookup(rarest.withColumn("list_key", F.expr("pair[0].list_key")), _LIST)
+        leading = staged(possible_matches(lists, first.rows, _LIST))
+        wanted = staged(
+            first.join_to(leading, spread_by="key_hash").selectExpr(
+                "key_hash",
+                "phrase_id",
+                "position - pair[0].offset AS start",
+                "pair[1].list_key AS list_key",
+                "start + pair[1].offset AS place",
+            )
+        )
+        nearby = staged(possible_matches(lists, wanted, _LIST_IN_DOCUMENT).distinct())
         return (
-            leaders.join_to(lists, spread_by="key_hash")
-            .withColumn("start", F.col("position") - F.col("offset"))
-            .select(*_CANDIDATE, F.lit(0).alias("distance"))
+            possible_matches(wanted, nearby, _LIST_IN_DOCUMENT)
+            .distinct()
+            .withColumn("position", F.expr(f"explode(sequence(place - {slop}, place + {slop}))"))
+            .join(nearby.hint("merge"), [*_LIST_IN_DOCUMENT, "position"], "left_semi")
+            .select("key_hash", "phrase_id", "start")
             .distinct()
         )
 
-    def _intersect(self, candidates: DataFrame, terms: DataFrame, slop: int) -> DataFrame:
-        """The ``candidates`` that the offset-adjusted lists of all ``terms`` confirm."""
-        needs = terms.groupBy("phrase_id").agg(
-            F.collect_list(F.struct("term", "offset")).alias("needs")
-        )
-        candidates = staged(
-            Lookup(needs, ["phrase_id"]).join_to(staged(candidates), "key_hash", "left")
-        )
-        wanted = (
-            candidates.select(*_CANDIDATE, F.inline("needs"))
-            .withColumn("drift", F.explode(F.sequence(F.lit(-slop), F.lit(slop))))
-            .withColumn("position", F.col("start") + F.col("offset") + F.col("drift"))
-        )
-        nearby = possible_matches(self.postings, wanted, ["key_hash", "position"])
-        found = (
-            wanted.join(nearby.hint("merge"), [*KEY, "position", "term"])
-            .groupBy(*_CANDIDATE, "offset")
-            .agg(F.min(F.abs("drift")).alias("distance"))
-            .select(*_CANDIDATE, "distance", F.lit(-1).alias("missing"))
+    def _confirmed(self, candidates: DataFrame, phrases: DataFrame, slop: int) -> DataFrame:
+        """The ``candidates`` that have all terms. Only documents with one are moved."""
+        asked = (
+            Lookup(phrases, ["phrase_id"])
+            .join_to(candidates, spread_by="key_hash")
+            .groupBy("key_hash")
+            .agg(F.collect_list(F.struct("phrase_id", "start", "terms")).alias("asked"))
         )
-        needed = F.coalesce(F.array_size("needs"), F.lit(0)).alias("missing")
+        texts = possible_matches(self.documents.select(*KEY, "words"), candidates, ["key_hash"])
+        drift = f"""array_min(transform(sequence(-{slop}, {slop}),
+            step -> if(get(words, one.start + offset + step) = term, abs(step), NULL)))"""
+        distance = f"reduce(transform(one.terms, (term, offset) -> {drift}), 0L, (a, b) -> a + b)"
+        judged = f"one.phrase_id, size(one.terms), one.start, {distance}"
         return (
-            candidates.select(*_CANDIDATE, "distance", needed)
-            .unionByName(found)
-            .groupBy(*_CANDIDATE)
-            .agg(F.sum("distance").alias("distance"), F.sum("missing").alias("missing"))
-            .where(F.col("missing") == 0)
-            .drop("missing")
+            texts.distinct()
+            .withColumn("words", F.split("words", " "))
+            .join(asked.hint("merge"), "key_hash")
+            .selectExpr(*KEY, f"inline(transform(asked, one -> struct({judged})))")
+            .toDF(*KEY, "phrase_id", "length", "start", "distance")
+            .where(F.col("distance").isNotNull())
         )

@@ -52,13 +52,14 @@ def stratified_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word windows of the benchmark, and from where."""
     docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
-    return find_contamination(docs, benchmark, window=13, min_hit_pct=5).select(
+    return find_contamination(docs, benchmark, window=13, min_hit_pct=5, slop=1).select(
         "doc_id",
         "n_words",
         "n_hit",
         F.array_size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
+        "n_near_matches",
     )
 
 

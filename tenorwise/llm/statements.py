@@ -40,10 +40,30 @@ WITH texts AS (
     SELECT doc_id, count(DISTINCT word) AS hit, count(DISTINCT item_id) AS items,
            string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS listed
     FROM hit_words GROUP BY doc_id
+), places AS (
+    SELECT doc_id, unnest(words) AS term, generate_subscripts(words, 1) AS place
+    FROM split WHERE doc_id IS NOT NULL
+), terms AS (
+    SELECT phrase, width, unnest(string_split(phrase, ' ')) AS term, unnest(range(width)) AS step
+    FROM (SELECT DISTINCT phrase, width FROM windows WHERE doc_id IS NULL)
+), rarest AS (
+    FROM terms LEFT JOIN (SELECT term, count(*) AS n FROM places GROUP BY term) USING (term)
+    QUALIFY row_number() OVER (PARTITION BY phrase ORDER BY n NULLS FIRST, step) = 1
+), sought AS (
+    SELECT doc_id, phrase, t.width, place - r.step AS start, t.term, t.step,
+           unnest([-1, 0, 1]) AS drift
+    FROM rarest r JOIN places USING (term) JOIN terms t USING (phrase)
+), drifts AS (
+    SELECT doc_id, phrase, width, start, step, min(abs(drift)) AS distance
+    FROM (SELECT *, start + step + drift AS place FROM sought) NATURAL JOIN places GROUP BY ALL
+), near AS (
+    SELECT doc_id FROM drifts GROUP BY doc_id, phrase, width, start
+    HAVING count(*) = width AND sum(distance) > 0
 )
 SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(items, 0) AS n_items,
        sha256(coalesce(listed, '')) AS items_sha256,
-       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated,
+       (SELECT count(*) FROM near WHERE near.doc_id = split.doc_id) AS n_near_matches
 FROM split LEFT JOIN hits USING (doc_id)
 WHERE doc_id IS NOT NULL
 """

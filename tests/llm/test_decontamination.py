@@ -70,3 +70,20 @@ def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), items).collect() == []
     (row,) = find_contamination(documents(spark, [(1, "a b")]), items.limit(0)).collect()
     assert (row.n_words, row.n_hit, row.contaminated) == (2, 0, False)
+
+
+def test_a_quote_with_an_inserted_word_is_a_near_match(spark):
+    item = words(1, 13)
+    texts = [item, [*item[:6], "very", *item[6:]], [*item[:6], "so", "very", *item[6:]]]
+    docs = documents(spark, [(n, " ".join(text)) for n, text in enumerate(texts)])
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    report = find_contamination(docs, items, slop=1).select("doc_id", "n_hit", "n_near_matches")
+    assert sorted(report.collect()) == [(0, 13, 0), (1, 0, 1), (2, 0, 0)]
+
+
+def test_the_list_of_a_rare_term_is_read_without_those_of_common_ones(spark):
+    index = PhraseIndex.build(documents(spark, [(1, f"{prose(0, 400_000, vocabulary=50)} rare")]))
+    rare = index.lists_of(index.dictionary.where("count = 1"))
+    assert [row.position for row in rare.collect()] == [400_000]
+    scan = rare._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000
