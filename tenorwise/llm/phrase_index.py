@@ -1,7 +1,7 @@
 """A positional inverted index over a corpus, with exact phrase and proximity search.
 
-The index is partitioned by document: each task inverts its documents into one segment, so neither
-texts nor postings are shuffled, and the list of a very common term is spread over all segments.
+The index is partitioned by document: each task inverts some documents into one segment. Texts are
+shuffled once but postings never, and the list of a very common term is spread over all segments.
 Within a segment, lists lie in buckets that are sorted from rare terms to common ones. A search
 reads only the buckets of each phrase's two rarest terms and intersects those lists. It then checks
 the few candidates against their documents' terms. Only DataFrame functions are used.
@@ -18,8 +18,11 @@ from tenorwise.llm.frames import KEY, document_key, possible_matches, staged, st
 from tenorwise.plans.joins import Lookup
 from tenorwise.sources.folders import scratch_folder
 
-# ASCII letters and digits, and everything beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Terms are made of ASCII letters and digits, and of everything beyond ASCII.
+_DELIMITERS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+
+# Sorting postings takes ten times the memory of their text, so a segment has only about so many.
+SEGMENT_POSTINGS = 750_000
 
 # A term is common if it is one in so many words. There cannot be more common terms than that,
 # which bounds their broadcast. Each doubling of a common term's share puts it in a higher band.
@@ -35,17 +38,21 @@ _LIST_IN_DOCUMENT = ["list_key", "key_hash"]
 
 def terms_of(text: Column) -> Column:
     """The terms of ``text`` in order, with A to Z in lower case. Null has none."""
-    return F.transform(_words(text), _folded)
+    return F.array_remove(F.split(_joined_terms(text), " "), "")
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TERM), 0)
+def _joined_terms(text: Column) -> Column:
+    spaced = F.translate(
+        F.coalesce(text, F.lit("")),
+        string.ascii_uppercase + _DELIMITERS,
+        string.ascii_lowercase + " " * len(_DELIMITERS),
+    )
+    return F.trim(F.regexp_replace(spaced, "  +", " "))
 
 
-def _folded(word: Column) -> Column:
-    """Lower only A to Z. ``lower`` is much faster, but would change other letters too."""
-    translated = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(translated)
+def _occurrences(texts: DataFrame) -> DataFrame:
+    terms = texts.select("key_hash", F.posexplode(F.split("words", " ")).alias("position", "term"))
+    return terms.select(F.xxhash64("term").alias("term_hash"), "key_hash", "position")
 
 
 def _bucket() -> Column:
@@ -71,25 +78,22 @@ class PhraseIndex:
     def build(cls, docs: DataFrame, folder: str | None = None) -> Self:
         """Index every term of ``docs`` in a new ``folder``, by default a scratch one."""
         folder = folder or scratch_folder(docs.sparkSession)
-        split = docs.select(*document_key(), "doc_id", terms_of(F.col("text")).alias("terms"))
-        joined = "bigint(size(terms)) AS n_words", "array_join(terms, ' ') AS words"
-        documents = staged(split.selectExpr(*KEY, "doc_id", *joined), f"{folder}/documents")
-        (total,) = documents.agg(F.sum("n_words")).first()
-        occurrences = (
-            documents.where(F.col("n_words") > 0)
-            .select("key_hash", F.posexplode(F.split("words", " ")).alias("position", "term"))
-            .select(F.xxhash64("term").alias("term_hash"), "key_hash", "position")
-        )
+        texts = docs.select(*document_key(), "doc_id", _joined_terms(F.col("text")).alias("words"))
+        n_words = "octet_length(words) - octet_length(replace(words, ' ')) + bigint(words <> '')"
+        documents = staged(texts.withColumn("n_words", F.expr(n_words)), f"{folder}/documents")
+        total = documents.agg(F.sum("n_words")).first()[0] or 1
+        filled = documents.where(F.col("n_words") > 0).select("key_hash", "words")
 
-        doublings = F.floor(F.log2(F.col("count") / (total or 1) * COMMON_TERMS))
+        doublings = F.floor(F.log2(F.col("count") / total * COMMON_TERMS))
         band = F.shiftleft(F.coalesce("band", F.lit(0)), _HASH_BITS)
         list_key = (band + F.shiftrightunsigned("term_hash", 64 - _HASH_BITS)).alias("list_key")
-        counts = occurrences.groupBy("term_hash").count()
+        counts = _occurrences(filled).groupBy("term_hash").count()
         banded = counts.withColumn("band", F.greatest(doublings + 1, F.lit(0)))
         dictionary = staged(banded.select("*", list_key), f"{folder}/dictionary")
         common = dictionary.where(F.col("band") > 0).select("term_hash", "band")
         postings = (
-            occurrences.join(F.broadcast(common), "term_hash", "left")
+            _occurrences(filled.repartition(total // SEGMENT_POSTINGS + 1))
+            .join(F.broadcast(common), "term_hash", "left")
             .select(list_key, "key_hash", "position")
             .sortWithinPartitions("list_key")
             .select("*", _bucket())
