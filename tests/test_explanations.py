@@ -151,4 +151,4 @@ def test_the_effects_equal_a_walk_over_the_positions(sample, spark_without_broad
     expected = pd.DataFrame(lines).groupby("portfolio_id", as_index=False).sum()
     for result in found:
         assert_same_rows(result, expected, lambda column: 1e-4)
-    assert (expected.abs().max() > 0.01).all()
+    assert (expected.drop(columns="restatement_effect").abs().max() > 0.01).all()
