@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenorwise.llm.frames import KEY, carried, document_key, restored, staged, staged_result
+from tenorwise.llm.frames import carried, restored, staged, staged_result
 from tenorwise.plans.joins import Lookup
 
 MAX_RATIO = 0.01
@@ -11,7 +11,6 @@ MIN_PAGES = 3
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 _BLANKS = " \t\r\f\v"
-_PAGE = ["host", *KEY]
 
 
 def host_of(url: Column) -> Column:
@@ -29,6 +28,9 @@ def drop_boilerplate_lines(
     every row is a page, repeated or not and with a text or not. Blank lines stay, and so does a
     line at exactly the ratio. A row without a host, or with a null text, is left as it is.
 
+    Each host's boilerplate is sent to its pages, so texts are shuffled only if all those lists are
+    too large to broadcast. A very long text costs one binary search per line.
+
     Args:
         host: the site of a row, such as ``host_of(col("url"))`` or ``col("source")``.
 
@@ -36,11 +38,18 @@ def drop_boilerplate_lines(
         ``docs`` with the shortened ``text``, its former ``n_lines`` (0 for null), ``n_dropped``,
         and ``dropped_lines``, which has their numbers from 0.
     """
-    pages = carried(docs, host.alias("host"), *document_key())
-    dropped = staged_result(docs.sparkSession, lambda: _dropped_lines(pages, max_ratio, min_pages))
-    marked = Lookup(dropped, _PAGE).join_to(pages, None, "left")
-    marked = marked.select(
-        "row", _lines().alias("lines"), F.coalesce("dropped", F.array()).alias("dropped")
+    if max_ratio <= 0:
+        raise ValueError("the boilerplate ratio must be positive")
+    pages = carried(docs, host.alias("host"), F.xxhash64("text").alias("text_hash"))
+    listed = staged_result(docs.sparkSession, lambda: _boilerplate(pages, max_ratio, min_pages))
+    hosts = Lookup(listed, ["host"], longest=F.max(F.array_size("boilerplate")))
+
+    def number_if_dropped(line: Column, number: Column) -> Column:
+        return F.when(_is_listed(line, hosts.metrics["longest"] or 1), number)
+
+    dropped = F.array_compact(F.transform(_line_digests(), number_if_dropped))
+    marked = hosts.join_to(pages, "text_hash", "left").select(
+        "row", _lines().alias("lines"), F.coalesce(dropped, F.array()).alias("dropped")
     )
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "dropped")
     return restored(
@@ -56,29 +65,39 @@ def _lines() -> Column:
     return F.split(F.col("row.text"), "\n")
 
 
-def _dropped_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """For each page with boilerplate, the numbers of the ``dropped`` lines."""
+def _line_digests() -> Column:
+    """A hash of each line without its blanks; null for a blank line."""
+    bare = F.transform(_lines(), lambda line: F.btrim(line, F.lit(_BLANKS)))
+    return F.transform(bare, lambda line: F.when(line != "", F.xxhash64(line)))
+
+
+def _is_listed(digest: Column, longest: int) -> Column:
+    """A binary search of the sorted array ``boilerplate``, which has at most ``longest`` items."""
+    steps = F.lit([1 << power for power in reversed(range(longest.bit_length()))])
+
+    def advanced(at: Column, step: Column) -> Column:
+        return F.when(F.get("boilerplate", at + step) <= digest, at + step).otherwise(at)
 
-    def digest(line: Column) -> Column:
-        bare = F.btrim(line, F.lit(_BLANKS))
-        return F.when(bare != "", F.xxhash64(bare))
+    return F.get("boilerplate", F.aggregate(steps, F.lit(0), advanced)) == digest
 
+
+def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """Per host, the sorted digests of its ``boilerplate`` lines.
+
+    There are fewer than an average page has lines, divided by ``max_ratio``.
+    """
     hosted = pages.where(F.col("host").isNotNull())
-    hashed = staged(hosted.select(*_PAGE, F.transform(_lines(), digest).alias("lines")))
-    totals = Lookup(hashed.groupBy("host").agg(F.count("*").alias("host_pages")), ["host"])
+    totals = Lookup(hosted.groupBy("host").agg(F.count("*").alias("host_pages")), ["host"])
+    lines = F.explode(F.array_compact(F.array_distinct(_line_digests())))
     repeated = staged(
-        hashed.select("host", F.explode(F.array_compact(F.array_distinct("lines"))).alias("line"))
+        hosted.select("host", lines.alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)
     )
-    boilerplate = totals.join_to(repeated, spread_by="line").where(
-        F.col("pages") / F.col("host_pages") > max_ratio
-    )
-    lines = hashed.select(*_PAGE, F.posexplode("lines").alias("number", "line"))
     return (
-        Lookup(boilerplate.select("host", "line"), ["host", "line"])
-        .matching(lines, spread_by="key_hash")
-        .groupBy(*_PAGE)
-        .agg(F.array_sort(F.collect_set("number")).alias("dropped"))
+        totals.join_to(repeated, spread_by="line")
+        .where(F.col("pages") / F.col("host_pages") > max_ratio)
+        .groupBy("host")
+        .agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
     )

@@ -1,5 +1,9 @@
 """Boilerplate lines, judged within their own site."""
 
+import random
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from tenorwise.llm.site_lines import drop_boilerplate_lines, host_of
@@ -53,3 +57,31 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert drop_boilerplate_lines(documents(spark, []), F.col("source")).collect() == []
+
+
+@pytest.mark.parametrize("session", ["spark", "spark_without_broadcast"])
+def test_random_sites_equal_a_plain_version(request, session):
+    draw = random.Random(0)
+
+    def line() -> str:
+        return draw.choice(["", " ", "\t"]) + "x" * int(draw.expovariate(0.05)) + draw.choice(" \r")
+
+    lengths = [draw.randrange(8) for _ in range(300)] + [50_000]
+    rows = [
+        (n % 280, "\n".join(line() for _ in range(length)), draw.choice(["a", "a", "b", None]))
+        for n, length in enumerate(lengths)
+    ]
+    pages = Counter(host for *_, host in rows)
+    seen = Counter((host, one) for _, text, host in rows for one in set(text.split()))
+
+    def stays(host: str | None, line: str) -> bool:
+        count = seen[host, line.strip()]
+        return host is None or count < 3 or count / pages[host] <= 0.05
+
+    expected = [
+        (doc_id, "\n".join(one for one in text.split("\n") if stays(host, one)), host)
+        for doc_id, text, host in rows
+    ]
+    docs = documents(request.getfixturevalue(session), rows)
+    found = drop_boilerplate_lines(docs, F.col("source"), max_ratio=0.05).collect()
+    assert Counter(row[:3] for row in found) == Counter(expected) != Counter(rows)
