@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tenorwise.llm.collocations import mine_collocations
 from tenorwise.llm.decontamination import find_contamination
+from tenorwise.llm.frames import staged
 from tenorwise.llm.language import fit_language_model
 from tenorwise.llm.main_text import extract_main_text
 from tenorwise.llm.mixing import cyclic_weights, plan_mix
@@ -37,10 +38,16 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stratified_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place in 16 shards of equal row counts and equal mixtures of sources."""
     content = F.coalesce("text", F.lit("")).cast("binary")
-    return assign_shards(read_table(spark, sf_dir, "documents"), SHARDS).select(
+    measured = read_table(spark, sf_dir, "documents").select(
         "doc_id",
         (F.octet_length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
+        "source",
+    )
+    return assign_shards(staged(measured), SHARDS).select(
+        "doc_id",
+        "size",
+        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",
