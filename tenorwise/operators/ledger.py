@@ -1,6 +1,6 @@
 """The daily profit and loss of bond trades: holdings aged and marked to market, and their cash."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ from tenorwise.plans.lineage import checkpoint_measured
 
 DAYS_PER_YEAR = 365.25
 
+CARRY = ("coupon_income", "pull_to_par", "roll_down")
+CAUSES = ("deal_pnl", *CARRY, "market_pnl")
+
 _DEAL = ("maturity_years", "notional", "coupon_rate", "payments_per_year", "price_pct")
 
 
@@ -53,13 +56,30 @@ class TradeLedger:
         Trades are shuffled once, before they are multiplied by their dates. A portfolio's lines
         are then finished where they arise. Only a large one is split, and its totals are shuffled.
         """
-        sound = self._trades.where("fault IS NULL")
-        deals = sound.selectExpr("trade_id AS position_id", *SLEEVE, "trade_date", *_DEAL)
-        gathered, hot = gather_portfolios(deals)
-        placed = self._histories.join_salted(gathered.withColumn("part", F.col(SALT)), hot)
-        marks = _daily_marks(placed, self._grid)
-        whole = _lines(marks.where("NOT is_split"), (*SLEEVE, "part")).drop("part")
-        return whole.unionByName(_lines(marks.where("is_split"), SLEEVE))
+        marks = _daily_marks(self._placed(self._histories), self._grid)
+        return _by_sleeve(marks, _lines)
+
+    def daily_causes(self) -> DataFrame:
+        """Split the ``day_pnl`` of each of :meth:`daily_lines` into five causes, with no rest.
+
+        A holding is taken from its last mark to today's in steps, each a full repricing:
+
+        - ``deal_pnl``: the model price less the dealt price, on a trade's first date only.
+        - ``coupon_income``: the coupons that fell due since the last mark.
+        - ``pull_to_par``: fewer periods left at the old yield, down to redemption.
+        - ``roll_down``: the old curve's yield for the shorter maturity.
+        - ``market_pnl``: today's curve in place of the old one.
+
+        ``carry_pnl`` is the sum of the middle three. A trade opens on the first clean curve from
+        its date on, and is counted there in ``new_count``. It has no market result on that date,
+        but does have carry if it was dealt earlier, as on a weekend.
+        """
+        step = "struct(day.obs_date, day.yields, get(days, place - 1) AS prior)"
+        steps = self._histories.rows.selectExpr(*CURVE, "sort_array(history) AS days").selectExpr(
+            *CURVE, f"transform(days, (day, place) -> {step}) AS history"
+        )
+        causes = _daily_causes(self._placed(Lookup(steps, CURVE)), self._grid)
+        return _by_sleeve(causes, _cause_totals)
 
     def unbooked_trades(self) -> DataFrame:
         """The trades that count on no date, once each, with the ``reason``."""
@@ -73,16 +93,32 @@ class TradeLedger:
             .where("reason IS NOT NULL")
         )
 
+    def _placed(self, histories: Lookup) -> DataFrame:
+        """The sound trades, gathered by curve and ``part``, each with its curve's ``history``."""
+        sound = self._trades.where("fault IS NULL")
+        deals = sound.selectExpr("trade_id AS position_id", *SLEEVE, "trade_date", *_DEAL)
+        gathered, hot = gather_portfolios(deals)
+        return histories.join_salted(gathered.withColumn("part", F.col(SALT)), hot)
+
+
+def _by_sleeve(days: DataFrame, total: Callable[..., DataFrame]) -> DataFrame:
+    """Apply ``total`` per portfolio and curve: in place, or after a shuffle if that is split."""
+    whole = total(days.where("NOT is_split"), (*SLEEVE, "part")).drop("part")
+    return whole.unionByName(total(days.where("is_split"), SLEEVE))
+
+
+def _years_left(on_date: str) -> str:
+    return f"greatest(maturity_years - datediff({on_date}, trade_date) / {DAYS_PER_YEAR}D, 0D)"
+
 
 def _daily_marks(placed: DataFrame, grid: TenorGrid) -> DataFrame:
     """Each trade on each date of its ``history``. It is redeemed once no whole period is left."""
-    years_held = f"datediff(obs_date, trade_date) / {DAYS_PER_YEAR}D"
     aged = (
         with_schedule(placed)
         .withColumnRenamed("periods", "dealt_periods")
         .selectExpr("* EXCEPT (history)", "inline(history)")
         .where("obs_date >= trade_date")
-        .withColumn("years_left", F.expr(f"greatest(maturity_years - {years_held}, 0D)"))
+        .withColumn("years_left", F.expr(_years_left("obs_date")))
         .withColumn("periods", F.expr("double(floor(years_left * frequency))"))
     )
     return (
@@ -109,3 +145,48 @@ def _lines(marks: DataFrame, keys: Sequence[str]) -> DataFrame:
         .withColumn("total_pnl", F.col("market_value") + F.col("cash_balance"))
         .withColumn("day_pnl", F.col("total_pnl") - before)
     )
+
+
+def _daily_causes(placed: DataFrame, grid: TenorGrid) -> DataFrame:
+    """Each trade's ``CAUSES`` on each date of a ``history`` whose days know their ``prior`` one."""
+    days = (
+        with_schedule(placed)
+        .selectExpr("* EXCEPT (history, periods)", "inline(history)")
+        .where("obs_date >= trade_date")
+        .selectExpr("*", "coalesce(prior.obs_date < trade_date, true) AS is_new")
+        .selectExpr(
+            "*",
+            "if(is_new, yields, prior.yields) AS old_yields",
+            f"{_years_left('greatest(prior.obs_date, trade_date)')} AS old_years",
+            f"{_years_left('obs_date')} AS years_left",
+        )
+    )
+    before = _priced(days, grid, "old_years", old_price="old_yields")
+    before = before.withColumnRenamed("periods", "old_periods")
+    after = _priced(before, grid, "years_left", rolled_price="old_yields", new_price="yields")
+    return after.selectExpr("*", f"{unit_price('old_price_ytm')} AS aged_price").selectExpr(
+        "*",
+        "if(is_new, notional * (old_price - price_pct / 100), 0) AS deal_pnl",
+        "notional * coupon_rate / frequency * (old_periods - periods) AS coupon_income",
+        "notional * (aged_price - old_price) AS pull_to_par",
+        "notional * (rolled_price - aged_price) AS roll_down",
+        "notional * (new_price - rolled_price) AS market_pnl",
+    )
+
+
+def _priced(days: DataFrame, grid: TenorGrid, years: str, **curves: str) -> DataFrame:
+    """Add the ``periods`` in ``years``, and a named unit price and its ``_ytm`` per curve."""
+    yields = [f"{interpolate(curve)} / 100 AS {name}_ytm" for name, curve in curves.items()]
+    return (
+        locate(days, grid, years)
+        .selectExpr(*days.columns, f"double(floor({years} * frequency)) AS periods", *yields)
+        .selectExpr("*", *(f"{unit_price(f'{name}_ytm')} AS {name}" for name in curves))
+    )
+
+
+def _cause_totals(causes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return (
+        causes.groupBy(*keys, "obs_date")
+        .agg(F.count_if("is_new").alias("new_count"), *sums(*CAUSES))
+        .selectExpr("*", f"{' + '.join(CARRY)} AS carry_pnl", f"{' + '.join(CAUSES)} AS day_pnl")
+    )

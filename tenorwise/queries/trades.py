@@ -28,6 +28,12 @@ def trade_pnl_ledger(
     return results.read("trade_ledger")
 
 
+def ledger_pnl_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each day of the trade ledger into dealing, carry and the move of the curve."""
+    tables = Tables(spark, data_dir)
+    return TradeLedger(tables.trades, Market.from_feed(tables).clean(), tables.grid).daily_causes()
+
+
 def implied_yields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Solve every trade's dealt price for its yield to maturity, with its duration there."""
     return trades.implied_yields(Tables(spark, data_dir).trades)
