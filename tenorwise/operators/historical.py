@@ -54,8 +54,11 @@ def daily_pnl(simulated: DataFrame) -> DataFrame:
     )
 
 
-def value_at_risk(simulated: DataFrame) -> DataFrame:
-    """Each portfolio's value at risk, expected shortfall and worst loss. Losses are positive."""
+def value_at_risk(simulated: DataFrame, *kept: str) -> DataFrame:
+    """Each portfolio's value at risk, expected shortfall and worst loss. Losses are positive.
+
+    The columns ``kept`` follow unchanged.
+    """
     tail_sum = f"aggregate(slice(ascending, 1, {_TAIL_SIZE}), 0D, (total, one) -> total + one)"
     return simulated.withColumn("ascending", F.sort_array("pnl")).select(
         "portfolio_id",
@@ -64,6 +67,7 @@ def value_at_risk(simulated: DataFrame) -> DataFrame:
         (-sorted_percentile("ascending", 0.01)).alias("var_99"),
         F.expr(f"-{tail_sum} / {_TAIL_SIZE} AS shortfall_975"),
         F.expr("-ascending[0] AS worst_loss"),
+        *kept,
     )
 
 

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenorwise.market import Market
 from tenorwise.operators import factor_risk, hedging, historical, model_checks
+from tenorwise.operators.family_var import family_value_at_risk
+from tenorwise.operators.hierarchy import Hierarchy
 from tenorwise.plans.joins import Lookup
 from tenorwise.sources.tables import Tables
 
@@ -59,6 +61,12 @@ def historical_var(spark: SparkSession, data_dir: str) -> DataFrame:
     return historical.value_at_risk(_simulated(Tables(spark, data_dir)))
 
 
+def family_historical_var(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute each family's historical value at risk, against the sum over its members."""
+    tables = Tables(spark, data_dir)
+    return family_value_at_risk(_simulated(tables), Hierarchy(tables.read("portfolios")))
+
+
 def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the days on which each portfolio's loss exceeded its trailing 99% value at risk."""
     return historical.backtest(_simulated(Tables(spark, data_dir)))
