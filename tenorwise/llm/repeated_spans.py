@@ -5,6 +5,9 @@ from any two word positions, the same step of less than one period reaches a cov
 Two equal windows therefore share an anchor: a shorter run of words that starts at a cover position
 in each, at the same place in the window. Only anchors are hashed across the corpus. Those that
 recur are extended to the windows around them, and windows are grouped, never compared in pairs.
+
+Each task settles the repeats within its own input. Like an aggregate that combines before its
+shuffle, it sends only a few rows to the group of a passage, even one that every document has.
 """
 
 from collections.abc import Iterator
@@ -27,8 +30,9 @@ from tenorwise.llm.batches import (
     word_hashes,
 )
 from tenorwise.llm.frames import KEY, carried, document_key, restored, staged, staged_result
+from tenorwise.llm.sent_digests import SentDigests
 
-# An occurrence is settled if its own piece of the input already shows that it recurs.
+# An occurrence is settled if its own task's input already shows that it recurs.
 _ANCHOR = "digest long, key_id long, key_hash long, position int, settled boolean"
 _WINDOW = f"{_ANCHOR}, check int"
 _CUT = "text binary, n_words long, n_removed long, spans array<struct<start:long, end:long>>"
@@ -144,21 +148,27 @@ class _Words:
 
 
 def _anchors(batches: Batches, window: int, cover: Cover) -> Iterator[pa.RecordBatch]:
-    """The anchors of all texts that can hold a window. One of each digest per piece is sent."""
-    length = window - cover.period + 1
+    """The anchors of all texts that can hold a window.
+
+    A digest is sent for the first two pieces that have it, so that the second confirms the first.
+    """
+    length, earlier = window - cover.period + 1, SentDigests()
     for piece in pieces(batches):
         words = _Words(piece)
         covered = np.isin(words.positions % cover.period, cover.residues)
         long_enough = words.lengths >= window
         starts = np.flatnonzero(covered & words.fits(length) & long_enough[words.rows])
         digests = sequence_hashes(words.hashes[starts + step] for step in range(length))
-        _, firsts, kinds, counts = np.unique_all(digests)
-        is_first = firsts[kinds] == np.arange(len(starts))
-        yield pa.record_batch(words.occurrences(starts, digests, counts[kinds] > 1, is_first))
+        distinct, firsts, kinds, counts = np.unique_all(digests)
+        times, _ = earlier.meet(distinct, distinct, words.ids[words.rows[starts[firsts]]])
+        sent = np.zeros(len(starts), bool)
+        sent[firsts[times < 2]] = True
+        yield pa.record_batch(words.occurrences(starts, digests, (counts + times > 1)[kinds], sent))
 
 
 def _extensions(batches: Batches, window: int, cover: Cover) -> Iterator[pa.RecordBatch]:
-    """The windows that hold a marked anchor. Those of a piece's earliest document are sent."""
+    """The windows that hold a marked anchor. Those of the earliest document so far are sent."""
+    earlier = SentDigests()
     for piece in pieces(batches):
         words = _Words(piece)
         rows, positions = _marked(piece["marks"])
@@ -173,9 +183,10 @@ def _extensions(batches: Batches, window: int, cover: Cover) -> Iterator[pa.Reco
         order = np.argsort(digests)
         groups = run_starts(digests[order], checks[order])
         ids = words.ids[words.rows[starts[order]]]
-        earliest = np.repeat(np.minimum.reduceat(ids, groups), np.diff(groups, append=len(ids)))
+        heads = order[groups]
+        _, earliest = earlier.meet(digests[heads], checks[heads], np.minimum.reduceat(ids, groups))
         is_later = np.empty(len(starts), bool)
-        is_later[order] = ids > earliest
+        is_later[order] = ids > np.repeat(earliest, np.diff(groups, append=len(ids)))
         columns = words.occurrences(starts, digests, is_later, ~is_later)
         yield pa.record_batch(columns | {"check": np.where(is_later, 0, checks.astype(np.int32))})
 

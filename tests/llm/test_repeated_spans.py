@@ -3,9 +3,10 @@
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from tenorwise.llm.repeated_spans import Cover, remove_repeated_spans
+from tenorwise.llm.repeated_spans import Cover, _anchors, _extensions, remove_repeated_spans
 from tests.llm.corpus import documents, keeps_clashing_columns, prose, with_clashing_columns
 
 
@@ -52,6 +53,35 @@ def test_overlapping_repeats_of_a_tiny_vocabulary(spark_without_broadcast):
     check(documents(spark_without_broadcast, rows).repartition(5), rows)
 
 
+@pytest.fixture
+def spark_with_tiny_pieces(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1")
+    yield spark
+    spark.conf.set(setting, before)
+
+
+def test_repeats_between_the_pieces_of_a_task(spark_with_tiny_pieces):
+    everywhere = prose("everywhere", 15)
+    rows = [
+        (place // 2, f"{prose(place, place % 9)} {everywhere} x{place} {prose(-(place % 40), 13)}")
+        for place in reversed(range(90))
+    ]
+    check(documents(spark_with_tiny_pieces, rows).repartition(3), rows)
+
+
+@pytest.mark.parametrize("step, most", [(_anchors, 2), (_extensions, 1)])
+def test_a_task_sends_few_rows_for_a_passage_in_all_its_pieces(step, most):
+    mark = pa.struct([("block", pa.int32()), ("bits", pa.int64())])
+    shared = {"text": [prose("all", 40)], "marks": pa.array([[(0, 2**30 - 1)]], pa.list_(mark))}
+    batches = (pa.record_batch(shared | {"key_id": [n], "key_hash": [n]}) for n in range(200))
+    found = pa.Table.from_batches(step(batches, 13, Cover())).to_pylist()
+    sent = Counter(row["digest"] for row in found if row["digest"] != row["key_hash"])
+    assert set(sent.values()) == {most}
+    assert all(row["settled"] == (row["key_id"] > 0) for row in found)
+
+
 def test_odd_rows(spark):
     passage, other = prose(1, 13), prose(2, 13)
     rows = [
