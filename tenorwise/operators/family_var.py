@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tenorwise.functions.numbers import sums
 from tenorwise.operators.hierarchy import Hierarchy
 from tenorwise.operators.historical import value_at_risk
+from tenorwise.plans.sizing import spread
 
 BLOCK_DAYS = 32
 
@@ -30,6 +31,7 @@ def family_value_at_risk(simulated: DataFrame, hierarchy: Hierarchy) -> DataFram
     pnl = F.flatten(F.collect_list(F.array_compact(F.array(*_DAYS))))
     families = (
         hierarchy.roll_up(_blocks(simulated), ["block"], aggregates)
+        .transform(spread, "portfolio_id")
         .groupBy("portfolio_id")
         .agg(pnl.alias("pnl"), *sums(*_STANDALONE))
     )
@@ -38,14 +40,24 @@ def family_value_at_risk(simulated: DataFrame, hierarchy: Hierarchy) -> DataFram
 
 
 def _blocks(simulated: DataFrame) -> DataFrame:
-    """Each portfolio's results by ``block``, null on absent days. One block has its own figures."""
-    days = value_at_risk(simulated, "moves", "pnl").selectExpr(
-        "portfolio_id", "var_99", "posexplode(arrays_zip(moves, pnl)) AS (number, day)"
-    )
-    place = F.pmod("day.moves", F.lit(BLOCK_DAYS))
-    block = F.floor(F.col("day.moves") / BLOCK_DAYS).alias("block")
-    return days.groupBy("portfolio_id", block).agg(
-        *(F.sum(F.when(place == at, F.col("day.pnl"))).alias(day) for at, day in enumerate(_DAYS)),
-        F.expr("count_if(number = 0) AS member_count"),
-        F.expr("sum(if(number = 0, var_99, 0)) AS standalone_var_99"),
+    """Each portfolio's results by ``block``, null on absent days. One block has its own figures.
+
+    The ``moves`` rise, so a block is cut out of its portfolio's row and nothing is shuffled.
+    """
+    opens_block = "at = 0 OR blocks[at] <> blocks[at - 1]"
+    starts = f"filter(transform(moves, (day, at) -> at), at -> {opens_block})"
+    ahead = ", ".join(f"slice({name}, at + 1, {BLOCK_DAYS})" for name in ("moves", "pnl"))
+    block = f"struct(blocks[at] AS block, at = 0 AS is_first, map_from_arrays({ahead}) AS by_day)"
+    first_day = f"block * {BLOCK_DAYS}"
+    return (
+        value_at_risk(simulated, "moves", "pnl")
+        .withColumn("blocks", F.expr(f"transform(moves, day -> int(floor(day / {BLOCK_DAYS})))"))
+        .selectExpr("portfolio_id", "var_99", f"inline(transform({starts}, at -> {block}))")
+        .selectExpr(
+            "portfolio_id",
+            "block",
+            *(f"by_day[{first_day} + {at}] AS {day}" for at, day in enumerate(_DAYS)),
+            "bigint(is_first) AS member_count",
+            "if(is_first, var_99, 0) AS standalone_var_99",
+        )
     )

@@ -1,6 +1,7 @@
 """Rolling figures up the portfolio hierarchy, to any depth and through loops."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,18 +12,29 @@ from tenorwise.plans.joins import Lookup
 from tenorwise.plans.lineage import checkpoint
 from tenorwise.sources.folders import scratch_table
 
+# Leaves are taken off while they are this share of what is left, so the passes shrink steadily.
+MIN_LEAF_SHARE = 0.4
+
 
 class Hierarchy:
     """Who reports to whom. A portfolio's family is itself and all whose parents lead to it.
 
-    The links are followed once, in passes that each double the distance, so a chain of a million
-    links takes some twenty passes of one row per portfolio. Figures then travel up by those jumps,
-    and no list of ancestors is ever built. A link to an unlisted portfolio leads nowhere.
+    Most portfolios are leaves, or become leaves once those below are taken off. Tier by tier, these
+    hand their figures to their parents once and take no further part.
+
+    Long chains and loops remain. Their links are followed in passes that each double the distance,
+    so a million links take some twenty passes of one row per portfolio. Figures travel up by those
+    jumps, and no list of ancestors is ever built. A link to an unlisted portfolio leads nowhere.
     """
 
     def __init__(self, portfolios: DataFrame):
-        first = portfolios.selectExpr(*PORTFOLIO, "parent_id AS ancestor", "portfolio_id AS lowest")
-        self._listed = links = Lookup(first, PORTFOLIO)
+        self._listed = portfolios.select(*PORTFOLIO)
+        self._tiers: list[Lookup] = []
+        links = _with_leaves(portfolios.selectExpr(*PORTFOLIO, "parent_id AS ancestor"))
+        while MIN_LEAF_SHARE <= links.metrics["leaf_share"] < 1:
+            self._tiers.append(links.narrowed("ancestor", "is_leaf"))
+            links = _with_leaves(links.rows.where("NOT is_leaf"))
+        self._trunk = links.narrowed()
         self._jumps: list[Lookup] = []
         # Chains are exhausted when the number of ancestors stops falling: only loops are left.
         while True:
@@ -49,13 +61,23 @@ class Hierarchy:
             aggregates: sums, minima or maxima, each named like the column that it reads.
             prune: drops partial results that cannot matter to their head or to any above it.
         """
-        own = checkpoint(self._listed.narrowed().matching(rows))
         figures = [name for name in rows.columns if name != "portfolio_id"]
 
         def gathered(sent: DataFrame, head: str) -> DataFrame:
             by_head = sent.selectExpr(f"{head} AS portfolio_id", *figures)
             return prune(by_head.groupBy("portfolio_id", *keys).agg(*aggregates))
 
+        settled = []
+        for tier in self._tiers:
+            placed = scratch_table(tier.join_to(rows, None))
+            leaves = placed.where("is_leaf")
+            settled.append(leaves.selectExpr(*PORTFOLIO, *figures, "false AS in_loop"))
+            rows = gathered(placed, "if(is_leaf, ancestor, portfolio_id)")
+        trunk = self._climb(checkpoint(self._trunk.matching(rows)), gathered)
+        return reduce(DataFrame.unionByName, settled, trunk)
+
+    def _climb(self, own: DataFrame, gathered: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+        """The families of the chains and loops, whose ``own`` figures include all tiers below."""
         families = own
         for jump in self._jumps:
             heads = "explode(array_compact(array(portfolio_id, reached)))"
@@ -75,11 +97,30 @@ class Hierarchy:
     def family_totals(self, held: DataFrame) -> DataFrame:
         """For every listed portfolio, its family's ``portfolio_count`` and sums of ``held``."""
         totals = ["portfolio_count", *(name for name in held.columns if name != "portfolio_id")]
-        listed = self._listed.rows.selectExpr("portfolio_id", "1L AS portfolio_count")
+        listed = self._listed.selectExpr("portfolio_id", "1L AS portfolio_count")
         own = listed.join(held, "portfolio_id", "left").fillna(0, totals)
+        own = own.groupBy("portfolio_id").agg(*sums(*totals))
         return self.roll_up(own, [], sums(*totals)).select("portfolio_id", "in_loop", *totals)
 
 
+def _with_leaves(links: DataFrame) -> Lookup:
+    """Each portfolio of ``links`` with its ``ancestor``, and ``is_leaf`` if none reports to it."""
+    both_ends = "stack(2, portfolio_id, ancestor, true, ancestor, NULL, false)"
+    marked = (
+        links.selectExpr(f"{both_ends} AS (portfolio_id, ancestor, is_own)")
+        .where("portfolio_id IS NOT NULL")
+        .groupBy("portfolio_id")
+        .agg(
+            F.max("ancestor").alias("ancestor"),
+            F.bool_or("is_own").alias("is_listed"),
+            F.bool_and("is_own").alias("is_leaf"),
+        )
+        .where("is_listed")
+        .selectExpr(*PORTFOLIO, "ancestor", "portfolio_id AS lowest", "is_leaf")
+    )
+    return Lookup(marked, PORTFOLIO, leaf_share=F.expr("coalesce(avg(int(is_leaf)), 0)"))
+
+
 def _doubled(links: Lookup) -> Lookup:
     """From each portfolio's ``ancestor`` at some distance, find that at twice the distance.
 

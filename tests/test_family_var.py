@@ -5,7 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tenorwise.operators.family_var import family_value_at_risk
+from tenorwise.functions.numbers import sums
+from tenorwise.operators.family_var import _blocks, family_value_at_risk
 from tenorwise.operators.hierarchy import Hierarchy
 from tests.support import tuples
 
@@ -55,3 +56,28 @@ def test_chains_loops_and_unlisted_portfolios_with_unequal_dates(spark):
 
     expected = [(head, *measures(members)) for head, members in families.items() if members]
     assert measured(spark, parents, results) == list(map(pytest.approx, expected))
+
+
+def test_days_are_cut_into_blocks_without_a_shuffle(spark, capsys):
+    series = [(1, [-1, 0, 31, 96], [1.0, 2.0, 3.0, 4.0])]
+    schema = "portfolio_id long, moves array<int>, pnl array<double>"
+    blocks = _blocks(spark.createDataFrame(series, schema))
+    blocks.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    found = tuples(blocks, "block", "day_0", "day_31", "member_count")
+    assert found == [(-1, None, 1, 1), (0, 2, 3, 0), (3, 4, None, 0)]
+
+
+def test_the_leaves_under_a_long_chain_do_not_climb_it(spark):
+    portfolios = spark.range(500).selectExpr("id AS portfolio_id", "least(id, 8) - 1 AS parent_id")
+    sizes = []
+
+    def counted(rows):
+        sizes.append(rows.count())
+        return rows
+
+    own = portfolios.selectExpr("portfolio_id", "1L AS members")
+    families = Hierarchy(portfolios).roll_up(own, [], sums("members"), counted)
+    expected = [(head, 500 - head if head < 8 else 1) for head in range(500)]
+    assert tuples(families, "portfolio_id", "members") == expected
+    assert max(sizes) == 8
