@@ -19,9 +19,10 @@ from tenorwise.operators.scenarios import SCENARIO
 from tenorwise.operators.valuation import SLEEVE
 from tenorwise.plans.joins import Lookup
 from tenorwise.plans.lineage import checkpoint
+from tenorwise.plans.sieve import flag_keys
 from tenorwise.sources.folders import scratch_table
 from tenorwise.sources.results import Results, side_by_side
-from tenorwise.sources.schemas import INPUTS, RESULTS
+from tenorwise.sources.schemas import INPUTS, RESULTS, SCENARIO_PNL
 
 
 class QuoteHistory:
@@ -98,7 +99,13 @@ class StoredPnl:
     """
 
     def __init__(self, results: Results, curves: DataFrame, grid: TenorGrid):
-        self.table = results.keyed("position_pnl", RESULTS["scenario_pnl"], ["position_id"])
+        self.table = results.keyed(
+            "position_pnl",
+            RESULTS["scenario_pnl"],
+            ["position_id"],
+            in_place=True,
+            layout=SCENARIO_PNL,
+        )
         self.book = Book(Results(results.spark, results.path("priced_book")))
         self._curves = Lookup(curves, CURVE)
         self._grid = grid
@@ -116,7 +123,8 @@ class StoredPnl:
         """Reprice what the book has accepted and the results lack, as after a failed refresh."""
         for commit in range(self.table.next_commit(), self.book.table.next_commit()):
             accepted = self.book.table.changes(commit)
-            repriced = reprice(upserted_positions(accepted), self._curves, self._grid)
+            entered = upserted_positions(accepted)
+            repriced = reprice(entered, self._curves, self._grid, by_portfolio=True)
             self.table.upsert(repriced, commit, remove=accepted)
 
     def refresh(self, changes: DataFrame) -> DataFrame:
@@ -133,8 +141,10 @@ class StoredPnl:
         accepted = self.book.table.changes(commit)
 
         # Untouched rows count on both sides, replaced ones only as old and added ones only as new.
-        touched = Lookup(accepted.selectExpr("position_id", "false AS is_new"), ["position_id"])
-        old = touched.join_to(self.table.read(before=commit), spread_by=None, how="left")
+        before = self.table.read(before=commit)
+        amounts = before.select("position_id", *SLEEVE, *SCENARIO, "total_pnl")
+        old = flag_keys(amounts, accepted, ["position_id"], "is_touched")
+        old = old.withColumn("is_new", ~F.col("is_touched"))
         added = self.table.changes(commit).where("NOT is_removed")
         return (
             old.unionByName(added.withColumn("is_old", F.lit(False)), allowMissingColumns=True)

@@ -16,6 +16,7 @@ from tenorwise.grid import TenorGrid
 from tenorwise.operators.scenarios import SCENARIO
 from tenorwise.operators.valuation import SLEEVE, market_value, value_positions
 from tenorwise.plans.joins import Lookup
+from tenorwise.sources.schemas import SCENARIO_PNL
 
 PNL_PARTS = ("total_pnl", "duration_pnl", "convexity_pnl")
 
@@ -39,13 +40,10 @@ def apply_scenarios(valued: DataFrame, grid: TenorGrid) -> DataFrame:
         .selectExpr(
             "* EXCEPT (move)",
             "price AS base_price",
-            "100 * ytm AS base_ytm_pct",
-            "100 * (ytm + move) AS new_ytm_pct",
-            "new_price - price AS total_pnl",
-            f"-modified_duration * {basis} * move AS duration_pnl",
-            f"convexity * {basis} * move * move / 2 AS convexity_pnl",
-            "total_pnl - duration_pnl - convexity_pnl AS residual_pnl",
+            f"modified_duration * {basis} AS money_duration",
+            f"convexity * {basis} AS money_convexity",
         )
+        .selectExpr("*", *SCENARIO_PNL.derived)
     )
 
 
