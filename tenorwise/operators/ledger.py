@@ -17,6 +17,9 @@ from tenorwise.plans.lineage import checkpoint_measured
 
 DAYS_PER_YEAR = 365.25
 
+# Trades times dates in one task. It cannot have more lines than that to keep in memory.
+MARKS_PER_TASK = 4_000_000
+
 CARRY = ("coupon_income", "pull_to_par", "roll_down")
 CAUSES = ("deal_pnl", *CARRY, "market_pnl")
 
@@ -48,7 +51,7 @@ class TradeLedger:
         histories = curves.groupBy(*CURVE).agg(
             F.collect_list(needed).alias("history"), F.max("obs_date").alias("last_date")
         )
-        self._histories = Lookup(histories, CURVE)
+        self._histories = Lookup(histories, CURVE, days=F.max(F.size("history")))
 
     def daily_lines(self) -> DataFrame:
         """Per portfolio, curve and date: the open trades, their value, the cash and the result.
@@ -97,7 +100,8 @@ class TradeLedger:
         """The sound trades, gathered by curve and ``part``, each with its curve's ``history``."""
         sound = self._trades.where("fault IS NULL")
         deals = sound.selectExpr("trade_id AS position_id", *SLEEVE, "trade_date", *_DEAL)
-        gathered, hot = gather_portfolios(deals)
+        days = self._histories.metrics["days"] or 1
+        gathered, hot = gather_portfolios(deals, rows_per_task=MARKS_PER_TASK // days + 1)
         return histories.join_salted(gathered.withColumn("part", F.col(SALT)), hot)
 
 

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tenorwise.functions.bonds import DEFAULT_PAYMENTS_PER_YEAR
 from tenorwise.grid import CURVE
-from tenorwise.plans.joins import SALT, HotKeys
+from tenorwise.plans.joins import ROWS_PER_TASK, SALT, HotKeys
 from tenorwise.plans.ordering import number_rows
-from tenorwise.plans.sizing import spread
 
 POSITION_COLUMNS = (
     "position_id",
@@ -58,18 +57,20 @@ def has_sound_terms() -> Column:
     return F.expr(" AND ".join(f"({check})" for check in TERM_CHECKS.values()))
 
 
-def gather_portfolios(positions: DataFrame) -> tuple[DataFrame, HotKeys]:
+def gather_portfolios(
+    positions: DataFrame, rows_per_task: int = ROWS_PER_TASK
+) -> tuple[DataFrame, HotKeys]:
     """Shuffle the book once, by curve and a salt, keeping each portfolio's positions together.
 
     A large curve is split by portfolio. A large portfolio is split as well, and has ``is_split``
     set. A lookup by curve can then be joined with the returned hot keys, and no further shuffle.
     """
-    hot = HotKeys(positions, CURVE, PORTFOLIO)
+    hot = HotKeys(positions, CURVE, PORTFOLIO, rows_per_task=rows_per_task)
     marked = hot.with_parts(positions, PORTFOLIO, "is_split").withColumn(
         "is_split", F.col("is_split") > 1
     )
     part = F.xxhash64("portfolio_id", F.when(F.col("is_split"), F.col("position_id")))
-    return spread(hot.scatter(marked, CURVE, part), *CURVE, SALT), hot
+    return hot.scatter(marked, CURVE, part).repartition(hot.tasks, *CURVE, SALT), hot
 
 
 def standard_book(curves: DataFrame) -> DataFrame:
