@@ -4,7 +4,7 @@ Every close has a folder of its own and only reads the one before it. Its summar
 and that publishes it. A close that fails can therefore harm nothing, and may simply be run again.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -41,7 +41,8 @@ class DailyClose:
         opening = self.tables(0)
         if not opening.has("valued_positions"):
             opening.write(merged_quotes=quotes, book=positions.as_opening_changes(book))
-            self._run(opening).run(["clean_yield_curves", "value_positions"])
+            run = replace(self._run(opening), by_portfolio=False)
+            run.run(["clean_yield_curves", "value_positions"])
 
     def close(self, number: int, downloads: str, changes: DataFrame) -> DataFrame:
         """Make close ``number`` unless it is published already, and return its summary.
