@@ -13,6 +13,7 @@ from tenorwise.operators import cleaning, factors, scenarios
 from tenorwise.operators.quotes import current_quotes, quotes_by_first_sight
 from tenorwise.plans.joins import Lookup
 from tenorwise.plans.lineage import checkpoint
+from tenorwise.plans.sizing import tasks_for
 from tenorwise.settings import DEFAULTS, Settings
 from tenorwise.sources.tables import Tables
 
@@ -75,7 +76,10 @@ class Market:
 
     @cached_property
     def scores(self) -> DataFrame:
-        return factors.factor_scores(self.changes, self._fitted, self.grid, self.keys)
+        changes = self.changes
+        if not self._fitted.fits_broadcast:
+            changes = changes.repartition(tasks_for(self.quotes), *self.keys)
+        return factors.factor_scores(changes, self._fitted, self.grid, self.keys)
 
     @cached_property
     def residuals(self) -> DataFrame:

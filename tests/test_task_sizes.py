@@ -33,3 +33,13 @@ def test_more_trade_days_are_booked_in_more_tasks(awkward, monkeypatch, shuffles
     usual = dict(shuffles(planned(awkward, "ledger_pnl_attribution")))["curve_id, _salt"]
     monkeypatch.setattr(ledger, "MARKS_PER_TASK", 100)
     assert dict(shuffles(planned(awkward, "ledger_pnl_attribution")))["curve_id, _salt"] > usual
+
+
+def test_a_spread_widens_in_proportion_to_the_files_behind_it(spark, tmp_path, monkeypatch):
+    spark.range(5000, numPartitions=1).write.parquet(str(tmp_path), mode="append")
+    (file,) = tmp_path.glob("*.parquet")
+    monkeypatch.setattr(sizing, "SCANNED_BYTES_PER_TASK", file.stat().st_size // 20)
+    rows = spark.read.parquet(str(tmp_path))
+    assert sizing.spread(rows, "id").rdd.getNumPartitions() == 20
+    assert sizing.tasks_for(rows.union(rows).distinct()) == 40
+    assert sizing.tasks_for(spark.range(10**12)) == sizing.task_count(spark)
