@@ -8,6 +8,7 @@ from tenorwise.functions.times import MICROS_PER_MINUTE, period_number
 from tenorwise.grid import TenorGrid
 from tenorwise.operators.quotes import QUOTE_KEY, SERIES, latest_versions, listed_series
 from tenorwise.plans.joins import Lookup
+from tenorwise.plans.sizing import spread
 from tenorwise.settings import DEFAULTS, Settings
 
 
@@ -62,7 +63,7 @@ def stale_runs(quotes: DataFrame, min_quotes: int = 5) -> DataFrame:
     """Runs of at least ``min_quotes`` equal yields. Dates without a yield do not break a run."""
     by_date = Window.partitionBy(*SERIES).orderBy("obs_date")
     return (
-        quotes.where("yield_pct IS NOT NULL")
+        spread(quotes.where("yield_pct IS NOT NULL"), *SERIES)
         .withColumns(
             {
                 "moved": F.lag("yield_pct").over(by_date) != F.col("yield_pct"),

@@ -43,3 +43,8 @@ def test_a_spread_widens_in_proportion_to_the_files_behind_it(spark, tmp_path, m
     assert sizing.spread(rows, "id").rdd.getNumPartitions() == 20
     assert sizing.tasks_for(rows.union(rows).distinct()) == 40
     assert sizing.tasks_for(spark.range(10**12)) == sizing.task_count(spark)
+
+
+def test_runs_of_a_larger_feed_are_found_in_more_tasks(sample, monkeypatch, shuffles):
+    monkeypatch.setattr(sizing, "SCANNED_BYTES_PER_TASK", 1000)
+    assert dict(shuffles(planned(sample, "stale_quote_runs")))["curve_id, tenor"] > 100
