@@ -1,8 +1,8 @@
 """Each portfolio's results under many moves, added up over all its curves and bundles.
 
 Listing every result as a row would shuffle a thousand times more rows, so vectors are added whole:
-first in the task that prices them, then by portfolio and a salt that splits the large portfolios,
-and last by portfolio alone, which by then has at most one part per salt.
+first in the task that prices them, and then by portfolio. Only the large portfolios take a step
+between, by portfolio and a salt, which leaves them at most one part per salt.
 """
 
 from collections import OrderedDict
@@ -15,17 +15,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tenorwise.functions.arrow import split_lists
-from tenorwise.grid import TenorGrid
+from tenorwise.grid import CURVE, TenorGrid
 from tenorwise.operators.bulk_repricing import PricedBundle, bundles_on_curves, price_bundle
 from tenorwise.operators.positions import PORTFOLIO
-from tenorwise.plans.joins import SALT, Lookup, any_part
+from tenorwise.plans.joins import SALT, HotKeys, Lookup, any_part
+from tenorwise.plans.lineage import checkpoint
 
 # The portfolios that a pricing task keeps open. A large one recurs often, and so stays among them.
 OPEN_PORTFOLIOS = 2000
 ROWS_PER_BATCH = 256
 
 _SERIES = "portfolio_id long, moves array<int>, counts array<long>, pnl array<double>"
-# Between tasks the vectors travel as bytes, which Spark need not convert.
+# Between tasks the vectors travel as bytes, which Spark need not convert. Moves travel as the
+# steps between them, which compress to almost nothing.
 _PARTS = "portfolio_id long, moves binary, counts binary, pnl binary"
 _TYPES = {"moves": "<i4", "counts": "<i8", "pnl": "<f8"}
 
@@ -73,17 +75,22 @@ def _add_up(parts: Iterator[Series], capacity: int) -> Iterator[Series]:
 
 def _sums(batches: Batches) -> Iterator[Series]:
     """Add the parts in a partition that is sorted by portfolio."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    parts = (
-        Series(row["portfolio_id"], *(np.frombuffer(row[name], _TYPES[name]) for name in _TYPES))
-        for row in rows
-    )
-    return _add_up(parts, capacity=1)
+    names = [*PORTFOLIO, *_TYPES]
+    rows = (row for batch in batches for row in zip(*batch.select(names).columns))
+    return _add_up((_read_part(*row) for row in rows), capacity=1)
+
+
+def _read_part(portfolio: pa.Scalar, *packed: pa.Scalar) -> Series:
+    """One row of a batch, whose vectors are read where they lie instead of being copied."""
+    buffers = (vector.as_buffer() for vector in packed)
+    steps, counts, pnl = map(np.frombuffer, buffers, _TYPES.values())
+    return Series(portfolio.as_py(), steps.cumsum(), counts, pnl)
 
 
 def _as_parts(series: Iterator[Series]) -> Batches:
     for some in batched(series, ROWS_PER_BATCH):
-        portfolios, *columns = zip(*some)
+        portfolios, moves, *amounts = zip(*some)
+        columns = [np.ediff1d(vector, to_begin=vector[:1]) for vector in moves], *amounts
         packed = {
             name: [vector.astype(kind, copy=False).tobytes() for vector in column]
             for (name, kind), column in zip(_TYPES.items(), columns)
@@ -101,10 +108,10 @@ def _as_arrays(series: Iterator[Series]) -> Batches:
         yield pa.record_batch({"portfolio_id": [one.portfolio for one in some], **lists})
 
 
-def salted_sums(
-    positions: DataFrame, curves: DataFrame | Lookup, grid: TenorGrid, mix: np.ndarray | None = None
-) -> DataFrame:
-    """The sums that are left for the last step: one per portfolio, or several for a large one."""
+def _priced_parts(
+    positions: DataFrame, curves: DataFrame | Lookup, grid: TenorGrid, mix: np.ndarray | None
+) -> tuple[DataFrame, HotKeys]:
+    """The sums that leave the pricing tasks, and the hot keys of ``positions``."""
 
     def reprice(batches: Batches) -> Batches:
         bundles = (bundle for batch in batches for bundle in batch.to_struct_array())
@@ -113,9 +120,17 @@ def salted_sums(
         return _as_parts(_add_up(parts, OPEN_PORTFOLIOS))
 
     bundles, hot = bundles_on_curves(positions, curves)
+    return bundles.mapInArrow(reprice, _PARTS), hot
+
+
+def salted_sums(
+    positions: DataFrame, curves: DataFrame | Lookup, grid: TenorGrid, mix: np.ndarray | None = None
+) -> DataFrame:
+    """The sums that are left for the last step: one per portfolio, or several for a large one."""
+    parts, hot = _priced_parts(positions, curves, grid, mix)
     return (
-        hot.scatter(bundles.mapInArrow(reprice, _PARTS), PORTFOLIO, any_part("pnl"))
-        .repartition(*PORTFOLIO, SALT)
+        hot.scatter(parts, PORTFOLIO, any_part("pnl"))
+        .repartition(hot.tasks, *PORTFOLIO, SALT)
         .sortWithinPartitions(*PORTFOLIO)
         .mapInArrow(lambda batches: _as_parts(_sums(batches)), _PARTS)
     )
@@ -129,9 +144,13 @@ def portfolio_series(
     For each of the rising ``moves``, the arrays ``counts`` and ``pnl`` give the number of positions
     whose curve has that move, and their summed result.
     """
+    curves, hot = Lookup.of(curves, CURVE), HotKeys(positions, PORTFOLIO)
+    sized = hot.with_parts(positions, PORTFOLIO, "parts")
+    large = checkpoint(salted_sums(sized.where("parts > 1"), curves, grid, mix))
+    small, _ = _priced_parts(sized.where("parts = 1"), curves, grid, mix)
     return (
-        salted_sums(positions, curves, grid, mix)
-        .repartition(*PORTFOLIO)
+        small.union(large)
+        .repartition(hot.tasks, *PORTFOLIO)
         .sortWithinPartitions(*PORTFOLIO)
         .mapInArrow(lambda batches: _as_arrays(_sums(batches)), _SERIES)
     )

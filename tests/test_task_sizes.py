@@ -48,3 +48,8 @@ def test_a_spread_widens_in_proportion_to_the_files_behind_it(spark, tmp_path, m
 def test_runs_of_a_larger_feed_are_found_in_more_tasks(sample, monkeypatch, shuffles):
     monkeypatch.setattr(sizing, "SCANNED_BYTES_PER_TASK", 1000)
     assert dict(shuffles(planned(sample, "stale_quote_runs")))["curve_id, tenor"] > 100
+
+
+def test_the_series_of_small_portfolios_are_shuffled_once(sample, shuffles):
+    moved = [keys for keys, _ in shuffles(planned(sample, "validate_factor_model"))]
+    assert "portfolio_id" in moved and "portfolio_id, _salt" not in moved
