@@ -14,7 +14,7 @@ from tenorwise.functions.numbers import sums
 from tenorwise.grid import CURVE, TenorGrid
 from tenorwise.operators.positions import gather_portfolios, has_sound_terms, terms_fault
 from tenorwise.plans.joins import Lookup
-from tenorwise.plans.sizing import task_count
+from tenorwise.plans.sizing import tasks_for
 
 # A portfolio's positions on one curve. Factor results are reported at this level, because each
 # curve has its own factors and the same scenario name means a different move on each.
@@ -87,7 +87,7 @@ def value_positions(
     if not by_portfolio:
         placed = lookup.join_to(sound, "position_id")
     elif lookup.fits_broadcast:
-        ranges, order = task_count(sound.sparkSession), ("curve_id", "portfolio_id", "position_id")
+        ranges, order = tasks_for(sound), ("curve_id", "portfolio_id", "position_id")
         in_order = sound.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
         placed = lookup.join_to(in_order, spread_by=None)
     else:

@@ -53,3 +53,9 @@ def test_runs_of_a_larger_feed_are_found_in_more_tasks(sample, monkeypatch, shuf
 def test_the_series_of_small_portfolios_are_shuffled_once(sample, shuffles):
     moved = [keys for keys, _ in shuffles(planned(sample, "validate_factor_model"))]
     assert "portfolio_id" in moved and "portfolio_id, _salt" not in moved
+
+
+def test_a_larger_book_is_stressed_in_more_ranges(sample, monkeypatch, shuffles):
+    monkeypatch.setattr(sizing, "SCANNED_BYTES_PER_TASK", 10_000)
+    widths = dict(shuffles(planned(sample, "stress_limit_usage")))
+    assert widths["curve_id, portfolio_id, position_id"] > sizing.task_count(sample.spark)
