@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorwise.functions.numbers import round_half_even
@@ -42,16 +42,30 @@ def drilldown(pnl: DataFrame, scenario: tuple[int, str] = HEADLINE_SCENARIO) ->
 def instrument_attribution(
     pnl: DataFrame, scenarios: Sequence[tuple[int, str]] = DEFAULTS.key_scenarios
 ) -> DataFrame:
-    """Results in thousands per instrument label, and a row with ``is_total`` for their sum."""
-    keys = [*SLEEVE, *SCENARIO]
+    """Results in thousands per instrument label, and a row with ``is_total`` for their sum.
+
+    There are nearly as many labels as positions, so a label's scenarios are summed side by side in
+    one group, and become rows only after the shuffle.
+    """
+
+    def line(pc: int, shock_type: str) -> Column:
+        is_chosen = (F.col("pc") == pc) & (F.col("shock_type") == shock_type)
+        return F.struct(
+            F.lit(pc).alias("pc"),
+            F.lit(shock_type).alias("shock_type"),
+            F.bool_or(is_chosen).alias("is_priced"),
+            (F.sum(F.when(is_chosen, F.col("total_pnl"))) / 1000).alias("pnl_thousands"),
+        )
+
+    # Without scenarios there are no rows, but their columns still need a type.
+    lines = [line(*one) for one in dict.fromkeys(map(tuple, scenarios or [HEADLINE_SCENARIO]))]
     return (
         choose_scenarios(pnl, scenarios)
-        .groupingSets([[*keys, "instrument"], keys], *keys, "instrument")
-        .agg(
-            (F.grouping("instrument") == 1).alias("is_total"),
-            (F.sum("total_pnl") / 1000).alias("pnl_thousands"),
-        )
-        .select(*keys, "is_total", "instrument", "pnl_thousands")
+        .groupingSets([[*SLEEVE, "instrument"], list(SLEEVE)], *SLEEVE, "instrument")
+        .agg((F.grouping("instrument") == 1).alias("is_total"), F.array(*lines).alias("lines"))
+        .selectExpr("*", "inline(lines)")
+        .where("is_priced")
+        .select(*SLEEVE, *SCENARIO, "is_total", "instrument", "pnl_thousands")
     )
 
 

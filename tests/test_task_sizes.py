@@ -59,3 +59,8 @@ def test_a_larger_book_is_stressed_in_more_ranges(sample, monkeypatch, shuffles)
     monkeypatch.setattr(sizing, "SCANNED_BYTES_PER_TASK", 10_000)
     widths = dict(shuffles(planned(sample, "stress_limit_usage")))
     assert widths["curve_id, portfolio_id, position_id"] > sizing.task_count(sample.spark)
+
+
+def test_an_instrument_is_one_group_for_all_its_scenarios(sample, shuffles):
+    keys, _ = shuffles(planned(sample, "key_scenario_attribution"))[-1]
+    assert "instrument" in keys and "shock_type" not in keys
