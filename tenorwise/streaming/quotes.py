@@ -18,6 +18,7 @@ from tenorwise.operators.downloads import Download
 from tenorwise.operators.quotes import listed_series
 from tenorwise.plans.joins import Lookup
 from tenorwise.plans.lineage import checkpoint
+from tenorwise.plans.sizing import spread
 from tenorwise.settings import DEFAULTS, Settings
 from tenorwise.sources.keyed_table import Partitioning
 from tenorwise.sources.results import Results, side_by_side
@@ -129,8 +130,9 @@ class HourlyBars(StreamingJob):
         stored = self._ticks.read(near=touched.rows)
         recent = stored.where(from_day("obs_date", touched.metrics["earliest"]))
         tick = F.struct("published_at", "quote_id", "yield_pct")
+        # Most bars have a single tick, which is half the size of a partial bar.
         bars = (
-            touched.matching(recent, "quote_id")
+            spread(touched.matching(recent, "quote_id"), *bar)
             .groupBy(*bar)
             .agg(
                 F.count("*").alias("quote_count"),

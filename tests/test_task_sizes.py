@@ -64,3 +64,18 @@ def test_a_larger_book_is_stressed_in_more_ranges(sample, monkeypatch, shuffles)
 def test_an_instrument_is_one_group_for_all_its_scenarios(sample, shuffles):
     keys, _ = shuffles(planned(sample, "key_scenario_attribution"))[-1]
     assert "instrument" in keys and "shock_type" not in keys
+
+
+def test_ticks_are_shuffled_before_they_become_bars(awkward, monkeypatch, capsys):
+    upsert = KeyedTable.upsert
+
+    def explained(table, rows, commit):
+        if "open_pct" in rows.columns:
+            rows.explain()
+        upsert(table, rows, commit)
+
+    monkeypatch.setattr(KeyedTable, "upsert", explained)
+    tables = awkward.tables
+    HourlyBars(Results(awkward.spark), tables.manifest, tables.grid).merge(tables.feed, 1)
+    (by_bar,) = re.findall(r"Exchange hashpartitioning\(obs_date.*", capsys.readouterr().out)
+    assert "REPARTITION_BY_NUM" in by_bar
