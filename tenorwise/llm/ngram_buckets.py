@@ -9,6 +9,7 @@ piece of the input, and so does not grow with the vocabulary of the corpus.
 import string
 import zlib
 from collections.abc import Iterable, Iterator
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -18,6 +19,8 @@ from tenorwise.llm.shipping import Memo
 # The automaton has a level per character, so a longer word is matched by a short stand-in.
 LONGEST_KEY = 256
 
+PAYLOAD = np.dtype("<i8")
+
 _WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(128, 256))
 _FOLDED = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256)).lower()
 
@@ -28,17 +31,21 @@ _STAND_IN = "W{}"
 _SPACE_CRC = np.uint32(zlib.crc32(b" "))
 
 
-def word_payloads(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The CRC and byte length of each word in turn, and a length of 0 after each text.
+def word_payloads(texts: Iterable[bytes]) -> np.ndarray:
+    """The byte length and, in the low 32 bits, the CRC of each word in turn; 0 after each text.
 
     Words are runs of ASCII letters, ASCII digits and bytes beyond ASCII, with A to Z lowered.
     """
     folded = (text.translate(_FOLDED).decode("latin-1") for text in texts)
     scanned = " " + "".join(f"{text} {_END_OF_TEXT} " for text in folded)
-    words = scanned.split(" ")
+    # Common words come first in the text's own order. Their nodes then lie close together and lead
+    # each list of branches, which the automaton searches from the front.
+    words = dict.fromkeys(scanned.split(" "))
+    for mark in ("", _END_OF_TEXT):
+        words.pop(mark, None)
 
     dictionary, stand_ins = ahocorasick.Automaton(), {}
-    for word in set(words) - {"", _END_OF_TEXT}:
+    for word in words:
         payload = len(word) << 32 | zlib.crc32(word.encode("latin-1"))
         if len(word) > LONGEST_KEY:
             word = stand_ins.setdefault(word, _STAND_IN.format(len(stand_ins)))
@@ -46,10 +53,9 @@ def word_payloads(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
     dictionary.add_word(f" {_END_OF_TEXT} ", 0)
     dictionary.make_automaton()
     if stand_ins:
-        scanned = " ".join(stand_ins.get(word, word) for word in words)
+        scanned = " ".join(stand_ins.get(word, word) for word in scanned.split(" "))
 
-    payloads = np.array([payload for _, payload in dictionary.iter(scanned)], np.int64)
-    return payloads.astype(np.uint32), payloads >> 32
+    return np.fromiter(map(itemgetter(1), dictionary.iter(scanned)), PAYLOAD)
 
 
 def ngram_buckets(
@@ -59,7 +65,14 @@ def ngram_buckets(
 
     The bucket is the CRC-32 of the words joined by single spaces, modulo ``buckets``.
     """
-    crcs, lengths = word_payloads(texts)
+    return composed_buckets(word_payloads(texts), longest, buckets)
+
+
+def composed_buckets(
+    payloads: np.ndarray, longest: int, buckets: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """:func:`ngram_buckets` of texts that :func:`word_payloads` has scanned already."""
+    crcs, lengths = payloads.astype(np.uint32), payloads >> 32
     is_word = lengths > 0
     text_numbers = np.cumsum(~is_word)
     distinct = np.unique(np.append(lengths, 1))

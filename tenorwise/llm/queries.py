@@ -12,7 +12,7 @@ from tenorwise.llm.mixing import cyclic_weights, plan_mix
 from tenorwise.llm.near_duplicates import near_duplicate_classes
 from tenorwise.llm.piece_encoding import encode_texts
 from tenorwise.llm.repeated_spans import remove_repeated_spans
-from tenorwise.llm.resampling import draw, fit_importance
+from tenorwise.llm.resampling import draw, fit_importance, scan_words
 from tenorwise.llm.sharding import assign_shards
 from tenorwise.llm.site_lines import drop_boilerplate_lines
 from tenorwise.llm.token_counts import LengthHistogram, with_token_counts
@@ -131,7 +131,8 @@ def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_like_draw(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's importance for the benchmark's distribution, and a draw of 5% by it."""
     docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
-    weighed = fit_importance(docs, benchmark, buckets=10_000, longest=3).weigh(docs)
+    words = scan_words(docs.select("doc_id", "text"))
+    weighed = fit_importance(words, benchmark, buckets=10_000, longest=3).weigh(words)
     figures = weighed.select("doc_id", "n_words", "n_features", "weight")
     drawn = draw(figures, pct=5, min_words=20, seed=42)
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")

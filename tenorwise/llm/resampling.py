@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tenorwise.functions.arrow import to_struct
 from tenorwise.llm.batches import Batches, pieces, text_bytes
 from tenorwise.llm.frames import carried, restored, staged
-from tenorwise.llm.ngram_buckets import ngram_buckets
+from tenorwise.llm.ngram_buckets import PAYLOAD, composed_buckets, ngram_buckets, word_payloads
 from tenorwise.plans.ordering import number_rows
 
 # Logarithms are counted in this many steps per unit.
@@ -33,6 +33,39 @@ MAX_BUCKETS = 1 << 22
 # Rows this far below the share to be drawn are still sorted. A sketch errs by a tenth of that.
 _RANK_MARGIN = 0.001
 
+SCANNED = "word_payloads"
+
+
+def scan_words(docs: DataFrame) -> DataFrame:
+    """Stage ``docs`` with the checksums of their words, in ``SCANNED``, in place of ``text``.
+
+    Finding the words is most of the work of both fitting and weighing. Either takes this table
+    instead of ``docs``, so a corpus that goes through both is scanned only once.
+    """
+
+    @F.arrow_udf("binary")
+    def scanned(texts: pa.Array) -> pa.Array:
+        packed = []
+        for piece in pieces([pa.record_batch({"text": texts})]):
+            payloads = word_payloads(text_bytes(piece["text"]))
+            ends = np.flatnonzero(payloads == 0) + 1
+            packed += [words.tobytes() for words in np.split(payloads, ends[:-1])]
+        return pa.array(packed, pa.binary())
+
+    return staged(docs.withColumn(SCANNED, scanned("text")).drop("text"))
+
+
+def _words_column(docs: DataFrame) -> str:
+    return SCANNED if SCANNED in docs.columns and "text" not in docs.columns else "text"
+
+
+def _buckets(
+    values: pa.Array, column: str, longest: int, buckets: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    if column == "text":
+        return ngram_buckets(text_bytes(values), longest, buckets)
+    return composed_buckets(np.frombuffer(b"".join(text_bytes(values)), PAYLOAD), longest, buckets)
+
 
 @dataclass(frozen=True)
 class ImportanceModel:
@@ -47,20 +80,21 @@ class ImportanceModel:
         Features are all runs of words in the whole ``text``, repeats included. All three are 0 for
         a text that is null or has no word. A very long text takes some 30 times its size in memory.
         """
+        column = _words_column(docs)
 
         @F.arrow_udf("n_words long, n_features long, weight long")
         def weighed(texts: pa.Array) -> pa.Array:
             parts = pieces([pa.record_batch({"text": texts})])
-            sums = [self._sums(piece["text"]) for piece in parts]
+            sums = [self._sums(piece["text"], column) for piece in parts]
             n_words, n_features, weight = np.hstack([np.empty((3, 0), np.int64), *sums])
             return to_struct(n_words=n_words, n_features=n_features, weight=weight)
 
-        rows = carried(docs, weighed("text").alias("sums"))
+        rows = carried(docs, weighed(column).alias("sums"))
         return restored(rows, **{name: F.col("sums")[name] for name in weighed.returnType.names})
 
-    def _sums(self, texts: pa.Array) -> np.ndarray:
+    def _sums(self, texts: pa.Array, column: str) -> np.ndarray:
         counts, weights = [], np.zeros(len(texts), np.int64)
-        for rows, found in ngram_buckets(text_bytes(texts), self.longest, len(self.gains)):
+        for rows, found in _buckets(texts, column, self.longest, len(self.gains)):
             counts.append(np.bincount(rows, minlength=len(texts)))
             np.add.at(weights, rows, self.gains[found])
         return np.stack([counts[0], sum(counts), weights])
@@ -82,9 +116,11 @@ def fit_importance(
 
 
 def _bucket_counts(docs: DataFrame, buckets: int, longest: int) -> np.ndarray:
+    column = _words_column(docs)
+    count = partial(_count, column=column, buckets=buckets, longest=longest)
     totals = (
-        docs.select("text")
-        .mapInArrow(partial(_count, buckets=buckets, longest=longest), "bucket long, count long")
+        docs.select(F.col(column).alias("text"))
+        .mapInArrow(count, "bucket long, count long")
         .groupBy("bucket")
         .agg(F.sum("count").alias("count"))
         .toArrow()
@@ -94,10 +130,10 @@ def _bucket_counts(docs: DataFrame, buckets: int, longest: int) -> np.ndarray:
     return counts
 
 
-def _count(batches: Batches, buckets: int, longest: int) -> Iterator[pa.RecordBatch]:
+def _count(batches: Batches, column: str, buckets: int, longest: int) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(buckets, np.int64)
     for piece in pieces(batches):
-        for _, found in ngram_buckets(text_bytes(piece["text"]), longest, buckets):
+        for _, found in _buckets(piece["text"], column, longest, buckets):
             counts += np.bincount(found, minlength=buckets)
     used = np.flatnonzero(counts)
     yield pa.record_batch({"bucket": used, "count": counts[used]})

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tenorwise.llm import queries
 from tenorwise.llm.ngram_buckets import LONGEST_KEY, ngram_buckets
-from tenorwise.llm.resampling import draw, fit_importance
+from tenorwise.llm.resampling import SCANNED, draw, fit_importance, scan_words
 from tests.llm.corpus import documents, keeps_clashing_columns, prose, spoken, with_clashing_columns
 
 
@@ -108,3 +108,14 @@ def test_the_sample_tables_equal_brute_force(sample):
     docs, items = (queries.read_table(spark, folder, name) for name in ("documents", "benchmark"))
     expected = brute_force(docs.select("doc_id", "text").collect(), items.collect(), 5)
     assert figures(queries.benchmark_like_draw(spark, folder).collect()) == expected
+
+
+def test_words_that_are_scanned_once_are_fitted_and_weighed_like_their_texts(spark):
+    texts = [None, "", "?!", "ÄÖ Ab_cD " + "y" * 1000, *(prose(n, n, 20) for n in range(30))]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    scanned, target = scan_words(docs), docs.where("doc_id % 3 = 0")
+    model = fit_importance(scanned, target)
+    assert "text" not in scanned.columns
+    assert list(model.gains) == list(fit_importance(docs, target).gains)
+    found, expected = (model.weigh(rows).drop("text", SCANNED) for rows in (scanned, docs))
+    assert sorted(found.collect()) == sorted(expected.collect())
