@@ -14,6 +14,7 @@ from tenorwise.operators.positions import gather_portfolios, terms_fault
 from tenorwise.operators.valuation import SLEEVE
 from tenorwise.plans.joins import SALT, Lookup
 from tenorwise.plans.lineage import checkpoint_measured
+from tenorwise.plans.sizing import spread, task_count, tasks_for
 
 DAYS_PER_YEAR = 365.25
 
@@ -41,6 +42,8 @@ class TradeLedger:
             terms_fault(),
             F.when(F.col("coupon_rate").isNull(), "unknown_coupon").when(~has_price, "bad_price"),
         )
+        if tasks_for(trades) > task_count(trades.sparkSession):
+            trades = spread(trades, "trade_id")
         self._trades, seen = checkpoint_measured(
             trades.distinct()
             .withColumns({"kind": F.lit("bond"), "trade_date": utc_date("traded_at")})

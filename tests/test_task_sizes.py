@@ -10,6 +10,7 @@ from tenorwise.queries.catalog import QUERIES
 from tenorwise.sources.keyed_table import KeyedTable
 from tenorwise.sources.results import Results
 from tenorwise.streaming.quotes import HourlyBars
+from tests.support import GRID, base_of
 
 
 @pytest.fixture
@@ -79,3 +80,17 @@ def test_ticks_are_shuffled_before_they_become_bars(awkward, monkeypatch, capsys
     HourlyBars(Results(awkward.spark), tables.manifest, tables.grid).merge(tables.feed, 1)
     (by_bar,) = re.findall(r"Exchange hashpartitioning\(obs_date.*", capsys.readouterr().out)
     assert "REPARTITION_BY_NUM" in by_bar
+
+
+def test_more_trades_are_told_from_their_copies_in_more_tasks(awkward, monkeypatch, shuffles):
+    widths, measure = [], ledger.checkpoint_measured
+
+    def noted(trades, **metrics):
+        widths.append(shuffles(trades)[-1][1])
+        return measure(trades, **metrics)
+
+    monkeypatch.setattr(ledger, "checkpoint_measured", noted)
+    monkeypatch.setattr(sizing, "SCANNED_BYTES_PER_TASK", 100)
+    curves = base_of(awkward.spark, a=1.0).withColumnRenamed("base_date", "obs_date")
+    ledger.TradeLedger(awkward.tables.trades, curves, GRID)
+    assert widths[0] > 5 * sizing.task_count(awkward.spark)
