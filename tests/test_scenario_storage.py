@@ -27,3 +27,14 @@ def test_scenario_results_come_back_bit_for_bit_from_half_the_room(spark, result
         for folder in (Path(results.path("scenario_pnl")), tmp_path / "in_full")
     )
     assert stored < in_full / 2
+
+
+def test_holdings_of_the_same_bond_share_the_room_of_their_results(spark, results):
+    scenario = "struct(n AS pc, 'up' AS shock_type, array_repeat(sqrt(n), 9) AS shift_bps)"
+    scenarios = f"transform(sequence(1, 18), n -> {scenario}) AS scenarios"
+    curves = base_of(spark, a=range(1, 10)).selectExpr("*", scenarios)
+    terms = ({"maturity_years": 1.0 + n % 25, "notional": n * 1234.5} for n in range(1, 2001))
+    results.write(scenario_pnl=reprice(positions_of(spark, *terms), curves, GRID).coalesce(1))
+    (file,) = Path(results.path("scenario_pnl")).glob("*.parquet")
+    assert results.read("scenario_pnl").select("new_price").distinct().count() == 36_000
+    assert file.stat().st_size < 4 * 36_000
