@@ -91,7 +91,7 @@ class DailyClose:
 
 def _merge_book(before: Results, today: Results, changes: DataFrame) -> None:
     today.write(
-        book=positions.deciding_changes(before.read("book").unionByName(changes)),
+        book=positions.merge_decided(before.read("book"), changes),
         quarantined_changes=positions.unknown_changes(changes).withColumn(
             "reason", F.lit("unknown_change_type")
         ),

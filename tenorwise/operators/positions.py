@@ -7,6 +7,7 @@ from tenorwise.functions.bonds import DEFAULT_PAYMENTS_PER_YEAR
 from tenorwise.grid import CURVE
 from tenorwise.plans.joins import ROWS_PER_TASK, SALT, HotKeys
 from tenorwise.plans.ordering import number_rows
+from tenorwise.plans.sieve import sift
 
 POSITION_COLUMNS = (
     "position_id",
@@ -120,6 +121,17 @@ def deciding_changes(changes: DataFrame, *within: str) -> DataFrame:
     )
 
 
+def merge_decided(decided: DataFrame, changes: DataFrame) -> DataFrame:
+    """The :func:`deciding_changes` of a stored book of ``decided`` ones and further ``changes``.
+
+    Most positions have one row and no change. They stay in their tasks, and only their ids move.
+    """
+    repeated = decided.groupBy("position_id").count().where("count > 1").select("position_id")
+    contested = changes.select("position_id").union(repeated)
+    doubtful, settled = sift(decided, contested, ["position_id"])
+    return settled.unionByName(deciding_changes(doubtful.unionByName(changes)))
+
+
 def unknown_changes(changes: DataFrame) -> DataFrame:
     """The changes that are neither an upsert nor a delete, once each."""
     return changes.where(~F.col("change_type").isin(*CHANGE_TYPES)).distinct()

@@ -32,10 +32,11 @@ def latest_versions(feed: DataFrame, *within: str) -> DataFrame:
     """The last published message of each series and date, and the number of messages it settles.
 
     This aggregate comes before any join: however often a series is quoted, each task passes on
-    one row per date for it, and only the surviving text is parsed.
+    one row per date for it, and only the surviving text is parsed. It leaves each series' rows
+    together, so that they compress well when they are shuffled or saved.
     """
     return (
-        feed.groupBy("obs_date", "series_id", *within)
+        feed.groupBy("series_id", "obs_date", *within)
         .agg(
             F.max(F.struct("published_at", "quote_id", "value_text")).alias("latest"),
             F.count("*").alias("message_rows"),
