@@ -11,17 +11,15 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
-from tenorwise.functions.bonds import with_schedule
-from tenorwise.functions.interpolation import locate
 from tenorwise.grid import CURVE, STANDARD_GRID, TenorGrid
 from tenorwise.jobs import csv_export, publishing
 from tenorwise.jobs.loading import load_downloads, screen_positions
 from tenorwise.jobs.run_log import RunLog
 from tenorwise.operators import cleaning, factors, scenarios
 from tenorwise.operators.curves import base_curves_by_tenor
-from tenorwise.operators.positions import gather_portfolios, standard_positions
+from tenorwise.operators.positions import POSITION_COLUMNS, standard_positions
 from tenorwise.operators.quotes import current_quotes
-from tenorwise.operators.repricing import apply_scenarios, pnl_totals
+from tenorwise.operators.repricing import pnl_totals, reprice
 from tenorwise.operators.valuation import SLEEVE, value_positions
 from tenorwise.plans.joins import Lookup
 from tenorwise.plans.lineage import checkpoint
@@ -78,8 +76,9 @@ class RiskRun:
         positions: the book. Without it, the standard book is held on every curve.
         market_events: dated events for the history chart, if any.
         strict: stop on an absent file, a bad line or a rejected position.
-        by_portfolio: save each portfolio's positions together. That takes a shuffle of the book,
-            and pays if their scenario results will be summed.
+        by_portfolio: reprice the positions of a curve and portfolio together. That takes a shuffle
+            of the book even if the curves can be broadcast, and pays because their scenario results
+            then take less room and are summed where they lie.
     """
 
     results: Results
@@ -219,7 +218,7 @@ class RiskRun:
         clean = self.results.read("clean_curves")
         base = Lookup(saved_stages.latest_curves(clean, self.grid), CURVE)
         book = standard_positions(base.rows) if self.positions is None else self.positions
-        valued = value_positions(book, base, self.grid, self.by_portfolio)
+        valued = value_positions(book, base, self.grid)
         side_by_side(
             self.results.spark,
             lambda: self.results.write(valued_positions=valued),
@@ -228,16 +227,16 @@ class RiskRun:
         )
 
     def reprice_scenarios(self) -> None:
-        """Save every position's result in every scenario, and the positions that have none."""
+        """Save every position's result in every scenario, and the positions that have none.
+
+        This stage alone gathers the book. Only the saved terms and base coupons move: the base
+        measures would double the shuffle, and follow from them at a fraction of the repricing.
+        """
         sets = scenarios.scenario_sets(saved_stages.read_shifts(self.results, self.grid))
-        base = saved_stages.read_base_dates(self.results, self.grid)
+        base = saved_stages.read_base_curves(self.results, self.grid)
         curves = Lookup(base.join(sets, "curve_id", "left"), CURVE)
-        valued = locate(with_schedule(self.results.read("valued_positions")), self.grid)
-        if self.by_portfolio and not curves.fits_broadcast:
-            placed = curves.join_salted(*gather_portfolios(valued))
-        else:
-            placed = curves.join_to(valued, "position_id")
-        pnl = apply_scenarios(placed, self.grid)
+        valued = self.results.read("valued_positions").select(*POSITION_COLUMNS)
+        pnl = reprice(valued, curves, self.grid, self.by_portfolio)
         unfitted = Lookup(curves.narrowed(where="scenarios IS NULL").rows, CURVE)
         unstressed = unfitted.matching(valued, "position_id")
         self.results.write(scenario_pnl=pnl, unstressed_positions=unstressed)
