@@ -15,7 +15,7 @@ from tenorwise.functions.times import (
 from tenorwise.grid import CURVE, TenorGrid
 from tenorwise.jobs.curve_store import BY_CURVE_AND_MONTH, QuoteStore
 from tenorwise.operators.downloads import Download
-from tenorwise.operators.quotes import listed_series
+from tenorwise.operators.quotes import SERIES, listed_series
 from tenorwise.plans.joins import Lookup
 from tenorwise.plans.lineage import checkpoint
 from tenorwise.plans.sizing import spread
@@ -49,7 +49,8 @@ class FileCoverage(StreamingJob):
         self, results: Results, manifest: DataFrame, grid: TenorGrid, settings: Settings = DEFAULTS
     ):
         super().__init__(results)
-        self.quotes = results.keyed("file_quotes", RESULTS["file_quotes"], ["curve_id", "tenor"])
+        # Parsing leaves each series together and in date order, so its quotes need not move again.
+        self.quotes = results.keyed("file_quotes", RESULTS["file_quotes"], SERIES, in_place=True)
         self.quarantine = results.keyed(
             "quarantined_lines", RESULTS["quarantined_lines"], ["file_name"]
         )
