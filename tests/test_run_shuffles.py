@@ -34,3 +34,8 @@ def book_shuffles(sample, monkeypatch, capsys):
 
 def test_reports_are_published_after_one_shuffle_of_the_book(book_shuffles):
     assert [table for table, _ in book_shuffles("publish_risk_reports", 1000)] == ["scenario_pnl"]
+
+
+def test_a_run_from_files_shuffles_only_the_terms_of_positions(book_shuffles):
+    ((_, columns),) = book_shuffles("run_risk_from_files", 1000)
+    assert not re.search("ytm|price|duration|convexity|weight", columns)
