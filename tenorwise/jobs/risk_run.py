@@ -218,12 +218,12 @@ class RiskRun:
         clean = self.results.read("clean_curves")
         base = Lookup(saved_stages.latest_curves(clean, self.grid), CURVE)
         book = standard_positions(base.rows) if self.positions is None else self.positions
-        valued = value_positions(book, base, self.grid)
+        valued = value_positions(book, base.slimmed("yields"), self.grid)
         side_by_side(
             self.results.spark,
             lambda: self.results.write(valued_positions=valued),
             lambda: self.results.write(base_curves=base_curves_by_tenor(base.rows, self.grid)),
-            lambda: screen_positions(book, base, self.results, self.strict),
+            lambda: screen_positions(book, base.slimmed("base_date"), self.results, self.strict),
         )
 
     def reprice_scenarios(self) -> None:

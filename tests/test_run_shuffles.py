@@ -39,3 +39,7 @@ def test_reports_are_published_after_one_shuffle_of_the_book(book_shuffles):
 def test_a_run_from_files_shuffles_only_the_terms_of_positions(book_shuffles):
     ((_, columns),) = book_shuffles("run_risk_from_files", 1000)
     assert not re.search("ytm|price|duration|convexity|weight", columns)
+
+
+def test_valuing_moves_no_position_while_the_yields_alone_can_be_broadcast(book_shuffles):
+    assert [table for table, _ in book_shuffles("resume_risk_run", 190)] == ["scenario_pnl"]
