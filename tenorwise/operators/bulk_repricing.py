@@ -25,7 +25,7 @@ from tenorwise.functions.interpolation import tenor_weights
 from tenorwise.functions.numbers import sums
 from tenorwise.grid import CURVE, TenorGrid
 from tenorwise.operators.positions import gather_portfolios, has_sound_terms
-from tenorwise.plans.joins import SALT, HotKeys, Lookup
+from tenorwise.plans.joins import ROWS_PER_TASK, SALT, HotKeys, Lookup
 
 BUNDLE_POSITIONS = 2048
 
@@ -48,7 +48,10 @@ class PricedBundle(NamedTuple):
 
 
 def bundles_on_curves(
-    positions: DataFrame, curves: DataFrame | Lookup, keys: Sequence[str] = CURVE
+    positions: DataFrame,
+    curves: DataFrame | Lookup,
+    keys: Sequence[str] = CURVE,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> tuple[DataFrame, HotKeys]:
     """The ``terms`` of accepted positions in bundles, each with its curve's ``keys`` and moves.
 
@@ -56,7 +59,7 @@ def bundles_on_curves(
     for their size, may continue in another bundle. The hot curves and portfolios are also returned.
     """
     sound = positions.where(has_sound_terms() & F.col("curve_id").isNotNull())
-    gathered, hot = gather_portfolios(sound)
+    gathered, hot = gather_portfolios(sound, rows_per_task)
     in_order = Window.partitionBy(*CURVE, SALT).orderBy("portfolio_id", "position_id")
     bundles = (
         with_schedule(gathered)

@@ -25,6 +25,10 @@ from tenorwise.plans.lineage import checkpoint
 OPEN_PORTFOLIOS = 2000
 ROWS_PER_BATCH = 256
 
+# Spark hands Python up to 10,000 rows at once, and each row here holds a whole history. A batch is
+# therefore about as large as its task, which must take fewer positions than a task of plain rows.
+POSITIONS_PER_TASK = 100_000
+
 _SERIES = "portfolio_id long, moves array<int>, counts array<long>, pnl array<double>"
 # Between tasks the vectors travel as bytes, which Spark need not convert. Moves travel as the
 # steps between them, which compress to almost nothing.
@@ -119,7 +123,7 @@ def _priced_parts(
         parts = (series for bundle in priced for series in _series_of(bundle))
         return _as_parts(_add_up(parts, OPEN_PORTFOLIOS))
 
-    bundles, hot = bundles_on_curves(positions, curves)
+    bundles, hot = bundles_on_curves(positions, curves, rows_per_task=POSITIONS_PER_TASK)
     return bundles.mapInArrow(reprice, _PARTS), hot
 
 
@@ -144,7 +148,8 @@ def portfolio_series(
     For each of the rising ``moves``, the arrays ``counts`` and ``pnl`` give the number of positions
     whose curve has that move, and their summed result.
     """
-    curves, hot = Lookup.of(curves, CURVE), HotKeys(positions, PORTFOLIO)
+    curves = Lookup.of(curves, CURVE)
+    hot = HotKeys(positions, PORTFOLIO, rows_per_task=POSITIONS_PER_TASK)
     sized = hot.with_parts(positions, PORTFOLIO, "parts")
     large = checkpoint(salted_sums(sized.where("parts > 1"), curves, grid, mix))
     small, _ = _priced_parts(sized.where("parts = 1"), curves, grid, mix)
