@@ -13,13 +13,19 @@ from tenorwise.functions.interpolation import interpolate, locate
 from tenorwise.functions.numbers import sums
 from tenorwise.grid import CURVE, TenorGrid
 from tenorwise.operators.positions import gather_portfolios, has_sound_terms, terms_fault
-from tenorwise.plans.joins import Lookup
+from tenorwise.plans.joins import SALT, Lookup
+from tenorwise.plans.lineage import checkpoint
+from tenorwise.plans.ordering import sort_before_join
+from tenorwise.plans.sieve import sift
 from tenorwise.plans.sizing import tasks_for
 
 # A portfolio's positions on one curve. Factor results are reported at this level, because each
 # curve has its own factors and the same scenario name means a different move on each.
 SLEEVE = ("portfolio_id", "curve_id")
 
+# The terms that decide what one unit of notional is worth on a curve.
+UNIT_TERMS = ("maturity_years", "payments_per_year", "coupon_rate", "kind")
+
 
 def with_status(positions: DataFrame, curves: Lookup) -> DataFrame:
     """Every position with its curve's columns and a ``status``.
@@ -32,9 +38,18 @@ def with_status(positions: DataFrame, curves: Lookup) -> DataFrame:
 
 
 def validate_positions(positions: DataFrame, base: DataFrame | Lookup) -> DataFrame:
-    """Every position unchanged, with the ``status`` of :func:`with_status`."""
-    known = Lookup.of(base, CURVE).narrowed("base_date")
-    return with_status(positions, known).select(*positions.columns, "status")
+    """Every position unchanged, with the ``status`` of :func:`with_status`.
+
+    If the curves are too many to broadcast, only the positions that may lack one are shuffled.
+    """
+    known = Lookup.of(base, CURVE).narrowed("base_date", where="base_date IS NOT NULL")
+    if known.fits_broadcast:
+        return with_status(positions, known).select(*positions.columns, "status")
+    unknown = positions.select(*CURVE).distinct().join(known.rows, list(CURVE), "left_anti")
+    doubtful, on_curves = sift(positions, checkpoint(unknown), CURVE)
+    checked = with_status(doubtful, known).select(*positions.columns, "status")
+    by_terms = F.coalesce(terms_fault(), F.lit("accepted"))
+    return on_curves.withColumn("status", by_terms).unionByName(checked)
 
 
 def without_terms_unless(rows: DataFrame, condition: Column) -> DataFrame:
@@ -86,17 +101,20 @@ def value_positions(
     ``by_portfolio`` moves the positions of a portfolio and curve together, and splits large ones.
     Use it if many scenarios will be summed per portfolio: their results are then added where they
     arise, instead of being shuffled once per position and scenario. The book is shuffled once,
-    whether or not the curves can be broadcast.
+    whether or not the curves can be broadcast. Within a task, a curve's positions follow the order
+    of their terms, so that equal and similar results lie side by side and compress when saved.
     """
     lookup, sound = Lookup.of(curves, CURVE), positions.where(has_sound_terms())
     if not by_portfolio:
         placed = lookup.join_to(sound, "position_id")
     elif lookup.fits_broadcast:
-        ranges, order = tasks_for(sound), ("curve_id", "portfolio_id", "position_id")
-        in_order = sound.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+        ranges = sound.repartitionByRange(tasks_for(sound), *CURVE, "portfolio_id", "position_id")
+        in_order = sort_before_join(ranges, *CURVE, *UNIT_TERMS, "position_id")
         placed = lookup.join_to(in_order, spread_by=None)
     else:
-        placed = lookup.join_salted(*gather_portfolios(sound)).drop("is_split")
+        gathered, hot = gather_portfolios(sound)
+        in_order = sort_before_join(gathered, *CURVE, SALT, *UNIT_TERMS)
+        placed = lookup.join_salted(in_order, hot).drop("is_split")
     return with_values(placed, grid)
 
 

@@ -5,8 +5,11 @@ from threading import Lock
 
 import pytest
 
+from tenorwise.operators.valuation import validate_positions
+from tenorwise.plans.lineage import checkpoint
 from tenorwise.queries.catalog import QUERIES
 from tenorwise.sources.results import Results
+from tests.support import base_of, positions_of, tuples
 
 
 @pytest.fixture
@@ -43,3 +46,25 @@ def test_a_run_from_files_shuffles_only_the_terms_of_positions(book_shuffles):
 
 def test_valuing_moves_no_position_while_the_yields_alone_can_be_broadcast(book_shuffles):
     assert [table for table, _ in book_shuffles("resume_risk_run", 190)] == ["scenario_pnl"]
+
+
+def test_positions_on_known_curves_are_checked_where_they_lie(spark_without_broadcast):
+    spark = spark_without_broadcast
+    cases = 20 * [
+        ({}, "accepted"),
+        ({"kind": "loan"}, "bad_kind"),
+        ({"curve_id": "unlisted"}, "no_curve"),
+        ({"curve_id": "undated"}, "no_curve"),
+        ({"curve_id": None}, "no_curve"),
+        ({"curve_id": None, "notional": 0.0}, "bad_notional"),
+    ]
+    base = base_of(spark, a=4.0, undated=4.0).selectExpr(
+        "curve_id", "if(curve_id = 'a', base_date, NULL) AS base_date"
+    )
+    once = positions_of(spark, *(terms for terms, _ in cases))
+    book = checkpoint(once.union(once).selectExpr("*", "spark_partition_id() AS home"))
+
+    checked = validate_positions(book, base).selectExpr("*", "spark_partition_id() AS task")
+    expected = [(number, status) for number, (_, status) in enumerate(cases, 1)]
+    assert tuples(checked, "position_id", "status") == sorted(2 * expected)
+    assert all(row.task == row.home for row in checked.collect() if row.curve_id == "a")

@@ -1,7 +1,11 @@
 """The saved scenario results, of which only some columns take up room."""
 
+from itertools import groupby
 from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
+
 from tenorwise.operators.repricing import reprice
 from tenorwise.sources.schemas import RESULTS, column_names
 from tests.support import GRID, base_of, positions_of, tuples
@@ -38,3 +42,26 @@ def test_holdings_of_the_same_bond_share_the_room_of_their_results(spark, result
     (file,) = Path(results.path("scenario_pnl")).glob("*.parquet")
     assert results.read("scenario_pnl").select("new_price").distinct().count() == 36_000
     assert file.stat().st_size < 4 * 36_000
+
+
+@pytest.mark.parametrize("session", ["spark", "spark_without_broadcast"])
+def test_holdings_of_the_same_bond_are_repriced_side_by_side(request, session):
+    spark = request.getfixturevalue(session)
+    scenarios = "array(struct(1 AS pc, 'up' AS shock_type, array_repeat(1D, 9) AS shift_bps))"
+    curves = base_of(spark, a=range(1, 10)).selectExpr("*", f"{scenarios} AS scenarios")
+    terms = ({"maturity_years": 1.0 + n % 3, "portfolio_id": n % 50} for n in range(3000))
+    pnl = reprice(positions_of(spark, *terms), curves, GRID, by_portfolio=True)
+    values = pnl.select("new_unit_value").collect()
+    assert len(values) == 3000 and len(list(groupby(values))) < 300
+
+
+def test_a_result_that_two_holdings_share_takes_less_than_its_eight_bytes(spark, results):
+    scenario = "struct(n AS pc, 'up' AS shock_type, array_repeat(sqrt(n), 9) AS shift_bps)"
+    scenarios = f"transform(sequence(1, 18), n -> {scenario}) AS scenarios"
+    curves = base_of(spark, a=range(1, 10)).selectExpr("*", scenarios)
+    terms = ({"maturity_years": 1 + n // 2 / 70} for n in range(4000))
+    results.write(scenario_pnl=reprice(positions_of(spark, *terms), curves, GRID).coalesce(1))
+    (file,) = Path(results.path("scenario_pnl")).glob("*.parquet")
+    footer = pq.read_metadata(file)
+    values = footer.row_group(0).column(footer.schema.names.index("new_unit_value"))
+    assert values.num_values == 72_000 and values.total_compressed_size < 8 * 36_000
